@@ -1,0 +1,19 @@
+"""Change feeds, reduced to the change that is in force. Repeats and arrival order do not matter."""
+
+from pyspark.sql import DataFrame
+
+from addressflow.operators.rows import last_per_key
+
+EDIT_VERSION = ("edited_at", "edit_id")
+CHANGE_VERSION = ("changed_at", "change_id")
+
+
+def last_edits(edits: DataFrame) -> DataFrame:
+    """The last upsert or delete of each address record."""
+    return last_per_key(edits.where("op IN ('upsert', 'delete')"), ["source_id"], EDIT_VERSION)
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last upsert, delete or merge of each known place."""
+    understood = changes.where("op IN ('upsert', 'delete', 'merge')")
+    return last_per_key(understood, ["place_id"], CHANGE_VERSION)
