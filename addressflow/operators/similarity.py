@@ -98,7 +98,7 @@ def _full_rows(
     candidates: DataFrame, left: DataFrame, right: DataFrame, block: Sequence[str]
 ) -> DataFrame:
     numbers = candidates.select("_left", "_right").distinct()
-    return numbers.join(left, "_left").join(right, ["_right", *block])
+    return numbers.join(left, "_left").join(right, ["_right", *block]).drop("_left", "_right")
 
 
 def _edit_index(text: str, edits: int) -> str:

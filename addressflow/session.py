@@ -25,6 +25,23 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def local_session(app_name: str, cores: int, memory: str = "8g") -> SparkSession:
+    """Start a session on this machine alone, for trying jobs out on small data."""
+    return build_session(
+        app_name,
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
+            # Short tasks run fastest when they keep reusing a small area of memory.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from all executors, that ``spark.checkpoint.dir`` names.
 
