@@ -148,6 +148,13 @@ REPAIR_CITIES = with_views(
         WHERE city IS NOT NULL GROUP BY ALL""",
 )
 
+REPAIR_SWAPPED_FIELDS = f"""
+    SELECT source_id, g.postcode, min(g.city) AS city
+    FROM ({RECORDS}) r JOIN gazetteer g
+      ON r.country = g.country AND r.postcode = replace(g.city, ' ', '')
+         AND replace(r.city, ' ', '') = g.postcode
+    WHERE r.postcode <> g.postcode GROUP BY ALL"""
+
 MINE_ABBREVIATIONS = with_views(
     r"""SELECT short_word, full_word, count(DISTINCT address_key) AS n_addresses,
                EXISTS (FROM address_rules WHERE applies_to = 'street' AND spelling = short_word

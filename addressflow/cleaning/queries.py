@@ -55,6 +55,13 @@ def repair_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_swapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose postcode and city were typed into each other's field, with both put right."""
+    return repairs.repair_swapped_fields(
+        read_table(spark, data_dir, "raw_addresses"), read_table(spark, data_dir, "gazetteer")
+    )
+
+
 def mine_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street abbreviations that people type, and whether a rule covers each."""
     return rules.mine_abbreviations(

@@ -64,3 +64,22 @@ def repair_cities(raw: DataFrame, gazetteer: DataFrame, max_distance: int = 2) -
                  ELSE 'conflict'
             END AS verdict""",
     )
+
+
+def repair_swapped_fields(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The records whose postcode and city were typed into each other's field, with both put right.
+
+    They are those whose two values the gazetteer lists together, but the other way around.
+    """
+    fields = ["country", "postcode", "city"]
+    # Cleaning takes the spaces out of whatever stands in the postcode field.
+    squeezed_city = "replace(city, ' ', '')"
+    listed = gazetteer.groupBy(
+        "country", "postcode", F.expr(f"{squeezed_city} AS city_letters")
+    ).agg(F.expr("min(city) AS city"))
+    records = clean_addresses(raw.select("source_id", *fields).distinct()).dropna()
+    crossed = records.where(f"postcode <> {squeezed_city}").selectExpr(
+        "source_id", "country", f"{squeezed_city} AS postcode", "postcode AS city_letters"
+    )
+    swapped = spread_join(materialize(crossed), listed, ["country", "postcode", "city_letters"])
+    return swapped.select("source_id", "postcode", "city")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from addressflow.cleaning.dedup import dedup_addresses, distinct_addresses
-from addressflow.geocoding import estimates, responses, results, suggestions
+from addressflow.geocoding import estimates, rescue, responses, results, suggestions
 from addressflow.geocoding.adapters import recorded_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
@@ -79,6 +79,15 @@ def geocode_with_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _geocoder(spark, data_dir)(_addresses(spark, data_dir))
 
 
+def geocode_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected and unmatched records, geocoded again after every repair that applies."""
+    return rescue.geocode_with_repairs(
+        read_table(spark, data_dir, "raw_addresses"),
+        read_table(spark, data_dir, "gazetteer"),
+        read_table(spark, data_dir, "address_rules"),
+    )
+
+
 def geocode_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best position available for every address: of its house, street, postcode or city."""
     gazetteer = read_table(spark, data_dir, "gazetteer")

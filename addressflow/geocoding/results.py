@@ -1,6 +1,6 @@
 """Judging answers, and checking addresses against the result table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from addressflow.cleaning.dedup import prepared_records
 from addressflow.functions.geo import valid_position
 from addressflow.operators.skew import spread_join
+from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize
 
+# Takes unique addresses, and returns the outcome and the place of each.
+Geocoder = Callable[[DataFrame], DataFrame]
+
 IS_ACCEPTED = "outcome = 'accepted'"
 ACCEPTED_PLACE = tuple(
     f"if({IS_ACCEPTED}, {name}, NULL) AS {name}" for name in ("place_id", "lat", "lon")
@@ -62,6 +66,14 @@ def located_addresses(results: DataFrame) -> DataFrame:
     return located.select("address_key", "place_id", "lat", "lon")
 
 
+def with_answers(prepared: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """Add to prepared records their address's answer, and a ``state``: reject reason or outcome."""
+    prepared = materialize(prepared)
+    addresses = prepared.select("address_key", *ADDRESS_FIELDS).dropna(subset="address_key")
+    answered = spread_join(prepared, geocoder(addresses.distinct()), ["address_key"], "left")
+    return answered.withColumn("state", F.coalesce("reject_reason", "outcome"))
+
+
 def geocode_source_records(raw: DataFrame, results: DataFrame) -> DataFrame:
     """Every record with its stored position, or with the ``state`` that says why it has none."""
     records = prepared_records(raw, "account_id").select(

@@ -34,13 +34,16 @@ def fit_weights(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
 def predict_labels(rows: DataFrame, keys: Sequence[str], weights: DataFrame) -> DataFrame:
     """The likeliest ``label`` and its ``confidence`` for rows of unique ``keys`` and ``tokens``."""
     spread = rows.select(*keys, "tokens").repartition(parallelism(rows.sparkSession), *keys)
-    evidence = spread_join(_one_token_per_row(materialize(spread), keys), weights, ["token"])
+    # In an inner join Spark might broadcast the tokens, whose number it underestimates.
+    tokens = _one_token_per_row(materialize(spread), keys)
+    evidence = spread_join(tokens, weights, ["token"], "left")
     scores = evidence.groupBy(*keys, "label").agg(F.expr("sum(weight) AS score"))
-    ranked = scores.groupBy(*keys).agg(
-        F.expr("sort_array(collect_list(struct(score, label)), false) AS ranked")
-    )
+    known = "collect_list(if(label IS NULL, NULL, struct(score, label)))"
+    ranked = scores.groupBy(*keys).agg(F.expr(f"sort_array({known}, false) AS ranked"))
     odds = "aggregate(ranked, 0D, (total, other) -> total + exp(other.score - ranked[0].score))"
-    return ranked.selectExpr(*keys, "ranked[0].label AS label", f"1 / {odds} AS confidence")
+    return ranked.selectExpr(
+        *keys, "get(ranked, 0).label AS label", f"coalesce(try_divide(1, {odds}), 0) AS confidence"
+    )
 
 
 def _one_token_per_row(rows: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ def infer_missing_country(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     texts = materialize(records.select("text", "text.*").distinct())
     countries = known.selectExpr("country", "country AS stated_country").distinct()
     answers = predict_labels(texts.select("text", _tokens()), ["text"], weights).join(
-        spread_join(texts, countries, ["country"], "left"), "text", "right"
+        spread_join(texts, countries, ["country"], "left"), "text"
     )
     return spread_join(records, answers, ["text"]).selectExpr(
         "source_id", "stated_country", "label AS predicted_country", "confidence"

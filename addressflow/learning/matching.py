@@ -28,6 +28,9 @@ _FEATURES = (
     "contains(text, place.city)",
     "contains(text, place.country)",
     "po_box IS NOT NULL",
+    "place.match_level = 'address'",
+    """size(array_remove(array_compact(array(house_no = place.house_no, street = place.street,
+                                             postcode = place.postcode)), false))""",
 )
 
 

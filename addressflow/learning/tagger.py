@@ -20,6 +20,8 @@ from addressflow.session import materialize
 
 # Beyond this many words from either end of a line, the exact position says nothing more.
 _FAR = 7
+# The fields that people type after the street, on the same line.
+_LINE_ENDINGS = ((), ("postcode", "city"), ("city", "country"), ("postcode", "city", "country"))
 
 
 def tag_address_lines(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def confirmed_lines(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
         tags = ["labels", *(f"array_repeat('{name}', size({part}))" for name, part in parts.items())]
         return f"struct(concat({words}) AS words, concat({', '.join(tags)}) AS labels)"
 
-    forms = (followed_by(), followed_by("city", "country"), followed_by(*TEXT_FIELDS[1:]))
+    forms = (followed_by(*fields) for fields in _LINE_ENDINGS)
     return lines.selectExpr(f"inline(array({', '.join(forms)}))")
 
 
@@ -117,7 +119,6 @@ def _words_in_context(lines: DataFrame) -> DataFrame:
     tokens = f"""array(
         'word:' || if(shapes[position] IN ('9', '99', '999', '9A', '99A'), NULL, word),
         'ending:' || if(shapes[position] = 'A', right(word, 3), NULL),
-        'shape:' || shapes[position],
         concat_ws(':', 'after', {near("words", -1)}, shapes[position]),
         concat_ws(':', 'before', {near("words", 1)}, shapes[position]),
         concat_ws(':', 'shapes', {near("shapes", -1)}, shapes[position], {near("shapes", 1)}),

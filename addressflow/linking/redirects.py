@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from addressflow.operators.graph import follow_pointers
 from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
-from addressflow.sources.feeds import last_changes
+from addressflow.sources.change_feeds import last_changes
 
 
 def resolve_place_redirects(changes: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import Triage
-from addressflow.geocoding.results import IS_ACCEPTED
-from addressflow.plans.load import Geocoder, LoadTables, append_final, settle_addresses
+from addressflow.geocoding.results import IS_ACCEPTED, Geocoder
+from addressflow.plans.load import LoadTables, append_final, settle_addresses
 from addressflow.sources.tables import Table
 
 LEDGER = """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from addressflow import schemas
 from addressflow.cleaning.steps import prepare_addresses
 from addressflow.session import materialize
-from addressflow.sources.feeds import CHANGE_VERSION, EDIT_VERSION, last_changes, last_edits
+from addressflow.sources.change_feeds import CHANGE_VERSION, EDIT_VERSION, last_changes, last_edits
 from addressflow.sources.tables import Table
 
 EDITED_ADDRESSES = f"""

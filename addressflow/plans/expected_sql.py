@@ -11,6 +11,7 @@ from addressflow.geocoding.expected_sql import (
     last_calls,
     outcomes,
 )
+from addressflow.linking.expected_sql import RESOLVE_PLACE_REDIRECTS
 from addressflow.sources.expected_sql import (
     INGEST_CSV_EXPORTS,
     INGEST_JSON_EXPORTS,
@@ -170,3 +171,9 @@ REKEY_AFTER_RULE_CHANGE = with_views(
         SELECT old_key, new_key, place_id FROM rekeyed JOIN geocode_results ON address_key = old_key
         WHERE outcome = 'accepted' QUALIFY old_key = min(old_key) OVER (PARTITION BY new_key)""",
 )
+
+APPLY_PLACE_REDIRECTS = f"""
+    SELECT table_name, row_key, place_id AS old_place_id, current_id AS new_place_id
+    FROM (SELECT 'results' AS table_name, address_key AS row_key, place_id FROM geocode_results
+          UNION ALL SELECT 'final', place_id, place_id FROM final_places)
+    JOIN ({RESOLVE_PLACE_REDIRECTS}) USING (place_id) WHERE state = 'resolved'"""

@@ -1,6 +1,5 @@
 """The incremental load: clean, deduplicate, skip what is known, geocode, record, publish."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,13 +12,10 @@ from addressflow.cleaning.steps import DEFAULT_RULES, CleaningRules
 from addressflow.geocoding.adapters import Provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
-from addressflow.geocoding.results import dedup_places, new_addresses
+from addressflow.geocoding.results import Geocoder, dedup_places, new_addresses
 from addressflow.sources.dataset import read_addresses, read_declared
 from addressflow.sources.tables import Table, scratch_table, writable_copy
 
-# Takes unique addresses, and returns the outcome and the place of each.
-Geocoder = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LoadTables:

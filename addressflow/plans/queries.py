@@ -12,6 +12,7 @@ from addressflow.geocoding.adapters import recorded_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.geocoding.responses import provider_outcomes
+from addressflow.linking.redirects import resolve_place_redirects
 from addressflow.plans import backfill, batch, changes, load, refresh
 from addressflow.session import scratch_folder
 from addressflow.sources.dataset import read_table, table_path
@@ -170,3 +171,12 @@ def rekey_after_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark),
         "rekey",
     )
+
+
+def apply_place_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the result and final tables that move from a merged place id to its successor."""
+    return refresh.apply_place_redirects(
+        resolve_place_redirects(read_table(spark, data_dir, "gazetteer_changes")),
+        writable_copy(spark, data_dir, "geocode_results"),
+        writable_copy(spark, data_dir, "final_places"),
+    )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from addressflow.cleaning.rules import apply_rules
 from addressflow.functions.geo import distance_m, valid_position
-from addressflow.geocoding.results import ACCEPTED_PLACE, IS_ACCEPTED
+from addressflow.geocoding.results import ACCEPTED_PLACE, IS_ACCEPTED, Geocoder
 from addressflow.operators.rows import first_per_key
 from addressflow.operators.skew import spread_join
-from addressflow.plans.load import Geocoder, append_final
+from addressflow.plans.load import append_final
 from addressflow.session import materialize
-from addressflow.sources.feeds import last_changes
+from addressflow.sources.change_feeds import last_changes
 from addressflow.sources.tables import Table
 
 KEY_MAPPING = """
@@ -105,3 +105,27 @@ def rekey_results(
     carried = offers.withColumnRenamed("new_key", "address_key").withColumn("run_id", F.lit(run_id))
     results.insert_absent(carried, "address_key")
     return mapping
+
+
+def apply_place_redirects(redirects: DataFrame, results: Table, final: Table) -> DataFrame:
+    """Move stored rows from merged place ids to the ids in force; return the rows that moved.
+
+    ``redirects`` come from ``resolve_place_redirects``. Final places that end up under one id
+    become one row: the one that had the id already, or else that of the smallest old id. Results
+    move first, so that no load can publish an old id again after a stop between the two writes.
+    """
+    moves = materialize(redirects.where("state = 'resolved'").select("place_id", "current_id"))
+    moved_results = materialize(spread_join(results.read(), moves, ["place_id"]))
+    results.update(moved_results.withColumn("place_id", F.col("current_id")), "address_key")
+
+    published = final.read()
+    moved_places = published.join(moves, "place_id")
+    renamed = published.join(moves, "place_id", "left").withColumns(
+        {"old_id": F.col("place_id"), "place_id": F.coalesce("current_id", "place_id")}
+    )
+    final.replace(first_per_key(renamed, ["place_id"], ["current_id IS NOT NULL", "old_id"]))
+
+    ids = ("place_id AS old_place_id", "current_id AS new_place_id")
+    return moved_results.selectExpr("'results' AS table_name", "address_key AS row_key", *ids).union(
+        moved_places.selectExpr("'final'", "place_id", *ids)
+    )

@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from addressflow import schemas
+from addressflow.sources.folders import is_versioned, live_folders
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,35 +16,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a dataset folder keeps a table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet with a declared schema, failing if the files lack one of its columns.
+def read_declared(
+    spark: SparkSession, path: str, schema: str, mapping: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read plain Parquet, or a table that a job keeps, with a declared schema.
 
-    Spark alone would fill a missing column with nulls, and a job would reject every record.
+    ``mapping`` gives the stored name of each column that is called otherwise. A missing column is
+    an error; Spark alone would fill it with nulls, and a job would then reject every record.
     """
-    declared = spark.read.schema(schema).parquet(path)
-    require_columns(spark.read.parquet(path).columns, declared.columns, path)
-    return declared
-
-
-def read_addresses(spark: SparkSession, path: str) -> DataFrame:
-    """Source address records from Parquet."""
-    return read_declared(spark, path, schemas.SOURCE_RECORDS)
-
-
-def map_columns(rows: DataFrame, mapping: Mapping[str, str], schema: str) -> DataFrame:
-    """Bring ``rows`` into the layout ``schema``; ``mapping`` names the origin of renamed columns."""
-    fields = StructType.fromDDL(schema).fields
-    origins = [mapping.get(field.name, field.name) for field in fields]
-    require_columns(rows.columns, origins, "the source")
-    return rows.select(
-        *(
-            F.col(f"`{origin}`").cast(field.dataType).alias(field.name)
-            for origin, field in zip(origins, fields, strict=True)
-        )
-    )
+    paths = live_folders(spark, path) if is_versioned(spark, path) else [path]
+    layout = StructType.fromDDL(schema)
+    stored = stored_layout(layout, mapping or {})
+    require_columns(spark.read.parquet(*paths).columns, stored.names, path)
+    return spark.read.schema(stored).parquet(*paths).toDF(*layout.names)
+
+
+def read_addresses(
+    spark: SparkSession, path: str, mapping: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Source address records from Parquet; see ``exports`` and ``database`` for other sources."""
+    return read_declared(spark, path, schemas.SOURCE_RECORDS, mapping)
+
+
+def stored_layout(layout: StructType, mapping: Mapping[str, str]) -> StructType:
+    """``layout`` under the column names that ``mapping`` says a source uses."""
+    return StructType([StructField(mapping.get(f.name, f.name), f.dataType) for f in layout])
 
 
 def require_columns(present: Iterable[str], needed: Iterable[str], origin: str) -> None:

@@ -1,35 +1,24 @@
-"""Parquet tables whose writes are all or nothing.
-
-Every write goes to a new numbered folder under the table's path, and counts once Spark has put
-its success marker there. A table is its latest snapshot plus the appends that follow it. So a job
-that stops leaves the table as it was, a DataFrame keeps the rows that it was read with, and
-nothing is renamed or deleted, which suits object stores. A table takes one writer at a time.
-"""
+"""Parquet tables that jobs append to, update and replace, each write being all or nothing."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from addressflow.operators.rows import last_per_key
 from addressflow.schemas import DATASET_TABLES
 from addressflow.session import scratch_folder
 from addressflow.sources.dataset import read_table
+from addressflow.sources.folders import live_folders, write_append, write_snapshot
 
 # With more live folders than this, an append first folds them into one snapshot.
 MAX_LIVE_FOLDERS = 100
-_SNAPSHOT, _APPEND = "snapshot", "append"
-_DIGITS = 8
-_NUMBERED = "[0-9]" * _DIGITS + "-*"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. One that does not exist yet is empty.
-
-    Parquet files that lie directly under the path are its first snapshot, so an existing plain
-    table can be used as it is.
-    """
+    """A table at ``path``. One that does not exist yet is empty."""
 
     spark: SparkSession
     path: str
@@ -43,18 +32,23 @@ class Table:
         """Add ``rows``, and return them as stored."""
         if len(live_folders(self.spark, self.path)) > MAX_LIVE_FOLDERS:
             self.replace(self.read())
-        return self._load([_write(self._conform(rows), self.path, _APPEND)])
+        return self._load([write_append(self._conform(rows), self.path)])
 
     def insert_absent(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose ``key``, unique among them, is not stored; return them as stored."""
         return self.append(rows.join(self.read(), key, "left_anti"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        """Make ``rows`` the whole table, and return them as stored.
+
+        A table that is written with ``partition_by`` can only be replaced, not appended to.
+        """
         return self._load([write_snapshot(self._conform(rows), self.path, partition_by)])
 
     def update(self, rows: DataFrame, key: str) -> DataFrame:
         """Replace the stored rows that share a ``key`` with ``rows``; return the whole table."""
+        if rows.isEmpty():
+            return self.read()
         untouched = self.read().join(rows, key, "left_anti")
         return self.replace(untouched.unionByName(self._conform(rows)))
 
@@ -62,7 +56,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        layout = self._load([]).schema
+        layout = StructType.fromDDL(self.schema)
         return rows.selectExpr(*layout.names).to(layout)
 
 
@@ -98,42 +92,3 @@ def writable_copy(
     table = scratch_table(spark, schema or DATASET_TABLES[name])
     write_snapshot(read_table(spark, data_dir, name), table.path)
     return table
-
-
-def write_snapshot(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
-) -> str:
-    """Write ``rows`` as the new content of ``path``, and return the folder that holds them.
-
-    ``options`` go to Spark's writer, and may name a ``format`` other than Parquet.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    return _write(rows, path, _SNAPSHOT, partition_by, **options)
-
-
-def live_folders(spark: SparkSession, path: str) -> list[str]:
-    """What makes up the table at ``path`` now. Its other folders are safe to expire."""
-    finished = [marker.rpartition("/")[0] for marker in _glob(spark, path, f"{_NUMBERED}/_SUCCESS")]
-    for position in reversed(range(len(finished))):
-        if finished[position].endswith(_SNAPSHOT):
-            return finished[position:]
-    return _glob(spark, path, "*.parquet") + finished
-
-
-def _write(
-    rows: DataFrame, path: str, kind: str, partition_by: Sequence[str] = (), **options: str
-) -> str:
-    taken = _glob(rows.sparkSession, path, _NUMBERED)
-    number = int(taken[-1].rpartition("/")[2][:_DIGITS]) + 1 if taken else 1
-    folder = f"{path}/{number:0{_DIGITS}}-{kind}"
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.format("parquet").save(folder, partitionBy=list(partition_by), **options)
-    return folder
-
-
-def _glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    # PySpark has no file listing of its own that works on every file system of a cluster.
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or ())

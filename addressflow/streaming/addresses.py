@@ -7,12 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from addressflow.cleaning.dedup import IS_VALID, distinct_addresses
 from addressflow.cleaning.steps import prepare_addresses
 from addressflow.geocoding.responses import build_requests
-from addressflow.geocoding.results import ACCEPTED_PLACE, new_addresses
-from addressflow.operators.skew import spread_join
-from addressflow.plans.load import Geocoder, LoadTables, geocode_load
-from addressflow.schemas import ADDRESS_FIELDS
-from addressflow.session import materialize
-from addressflow.sources.feeds import EDIT_VERSION, last_edits
+from addressflow.geocoding.results import ACCEPTED_PLACE, Geocoder, new_addresses, with_answers
+from addressflow.plans.load import LoadTables, geocode_load
+from addressflow.sources.change_feeds import EDIT_VERSION, last_edits
 from addressflow.sources.tables import Table, UpsertTable
 
 
@@ -97,14 +94,11 @@ def geocode_corrections(
     """
 
     def correct(batch: DataFrame, _batch_id: int) -> None:
-        latest = materialize(
-            prepare_addresses(last_edits(batch)).withColumn(
-                "address_key", F.expr("if(op = 'upsert', address_key, NULL)")
-            )
+        latest = prepare_addresses(last_edits(batch)).withColumn(
+            "address_key", F.expr("if(op = 'upsert', address_key, NULL)")
         )
-        addresses = latest.select("address_key", *ADDRESS_FIELDS).dropna(subset="address_key")
-        answered = spread_join(latest, geocoder(addresses.distinct()), ["address_key"], "left")
-        state = "if(op = 'delete', 'deleted', coalesce(reject_reason, outcome)) AS state"
+        answered = with_answers(latest, geocoder)
+        state = "if(op = 'delete', 'deleted', state) AS state"
         positions.upsert(answered.selectExpr("source_id", *EDIT_VERSION, state, *ACCEPTED_PLACE))
 
     return edits.writeStream.foreachBatch(correct)

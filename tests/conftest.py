@@ -6,6 +6,7 @@ import pytest
 
 from addressflow.geocoding import suggestions
 from addressflow.operators import median, proximity, similarity, skew
+from addressflow.plans.load import LoadTables
 from addressflow.session import local_session
 from addressflow.spatial import places
 from tests.odd_dataset import write_odd_dataset
@@ -34,6 +35,17 @@ def odd_dir(request, spark, tmp_path_factory):
     return write_odd_dataset(tmp_path_factory.mktemp("odd"), request.config.getoption("--odd-seed"))
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """The three tables of a load, none of which exists yet."""
+    return LoadTables.at(spark, *(str(tmp_path / name) for name in ("results", "final", "rejected")))
+
+
 @pytest.fixture
 def at_scale(spark, monkeypatch):
     """Shrink every size limit, so that a few rows take the paths meant for huge and hot data."""
