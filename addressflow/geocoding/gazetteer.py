@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from addressflow.functions.address import address_key, formatted_address
 from addressflow.geocoding.results import classify_results
-from addressflow.operators.similarity import edit_distance_join
+from addressflow.operators.similarity import EditDistanceIndex
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS, PLACE_FIELDS
 from addressflow.session import materialize
@@ -77,8 +77,9 @@ class GazetteerGeocoder:
         return materialize(_collapse_copies(self._places, "address_key"))
 
     @cached_property
-    def _by_street(self) -> DataFrame:
-        return materialize(_collapse_copies(self._scoped_places(), *_BLOCK, "known_street"))
+    def _by_street(self) -> EditDistanceIndex:
+        streets = materialize(_collapse_copies(self._scoped_places(), *_BLOCK, "known_street"))
+        return EditDistanceIndex(streets, _BLOCK, "known_street", self._max_distance)
 
     def _scoped_places(self) -> DataFrame:
         return self._places.where("house_no IS NOT NULL").selectExpr(
@@ -100,9 +101,7 @@ class GazetteerGeocoder:
             .withColumn("scope", F.expr("coalesce(postcode, '')"))
             .select("address_key", *_BLOCK, "street")
         )
-        return edit_distance_join(
-            probes, self._by_street, _BLOCK, ("street", "known_street"), self._max_distance
-        )
+        return self._by_street.search(probes, "street")
 
 
 def _collapse_copies(places: DataFrame, *keys: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from addressflow.geocoding.adapters import ERROR_BODY, Provider, Request
 from addressflow.geocoding.responses import IS_SETTLED, best_candidate, build_requests, read_bodies
 from addressflow.geocoding.results import classify_results
-from addressflow.session import materialize, parallelism, scratch_folder
+from addressflow.session import materialize, stage
 from addressflow.sources.tables import Table
 
 STAGED_CALLS = "address_key STRING, call_no BIGINT, run_id STRING, status STRING, body STRING"
@@ -48,7 +48,8 @@ class CallPolicy:
     @classmethod
     def unlimited(cls, spark: SparkSession) -> Self:
         """Full speed, for a provider that costs nothing, such as a recording."""
-        return cls(math.inf, parallelism(spark), first_wait_s=0.0, calls_per_commit=sys.maxsize)
+        workers = spark.sparkContext.defaultParallelism
+        return cls(math.inf, workers, first_wait_s=0.0, calls_per_commit=sys.maxsize)
 
     def wait_before(self, attempt: int) -> float:
         """Seconds to wait before an address's nth call of a run."""
@@ -113,10 +114,8 @@ def _parts(requests: DataFrame, n_parts: int) -> list[DataFrame]:
     """``requests`` in parts of equal size, each of which is read without scanning the others."""
     if n_parts == 1:
         return [requests]
-    folder = scratch_folder(requests.sparkSession)
     dealt = requests.selectExpr("*", f"pmod(xxhash64(address_key), {n_parts}) AS part")
-    dealt.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-    stored = requests.sparkSession.read.schema(dealt.schema).parquet(folder)
+    stored = stage(dealt.hint("rebalance", "part"), partition_by=["part"])
     return [stored.where(f"part = {part}").drop("part") for part in range(n_parts)]
 
 

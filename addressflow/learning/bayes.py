@@ -14,6 +14,8 @@ from addressflow.session import materialize, parallelism
 
 # The token that every example has. Its weight is a label's prior.
 _BIAS = "''"
+# Weights are binary fractions, so that their sums are exact and do not depend on row order.
+_WEIGHT_GRID = 2**20
 
 
 def fit_weights(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -27,8 +29,8 @@ def fit_weights(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
     (n_examples,) = sizes.selectExpr("coalesce(sum(size), 1)").first()
     prior = f"(size / {n_examples})"
     weight = f"if(token = {_BIAS}, ln({prior}), log1p(count / ({smoothing} * {prior})))"
-    weights = spread_join(counts, sizes, ["label"])
-    return materialize(weights.selectExpr("token", "label", f"{weight} AS weight"))
+    on_grid = f"rint({weight} * {_WEIGHT_GRID}) / {_WEIGHT_GRID} AS weight"
+    return materialize(spread_join(counts, sizes, ["label"]).selectExpr("token", "label", on_grid))
 
 
 def predict_labels(rows: DataFrame, keys: Sequence[str], weights: DataFrame) -> DataFrame:

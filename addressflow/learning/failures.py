@@ -49,7 +49,8 @@ def predict_lookup_failure(addresses: DataFrame, results: DataFrame) -> DataFram
         .withColumn("label", F.expr("if(subset = 'train', outcome <> 'accepted', NULL)"))
         .select("address_key", "subset", "label", feature_array(_FEATURES))
     )
-    return with_probability(examples, "risk", min_leaf=15).select("address_key", "subset", "risk")
+    scored = with_probability(examples, "address_key", "risk", min_leaf=15)
+    return scored.select("address_key", "subset", "risk")
 
 
 def _commonness(addresses: DataFrame) -> DataFrame:

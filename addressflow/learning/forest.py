@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.session import materialize
+from addressflow.session import materialize, parallelism
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -16,19 +16,21 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.expr(f"array({values}) AS features")
 
 
-def with_probability(examples: DataFrame, name: str, min_leaf: int) -> DataFrame:
+def with_probability(examples: DataFrame, key: str, name: str, min_leaf: int) -> DataFrame:
     """Learn from the rows whose ``label`` is not null; add every row's chance of true as ``name``.
 
     Each leaf holds ``min_leaf`` examples or more. Without both labels there is nothing to tell
     apart, and every row gets the smoothed base rate.
     """
     rows = materialize(examples).withColumn("features", array_to_vector("features"))
-    training = rows.where("label IS NOT NULL").selectExpr("features", "double(label) AS label")
+    training = rows.where("label IS NOT NULL").selectExpr(key, "features", "double(label) AS label")
     n_rows, n_true = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if n_true in (0, n_rows):
         return rows.withColumn(name, F.lit((n_true + 1) / (n_rows + 2)))
     forest = RandomForestClassifier(
         numTrees=30, maxDepth=7, minInstancesPerNode=min_leaf, featureSubsetStrategy="0.5", seed=1
     )
-    scored = forest.fit(training).transform(rows)
+    # Bagging draws by position, so a fixed order of rows makes the model repeatable.
+    ordered = training.repartition(parallelism(rows.sparkSession), key).sortWithinPartitions(key)
+    scored = forest.fit(materialize(ordered)).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

@@ -55,6 +55,6 @@ def score_matches(
     )
     label = F.expr("if(held_out, NULL, is_match) AS label")
     examples = described.select("review_id", "held_out", label, feature_array(_FEATURES))
-    return with_probability(examples, "score", min_leaf=5).selectExpr(
+    return with_probability(examples, "review_id", "score", min_leaf=5).selectExpr(
         "review_id", "held_out", "score", "score >= 0.5 AS predicted"
     )

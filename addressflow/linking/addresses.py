@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from addressflow.functions.text import trigrams
 from addressflow.operators.graph import connected_components
-from addressflow.operators.similarity import edit_distance_join, jaccard_self_join
+from addressflow.operators.similarity import EditDistanceIndex, jaccard_self_join
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize
@@ -56,7 +56,7 @@ def _typo_links(houses: DataFrame, max_distance: int) -> DataFrame:
         readings.withColumnsRenamed({"address_key": side, "text": f"text_{side}"}) for side in "ab"
     )
     block = ["country", "house_no", "postcode", "varies", "fixed"]
-    pairs = edit_distance_join(left, right, block, ("text_a", "text_b"), max_distance)
+    pairs = EditDistanceIndex(right, block, "text_b", max_distance).search(left, "text_a")
     return pairs.where("a < b").select("a", "b")
 
 

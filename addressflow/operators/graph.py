@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.operators.skew import spread_join
-from addressflow.session import materialize
+from addressflow.session import materialize, stage
 
 # How many Arrow batches of edges a task holds at a time.
 BATCHES_PER_CHUNK = 100
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         stars = materialize(_local_stars(edges, seed))
         merges.append(materialize(_lowest_neighbours(stars, seed)))
-        edges = materialize(_contract(stars, merges[-1]))
+        edges = stage(_contract(stars, merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -56,7 +56,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             "n_hops + coalesce(next_hops, 0) AS n_hops",
             "coalesce(next_ended, true) AS ended",
         )
-        paths = materialize(paths.where("ended").unionByName(extended).hint("rebalance"))
+        paths = stage(paths.where("ended").unionByName(extended).hint("rebalance"))
         n_open, n_open_before = paths.where("NOT ended").count(), n_open
     return paths.selectExpr(
         "node", "if(ended, target, NULL) AS target", "if(ended, n_hops, NULL) AS n_hops"

@@ -26,7 +26,7 @@ from addressflow.functions.geo import (
 )
 from addressflow.operators.rows import first_per_key
 from addressflow.operators.skew import crowded_groups, outside, pair_join, spread_join, within
-from addressflow.session import materialize
+from addressflow.session import materialize, stage
 
 # Up to this many sites are sent to every task instead of being joined.
 FEW_SITES = 2_000
@@ -90,7 +90,7 @@ def nearest_within(
             break
         side /= _SPLIT_FACTOR
         pending = materialize(within(pending, crowded).withColumn("_part", _cube(side)))
-        candidates = materialize(_hand_down(candidates, pending, by))
+        candidates = stage(_hand_down(candidates, pending, by))
         pending = pending.drop("_cube").withColumnRenamed("_part", "_cube")
 
     measured = _measured(reduce(DataFrame.unionByName, pairs).drop("_at", "_site", "_cube"))

@@ -26,29 +26,32 @@ RANKED_TOKENS = 100_000
 _SLACK = 1e-9
 
 
-def edit_distance_join(
-    left: DataFrame,
-    right: DataFrame,
-    block: Sequence[str],
-    texts: tuple[str, str],
-    max_distance: int,
-) -> DataFrame:
-    """Pairs with equal ``block`` whose ``texts`` are at most ``max_distance`` edits apart.
+class EditDistanceIndex:
+    """Finds the ``rows`` with an equal ``block`` whose ``text`` is within ``max_distance`` edits.
 
-    The result has the columns of both sides and ``distance``. Both sides are read several times.
+    The index is built once and can be searched many times. The rows of both sides are read more
+    than once, so materialize them if they are costly.
     """
-    left_text, right_text = texts
-    crowded = crowded_groups(right, block, SMALL_BLOCK)
-    pairs = spread_join(left, outside(right, crowded), block)
-    if crowded is not None:
-        left = _numbered(within(left, crowded), "_left")
-        right = _numbered(within(right, crowded), "_right")
-        probes = _signed(left, "_left", block, _edit_probes(left_text, max_distance))
-        index = _signed(right, "_right", block, _edit_index(right_text, max_distance))
-        candidates = pair_join(probes, index, ["_signature"])
-        pairs = pairs.unionByName(_full_rows(candidates, left, right, block))
-    distance = F.levenshtein(left_text, right_text, max_distance)
-    return pairs.withColumn("distance", distance).where("distance >= 0")
+
+    def __init__(self, rows: DataFrame, block: Sequence[str], text: str, max_distance: int):
+        self._block, self._text, self._max_distance = block, text, max_distance
+        self._crowded = crowded_groups(rows, block, SMALL_BLOCK)
+        self._in_small_blocks = outside(rows, self._crowded)
+        if self._crowded is not None:
+            self._indexed = _numbered(within(rows, self._crowded), "_right")
+            signatures = _edit_index(text, max_distance)
+            self._signatures = materialize(_signed(self._indexed, "_right", block, signatures))
+
+    def search(self, probes: DataFrame, text: str) -> DataFrame:
+        """Each probe with every row near its ``text``: the columns of both, and ``distance``."""
+        pairs = spread_join(probes, self._in_small_blocks, self._block)
+        if self._crowded is not None:
+            asking = _numbered(within(probes, self._crowded), "_left")
+            signed = _signed(asking, "_left", self._block, _edit_probes(text, self._max_distance))
+            candidates = pair_join(materialize(signed), self._signatures, ["_signature"])
+            pairs = pairs.unionByName(_full_rows(candidates, asking, self._indexed, self._block))
+        distance = F.levenshtein(text, self._text, self._max_distance)
+        return pairs.withColumn("distance", distance).where("distance >= 0")
 
 
 def jaccard_join(

@@ -86,11 +86,11 @@ def estimate_distinct_addresses(raw: DataFrame, results: DataFrame) -> DataFrame
         .selectExpr(
             "received_month",
             "theta_sketch_estimate(sketch) AS est_addresses",
-            "theta_sketch_estimate(coalesce(theta_difference(sketch, stored), sketch)) AS est_new",
+            "theta_sketch_estimate(theta_difference(sketch, stored)) AS est_new",
             "theta_sketch_estimate(stored) AS est_stored",
         )
     )
-    sampled_share = f"{2**SKETCH_BITS} / greatest(est_addresses, est_stored)"
+    sampled_share = f"{2**SKETCH_BITS} / greatest(est_addresses, est_stored, 1)"
     too_rough = f"{sampled_share} < 1 AND {sampled_share} * est_new < {MIN_SKETCH_SAMPLE}"
     if estimates.where(too_rough).isEmpty():
         return estimates.drop("est_stored")
@@ -107,8 +107,6 @@ def _key_sketches(keys: DataFrame) -> DataFrame:
         .groupBy("received_month", "merger")
         .agg(F.expr(f"theta_sketch_agg(address_key, {SKETCH_BITS}) AS sketch"))
     )
-    return (
-        partial.selectExpr("explode(array(received_month, 'all')) AS received_month", "sketch")
-        .groupBy("received_month")
-        .agg(F.expr(f"theta_union_agg(sketch, {SKETCH_BITS}) AS sketch"))
-    )
+    merged = F.expr(f"theta_union_agg(sketch, {SKETCH_BITS}) AS sketch")
+    months = materialize(partial.groupBy("received_month").agg(merged))
+    return months.union(months.select(F.lit("all"), merged))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as Parquet, from which Spark learns the rows' true size.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins a result to itself,
+    that number is squared on every pass until planning stalls, so such a loop stages its state.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage gets whose cost is computation rather than input size."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from addressflow.geocoding.results import ACCEPTED_PLACE, Geocoder, new_addresse
 from addressflow.plans.load import LoadTables, geocode_load
 from addressflow.sources.change_feeds import EDIT_VERSION, last_edits
 from addressflow.sources.tables import Table, UpsertTable
+from addressflow.streaming.state import first_arrivals
 
 
 def queue_table(spark: SparkSession, path: str) -> Table:
@@ -58,21 +59,25 @@ def queue_new_addresses(records: DataFrame, results: DataFrame, queue: Table) ->
 
 
 def count_daily_quality(
-    records: DataFrame, counts: UpsertTable, late_after_hours: int = 48
+    records: DataFrame,
+    counts: UpsertTable,
+    late_after_hours: int = 48,
+    max_delay: str | None = None,
 ) -> DataStreamWriter:
     """Keep the number of on-time, rejected and late records per day of entry and country.
 
-    A record counts once however much later it comes again, so the state keeps every source_id.
+    A record counts once however often it comes; see ``first_arrivals`` for ``max_delay``.
     """
     verdicts = prepare_addresses(records.where("seen_at IS NOT NULL")).selectExpr(
         "source_id",
+        "seen_at",
         "date(seen_at) AS seen_date",
         "coalesce(country, 'missing') AS country",
         f"received_at > seen_at + INTERVAL {late_after_hours} HOURS AS late",
         f"{IS_VALID} AS valid",
     )
     totals = (
-        verdicts.dropDuplicates(["source_id"])
+        first_arrivals(verdicts, "source_id", "seen_at", max_delay)
         .groupBy("seen_date", "country")
         .agg(
             F.expr("count_if(NOT late) AS n_on_time"),

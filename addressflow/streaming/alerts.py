@@ -11,6 +11,7 @@ from addressflow.geocoding.results import located_addresses
 from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
 from addressflow.sources.tables import Table
+from addressflow.streaming.state import first_arrivals, thin_copies, watermarked
 
 
 def alerts_table(spark: SparkSession, path: str) -> Table:
@@ -36,24 +37,22 @@ def meet_visits(
         .where(IS_VALID)
         .selectExpr("source_id AS record_id", "address_key", "seen_at")
     )
-    stops = visits.where(usable_position()).selectExpr(
-        "visit_id", "source_id", "visited_at", "struct(lat, lon) AS device", f"{visited} AS slot"
+    orders = first_arrivals(orders, "record_id", "seen_at", max_delay).selectExpr(
+        "*", f"explode(array({entered}, {entered} + 1)) AS open_slot"
     )
+    stops = thin_copies(visits.where(usable_position()).drop("trip_id"))
+    stops = watermarked(stops, "visited_at", max_delay).withColumn("slot", F.expr(visited))
     meets = f"""
         source_id = record_id AND slot = open_slot
         AND visited_at BETWEEN seen_at AND seen_at + INTERVAL {24 * within_days} HOURS"""
-    if max_delay is None:
-        orders = orders.dropDuplicates(["record_id"])
-    else:
-        orders = _watermarked(orders, "seen_at", "entry_time", max_delay)
-        orders = orders.dropDuplicates(["record_id", "entry_time"])
-        stops = _watermarked(stops, "visited_at", "stop_time", max_delay)
-        # Watermarks need zoned times; a spare day on each side covers any clock change.
+    if max_delay is not None:
+        # This range lets Spark expire state. A spare day on each side covers any clock change.
         meets += f"""
-            AND stop_time >= entry_time - INTERVAL 1 DAY
-            AND stop_time <= entry_time + INTERVAL {within_days + 1} DAYS"""
-    orders = orders.selectExpr("*", f"explode(array({entered}, {entered} + 1)) AS open_slot")
-    return stops.join(orders, F.expr(meets)).select("visit_id", "source_id", "address_key", "device")
+            AND visited_at_mark >= seen_at_mark - INTERVAL 1 DAY
+            AND visited_at_mark <= seen_at_mark + INTERVAL {within_days + 1} DAYS"""
+    return stops.join(orders, F.expr(meets)).selectExpr(
+        "visit_id", "source_id", "address_key", "struct(lat, lon) AS device"
+    )
 
 
 def alert_far_stops(
@@ -69,7 +68,3 @@ def alert_far_stops(
         alerts.insert_absent(measured.where(F.col("distance_m") > max_distance_m), "visit_id")
 
     return met.writeStream.foreachBatch(alert)
-
-
-def _watermarked(rows: DataFrame, time: str, name: str, max_delay: str) -> DataFrame:
-    return rows.withColumn(name, F.col(time).cast("timestamp_ltz")).withWatermark(name, max_delay)

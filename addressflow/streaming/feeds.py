@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from addressflow.session import scratch_folder
+from addressflow.session import parallelism, scratch_folder
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -20,7 +20,10 @@ def replay(rows: DataFrame, n_batches: int = 3) -> DataFrame:
     n_files = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     files_per_batch = math.ceil(n_files / n_batches)
     rows.repartition(files_per_batch * n_batches).write.parquet(folder)
-    return read_feed(spark, folder, rows.schema.toDDL(), files_per_batch)
+    # Spark never merges the partitions of streaming state, so a small table gets only a few.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", min(n_files, parallelism(spark)))
+    return read_feed(session, folder, rows.schema.toDDL(), files_per_batch)
 
 
 def drain(job: DataStreamWriter, checkpoint: str) -> None:

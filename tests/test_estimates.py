@@ -136,8 +136,9 @@ def test_repairs_build_on_each_other(spark):
 def test_distinct_estimates(spark, any_dir):
     exact = run_sql(any_dir, expected_sql.EXACT_DISTINCT_ADDRESSES).sort_by("received_month")
     estimates = rows_of(reports.estimate_distinct_addresses(spark, any_dir))
-    for estimate, row in zip(estimates, exact.to_pylist(), strict=True):
-        assert estimate == pytest.approx(tuple(row.values()), rel=0.05, abs=2)
+    for (month, *counts), row in zip(estimates, exact.to_pylist(), strict=True):
+        assert month == row["received_month"]
+        assert counts == pytest.approx([row["n_addresses"], row["n_new"]], rel=0.05, abs=2)
 
 
 @pytest.mark.parametrize("n_new", [30, 60_000])
@@ -151,5 +152,5 @@ def test_distinct_estimates_beyond_the_sketch_size(spark, n_new):
     )
     key = "sha2(concat(id, '|MILL ROAD||T|A'), 256) AS address_key"
     estimates = workload.estimate_distinct_addresses(raw, spark.range(n_new, 150_000).selectExpr(key))
-    for month, estimate in zip(("2025-01", "all"), rows_of(estimates), strict=True):
-        assert estimate == pytest.approx((month, 150_000, n_new), rel=0.05)
+    close = pytest.approx([150_000, n_new], rel=0.05)
+    assert {row[0]: list(row[1:]) for row in rows_of(estimates)} == {"2025-01": close, "all": close}

@@ -86,7 +86,7 @@ def test_percentiles_are_exact(hot_rows):
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
-def test_edit_distance_join_misses_no_pair(spark, max_distance):
+def test_edit_distance_index_misses_no_pair(spark, max_distance):
     random = Random(max_distance)
     lengths = (0, 1, 2, 5, 12, 21, 22, 23, 24, 25, 26, 27, 28, 40, 300)
     stems = ["".join(random.choices("ABЖ ", k=length)) for length in lengths]
@@ -96,7 +96,7 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance):
         return frame(spark, f"block INT, {name} STRING", [*rows, (2, "AB"), (None, "AB"), (1, None)])
 
     left, right = side("a"), side("b")
-    found = similarity.edit_distance_join(left, right, ["block"], ("a", "b"), max_distance)
+    found = similarity.EditDistanceIndex(right, ["block"], "b", max_distance).search(left, "a")
     every_pair = left.join(right, "block").withColumn("distance", F.levenshtein("a", "b"))
     assert rows_of(found) == rows_of(every_pair.where(F.col("distance") <= max_distance))
 
