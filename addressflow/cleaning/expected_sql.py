@@ -87,7 +87,8 @@ SPLIT_UNITS_AND_BOXES = with_views(
     found=f"""
         SELECT source_id, w,
                [i FOR i IN range(1, len(w))
-                IF w[i] IN ('FLAT', 'APT', 'UNIT', 'SUITE') AND w[i + 1] SIMILAR TO '[0-9]+[A-Z]?'][1] AS u,
+                IF w[i] IN ('FLAT', 'APT', 'UNIT', 'SUITE')
+                   AND w[i + 1] SIMILAR TO '[0-9]+[A-Z]?'][1] AS u,
                [i FOR i IN range(2, len(w))
                 IF w[i] = 'BOX' AND w[i + 1] SIMILAR TO '[0-9]+'
                    AND (w[i - 1] = 'PO' OR w[i - 2] = 'P' AND w[i - 1] = 'O')][1] AS b

@@ -69,8 +69,9 @@ def mine_abbreviations(addresses: DataFrame, gazetteer: DataFrame, rules: DataFr
 def _one_word_open(addresses: DataFrame) -> DataFrame:
     """Each street ``word`` with its ``frame``: the address, with that word cut to its initial."""
     masked = "transform(words, (other, i) -> if(i = position, left(word, 1), other))"
+    frame = f"concat_ws('|', {', '.join(_BLOCK)}, string(position), {masked})"
     return (
         addresses.withColumn("words", F.split("street", " "))
         .selectExpr("*", "posexplode(words) AS (position, word)")
-        .selectExpr("*", f"concat_ws('|', {', '.join(_BLOCK)}, string(position), {masked}) AS frame")
+        .withColumn("frame", F.expr(frame))
     )

@@ -93,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1000)
     command("geocode-files", _geocode_files, "exports", "gazetteer", "output")
     ingest = command("ingest-database", _ingest_database, "jdbc-url", "table", "output")
-    ingest.add_argument("--column", nargs=2, action="append", default=[], metavar=("OURS", "THEIRS"))
+    ingest.add_argument(
+        "--column", nargs=2, action="append", default=[], metavar=("SOURCE_NAME", "DATABASE_NAME")
+    )
     command("export-geojson", _export_geojson, "final", "output")
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(dataset_queries()), metavar="name")

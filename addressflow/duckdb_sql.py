@@ -38,7 +38,8 @@ def edits(a: str, b: str) -> str:
     """
     wide = f"list_sort(list_distinct(regexp_extract_all({a} || {b}, '[^ -~]')))"
     spare = "abcdefghijklmnopqrstuvwxyz!#$%&()*+,-./:;<=>?@"
-    narrow = (f"translate({x}, coalesce(array_to_string({wide}, ''), ''), '{spare}')" for x in (a, b))
+    letters = f"coalesce(array_to_string({wide}, ''), '')"
+    narrow = (f"translate({text}, {letters}, '{spare}')" for text in (a, b))
     return f"levenshtein({', '.join(narrow)})"
 
 

@@ -31,7 +31,7 @@ class GazetteerGeocoder:
         )
 
     def __call__(self, addresses: DataFrame) -> DataFrame:
-        """One judged answer per address. A poor exact match is never passed over for a fuzzy one."""
+        """One judged answer per address. Even a poor exact match wins over a fuzzy one."""
         looked_up = materialize(
             addresses.select("address_key", *ADDRESS_FIELDS).join(
                 self._by_address, "address_key", "left"

@@ -49,6 +49,5 @@ def predict_labels(rows: DataFrame, keys: Sequence[str], weights: DataFrame) ->
 
 
 def _one_token_per_row(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(
-        *kept, f"explode(array_union(array({_BIAS}), tokens)) AS token"
-    ).where("token IS NOT NULL")
+    tokens = rows.selectExpr(*kept, f"explode(array_union(array({_BIAS}), tokens)) AS token")
+    return tokens.where("token IS NOT NULL")

@@ -5,7 +5,9 @@ that holds a known street of the record's city shows which of its words are what
 other fields show what postcodes, cities and countries look like when they follow on one line.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.lines import PO_BOX, UNIT
@@ -58,30 +60,34 @@ def confirmed_lines(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", "split(address_line, ' ') AS words", "monotonically_increasing_id() line")
     )
+    confirmed = spellings.join(_street_spans(spellings, gazetteer), "line")
+    labelled = with_columns_once(confirmed, {"labels": _labels_around_street()})
+    return labelled.select(F.inline(F.array(*map(_line_followed_by, _LINE_ENDINGS))))
+
+
+def _labels_around_street() -> Column:
+    """A label for each word, given the street's span: a number close to it is the house number."""
     nearby = "concat_ws(' ', slice(words, greatest(i - 2, 1), 7))"
-    phrases = f"regexp_extract_all({nearby}, '{UNIT}|{PO_BOX}', 0)"
-    labels = f"""transform(words, (word, i) ->
+    unit_words = f"split(concat_ws(' ', regexp_extract_all({nearby}, '{UNIT}|{PO_BOX}', 0)), ' ')"
+    return F.expr(f"""transform(words, (word, i) ->
         CASE WHEN i >= first AND i < first + n_words THEN 'street'
              WHEN word RLIKE '^{HOUSE_NUMBER}$' THEN
                  CASE WHEN concat(get(words, i - 1), ' ', word) RLIKE '{UNIT}|^BOX ' THEN 'unit'
-                      WHEN i IN (first - 1, first + n_words) THEN 'house_no'
-                      WHEN i IN (first - 2, first + n_words + 1) THEN 'house_no'
+                      WHEN i BETWEEN first - 2 AND first + n_words + 1 THEN 'house_no'
                       ELSE 'note'
                  END
-             WHEN array_contains(split(concat_ws(' ', {phrases}), ' '), word) THEN 'unit'
+             WHEN array_contains({unit_words}, word) THEN 'unit'
              ELSE 'note'
-        END)"""
-    lines = spellings.join(_street_spans(spellings, gazetteer), "line")
-    lines = with_columns_once(lines, {"labels": F.expr(labels)})
+        END)""")
 
-    def followed_by(*fields: str) -> str:
-        parts = {name: f"coalesce(split({name}, ' '), array())" for name in fields}
-        words = ", ".join(["words", *parts.values()])
-        tags = ["labels", *(f"array_repeat('{name}', size({part}))" for name, part in parts.items())]
-        return f"struct(concat({words}) AS words, concat({', '.join(tags)}) AS labels)"
 
-    forms = (followed_by(*fields) for fields in _LINE_ENDINGS)
-    return lines.selectExpr(f"inline(array({', '.join(forms)}))")
+def _line_followed_by(fields: Sequence[str]) -> Column:
+    """``words`` and ``labels`` extended by the words of ``fields``, each labelled by its field."""
+    words, labels = ["words"], ["labels"]
+    for name in fields:
+        words.append(f"coalesce(split({name}, ' '), array())")
+        labels.append(f"array_repeat('{name}', size({words[-1]}))")
+    return F.expr(f"struct({' || '.join(words)} AS words, {' || '.join(labels)} AS labels)")
 
 
 def _street_spans(spellings: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -122,8 +128,8 @@ def _words_in_context(lines: DataFrame) -> DataFrame:
         concat_ws(':', 'after', {near("words", -1)}, shapes[position]),
         concat_ws(':', 'before', {near("words", 1)}, shapes[position]),
         concat_ws(':', 'shapes', {near("shapes", -1)}, shapes[position], {near("shapes", 1)}),
-        concat_ws(':', 'place', shapes[position],
-                  string(least(position, {_FAR})), string(least(size(words) - position, {_FAR}))))"""
+        concat_ws(':', 'place', shapes[position], string(least(position, {_FAR})),
+                  string(least(size(words) - position, {_FAR}))))"""
     return (
         with_columns_once(lines, {"shapes": shapes})
         .selectExpr("*", "posexplode(words) AS (position, word)")

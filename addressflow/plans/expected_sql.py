@@ -80,7 +80,8 @@ RESUME_GEOCODE_LOAD = with_views(
                outcome
         FROM both_runs
         UNION ALL
-        SELECT 'final', place_id, run_id, NULL FROM ({places_to_add("FROM both_runs", "second")})""",
+        SELECT 'final', place_id, run_id, NULL
+        FROM ({places_to_add("FROM both_runs", "second")})""",
     first_run=_provider_results(3),
     both_runs=_provider_results(6),
 )

@@ -126,6 +126,5 @@ def apply_place_redirects(redirects: DataFrame, results: Table, final: Table) ->
     final.replace(first_per_key(renamed, ["place_id"], ["current_id IS NOT NULL", "old_id"]))
 
     ids = ("place_id AS old_place_id", "current_id AS new_place_id")
-    return moved_results.selectExpr("'results' AS table_name", "address_key AS row_key", *ids).union(
-        moved_places.selectExpr("'final'", "place_id", *ids)
-    )
+    report = moved_results.selectExpr("'results' AS table_name", "address_key AS row_key", *ids)
+    return report.union(moved_places.selectExpr("'final'", "place_id", *ids))

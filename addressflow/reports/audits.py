@@ -15,21 +15,21 @@ MATCH_LEVELS = ("address", "street", "locality")
 
 
 def audit_final_table(final: DataFrame, results: DataFrame, max_shift_m: float = 100) -> DataFrame:
-    """Places that are unpublished, unsupported, out of range, moved, or listed under one text twice.
+    """Places that are unpublished, unsupported, out of range, moved, or share their text.
 
     A place's support is its accepted results. It has moved if all of them that have a valid
     position lie more than ``max_shift_m`` away.
     """
     published = final.selectExpr("place_id", "struct(lat, lon) AS shown")
-    accepted = results.where(f"{IS_ACCEPTED} AND place_id IS NOT NULL")
+    accepted = results.where(f"{IS_ACCEPTED} AND place_id IS NOT NULL").select(
+        "address_key", "place_id", "lat", "lon"
+    )
     shown_is_valid = valid_position("shown.lat", "shown.lon")
     gap_m = F.when(
         shown_is_valid & valid_position(), distance_m("lat", "lon", "shown.lat", "shown.lon")
     )
     support = (
-        spread_join(
-            accepted.select("address_key", "place_id", "lat", "lon"), published, ["place_id"], "left"
-        )
+        spread_join(accepted, published, ["place_id"], "left")
         .groupBy("place_id")
         .agg(F.expr("count(*) AS n_support"), F.min(gap_m).alias("gap_m"))
     )

@@ -90,8 +90,8 @@ def tune_fuzzy_threshold(
             "false_neg": f"NOT {predicted} AND is_match",
             "true_neg": f"NOT {predicted} AND NOT is_match",
         }
-        counts = (f"coalesce(sum(if({test}, count, 0)), 0) AS {name}" for name, test in cells.items())
-        return f"struct({limit} AS max_distance, {', '.join(counts)})"
+        sums = (f"coalesce(sum(if({test}, count, 0)), 0) AS {name}" for name, test in cells.items())
+        return f"struct({limit} AS max_distance, {', '.join(sums)})"
 
     matrices = ", ".join(confusion(limit) for limit in range(most_edits + 1))
     return tally.selectExpr(f"inline(array({matrices}))").selectExpr(

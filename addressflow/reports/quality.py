@@ -68,7 +68,7 @@ def profile_address_fields(raw: DataFrame) -> DataFrame:
 
 
 def rank_accounts_by_bad_addresses(raw: DataFrame, results: DataFrame) -> DataFrame:
-    """The accounts that send rejected or failing addresses, ranked by how many; ties share a rank."""
+    """Accounts ranked by how many rejected or failing records they send; ties share a rank."""
     usage = materialize(
         counted_spellings(raw.where("account_id IS NOT NULL"), "account_id").select(
             "account_id", "address_key", "reject_reason", "count"

@@ -20,7 +20,8 @@ def _records(fields: str) -> str:
 
 LAST_EDITS = """
     (FROM address_edits WHERE op IN ('upsert', 'delete')
-     QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY edited_at DESC, edit_id DESC) = 1)"""
+     QUALIFY row_number() OVER (
+         PARTITION BY source_id ORDER BY edited_at DESC, edit_id DESC) = 1)"""
 
 LAST_CHANGES = """
     (FROM gazetteer_changes WHERE op IN ('upsert', 'delete', 'merge')

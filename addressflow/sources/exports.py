@@ -19,6 +19,7 @@ from addressflow.sources.tables import Table
 
 EXPORTED_RECORDS = f"file_name STRING, {SOURCE_RECORDS}"
 MALFORMED_LINES = "file_name STRING, bad_line STRING"
+_SOURCE_COLUMNS = ("source_id", *TEXT_FIELDS, "seen_at")
 
 CSV_MAPPING = {
     "source_id": "id",
@@ -146,6 +147,6 @@ def _to_records(parsed: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     readable = "_unreadable IS NULL AND source_id IS NOT NULL AND (undated OR seen_at IS NOT NULL)"
     return typed.withColumn("readable", F.expr(readable)).selectExpr(
         "file_name",
-        *(f"if(readable, {name}, NULL) AS {name}" for name in ("source_id", *TEXT_FIELDS, "seen_at")),
+        *(f"if(readable, {name}, NULL) AS {name}" for name in _SOURCE_COLUMNS),
         "if(readable, NULL, line) AS bad_line",
     )

@@ -58,8 +58,8 @@ def cluster_delivery_sites(
     """Exact DBSCAN: each place's ``site_role`` (core, border or noise) and ``site_id``.
 
     A site is named after its smallest core place. Places are gathered in cells so small that all
-    in a cell are neighbours (Gan and Tao, "DBSCAN revisited", 2015). Sites are then chains of cells,
-    and a full cell is core without any pair in it being measured.
+    in a cell are neighbours (Gan and Tao, "DBSCAN revisited", 2015). Sites are then chains of
+    cells, and a full cell is core without any pair in it being measured.
     """
     points = places.where(valid_position()).select("place_id", "lat", "lon")
     spots = _spots_in_cells(points, radius_m, max(SPOTS_PER_CELL, min_neighbours))

@@ -59,7 +59,7 @@ def locate_addresses_from_visits(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def check_geocodes_against_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted geocodes with how far from them couriers really stop, and whether that is suspect."""
+    """How far from each accepted geocode couriers really stop, and whether that is suspect."""
     return visits.check_geocodes_against_visits(_visit_errors(spark, data_dir))
 
 

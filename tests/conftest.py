@@ -43,7 +43,7 @@ def any_dir(request):
 @pytest.fixture
 def tables(spark, tmp_path):
     """The three tables of a load, none of which exists yet."""
-    return LoadTables.at(spark, *(str(tmp_path / name) for name in ("results", "final", "rejected")))
+    return LoadTables.at(spark, f"{tmp_path}/results", f"{tmp_path}/final", f"{tmp_path}/rejected")
 
 
 @pytest.fixture

@@ -36,8 +36,9 @@ STREETS = (
 HOUSES = ("1", "1", "1", "2", "3", "5", "7", "07", "9", "13", "12A", None)
 POSTCODES = ("00950", "00950", "QY77Y", "123", None)
 PLACE_IDS = [f"{prefix}{n}" for n in range(90) for prefix in ("p", "P", "é")]
-BAD_POSITIONS = ((None, 1.0), (math.nan, 1.0), (0.0, 0.0), (95.0, 1.0), (1.0, -math.inf), (90.0, 180.0))
+ODD_POSITIONS = ((None, 1), (math.nan, 1), (0, 0), (95, 1), (1, -math.inf), (90, 180))
 LEVELS = ("address",) * 8 + ("street", "locality", "Address", None)
+STATUSES = ("ok",) * 5 + ("no_match", "throttled", "throttled", "error", "OK", None)
 N_RECORDS = 500
 
 
@@ -50,6 +51,8 @@ def write_odd_dataset(folder, seed=0):
 
 
 class _Maker:
+    """Draws the rows of each table, in the method of the table's name."""
+
     def __init__(self, random):
         self.random, self.pick = random, random.choice
         self.addresses = [self.address() for _ in range(120)]
@@ -64,6 +67,9 @@ class _Maker:
     def maybe(self, value):
         return None if self.chance(0.06) else value
 
+    def maybe_cut(self, line):
+        return line[: self.random.randrange(40)] if self.chance(0.1) else line
+
     def time(self):
         return datetime(2024, 12, 29) + timedelta(hours=12 * self.random.randrange(14))
 
@@ -79,7 +85,7 @@ class _Maker:
     def position(self, address):
         centre = TOWNS[address[3:]]
         if self.chance(0.2):
-            return self.pick((*BAD_POSITIONS, centre, centre, centre))
+            return self.pick((*ODD_POSITIONS, centre, centre, centre))
         return scatter(self.random, centre, self.pick((3, 25, 25, 80, 3000)))
 
     def place(self):
@@ -99,13 +105,14 @@ class _Maker:
         house, street, postcode, city, country = address
         short, full = self.pick((("Rd.", "ROAD"), ("Cres", "CRESCENT"), ("Ул.", "УЛИЦА")))
         parts = [house or "", self.typo(street).replace(full, short)]
-        line = self.pick((" ", ",\t", " ", "\n")).join(parts[:: self.pick((1, 1, -1))])
+        line = self.pick((" ", ",\t", "\xa0", "\n")).join(parts[:: self.pick((1, 1, -1))])
         fields = [line, postcode and f"{postcode[:2]}-{postcode[2:]}", city, country]
         match self.random.randrange(16):
             case 0:
                 fields[0] += self.pick((", Flat 3b unit 4", " P.O. Box 12", " PO Box apt 1 22"))
             case 1:
-                fields = [" ".join(filter(None, fields[self.pick((0, 0, 1, 2)) :])), "n/a", "", None]
+                one_line = " ".join(filter(None, fields[self.pick((0, 0, 1, 2)) :]))
+                fields = [one_line, "n/a", "", None]
             case 2 | 3:
                 fields[self.random.randrange(4)] = self.pick((None, "???", " tbd ", "12"))
             case 4:
@@ -133,27 +140,26 @@ class _Maker:
             }
             return {name: value for name, value in members.items() if not self.chance(0.04)}
 
-        status = self.pick(("ok",) * 5 + ("no_match", "throttled", "throttled", "error", "OK", None))
+        status = self.pick(STATUSES)
         candidates = [candidate() for _ in range(self.random.randrange(4))]
         text = json.dumps({"status": status, "candidates": candidates, "extra": {"a": [1]}})
         damaged = (None, "", text[:-1], text + " x", f"[{text}]", '{"status":"ok","candidates":{}}')
         return self.pick(damaged) if self.chance(0.2) else text
 
     def raw_addresses(self):
-        return self.with_copies([
-            (n, *self.typed(address), self.maybe(self.time()), account, self.time())
-            for n, address in enumerate(self.records)
-            for account in [self.maybe(self.popular(range(300)))]
-        ])
+        rows = []
+        for n, address in enumerate(self.records):
+            account = self.maybe(self.popular(range(300)))
+            rows.append((n, *self.typed(address), self.maybe(self.time()), account, self.time()))
+        return self.with_copies(rows)
 
     def address_edits(self):
-        ops = ("upsert", "upsert", "upsert", "delete", "UPSERT")
-        ids = range(N_RECORDS - 40, N_RECORDS + 10)
-        return self.with_copies([
-            (n, record, self.pick(ops), *self.typed(self.records[record % N_RECORDS]), self.time())
-            for n in range(120)
-            for record in [self.popular(ids)]
-        ])
+        rows = []
+        for n in range(120):
+            record = self.popular(range(N_RECORDS - 40, N_RECORDS + 10))
+            op = self.pick(("upsert", "upsert", "upsert", "delete", "UPSERT"))
+            rows.append((n, record, op, *self.typed(self.records[record % N_RECORDS]), self.time()))
+        return self.with_copies(rows)
 
     def address_rules(self):
         return [
@@ -176,30 +182,30 @@ class _Maker:
             members = dict(zip(("line", "zip", "town", "country"), text))
             address = self.pick((members,) * 12 + (None, "see order"))
             as_json = json.dumps({"id": record, "address": address, "seen": self.pick(times)})
+            fields = [record, *text, self.pick(times)] + ([""] if self.chance(0.05) else [])
             as_csv = io.StringIO()
-            extra = [""] if self.chance(0.05) else []
-            csv.writer(as_csv, lineterminator="").writerow([record, *text, self.pick(times), *extra])
-            for name, line in ((self.pick(("a b+.csv", "d%20.csv")), as_csv.getvalue()), ("c.jsonl", as_json)):
-                lines.append((name, line[: self.random.randrange(40)] if self.chance(0.1) else line))
+            csv.writer(as_csv, lineterminator="").writerow(fields)
+            lines.append((self.pick(("a b+.csv", "d%20.csv")), self.maybe_cut(as_csv.getvalue())))
+            lines.append(("c.jsonl", self.maybe_cut(as_json)))
         return [(n, *line) for n, line in enumerate(lines + lines[:9])]
 
     def gazetteer(self):
         return [(place_id, *self.place()) for place_id in PLACE_IDS[:240]]
 
     def gazetteer_changes(self):
-        ops = ("upsert", "upsert", "delete", "merge", "merge", "merge", "merge", "rename")
-        ids = PLACE_IDS[::6]
-        return self.with_copies([
-            (n, self.pick(ids), self.pick(ops), self.maybe(self.pick(ids)), *self.place(), self.time())
-            for n in range(120)
-        ])
+        rows = []
+        for n in range(120):
+            place_id, target = self.random.choices(PLACE_IDS[::6], k=2)
+            op = self.pick(("upsert", "upsert", "delete", "rename") + ("merge",) * 4)
+            rows.append((n, place_id, op, self.maybe(target), *self.place(), self.time()))
+        return self.with_copies(rows)
 
     def provider_responses(self):
-        return self.with_copies([
-            (n, self.key(address), self.body(address), self.maybe(n % 7), self.time())
-            for n in range(400)
-            for address in [self.popular(self.addresses)]
-        ])
+        rows = []
+        for n in range(400):
+            address = self.popular(self.addresses)
+            rows.append((n, self.key(address), self.body(address), self.maybe(n % 7), self.time()))
+        return self.with_copies(rows)
 
     def geocode_results(self):
         outcomes = ("accepted",) * 6 + ("no_match", "ambiguous", "low_precision")
@@ -218,27 +224,27 @@ class _Maker:
         ]
 
     def final_places(self):
-        texts = ('say "hi"\n\\', "裏口 📦", *map(str, range(200)))
-        return [
-            (place_id, self.maybe(self.pick(texts)), lat or 0.0, lon, "manual")
-            for place_id in PLACE_IDS[6:160]
-            for lat, lon in [self.position(self.address())]
-        ]
+        rows = []
+        for place_id in PLACE_IDS[6:160]:
+            lat, lon = self.position(self.address())
+            text = self.pick(('say "hi"\n\\', "裏口 📦", *map(str, range(200))))
+            rows.append((place_id, self.maybe(text), lat or 0.0, lon, "manual"))
+        return rows
 
     def stop_visits(self):
-        return self.with_copies([
-            (n, self.popular(range(40)), record, *self.position(address), self.time())
-            for n in range(500)
-            for record in [self.popular(range(N_RECORDS + 20))]
-            for address in [self.records[record % N_RECORDS]]
-        ])
+        rows = []
+        for n in range(500):
+            record = self.popular(range(N_RECORDS + 20))
+            position = self.position(self.records[record % N_RECORDS])
+            rows.append((n, self.popular(range(40)), record, *position, self.time()))
+        return self.with_copies(rows)
 
     def match_reviews(self):
-        return [
-            (n, record, self.popular(PLACE_IDS), self.maybe(self.chance(0.5)), self.time())
-            for n in range(600)
-            for record in [self.random.randrange(N_RECORDS + 20)]
-        ]
+        rows = []
+        for n in range(600):
+            record, label = self.random.randrange(N_RECORDS + 20), self.maybe(self.chance(0.5))
+            rows.append((n, record, self.popular(PLACE_IDS), label, self.time()))
+        return rows
 
     def depots(self):
         depots = []

@@ -70,7 +70,8 @@ def test_export_files_become_places_by_country(spark, run, tmp_path):
     def stored(name, schema, *columns):
         return rows_of(Table(spark, str(tmp_path / "output" / name), schema).read(), *columns)
 
-    assert stored("places", EXPORTED_PLACES, "place_id", "n_addresses", "n_sources") == [("a", 2, 1)]
+    places = stored("places", EXPORTED_PLACES, "place_id", "n_addresses", "n_sources")
+    assert places == [("a", 2, 1)]
     assert stored("malformed", MALFORMED_LINES) == [("a.csv", "broken")]
     assert stored("rejected", schemas.REJECTED_RECORDS, "source_id") == [(2,)]
     assert (tmp_path / "output/places/00000002-snapshot/country=AVERLAND").is_dir()

@@ -151,6 +151,7 @@ def test_distinct_estimates_beyond_the_sketch_size(spark, n_new):
         f"TIMESTAMP_NTZ '{JANUARY}' AS received_at",
     )
     key = "sha2(concat(id, '|MILL ROAD||T|A'), 256) AS address_key"
-    estimates = workload.estimate_distinct_addresses(raw, spark.range(n_new, 150_000).selectExpr(key))
+    results = spark.range(n_new, 150_000).selectExpr(key)
+    estimates = workload.estimate_distinct_addresses(raw, results)
     close = pytest.approx([150_000, n_new], rel=0.05)
     assert {row[0]: list(row[1:]) for row in rows_of(estimates)} == {"2025-01": close, "all": close}

@@ -1,21 +1,19 @@
 """Every query that has a statement in SQL returns exactly what that statement does."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from addressflow.cli import dataset_queries
 from tests.helpers import assert_matches_sql
 
-PACKAGES = ("cleaning", "geocoding", "sources", "plans", "reports", "linking", "spatial", "streaming")
-
 
 def stated_queries():
-    for package in PACKAGES:
-        queries = import_module(f"addressflow.{package}.queries")
-        statements = vars(import_module(f"addressflow.{package}.expected_sql"))
-        for name, query in vars(queries).items():
-            if name.upper() in statements and query.__module__ == queries.__name__:
-                yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in dataset_queries().items():
+        beside = query.__module__.replace("queries", "expected_sql")
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))

@@ -95,7 +95,10 @@ def test_edits_apply_once_whatever_their_order(spark, raw, tmp_path):
     source = Table(spark, path, changes.EDITED_ADDRESSES)
 
     def merge(*edits):
-        rows = [(n, id_, op, *record(id_, line)[1:5], datetime(2025, 3, n)) for n, id_, op, line in edits]
+        rows = [
+            (day, source_id, op, *record(source_id, line)[1:5], datetime(2025, 3, day))
+            for day, source_id, op, line in edits
+        ]
         merged = changes.merge_address_edits(source, frame(spark, schemas.ADDRESS_EDITS, rows))
         return rows_of(merged.where("source_id < 3"), "source_id", "address_line", "key_changed")
 
@@ -112,13 +115,15 @@ def test_gazetteer_changes_apply_once(spark, tmp_path):
     feed = [change(1, "a", "merge", "b"), change(2, "c", "upsert", street="NEW ROAD")]
     for _ in range(2):
         changes.merge_gazetteer_changes(table, frame(spark, schemas.GAZETTEER_CHANGES, feed))
-        assert rows_of(table.read(), "place_id", "street") == [("b", "MILL ROAD"), ("c", "NEW ROAD")]
+        streets = rows_of(table.read(), "place_id", "street")
+        assert streets == [("b", "MILL ROAD"), ("c", "NEW ROAD")]
 
 
 def test_failures_are_upgraded_and_published_once(spark, raw, loaded):
     newer = GazetteerGeocoder(frame(spark, schemas.GAZETTEER, [place("q", "9", "QUARRY CRES")]))
+    addresses = distinct_addresses(raw)
     for _ in range(2):
-        refresh.regeocode_failures(distinct_addresses(raw), newer, loaded.results, loaded.final, "redo")
+        refresh.regeocode_failures(addresses, newer, loaded.results, loaded.final, "redo")
         published = [("a", "first"), ("b", "first"), ("q", "redo")]
         assert rows_of(loaded.final.read(), "place_id", "run_id") == published
         assert rows_of(loaded.results.read(), "place_id", "run_id") == [published[0], *published]
@@ -142,7 +147,10 @@ def test_only_drifted_results_are_replaced(loaded):
 
 
 def test_final_places_are_updated_and_deleted(spark, loaded):
-    feed = [change(1, "a", "delete"), change(2, "b", "upsert", lat=1.0, lon=2.0, match_level="address")]
+    feed = [
+        change(1, "a", "delete"),
+        change(2, "b", "upsert", lat=1.0, lon=2.0, match_level="address"),
+    ]
     for _ in range(2):
         refresh.refresh_final_places(frame(spark, schemas.GAZETTEER_CHANGES, feed), loaded.final)
         assert rows_of(loaded.final.read(), "place_id", "lat", "lon") == [("b", 1.0, 2.0)]
@@ -166,6 +174,7 @@ def test_redirected_places_merge_in_both_tables(spark, loaded):
     redirects = resolve_place_redirects(frame(spark, schemas.GAZETTEER_CHANGES, feed))
     survivor = rows_of(loaded.final.read().where("place_id = 'b'"))
     for n_moved in (3, 0):
-        assert refresh.apply_place_redirects(redirects, loaded.results, loaded.final).count() == n_moved
+        moved = refresh.apply_place_redirects(redirects, loaded.results, loaded.final)
+        assert moved.count() == n_moved
         assert rows_of(loaded.final.read()) == survivor
         assert set(rows_of(loaded.results.read(), "place_id")) == {("b",), (None,)}

@@ -72,7 +72,8 @@ def test_neighbours_are_carried_over_slices_without_values(spark):
     scanned = ordered.ordered_scan(
         rows, [], ["id"], before=ordered.previous("value"), after=ordered.following("value")
     )
-    assert Counter(rows_of(scanned, "before", "after")) == {(0, 99): 98, (None, 99): 1, (0, None): 1}
+    neighbours = Counter(rows_of(scanned, "before", "after"))
+    assert neighbours == {(0, 99): 98, (None, 99): 1, (0, None): 1}
 
 
 def test_percentiles_are_exact(hot_rows):
@@ -93,7 +94,8 @@ def test_edit_distance_index_misses_no_pair(spark, max_distance):
 
     def side(name):
         rows = [(1, mutated(random, stem, n % 3)) for stem in stems for n in range(6)]
-        return frame(spark, f"block INT, {name} STRING", [*rows, (2, "AB"), (None, "AB"), (1, None)])
+        rows += [(2, "AB"), (None, "AB"), (1, None)]
+        return frame(spark, f"block INT, {name} STRING", rows)
 
     left, right = side("a"), side("b")
     found = similarity.EditDistanceIndex(right, ["block"], "b", max_distance).search(left, "a")
@@ -109,12 +111,12 @@ def test_jaccard_self_join_misses_no_pair(spark, threshold):
         for size in (1, 2, 3, 4, 5, 8, 10, 12, 15, 70, 80, 81, 95)
         for _ in range(5)
     ]
-    rows = frame(
-        spark, "id INT, block INT, tokens ARRAY<STRING>", [(n, 0, list(s)) for n, s in enumerate(sets)]
-    )
+    listed = [(n, 0, list(tokens)) for n, tokens in enumerate(sets)]
+    rows = frame(spark, "id INT, block INT, tokens ARRAY<STRING>", listed)
     pairs = similarity.jaccard_self_join(rows, ["block"], "tokens", threshold)
     found = rows_of(pairs.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "similarity"))
-    scored = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)]
+    every_pair = combinations(enumerate(sets), 2)
+    scored = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in every_pair]
     assert found == [pair for pair in scored if pair[2] >= threshold]
 
 

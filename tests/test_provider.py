@@ -47,7 +47,8 @@ class Rig:
                 lines.write(f"{request['address_key']} {time.time()}\n")
             return answer(request)
 
-        geocoder = ProviderGeocoder(Provider(call), self.staging, run_id, CallPolicy(**FAST | policy))
+        limits = CallPolicy(**FAST | policy)
+        geocoder = ProviderGeocoder(Provider(call), self.staging, run_id, limits)
         requests = frame(self.spark, "address_key STRING, query STRING", [(k, k) for k in keys])
         return geocoder.look_up(requests)
 

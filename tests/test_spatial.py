@@ -71,7 +71,8 @@ def test_radius_join(spark):
 @pytest.mark.parametrize("radius_m", [100, math.inf])
 def test_nearest_among_dense_sites(spark, radius_m):
     points, sites = cloud(3, 50, 80) + cloud(4, 3, 3e6), cloud(5, 60, 10) * 2
-    found = nearest_within(as_frame(spark, points), as_sites(as_frame(spark, sites), "id"), radius_m)
+    listed = as_sites(as_frame(spark, sites), "id")
+    found = nearest_within(as_frame(spark, points), listed, radius_m)
     nearest = [min((metres(p, s), j) for j, s in enumerate(sites)) for p in points]
     expected = [(i, j) for i, (gap_m, j) in enumerate(nearest) if gap_m <= radius_m]
     assert rows_of(found, "id", "site_id") == expected
@@ -141,7 +142,7 @@ def test_error_quantiles_are_within_half_a_percent_of_rank(spark, any_dir):
     for visit in run_sql(any_dir, expected_sql.VISIT_ERRORS).to_pylist():
         errors[visit["country"]].append(visit["error_m"])
     report = rows_of(queries.geocode_error_quantiles(spark, any_dir))
-    assert {row[0]: row[1] for row in report} == {key: len(values) for key, values in errors.items()}
+    assert [row[:2] for row in report] == sorted((name, len(errors[name])) for name in errors)
     for country, _, *estimates in report:
         for q, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             low, high = np.quantile(errors[country], [q - 0.005, q + 0.005], method="inverted_cdf")
