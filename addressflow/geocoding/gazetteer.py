@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from addressflow.functions.address import address_key, formatted_address
 from addressflow.geocoding.results import classify_results
+from addressflow.operators.incremental import narrow_to_batch
 from addressflow.operators.similarity import EditDistanceIndex
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS, PLACE_FIELDS
@@ -14,16 +15,19 @@ from addressflow.session import materialize
 
 # What a misspelt address and its place agree on. The scope is the postcode, or empty for "any".
 _BLOCK = ("country", "city", "house_no", "scope")
+# What an address has in common with any place that matches it, exactly or not.
+_SHARED = ("country", "city", "coalesce(house_no, '')")
 
 
 class GazetteerGeocoder:
     """Matches unique addresses to known places: exactly if it can, else by a similar street.
 
-    The lookup tables are built on first use, and serve all later batches of addresses.
+    The lookup tables are built on first use, and serve all later batches of addresses. Only a
+    small batch against a huge gazetteer gets tables of its own, of just the places it can match.
     """
 
     def __init__(self, gazetteer: DataFrame, max_distance: int = 2):
-        self._max_distance = max_distance
+        self._gazetteer, self._max_distance = gazetteer, max_distance
         self._places = (
             gazetteer.dropna(subset=["street", "city", "country"])
             .withColumns({"address_key": address_key(), "formatted": formatted_address()})
@@ -32,6 +36,30 @@ class GazetteerGeocoder:
 
     def __call__(self, addresses: DataFrame) -> DataFrame:
         """One judged answer per address. Even a poor exact match wins over a fuzzy one."""
+        places, addresses = narrow_to_batch(self._gazetteer, addresses, _SHARED)
+        if places is self._gazetteer:
+            return self._answers(addresses)
+        return GazetteerGeocoder(places, self._max_distance)._answers(addresses)
+
+    def exact_candidates(self, addresses: DataFrame) -> DataFrame:
+        """Each address with every place of the same five fields, or once with ``no_match``."""
+        keys = materialize(addresses.select("address_key"))
+        hits = spread_join(self._places.select("address_key", "place"), keys, ["address_key"])
+        return _candidate_rows(hits.withColumn("distance", F.lit(0)), self._unlisted(keys))
+
+    def fuzzy_candidates(self, addresses: DataFrame) -> DataFrame:
+        """Each address that has no exact match with every near place, or once with ``no_match``.
+
+        A near place has the address's country, city and house number, its postcode if it has one,
+        and a street within ``max_distance`` edits.
+        """
+        misses = materialize(self._unlisted(addresses))
+        near = materialize(self._similar_streets(misses).drop("place", "last_id"))
+        hits = spread_join(self._scoped_places(), near, [*_BLOCK, "known_street"])
+        found = near.select("address_key").distinct()
+        return _candidate_rows(hits, misses.join(found, "address_key", "left_anti"))
+
+    def _answers(self, addresses: DataFrame) -> DataFrame:
         looked_up = materialize(
             addresses.select("address_key", *ADDRESS_FIELDS).join(
                 self._by_address, "address_key", "left"
@@ -45,33 +73,16 @@ class GazetteerGeocoder:
             F.expr("min(struct(distance, place)) FILTER (WHERE place IS NOT NULL) AS first"),
             F.expr("max(struct(-distance, last_id)).last_id AS last_id"),
         )
+        # The first and the last of the closest places are enough to tell one from several.
         answers = best.selectExpr(
             "address_key",
             "if(first IS NULL, 'no_match', 'ok') AS status",
-            "if(first.place.place_id = last_id, 1, 2) AS n_best",
+            "size(array_distinct(array(first.place.place_id, last_id))) AS n_best",
             "first.place.*",
             "first.distance",
         )
         return classify_results(answers).select("address_key", "outcome", *PLACE_FIELDS, "distance")
 
-    def exact_candidates(self, addresses: DataFrame) -> DataFrame:
-        """Each address with every place of the same five fields, or once with ``no_match``."""
-        keys = materialize(addresses.select("address_key"))
-        hits = spread_join(self._places.select("address_key", "place"), keys, ["address_key"])
-        return _candidate_rows(hits.withColumn("distance", F.lit(0)), self._unlisted(keys))
-
-    def fuzzy_candidates(self, addresses: DataFrame) -> DataFrame:
-        """Each address that has no exact match with every near place, or once with ``no_match``.
-
-        A near place has the address's country, city and house number, its postcode if it has one,
-        and a street within ``max_distance`` edits.
-        """
-        misses = materialize(self._unlisted(addresses))
-        near = materialize(self._similar_streets(misses).drop("place", "last_id"))
-        hits = spread_join(self._scoped_places(), near, [*_BLOCK, "known_street"])
-        found = near.select("address_key").distinct()
-        return _candidate_rows(hits, misses.join(found, "address_key", "left_anti"))
-
     @cached_property
     def _by_address(self) -> DataFrame:
         return materialize(_collapse_copies(self._places, "address_key"))

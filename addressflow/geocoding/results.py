@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import prepared_records
 from addressflow.functions.geo import valid_position
+from addressflow.operators.incremental import absent_from
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize
@@ -44,7 +45,7 @@ def known_addresses(addresses: DataFrame, results: DataFrame) -> DataFrame:
 
 def new_addresses(addresses: DataFrame, results: DataFrame) -> DataFrame:
     """The addresses still to geocode. A stored failure counts as known, so it is paid for once."""
-    return addresses.join(results, "address_key", "left_anti")
+    return absent_from(addresses, results, "address_key")
 
 
 def dedup_places(results: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import Triage
 from addressflow.geocoding.results import IS_ACCEPTED, Geocoder
-from addressflow.plans.load import LoadTables, append_final, settle_addresses
+from addressflow.plans.load import LoadTables, publish_run, settle_addresses
 from addressflow.sources.tables import Table
 
 LEDGER = """
@@ -30,7 +30,7 @@ def backfill_monthly(
         run_id = f"{month.year:04}-{month.month:02}"
         if run_id not in finished:
             source = settle_addresses(_received_in(raw, month), geocoder, tables, run_id)
-            append_final(tables.results.read(), tables.final, run_id)
+            publish_run(tables.results, tables.final, run_id)
             ledger.append(_ledger_row(source, tables, run_id))
     return ledger.read()
 

@@ -59,6 +59,11 @@ def append_final(results: DataFrame, final: Table, run_id: str) -> DataFrame:
     return final.insert_absent(places, "place_id")
 
 
+def publish_run(results: Table, final: Table, run_id: str) -> DataFrame:
+    """``append_final`` for the results of one run alone, which spares reading all the others."""
+    return append_final(results.read().where(F.col("run_id") == run_id), final, run_id)
+
+
 def settle_addresses(
     raw: DataFrame,
     geocoder: Geocoder,

@@ -8,7 +8,7 @@ from addressflow.functions.geo import distance_m, valid_position
 from addressflow.geocoding.results import ACCEPTED_PLACE, IS_ACCEPTED, Geocoder
 from addressflow.operators.rows import first_per_key
 from addressflow.operators.skew import spread_join
-from addressflow.plans.load import append_final
+from addressflow.plans.load import publish_run
 from addressflow.session import materialize
 from addressflow.sources.change_feeds import last_changes
 from addressflow.sources.tables import Table
@@ -29,8 +29,8 @@ def regeocode_failures(
         addresses.join(failures.selectExpr("address_key", "outcome AS old_outcome"), "address_key")
     )
     answers = materialize(geocoder(failed).withColumn("run_id", F.lit(run_id)))
-    stored = results.update(answers.where(IS_ACCEPTED), "address_key")
-    append_final(stored.where(F.col("run_id") == run_id), final, run_id)
+    results.update(answers.where(IS_ACCEPTED), "address_key")
+    publish_run(results, final, run_id)
     return failed.join(answers, "address_key").selectExpr(
         "address_key", "old_outcome", "outcome AS new_outcome", *ACCEPTED_PLACE
     )

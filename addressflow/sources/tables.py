@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from addressflow.operators.incremental import absent_from
 from addressflow.operators.rows import last_per_key
 from addressflow.schemas import DATASET_TABLES
 from addressflow.session import scratch_folder
@@ -36,7 +37,7 @@ class Table:
 
     def insert_absent(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose ``key``, unique among them, is not stored; return them as stored."""
-        return self.append(rows.join(self.read(), key, "left_anti"))
+        return self.append(absent_from(rows, self.read(), key))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
@@ -53,7 +54,9 @@ class Table:
         return self.replace(untouched.unionByName(self._conform(rows)))
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) LIMIT 0")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         layout = StructType.fromDDL(self.schema)

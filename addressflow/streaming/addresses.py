@@ -8,7 +8,7 @@ from addressflow.cleaning.dedup import IS_VALID, distinct_addresses
 from addressflow.cleaning.steps import prepare_addresses
 from addressflow.geocoding.responses import build_requests
 from addressflow.geocoding.results import ACCEPTED_PLACE, Geocoder, new_addresses, with_answers
-from addressflow.plans.load import LoadTables, geocode_load
+from addressflow.plans.load import LoadTables, append_final, publish_run, settle_addresses
 from addressflow.sources.change_feeds import EDIT_VERSION, last_edits
 from addressflow.sources.tables import Table, UpsertTable
 from addressflow.streaming.state import first_arrivals
@@ -36,10 +36,18 @@ def corrections_table(spark: SparkSession, path: str) -> UpsertTable:
 def load_continuously(
     records: DataFrame, geocoder: Geocoder, tables: LoadTables, run_name: str = "stream"
 ) -> DataStreamWriter:
-    """Run the load on every batch, so that what one batch settles is known in the next."""
+    """Run the load on every batch, so that what one batch settles is known in the next.
+
+    The first batch also publishes what runs before the stream left unpublished.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        geocode_load(batch, geocoder, tables, f"{run_name}-{batch_id}")
+        run_id = f"{run_name}-{batch_id}"
+        settle_addresses(batch, geocoder, tables, run_id)
+        if batch_id == 0:
+            append_final(tables.results.read(), tables.final, run_id)
+        else:
+            publish_run(tables.results, tables.final, run_id)
 
     return records.writeStream.foreachBatch(load)
 

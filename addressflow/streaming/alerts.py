@@ -8,6 +8,7 @@ from addressflow.cleaning.dedup import IS_VALID
 from addressflow.cleaning.steps import prepare_addresses
 from addressflow.functions.geo import distance_m, usable_position
 from addressflow.geocoding.results import located_addresses
+from addressflow.operators.incremental import narrow_to_batch
 from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
 from addressflow.sources.tables import Table
@@ -62,7 +63,8 @@ def alert_far_stops(
 
     def alert(batch: DataFrame, _batch_id: int) -> None:
         stops = materialize(batch.distinct())
-        measured = spread_join(stops, located_addresses(results), ["address_key"]).withColumn(
+        stored, stops = narrow_to_batch(results, stops, ["address_key"])
+        measured = spread_join(stops, located_addresses(stored), ["address_key"]).withColumn(
             "distance_m", distance_m("device.lat", "device.lon", "lat", "lon")
         )
         alerts.insert_absent(measured.where(F.col("distance_m") > max_distance_m), "visit_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from addressflow.geocoding.responses import IS_SETTLED, read_bodies
+from addressflow.operators.incremental import narrow_to_batch
 from addressflow.operators.skew import spread_join, within
 from addressflow.session import materialize
 from addressflow.sources.tables import Table, UpsertTable
@@ -41,8 +42,9 @@ def track_lookup_status(
             .distinct()
         )
         call_log.insert_absent(calls, "response_id")
-        history = materialize(within(call_log.read(), calls.select("address_key").distinct()))
-        status.upsert(_summarize(history, stuck_after))
+        touched = calls.select("address_key").distinct()
+        history, touched = narrow_to_batch(call_log.read(), touched, ["address_key"])
+        status.upsert(_summarize(materialize(within(history, touched)), stuck_after))
 
     return responses.writeStream.foreachBatch(track)
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from addressflow.geocoding import suggestions
-from addressflow.operators import median, proximity, similarity, skew
+from addressflow.operators import incremental, median, proximity, similarity, skew
 from addressflow.plans.load import LoadTables
 from addressflow.session import local_session
 from addressflow.spatial import places
@@ -50,6 +50,8 @@ def tables(spark, tmp_path):
 def at_scale(spark, monkeypatch):
     """Shrink every size limit, so that a few rows take the paths meant for huge and hot data."""
     for module, limit, value in (
+        (incremental, "SMALL_TABLE", 10),
+        (incremental, "SMALL_BATCH", 150),
         (skew, "ROWS_PER_LANE", 5),
         (skew, "PAIR_ROWS_PER_LANE", 5),
         (similarity, "SMALL_BLOCK", 2),

@@ -77,9 +77,9 @@ def test_a_backfill_goes_on_with_the_unfinished_month(raw, geocoder, tables, tmp
         published.append(run_id)
         if published == ["2025-01", "2025-02"]:
             raise InterruptedError
-        return load.append_final(results, final, run_id)
+        return load.publish_run(results, final, run_id)
 
-    monkeypatch.setattr(backfill, "append_final", stop_once_in_february)
+    monkeypatch.setattr(backfill, "publish_run", stop_once_in_february)
     with pytest.raises(InterruptedError):
         backfill.backfill_monthly(raw, geocoder, tables, ledger)
     assert rows_of(backfill.backfill_monthly(raw, geocoder, tables, ledger)) == [

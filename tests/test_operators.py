@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from addressflow.operators import graph, ordered, similarity, skew
+from addressflow.operators import graph, incremental, ordered, similarity, skew
 from tests.helpers import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -46,6 +46,14 @@ def test_one_hot_key_is_joined_in_many_tasks(spark, join):
     assert max(per_task.values()) < 700
 
 
+@pytest.mark.parametrize(("n_batch", "n_scanned"), [(20, 10), (200, 1000)])
+def test_only_a_small_batch_narrows_a_table(spark, n_batch, n_scanned):
+    table, batch = spark.range(1000), spark.range(990, 990 + n_batch)
+    narrowed, _ = incremental.narrow_to_batch(table, batch, ["id"])
+    assert narrowed.count() == n_scanned
+    assert rows_of(incremental.absent_from(batch, table, "id")) == rows_of(batch.where("id > 999"))
+
+
 def test_ordered_scan_equals_a_window(hot_rows):
     scanned = ordered.ordered_scan(
         hot_rows,
