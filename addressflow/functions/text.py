@@ -50,12 +50,12 @@ def normal_form(text: str) -> Column:
 
 
 def trigrams(text: str) -> Column:
-    """The distinct runs of three code points; empty for a shorter text."""
-    return F.expr(f"""
-        CASE WHEN length({text}) < 3 THEN array()
-             ELSE array_distinct(
-                 transform(sequence(1, length({text}) - 2), i -> substring({text}, i, 3)))
-        END""")
+    """The distinct runs of three code points, each packed into one integer, 21 bits apiece."""
+    points = f"transform(split({text}, ''), letter -> bigint(ascii(letter)))"
+    runs = """transform(slice(points, 3, size(points)),
+        (third, i) -> shiftleft(points[i], 42) + shiftleft(points[i + 1], 21) + third)"""
+    # The one-element array only gives the code points a name, so that they are decoded once.
+    return F.expr(f"transform(array({points}), points -> array_distinct({runs}))[0]")
 
 
 def jaccard(left: str, right: str) -> Column:

@@ -10,7 +10,7 @@ from addressflow.cleaning.rules import apply_rules
 from addressflow.cleaning.steps import key_addresses, prepare_addresses, validate_addresses
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.results import ACCEPTED_PLACE, with_answers
-from addressflow.operators.skew import outside, spread_join
+from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS, TEXT_FIELDS
 from addressflow.session import materialize
 
@@ -51,7 +51,7 @@ def _repair(records: DataFrame, gazetteer: DataFrame, rules: DataFrame) -> DataF
     records = _patch(records, repair_swapped_fields(records, gazetteer), "swap")
     # A postcode that the street does have is right, and the gazetteer merely lacks the house.
     stretches = gazetteer.select("country", "city", "street", "postcode").distinct()
-    doubtful = as_addresses(outside(records, stretches))
+    doubtful = as_addresses(spread_join(records, stretches, stretches.columns, "left_anti"))
     fixes = repair_postcodes(doubtful, gazetteer).where("new_postcode IS NOT NULL")
     fixes = fixes.selectExpr("bigint(address_key) AS source_id", "new_postcode AS postcode")
     records = _patch(records, fixes, "postcode")

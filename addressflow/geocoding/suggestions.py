@@ -10,7 +10,7 @@ from addressflow.functions.text import jaccard, trigrams
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.operators.rows import with_columns_once
 from addressflow.operators.similarity import jaccard_join
-from addressflow.operators.skew import crowded_groups, outside, pair_join, within
+from addressflow.operators.skew import CrowdedGroups, pair_join
 from addressflow.session import materialize
 
 # An address is compared with each place of an area up to this size; larger areas are searched.
@@ -37,11 +37,11 @@ def suggest_places(
     wanted = materialize(unresolved.select("address_key", "area", trigrams("label").alias("typed")))
     known = materialize(places.select("place_id", "area", trigrams("label").alias("listed")))
 
-    large = crowded_groups(known, ["area"], SMALL_AREA)
-    pairs = pair_join(wanted, outside(known, large), ["area"])
+    large = CrowdedGroups(known, ["area"], SMALL_AREA)
+    pairs = pair_join(large.outside(wanted), large.outside(known), ["area"])
     scored = [with_columns_once(pairs, {"similarity": jaccard("typed", "listed")})]
-    if large is not None:
-        scored += _search(within(wanted, large), within(known, large), n_choices, min_similarity)
+    if large:
+        scored += _search(large.within(wanted), large.within(known), n_choices, min_similarity)
     per_area = (_best_in_area(part, n_choices, min_similarity) for part in scored)
     choices = _first(
         reduce(DataFrame.unionByName, per_area).drop("area").distinct(),

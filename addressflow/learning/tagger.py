@@ -16,7 +16,7 @@ from addressflow.functions.address import HOUSE_NUMBER
 from addressflow.functions.text import normal_form, quoted
 from addressflow.learning.bayes import fit_weights, predict_labels
 from addressflow.operators.rows import first_per_key, with_columns_once
-from addressflow.operators.skew import spread_join, within
+from addressflow.operators.skew import spread_join
 from addressflow.schemas import TEXT_FIELDS
 from addressflow.session import materialize
 
@@ -110,7 +110,7 @@ def _street_spans(spellings: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .withColumn("street", F.expr("concat_ws(' ', slice(words, first + 1, n_words))"))
         .select("line", "first", "n_words", *streets.columns)
     )
-    found = within(spans, streets).select("line", "first", "n_words")
+    found = spread_join(spans, streets, streets.columns, "left_semi").drop(*streets.columns)
     return first_per_key(found, ["line"], ["-n_words", "first"])
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from addressflow.operators.skew import key_hash
 from addressflow.session import materialize
 
 # A table of up to this many rows is cheap enough to join as it is.
@@ -26,9 +27,8 @@ def narrow_to_batch(
     batch = materialize(batch)
     if batch.count() > SMALL_BATCH:
         return table, batch
-    key_hash = f"xxhash64({', '.join(keys)})"
-    wanted = F.broadcast(batch.selectExpr(f"{key_hash} AS _wanted").distinct())
-    return table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi"), batch
+    wanted = F.broadcast(batch.selectExpr(f"{key_hash(keys)} AS _wanted").distinct())
+    return table.join(wanted, F.expr(f"{key_hash(keys)} = _wanted"), "left_semi"), batch
 
 
 def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:

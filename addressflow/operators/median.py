@@ -24,7 +24,7 @@ from addressflow.functions.geo import (
     vector_lon,
 )
 from addressflow.operators.rows import first_per_key
-from addressflow.operators.skew import crowded_groups, outside, spread_join, within
+from addressflow.operators.skew import CrowdedGroups, spread_join
 from addressflow.session import materialize
 
 POINTS_PER_TASK_GROUP = 20_000
@@ -47,18 +47,18 @@ def geometric_medians(points: DataFrame, key: str, min_points: int = 1) -> DataF
     ``points`` are distinct rows with valid positions.
     """
     points = materialize(points.withColumn("at", unit_vector()).drop("lat", "lon"))
-    large = crowded_groups(points, [key], POINTS_PER_TASK_GROUP)
+    large = CrowdedGroups(points, [key], POINTS_PER_TASK_GROUP)
     solve = F.arrow_udf(_solve_groups, "x DOUBLE, y DOUBLE, z DOUBLE, angle DOUBLE")
     medians = (
-        outside(points, large)
+        large.outside(points)
         .groupBy(key)
         .agg(F.expr("count(*) AS n_points"), F.expr("sort_array(collect_list(at)) AS members"))
         .where(f"n_points >= {min_points}")
         .select(key, "n_points", solve("members").alias("found"))
         .select(key, "n_points", per_axis("found.{axis}").alias("centre"), "found.angle")
     )
-    if large is not None:
-        solved = _solve_on_cluster(materialize(within(points, large)), key)
+    if large:
+        solved = _solve_on_cluster(materialize(large.within(points)), key)
         medians = medians.unionByName(solved.where(f"n_points >= {min_points}"))
     return medians.select(
         key,

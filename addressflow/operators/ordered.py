@@ -1,8 +1,10 @@
-"""Window functions and exact percentiles for groups too large for one task.
+"""Window functions and exact percentiles that also hold for groups too large for one task.
 
-Rows are cut into slices of equal size by range. Windows run inside a slice, and one summary row
-per group and slice carries what lies before and after it. No task sees more than one slice of a
-group, or that group's summaries.
+Such a group is cut into slices of equal size by range. Windows run inside a slice, and one summary
+row per slice carries what lies before and after it, so no task sees more than one slice or the
+summaries. Groups of ordinary size take a plain window or aggregate.
+
+Finding the large groups is a pass of its own, so materialize an input that is costly.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,29 +13,40 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from addressflow.operators.skew import CrowdedGroups
 from addressflow.session import materialize
 
+ROWS_PER_TASK_GROUP = 20_000
+
 
 class Scan(NamedTuple):
-    """A window function, as the SQL of its three steps."""
+    """A window function in SQL: ``plain``, and as the three steps that work on slices."""
 
+    plain: str
     summary: str
     carry: str
-    value: str
+    sliced: str
 
 
 def running_sum(amount: str) -> Scan:
     """The sum up to and including each row; ``running_sum("1")`` numbers the rows."""
+    plain = f"sum({amount}) OVER ({{rows}} ROWS UNBOUNDED PRECEDING)"
     return Scan(
+        plain,
         summary=f"sum({amount})",
         carry="sum({summary}) OVER ({slices} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        value=f"coalesce({{carry}}, 0) + sum({amount}) OVER ({{rows}} ROWS UNBOUNDED PRECEDING)",
+        sliced=f"coalesce({{carry}}, 0) + {plain}",
     )
 
 
 def group_sum(amount: str) -> Scan:
     """The sum over the row's whole group."""
-    return Scan(f"sum({amount})", "sum({summary}) OVER (PARTITION BY _group)", "{carry}")
+    return Scan(
+        plain=f"sum({amount}) OVER (PARTITION BY _group)",
+        summary=f"sum({amount})",
+        carry="sum({summary}) OVER (PARTITION BY _group)",
+        sliced="{carry}",
+    )
 
 
 def previous(column: str) -> Scan:
@@ -47,10 +60,12 @@ def following(column: str) -> Scan:
 
 
 def _neighbour(column: str, pick: str, shift: str) -> Scan:
+    plain = f"{shift}({column}) IGNORE NULLS OVER ({{rows}})"
     return Scan(
+        plain,
         summary=f"{pick}({column}, if({column} IS NULL, NULL, struct({{order}})))",
         carry=f"{shift}({{summary}}) IGNORE NULLS OVER ({{slices}})",
-        value=f"coalesce({shift}({column}) IGNORE NULLS OVER ({{rows}}), {{carry}})",
+        sliced=f"coalesce({plain}, {{carry}})",
     )
 
 
@@ -62,33 +77,17 @@ def ordered_scan(
     ``order`` is ascending and must tell the rows of a group apart. Without a group, the scan runs
     over the whole table.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).selectExpr(
-            "*",
-            f"struct({', '.join(group) or '0'}) AS _group",
-            "spark_partition_id() AS _slice",
-        )
-    )
-    clauses = {
-        "order": ", ".join(order),
-        "slices": "PARTITION BY _group ORDER BY _slice",
-        "rows": f"PARTITION BY _group, _slice ORDER BY {', '.join(order)}",
-    }
-
-    def step(template: str, name: str) -> str:
-        return template.format(summary=f"_summary_{name}", carry=f"_carry_{name}", **clauses)
-
-    summaries = sliced.groupBy("_group", "_slice").agg(
-        *(F.expr(f"{step(scan.summary, name)} AS _summary_{name}") for name, scan in scans.items())
-    )
-    carries = summaries.selectExpr(
-        "_group",
-        "_slice",
-        *(f"{step(scan.carry, name)} AS _carry_{name}" for name, scan in scans.items()),
-    )
-    return sliced.join(carries.hint("merge"), ["_group", "_slice"]).selectExpr(
-        *rows.columns, *(f"{step(scan.value, name)} AS {name}" for name, scan in scans.items())
+    grouped = rows.selectExpr("*", f"struct({', '.join(group) or '0'}) AS _group")
+    if not group:
+        return _scan_slices(grouped, order, scans).drop("_group")
+    large = CrowdedGroups(rows, group, ROWS_PER_TASK_GROUP)
+    window = f"PARTITION BY _group ORDER BY {', '.join(order)}"
+    scanned = large.outside(grouped).selectExpr(
+        "*", *(f"{scan.plain.format(rows=window)} AS {name}" for name, scan in scans.items())
     )
+    if large:
+        scanned = scanned.unionByName(_scan_slices(large.within(grouped), order, scans))
+    return scanned.drop("_group")
 
 
 def exact_percentiles(
@@ -99,16 +98,22 @@ def exact_percentiles(
     Nulls are ignored, and ``n_values`` counts the others. The 50th percentile of an even count is
     its lower middle value.
     """
-    tally = rows.where(f"{column} IS NOT NULL").groupBy(*group, column).count()
-    ranked = ordered_scan(
-        tally, group, [column], reached=running_sum("count"), n_values=group_sum("count")
-    )
-    return ranked.groupBy(*group, "n_values").agg(
-        *(
-            F.expr(f"min(if(reached * 100 >= n_values * {percent}, {column}, NULL)) AS {name}")
-            for name, percent in percents.items()
-        )
+    values = rows.select(*group, column).where(f"{column} IS NOT NULL")
+    ranks = {name: f"(n_values * {percent} + 99) div 100" for name, percent in percents.items()}
+    large = CrowdedGroups(values, group, ROWS_PER_TASK_GROUP)
+    found = (
+        large.outside(values)
+        .groupBy(*group)
+        .agg(F.expr("count(*) AS n_values"), F.expr(f"sort_array(collect_list({column})) AS list"))
+        .selectExpr(*group, "n_values", *(f"list[{ranks[name]} - 1] AS {name}" for name in ranks))
     )
+    if not large:
+        return found
+    tally = large.within(values).groupBy(F.struct(*group).alias("_group"), column).count()
+    scans = {"reached": running_sum("count"), "n_values": group_sum("count")}
+    picks = (F.expr(f"min(if(reached >= {ranks[name]}, {column}, NULL)) {name}") for name in ranks)
+    ranked = _scan_slices(tally, [column], scans).groupBy("_group", "n_values").agg(*picks)
+    return found.unionByName(ranked.select("_group.*", "n_values", *ranks))
 
 
 def median_positions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -120,3 +125,24 @@ def median_positions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         F.expr("max(if(is_lat, middle, NULL)) AS median_lat"),
         F.expr("max(if(is_lat, NULL, middle)) AS median_lon"),
     )
+
+
+def _scan_slices(grouped: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    # The checkpoint fixes the slices, whose borders come from a random sample.
+    ranges = grouped.repartitionByRange("_group", *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    clauses = {
+        "order": ", ".join(order),
+        "slices": "PARTITION BY _group ORDER BY _slice",
+        "rows": f"PARTITION BY _group, _slice ORDER BY {', '.join(order)}",
+    }
+    summaries, carries, values = [], [], []
+    for name, scan in scans.items():
+        names = {"summary": f"_summary_{name}", "carry": f"_carry_{name}", **clauses}
+        summaries.append(F.expr(f"{scan.summary.format(**names)} AS _summary_{name}"))
+        carries.append(f"{scan.carry.format(**names)} AS _carry_{name}")
+        values.append(f"{scan.sliced.format(**names)} AS {name}")
+
+    keys = ["_group", "_slice"]
+    carried = sliced.groupBy(*keys).agg(*summaries).selectExpr(*keys, *carries)
+    return sliced.join(carried.hint("merge"), keys).selectExpr(*grouped.columns, *values)

@@ -5,6 +5,7 @@ positions must be valid. Distance joins meet in the cubes of a grid laid over un
 poles and longitude 180 need no special case.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -25,7 +26,7 @@ from addressflow.functions.geo import (
     valid_position,
 )
 from addressflow.operators.rows import first_per_key
-from addressflow.operators.skew import crowded_groups, outside, pair_join, spread_join, within
+from addressflow.operators.skew import CrowdedGroups, pair_join, spread_join
 from addressflow.session import materialize, stage
 
 # Up to this many sites are sent to every task instead of being joined.
@@ -64,7 +65,7 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
     known = sites.take(FEW_SITES + 1)
     if 0 < len(known) <= FEW_SITES:
         return _measured(_nearest_of_few(points, known, sites.schema))
-    return nearest_within(points, sites, float("inf"))
+    return nearest_within(points, sites, math.inf)
 
 
 def nearest_within(
@@ -84,12 +85,13 @@ def nearest_within(
     pending = points.withColumn("_at", unit_vector()).withColumn("_cube", _cube(side))
     pairs = []
     while True:
-        crowded = crowded_groups(candidates, keys, SITES_PER_CUBE) if side > SMALLEST_CUBE else None
-        pairs.append(spread_join(pending, outside(candidates, crowded), keys))
-        if crowded is None:
+        limit = SITES_PER_CUBE if side > SMALLEST_CUBE else math.inf
+        crowded = CrowdedGroups(candidates, keys, limit)
+        pairs.append(spread_join(pending, crowded.outside(candidates), keys))
+        if not crowded:
             break
         side /= _SPLIT_FACTOR
-        pending = materialize(within(pending, crowded).withColumn("_part", _cube(side)))
+        pending = materialize(crowded.within(pending).withColumn("_part", _cube(side)))
         candidates = stage(_hand_down(candidates, pending, by))
         pending = pending.drop("_cube").withColumnRenamed("_part", "_cube")
 

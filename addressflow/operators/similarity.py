@@ -4,14 +4,16 @@ Each row is given signatures such that two similar rows always share one. Only r
 signatures are shuffled to find the candidates, which are then compared in full.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.functions.text import jaccard
 from addressflow.operators.rows import with_columns_once
-from addressflow.operators.skew import crowded_groups, outside, pair_join, spread_join, within
+from addressflow.operators.skew import CrowdedGroups, pair_join, spread_join
 from addressflow.session import materialize, parallelism
 
 # Up to this many partners, comparing a row with each costs less than making its signatures.
@@ -20,7 +22,7 @@ SMALL_BLOCK = 256
 SHORT_TEXT = 24
 # Larger sets have too many pairs of rare tokens, and are indexed by single tokens.
 SMALL_SET = 80
-# How many token counts are broadcast. All rarer tokens tie, which loses no match.
+# How many of the commonest tokens are sent to the tasks. All others tie, which loses no match.
 RANKED_TOKENS = 100_000
 # Keeps a float error in a bound from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -35,18 +37,18 @@ class EditDistanceIndex:
 
     def __init__(self, rows: DataFrame, block: Sequence[str], text: str, max_distance: int):
         self._block, self._text, self._max_distance = block, text, max_distance
-        self._crowded = crowded_groups(rows, block, SMALL_BLOCK)
-        self._in_small_blocks = outside(rows, self._crowded)
-        if self._crowded is not None:
-            self._indexed = _numbered(within(rows, self._crowded), "_right")
+        self._crowded = CrowdedGroups(rows, block, SMALL_BLOCK)
+        self._in_small_blocks = self._crowded.outside(rows)
+        if self._crowded:
+            self._indexed = _numbered(self._crowded.within(rows), "_right")
             signatures = _edit_index(text, max_distance)
             self._signatures = materialize(_signed(self._indexed, "_right", block, signatures))
 
     def search(self, probes: DataFrame, text: str) -> DataFrame:
         """Each probe with every row near its ``text``: the columns of both, and ``distance``."""
         pairs = spread_join(probes, self._in_small_blocks, self._block)
-        if self._crowded is not None:
-            asking = _numbered(within(probes, self._crowded), "_left")
+        if self._crowded:
+            asking = _numbered(self._crowded.within(probes), "_left")
             signed = _signed(asking, "_left", self._block, _edit_probes(text, self._max_distance))
             candidates = pair_join(materialize(signed), self._signatures, ["_signature"])
             pairs = pairs.unionByName(_full_rows(candidates, asking, self._indexed, self._block))
@@ -63,12 +65,11 @@ def jaccard_join(
 ) -> DataFrame:
     """Pairs with equal ``block`` whose sets of ``tokens`` reach a Jaccard ``threshold``.
 
-    The result has the columns of both sides and ``similarity``. On each side, the columns other
-    than the tokens must identify a row.
+    Tokens are non-negative integers. The result has the columns of both sides and ``similarity``.
     """
-    counts = _token_counts(right, tokens[1])
-    left = _numbered(_rarest_first(left, tokens[0], counts), "_left")
-    right = _numbered(_rarest_first(right, tokens[1], counts), "_right")
+    rarest_first = _token_sorter(right, tokens[1])
+    left = _numbered(left.withColumn(tokens[0], rarest_first(tokens[0])), "_left")
+    right = _numbered(right.withColumn(tokens[1], rarest_first(tokens[1])), "_right")
     candidates = _set_candidates(left, right, block, tokens, threshold)
     return _similar(_full_rows(candidates, left, right, block), tokens, threshold)
 
@@ -78,7 +79,7 @@ def jaccard_self_join(
 ) -> DataFrame:
     """``jaccard_join`` within one table: each pair once, its columns ending in _a and _b."""
     own = [name for name in rows.columns if name not in block]
-    rows = _numbered(_rarest_first(rows, tokens, _token_counts(rows, tokens)), "_left")
+    rows = _numbered(rows.withColumn(tokens, _token_sorter(rows, tokens)(tokens)), "_left")
     left = rows.withColumnsRenamed({name: f"{name}_a" for name in own})
     right = rows.withColumnsRenamed({"_left": "_right"} | {name: f"{name}_b" for name in own})
     both = (f"{tokens}_a", f"{tokens}_b")
@@ -146,20 +147,21 @@ def _segment(text: str, length: str, shift: str, edits: int) -> str:
     return f"concat_ws(':', string({length}), string(part), {piece})"
 
 
-def _token_counts(rows: DataFrame, tokens: str) -> DataFrame:
-    counts = rows.selectExpr(f"explode({tokens}) AS _token").groupBy("_token").count()
-    return materialize(counts.orderBy(F.desc("count")).limit(RANKED_TOKENS))
+def _token_sorter(rows: DataFrame, tokens: str) -> Callable[[str], Column]:
+    """A function that sorts any set of tokens by how rare they are in ``rows``, rarest first."""
+    counts = rows.selectExpr(f"explode({tokens}) AS token").groupBy("token").count()
+    commonest = counts.orderBy(F.desc("count")).limit(RANKED_TOKENS).toArrow()["token"]
 
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def rarest_first(sets: pa.Array) -> pa.Array:
+        token = sets.flatten()
+        rarity = pc.index_in(token, commonest).fill_null(len(commonest))
+        members = pa.table({"set": sets.value_parent_indices(), "rarity": rarity, "token": token})
+        order = [("set", "ascending"), ("rarity", "descending"), ("token", "ascending")]
+        offsets = pc.subtract(sets.offsets, sets.offsets[0])
+        return pa.ListArray.from_arrays(offsets, token.take(pc.sort_indices(members, order)))
 
-def _rarest_first(rows: DataFrame, tokens: str, counts: DataFrame) -> DataFrame:
-    others = [name for name in rows.columns if name != tokens]
-    return (
-        rows.repartition(parallelism(rows.sparkSession), *others)
-        .selectExpr(*others, f"explode({tokens}) AS _token")
-        .join(F.broadcast(counts), "_token", "left")
-        .groupBy(*others)
-        .agg(F.expr(f"sort_array(collect_list(struct(count, _token)))._token AS {tokens}"))
-    )
+    return rarest_first
 
 
 def _set_candidates(
@@ -178,7 +180,7 @@ def _set_candidates(
     def signed(rows: DataFrame, side: str, column: str, singly: str, paired: str) -> DataFrame:
         size = f"size({column})"
         rare = f"slice({column}, 1, {size} - int(ceil({threshold} * {size} - {_SLACK})) + 2)"
-        earlier = f"""concat(if({singly}, array(''), array()),
+        earlier = f"""concat(if({singly}, array(-1L), array()),
                              if({paired}, slice({column}, 1, _position), array()))"""
         return (
             rows.selectExpr(side, *block, column, f"posexplode({rare}) AS (_position, _token)")

@@ -48,33 +48,61 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right.hint("merge"), list(keys)).drop("_lane")
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys that hold more than ``limit`` rows, or None if there are none."""
-    groups = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
-    return None if groups.isEmpty() else materialize(groups)
+class CrowdedGroups:
+    """The groups that hold more than ``limit`` rows; false if there are none.
 
+    An operator uses this to send ordinary groups down a simple path, and these down one that
+    splits them. Groups are told apart by a hash, and a collision merely adds a small one to these.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: float):
+        self._key_hash = key_hash(keys)
+        groups = _larger_than(rows, keys, limit).select("_hash")
+        self._listed = [hashed for (hashed,) in groups.take(MAX_HOT_KEYS + 1)]
+        self._table = materialize(groups) if len(self._listed) > MAX_HOT_KEYS else None
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, from any table with the same keys, that belong to a crowded group."""
+        return self._select(rows, crowded=True)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """All other ``rows``."""
+        return self._select(rows, crowded=False)
+
+    def _select(self, rows: DataFrame, crowded: bool) -> DataFrame:
+        if self._table is None:
+            return rows.where(f"{_is_among(self._key_hash, self._listed)} = {crowded}")
+        hashed = rows.selectExpr("*", f"{self._key_hash} AS _hash")
+        how = "left_semi" if crowded else "left_anti"
+        return spread_join(hashed, self._table, ["_hash"], how).drop("_hash")
 
-def within(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows that belong to one of ``groups``."""
-    return spread_join(rows, groups, groups.columns, "left_semi")
 
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of ``keys``, which stands in for them where size must be bounded."""
+    return f"xxhash64({', '.join(keys)})"
 
-def outside(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The rows that belong to none of ``groups``."""
-    return rows if groups is None else spread_join(rows, groups, groups.columns, "left_anti")
+
+def _larger_than(rows: DataFrame, keys: Sequence[str], limit: float) -> DataFrame:
+    return rows.groupBy(F.expr(f"{key_hash(keys)} AS _hash")).count().where(F.col("count") > limit)
+
+
+def _is_among(value: str, hashes: Sequence[int]) -> str:
+    return f"({value} IN ({', '.join(f'{hashed}L' for hashed in hashes)}))" if hashes else "false"
 
 
 def _lanes_per_key(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> str | None:
     """An expression for the number of lanes of a row's key, or None if no key is hot."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.groupBy(F.expr(key_hash)).count().where(f"count > {rows_per_lane}")
+    hot = _larger_than(rows, keys, rows_per_lane).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hot:
+        return None
     tiers = defaultdict(list)
-    for hashed, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
+    for hashed, count in hot:
         enough = (lanes for lanes in LANE_TIERS if lanes * rows_per_lane >= count)
-        tiers[next(enough, LANE_TIERS[-1])].append(f"{hashed}L")
-    if not tiers:
-        return None
-    cases = (f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {lanes}" for lanes, hot in tiers.items())
+        tiers[next(enough, LANE_TIERS[-1])].append(hashed)
+    cases = (f"WHEN {_is_among(key_hash(keys), tiers[lanes])} THEN {lanes}" for lanes in tiers)
     return f"CASE {' '.join(cases)} ELSE 1 END"
 
 

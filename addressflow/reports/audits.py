@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from addressflow.functions.geo import distance_m, usable_position, valid_position
 from addressflow.geocoding.results import IS_ACCEPTED
 from addressflow.operators.ordered import group_sum, median_positions, ordered_scan, running_sum
-from addressflow.operators.skew import spread_join, within
+from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS
 
 MATCH_LEVELS = ("address", "street", "locality")
@@ -94,7 +94,8 @@ def sample_results_for_audit(results: DataFrame, percent: int = 2) -> DataFrame:
 
 def _sharing(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` has the same value in another row."""
-    return within(rows, rows.groupBy(column).count().where("count > 1").select(column))
+    repeated = rows.groupBy(column).count().where("count > 1")
+    return spread_join(rows, repeated, [column], "left_semi")
 
 
 def _findings(tests: Mapping[str, Column]) -> Column:

@@ -38,13 +38,13 @@ def meet_visits(
         .where(IS_VALID)
         .selectExpr("source_id AS record_id", "address_key", "seen_at")
     )
-    orders = first_arrivals(orders, "record_id", "seen_at", max_delay).selectExpr(
-        "*", f"explode(array({entered}, {entered} + 1)) AS open_slot"
-    )
+    orders = first_arrivals(orders, "record_id", "seen_at", max_delay)
+    orders = orders.withColumn("entry_slot", F.expr(entered))
     stops = thin_copies(visits.where(usable_position()).drop("trip_id"))
-    stops = watermarked(stops, "visited_at", max_delay).withColumn("slot", F.expr(visited))
+    stops = watermarked(stops, "visited_at", max_delay)
+    stops = stops.withColumn("slot", F.expr(f"explode(array({visited} - 1, {visited}))"))
     meets = f"""
-        source_id = record_id AND slot = open_slot
+        source_id = record_id AND slot = entry_slot
         AND visited_at BETWEEN seen_at AND seen_at + INTERVAL {24 * within_days} HOURS"""
     if max_delay is not None:
         # This range lets Spark expire state. A spare day on each side covers any clock change.

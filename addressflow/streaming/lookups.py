@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from addressflow.geocoding.responses import IS_SETTLED, read_bodies
 from addressflow.operators.incremental import narrow_to_batch
-from addressflow.operators.skew import spread_join, within
+from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
 from addressflow.sources.tables import Table, UpsertTable
 
@@ -43,8 +43,9 @@ def track_lookup_status(
         )
         call_log.insert_absent(calls, "response_id")
         touched = calls.select("address_key").distinct()
-        history, touched = narrow_to_batch(call_log.read(), touched, ["address_key"])
-        status.upsert(_summarize(materialize(within(history, touched)), stuck_after))
+        logged, touched = narrow_to_batch(call_log.read(), touched, ["address_key"])
+        history = materialize(spread_join(logged, touched, ["address_key"], "left_semi"))
+        status.upsert(_summarize(history, stuck_after))
 
     return responses.writeStream.foreachBatch(track)
 

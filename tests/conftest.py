@@ -5,7 +5,7 @@ import os
 import pytest
 
 from addressflow.geocoding import suggestions
-from addressflow.operators import incremental, median, proximity, similarity, skew
+from addressflow.operators import incremental, median, ordered, proximity, similarity, skew
 from addressflow.plans.load import LoadTables
 from addressflow.session import local_session
 from addressflow.spatial import places
@@ -54,6 +54,8 @@ def at_scale(spark, monkeypatch):
         (incremental, "SMALL_BATCH", 150),
         (skew, "ROWS_PER_LANE", 5),
         (skew, "PAIR_ROWS_PER_LANE", 5),
+        (skew, "MAX_HOT_KEYS", 8),
+        (ordered, "ROWS_PER_TASK_GROUP", 4),
         (similarity, "SMALL_BLOCK", 2),
         (similarity, "RANKED_TOKENS", 20),
         (proximity, "FEW_SITES", 1),

@@ -46,6 +46,15 @@ def test_one_hot_key_is_joined_in_many_tasks(spark, join):
     assert max(per_task.values()) < 700
 
 
+@pytest.mark.parametrize("limit", [0, 30, 1000])
+def test_crowded_groups_split_a_table(hot_rows, limit):
+    crowded = skew.CrowdedGroups(hot_rows, ["key"], limit)
+    sized = hot_rows.selectExpr("*", f"count(*) OVER (PARTITION BY key) > {limit} AS large")
+    assert bool(crowded) == (limit < 1000)
+    assert rows_of(crowded.within(hot_rows)) == rows_of(sized.where("large").drop("large"))
+    assert rows_of(crowded.outside(hot_rows)) == rows_of(sized.where("NOT large").drop("large"))
+
+
 @pytest.mark.parametrize(("n_batch", "n_scanned"), [(20, 10), (200, 1000)])
 def test_only_a_small_batch_narrows_a_table(spark, n_batch, n_scanned):
     table, batch = spark.range(1000), spark.range(990, 990 + n_batch)
@@ -115,12 +124,12 @@ def test_edit_distance_index_misses_no_pair(spark, max_distance):
 def test_jaccard_self_join_misses_no_pair(spark, threshold):
     random = Random(2)
     sets = [
-        frozenset(map(str, random.sample(range(size + size // 4 + 1), size)))
+        frozenset(random.sample(range(size + size // 4 + 1), size))
         for size in (1, 2, 3, 4, 5, 8, 10, 12, 15, 70, 80, 81, 95)
         for _ in range(5)
     ]
     listed = [(n, 0, list(tokens)) for n, tokens in enumerate(sets)]
-    rows = frame(spark, "id INT, block INT, tokens ARRAY<STRING>", listed)
+    rows = frame(spark, "id INT, block INT, tokens ARRAY<BIGINT>", listed)
     pairs = similarity.jaccard_self_join(rows, ["block"], "tokens", threshold)
     found = rows_of(pairs.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "similarity"))
     every_pair = combinations(enumerate(sets), 2)
