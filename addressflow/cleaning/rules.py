@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.functions.address import address_key
-from addressflow.operators.skew import pair_join, spread_join
+from addressflow.operators.skew import CrowdedGroups, pair_join, spread_join
 from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize
 
 _BLOCK = ("house_no", "postcode", "city", "country")
+# Where more full words than this fit one gap, a short word meets only those that hold its opening.
+WORDS_PER_FRAME = 256
+_OPENING_LETTERS = 4
 
 
 def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -47,10 +50,9 @@ def mine_abbreviations(addresses: DataFrame, gazetteer: DataFrame, rules: DataFr
         .where(f"size(split(street, ' ')) <= {most_words}")
         .join(places, list(ADDRESS_FIELDS), "left_anti")
     )
-    pairs = pair_join(
+    pairs = _candidate_pairs(
         _one_word_open(unmatched).selectExpr("address_key", "frame", "word AS short_word"),
         _one_word_open(places).selectExpr("frame", "word AS full_word"),
-        ["frame"],
     )
     letters_found = """aggregate(split(full_word, ''), 0,
         (n, letter) -> if(letter = substring(short_word, n + 1, 1), n + 1, n))"""
@@ -75,3 +77,24 @@ def _one_word_open(addresses: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(words) AS (position, word)")
         .withColumn("frame", F.expr(frame))
     )
+
+
+def _candidate_pairs(typed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pairs of a ``short_word`` and a ``full_word`` in one frame, among them all abbreviations."""
+    crowded = CrowdedGroups(listed, ["frame"], WORDS_PER_FRAME)
+    pairs = pair_join(crowded.outside(typed), crowded.outside(listed), ["frame"])
+    if not crowded:
+        return pairs
+    openings = crowded.within(listed).selectExpr(
+        "*", "left(full_word, 1) AS opening", "substring(full_word, 2) AS rest"
+    )
+    # An abbreviation goes on with any later letter of the full word, or ends.
+    letter = F.expr("explode(array_union(split(rest, ''), array('')))")
+    rest = F.expr("if(letter = '', '', substring(rest, instr(rest, letter) + 1))")
+    for _ in range(_OPENING_LETTERS - 1):
+        openings = openings.withColumn("letter", letter).withColumns(
+            {"opening": F.concat("opening", "letter"), "rest": rest}
+        )
+    probes = crowded.within(typed).selectExpr("*", f"left(short_word, {_OPENING_LETTERS}) opening")
+    indexed = pair_join(probes, openings, ["frame", "opening"])
+    return pairs.unionByName(indexed.select(*pairs.columns))

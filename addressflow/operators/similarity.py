@@ -4,7 +4,8 @@ Each row is given signatures such that two similar rows always share one. Only r
 signatures are shuffled to find the candidates, which are then compared in full.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,8 +19,10 @@ from addressflow.session import materialize, parallelism
 
 # Up to this many partners, comparing a row with each costs less than making its signatures.
 SMALL_BLOCK = 256
-# Longer texts have too many deletion variants, and segments long enough to be selective.
-SHORT_TEXT = 24
+# A text with more deletion variants than this, about 50 characters at two edits, is long.
+MAX_VARIANTS = 1_200
+# Three nested segments cover 70% of a long text at two edits, so a shared opening is not enough.
+NESTED_SEGMENTS = 3
 # Larger sets have too many pairs of rare tokens, and are indexed by single tokens.
 SMALL_SET = 80
 # How many of the commonest tokens are sent to the tasks. All others tie, which loses no match.
@@ -68,9 +71,9 @@ def jaccard_join(
     Tokens are non-negative integers. The result has the columns of both sides and ``similarity``.
     """
     rarest_first = _token_sorter(right, tokens[1])
-    left = _numbered(left.withColumn(tokens[0], rarest_first(tokens[0])), "_left")
-    right = _numbered(right.withColumn(tokens[1], rarest_first(tokens[1])), "_right")
-    candidates = _set_candidates(left, right, block, tokens, threshold)
+    left = _numbered(left, "_left", {tokens[0]: rarest_first(tokens[0])})
+    right = _numbered(right, "_right", {tokens[1]: rarest_first(tokens[1])})
+    candidates = _set_candidates(left, right, block, tokens, threshold, right_share=threshold)
     return _similar(_full_rows(candidates, left, right, block), tokens, threshold)
 
 
@@ -79,17 +82,23 @@ def jaccard_self_join(
 ) -> DataFrame:
     """``jaccard_join`` within one table: each pair once, its columns ending in _a and _b."""
     own = [name for name in rows.columns if name not in block]
-    rows = _numbered(rows.withColumn(tokens, _token_sorter(rows, tokens)(tokens)), "_left")
+    rarest_first = _token_sorter(rows, tokens)
+    rows = _numbered(rows, "_left", {tokens: rarest_first(tokens)})
     left = rows.withColumnsRenamed({name: f"{name}_a" for name in own})
     right = rows.withColumnsRenamed({"_left": "_right"} | {name: f"{name}_b" for name in own})
     both = (f"{tokens}_a", f"{tokens}_b")
-    candidates = _set_candidates(left, right, block, both, threshold).where("_left < _right")
+    # Only the smaller set of a pair need be indexed, and more of that must lie in the overlap.
+    candidates = _set_candidates(
+        left, right, block, both, threshold, right_share=2 * threshold / (1 + threshold)
+    ).where("_left_size > _right_size OR _left_size = _right_size AND _left < _right")
     return _similar(_full_rows(candidates, left, right, block), both, threshold)
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
+def _numbered(rows: DataFrame, name: str, changes: Mapping[str, Column] | None = None) -> DataFrame:
+    """``rows`` spread over all tasks, with ``changes`` applied and a fixed, unique number each."""
     spread = rows.repartition(parallelism(rows.sparkSession))
-    return materialize(spread.withColumn(name, F.monotonically_increasing_id()))
+    columns = {**(changes or {}), name: F.monotonically_increasing_id()}
+    return materialize(spread.withColumns(columns))
 
 
 def _signed(rows: DataFrame, number: str, block: Sequence[str], signatures: str) -> DataFrame:
@@ -106,12 +115,9 @@ def _full_rows(
 
 
 def _edit_index(text: str, edits: int) -> str:
-    """Deletion variants of a short text; ``edits + 1`` segments of a long one."""
-    segment = _segment(text, f"length({text})", "0", edits)
-    return f"""
-        CASE WHEN length({text}) <= {SHORT_TEXT} THEN {_deletions(text, edits)}
-             ELSE transform(sequence(0, {edits}), part -> {segment})
-        END"""
+    """The deletion variants of a short text, or the segments of a long one."""
+    segments = _segments(text, edits, growth="0", shifts="array(0)")
+    return f"if(length({text}) <= {_longest_short(edits)}, {_deletions(text, edits)}, {segments})"
 
 
 def _edit_probes(text: str, edits: int) -> str:
@@ -123,14 +129,15 @@ def _edit_probes(text: str, edits: int) -> str:
     """
     shifts = f"""sequence(greatest(-part, growth - {edits} + part),
                           least(part, growth + {edits} - part))"""
-    segment = _segment(text, f"(length({text}) - growth)", "shift", edits)
-    segments = f"""
-        flatten(transform(sequence(-{edits}, {edits}), growth ->
-            flatten(transform(sequence(0, {edits}), part ->
-                transform({shifts}, shift -> {segment})))))"""
+    segments = f"""flatten(transform(sequence(-{edits}, {edits}),
+                                     growth -> {_segments(text, edits, "growth", shifts)}))"""
     return f"""concat(
-        if(length({text}) <= {SHORT_TEXT + edits}, {_deletions(text, edits)}, array()),
-        if(length({text}) > {SHORT_TEXT - edits}, {segments}, array()))"""
+        if(length({text}) <= {_longest_short(edits) + edits}, {_deletions(text, edits)}, array()),
+        if(length({text}) > {_longest_short(edits) - edits}, {segments}, array()))"""
+
+
+def _longest_short(edits: int) -> int:
+    return max(n for n in range(MAX_VARIANTS) if math.comb(n, edits) <= MAX_VARIANTS)
 
 
 def _deletions(text: str, edits: int) -> str:
@@ -141,10 +148,25 @@ def _deletions(text: str, edits: int) -> str:
     return variants
 
 
-def _segment(text: str, length: str, shift: str, edits: int) -> str:
-    start, end = (f"int({length} * {cut} div {edits + 1})" for cut in ("part", "(part + 1)"))
-    piece = f"substring({text}, {start} + {shift} + 1, {end} - {start})"
-    return f"concat_ws(':', string({length}), string(part), {piece})"
+def _segments(text: str, edits: int, growth: str, shifts: str) -> str:
+    """Every way to cut a segment out of ``text``, another out of the rest, and so on.
+
+    The borders are those of an indexed text that is ``growth`` characters shorter.
+    """
+    start, end = (
+        f"int((length(cut.rest) - {growth}) * {border} div {edits + 1})"
+        for border in ("part", "(part + 1)")
+    )
+    span = f"{start} + shift + 1, {end} - {start}"
+    one_more = f"""named_struct(
+        'taken', concat_ws(':', cut.taken, string(part), substring(cut.rest, {span})),
+        'rest', overlay(cut.rest, '', {span}))"""
+    cuts = f"array(named_struct('taken', string(length({text}) - {growth}), 'rest', {text}))"
+    for _ in range(NESTED_SEGMENTS):
+        cuts = f"""flatten(transform({cuts}, cut ->
+            flatten(transform(sequence(0, {edits}), part ->
+                transform({shifts}, shift -> {one_more})))))"""
+    return f"{cuts}.taken"
 
 
 def _token_sorter(rows: DataFrame, tokens: str) -> Callable[[str], Column]:
@@ -170,16 +192,20 @@ def _set_candidates(
     block: Sequence[str],
     tokens: tuple[str, str],
     threshold: float,
+    right_share: float,
 ) -> DataFrame:
     """Row numbers of the pairs whose rarest shared tokens leave room for enough overlap.
 
     The first two tokens that similar sets share must lie among the rarest few of each (Xiao et
-    al., "Efficient similarity joins for near duplicate detection", 2008).
+    al., "Efficient similarity joins for near duplicate detection", 2008). The overlap is at least
+    ``threshold`` of the left set and ``right_share`` of the right one.
     """
 
-    def signed(rows: DataFrame, side: str, column: str, singly: str, paired: str) -> DataFrame:
+    def signed(
+        rows: DataFrame, side: str, column: str, share: float, singly: str, paired: str
+    ) -> DataFrame:
         size = f"size({column})"
-        rare = f"slice({column}, 1, {size} - int(ceil({threshold} * {size} - {_SLACK})) + 2)"
+        rare = f"slice({column}, 1, {size} - int(ceil({share} * {size} - {_SLACK})) + 2)"
         earlier = f"""concat(if({singly}, array(-1L), array()),
                              if({paired}, slice({column}, 1, _position), array()))"""
         return (
@@ -195,8 +221,10 @@ def _set_candidates(
 
     may_meet_pairs = f"{threshold} * size({tokens[0]}) <= {SMALL_SET + _SLACK}"
     in_pairs = f"size({tokens[1]}) BETWEEN {1 / threshold + _SLACK} AND {SMALL_SET}"
-    probes = signed(left, "_left", tokens[0], singly="true", paired=may_meet_pairs)
-    index = signed(right, "_right", tokens[1], singly=f"NOT ({in_pairs})", paired=in_pairs)
+    probes = signed(left, "_left", tokens[0], threshold, singly="true", paired=may_meet_pairs)
+    index = signed(
+        right, "_right", tokens[1], right_share, singly=f"NOT ({in_pairs})", paired=in_pairs
+    )
     overlap_needed = f"{threshold / (1 + threshold)} * (_left_size + _right_size) - {_SLACK}"
     return pair_join(probes, index, ["_signature"]).where(
         f"least(_left_room, _right_room) >= {overlap_needed}"

@@ -1,10 +1,10 @@
 """Equi-joins that split hot keys over many tasks.
 
 Adaptive execution splits a skewed partition only for some plan shapes, and judges it by input
-bytes rather than by the pairs it yields. These joins count the keys first and salt just the hot
+bytes rather than by the pairs it yields. These joins gauge the keys first and salt just the hot
 ones: their rows are dealt into lanes, and their partners are copied to every lane.
 
-The count is one extra pass over the left side, so materialize a left side that is costly.
+Gauging is one extra pass over the left side, so materialize a left side that is costly.
 """
 
 from collections import defaultdict
@@ -17,6 +17,9 @@ from addressflow.session import materialize, parallelism
 
 ROWS_PER_LANE = 10_000
 PAIR_ROWS_PER_LANE = 500
+# Key sizes are estimated from this many rows per lane. The estimate only sets how many lanes a key
+# gets: every row is joined whatever it says.
+COUNTED_PER_LANE = 25
 # Any further key holds under a 2000th of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 2_000
 LANE_TIERS = (4, 16, 64, 256, 1_024, 4_096, 16_384)
@@ -95,12 +98,14 @@ def _is_among(value: str, hashes: Sequence[int]) -> str:
 
 def _lanes_per_key(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> str | None:
     """An expression for the number of lanes of a row's key, or None if no key is hot."""
-    hot = _larger_than(rows, keys, rows_per_lane).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    per_lane = min(rows_per_lane, COUNTED_PER_LANE)
+    counted = rows.sample(per_lane / rows_per_lane, seed=0)
+    hot = _larger_than(counted, keys, per_lane).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return None
     tiers = defaultdict(list)
     for hashed, count in hot:
-        enough = (lanes for lanes in LANE_TIERS if lanes * rows_per_lane >= count)
+        enough = (lanes for lanes in LANE_TIERS if lanes * per_lane >= count)
         tiers[next(enough, LANE_TIERS[-1])].append(hashed)
     cases = (f"WHEN {_is_among(key_hash(keys), tiers[lanes])} THEN {lanes}" for lanes in tiers)
     return f"CASE {' '.join(cases)} ELSE 1 END"

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from addressflow.cleaning import rules
 from addressflow.geocoding import suggestions
 from addressflow.operators import incremental, median, ordered, proximity, similarity, skew
 from addressflow.plans.load import LoadTables
@@ -61,6 +62,7 @@ def at_scale(spark, monkeypatch):
         (proximity, "FEW_SITES", 1),
         (proximity, "SITES_PER_CUBE", 12),
         (median, "POINTS_PER_TASK_GROUP", 30),
+        (rules, "WORDS_PER_FRAME", 1),
         (suggestions, "SMALL_AREA", 4),
         (places, "SPOTS_PER_CELL", 3),
     ):

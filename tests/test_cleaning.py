@@ -9,11 +9,13 @@ from hypothesis import strategies as st
 
 from addressflow.cleaning.dedup import dedup_addresses, triage
 from addressflow.cleaning.lines import split_units_and_boxes
+from addressflow.cleaning.rules import mine_abbreviations
 from addressflow.cleaning.steps import CleaningRules, clean_addresses, prepare_addresses
 from addressflow.geocoding.results import known_addresses, new_addresses
-from addressflow.schemas import SOURCE_RECORDS
+from addressflow.schemas import ADDRESS_RULES, GAZETTEER, RAW_ADDRESSES, SOURCE_RECORDS
 from addressflow.sources.dataset import read_table
 from tests.helpers import frame, rows_of
+from tests.town import place, record
 
 
 def lines(spark, texts):
@@ -98,6 +100,26 @@ def test_units_and_boxes(spark):
     assert_each(result, ["unit_type", "unit_no", "po_box", "house_no", "street"], expected)
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_abbreviations_among_many_similar_streets(spark):
+    typed = ("B", "BD", "BLVD", "BLVRD", "BDLV", "BRODWAY", "XD")
+    records = [record(n, f"1 Mill {word}") for n, word in enumerate(typed)]
+    places = [place(word, "1", f"MILL {word}") for word in ("BOULEVARD", "BROADWAY", "BY")]
+    found = mine_abbreviations(
+        dedup_addresses(frame(spark, RAW_ADDRESSES, records)),
+        frame(spark, GAZETTEER, places),
+        frame(spark, ADDRESS_RULES, [("BLVD", "street", "BOULEVARD")]),
+    )
+    assert rows_of(found, "short_word", "full_word", "has_rule") == [
+        ("B", "BOULEVARD", False),
+        ("B", "BROADWAY", False),
+        ("BD", "BOULEVARD", False),
+        ("BD", "BROADWAY", False),
+        ("BLVD", "BOULEVARD", True),
+        ("BLVRD", "BOULEVARD", False),
+    ]
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(st.characters(max_codepoint=0x2200)), min_size=100, max_size=200))
 def test_cleaning_twice_changes_nothing(spark, texts):

@@ -106,7 +106,7 @@ def test_percentiles_are_exact(hot_rows):
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_edit_distance_index_misses_no_pair(spark, max_distance):
     random = Random(max_distance)
-    lengths = (0, 1, 2, 5, 12, 21, 22, 23, 24, 25, 26, 27, 28, 40, 300)
+    lengths = (0, 1, 2, 5, 12, *range(18, 24), *range(47, 53), 80, 300)
     stems = ["".join(random.choices("ABЖ ", k=length)) for length in lengths]
 
     def side(name):
