@@ -6,12 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from addressflow import schemas
-from addressflow.sources.folders import is_versioned, live_folders
+from addressflow.sources.folders import exists, is_versioned, live_folders
+
+# The tables that loads create, and that a dataset therefore lacks before its first load.
+_MADE_BY_LOADS = ("geocode_results", "final_places")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a dataset folder, which holds each as ``<name>.parquet``."""
-    return spark.read.schema(schemas.DATASET_TABLES[name]).parquet(table_path(data_dir, name))
+    """One table of a dataset folder, which holds each as ``<name>.parquet``.
+
+    A result or final table that does not exist yet is empty.
+    """
+    schema, path = schemas.DATASET_TABLES[name], table_path(data_dir, name)
+    if name in _MADE_BY_LOADS and not exists(spark, path) and exists(spark, data_dir):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
 def table_path(data_dir: str, name: str) -> str:

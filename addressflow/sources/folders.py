@@ -55,6 +55,11 @@ def live_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{_PLAIN_FILES}", *folders] if n_plain else folders
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    return len(_glob(spark, path, "")) > 0
+
+
 def is_versioned(spark: SparkSession, path: str) -> bool:
     """Whether this module has written to ``path``."""
     return len(_glob(spark, path, _NUMBERED)) > 0

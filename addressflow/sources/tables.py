@@ -10,7 +10,7 @@ from addressflow.operators.incremental import absent_from
 from addressflow.operators.rows import last_per_key
 from addressflow.schemas import DATASET_TABLES
 from addressflow.session import scratch_folder
-from addressflow.sources.dataset import read_table
+from addressflow.sources.dataset import no_rows, read_table
 from addressflow.sources.folders import live_folders, write_append, write_snapshot
 
 # With more live folders than this, an append first folds them into one snapshot.
@@ -56,7 +56,7 @@ class Table:
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) LIMIT 0")
+        return no_rows(self.spark, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         layout = StructType.fromDDL(self.schema)

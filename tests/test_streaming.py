@@ -80,9 +80,10 @@ def test_an_address_is_queued_once(spark, tmp_path, records, tables, run):
     assert rows_of(queue.read(), "query") == [("1+MILL+ROAD%2C+00950+TINKOND%2C+AVERLAND",)]
 
 
-def test_no_record_is_counted_twice(spark, tmp_path, records, run):
+@pytest.mark.parametrize("max_delay", [None, "30 days"])
+def test_no_record_is_counted_twice(spark, tmp_path, records, run, max_delay):
     counts = addresses.daily_counts_table(spark, str(tmp_path / "counts"))
-    job = addresses.count_daily_quality(records.stream, counts)
+    job = addresses.count_daily_quality(records.stream, counts, max_delay=max_delay)
     records.send(record(1, "1 Mill Rd"), (*record(2, None)[:-1], hours(48)))
     run(job)
     records.send(record(1, "1 Mill Rd"), (*record(3, None)[:-1], hours(48.01)))

@@ -4,11 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from addressflow.session import scratch_folder, shared_folder
 from addressflow.sources import tables
-from addressflow.sources.dataset import read_declared
+from addressflow.sources.dataset import read_declared, read_table
 from addressflow.sources.folders import live_folders
 from addressflow.sources.tables import Table, UpsertTable
 from tests.helpers import frame, rows_of
@@ -28,6 +29,13 @@ def test_a_missing_table_is_empty_and_only_absent_keys_are_inserted(spark, table
     assert rows_of(table.read()) == [(1, 1), (2, 1)]
 
 
+def test_a_dataset_may_lack_only_the_tables_that_loads_create(spark, tmp_path):
+    assert rows_of(read_table(spark, str(tmp_path), "geocode_results")) == []
+    for folder, name in ((tmp_path, "raw_addresses"), (tmp_path / "mistyped", "final_places")):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            read_table(spark, str(folder), name)
+
+
 def test_a_dataframe_keeps_its_rows_when_the_table_changes(spark, table):
     table.append(frame(spark, SCHEMA, [(1, 1), (2, 1)]))
     before = table.read()
