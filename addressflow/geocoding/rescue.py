@@ -37,29 +37,45 @@ def geocode_with_repairs(raw: DataFrame, gazetteer: DataFrame, rules: DataFrame)
 
 def _repair(records: DataFrame, gazetteer: DataFrame, rules: DataFrame) -> DataFrame:
     """Apply the repairs one after another, since each may let the next recognise the address."""
+    records = _patch(records, "unit", _unit_fixes(records))
+    records = _patch(records, "one_line", _one_line_fixes(records, gazetteer))
+    records = _patch(records, "rule", _rule_fixes(records, rules))
+    records = _patch(records, "swap", repair_swapped_fields(records, gazetteer))
+    records = _patch(records, "postcode", _postcode_fixes(records, gazetteer))
+    return _patch(records, "city", _city_fixes(records, gazetteer))
 
-    def as_addresses(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("address_key", F.col("source_id").cast("string"))
-
-    fixes = split_units_and_boxes(records).select("source_id", "house_no", "street")
-    records = _patch(records, fixes, "unit")
-    fixes = split_one_line_addresses(records, gazetteer).where("city IS NOT NULL")
-    records = _patch(records, fixes, "one_line")
-    fixes = apply_rules(as_addresses(records), rules)
-    fixes = fixes.selectExpr("bigint(old_key) AS source_id", "street", "country")
-    records = _patch(records, fixes, "rule")
-    records = _patch(records, repair_swapped_fields(records, gazetteer), "swap")
+
+def _unit_fixes(records: DataFrame) -> DataFrame:
+    return split_units_and_boxes(records).select("source_id", "house_no", "street")
+
+
+def _one_line_fixes(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    return split_one_line_addresses(records, gazetteer).where("city IS NOT NULL")
+
+
+def _rule_fixes(records: DataFrame, rules: DataFrame) -> DataFrame:
+    changed = apply_rules(_keyed_by_id(records), rules)
+    return changed.selectExpr("bigint(old_key) AS source_id", "street", "country")
+
+
+def _postcode_fixes(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     # A postcode that the street does have is right, and the gazetteer merely lacks the house.
     stretches = gazetteer.select("country", "city", "street", "postcode").distinct()
-    doubtful = as_addresses(spread_join(records, stretches, stretches.columns, "left_anti"))
-    fixes = repair_postcodes(doubtful, gazetteer).where("new_postcode IS NOT NULL")
-    fixes = fixes.selectExpr("bigint(address_key) AS source_id", "new_postcode AS postcode")
-    records = _patch(records, fixes, "postcode")
-    fixes = repair_cities(records, gazetteer).selectExpr("source_id", "expected_city AS city")
-    return _patch(records, fixes, "city")
+    doubtful = _keyed_by_id(spread_join(records, stretches, stretches.columns, "left_anti"))
+    certain = repair_postcodes(doubtful, gazetteer).where("new_postcode IS NOT NULL")
+    return certain.selectExpr("bigint(address_key) AS source_id", "new_postcode AS postcode")
+
+
+def _city_fixes(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    return repair_cities(records, gazetteer).selectExpr("source_id", "expected_city AS city")
+
+
+def _keyed_by_id(records: DataFrame) -> DataFrame:
+    """Records for a repair that takes addresses. Rejected ones have no key, so ids stand in."""
+    return records.withColumn("address_key", F.col("source_id").cast("string"))
 
 
-def _patch(records: DataFrame, fixes: DataFrame, repair: str) -> DataFrame:
+def _patch(records: DataFrame, repair: str, fixes: DataFrame) -> DataFrame:
     """Overwrite the records that ``fixes`` names with its other columns, and note the repair."""
     values = {name: f"fix.{name}" for name in fixes.columns}
     values["repairs"] = f"concat(repairs, ' {repair}')"

@@ -40,15 +40,22 @@ def spread_join(
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for candidate pairs, whose output is much larger than its input.
 
-    Lanes are short, small partitions are not merged, and neither side is broadcast, since Spark's
-    size estimates do not see how far an ``explode`` has multiplied the rows.
+    A key may be hot on either side, or on both. Lanes are short, small partitions are not merged,
+    and neither side is broadcast, since Spark's size estimates do not see how far an ``explode``
+    has multiplied the rows.
     """
-    lanes = _lanes_per_key(left, keys, PAIR_ROWS_PER_LANE)
-    if lanes is not None:
-        left, right, keys = _deal(left, lanes), _copy(right, lanes), [*keys, "_lane"]
+    left_lanes = _lanes_per_key(left, keys, PAIR_ROWS_PER_LANE)
+    right_lanes = _lanes_per_key(right, keys, ROWS_PER_LANE)
+    salted = list(keys)
+    if left_lanes is not None:
+        left, right = _deal(left, left_lanes), _copy(right, left_lanes)
+        salted.append("_lane")
+    if right_lanes is not None:
+        left, right = _copy(left, right_lanes, "_sublane"), _deal(right, right_lanes, "_sublane")
+        salted.append("_sublane")
     tasks = parallelism(left.sparkSession)
-    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
-    return left.join(right.hint("merge"), list(keys)).drop("_lane")
+    left, right = left.repartition(tasks, *salted), right.repartition(tasks, *salted)
+    return left.join(right.hint("merge"), salted).drop("_lane", "_sublane")
 
 
 class CrowdedGroups:
@@ -111,10 +118,10 @@ def _lanes_per_key(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) ->
     return f"CASE {' '.join(cases)} ELSE 1 END"
 
 
-def _deal(rows: DataFrame, lanes: str) -> DataFrame:
+def _deal(rows: DataFrame, lanes: str, name: str = "_lane") -> DataFrame:
     # The lane depends on the row alone, so that a repeated task deals it the same way.
-    return rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
+    return rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS {name}")
 
 
-def _copy(rows: DataFrame, lanes: str) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+def _copy(rows: DataFrame, lanes: str, name: str = "_lane") -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS {name}")

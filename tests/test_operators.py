@@ -37,11 +37,19 @@ def test_spread_join_equals_a_plain_join(spark, hot_rows, how):
     assert rows_of(spread) == rows_of(hot_rows.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("join", [skew.spread_join, skew.pair_join])
-def test_one_hot_key_is_joined_in_many_tasks(spark, join):
-    rows = spark.range(2000).selectExpr("id", "id div 2000 AS key")
-    joined = join(rows, spark.range(5).toDF("key"), ["key"])
-    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+def test_pair_join_with_both_sides_hot_equals_a_plain_join(hot_rows):
+    partners = hot_rows.selectExpr("key", "id AS partner")
+    paired = skew.pair_join(hot_rows, partners, ["key"])
+    assert rows_of(paired) == rows_of(hot_rows.join(partners, "key"))
+
+
+@pytest.mark.parametrize(
+    ("join", "hot_side"), [(skew.spread_join, 0), (skew.pair_join, 0), (skew.pair_join, 1)]
+)
+def test_one_hot_key_is_joined_in_many_tasks(spark, join, hot_side):
+    sides = [spark.range(5).toDF("key")]
+    sides.insert(hot_side, spark.range(2000).selectExpr("id", "id div 2000 AS key"))
+    per_task = Counter(rows_of(join(*sides, ["key"]).select(F.spark_partition_id())))
     assert per_task.total() == 2000
     assert max(per_task.values()) < 700
 
