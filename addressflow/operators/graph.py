@@ -13,6 +13,8 @@ from addressflow.session import materialize, stage
 
 # How many Arrow batches of edges a task holds at a time.
 BATCHES_PER_CHUNK = 100
+# Small partitions are merged up to this size, as a task settles more the more edges it sees.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b").where("a <> b").distinct())
     merges = []
     for seed in count():
-        if edges.isEmpty():
+        if (n_edges := edges.count()) == 0:
             break
-        stars = materialize(_local_stars(edges, seed))
+        stars = materialize(_local_stars(edges.coalesce(-(-n_edges // EDGES_PER_TASK)), seed))
         merges.append(materialize(_lowest_neighbours(stars, seed)))
         edges = stage(_contract(stars, merges[-1]))
 
