@@ -81,7 +81,8 @@ def sum_by_key(tallies: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
 
     def combined() -> pa.Table:
         keys = [name for name in held[0].column_names if name != "count"]
-        sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+        groups = pa.concat_tables(held).group_by(keys, use_threads=False)
+        sums = groups.aggregate([("count", "sum")])
         return sums.rename_columns({"count_sum": "count"}).select(held[0].column_names)
 
     held = []

@@ -50,7 +50,8 @@ class CanonicalCode:
         self._spans = 1 << self._longest - lengths[self._ranked].astype(np.int64)
         # Codes are held at the top of 64 bits.
         self._codes = np.zeros(len(lengths), np.uint64)
-        self._codes[self._ranked] = offsets_of(self._spans)[:-1].view(np.uint64) << 64 - self._longest
+        patterns = offsets_of(self._spans)[:-1].view(np.uint64)
+        self._codes[self._ranked] = patterns << 64 - self._longest
 
     def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[tuple, tuple]:
         """The bytes of each run and its checkpoints, as two ragged arrays."""

@@ -52,7 +52,8 @@ class MergeTable:
         def ranks_at(left: np.ndarray) -> np.ndarray:
             right = np.minimum(left + 1, len(words) - 1)
             found = self._pairs.get_indexer(_pair(symbols[left], symbols[right]))
-            return np.where((found >= 0) & (words[left] == words[right]) & (left < right), found, never)
+            in_one_word = (words[left] == words[right]) & (left < right)
+            return np.where((found >= 0) & in_one_word, found, never)
 
         ranks = ranks_at(np.arange(len(words)))
         while len(words):

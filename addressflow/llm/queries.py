@@ -1,12 +1,16 @@
 """Each operator with its production settings, on a folder that holds ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow.llm.bpe import BpeCodec
 from addressflow.llm.decontamination import find_contamination
 from addressflow.llm.exact_dedup import copy_groups
+from addressflow.llm.language import LanguageIdentifier
+from addressflow.llm.main_text import fit_page_model, main_text
 from addressflow.llm.near_dedup import near_copy_groups
+from addressflow.llm.quality import fit_quality_model, quality_score
+from addressflow.llm.secret_scan import INFERRED, RULES, SecretScanner
 from addressflow.llm.token_counts import length_histogram, length_profile
 from addressflow.llm.token_store import read_token_store, write_token_store
 from addressflow.llm.tokenizer import TokenizerFile
@@ -39,6 +43,48 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("item_ids", F.expr("array_join(matches.item_id, ',')")).drop("matches")
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the rules' spans, and all spans as text."""
+    docs = read_corpus(spark, data_dir)
+    found = docs.select("doc_id", SecretScanner.fit(docs).spans().alias("found"))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    by_rule = listed.format(f"filter(found, span -> span.kind <> '{INFERRED}')")
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(found.kind, kind -> kind = '{rule}'))) n_{rule}" for rule in RULES),
+        f"sha2({by_rule}, 256) AS base_sha256",
+        f"{listed.format('found')} AS spans",
+    )
+
+
+def page_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every page with its main text, by a model learnt from the ``labelled`` pages."""
+    texts = pages.select("page_id", "url", main_text(fit_page_model(labelled)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of a third of them."""
+    docs, held_out = read_corpus(spark, data_dir), _fold(3) == 1
+    model = fit_quality_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models that have not seen a fifth of them."""
+    docs, held_out = read_corpus(spark, data_dir), _fold(5) == 0
+    found = LanguageIdentifier.fit(docs.where(~held_out)).identify()
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).selectExpr(
+        "doc_id",
+        "held_out",
+        "found.lang AS lang_pred",
+        "found.score",
+        "found.rejected",
+        "found.cross_entropy",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoded text."""
     docs = read_corpus(spark, data_dir)
@@ -49,7 +95,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every encoded length with its documents, its quantile and the tokens left by cutting there."""
+    """Every encoded length with its documents, its quantile and the tokens that it leaves."""
     docs = read_corpus(spark, data_dir)
     return length_profile(length_histogram(docs, TokenizerFile.read(TOKENIZER)))
 
@@ -60,3 +106,7 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_store(docs, TokenizerFile.read(TOKENIZER), path, END_OF_DOCUMENT)
     stored = read_token_store(spark, path)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -70,7 +70,8 @@ def test_the_lexicon_knows_its_words_and_no_others(tmp_path, rng):
     words = [bytes(word) for size in range(1, 7) for word in product(b"ab\xff", repeat=size)]
     entries = {w: tuple(rng.choices(range(3), k=rng.randint(1, 4))) for w in rng.sample(words, 400)}
     ids, owners = mapped(tmp_path, entries).look_up(*bytes_of(pa.array(words)))
-    assert [tuple(ids[owners == n]) for n in range(len(words))] == [entries.get(w, ()) for w in words]
+    for number, word in enumerate(words):
+        assert tuple(ids[owners == number]) == entries.get(word, ())
 
 
 def test_words_that_end_alike_share_their_states(tmp_path):

@@ -62,7 +62,8 @@ def test_matches_equal_those_of_every_window(spark, rng, monkeypatch, bytes_per_
         windows = [(number, *best_window(text, item)) for number, item in enumerate(items)]
         expected = [window for window in windows if window[1] >= 0.8]
         assert list(map(tuple, found[doc_id].matches)) == expected
-        assert (found[doc_id].contaminated, found[doc_id].n_items) == (bool(expected), len(expected))
+        assert found[doc_id].contaminated == bool(expected)
+        assert found[doc_id].n_items == len(expected)
 
 
 @pytest.mark.parametrize("radius", [0, 4, 9, 19])

@@ -68,8 +68,10 @@ def test_repeated_rows_and_null_ids(spark):
     ]
     remaining = drop_copies(docs.where("doc_id IS NOT NULL OR text = 'b'"))
     assert remaining.columns == docs.columns
-    assert rows_of(remaining, "doc_id", "text", "kept") == [(None, "b", "theirs"), (2, "A", "theirs")]
+    expected = [(None, "b", "theirs"), (2, "A", "theirs")]
+    assert rows_of(remaining, "doc_id", "text", "kept") == expected
 
 
 def test_an_empty_table(spark):
-    assert copy_groups(documents(spark, [])).count() == drop_copies(documents(spark, [])).count() == 0
+    docs = documents(spark, [])
+    assert copy_groups(docs).count() == drop_copies(docs).count() == 0
