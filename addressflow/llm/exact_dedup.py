@@ -21,12 +21,13 @@ from itertools import batched
 import pyarrow as pa
 import xxhash
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from addressflow.llm.batches import or_empty
+from addressflow.llm.id_filter import NO_ID, id_or_lowest, rows_with_ids
 from addressflow.session import scratch_folder
 
 TABLE_BYTES = 64 << 20
@@ -34,8 +35,6 @@ FAN_OUT = 16
 
 _RECORD_OVERHEAD = 300
 _ROWS_PER_BATCH = 1_000
-# Stands for a null id, which so loses against every other.
-_NO_ID = -(2**63)
 # A row that is sent is a record if it has content, and otherwise a document that holds a ticket.
 _SENT = "route BIGINT, ticket BIGINT, doc_id BIGINT, copies BIGINT, content BINARY"
 _JUDGED = """ticket BIGINT, doc_id BIGINT, keep_id BIGINT, group_size BIGINT, digest BINARY,
@@ -53,7 +52,7 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """
     # Sorting makes a repeated task hand out the same tickets.
     ticketed = (
-        docs.select(_id_or_lowest().alias("doc_id"), or_empty("text"))
+        docs.select(id_or_lowest(), or_empty("text"))
         .sortWithinPartitions("doc_id", "text")
         .select(F.monotonically_increasing_id(), "doc_id", F.col("text").cast("binary"))
     )
@@ -77,8 +76,8 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
         )
         .where("place > 0")
         .select(
-            F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
-            F.nullif("keep_id", F.lit(_NO_ID)).alias("keep_id"),
+            F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
+            F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"),
             "group_size",
             F.expr("wins AND place = 1 AS kept"),
             F.expr("lower(hex(digest)) AS text_sha256"),
@@ -91,18 +90,6 @@ def drop_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     return rows_with_ids(docs, copy_groups(docs, table_bytes).where("kept"))
 
 
-def rows_with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each text whose ``doc_id``, which may be null, is in ``kept``."""
-    same_row = Window.partitionBy("id", F.xxhash64("row.text")).orderBy("id")
-    return (
-        docs.select(_id_or_lowest().alias("id"), F.struct("*").alias("row"))
-        .join(kept.select(_id_or_lowest().alias("id")).hint("merge"), "id", "left_semi")
-        .withColumn("repeat", F.row_number().over(same_row))
-        .where("repeat = 1")
-        .select("row.*")
-    )
-
-
 @dataclass
 class Record:
     """Copies of one content: their largest id, their number, and tickets with that id's first."""
@@ -205,10 +192,6 @@ class Bucket(ExitStack):
         return list(self._files.values())
 
 
-def _id_or_lowest() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-
-
 def _collapse(rows: Iterable[tuple], table_bytes: int) -> Iterator[tuple]:
     table = ContentTable()
 

@@ -32,7 +32,7 @@ from addressflow.llm.batches import (
     whole_groups,
 )
 from addressflow.llm.chosen_paths import TOKENS, candidate_edges, minwise_tokens
-from addressflow.llm.exact_dedup import rows_with_ids
+from addressflow.llm.id_filter import rows_with_ids, screened
 from addressflow.llm.shingles import shingle_sets
 from addressflow.operators.graph import connected_components
 from addressflow.operators.skew import spread_join
@@ -108,7 +108,8 @@ def _neighbourhoods(edges: DataFrame, sets: DataFrame, texts: DataFrame) -> Data
         F.expr("max_by(doc_id, struct(n_close, doc_id)) AS pivot"),
         F.expr(f"least(count(*), ceil(sum(cost) / {BLOCK_SHINGLES})) AS n_blocks"),
     )
-    return stage(spread_join(members, plans, ["neighbourhood"]).join(texts, "doc_id").distinct())
+    wanted = screened(texts, members).where("maybe_listed").drop("maybe_listed")
+    return stage(spread_join(members, plans, ["neighbourhood"]).join(wanted, "doc_id").distinct())
 
 
 def _confirmed_links(members: DataFrame, confirm: partial) -> DataFrame:
