@@ -19,12 +19,17 @@ def usable_position(lat: str = "lat", lon: str = "lon") -> Column:
 
 def distance_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """Great-circle metres by the haversine formula; null if a coordinate is null."""
+    return F.expr(distance_sql(lat_a, lon_a, lat_b, lon_b))
+
+
+def distance_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """``distance_m`` as SQL, for use within a larger expression."""
     haversine = f"""(
         pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
         + cos(radians({lat_a})) * cos(radians({lat_b}))
           * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))"""
     # Between antipodes the sum can pass 1 by a float error, for which asin gives NaN.
-    return F.expr(f"2 * {EARTH_RADIUS_M} * nanvl(asin(sqrt({haversine})), pi() / 2)")
+    return f"2 * {EARTH_RADIUS_M} * nanvl(asin(sqrt({haversine})), pi() / 2)"
 
 
 def unit_vector(lat: str = "lat", lon: str = "lon") -> Column:

@@ -3,12 +3,12 @@
 A group of ordinary size is solved inside one task. A larger one never meets in a task: each of
 its iterations is an aggregate over the whole cluster.
 
-Both stop on the same test. The optimum is at most twice the mean distance away, so a slope of s
-means that the mean distance exceeds its minimum by a share of 2s at most.
+Both follow the same rules. Widely spread positions can have several local minima, so a group starts
+from one member in each of its fullest grid cells, and keeps the best result. Each start runs until
+its slope is flat: the optimum is at most twice the mean distance away, so a slope of s means that
+the mean distance exceeds its minimum by a share of 2s at most.
 """
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,20 +25,19 @@ from addressflow.functions.geo import (
 )
 from addressflow.operators.rows import first_per_key
 from addressflow.operators.skew import CrowdedGroups, spread_join
-from addressflow.session import materialize
+from addressflow.session import materialize, stage
 
 POINTS_PER_TASK_GROUP = 20_000
 MAX_SLOPE = 2e-4
 # Distances are smoothed below a decimetre, so that the iteration can pass through a data point.
 _SMOOTHING = 0.1 / EARTH_RADIUS_M
-_MAX_LOCAL_STEPS = 5_000
-_MAX_CLUSTER_STEPS = 60
+# Every step goes downhill, so only a fault can reach this limit, and it fails the job.
+MAX_STEPS = 100_000
 # A pass over the cluster is costly, so it tries several multiples of the step at once.
 _STRIDES = (1, 2, 4, 16, 64, 256, 1_024)
-# Positions more than 45 degrees apart can have several local minima, and get further starts.
-_EXTRA_STARTS = 12
-
-_log = logging.getLogger(__name__)
+# Cells are about 7 degrees wide. One with far fewer points than the fullest holds mere strays.
+_CELLS_PER_RADIUS, _MOST_STARTS, _STRAY_RATIO = 8, 16, 32
+_NOT_CONVERGED = "a geometric median did not converge"
 
 
 def geometric_medians(points: DataFrame, key: str, min_points: int = 1) -> DataFrame:
@@ -70,40 +69,48 @@ def geometric_medians(points: DataFrame, key: str, min_points: int = 1) -> DataF
 
 
 def _solve_on_cluster(points: DataFrame, key: str) -> DataFrame:
-    # The start is a member near the median of each axis, and so never the zero vector.
-    rough = points.groupBy(key).agg(per_axis("approx_percentile(at.{axis}, 0.5)").alias("rough"))
-    gap = sum_over_axes("pow(at.{axis} - rough.{axis}, 2)")
-    starts = spread_join(points, rough, [key]).groupBy(key).agg(F.min_by("at", gap).alias("centre"))
-    state = materialize(_assess(points, starts, key))
+    starts = (
+        points.groupBy(key, per_axis(f"floor(at.{{axis}} * {_CELLS_PER_RADIUS})"))
+        .agg(F.expr("count(*) AS n"), F.expr("min(at) AS centre"))
+        .selectExpr(
+            key,
+            "centre",
+            f"row_number() OVER (PARTITION BY {key} ORDER BY n DESC, centre) AS start",
+            f"n * {_STRAY_RATIO} >= max(n) OVER (PARTITION BY {key}) AS populous",
+        )
+        .where(f"start <= {_MOST_STARTS} AND populous")
+    )
+    state = stage(_assess(points, starts, key))
     is_steep = f"slope > {MAX_SLOPE}"
-    for _ in range(_MAX_CLUSTER_STEPS):
+    for _ in range(MAX_STEPS):
         if state.where(is_steep).isEmpty():
-            break
+            best = first_per_key(state, [key], ["angle", "start"])
+            return best.select(key, "n_points", "centre", "angle")
         trials = (
             state.where(is_steep)
             .withColumn("stride", F.explode(F.lit(list(_STRIDES))))
-            .select(key, per_axis("centre.{axis} + stride * step.{axis}").alias("centre"))
+            .withColumn("centre", per_axis("centre.{axis} + stride * step.{axis}"))
             .withColumn("length", F.sqrt(sum_over_axes("pow(centre.{axis}, 2)")))
-            .select(key, per_axis("centre.{axis} / length").alias("centre"))
+            .select(key, "start", per_axis("centre.{axis} / length").alias("centre"))
         )
-        best = first_per_key(_assess(points, trials.distinct(), key), [key], ["angle"])
-        state = materialize(state.where(f"NOT {is_steep}").unionByName(best))
-    else:
-        _log.warning("geometric medians stopped after %d steps", _MAX_CLUSTER_STEPS)
-    return state.select(key, "n_points", "centre", "angle")
+        moved = first_per_key(_assess(points, trials.distinct(), key), [key, "start"], ["cost"])
+        state = stage(state.where(f"NOT {is_steep}").unionByName(moved))
+    raise ArithmeticError(_NOT_CONVERGED)
 
 
 def _assess(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
-    """For each centre, its mean ``angle`` to the group, the ``slope`` and Weiszfeld's ``step``."""
+    """Each centre's mean ``angle`` to its group, that smoothed as ``cost``, its slope and step."""
     chord = F.sqrt(sum_over_axes("pow(at.{axis} - centre.{axis}, 2)"))
+    rounding = f"pow(greatest({_SMOOTHING}D - angle, 0), 2) / {2 * _SMOOTHING}D"
     sums = (
         spread_join(points, centres, [key])
         .withColumn("angle", 2 * F.asin(F.least(chord / 2, F.lit(1.0))))
         .withColumn("weight", F.expr(f"1 / greatest(sin(angle), {_SMOOTHING}D)"))
-        .groupBy(key, "centre")
+        .groupBy(key, "start", "centre")
         .agg(
             F.expr("count(*) AS n_points"),
             F.expr("avg(angle) AS angle"),
+            F.expr(f"avg(angle + {rounding}) AS cost"),
             F.expr(f"avg(1 / greatest(angle, {_SMOOTHING}D)) AS stiffness"),
             per_axis("avg(weight * (at.{axis} - cos(angle) * centre.{axis}))").alias("pull"),
         )
@@ -119,39 +126,62 @@ def _assess(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
 def _solve_groups(members: pa.Array) -> pa.Array:
     sizes = members.value_lengths().to_numpy()
     points = np.column_stack([members.flatten().field(axis).to_numpy() for axis in AXES])
-    firsts = np.cumsum(sizes) - sizes
-    centres, angles = _descend(points, sizes, points[firsts + sizes // 2])
-
-    cosines = (points * np.repeat(centres, sizes, axis=0)).sum(axis=1)
-    is_wide = np.minimum.reduceat(cosines, firsts) < np.cos(np.pi / 4)
-    wide, wide_points = np.flatnonzero(is_wide), points[np.repeat(is_wide, sizes)]
-    for start in range(_EXTRA_STARTS if wide.size else 0):
-        origins = points[firsts[wide] + sizes[wide] * start // _EXTRA_STARTS]
-        other_centres, other_angles = _descend(wide_points, sizes[wide], origins)
-        better = other_angles < angles[wide]
-        centres[wide[better]], angles[wide[better]] = other_centres[better], other_angles[better]
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    centres, angles = np.zeros((len(sizes), len(AXES))), np.full(len(sizes), np.inf)
+    for starts in _starts(points, group):
+        running = group[starts]
+        found, theirs = _descend(points[np.isin(group, running)], sizes[running], points[starts])
+        better = theirs < angles[running]
+        centres[running[better]], angles[running[better]] = found[better], theirs[better]
     return pa.StructArray.from_arrays([*centres.T, angles], [*AXES, "angle"])
 
 
+def _starts(points: np.ndarray, group: np.ndarray) -> list[np.ndarray]:
+    """The first member of each group's fullest cell, then of its second fullest, and so on."""
+    cell = group
+    for coordinate in np.floor(points.T * _CELLS_PER_RADIUS).astype(np.int64):
+        cell = cell * (2 * _CELLS_PER_RADIUS + 1) + coordinate
+    _, firsts, counts = np.unique(cell, return_index=True, return_counts=True)
+    order = np.lexsort((firsts, -counts, group[firsts]))
+    firsts, counts = firsts[order], counts[order]
+    fullest = np.searchsorted(group[firsts], group[firsts])
+    rank = np.where(counts * _STRAY_RATIO >= counts[fullest], np.arange(len(order)) - fullest, -1)
+    return [firsts[rank == number] for number in range(min(rank.max() + 1, _MOST_STARTS))]
+
+
 def _descend(
     points: np.ndarray, sizes: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Move all groups' ``centres`` downhill at once; return them and their mean angles."""
-    mean_angles = np.zeros(len(sizes))
-    active = np.arange(len(sizes))
-    for steps_left in reversed(range(_MAX_LOCAL_STEPS)):
-        firsts = np.cumsum(sizes) - sizes
-        centre = np.repeat(centres[active], sizes, axis=0)
-        chord = np.linalg.norm(points - centre, axis=1, keepdims=True)
-        angle = 2 * np.arcsin(np.minimum(chord / 2, 1))
-        towards = (points - np.cos(angle) * centre) / np.maximum(np.sin(angle), _SMOOTHING)
-        pull = np.add.reduceat(towards, firsts)
-        mean_angles[active] = np.add.reduceat(angle[:, 0], firsts) / sizes
-        steep = np.linalg.norm(pull, axis=1) > MAX_SLOPE * sizes
-        if not (steps_left and steep.any()):
-            break
-        step = pull / np.add.reduceat(1 / np.maximum(angle, _SMOOTHING), firsts)
+    """Move all groups' ``centres`` downhill at once; return them and their mean angles.
+
+    A group's stride doubles while that pays, and falls back to a single step when it does not.
+    """
+    angles, costs = np.zeros(len(sizes)), np.full(len(sizes), np.inf)
+    steps, strides, active = np.zeros_like(centres), np.ones(len(sizes)), np.arange(len(sizes))
+    for _ in range(MAX_STEPS):
+        trials = centres[active] + strides[active, None] * steps[active]
+        trials /= np.linalg.norm(trials, axis=1, keepdims=True)
+        angle, cost, stiffness, *pull = _group_means(points, sizes, trials)
+        taken = (cost < costs[active]) | (strides[active] == 1)
+        moved = active[taken]
+        centres[moved], angles[moved], costs[moved] = trials[taken], angle[taken], cost[taken]
+        steps[moved] = (pull / stiffness).T[taken]
+        strides[active] = np.where(taken, 2 * strides[active], 1)
+        steep = ~taken | (np.linalg.norm(pull, axis=0) > MAX_SLOPE)
+        if not steep.any():
+            return centres, angles
         points, sizes, active = points[np.repeat(steep, sizes)], sizes[steep], active[steep]
-        moved = centres[active] + step[steep]
-        centres[active] = moved / np.linalg.norm(moved, axis=1, keepdims=True)
-    return centres, mean_angles
+    raise ArithmeticError(_NOT_CONVERGED)
+
+
+def _group_means(points: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """What ``_assess`` averages: angle, cost, stiffness and the three axes of the pull."""
+    centre = np.repeat(centres, sizes, axis=0)
+    angle = 2 * np.arcsin(np.minimum(np.linalg.norm(points - centre, axis=1, keepdims=True) / 2, 1))
+    terms = [
+        angle,
+        angle + np.maximum(_SMOOTHING - angle, 0) ** 2 / (2 * _SMOOTHING),
+        1 / np.maximum(angle, _SMOOTHING),
+        (points - np.cos(angle) * centre) / np.maximum(np.sin(angle), _SMOOTHING),
+    ]
+    return np.add.reduceat(np.hstack(terms), np.cumsum(sizes) - sizes).T / sizes

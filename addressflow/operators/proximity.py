@@ -10,15 +10,16 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from addressflow.functions.geo import (
     AXES,
     EARTH_RADIUS_M,
     distance_m,
+    distance_sql,
     inside_polygon,
     per_axis,
     sum_over_axes,
@@ -38,6 +39,9 @@ SMALLEST_CUBE = 1e-9
 _CUBE_SIDE_IN_RADII = 4
 _SPLIT_FACTOR = 4
 _CELLS_ACROSS_POLYGON = 4
+# Squared chords that differ by less than this may be in either order by the haversine formula.
+_ROUNDING = 1e-14
+_POINTS_AT_ONCE = 500
 
 
 def as_sites(rows: DataFrame, site_id: str, *columns: str) -> DataFrame:
@@ -62,7 +66,7 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
     Ties go to the smallest ``site_id``. Points must be distinct rows.
     """
     sites = sites.select("site_id", "site_lat", "site_lon")
-    known = sites.take(FEW_SITES + 1)
+    known = sites.limit(FEW_SITES + 1).toArrow()
     if 0 < len(known) <= FEW_SITES:
         return _measured(_nearest_of_few(points, known, sites.schema))
     return nearest_within(points, sites, math.inf)
@@ -179,24 +183,30 @@ def _hand_down(candidates: DataFrame, points: DataFrame, by: Sequence[str]) -> D
     )
 
 
-def _nearest_of_few(points: DataFrame, known: list[Row], schema: StructType) -> DataFrame:
-    sites = pd.DataFrame(sorted(known), columns=schema.names)
-    site_vectors = _vectors(sites.site_lat, sites.site_lon).T
+def _nearest_of_few(points: DataFrame, known: pa.Table, schema: StructType) -> DataFrame:
+    """Shortlist the sites that are nearest but for rounding, and rank those as a join would."""
+    sites = known.to_struct_array().combine_chunks()
+    site_vectors = _vectors(sites.field("site_lat"), sites.field("site_lon"))
 
-    @F.pandas_udf(schema)
-    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
-        x, y, z = _vectors(lat, lon)
-        least, choice = np.full(len(lat), np.inf), np.zeros(len(lat), dtype=int)
-        for number, (site_x, site_y, site_z) in enumerate(site_vectors):
-            gap = (x - site_x) ** 2 + (y - site_y) ** 2 + (z - site_z) ** 2
-            choice[gap < least] = number
-            np.minimum(least, gap, out=least)
-        return sites.iloc[choice].reset_index(drop=True)
+    @F.arrow_udf(ArrayType(schema))
+    def shortlist(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        counts, choices = [[0]], []
+        for some in np.array_split(_vectors(lat, lon), len(lat) // _POINTS_AT_ONCE + 1):
+            gaps = 2 - 2 * some @ site_vectors.T
+            close = gaps <= gaps.min(axis=1, keepdims=True) + _ROUNDING
+            counts.append(close.sum(axis=1))
+            choices.append(close.nonzero()[1])
+        offsets = np.concatenate(counts).cumsum(dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, sites.take(np.concatenate(choices)))
 
-    chosen = points.withColumn("_nearest", nearest("lat", "lon"))
-    return chosen.select(*points.columns, "_nearest.*")
+    distance = distance_sql("lat", "lon", "site.site_lat", "site.site_lon")
+    nearest = f"array_min(transform(_close, site -> named_struct('m', {distance}, 'site', site)))"
+    listed = points.withColumn("_close", shortlist("lat", "lon"))
+    return listed.select(*points.columns, F.expr(f"inline(array({nearest}.site))"))
 
 
-def _vectors(lat: pd.Series, lon: pd.Series) -> np.ndarray:
+def _vectors(lat: pa.Array, lon: pa.Array) -> np.ndarray:
     north, east = np.radians(lat.to_numpy()), np.radians(lon.to_numpy())
-    return np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    return np.column_stack(
+        [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+    )

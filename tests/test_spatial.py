@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from addressflow.operators import median, proximity
 from addressflow.operators.median import geometric_medians
 from addressflow.operators.proximity import as_sites, nearest_site, nearest_within, radius_join
 from addressflow.schemas import DEPOTS, FINAL_PLACES
@@ -85,6 +86,15 @@ def test_nearest_among_few_sites_prefers_the_smallest_id(spark):
     assert rows_of(found, "id", "site_id") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("few_sites", [proximity.FEW_SITES, 1])
+def test_the_smallest_id_wins_a_tie_between_different_spots(spark, monkeypatch, few_sites):
+    monkeypatch.setattr(proximity, "FEW_SITES", few_sites)
+    points = [(10.0, 8.0 * n - 160) for n in range(40)]
+    sites = [(10.0, points[n][1] + side * (-1) ** n) for n in range(40) for side in (1, -1)]
+    found = nearest_site(as_frame(spark, points), as_sites(as_frame(spark, sites), "id"))
+    assert rows_of(found, "id", "site_id") == [(n, 2 * n) for n in range(40)]
+
+
 def test_no_valid_depot(spark):
     final = frame(spark, FINAL_PLACES, [("p", None, 1.0, 1.0)])
     broken = frame(spark, DEPOTS, [(1, "Adrift", 95.0, 0.0)])
@@ -129,6 +139,24 @@ def test_medians_of_awkward_groups(spark):
     assert_medians(rows_of(medians), groups)
 
 
+def test_a_spread_group_has_one_median_whatever_its_size(spark):
+    corners = [(-46.0, 152.0), (57.0, 14.0), (-12.0, -75.0)]
+    sizes = (median.POINTS_PER_TASK_GROUP - 2, median.POINTS_PER_TASK_GROUP + 1)
+    rows = [(size, n, *corners[n % 3]) for size in sizes for n in range(size)]
+    found = geometric_medians(frame(spark, f"key INT, {POINTS}", rows), "key")
+    least = sum(metres(corners[2], corner) for corner in corners) / 3
+    assert rows_of(found) == [pytest.approx((n, n, *corners[2], least), rel=1e-6) for n in sizes]
+
+
+@pytest.mark.parametrize("points_per_task", [1, 100])
+def test_no_median_is_returned_before_it_converges(spark, monkeypatch, points_per_task):
+    monkeypatch.setattr(median, "POINTS_PER_TASK_GROUP", points_per_task)
+    monkeypatch.setattr(median, "MAX_STEPS", 1)
+    corners = as_frame(spark, [(1.0, 1.0), (1.0, 2.0), (2.0, 1.5)]).selectExpr("*", "0 AS key")
+    with pytest.raises(Exception, match="did not converge"):
+        rows_of(geometric_medians(corners, "key"))
+
+
 def test_addresses_are_located_at_the_median_of_their_stops(spark, any_dir):
     stops = defaultdict(list)
     for stop in run_sql(any_dir, expected_sql.ADDRESSED_STOPS).to_pylist():
