@@ -47,10 +47,12 @@ def counted_spellings(raw: DataFrame, by: str) -> DataFrame:
     return prepare_addresses(distinct_records(raw, by).groupBy(by, *TEXT_FIELDS).count())
 
 
-def with_records(rows: DataFrame, raw: DataFrame, how: str = "inner") -> DataFrame:
+def with_records(
+    rows: DataFrame, raw: DataFrame, how: str = "inner", gauge: DataFrame | None = None
+) -> DataFrame:
     """Add to ``rows`` the prepared record of their ``source_id``. Other records are not cleaned."""
     records = raw.select("source_id", *TEXT_FIELDS).dropDuplicates(["source_id"])
-    return prepare_addresses(spread_join(rows, records, ["source_id"], how))
+    return prepare_addresses(spread_join(rows, records, ["source_id"], how, gauge))
 
 
 def distinct_addresses(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

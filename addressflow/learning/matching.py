@@ -43,7 +43,7 @@ def score_matches(
     text of the record and the place.
     """
     places = gazetteer.selectExpr("place_id", "struct(*) AS place")
-    pairs = with_records(spread_join(labels, places, ["place_id"]), raw).withColumn(
+    pairs = with_records(spread_join(labels, places, ["place_id"]), raw, gauge=labels).withColumn(
         "text", F.expr(f"concat_ws(' ', '', {', '.join(TEXT_FIELDS)}, '')")
     )
     described = standardize_addresses(extract_units(pairs)).withColumns(

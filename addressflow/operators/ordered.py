@@ -70,17 +70,21 @@ def _neighbour(column: str, pick: str, shift: str) -> Scan:
 
 
 def ordered_scan(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **scans: Scan
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    gauge: DataFrame | None = None,
+    **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan, as a window over ``group`` sorted by ``order`` would.
 
     ``order`` is ascending and must tell the rows of a group apart. Without a group, the scan runs
-    over the whole table.
+    over the whole table. ``gauge`` may name a cheaper table with the same groups.
     """
     grouped = rows.selectExpr("*", f"struct({', '.join(group) or '0'}) AS _group")
     if not group:
         return _scan_slices(grouped, order, scans).drop("_group")
-    large = CrowdedGroups(rows, group, ROWS_PER_TASK_GROUP)
+    large = CrowdedGroups(rows if gauge is None else gauge, group, ROWS_PER_TASK_GROUP)
     window = f"PARTITION BY _group ORDER BY {', '.join(order)}"
     scanned = large.outside(grouped).selectExpr(
         "*", *(f"{scan.plain.format(rows=window)} AS {name}" for name, scan in scans.items())

@@ -4,11 +4,12 @@ Adaptive execution splits a skewed partition only for some plan shapes, and judg
 bytes rather than by the pairs it yields. These joins gauge the keys first and salt just the hot
 ones: their rows are dealt into lanes, and their partners are copied to every lane.
 
-Gauging is one extra pass over the left side, so materialize a left side that is costly.
+Gauging is one extra pass over the left side. If that is costly, materialize it, or name as
+``gauge`` a cheap table in which the keys are at least as frequent.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +21,28 @@ PAIR_ROWS_PER_LANE = 500
 # Key sizes are estimated from this many rows per lane. The estimate only sets how many lanes a key
 # gets: every row is joined whatever it says.
 COUNTED_PER_LANE = 25
-# Any further key holds under a 2000th of the rows, and is joined unsalted.
+# So many hot keys are named in the plan. If there are more, a table of them is joined instead.
 MAX_HOT_KEYS = 2_000
 LANE_TIERS = (4, 16, 64, 256, 1_024, 4_096, 16_384)
 
+# Adds to a table the number of lanes of each row's key, as ``_lanes``.
+Lanes = Callable[[DataFrame], DataFrame]
+
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    gauge: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key."""
+    """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
+
+    A key beyond the ``MAX_HOT_KEYS`` hottest has so small a share that it is not split.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread")
-    lanes = _lanes_per_key(rows, keys, ROWS_PER_LANE)
+    lanes = _lanes_per_key(rows if gauge is None else gauge, keys, ROWS_PER_LANE)
     if lanes is None:
         return rows.join(lookup, list(keys), how)
     return _deal(rows, lanes).join(_copy(lookup, lanes), [*keys, "_lane"], how).drop("_lane")
@@ -44,18 +55,18 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     and neither side is broadcast, since Spark's size estimates do not see how far an ``explode``
     has multiplied the rows.
     """
-    left_lanes = _lanes_per_key(left, keys, PAIR_ROWS_PER_LANE)
-    right_lanes = _lanes_per_key(right, keys, ROWS_PER_LANE)
+    left_lanes = _lanes_per_key(left, keys, PAIR_ROWS_PER_LANE, every_key=True)
+    right_lanes = _lanes_per_key(right, keys, ROWS_PER_LANE, every_key=True)
     salted = list(keys)
     if left_lanes is not None:
-        left, right = _deal(left, left_lanes), _copy(right, left_lanes)
-        salted.append("_lane")
+        salted.append(lane := "_left_lane")
+        left, right = _deal(left, left_lanes, lane), _copy(right, left_lanes, lane)
     if right_lanes is not None:
-        left, right = _copy(left, right_lanes, "_sublane"), _deal(right, right_lanes, "_sublane")
-        salted.append("_sublane")
+        salted.append(lane := "_right_lane")
+        left, right = _copy(left, right_lanes, lane), _deal(right, right_lanes, lane)
     tasks = parallelism(left.sparkSession)
     left, right = left.repartition(tasks, *salted), right.repartition(tasks, *salted)
-    return left.join(right.hint("merge"), salted).drop("_lane", "_sublane")
+    return left.join(right.hint("merge"), salted).drop("_left_lane", "_right_lane")
 
 
 class CrowdedGroups:
@@ -103,25 +114,37 @@ def _is_among(value: str, hashes: Sequence[int]) -> str:
     return f"({value} IN ({', '.join(f'{hashed}L' for hashed in hashes)}))" if hashes else "false"
 
 
-def _lanes_per_key(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> str | None:
-    """An expression for the number of lanes of a row's key, or None if no key is hot."""
+def _lanes_per_key(
+    rows: DataFrame, keys: Sequence[str], rows_per_lane: int, every_key: bool = False
+) -> Lanes | None:
+    """The lanes for the hottest keys of ``rows``, or for every hot one; None if there is none."""
     per_lane = min(rows_per_lane, COUNTED_PER_LANE)
-    counted = rows.sample(per_lane / rows_per_lane, seed=0)
-    hot = _larger_than(counted, keys, per_lane).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
+    hot = _larger_than(rows.sample(per_lane / rows_per_lane, seed=0), keys, per_lane)
+    hottest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hottest:
         return None
+    if every_key and len(hottest) == MAX_HOT_KEYS:
+        needed = f"int(least(ceil(count / {per_lane}), {LANE_TIERS[-1]})) AS _needed"
+        table = materialize(hot.selectExpr("_hash", needed))
+
+        def look_up(side: DataFrame) -> DataFrame:
+            hashed = side.selectExpr("*", f"{key_hash(keys)} AS _hash")
+            listed = spread_join(hashed, table, ["_hash"], "left")
+            return listed.selectExpr("*", "coalesce(_needed, 1) AS _lanes").drop("_hash", "_needed")
+
+        return look_up
     tiers = defaultdict(list)
-    for hashed, count in hot:
+    for hashed, count in hottest:
         enough = (lanes for lanes in LANE_TIERS if lanes * per_lane >= count)
         tiers[next(enough, LANE_TIERS[-1])].append(hashed)
-    cases = (f"WHEN {_is_among(key_hash(keys), tiers[lanes])} THEN {lanes}" for lanes in tiers)
-    return f"CASE {' '.join(cases)} ELSE 1 END"
+    cases = " ".join(f"WHEN {_is_among(key_hash(keys), tiers[n])} THEN {n}" for n in tiers)
+    return lambda side: side.selectExpr("*", f"CASE {cases} ELSE 1 END AS _lanes")
 
 
-def _deal(rows: DataFrame, lanes: str, name: str = "_lane") -> DataFrame:
+def _deal(rows: DataFrame, lanes: Lanes, name: str = "_lane") -> DataFrame:
     # The lane depends on the row alone, so that a repeated task deals it the same way.
-    return rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS {name}")
+    return lanes(rows).selectExpr("*", f"pmod(hash(*), _lanes) AS {name}").drop("_lanes")
 
 
-def _copy(rows: DataFrame, lanes: str, name: str = "_lane") -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS {name}")
+def _copy(rows: DataFrame, lanes: Lanes, name: str = "_lane") -> DataFrame:
+    return lanes(rows).selectExpr("*", f"explode(sequence(0, _lanes - 1)) AS {name}").drop("_lanes")

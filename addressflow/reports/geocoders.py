@@ -76,7 +76,8 @@ def tune_fuzzy_threshold(
         "review_id", "source_id", "place_id", "is_match"
     )
     places = gazetteer.selectExpr("place_id", "struct(*) AS place")
-    pairs = with_records(spread_join(labelled, places, ["place_id"]), raw).where(IS_VALID)
+    placed = spread_join(labelled, places, ["place_id"])
+    pairs = with_records(placed, raw, gauge=labelled).where(IS_VALID)
     in_block = """country = place.country AND city = place.city AND house_no = place.house_no
                   AND (postcode IS NULL OR postcode = place.postcode)"""
     edits = f"if({in_block}, levenshtein(street, place.street, {most_edits}), NULL)"

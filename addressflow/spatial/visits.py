@@ -53,9 +53,9 @@ def check_geocodes_against_visits(
     errors: DataFrame, min_visits: int = 3, max_error_m: float = 200
 ) -> DataFrame:
     """Per address of ``visit_errors``, the exact median error and whether it is ``suspect``."""
-    medians = exact_percentiles(
-        errors, ["address_key", "place_id"], "error_m", {"median_error_m": 50}
-    )
+    group = ["address_key", "place_id"]
+    measured = materialize(errors.select(*group, "error_m"))
+    medians = exact_percentiles(measured, group, "error_m", {"median_error_m": 50})
     return medians.withColumnRenamed("n_values", "n_visits").withColumn(
         "suspect", F.expr(f"n_visits >= {min_visits} AND median_error_m > {max_error_m}")
     )
@@ -78,7 +78,7 @@ def trip_distances(visits: DataFrame, raw: DataFrame, results: DataFrame) -> Dat
     positions = located_addresses(results).selectExpr("address_key", "struct(lat, lon) AS here")
     placed = spread_join(keyed, positions, ["address_key"], "left").drop("address_key", "source_id")
     legs = ordered_scan(
-        placed, ["trip_id"], ["visited_at", "visit_id"], origin=previous("here")
+        placed, ["trip_id"], ["visited_at", "visit_id"], gauge=keyed, origin=previous("here")
     ).withColumn("leg_m", distance_m("origin.lat", "origin.lon", "here.lat", "here.lon"))
     return legs.groupBy("trip_id").agg(
         F.expr("count(*) AS n_stops"),

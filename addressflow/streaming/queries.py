@@ -19,9 +19,10 @@ def stream_geocode_load(spark: SparkSession, data_dir: str) -> DataFrame:
     geocoder = GazetteerGeocoder(read_table(spark, data_dir, "gazetteer"))
     drain(addresses.load_continuously(records, geocoder, tables), scratch_folder(spark))
 
-    added = tables.results.read().join(stored_before, "address_key", "left_anti")
+    stored = tables.results.read()
+    added = stored.join(stored_before, "address_key", "left_anti")
     published = tables.final.read().selectExpr("place_id", "true AS in_final")
-    return spread_join(added, published, ["place_id"], "left").selectExpr(
+    return spread_join(added, published, ["place_id"], "left", gauge=stored).selectExpr(
         "address_key", "outcome", "place_id", "lat", "lon", "in_final IS NOT NULL AS in_final"
     )
 
