@@ -1,6 +1,5 @@
 """Known places for a clerk to choose from, where geocoding found none or several."""
 
-from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,15 +7,14 @@ from pyspark.sql import functions as F
 
 from addressflow.functions.text import jaccard, trigrams
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
-from addressflow.operators.rows import with_columns_once
-from addressflow.operators.similarity import jaccard_join
+from addressflow.operators.rows import first_n_per_key, with_columns_once
+from addressflow.operators.similarity import best_jaccard_pairs
 from addressflow.operators.skew import CrowdedGroups, pair_join
 from addressflow.session import materialize
 
 # An address is compared with each place of an area up to this size; larger areas are searched.
 SMALL_AREA = 1_000
-# A search asks for close matches first, and widens only for addresses that still lack choices.
-SEARCH_THRESHOLDS = (0.6, 0.4)
+_BEST_FIRST = ("similarity DESC", "place_id")
 
 
 def suggest_places(
@@ -31,8 +29,8 @@ def suggest_places(
     failed = GazetteerGeocoder(gazetteer)(addresses).where("outcome IN ('no_match', 'ambiguous')")
     unresolved = _by_area(addresses.join(failed, "address_key", "left_semi"), "address_key")
     # Of the places that read alike in an area, only the first few ids can ever be chosen.
-    places = _first(
-        _by_area(gazetteer, "place_id"), "PARTITION BY area, label ORDER BY place_id", n_choices
+    places = first_n_per_key(
+        _by_area(gazetteer, "place_id"), ["area", "label"], ["place_id"], n_choices
     )
     wanted = materialize(unresolved.select("address_key", "area", trigrams("label").alias("typed")))
     known = materialize(places.select("place_id", "area", trigrams("label").alias("listed")))
@@ -41,29 +39,13 @@ def suggest_places(
     pairs = pair_join(large.outside(wanted), large.outside(known), ["area"])
     scored = [with_columns_once(pairs, {"similarity": jaccard("typed", "listed")})]
     if large:
-        scored += _search(large.within(wanted), large.within(known), n_choices, min_similarity)
-    per_area = (_best_in_area(part, n_choices, min_similarity) for part in scored)
-    choices = _first(
-        reduce(DataFrame.unionByName, per_area).drop("area").distinct(),
-        "PARTITION BY address_key ORDER BY similarity DESC, place_id",
-        n_choices,
-    )
-    return choices.select("address_key", "choice_no", "place_id", "similarity")
-
-
-def _search(
-    wanted: DataFrame, known: DataFrame, n_choices: int, min_similarity: float
-) -> Iterator[DataFrame]:
-    stricter = [threshold for threshold in SEARCH_THRESHOLDS if threshold > min_similarity]
-    for threshold in (*stricter, min_similarity):
-        wanted = materialize(wanted)
-        if wanted.isEmpty():
-            return
-        pairs = jaccard_join(wanted, known, ["area"], ("typed", "listed"), threshold)
-        found = materialize(_best_in_area(pairs, n_choices, threshold))
-        yield found
-        served = found.groupBy("address_key", "area").count().where(f"count = {n_choices}")
-        wanted = wanted.join(served, ["address_key", "area"], "left_anti")
+        sides = large.within(wanted), large.within(known), ["area"], ("typed", "listed")
+        scored.append(best_jaccard_pairs(*sides, min_similarity, n_choices, "place_id"))
+    similar = reduce(DataFrame.unionByName, scored).where(F.col("similarity") >= min_similarity)
+    per_area = first_n_per_key(similar, ["address_key", "area"], _BEST_FIRST, n_choices)
+    offered = per_area.select("address_key", "place_id", "similarity").distinct()
+    choices = first_n_per_key(offered, ["address_key"], _BEST_FIRST, n_choices)
+    return choices.selectExpr("address_key", "rank AS choice_no", "place_id", "similarity")
 
 
 def _by_area(rows: DataFrame, identity: str) -> DataFrame:
@@ -73,17 +55,3 @@ def _by_area(rows: DataFrame, identity: str) -> DataFrame:
     return rows.dropna(subset=["street", "country"]).selectExpr(
         identity, f"explode({areas}) AS area", "concat_ws(' ', '', house_no, street, '') AS label"
     )
-
-
-def _best_in_area(scored: DataFrame, n_choices: int, min_similarity: float) -> DataFrame:
-    similar = scored.select("address_key", "area", "place_id", "similarity").where(
-        F.col("similarity") >= min_similarity
-    )
-    window = "PARTITION BY address_key, area ORDER BY similarity DESC, place_id"
-    return _first(similar, window, n_choices).drop("choice_no")
-
-
-def _first(rows: DataFrame, window: str, n_choices: int) -> DataFrame:
-    # Spark applies a rank limit before the shuffle too, so a large window group is harmless.
-    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS choice_no")
-    return ranked.where(f"choice_no <= {n_choices}")

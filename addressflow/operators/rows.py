@@ -27,6 +27,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "max_by")
 
 
+def first_n_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int
+) -> DataFrame:
+    """The ``n`` rows that sort first by ``order`` within each key, with their ``rank`` from 1."""
+    # Spark applies a rank limit before the shuffle too, so a hot key is harmless.
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS rank").where(f"rank <= {n}")
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.functions.text import jaccard
-from addressflow.operators.rows import with_columns_once
+from addressflow.operators.rows import first_n_per_key, with_columns_once
 from addressflow.operators.skew import CrowdedGroups, pair_join, spread_join
 from addressflow.session import materialize, parallelism
 
@@ -29,6 +29,7 @@ SMALL_SET = 80
 RANKED_TOKENS = 100_000
 # Keeps a float error in a bound from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+_INDEX_COLUMNS = ("_signature", "_right", "_right_size", "_right_room")
 
 
 class EditDistanceIndex:
@@ -73,7 +74,45 @@ def jaccard_join(
     rarest_first = _token_sorter(right, tokens[1])
     left = _numbered(left, "_left", {tokens[0]: rarest_first(tokens[0])})
     right = _numbered(right, "_right", {tokens[1]: rarest_first(tokens[1])})
-    candidates = _set_candidates(left, right, block, tokens, threshold, right_share=threshold)
+    index = _set_index(right, block, tokens[1], threshold, threshold)
+    candidates = _set_candidates(left, index, block, tokens[0], f"{threshold}D")
+    return _similar(_full_rows(candidates, left, right, block), tokens, threshold)
+
+
+def best_jaccard_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    tokens: tuple[str, str],
+    threshold: float,
+    n_best: int,
+    tie_break: str,
+) -> DataFrame:
+    """Some pairs of ``jaccard_join``, among them the ``n_best`` of every left row.
+
+    Equally similar right rows rank by ``tie_break``. A left row first meets the smallest sets that
+    hold each of its tokens. The nth best of those is its own threshold for the exact search. That
+    search keeps under each signature only the first few of the sets that must tie there.
+    """
+    rarest_first = _token_sorter(right, tokens[1])
+    left = _numbered(left, "_left", {tokens[0]: rarest_first(tokens[0])})
+    right = _numbered(right, "_right", {tokens[1]: rarest_first(tokens[1])})
+
+    sized = right.withColumn("_size", F.size(tokens[1]))
+    by_token = _signed(sized, "_right", block, tokens[1], "_size", tie_break)
+    smallest = materialize(first_n_per_key(by_token, ["_signature"], ["_size", tie_break], n_best))
+    met = spread_join(_signed(left, "_left", block, tokens[0]), smallest, ["_signature"])
+    asking = left.withColumn("_asking", F.col("_left"))
+    tried = _similar(_full_rows(met, asking, right, block), tokens, threshold)
+    ranked = first_n_per_key(tried, ["_asking"], ["similarity DESC"], n_best)
+    bars = ranked.where(f"rank = {n_best}").selectExpr("_asking AS _left", "similarity AS _bar")
+    barred = materialize(left.join(bars, "_left", "left"))
+
+    index = _set_index(right, block, tokens[1], threshold, threshold)
+    alike = ["_signature", "_right_size", "_right_rest"]
+    index = first_n_per_key(index, alike, [tie_break], n_best).select(*_INDEX_COLUMNS)
+    own_threshold = f"coalesce(_bar, {threshold}D)"
+    candidates = _set_candidates(barred, materialize(index), block, tokens[0], own_threshold)
     return _similar(_full_rows(candidates, left, right, block), tokens, threshold)
 
 
@@ -88,9 +127,10 @@ def jaccard_self_join(
     right = rows.withColumnsRenamed({"_left": "_right"} | {name: f"{name}_b" for name in own})
     both = (f"{tokens}_a", f"{tokens}_b")
     # Only the smaller set of a pair need be indexed, and more of that must lie in the overlap.
-    candidates = _set_candidates(
-        left, right, block, both, threshold, right_share=2 * threshold / (1 + threshold)
-    ).where("_left_size > _right_size OR _left_size = _right_size AND _left < _right")
+    index = _set_index(right, block, both[1], threshold, share=2 * threshold / (1 + threshold))
+    candidates = _set_candidates(left, index, block, both[0], f"{threshold}D").where(
+        "_left_size > _right_size OR _left_size = _right_size AND _left < _right"
+    )
     return _similar(_full_rows(candidates, left, right, block), both, threshold)
 
 
@@ -101,17 +141,22 @@ def _numbered(rows: DataFrame, name: str, changes: Mapping[str, Column] | None =
     return materialize(spread.withColumns(columns))
 
 
-def _signed(rows: DataFrame, number: str, block: Sequence[str], signatures: str) -> DataFrame:
-    return rows.selectExpr(number, *block, f"explode({signatures}) AS _part").selectExpr(
-        number, f"xxhash64({', '.join(block)}, _part) AS _signature"
+def _signed(
+    rows: DataFrame, number: str, block: Sequence[str], signatures: str, *columns: str
+) -> DataFrame:
+    return rows.selectExpr(number, *columns, *block, f"explode({signatures}) AS _part").selectExpr(
+        number, *columns, f"xxhash64({', '.join(block)}, _part) AS _signature"
     )
 
 
 def _full_rows(
     candidates: DataFrame, left: DataFrame, right: DataFrame, block: Sequence[str]
 ) -> DataFrame:
-    numbers = candidates.select("_left", "_right").distinct()
-    return numbers.join(left, "_left").join(right, ["_right", *block]).drop("_left", "_right")
+    """The rows behind the numbers, of which either may be a candidate of very many others."""
+    numbers = materialize(candidates.select("_left", "_right").distinct())
+    partners = right.withColumn("_block", F.struct(*block)).drop(*block)
+    pairs = spread_join(spread_join(numbers, left, ["_left"]), partners, ["_right"], gauge=numbers)
+    return pairs.where(F.col("_block") == F.struct(*block)).drop("_left", "_right", "_block")
 
 
 def _edit_index(text: str, edits: int) -> str:
@@ -186,47 +231,54 @@ def _token_sorter(rows: DataFrame, tokens: str) -> Callable[[str], Column]:
     return rarest_first
 
 
-def _set_candidates(
-    left: DataFrame,
-    right: DataFrame,
-    block: Sequence[str],
-    tokens: tuple[str, str],
-    threshold: float,
-    right_share: float,
+def _set_signatures(
+    rows: DataFrame, side: str, block: Sequence[str], tokens: str, share: str, **when: str
 ) -> DataFrame:
-    """Row numbers of the pairs whose rarest shared tokens leave room for enough overlap.
+    """Each set under those of its tokens, ``singly`` or ``paired``, that an overlap can open with.
 
-    The first two tokens that similar sets share must lie among the rarest few of each (Xiao et
-    al., "Efficient similarity joins for near duplicate detection", 2008). The overlap is at least
-    ``threshold`` of the left set and ``right_share`` of the right one.
+    The first two tokens that two sets share lie among the rarest few of each, if the overlap is at
+    least ``share`` of the set (Xiao et al., "Efficient similarity joins for near duplicate
+    detection", 2008). All the rest of the overlap lies among the tokens after them.
     """
-
-    def signed(
-        rows: DataFrame, side: str, column: str, share: float, singly: str, paired: str
-    ) -> DataFrame:
-        size = f"size({column})"
-        rare = f"slice({column}, 1, {size} - int(ceil({share} * {size} - {_SLACK})) + 2)"
-        earlier = f"""concat(if({singly}, array(-1L), array()),
-                             if({paired}, slice({column}, 1, _position), array()))"""
-        return (
-            rows.selectExpr(side, *block, column, f"posexplode({rare}) AS (_position, _token)")
-            .selectExpr("*", f"explode({earlier}) AS _earlier")
-            .selectExpr(
-                side,
-                f"xxhash64({', '.join(block)}, _earlier, _token) AS _signature",
-                f"{size} AS {side}_size",
-                f"{size} - _position + 1 AS {side}_room",
-            )
+    size = f"size({tokens})"
+    rare = f"slice({tokens}, 1, {size} - int(ceil({share} * {size} - {_SLACK})) + 2)"
+    earlier = f"""concat(if({when["singly"]}, array(-1L), array()),
+                         if({when["paired"]}, slice({tokens}, 1, _position), array()))"""
+    return (
+        rows.selectExpr("*", f"posexplode({rare}) AS (_position, _token)")
+        .selectExpr("*", f"xxhash64(slice({tokens}, _position + 2, {size})) AS {side}_rest")
+        .selectExpr("*", f"explode({earlier}) AS _earlier")
+        .selectExpr(
+            "*",
+            f"xxhash64({', '.join(block)}, _earlier, _token) AS _signature",
+            f"{size} AS {side}_size",
+            f"{size} - _position + 1 AS {side}_room",
         )
+    )
+
 
-    may_meet_pairs = f"{threshold} * size({tokens[0]}) <= {SMALL_SET + _SLACK}"
-    in_pairs = f"size({tokens[1]}) BETWEEN {1 / threshold + _SLACK} AND {SMALL_SET}"
-    probes = signed(left, "_left", tokens[0], threshold, singly="true", paired=may_meet_pairs)
-    index = signed(
-        right, "_right", tokens[1], right_share, singly=f"NOT ({in_pairs})", paired=in_pairs
+def _set_index(
+    right: DataFrame, block: Sequence[str], tokens: str, threshold: float, share: float
+) -> DataFrame:
+    in_pairs = f"size({tokens}) BETWEEN {1 / threshold + _SLACK} AND {SMALL_SET}"
+    return _set_signatures(
+        right, "_right", block, tokens, f"{share}D", singly=f"NOT ({in_pairs})", paired=in_pairs
     )
-    overlap_needed = f"{threshold / (1 + threshold)} * (_left_size + _right_size) - {_SLACK}"
-    return pair_join(probes, index, ["_signature"]).where(
+
+
+def _set_candidates(
+    left: DataFrame, index: DataFrame, block: Sequence[str], tokens: str, threshold: str
+) -> DataFrame:
+    """Row numbers of the pairs whose rarest shared tokens leave room for enough overlap.
+
+    ``threshold`` is SQL on the left row, and no lower than the one that the index was made for.
+    """
+    may_meet_pairs = f"{threshold} * size({tokens}) <= {SMALL_SET + _SLACK}"
+    probes = _set_signatures(
+        left, "_left", block, tokens, threshold, singly="true", paired=may_meet_pairs
+    ).selectExpr("_signature", "_left", "_left_size", "_left_room", f"{threshold} AS _least")
+    overlap_needed = f"_least / (1 + _least) * (_left_size + _right_size) - {_SLACK}"
+    return pair_join(probes, index.select(*_INDEX_COLUMNS), ["_signature"]).where(
         f"least(_left_room, _right_room) >= {overlap_needed}"
     )
 

@@ -165,3 +165,30 @@ def test_pointers_end_or_loop(spark):
     paths = graph.follow_pointers(frame(spark, "node INT, target INT", chain + looping))
     expected = [(n, 37, 37 - n) for n, _ in chain] + [(n, None, None) for n, _ in looping]
     assert rows_of(paths) == expected
+
+
+def test_pair_join_splits_more_hot_keys_than_a_plan_can_name(spark):
+    rows = spark.range(1_200).selectExpr("id", "id % 20 AS key")
+    paired = skew.pair_join(rows, spark.range(20).toDF("key"), ["key"])
+    tasks = Counter(rows_of(paired.select("key", F.spark_partition_id())))
+    assert tasks.total() == 1_200 and max(tasks.values()) < 60
+
+
+def test_the_best_pairs_are_exact_and_grow_in_step_with_a_crowded_block(spark):
+    def search(size):
+        random = Random(size)
+        sets = [
+            {0, 1, 2, 3, random.randrange(4, 9), *random.sample(range(9, 10**6), n % 3 + 2)}
+            for n in range(2 * size)
+        ]
+        rows = [(n, 0, sets[n], sets[~n]) for n in range(size)]
+        both = frame(spark, "a INT, block INT, x ARRAY<BIGINT>, y ARRAY<BIGINT>", rows)
+        left, right = both.drop("y"), both.selectExpr("a AS b", "block", "y")
+        pairs = similarity.best_jaccard_pairs(left, right, ["block"], ("x", "y"), 0.25, 3, "b")
+        found = set(rows_of(pairs, "a", "b"))
+        for a, x in enumerate(sets[:size]):
+            ranked = sorted(range(size), key=lambda b: -len(x & sets[~b]) / len(x | sets[~b]))
+            assert {(a, b) for b in ranked[:3]} <= found
+        return len(found)
+
+    assert search(600) <= 2.2 * search(300)
