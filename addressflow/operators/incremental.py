@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from addressflow.operators.skew import key_hash
 from addressflow.session import materialize
 
-# A table of up to this many rows is cheap enough to join as it is.
-SMALL_TABLE = 20_000_000
+# A table of up to this many bytes is cheap enough to join as it is.
+SMALL_TABLE = 64 << 20
 # The hashes of up to this many keys, eight bytes each, are broadcast.
 SMALL_BATCH = 5_000_000
 
@@ -22,16 +22,22 @@ def narrow_to_batch(
     If the table is large and the batch small, the table's scan drops the rows whose key the batch
     lacks. Otherwise the very same table is returned.
     """
-    if table.count() <= SMALL_TABLE:
+    # For stored tables the planner's estimate comes from the files' sizes, and costs no job.
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE:
         return table, batch
     batch = materialize(batch)
+    return narrowed(table, batch, keys), batch
+
+
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table``, less the rows that cannot join ``batch`` if that is small. It is read twice."""
     if batch.count() > SMALL_BATCH:
-        return table, batch
+        return table
     wanted = F.broadcast(batch.selectExpr(f"{key_hash(keys)} AS _wanted").distinct())
-    return table.join(wanted, F.expr(f"{key_hash(keys)} = _wanted"), "left_semi"), batch
+    return table.join(wanted, F.expr(f"{key_hash(keys)} = _wanted"), "left_semi")
 
 
-def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def absent_from(batch: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     """The rows of ``batch`` whose ``key``, unique on both sides, is not in ``table``."""
-    stored, batch = narrow_to_batch(table.select(key), batch, [key])
-    return batch.join(stored, key, "left_anti")
+    stored, batch = narrow_to_batch(table.select(*key), batch, key)
+    return batch.join(stored, list(key), "left_anti")

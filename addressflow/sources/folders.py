@@ -1,9 +1,10 @@
 """All-or-nothing writes on any file system.
 
 Every write goes to a new numbered folder under a path, and counts once Spark has put its success
-marker there. The content of the path is its latest snapshot plus the appends that follow it. So a
-job that stops leaves the content as it was, a DataFrame keeps the rows that it was read with, and
-nothing is ever deleted. A path takes one writer at a time.
+marker there. The content of the path is its latest snapshot plus the appends that follow it, of
+which a merged folder stands for all since the number in its name. So a job that stops leaves the
+content as it was, a DataFrame keeps the rows that it was read with, and no row is ever deleted. A
+path takes one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,10 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_SNAPSHOT, _APPEND = "snapshot", "append"
+_SNAPSHOT, _APPEND, _MERGED = "snapshot", "append", "merged-from-"
 _DIGITS = 8
-_NUMBERED = "[0-9]" * _DIGITS + f"-{{{_SNAPSHOT},{_APPEND}}}"
+_NUMBER = "[0-9]" * _DIGITS
+_NUMBERED = f"{_NUMBER}-{{{_SNAPSHOT},{_APPEND},{_MERGED}{_NUMBER}}}"
 _PLAIN_FILES = "*.parquet"
 _VISIBLE = "[^_.]*"
 
@@ -31,21 +33,64 @@ def write_snapshot(
     return _write(rows, path, _SNAPSHOT, partition_by, **options)
 
 
-def write_append(rows: DataFrame, path: str) -> str:
-    """Add ``rows`` to the content of ``path``, and return the folder that holds them."""
-    return _write(rows, path, _APPEND)
+def write_append(rows: DataFrame, path: str) -> list[str]:
+    """Add ``rows`` to the content of ``path``, and return the folders that hold them.
+
+    No rows take no folder, unless they are the first write and so create the table.
+    """
+    spark, folder = rows.sparkSession, _write(rows, path, _APPEND)
+    if _number(folder) > 1 and _has_no_rows(spark, folder):
+        system, just_written = _locate(spark, folder)
+        system.delete(just_written, True)
+        return []
+    return [folder]
+
+
+def write_merged(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """Let ``rows`` stand for ``folders``, which are the last of the live ones of ``path``."""
+    _write(rows, path, f"{_MERGED}{_first_number(folders[0]):0{_DIGITS}}")
+
+
+def small_folders(folders: Sequence[str]) -> list[str]:
+    """Which live folders to merge: the appends, and once they are few, the merged ones too."""
+    later = [folder for folder in folders if not folder.endswith((_SNAPSHOT, _PLAIN_FILES))]
+    appends = [folder for folder in later if folder.endswith(_APPEND)]
+    return appends if 2 * len(appends) > len(later) else later
+
+
+def publish(
+    rows: DataFrame, path: str, name: str, partition_by: Sequence[str] = (), **options: str
+) -> str:
+    """Make ``rows`` the whole of the plain folder ``path/name``, for other tools, and return that.
+
+    They are written in ``path/_versions``, which readers pass over, and are then renamed into
+    place. The version before is kept there.
+    """
+    spark, target = rows.sparkSession, f"{path}/{name}"
+    written = write_snapshot(rows, f"{path}/_versions/{name}", partition_by, **options)
+    system, current = _locate(spark, target)
+    moves = [(_locate(spark, written)[1], current)]
+    if system.exists(current):
+        kept = _next_folder(spark, f"{path}/_versions/{name}", _SNAPSHOT)
+        moves.insert(0, (current, _locate(spark, kept)[1]))
+    for origin, destination in moves:
+        if not system.rename(origin, destination):
+            raise OSError(f"could not rename {origin} to {destination}")
+    return target
 
 
 def live_folders(spark: SparkSession, path: str) -> list[str]:
-    """What makes up the content of ``path`` now. Folders with lower numbers are safe to expire.
+    """What makes up the content of ``path`` now. Its other folders are safe to expire.
 
     Parquet files directly under the path are its first snapshot, so an existing plain table can
     be used as it is. Anything else there is an error, lest a table be mistaken for an empty one.
     """
     folders = []
     for marker in reversed(_glob(spark, path, f"{_NUMBERED}/_SUCCESS")):
-        folders.insert(0, f"{path}/{marker.getPath().getParent().getName()}")
-        if folders[0].endswith(_SNAPSHOT):
+        folder = f"{path}/{marker.getPath().getParent().getName()}"
+        if not folders or _number(folder) < _first_number(folders[0]):
+            folders.insert(0, folder)
+        if folder.endswith(_SNAPSHOT):
             return folders
     n_visible, n_numbered, n_plain = (
         len(_glob(spark, path, pattern)) for pattern in (_VISIBLE, _NUMBERED, _PLAIN_FILES)
@@ -68,15 +113,43 @@ def is_versioned(spark: SparkSession, path: str) -> bool:
 def _write(
     rows: DataFrame, path: str, kind: str, partition_by: Sequence[str] = (), **options: str
 ) -> str:
-    taken = _glob(rows.sparkSession, path, _NUMBERED)
-    last = int(taken[-1].getPath().getName()[:_DIGITS]) if taken else 0
-    folder = f"{path}/{last + 1:0{_DIGITS}}-{kind}"
+    folder = _next_folder(rows.sparkSession, path, kind)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.format("parquet").save(folder, partitionBy=list(partition_by), **options)
     return folder
 
 
+def _next_folder(spark: SparkSession, path: str, kind: str) -> str:
+    taken = _glob(spark, path, _NUMBERED)
+    last = _number(taken[-1].getPath().getName()) if taken else 0
+    return f"{path}/{last + 1:0{_DIGITS}}-{kind}"
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2][:_DIGITS])
+
+
+def _first_number(folder: str) -> int:
+    """The number of the earliest write whose rows ``folder`` holds."""
+    return int(folder[-_DIGITS:]) if folder[:-_DIGITS].endswith(_MERGED) else _number(folder)
+
+
+def _has_no_rows(spark: SparkSession, folder: str) -> bool:
+    """Spark writes an empty result as one file, whose footer tells so without a job."""
+    files = _glob(spark, folder, _PLAIN_FILES)
+    if len(files) != 1:
+        return False
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), files[0].getPath())
+    return footer.getBlocks().isEmpty()
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
-    """Hadoop's sorted matches, since PySpark cannot itself list a cluster's file systems."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{folder}/{pattern}")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    system, path = _locate(spark, f"{folder}/{pattern}")
+    return system.globStatus(path) or ()
+
+
+def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path, since PySpark cannot itself reach a cluster's files."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

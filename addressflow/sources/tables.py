@@ -11,9 +11,15 @@ from addressflow.operators.rows import last_per_key
 from addressflow.schemas import DATASET_TABLES
 from addressflow.session import scratch_folder
 from addressflow.sources.dataset import no_rows, read_table
-from addressflow.sources.folders import live_folders, write_append, write_snapshot
-
-# With more live folders than this, an append first folds them into one snapshot.
+from addressflow.sources.folders import (
+    live_folders,
+    small_folders,
+    write_append,
+    write_merged,
+    write_snapshot,
+)
+
+# With more live folders than this, an append first merges the small ones.
 MAX_LIVE_FOLDERS = 100
 
 
@@ -27,17 +33,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now."""
-        return self._load(live_folders(self.spark, self.path))
+        return self._current(self._load(live_folders(self.spark, self.path)))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        if len(live_folders(self.spark, self.path)) > MAX_LIVE_FOLDERS:
-            self.replace(self.read())
-        return self._load([write_append(self._conform(rows), self.path)])
+        if len(folders := live_folders(self.spark, self.path)) > MAX_LIVE_FOLDERS:
+            small = small_folders(folders)
+            write_merged(self._current(self._load(small)).hint("rebalance"), self.path, small)
+        return self._load(write_append(self._conform(rows), self.path))
 
-    def insert_absent(self, rows: DataFrame, key: str) -> DataFrame:
+    def insert_absent(self, rows: DataFrame, *key: str) -> DataFrame:
         """Add the rows whose ``key``, unique among them, is not stored; return them as stored."""
-        return self.append(absent_from(rows, self.read(), key))
+        return self.append(absent_from(rows, self.read(), *key))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
@@ -53,6 +60,15 @@ class Table:
         untouched = self.read().join(rows, key, "left_anti")
         return self.replace(untouched.unionByName(self._conform(rows)))
 
+    def delete(self, rows: DataFrame, key: str) -> DataFrame:
+        """Remove the stored rows that share a ``key`` with ``rows``; return the whole table."""
+        if rows.isEmpty():
+            return self.read()
+        return self.replace(self.read().join(rows, key, "left_anti"))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
@@ -73,15 +89,13 @@ class UpsertTable(Table):
     key: Sequence[str]
     version: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        stored = super().read()
-        return last_per_key(stored, self.key, self.version).select(*stored.columns)
-
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, or let them supersede older versions."""
         self.append(rows)
 
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return last_per_key(stored, self.key, self.version).select(*stored.columns)
+
 
 def scratch_table(spark: SparkSession, schema: str) -> Table:
     """A new, empty table in the shared folder."""

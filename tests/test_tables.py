@@ -87,6 +87,22 @@ def test_upserts_keep_the_highest_version_through_compaction(spark, tmp_path, mo
     assert len(live_folders(spark, table.path)) == 3
 
 
+def test_compaction_leaves_the_snapshot_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 4)
+    table.replace(frame(spark, SCHEMA, [(0, 0)]))
+    for number in range(1, 14):
+        table.append(frame(spark, SCHEMA, [(number, 0)]))
+        snapshot, *later = live_folders(spark, table.path)
+        assert snapshot.endswith("00000001-snapshot") and len(later) <= 4
+        assert rows_of(table.read(), "id") == [(n,) for n in range(number + 1)]
+
+
+def test_only_the_first_empty_append_leaves_a_folder(spark, table):
+    for _ in range(3):
+        assert rows_of(table.append(frame(spark, SCHEMA, []))) == []
+    assert [folder.name for folder in Path(table.path).iterdir()] == ["00000001-append"]
+
+
 def test_columns_are_mapped_and_a_missing_one_is_an_error(spark, tmp_path):
     path = str(tmp_path / "source")
     frame(spark, "nr INT, version INT", [(1, 2)]).write.parquet(path)
