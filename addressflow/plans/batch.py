@@ -10,7 +10,8 @@ from addressflow.geocoding.results import IS_ACCEPTED, geocode_source_records
 from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
 from addressflow.sources.dataset import read_addresses, read_declared
-from addressflow.sources.exports import MALFORMED_LINES, read_csv_exports, read_json_exports
+from addressflow.sources.exports import read_csv_exports, read_json_exports
+from addressflow.sources.folders import publish
 from addressflow.sources.tables import Table
 
 GEOCODED_RECORDS = """
@@ -49,16 +50,16 @@ def geocode_export_files(
 ) -> DataFrame:
     """Turn a folder of CSV and JSON exports into accurate places, and return them as stored.
 
-    The output folder gets three tables: ``places``, with a folder per country, ``rejected``
-    records and ``malformed`` lines. An id sent again with other text counts with each text.
+    Each run replaces three Parquet folders in the output folder: ``places``, with a folder per
+    country, ``rejected`` records and ``malformed`` lines. An id sent again with other text counts
+    with each text.
     """
     geocoder = GazetteerGeocoder(read_declared(spark, gazetteer_path, schemas.GAZETTEER))
-    lines = materialize(
-        read_csv_exports(spark, input_folder).unionByName(read_json_exports(spark, input_folder))
-    )
-    malformed = Table(spark, f"{output_folder}/malformed", MALFORMED_LINES)
-    malformed.replace(lines.where("bad_line IS NOT NULL"))
-    records = quarantine_rejected(lines.where("bad_line IS NULL"), f"{output_folder}/rejected")
+    lines = read_csv_exports(spark, input_folder).union(read_json_exports(spark, input_folder))
+    publish(lines.select("file_name", "bad_line").dropna(), output_folder, "malformed")
+    records = materialize(judged_records(lines.where("bad_line IS NULL")))
+    rejected = records.where(f"NOT {IS_VALID}").drop("address_key", "address")
+    publish(rejected, output_folder, "rejected")
 
     uses = records.where(IS_VALID).select("source_id", "address_key", "address.*")
     accepted = geocoder(uses.drop("source_id").distinct()).where(IS_ACCEPTED)
@@ -71,5 +72,5 @@ def geocode_export_files(
             F.countDistinct("source_id").alias("n_sources"),
         )
     )
-    output = Table(spark, f"{output_folder}/places", EXPORTED_PLACES)
-    return output.replace(places, partition_by=["country"]).select(*places.columns)
+    folder = publish(places, output_folder, "places", partition_by=["country"])
+    return spark.read.schema(EXPORTED_PLACES).parquet(folder).select(*places.columns)

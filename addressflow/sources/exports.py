@@ -6,7 +6,7 @@ and a line that cannot be read is kept word for word.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow.functions.text import STRICT_JSON, is_one_json_value
@@ -55,19 +55,16 @@ def read_csv_exports(
     """One row per line of the folder's ``.csv`` files: a source record, or a ``bad_line``.
 
     ``header`` declares the files' columns, and ``mapping`` names the one behind each source column.
-    The job fails if a mapped column is not declared, or if a file's own header differs.
+    The job fails if a mapped column is not declared, or if a file opens with another header. Any
+    later line that cannot be read is merely a bad line.
     """
     require_columns(header, mapping.values(), "the declared header")
     schema = ", ".join(f"`{name}` STRING" for name in (*header, "_unreadable"))
-    lines = _lines(spark, folder, ".csv").where(F.col("line") != ",".join(header))
-    parsed = with_columns_once(lines, {"parsed": F.from_csv("line", schema, _CSV_OPTIONS)})
-    complaint = F.format_string(
-        "%s has the header '%s' in place of '%s'", "file_name", "bad_line", F.lit(",".join(header))
-    )
-    checked = F.when(_is_other_header(header), F.raise_error(complaint)).otherwise(
-        F.col("bad_line")
-    )
-    return _to_records(parsed, mapping).withColumn("bad_line", checked)
+    fields = F.from_csv("line", schema, _CSV_OPTIONS)
+    parsed = with_columns_once(_lines(spark, folder, ".csv"), {"parsed": fields})
+    lines = materialize(_to_records(parsed, mapping))
+    _check_headers(lines, header)
+    return lines.where(~F.col("bad_line").eqNullSafe(",".join(header))).drop("position")
 
 
 def read_json_exports(
@@ -81,12 +78,12 @@ def read_json_exports(
     parsed = with_columns_once(
         _lines(spark, folder, ".jsonl"), {"parsed": F.when(is_one_json_value("line"), members)}
     )
-    return _to_records(parsed, mapping)
+    return materialize(_to_records(parsed, mapping).drop("position"))
 
 
 def ingest_exports(lines: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
     """Store the records and the malformed lines of an export; return both as stored."""
-    spark, lines = lines.sparkSession, materialize(lines)
+    spark = lines.sparkSession
     good = Table(spark, records_path, EXPORTED_RECORDS).replace(lines.where("bad_line IS NULL"))
     bad = Table(spark, quarantine_path, MALFORMED_LINES).replace(
         lines.where("bad_line IS NOT NULL")
@@ -116,22 +113,33 @@ def _lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
             "file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
         )
     return text.where(r"value RLIKE r'\S'").selectExpr(
-        "file_name", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+        "file_name",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        """struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())
+           AS position""",
     )
 
 
-def _is_other_header(header: Sequence[str]) -> Column:
-    """Whether ``bad_line`` names half of the columns or more, and is no header cut in mid-word."""
-    names = F.array_intersect(F.split("bad_line", ","), F.lit(list(header)))
-    whole = F.lit(",".join(header))
-    cut_off = whole.startswith(F.col("bad_line")) & ~whole.startswith(F.expr("bad_line || ','"))
-    return (F.size(names) * 2 >= len(header)) & ~cut_off
+def _check_headers(lines: DataFrame, header: Sequence[str]) -> None:
+    """Raise if the first line of a file names columns, but not the declared ones.
+
+    A file may have no header. One that is cut short is harmless if the records below it fit.
+    """
+    declared = ",".join(header)
+    files = lines.groupBy("file_name").agg(
+        F.min_by("bad_line", "position").alias("opening"), F.count("source_id").alias("n_records")
+    )
+    names_columns = F.arrays_overlap(F.split("opening", ","), F.lit(list(header)))
+    is_cut_short = F.lit(declared).startswith(F.col("opening")) & (F.col("n_records") > 0)
+    if wrong := files.where(names_columns & ~is_cut_short & (files.opening != declared)).first():
+        raise ValueError(f"{wrong.file_name} has the header '{wrong.opening}', not '{declared}'")
 
 
 def _to_records(parsed: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     mapped = parsed.select(
         "file_name",
         "line",
+        "position",
         "parsed._unreadable",
         *(F.col(f"parsed.{origin}").cast("string").alias(name) for name, origin in mapping.items()),
     )
@@ -149,4 +157,5 @@ def _to_records(parsed: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
         "file_name",
         *(f"if(readable, {name}, NULL) AS {name}" for name in _SOURCE_COLUMNS),
         "if(readable, NULL, line) AS bad_line",
+        "position",
     )

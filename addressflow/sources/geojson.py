@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from addressflow.functions.geo import valid_position
-from addressflow.sources.tables import write_snapshot
+from addressflow.sources.folders import publish
 
 _FEATURES = """
     id STRING,
@@ -15,7 +15,7 @@ _FEATURES = """
 def export_geojson(places: DataFrame, path: str) -> str:
     """Write one Feature per line, in a folder per one-degree tile; return the export's folder.
 
-    Each export is a new snapshot under ``path`` that supersedes the last. Places without valid
+    That is always ``path/features``, which each export replaces as a whole. Places without valid
     coordinates are left out.
     """
     features = places.where(valid_position()).selectExpr(
@@ -25,7 +25,7 @@ def export_geojson(places: DataFrame, path: str) -> str:
         "struct(formatted) AS properties",
         "concat(string(floor(lat)), '_', string(floor(lon))) AS tile",
     )
-    return write_snapshot(features, path, ["tile"], format="json", ignoreNullFields="false")
+    return publish(features, path, "features", ["tile"], format="json", ignoreNullFields="false")
 
 
 def read_geojson(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from addressflow.schemas import FINAL_PLACES, RAW_ADDRESSES
 from addressflow.sources.database import SourceDatabase, ingest_database
 from addressflow.sources.exports import read_csv_exports, read_json_exports
-from addressflow.sources.folders import live_folders
 from addressflow.sources.geojson import export_geojson, read_geojson
 from tests.helpers import frame, rows_of
 
@@ -33,6 +32,9 @@ def test_plain_csv_files(spark, tmp_path):
         '11,"cut off,,,,',
         "# note",
         "id,addr,zip,tow",
+        "id,addr,zip",
+        "id,addr,zip,town,country,seen,extra",
+        "x7,1 Mill Rd,zip,town,country,",
     ]
     (tmp_path / "a b+.csv").write_text("\r\n".join([HEADER, *good, "", " ", HEADER, *bad]))
     (tmp_path / "other.jsonl").write_text("{}")
@@ -53,6 +55,17 @@ def test_a_missing_mapped_column_fails_the_csv_load(spark, tmp_path):
         rows_of(read_csv_exports(spark, str(tmp_path)))
 
 
+def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(["id,addr", *["zip,id", "1,,,,,"] * 500]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        lines = read_csv_exports(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    counts = rows_of(lines.groupBy("bad_line").count())
+    assert counts == [(None, 500), ("id,addr", 1), ("zip,id", 500)]
+
+
 def test_plain_json_files(spark, tmp_path):
     good = [r'{"id":1,"address":{"line":"é\n","zip":"","x":1},"y":[]}', '{"id":2,"seen":null}']
     bad = [
@@ -78,9 +91,10 @@ def test_plain_json_files(spark, tmp_path):
 
 def test_geojson_is_standard_and_a_rerun_replaces_it(spark, tmp_path):
     places = frame(spark, FINAL_PLACES, [("p", None, 0.1 + 0.2, -27.5), ("out", "x", 91.0, 0.0)])
-    export_geojson(places, str(tmp_path))
-    folder = export_geojson(places, str(tmp_path))
-    assert live_folders(spark, str(tmp_path)) == [folder]
+    earlier = places.union(frame(spark, FINAL_PLACES, [("gone", None, 5.0, 5.0)]))
+    (folder,) = {export_geojson(rows, str(tmp_path)) for rows in (earlier, earlier, places)}
+    assert [tile.name for tile in Path(folder).glob("tile=*")] == ["tile=0_-28"]
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).count() == 1
     assert rows_of(read_geojson(spark, folder)) == [("p", "0_-28", None, 0.1 + 0.2, -27.5)]
     (file,) = Path(folder).glob("tile=0_-28/*.json")
     assert json.loads(file.read_text()) == {
