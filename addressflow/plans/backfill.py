@@ -1,13 +1,13 @@
 """Building the tables from the whole history, one load per month."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import Triage
 from addressflow.geocoding.results import IS_ACCEPTED, Geocoder
 from addressflow.plans.load import LoadTables, publish_run, settle_addresses
+from addressflow.schemas import TEXT_FIELDS
+from addressflow.session import stage
 from addressflow.sources.tables import Table
 
 LEDGER = """
@@ -21,28 +21,21 @@ def backfill_monthly(
     """Load each month of ``received_at`` that the ledger lacks, oldest first; return the ledger.
 
     A month gets its ledger row only when its run has finished, so a stopped backfill goes on with
-    the first unfinished month.
+    the first unfinished month. The source is scanned once and staged with a folder per month, as a
+    filter on the time alone would read all months for each of them.
     """
     ledger = Table(raw.sparkSession, ledger_path, LEDGER)
-    finished = {run_id for (run_id,) in ledger.read().select("run_id").collect()}
-    months = raw.selectExpr("trunc(date(received_at), 'month')").distinct().collect()
-    for (month,) in sorted(months):
-        run_id = f"{month.year:04}-{month.month:02}"
-        if run_id not in finished:
-            source = settle_addresses(_received_in(raw, month), geocoder, tables, run_id)
-            publish_run(tables.results, tables.final, run_id)
-            ledger.append(_ledger_row(source, tables, run_id))
+    finished = [run_id for (run_id,) in ledger.read().select("run_id").collect()]
+    month = F.date_format("received_at", "yyyy-MM").alias("month")
+    due = raw.select("source_id", *TEXT_FIELDS, "seen_at", month).where(~month.isin(finished))
+    history = stage(due, partition_by=["month"])
+    for (run_id,) in sorted(history.select("month").distinct().collect()):
+        source = settle_addresses(history.where(history.month == run_id), geocoder, tables, run_id)
+        publish_run(tables.results, tables.final, run_id)
+        ledger.append(_ledger_row(source, tables, run_id))
     return ledger.read()
 
 
-def _received_in(raw: DataFrame, month: date) -> DataFrame:
-    # A range on the column itself reaches the scan, which then skips the other months' files.
-    end = date(month.year + month.month // 12, month.month % 12 + 1, 1)
-    return raw.where(
-        f"received_at >= TIMESTAMP_NTZ '{month}' AND received_at < TIMESTAMP_NTZ '{end}'"
-    )
-
-
 def _ledger_row(source: Triage, tables: LoadTables, run_id: str) -> DataFrame:
     """Counted from the stored tables, so that a run's work before a stop is included."""
     of_run = F.col("run_id") == run_id

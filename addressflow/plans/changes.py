@@ -1,8 +1,9 @@
 """Merging change feeds into the stored source table and the stored gazetteer.
 
 A merge writes one new snapshot, so a stop leaves the old table or the new one. A stored row
-remembers the change that made it, and ignores that change and older ones. A deleted row leaves no
-trace, so a feed must keep its deletes for as long as older changes can still arrive.
+remembers the change that made it, and ignores that change and older ones. A deleted row leaves a
+tombstone, without its address, in the table's ``_deleted`` folder, so that it does the same. A feed
+may therefore come in any pieces, in any order.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from addressflow import schemas
 from addressflow.cleaning.steps import prepare_addresses
 from addressflow.session import materialize
 from addressflow.sources.change_feeds import CHANGE_VERSION, EDIT_VERSION, last_changes, last_edits
-from addressflow.sources.tables import Table
+from addressflow.sources.tables import Table, UpsertTable
 
 EDITED_ADDRESSES = f"""
     {schemas.RAW_ADDRESSES}, edited_at TIMESTAMP_NTZ, edit_id BIGINT, original_key STRING,
@@ -29,9 +30,9 @@ def merge_address_edits(source: Table, edits: DataFrame) -> DataFrame:
     than before any edit.
     """
     stored = source.read().dropDuplicates(["source_id"]).fillna({"key_changed": False})
-    due = materialize(_newer_than_stored(last_edits(edits), stored, "source_id", EDIT_VERSION))
-    upserts = due.where("change.op = 'upsert'")
-    keyed = _with_key_of(_with_key_of(upserts, "stored"), "change").withColumn(
+    tombstones = _tombstones(source, "source_id", EDIT_VERSION)
+    due = _newer_than_stored(last_edits(edits), stored, tombstones)
+    keyed = _with_key_of(_with_key_of(due, "stored"), "change").withColumn(
         "original_key", F.expr("if(stored.edit_id IS NULL, stored_key, stored.original_key)")
     )
     edited = keyed.selectExpr(
@@ -42,7 +43,7 @@ def merge_address_edits(source: Table, edits: DataFrame) -> DataFrame:
         "original_key",
         "change_key IS NOT NULL AND change_key IS DISTINCT FROM original_key AS key_changed",
     )
-    return source.replace(stored.join(due, "source_id", "left_anti").unionByName(edited.drop("op")))
+    return _apply(edited, stored, source, tombstones)
 
 
 def merge_gazetteer_changes(gazetteer: Table, changes: DataFrame) -> DataFrame:
@@ -50,24 +51,42 @@ def merge_gazetteer_changes(gazetteer: Table, changes: DataFrame) -> DataFrame:
 
     A delete or a merge removes the place; the target of a merge is not touched.
     """
-    stored = gazetteer.read()
-    due = materialize(_newer_than_stored(last_changes(changes), stored, "place_id", CHANGE_VERSION))
-    upserts = due.where("change.op = 'upsert'").select("change.*").drop("op", "merged_into")
-    return gazetteer.replace(stored.join(due, "place_id", "left_anti").unionByName(upserts))
+    stored, tombstones = gazetteer.read(), _tombstones(gazetteer, "place_id", CHANGE_VERSION)
+    due = _newer_than_stored(last_changes(changes), stored, tombstones)
+    return _apply(due.select("change.*").drop("merged_into"), stored, gazetteer, tombstones)
 
 
-def _newer_than_stored(
-    changes: DataFrame, stored: DataFrame, key: str, version: Sequence[str]
-) -> DataFrame:
-    """Each ``change`` that is still to apply, beside the ``stored`` row, if there is one."""
-    new, old = (", ".join(f"{side}.{name}" for name in version) for side in ("change", "stored"))
+def _tombstones(table: Table, key: str, version: Sequence[str]) -> UpsertTable:
+    return UpsertTable(table.spark, f"{table.path}/_deleted", table.schema, [key], version)
+
+
+def _newer_than_stored(changes: DataFrame, stored: DataFrame, tombstones: UpsertTable) -> DataFrame:
+    """Each ``change`` that is still to apply, beside the ``stored`` row or tombstone, if any."""
+    (key,), version = tombstones.key, tombstones.version
+    new, live, dead = (
+        f"({', '.join(f'{side}.{name}' for name in version)})"
+        for side in ("change", "live", "dead")
+    )
+    # A live row beside a newer tombstone is one whose deletion was stopped halfway.
     return (
         changes.selectExpr(key, "struct(*) AS change")
-        .join(stored.selectExpr(key, "struct(*) AS stored"), key, "left")
-        .where(f"stored.{version[0]} IS NULL OR ({new}) > ({old})")
+        .join(stored.selectExpr(key, "struct(*) AS live"), key, "left")
+        .join(tombstones.read().selectExpr(key, "struct(*) AS dead"), key, "left")
+        .where(f"live.{version[0]} IS NULL OR {new} > {live}")
+        .where(f"dead IS NULL OR {new} > {dead} OR {new} = {dead} AND live IS NOT NULL")
+        .selectExpr("change", "coalesce(live, dead) AS stored")
     )
 
 
+def _apply(due: DataFrame, stored: DataFrame, table: Table, tombstones: UpsertTable) -> DataFrame:
+    due = materialize(due)
+    texts = {*schemas.TEXT_FIELDS, *schemas.ADDRESS_FIELDS}
+    blank = dict.fromkeys(texts, F.lit(None).cast("string"))
+    tombstones.upsert(due.where("op <> 'upsert'").withColumns(blank))
+    untouched = stored.join(due, list(tombstones.key), "left_anti")
+    return table.replace(untouched.unionByName(due.where("op = 'upsert'").drop("op")))
+
+
 def _with_key_of(pairs: DataFrame, side: str) -> DataFrame:
     text = pairs.select("*", *(f"{side}.{name}" for name in schemas.TEXT_FIELDS))
     return prepare_addresses(text).selectExpr(*pairs.columns, f"address_key AS {side}_key")

@@ -89,6 +89,22 @@ def test_a_backfill_goes_on_with_the_unfinished_month(raw, geocoder, tables, tmp
     assert published == ["2025-01", "2025-02", "2025-02"]
 
 
+def test_each_month_of_a_backfill_scans_its_own_records_only(
+    raw, geocoder, tables, tmp_path, monkeypatch
+):
+    scanned = []
+
+    def measuring(records, *rest):
+        records.collect()
+        scan = records._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return load.settle_addresses(records, *rest)
+
+    monkeypatch.setattr(backfill, "settle_addresses", measuring)
+    backfill.backfill_monthly(raw, geocoder, tables, str(tmp_path / "ledger"))
+    assert scanned == [5, 2]
+
+
 def test_edits_apply_once_whatever_their_order(spark, raw, tmp_path):
     path = str(tmp_path / "source")
     raw.write.parquet(path)
@@ -107,14 +123,20 @@ def test_edits_apply_once_whatever_their_order(spark, raw, tmp_path):
     assert merge(*edits) == merge(*edits) == merge((1, 1, "delete", None)) == expected
     assert merge((5, 1, "upsert", "1 mill road"))[1] == (1, "1 mill road", False)
 
+    assert len(merge((2, 2, "upsert", "2 Mill Rd"))) == 2
+    assert merge((6, 2, "upsert", "1 MIL RD"))[2] == (2, "1 MIL RD", False)
+    assert source.read().where("source_id = 2").first().account_id == 7
+
 
-def test_gazetteer_changes_apply_once(spark, tmp_path):
+def test_gazetteer_changes_apply_once_and_deletes_last(spark, tmp_path):
     path = str(tmp_path / "gazetteer")
     frame(spark, schemas.GAZETTEER, PLACES).write.parquet(path)
     table = Table(spark, path, changes.CHANGED_GAZETTEER)
     feed = [change(1, "a", "merge", "b"), change(2, "c", "upsert", street="NEW ROAD")]
-    for _ in range(2):
-        changes.merge_gazetteer_changes(table, frame(spark, schemas.GAZETTEER_CHANGES, feed))
+    feed.append(change(4, "d", "delete"))
+    late = [change(0, "a", "upsert"), change(3, "d", "upsert")]
+    for piece in (feed, feed, late):
+        changes.merge_gazetteer_changes(table, frame(spark, schemas.GAZETTEER_CHANGES, piece))
         streets = rows_of(table.read(), "place_id", "street")
         assert streets == [("b", "MILL ROAD"), ("c", "NEW ROAD")]
 
