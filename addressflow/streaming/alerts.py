@@ -12,7 +12,7 @@ from addressflow.operators.incremental import narrow_to_batch
 from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
 from addressflow.sources.tables import Table
-from addressflow.streaming.state import first_arrivals, thin_copies, watermarked
+from addressflow.streaming.state import first_arrivals, thin_copies, watermarked, with_state_on_disk
 
 
 def alerts_table(spark: SparkSession, path: str) -> Table:
@@ -22,29 +22,32 @@ def alerts_table(spark: SparkSession, path: str) -> Table:
 
 
 def meet_visits(
-    records: DataFrame, visits: DataFrame, within_days: int = 3, max_delay: str | None = None
+    records: DataFrame,
+    visits: DataFrame,
+    within_days: int = 3,
+    max_delay: str | None = None,
+    lanes: int = 4,
 ) -> DataFrame:
     """The stream of usable visits made up to ``within_days`` after their valid record was entered.
 
     Either side may arrive first. By default rows wait for ever. With a ``max_delay`` such as
     "30 days" the state stays bounded, and rows that are later than that may be dropped.
+
+    Each visit is stored once, in one of ``lanes`` by its id, and each record in all of them. So
+    the visits of a record that is served again and again meet it in that many tasks. The number
+    must stay the same for as long as a checkpoint is in use.
     """
-    # The time slot in the key splits the visits of a record that is served again and again.
-    entered, visited = (
-        f"floor(unix_date(date({time})) / {within_days})" for time in ("seen_at", "visited_at")
-    )
     orders = (
         prepare_addresses(records.where("seen_at IS NOT NULL"))
         .where(IS_VALID)
         .selectExpr("source_id AS record_id", "address_key", "seen_at")
     )
     orders = first_arrivals(orders, "record_id", "seen_at", max_delay)
-    orders = orders.withColumn("entry_slot", F.expr(entered))
-    stops = thin_copies(visits.where(usable_position()).drop("trip_id"))
+    orders = orders.withColumn("record_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    stops = thin_copies(with_state_on_disk(visits).where(usable_position()).drop("trip_id"))
     stops = watermarked(stops, "visited_at", max_delay)
-    stops = stops.withColumn("slot", F.expr(f"explode(array({visited} - 1, {visited}))"))
     meets = f"""
-        source_id = record_id AND slot = entry_slot
+        source_id = record_id AND pmod(hash(visit_id), {lanes}) = record_lane
         AND visited_at BETWEEN seen_at AND seen_at + INTERVAL {24 * within_days} HOURS"""
     if max_delay is not None:
         # This range lets Spark expire state. A spare day on each side covers any clock change.

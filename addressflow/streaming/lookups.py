@@ -41,11 +41,11 @@ def track_lookup_status(
             .selectExpr("response_id", "address_key", "fetched_at", f"{IS_SETTLED} AS settles")
             .distinct()
         )
-        call_log.insert_absent(calls, "response_id")
         touched = calls.select("address_key").distinct()
         logged, touched = narrow_to_batch(call_log.read(), touched, ["address_key"])
         history = materialize(spread_join(logged, touched, ["address_key"], "left_semi"))
-        status.upsert(_summarize(history, stuck_after))
+        added = call_log.append(calls.join(history, "response_id", "left_anti"))
+        status.upsert(_summarize(history.unionByName(added), stuck_after))
 
     return responses.writeStream.foreachBatch(track)
 

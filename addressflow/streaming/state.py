@@ -6,6 +6,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def with_state_on_disk(rows: DataFrame) -> DataFrame:
+    """Have the stream's session keep state in RocksDB, not on the heap, unless it names a store."""
+    for name, value in _STATE_ON_DISK.items():
+        if rows.sparkSession.conf.get(name, None) is None:
+            rows.sparkSession.conf.set(name, value)
+    return rows
+
 
 def first_arrivals(rows: DataFrame, key: str, time: str, max_delay: str | None) -> DataFrame:
     """The stream without its repeated rows, which are those of equal ``key``.
@@ -14,7 +29,8 @@ def first_arrivals(rows: DataFrame, key: str, time: str, max_delay: str | None)
     stays bounded, and rows whose ``time`` lags further behind the newest may be dropped.
     """
     identity = [key] if max_delay is None else [key, f"{time}_mark"]
-    return watermarked(thin_copies(rows), time, max_delay).dropDuplicates(identity)
+    thinned = thin_copies(with_state_on_disk(rows))
+    return watermarked(thinned, time, max_delay).dropDuplicates(identity)
 
 
 def watermarked(rows: DataFrame, time: str, max_delay: str | None) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from addressflow import schemas
 from addressflow.cleaning.dedup import distinct_addresses
@@ -138,3 +139,22 @@ def test_either_side_may_arrive_first(spark, tmp_path, records, geocoder, run, m
     visits.send(far(10, 1, 0), far(11, 1, 72), far(12, 1, 72.01), far(13, 1, -0.01))
     run(job)
     assert rows_of(raised.read(), "visit_id") == [(10,), (11,), (20,)]
+
+
+def test_a_hot_record_meets_its_visits_in_several_tasks_with_state_on_disk(spark, tmp_path):
+    plain = spark.newSession()
+    records = Feed(plain, tmp_path / "records", schemas.RAW_ADDRESSES)
+    visits = Feed(plain, tmp_path / "visits", schemas.STOP_VISITS)
+    records.send(record(1, "1 Mill Rd"))
+    visits.send(*((n, 1, 1, 50.1, -27.0, hours(1)) for n in range(400)))
+    met, per_task = alerts.meet_visits(records.stream, visits.stream, lanes=16), []
+    job = met.select(F.spark_partition_id()).writeStream.foreachBatch(
+        lambda batch, _: per_task.extend(rows_of(batch))
+    )
+    started = job.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    started.awaitTermination()
+
+    assert len(per_task) == 400 and max(map(per_task.count, set(per_task))) < 200
+    states = started.lastProgress.stateOperators
+    assert sorted(state.numRowsTotal for state in states) == [1, 400 + 16]
+    assert all(any("rocksdb" in name for name in state.customMetrics) for state in states)
