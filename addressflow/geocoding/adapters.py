@@ -37,16 +37,12 @@ class Provider:
 
 
 def http_provider(
-    url_template: str,
-    key_variable: str | None = None,
-    translate: Callable[[str], str] = str,
-    timeout_s: float = 10.0,
+    url_template: str, key_variable: str | None = None, timeout_s: float = 10.0
 ) -> Provider:
-    """A provider behind HTTP GET.
+    """A provider behind HTTP GET, whose bodies are returned as they come.
 
     ``url_template`` holds ``{query}``, and ``{key}`` for the credential that each executor reads
-    from its environment variable ``key_variable``. ``translate`` turns the provider's own JSON into
-    the layout of ``responses.BODY_SCHEMA``.
+    from its environment variable ``key_variable``.
     """
 
     def call(request: Request) -> str:
@@ -61,13 +57,18 @@ def http_provider(
         except urllib.error.HTTPError as failure:
             if failure.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
                 raise PermissionError(f"the provider refused the key ({failure.code})") from None
-            return THROTTLED_BODY if failure.code == HTTPStatus.TOO_MANY_REQUESTS else ERROR_BODY
+            if failure.code == HTTPStatus.TOO_MANY_REQUESTS:
+                return THROTTLED_BODY
+            if failure.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
+                return ERROR_BODY
+            # Some providers answer "no match" with a 404, which settles the address.
+            body = failure.read().decode(errors="replace")
         except http.client.HTTPException:
             return ERROR_BODY
         # Some providers echo the request in their answer.
         for secret in filter(None, (key, encoded_key)):
             body = body.replace(secret, "REDACTED")
-        return translate(body)
+        return body
 
     return Provider(call)
 

@@ -118,8 +118,8 @@ def gazetteer_outcomes(addresses: str, places: str = "gazetteer") -> str:
     return outcomes(best, "distance")
 
 
-def last_calls(max_calls: int) -> str:
-    """Each new address's last call when it may make ``max_calls``, numbered as response_id."""
+def last_calls(max_calls: int, addresses: str | None = None) -> str:
+    """The last of at most ``max_calls``, as response_id, of each new one or of ``addresses``."""
     return with_views(
         f"""FROM ({judged_bodies("possible")})
             WHERE status IN ('ok', 'no_match') OR response_id = {max_calls}
@@ -130,7 +130,8 @@ def last_calls(max_calls: int) -> str:
         possible=f"""
             SELECT address_key, n AS response_id,
                    if(recorded.response_id IS NULL, '{{"status":"error"}}', body) AS body
-            FROM (SELECT address_key, unnest(range(1, {max_calls} + 1)) AS n FROM ({NEW_ADDRESSES}))
+            FROM (SELECT address_key, unnest(range(1, {max_calls} + 1)) AS n
+                  FROM ({addresses or NEW_ADDRESSES}))
             LEFT JOIN recorded USING (address_key, n)""",
     )
 

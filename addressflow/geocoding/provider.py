@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow.geocoding.adapters import ERROR_BODY, Provider, Request
+from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
 from addressflow.geocoding.responses import IS_SETTLED, best_candidate, build_requests, read_bodies
 from addressflow.geocoding.results import classify_results
+from addressflow.operators.incremental import narrowed
 from addressflow.session import materialize, stage
 from addressflow.sources.tables import Table
 
-STAGED_CALLS = "address_key STRING, call_no BIGINT, run_id STRING, status STRING, body STRING"
+# ``call_no`` counts an address's calls in all runs, and ``attempt`` those in one run.
+STAGED_CALLS = """
+    address_key STRING, query STRING, call_no BIGINT, run_id STRING, attempt INT, body STRING"""
 
 
 @dataclass(frozen=True)
@@ -62,52 +66,59 @@ class ProviderGeocoder:
 
     Runs that share a staging table never repeat a call that settled an address. A run that is
     started again under its ``run_id`` goes on where it stopped; a new run gets fresh attempts.
+    Bodies are staged as they came, and only read by ``layout``, so a corrected layout needs no call
+    to be made again.
     """
 
     provider: Provider
     staging: Table
     run_id: str
     policy: CallPolicy = CallPolicy()
+    layout: ResponseLayout = OWN_LAYOUT
 
     def __call__(self, addresses: DataFrame) -> DataFrame:
         """One judged answer per address."""
-        return classify_results(best_candidate(self.look_up(build_requests(addresses))))
+        responses = self.look_up(build_requests(addresses))
+        return classify_results(best_candidate(responses, layout=self.layout))
 
     def look_up(self, requests: DataFrame) -> DataFrame:
-        """Send the requests; return each one's ``n_calls`` in this run, last status and body."""
-        requests = materialize(requests)
+        """Send the requests; return each one's ``n_calls`` in this run, last status and body.
+
+        The staging table is read once. After that, progress follows from the rows just appended.
+        """
+        progress = materialize(self._staged_progress(materialize(requests)))
         for attempt in range(1, self.policy.max_calls + 1):
-            due = materialize(
-                self._with_progress(requests)
-                .where(f"({IS_SETTLED}) IS NOT TRUE AND n_calls < {attempt}")
-                .selectExpr("address_key", "query", "coalesce(call_no, 0) + 1 AS call_no")
-            )
+            is_due = F.expr(f"({IS_SETTLED}) IS NOT TRUE AND attempt < {attempt}")
+            due = progress.where(is_due).selectExpr("address_key", "query", "call_no + 1 call_no")
             if n_due := due.count():
                 time.sleep(self.policy.wait_before(attempt))
-                ready = self.provider.prepare(due)
+                progress, ready = progress.where(~is_due), self.provider.prepare(due)
                 for part in _parts(ready, math.ceil(n_due / self.policy.calls_per_commit)):
-                    self.staging.append(self._call(part))
-        return self._with_progress(requests).select("address_key", "n_calls", "status", "body")
-
-    def _with_progress(self, requests: DataFrame) -> DataFrame:
-        progress = (
-            self.staging.read()
-            .groupBy("address_key")
-            .agg(
-                F.count_if(F.col("run_id") == self.run_id).cast("int").alias("n_calls"),
-                F.expr("max(struct(call_no, status)) AS last"),
-                F.expr("max_by(body, call_no) AS body"),
-            )
-            .select("address_key", "n_calls", "last.*", "body")
+                    staged = self.staging.append(self._call(part, attempt))
+                    progress = progress.union(read_bodies(staged, self.layout)[progress.columns])
+                progress = materialize(progress)
+        return progress.selectExpr("address_key", "attempt AS n_calls", "status", "body")
+
+    def _staged_progress(self, requests: DataFrame) -> DataFrame:
+        """Each request with its calls so far, and the response that settled it or else its last."""
+        calls = read_bodies(narrowed(self.staging.read(), requests, ["address_key"]), self.layout)
+        progress = calls.groupBy("address_key").agg(
+            F.count_if(F.col("run_id") == self.run_id).cast("int").alias("attempt"),
+            F.expr("max(call_no) AS call_no"),
+            F.expr(f"max_by(struct(status, body), struct({IS_SETTLED}, call_no)) AS last"),
+        )
+        return (
+            requests.join(progress, "address_key", "left")
+            .select("address_key", "query", "attempt", "call_no", "last.*")
+            .fillna({"attempt": 0, "call_no": 0})
         )
-        return requests.join(progress, "address_key", "left").fillna({"n_calls": 0})
 
-    def _call(self, requests: DataFrame) -> DataFrame:
+    def _call(self, requests: DataFrame, attempt: int) -> DataFrame:
         caller = _paced_caller(self.provider.call, self.policy.workers / self.policy.max_qps)
         answered = requests.repartition(self.policy.workers, "address_key").mapInArrow(
-            caller, "address_key STRING, call_no BIGINT, body STRING"
+            caller, "address_key STRING, query STRING, call_no BIGINT, body STRING"
         )
-        return read_bodies(answered).withColumn("run_id", F.lit(self.run_id))
+        return answered.withColumns({"run_id": F.lit(self.run_id), "attempt": F.lit(attempt)})
 
 
 def _parts(requests: DataFrame, n_parts: int) -> list[DataFrame]:
@@ -141,7 +152,7 @@ def _paced_caller(
                     time.sleep(early_s)
                 last_call = time.monotonic()
                 bodies.append(answer(request))
-            asked = batch.select(["address_key", "call_no"])
+            asked = batch.select(["address_key", "query", "call_no"])
             yield asked.append_column("body", pa.array(bodies, pa.string()))
 
     return caller

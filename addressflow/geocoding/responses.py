@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from addressflow.functions.address import formatted_address
 from addressflow.functions.text import STRICT_JSON, is_one_json_value
+from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
 from addressflow.geocoding.results import classify_results
 from addressflow.operators.rows import with_columns_once
 
-BODY_SCHEMA = """
-    status STRING,
-    candidates ARRAY<STRUCT<
-        place_id STRING, formatted STRING, lat DOUBLE, lon DOUBLE, match_level STRING, distance INT
-    >>,
-    _unreadable STRING"""
 IS_SETTLED = "status IN ('ok', 'no_match')"
 
 
@@ -22,22 +17,19 @@ def build_requests(addresses: DataFrame) -> DataFrame:
     return addresses.select("address_key", F.url_encode(formatted_address()).alias("query"))
 
 
-def read_bodies(responses: DataFrame) -> DataFrame:
+def read_bodies(responses: DataFrame, layout: ResponseLayout = OWN_LAYOUT) -> DataFrame:
     """Add the ``status`` of each ``body`` and, if that is ``ok``, its ``candidates``.
 
     A body that is cut off, mistyped or of an unknown status is ``malformed``, even if part of it
     can be read.
     """
-    parsed = F.when(is_one_json_value("body"), F.from_json("body", BODY_SCHEMA, STRICT_JSON))
-    status = """
-        CASE WHEN _body._unreadable IS NULL
-                  AND _body.status IN ('ok', 'no_match', 'throttled', 'error') THEN _body.status
-             ELSE 'malformed'
-        END"""
+    schema = f"{layout.schema()}, _unreadable STRING"
+    parsed = F.when(is_one_json_value("body"), F.from_json("body", schema, STRICT_JSON))
+    status = f"coalesce(if(_body._unreadable IS NULL, {layout.status('_body')}, NULL), 'malformed')"
     return (
         with_columns_once(responses, {"_body": parsed})
         .withColumn("status", F.expr(status))
-        .withColumn("candidates", F.expr("if(status = 'ok', _body.candidates, NULL)"))
+        .withColumn("candidates", F.expr(f"if(status = 'ok', {layout.candidates('_body')}, NULL)"))
         .drop("_body")
     )
 
@@ -55,7 +47,9 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return responses.groupBy("address_key").agg(F.expr("max_by(body, response_id) AS body"))
 
 
-def best_candidate(responses: DataFrame, max_distance: int = 2) -> DataFrame:
+def best_candidate(
+    responses: DataFrame, max_distance: int = 2, layout: ResponseLayout = OWN_LAYOUT
+) -> DataFrame:
     """The closest candidate in each address's one ``body``, and how many places tie (``n_best``).
 
     The smallest place_id stands for a tie. An ``ok`` response with no candidate within
@@ -64,7 +58,7 @@ def best_candidate(responses: DataFrame, max_distance: int = 2) -> DataFrame:
     eligible = f"filter(candidates, c -> c.place_id IS NOT NULL AND c.distance <= {max_distance})"
     ranked = f"sort_array(transform({eligible}, (c, i) -> struct(c.distance, c.place_id, i, c)))"
     tied = "filter(ranked, r -> r.distance = ranked[0].distance)"
-    bodies = read_bodies(responses.select("address_key", "body"))
+    bodies = read_bodies(responses.select("address_key", "body"), layout)
     return (
         with_columns_once(bodies, {"ranked": F.expr(f"coalesce({ranked}, array())")})
         .withColumn("chosen", F.expr("get(ranked, 0).c"))

@@ -14,13 +14,16 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import PythonException
 
+from addressflow.geocoding import provider
 from addressflow.geocoding.adapters import ERROR_BODY, THROTTLED_BODY, Provider, http_provider
+from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.geocoding.responses import best_candidate, build_requests
 from addressflow.geocoding.results import classify_results
 from addressflow.schemas import UNIQUE_ADDRESSES
 from addressflow.sources.tables import Table
 from tests.helpers import frame, rows_of
+from tests.town import FEATURE_LAYOUT, features
 
 NO_MATCH = '{"status":"no_match"}'
 FAST = {"max_qps": math.inf, "workers": 2, "first_wait_s": 0}
@@ -39,7 +42,7 @@ class Rig:
         self.staging = Table(spark, str(folder / "staging"), STAGED_CALLS)
         self.log.touch()
 
-    def look_up(self, keys, answer, run_id="run", **policy):
+    def look_up(self, keys, answer, run_id="run", layout=OWN_LAYOUT, **policy):
         log = str(self.log)
 
         def call(request):
@@ -48,7 +51,7 @@ class Rig:
             return answer(request)
 
         limits = CallPolicy(**FAST | policy)
-        geocoder = ProviderGeocoder(Provider(call), self.staging, run_id, limits)
+        geocoder = ProviderGeocoder(Provider(call), self.staging, run_id, limits, layout)
         requests = frame(self.spark, "address_key STRING, query STRING", [(k, k) for k in keys])
         return geocoder.look_up(requests)
 
@@ -120,6 +123,72 @@ def test_only_unsettled_addresses_are_called_again(rig):
     assert rig.counts() == {"1": 1, "3": 3, "5": 5, "down": 6}
 
 
+def test_bodies_in_a_declared_layout(spark):
+    expected = {
+        features("house"): ("accepted", "address"),
+        features("way"): ("low_precision", "street"),
+        features("address"): ("low_precision", None),
+        features("house", coordinates=[2]): ("bad_coordinates", "address"),
+        features(): ("no_match", None),
+        features("house", coordinates="2,1"): ("retry", None),
+        features("house", code=9): ("retry", None),
+        features("house", code=5): ("retry", None),
+        ok({}): ("retry", None),
+    }
+    bodies = frame(spark, "address_key INT, body STRING", list(enumerate(expected)))
+    best = best_candidate(bodies, layout=ResponseLayout(**FEATURE_LAYOUT))
+    judged = rows_of(classify_results(best), "address_key", "outcome", "match_level")
+    assert [row[1:] for row in judged] == list(expected.values())
+
+
+@pytest.mark.parametrize(
+    "fault",
+    [
+        {"fields": {"status": "code"}},
+        {"fields": FEATURE_LAYOUT["fields"] | {"lat": None}},
+        {"fields": FEATURE_LAYOUT["fields"] | {"lat": "geometry.coordinates.y"}},
+        {"statuses": {"9": "throttled"}},
+        {"levels": {"house": "address", "way": "road"}},
+    ],
+)
+def test_an_incomplete_layout_is_refused(fault):
+    with pytest.raises(ValueError, match="layout"):
+        ResponseLayout(**FEATURE_LAYOUT | fault)
+
+
+def test_an_unreadable_body_loses_no_other(rig):
+    good, broken = features("house"), "<html>Bad gateway</html>"
+
+    def answer(request):
+        return broken if (request["address_key"], request["call_no"]) == ("0", 1) else good
+
+    found = rig.look_up(map(str, range(40)), answer, layout=ResponseLayout(**FEATURE_LAYOUT))
+    assert rows_of(found, "n_calls", "status") == [(1, "ok")] * 39 + [(2, "ok")]
+    staged = Counter(body for (body,) in rows_of(rig.staging.read(), "body"))
+    assert staged == {good: 40, broken: 1}
+
+
+def test_a_corrected_layout_reads_the_staged_bodies_without_a_call(rig):
+    body, layout = features("house"), ResponseLayout(**FEATURE_LAYOUT)
+    assert rows_of(rig.look_up(["k"], lambda request: body)) == [("k", 3, "malformed", body)]
+    again = rig.look_up(["k"], lambda request: body, "next", layout)
+    assert rows_of(again) == [("k", 0, "ok", body)]
+    assert rig.counts() == {"k": 3}
+
+
+def test_calls_staged_for_other_addresses_are_dropped_in_the_scan(rig, monkeypatch):
+    rig.look_up(map(str, range(30)), lambda request: NO_MATCH)
+    read_bodies, n_read = provider.read_bodies, []
+
+    def counting(calls, layout):
+        n_read.append(calls.count())
+        return read_bodies(calls, layout)
+
+    monkeypatch.setattr(provider, "read_bodies", counting)
+    rig.look_up(["0", "1", "new"], lambda request: NO_MATCH)
+    assert n_read == [2, 1]
+
+
 def test_all_workers_together_keep_to_the_rate(rig):
     rig.look_up(map(str, range(60)), lambda request: NO_MATCH, max_qps=30, workers=3)
     times = sorted(at for _, at in rig.calls())
@@ -155,11 +224,11 @@ def test_failed_authentication_stops_the_job_and_staged_calls_are_not_repeated(r
 
 def test_http_adapter_keeps_the_key_out_of_the_body(tmp_path, monkeypatch):
     (tmp_path / "MILL-made-up-key").write_text('{"status":"no_match","echo":"made-up-key"}')
-    provider = http_provider(tmp_path.as_uri() + "/{query}-{key}", "GEOCODER_KEY")
+    call = http_provider(tmp_path.as_uri() + "/{query}-{key}", "GEOCODER_KEY").call
     with pytest.raises(PermissionError):
-        provider.call({"query": "MILL"})
+        call({"query": "MILL"})
     monkeypatch.setenv("GEOCODER_KEY", "made-up-key")
-    assert provider.call({"query": "MILL"}) == '{"status":"no_match","echo":"REDACTED"}'
+    assert call({"query": "MILL"}) == '{"status":"no_match","echo":"REDACTED"}'
 
 
 def test_http_adapter_sorts_failures(monkeypatch):

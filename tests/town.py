@@ -1,9 +1,27 @@
 """Records and places of one made-up town, for tests that follow a few rows by hand."""
 
+import hashlib
+import json
 from datetime import datetime
 
 JANUARY, FEBRUARY = datetime(2025, 1, 31, 23, 59, 59), datetime(2025, 2, 1)
 
+# A provider that answers with GeoJSON features, and tells neither a label nor a distance.
+FEATURE_LAYOUT = {
+    "fields": {
+        "status": "info.result-code",
+        "candidates": "features",
+        "place_id": "properties.id",
+        "formatted": None,
+        "lat": "geometry.coordinates[1]",
+        "lon": "geometry.coordinates[0]",
+        "match_level": "properties.kind",
+        "distance": None,
+    },
+    "statuses": {"0": "ok", "9": "throttled"},
+    "levels": {"house": "address", "way": "street"},
+}
+
 
 def record(source_id, line, time=JANUARY):
     """A row of raw_addresses."""
@@ -13,3 +31,15 @@ def record(source_id, line, time=JANUARY):
 def place(place_id, house_no, street):
     """A row of the gazetteer."""
     return place_id, house_no, street, "00950", "TINKOND", "AVERLAND", 50.0, -27.0, "address"
+
+
+def key_of(house_no, street="MILL ROAD", postcode="00950"):
+    """The key of an address in the town."""
+    return hashlib.sha256(f"{house_no}|{street}|{postcode}|TINKOND|AVERLAND".encode()).hexdigest()
+
+
+def features(*kinds, code=0, coordinates=(2, 1)):
+    """A body in ``FEATURE_LAYOUT``, with one candidate of each kind."""
+    geometry = {"coordinates": coordinates}
+    found = [{"properties": {"id": 17, "kind": kind}, "geometry": geometry} for kind in kinds]
+    return json.dumps({"info": {"result-code": code}, "features": found})
