@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import IS_VALID, distinct_records
-from addressflow.cleaning.lines import split_one_line_addresses, split_units_and_boxes
+from addressflow.cleaning.lines import extract_units, split_one_line_addresses
 from addressflow.cleaning.repairs import repair_cities, repair_postcodes, repair_swapped_fields
 from addressflow.cleaning.rules import apply_rules
-from addressflow.cleaning.steps import key_addresses, prepare_addresses, validate_addresses
+from addressflow.cleaning.steps import (
+    key_addresses,
+    prepare_addresses,
+    standardize_addresses,
+    validate_addresses,
+)
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
-from addressflow.geocoding.results import ACCEPTED_PLACE, with_answers
+from addressflow.geocoding.results import ACCEPTED_PLACE, IS_ACCEPTED, with_answers
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS, TEXT_FIELDS
 from addressflow.session import materialize
@@ -22,31 +27,56 @@ def geocode_with_repairs(raw: DataFrame, gazetteer: DataFrame, rules: DataFrame)
     place if it is now accepted. Each distinct spelling is repaired once.
     """
     geocoder = GazetteerGeocoder(gazetteer)
-    records = distinct_records(raw).select("source_id", F.struct(*TEXT_FIELDS).alias("typed"))
-    spellings = records.groupBy("typed").agg(F.expr("min(source_id) AS source_id"))
-    tried = with_answers(prepare_addresses(spellings.select("*", "typed.*")), geocoder)
+    records, spellings = _by_spelling(raw)
+    tried = with_answers(spellings, geocoder)
     failed = tried.where(f"NOT {IS_VALID} OR state = 'no_match'").selectExpr(
         "source_id", "typed", "address_line", *ADDRESS_FIELDS, "state AS old_state"
     )
-    repaired = _repair(materialize(failed.withColumn("repairs", F.lit(""))), gazetteer, rules)
-    retried = with_answers(key_addresses(validate_addresses(repaired)), geocoder).selectExpr(
-        "typed", "old_state", "state", "nullif(ltrim(repairs), '') AS repairs", *ACCEPTED_PLACE
+    retried = with_answers(repair_records(failed, gazetteer, rules), geocoder).selectExpr(
+        "typed", "old_state", "state", "repairs", *ACCEPTED_PLACE
     )
     return spread_join(records, retried, ["typed"]).drop("typed")
 
 
-def _repair(records: DataFrame, gazetteer: DataFrame, rules: DataFrame) -> DataFrame:
-    """Apply the repairs one after another, since each may let the next recognise the address."""
-    records = _patch(records, "unit", _unit_fixes(records))
+def repair_unaccepted(
+    raw: DataFrame, results: DataFrame, gazetteer: DataFrame, rules: DataFrame
+) -> DataFrame:
+    """Each record as ``typed`` and as prepared, repaired unless ``results`` accept its key."""
+    records, spellings = _by_spelling(raw)
+    accepted = results.where(IS_ACCEPTED).selectExpr("address_key", "true AS accepted")
+    marked = materialize(spread_join(materialize(spellings), accepted, ["address_key"], "left"))
+    columns = ["typed", *ADDRESS_FIELDS, "reject_reason", "address_key"]
+    repaired = repair_records(marked.where("accepted IS NULL"), gazetteer, rules)[columns]
+    return spread_join(records, repaired.union(marked.where("accepted")[columns]), ["typed"])
+
+
+def repair_records(prepared: DataFrame, gazetteer: DataFrame, rules: DataFrame) -> DataFrame:
+    """Repair prepared records, and validate and key them again; ``repairs`` lists what was done.
+
+    The repairs come one after another, since each may let the next recognise the address.
+    """
+    records = materialize(_without_units(prepared))
     records = _patch(records, "one_line", _one_line_fixes(records, gazetteer))
     records = _patch(records, "rule", _rule_fixes(records, rules))
     records = _patch(records, "swap", repair_swapped_fields(records, gazetteer))
     records = _patch(records, "postcode", _postcode_fixes(records, gazetteer))
-    return _patch(records, "city", _city_fixes(records, gazetteer))
+    records = _patch(records, "city", _city_fixes(records, gazetteer))
+    listed = records.withColumn("repairs", F.expr("nullif(ltrim(repairs), '')"))
+    return key_addresses(validate_addresses(listed))
+
+
+def _by_spelling(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each record with its ``typed`` text, and each such text prepared under one record's id."""
+    records = distinct_records(raw).select("source_id", F.struct(*TEXT_FIELDS).alias("typed"))
+    records = materialize(records)
+    spellings = records.groupBy("typed").agg(F.expr("min(source_id) AS source_id"))
+    return records, prepare_addresses(spellings.select("*", "typed.*"))
 
 
-def _unit_fixes(records: DataFrame) -> DataFrame:
-    return split_units_and_boxes(records).select("source_id", "house_no", "street")
+def _without_units(records: DataFrame) -> DataFrame:
+    """The unit also leaves the line, from which later repairs read the address again."""
+    repairs = "if(coalesce(unit_no, po_box) IS NULL, '', 'unit') AS repairs"
+    return standardize_addresses(extract_units(records)).selectExpr(*records.columns, repairs)
 
 
 def _one_line_fixes(records: DataFrame, gazetteer: DataFrame) -> DataFrame:

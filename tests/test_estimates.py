@@ -116,6 +116,7 @@ def test_repairs_build_on_each_other(spark):
         (5, "1 Quary Crescent", "00950", None, "Averland"),
         (5, "1 Quary Crescent", "00950", None, "Averland"),
         (6,),
+        (7, "Flat 3, 1 Quarry Crescent, 00950 Tinkond, Averland"),
     ]
     rules = [("CRES", "street", "CRESCENT"), ("AVL", "country", "AVERLAND")]
     rescued = geocode_with_repairs(
@@ -130,6 +131,7 @@ def test_repairs_build_on_each_other(spark):
         (4, "no_match", "postcode", "accepted", "q"),
         (5, "missing_city", "city", "accepted", "q"),
         (6, "missing_street", None, "missing_street", None),
+        (7, "missing_city", "unit one_line", "accepted", "q"),
     ]
 
 
