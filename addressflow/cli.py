@@ -2,20 +2,24 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from addressflow import schemas
 from addressflow.geocoding.adapters import http_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
-from addressflow.geocoding.provider import CallPolicy
-from addressflow.plans import backfill, batch, load
+from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
+from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy
+from addressflow.plans import backfill, batch, load, upkeep
 from addressflow.session import build_session
 from addressflow.sources import database, geojson
-from addressflow.sources.dataset import read_declared
+from addressflow.sources.dataset import read_addresses, read_declared
 from addressflow.sources.folders import write_snapshot
+from addressflow.sources.tables import Table
 from addressflow.streaming.addresses import load_continuously
 from addressflow.streaming.feeds import drain, read_feed
 
@@ -33,6 +37,11 @@ QUERY_PACKAGES = (
 _REQUIRED = {
     "source": "Parquet table of address records",
     "gazetteer": "Parquet table of known places",
+    "rules": "Parquet table of replacement rules",
+    "changes": "Parquet table of changes to the known places",
+    "decisions": "Parquet table of the clerks' decisions on pairs of record and place",
+    "archive": "table of retired results",
+    "mapping": "table of removed place ids and their survivors",
     "results": "table of settled lookups",
     "final": "table of accurate places",
     "rejected": "table of rejected records",
@@ -83,8 +92,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("dedup", _dedup, "source", "output", "rejected")
     command("load", _load, "source", "gazetteer", *_TABLES, "run-id")
+    command("load-repaired", _load_repaired, "source", "rules", "gazetteer", *_TABLES, "run-id")
     paid = command("load-provider", _load_provider, "source", "url", "staging", *_TABLES, "run-id")
     paid.add_argument("--key-variable", help="the executors' environment variable with the key")
+    paid.add_argument("--layout", type=Path, help="JSON file that describes the provider's bodies")
     paid.add_argument("--max-qps", type=float, default=CallPolicy.max_qps)
     paid.add_argument("--workers", type=int, default=CallPolicy.workers)
     paid.add_argument("--first-wait-s", type=float, default=CallPolicy.first_wait_s)
@@ -97,6 +108,10 @@ def _parser() -> argparse.ArgumentParser:
         "--column", nargs=2, action="append", default=[], metavar=("SOURCE_NAME", "DATABASE_NAME")
     )
     command("export-geojson", _export_geojson, "final", "output")
+    command("retire", _retire, "changes", "results", "final", "archive")
+    command("decide", _decide, "decisions", "source", "gazetteer", "results", "final", "run-id")
+    command("collapse", _collapse, "results", "final", "mapping")
+    command("purge", _purge, "source", "results", "staging", "final")
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(dataset_queries()), metavar="name")
     query.add_argument("--output", help="where to store the result; by default its top is shown")
@@ -113,12 +128,25 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load.load_with_gazetteer(spark, args.source, args.gazetteer, _tables(spark, args), args.run_id)
 
 
+def _load_repaired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the rules and all repairs to the records not yet accepted, and then load them."""
+    load.load_with_repairs(
+        read_addresses(spark, args.source),
+        read_declared(spark, args.rules, schemas.ADDRESS_RULES),
+        read_declared(spark, args.gazetteer, schemas.GAZETTEER),
+        _tables(spark, args),
+        args.run_id,
+    )
+
+
 def _load_provider(spark: SparkSession, args: argparse.Namespace) -> None:
     """Geocode the new addresses through an HTTP provider, and publish the accurate ones."""
     provider = http_provider(args.url, args.key_variable)
     policy = CallPolicy(args.max_qps, args.workers, first_wait_s=args.first_wait_s)
+    layout = ResponseLayout(**json.loads(args.layout.read_bytes())) if args.layout else OWN_LAYOUT
+    tables = _tables(spark, args)
     load.load_with_provider(
-        spark, args.source, provider, policy, args.staging, _tables(spark, args), args.run_id
+        spark, args.source, provider, policy, args.staging, tables, args.run_id, layout
     )
 
 
@@ -151,6 +179,35 @@ def _export_geojson(spark: SparkSession, args: argparse.Namespace) -> None:
     print(geojson.export_geojson(places, args.output))
 
 
+def _retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive the results of deleted and degraded places, and take those out of the final table."""
+    changes = read_declared(spark, args.changes, schemas.GAZETTEER_CHANGES)
+    upkeep.retire_withdrawn_places(changes, *_stored(spark, args), args.archive)
+
+
+def _decide(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the places that clerks approved, and withdraw the geocodes that they refuted."""
+    upkeep.apply_review_decisions(
+        read_declared(spark, args.decisions, schemas.MATCH_REVIEWS),
+        read_addresses(spark, args.source),
+        read_declared(spark, args.gazetteer, schemas.GAZETTEER),
+        *_stored(spark, args),
+        args.run_id,
+    )
+
+
+def _collapse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the final places that are one building under several ids."""
+    upkeep.collapse_duplicate_places(*_stored(spark, args), args.mapping)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the results, responses and places of the addresses that no source record uses."""
+    results, final = _stored(spark, args)
+    staging = Table(spark, args.staging, STAGED_CALLS)
+    upkeep.purge_unused_addresses(read_addresses(spark, args.source), results, staging, final)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one named query on a dataset folder."""
     result = dataset_queries()[args.name](spark, args.data)
@@ -164,5 +221,10 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> load.LoadTables:
     return load.LoadTables.at(spark, args.results, args.final, args.rejected)
 
 
+def _stored(spark: SparkSession, args: argparse.Namespace) -> tuple[Table, Table]:
+    results = Table(spark, args.results, schemas.GEOCODE_RESULTS)
+    return results, Table(spark, args.final, schemas.FINAL_PLACES)
+
+
 def _geocoder(spark: SparkSession, args: argparse.Namespace) -> GazetteerGeocoder:
     return GazetteerGeocoder(read_declared(spark, args.gazetteer, schemas.GAZETTEER))

@@ -1,7 +1,7 @@
 """What the whole jobs return, in DuckDB SQL."""
 
 from addressflow.cleaning.expected_sql import KEY, RECORDS, UNIQUE_ADDRESSES, prepared
-from addressflow.duckdb_sql import metres, valid, with_views
+from addressflow.duckdb_sql import components, metres, valid, with_views
 from addressflow.geocoding.expected_sql import (
     CLASSIFY_RESULTS,
     GEOCODE_WITH_GAZETTEER,
@@ -178,3 +178,91 @@ APPLY_PLACE_REDIRECTS = f"""
     FROM (SELECT 'results' AS table_name, address_key AS row_key, place_id FROM geocode_results
           UNION ALL SELECT 'final', place_id, place_id FROM final_places)
     JOIN ({RESOLVE_PLACE_REDIRECTS}) USING (place_id) WHERE state = 'resolved'"""
+
+RETIRE_WITHDRAWN_PLACES = with_views(
+    """SELECT address_key, retired.place_id AS old_place_id, reason, outcome AS new_outcome,
+              stored.place_id AS new_place_id,
+              coalesce(stored.place_id IN (FROM published), false) AS in_final
+       FROM retired LEFT JOIN stored USING (address_key)""",
+    withdrawn=f"""
+        SELECT place_id, if(op = 'delete', 'deleted', 'degraded') AS reason FROM {LAST_CHANGES} c
+        WHERE op = 'delete'
+           OR op = 'upsert' AND (match_level IS DISTINCT FROM 'address' OR NOT {valid("c")})""",
+    retired="""
+        SELECT address_key, place_id, reason FROM geocode_results JOIN withdrawn USING (place_id)
+        WHERE outcome = 'accepted'""",
+    remaining="FROM geocode_results ANTI JOIN retired USING (address_key)",
+    updated=MERGE_GAZETTEER_CHANGES,
+    unsettled=f"FROM ({UNIQUE_ADDRESSES}) ANTI JOIN remaining USING (address_key)",
+    stored=f"""
+        FROM remaining UNION ALL BY NAME
+        FROM ({gazetteer_outcomes("FROM unsettled", "updated")})""",
+    published="""
+        SELECT place_id FROM final_places ANTI JOIN withdrawn USING (place_id)
+        UNION SELECT place_id FROM stored WHERE outcome = 'accepted'""",
+)
+
+APPLY_REVIEW_DECISIONS = with_views(
+    """SELECT address_key, effect, old.place_id AS old_place_id,
+              if(effect = 'revoked', 'no_match', 'accepted') AS outcome, choices.place_id,
+              if(effect = 'confirmed', old.lat, choices.lat) AS lat,
+              if(effect = 'confirmed', old.lon, choices.lon) AS lon,
+              if(effect = 'confirmed', old.run_id, 'review') AS run_id
+       FROM effects LEFT JOIN geocode_results old USING (address_key)
+       LEFT JOIN choices USING (address_key)""",
+    margins=f"""
+        SELECT address_key, place_id, sum(if(is_match, 1, -1)) AS margin
+        FROM (SELECT DISTINCT * FROM match_reviews) JOIN ({RECORDS}) USING (source_id)
+        WHERE is_match IS NOT NULL AND reject_reason IS NULL GROUP BY ALL""",
+    choices=f"""
+        SELECT address_key, place_id, lat, lon FROM margins JOIN gazetteer g USING (place_id)
+        WHERE margin > 0 AND match_level = 'address' AND {valid("g")}
+        QUALIFY row_number() OVER (PARTITION BY address_key ORDER BY margin DESC, place_id) = 1""",
+    effects="""
+        SELECT address_key,
+               CASE WHEN outcome = 'accepted' AND r.place_id = choices.place_id THEN 'confirmed'
+                    WHEN outcome IS NULL THEN 'added' ELSE 'corrected' END AS effect
+        FROM choices LEFT JOIN geocode_results r USING (address_key)
+        UNION ALL
+        SELECT address_key, 'revoked'
+        FROM geocode_results JOIN margins USING (address_key, place_id)
+        ANTI JOIN choices USING (address_key) WHERE outcome = 'accepted' AND margin < 0""",
+)
+
+COLLAPSE_DUPLICATE_PLACES = with_views(
+    """SELECT place_id,
+              first(place_id) OVER (PARTITION BY component ORDER BY n DESC, place_id) survivor_id,
+              count(*) OVER (PARTITION BY component) AS group_size,
+              if(place_id = survivor_id, sum(n) OVER (PARTITION BY component), 0)::BIGINT n_accepted
+       FROM grouped""",
+    texts="""
+        SELECT place_id, lat, lon, formatted AS address_line, '' AS postcode, '' AS city,
+               '' AS country
+        FROM final_places""",
+    cleaned=f"SELECT place_id AS node, address_line, lat, lon FROM ({prepared('texts')})",
+    duplicates=f"""
+        SELECT p.node AS a, q.node AS b FROM cleaned p JOIN cleaned q USING (address_line)
+        WHERE {metres("p", "q")} <= 5""",
+    grouped=f"""
+        SELECT node AS place_id, component, count(address_key) AS n
+        FROM ({components("cleaned", "duplicates")})
+        LEFT JOIN geocode_results r ON r.place_id = node AND outcome = 'accepted'
+        GROUP BY node, component""",
+)
+
+PURGE_UNUSED_ADDRESSES = with_views(
+    """SELECT table_name, address_key AS row_key, count(*) AS n_before,
+              if(address_key IN (FROM in_use), n_before, 0) AS n_after
+       FROM keyed GROUP BY table_name, address_key
+       UNION ALL
+       SELECT 'final', place_id, 1, coalesce(needed, true)::BIGINT
+       FROM final_places LEFT JOIN support USING (place_id)""",
+    merged=MERGE_ADDRESS_EDITS,
+    in_use=f"SELECT address_key FROM ({prepared('merged')}) WHERE reject_reason IS NULL",
+    keyed="""
+        SELECT 'results' AS table_name, address_key, 0::BIGINT FROM geocode_results
+        UNION SELECT 'responses', address_key, response_id FROM provider_responses""",
+    support="""
+        SELECT place_id, bool_or(address_key IN (FROM in_use)) AS needed
+        FROM geocode_results WHERE outcome = 'accepted' GROUP BY place_id""",
+)

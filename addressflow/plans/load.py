@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow import schemas
-from addressflow.cleaning.dedup import Triage, triage
+from addressflow.cleaning.dedup import IS_VALID, Triage, triage
 from addressflow.cleaning.steps import DEFAULT_RULES, CleaningRules
 from addressflow.geocoding.adapters import Provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
+from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
+from addressflow.geocoding.rescue import repair_unaccepted
 from addressflow.geocoding.results import Geocoder, dedup_places, new_addresses
+from addressflow.session import materialize
 from addressflow.sources.dataset import read_addresses, read_declared
 from addressflow.sources.tables import Table, scratch_table, writable_copy
 
@@ -73,9 +76,7 @@ def settle_addresses(
 ) -> Triage:
     """A load up to the result table: set rejected records aside and look up new addresses."""
     source = triage(raw, rules)
-    tables.rejected.insert_absent(source.rejected, "source_id")
-    unknown = new_addresses(source.addresses, tables.results.read())
-    record_results(geocoder(unknown), tables.results, run_id)
+    _settle(source, geocoder, tables, run_id)
     return source
 
 
@@ -103,6 +104,25 @@ def load_with_gazetteer(
     return geocode_load(read_addresses(spark, source_path), geocoder, tables, run_id)
 
 
+def load_with_repairs(
+    raw: DataFrame, rules: DataFrame, gazetteer: DataFrame, tables: LoadTables, run_id: str
+) -> DataFrame:
+    """The load against known places, after ``rules`` and all other repairs have been applied.
+
+    A record stays as it is if an earlier run accepted its key. The others are looked up, or
+    rejected, as repaired. Returns each ``source_id`` with its ``address_key`` or ``reject_reason``.
+    """
+    earlier = tables.results.read().where(F.col("run_id") != run_id)
+    records = materialize(repair_unaccepted(raw, earlier, gazetteer, rules))
+    source = Triage(
+        records.where(IS_VALID).select("address_key", *schemas.ADDRESS_FIELDS).distinct(),
+        records.where(f"NOT {IS_VALID}").select("source_id", "typed.*", "reject_reason"),
+    )
+    _settle(source, GazetteerGeocoder(gazetteer), tables, run_id)
+    append_final(tables.results.read(), tables.final, run_id)
+    return records.select("source_id", "address_key", "reject_reason")
+
+
 def load_with_provider(
     spark: SparkSession,
     source_path: str,
@@ -111,7 +131,15 @@ def load_with_provider(
     staging_path: str,
     tables: LoadTables,
     run_id: str,
+    layout: ResponseLayout = OWN_LAYOUT,
 ) -> DataFrame:
     """The load from a Parquet source, geocoded by a provider whose responses are staged."""
-    geocoder = ProviderGeocoder(provider, Table(spark, staging_path, STAGED_CALLS), run_id, policy)
+    staging = Table(spark, staging_path, STAGED_CALLS)
+    geocoder = ProviderGeocoder(provider, staging, run_id, policy, layout)
     return geocode_load(read_addresses(spark, source_path), geocoder, tables, run_id)
+
+
+def _settle(source: Triage, geocoder: Geocoder, tables: LoadTables, run_id: str) -> None:
+    tables.rejected.insert_absent(source.rejected, "source_id")
+    unknown = new_addresses(source.addresses, tables.results.read())
+    record_results(geocoder(unknown), tables.results, run_id)

@@ -4,7 +4,10 @@ The dataset is never changed: a job writes to copies of its tables in the shared
 recorded responses play the provider.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from addressflow import schemas
 from addressflow.cleaning.dedup import distinct_addresses
@@ -12,8 +15,10 @@ from addressflow.geocoding.adapters import recorded_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.geocoding.responses import provider_outcomes
+from addressflow.geocoding.results import ACCEPTED_PLACE
 from addressflow.linking.redirects import resolve_place_redirects
-from addressflow.plans import backfill, batch, changes, load, refresh
+from addressflow.operators.skew import spread_join
+from addressflow.plans import backfill, batch, changes, load, refresh, upkeep
 from addressflow.session import scratch_folder
 from addressflow.sources.dataset import read_table, table_path
 from addressflow.sources.queries import export_files
@@ -89,6 +94,28 @@ def geocode_load_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geocode_load_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with what is stored for it after a load that applies all rules and repairs."""
+    tables = load.LoadTables.copied_from(spark, data_dir)
+    records = load.load_with_repairs(
+        read_table(spark, data_dir, "raw_addresses"),
+        read_table(spark, data_dir, "address_rules"),
+        read_table(spark, data_dir, "gazetteer"),
+        tables,
+        "repair",
+    )
+    results = tables.results.read().selectExpr(
+        "address_key", "outcome", "run_id AS result_run_id", ACCEPTED_PLACE[0]
+    )
+    stored = spread_join(results, tables.final.read(), ["place_id"], "left")
+    return spread_join(records, stored, ["address_key"], "left").selectExpr(
+        "source_id",
+        "address_key",
+        "coalesce(reject_reason, outcome) AS state",
+        *("result_run_id", "place_id", "formatted", "lat", "lon", "run_id AS final_run_id"),
+    )
+
+
 def resume_geocode_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added by a load that stops before it publishes, and by the run that follows it."""
     provider = recorded_provider(read_table(spark, data_dir, "provider_responses"))
@@ -180,3 +207,74 @@ def apply_place_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
         writable_copy(spark, data_dir, "geocode_results"),
         writable_copy(spark, data_dir, "final_places"),
     )
+
+
+def retire_withdrawn_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of deleted and degraded places, and what the next load stores in their stead."""
+    tables = load.LoadTables.copied_from(spark, data_dir)
+    retired = upkeep.retire_withdrawn_places(
+        read_table(spark, data_dir, "gazetteer_changes"),
+        tables.results,
+        tables.final,
+        scratch_folder(spark),
+    ).selectExpr("address_key", "place_id AS old_place_id", "reason")
+    geocoder = GazetteerGeocoder(merge_gazetteer_changes(spark, data_dir))
+    raw = read_table(spark, data_dir, "raw_addresses")
+    final = load.geocode_load(raw, geocoder, tables, "load")
+
+    published = final.selectExpr("place_id", "true AS in_final")
+    stored = spread_join(tables.results.read(), published, ["place_id"], "left")
+    return retired.join(stored, "address_key", "left").selectExpr(
+        *retired.columns,
+        "outcome AS new_outcome",
+        "place_id AS new_place_id",
+        "in_final IS NOT NULL AS in_final",
+    )
+
+
+def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose result the clerks confirm, correct, add or revoke, as stored after it."""
+    results = writable_copy(spark, data_dir, "geocode_results")
+    effects = upkeep.apply_review_decisions(
+        read_table(spark, data_dir, "match_reviews"),
+        read_table(spark, data_dir, "raw_addresses"),
+        read_table(spark, data_dir, "gazetteer"),
+        results,
+        writable_copy(spark, data_dir, "final_places"),
+        "review",
+    )
+    return effects.join(results.read(), "address_key").drop("formatted", "match_level")
+
+
+def collapse_duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every final place with the survivor among its duplicates, and its accepted results then."""
+    results = writable_copy(spark, data_dir, "geocode_results")
+    final = writable_copy(spark, data_dir, "final_places")
+    groups = upkeep.collapse_duplicate_places(results, final, scratch_folder(spark))
+    counted = groups.join(upkeep.accepted_per_place(results.read()), "place_id", "left")
+    return counted.fillna({"n_accepted": 0})
+
+
+def purge_unused_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored key's rows before and after the addresses that no record uses are erased."""
+    results, responses, final = (
+        writable_copy(spark, data_dir, name)
+        for name in ("geocode_results", "provider_responses", "final_places")
+    )
+
+    def stored_keys(after: bool) -> DataFrame:
+        calls = responses.read().select("response_id", "address_key").distinct()
+        parts = [
+            results.read().selectExpr("'results' AS table_name", "address_key AS row_key"),
+            calls.selectExpr("'responses'", "address_key"),
+            final.read().selectExpr("'final'", "place_id"),
+        ]
+        return reduce(DataFrame.union, parts).withColumn("after", F.lit(after))
+
+    before = stored_keys(after=False)
+    upkeep.purge_unused_addresses(merge_address_edits(spark, data_dir), results, responses, final)
+    return (
+        before.union(stored_keys(after=True))
+        .groupBy("table_name", "row_key")
+        .agg(F.expr("count_if(NOT after) AS n_before"), F.expr("count_if(after) AS n_after"))
+    )

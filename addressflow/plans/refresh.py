@@ -1,6 +1,6 @@
 """Keeping the result and final tables right when maps, answers or rules change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.rules import apply_rules
@@ -59,23 +59,28 @@ def refresh_stored_results(
     )
 
 
-def refresh_final_places(changes: DataFrame, final: Table) -> DataFrame:
-    """Carry gazetteer changes into the final table; return the ``effect`` on each of its places.
-
-    A place that is deleted or no longer accurate is removed. A merged one is still where it was.
-    """
+def change_effect() -> Column:
+    """Whether a place's last ``change``, which may be null, keeps, updates or removes it."""
     is_accurate = F.expr("change.op = 'upsert' AND change.match_level = 'address'")
-    effect = (
+    return (
         F.when(F.expr("change IS NULL OR change.op = 'merge'"), "kept")
         .when(is_accurate & valid_position("change.lat", "change.lon"), "updated")
         .otherwise("removed")
     )
+
+
+def refresh_final_places(changes: DataFrame, final: Table) -> DataFrame:
+    """Carry gazetteer changes into the final table; return the ``effect`` on each of its places.
+
+    A place that is deleted or no longer accurate is removed. A merged one is still where it was.
+    Run ``upkeep.retire_withdrawn_places`` as well, or the next load publishes it again.
+    """
     position = {
         axis: F.expr(f"CASE effect WHEN 'kept' THEN {axis} WHEN 'updated' THEN change.{axis} END")
         for axis in ("lat", "lon")
     }
     latest = last_changes(changes).selectExpr("place_id", "struct(*) AS change")
-    judged = final.read().join(latest, "place_id", "left").withColumn("effect", effect)
+    judged = final.read().join(latest, "place_id", "left").withColumn("effect", change_effect())
     refreshed = materialize(judged.withColumns(position).drop("change"))
     final.replace(refreshed.where("effect <> 'removed'"))
     return refreshed.select("place_id", "effect", "lat", "lon")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import IS_VALID, counted_spellings
+from addressflow.cleaning.steps import clean_addresses
 from addressflow.functions.geo import AXES, EARTH_RADIUS_M, per_axis, unit_vector, valid_position
 from addressflow.geocoding.results import located_addresses
 from addressflow.operators.graph import connected_components
@@ -30,6 +31,25 @@ def near_duplicate_places(places: DataFrame, radius_m: float = 5) -> DataFrame:
     )
 
 
+def duplicate_groups(places: DataFrame, radius_m: float = 5) -> DataFrame:
+    """Each place with its ``group_id``: the smallest id that a chain of duplicates leads to.
+
+    Duplicates are at most ``radius_m`` apart, and have the same ``formatted`` text once that is
+    cleaned. They are linked cell by cell, so a building under very many ids makes no pairs.
+    """
+    located = places.where(valid_position()).withColumnRenamed("formatted", "address_line")
+    points = materialize(clean_addresses(located.select("place_id", "address_line", "lat", "lon")))
+    text = ["address_line"]
+    shared_texts = points.groupBy(*text).count().where("count > 1")
+    points = materialize(spread_join(points, shared_texts, text, "left_semi"))
+    spots = _spots_in_cells(points, radius_m, capacity=0, by=text)
+    sites = _named_sites(spots, _links_of_full_cells(spots, radius_m, text))
+    named = spread_join(points, spread_join(spots, sites, ["cell"]), [*text, "lat", "lon"])
+    return places.join(named.select("place_id", "site_id"), "place_id", "left").selectExpr(
+        "place_id", "coalesce(site_id, place_id) AS group_id"
+    )
+
+
 def demand_density_grid(
     raw: DataFrame, results: DataFrame, zoom_levels: Sequence[int] = (1, 16, 256)
 ) -> DataFrame:
@@ -101,30 +121,32 @@ def cluster_delivery_sites(
     return labelled.select("place_id", "site_role", "site_id").fillna({"site_role": "noise"})
 
 
-def _spots_in_cells(points: DataFrame, radius_m: float, capacity: int) -> DataFrame:
+def _spots_in_cells(
+    points: DataFrame, radius_m: float, capacity: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Each distinct position as a ``spot`` in a ``cell``, both named by their smallest place."""
     chord = 2 * math.sin(radius_m / EARTH_RADIUS_M / 2)
     side = 0.999 * chord / math.sqrt(len(AXES))
     spots = materialize(
-        points.groupBy("lat", "lon")
+        points.groupBy(*by, "lat", "lon")
         .agg(F.expr("min(place_id) AS spot"), F.expr("count(*) AS n_places"))
         .withColumn("corner", unit_vector())
         .withColumn("corner", per_axis(f"floor(corner.{{axis}} / {side}D)"))
     )
-    cells = spots.groupBy("corner").agg(
+    cells = spots.groupBy(*by, "corner").agg(
         F.expr("min(spot) AS cell"), F.expr(f"count(*) > {capacity} AS full")
     )
-    return materialize(spread_join(spots, cells, ["corner"]))
+    return materialize(spread_join(spots, cells, [*by, "corner"]))
 
 
-def _links_of_full_cells(spots: DataFrame, radius_m: float) -> DataFrame:
+def _links_of_full_cells(spots: DataFrame, radius_m: float, by: Sequence[str] = ()) -> DataFrame:
     """Pairs of full cells in which some spot of one is in reach of some spot of the other."""
-    nearby = spots.selectExpr("corner", "cell AS b").distinct()
+    nearby = spots.selectExpr(*by, "corner", "cell AS b").distinct()
     for axis in AXES:
         nearby = nearby.selectExpr("*", f"explode(sequence(-2, 2)) AS step_{axis}")
-    nearby = nearby.select(per_axis("corner.{axis} + step_{axis}").alias("corner"), "b")
-    probes = spread_join(spots.selectExpr("corner", "cell AS a", "lat", "lon"), nearby, ["corner"])
-    probes = materialize(probes.where("a < b").drop("corner"))
+    nearby = nearby.select(*by, per_axis("corner.{axis} + step_{axis}").alias("corner"), "b")
+    probes = spread_join(spots, nearby, [*by, "corner"]).selectExpr("cell AS a", "lat", "lon", "b")
+    probes = materialize(probes.where("a < b"))
     reached = nearest_within(probes, as_sites(spots, "spot", "cell AS b"), radius_m, by=["b"])
     return reached.select("a", "b")
 

@@ -1,14 +1,14 @@
 """The jobs as run from the command line."""
 
+import json
+
 import pytest
 
 from addressflow import schemas
 from addressflow.cli import main
-from addressflow.plans.batch import EXPORTED_PLACES
-from addressflow.sources.exports import MALFORMED_LINES
 from addressflow.sources.tables import Table
 from tests.helpers import frame, rows_of
-from tests.town import place, record
+from tests.town import FEATURE_LAYOUT, JANUARY, features, place, record
 
 TABLES = ("results", "final", "rejected")
 
@@ -50,6 +50,30 @@ def test_load_through_a_provider_and_export(run, tables, tmp_path):
     assert len(list(tmp_path.glob("output/*/tile=1_2/*.json"))) == 1
 
 
+def test_load_through_a_provider_with_another_layout(run, tables, tmp_path):
+    (tmp_path / "1+MILL+ROAD,+00950+TINKOND,+AVERLAND").write_text(features("house"))
+    (tmp_path / "layout").write_text(json.dumps(FEATURE_LAYOUT))
+    url = f"--url={tmp_path.as_uri()}/{{query}}"
+    run("load-provider", ["source", "staging", "layout", *TABLES], url, "--run-id=r")
+    assert rows_of(tables.final.read()) == [("17", None, 1.0, 2.0, "r")]
+
+
+def test_the_upkeep_jobs_in_turn(spark, run, tables, tmp_path):
+    for name, schema, row in (
+        ("rules", schemas.ADDRESS_RULES, ("MIL", "street", "MILL")),
+        ("decisions", schemas.MATCH_REVIEWS, (1, 1, "a", True, JANUARY)),
+        ("changes", schemas.GAZETTEER_CHANGES, (1, "a", "delete")),
+    ):
+        frame(spark, schema, [row]).write.parquet(str(tmp_path / name))
+    run("load-repaired", ["source", "rules", "gazetteer", *TABLES], "--run-id=r")
+    run("decide", ["decisions", "source", "gazetteer", "results", "final"], "--run-id=d")
+    run("collapse", ["results", "final", "mapping"])
+    run("purge", ["source", "results", "staging", "final"])
+    assert rows_of(tables.final.read(), "place_id", "run_id") == [("a", "r")]
+    run("retire", ["changes", "results", "final", "archive"])
+    assert rows_of(tables.final.read()) == rows_of(tables.results.read()) == []
+
+
 def test_dedup_writes_addresses_and_rejects(spark, run, tables, tmp_path):
     for _ in range(2):
         run("dedup", ["source", "output", "rejected"])
@@ -67,14 +91,14 @@ def test_export_files_become_places_by_country(spark, run, tmp_path):
     for _ in range(2):
         run("geocode-files", ["exports", "gazetteer", "output"])
 
-    def stored(name, schema, *columns):
-        return rows_of(Table(spark, str(tmp_path / "output" / name), schema).read(), *columns)
+    def stored(name, *columns):
+        return rows_of(spark.read.parquet(str(tmp_path / "output" / name)), *columns)
 
-    places = stored("places", EXPORTED_PLACES, "place_id", "n_addresses", "n_sources")
+    places = stored("places", "place_id", "n_addresses", "n_sources")
     assert places == [("a", 2, 1)]
-    assert stored("malformed", MALFORMED_LINES) == [("a.csv", "broken")]
-    assert stored("rejected", schemas.REJECTED_RECORDS, "source_id") == [(2,)]
-    assert (tmp_path / "output/places/00000002-snapshot/country=AVERLAND").is_dir()
+    assert stored("malformed") == [("a.csv", "broken")]
+    assert stored("rejected", "source_id") == [(2,)]
+    assert (tmp_path / "output/places/country=AVERLAND").is_dir()
 
 
 def test_a_query_by_name(spark, odd_dir, capsys):
