@@ -23,6 +23,7 @@ from addressflow.llm.arrays import as_binary, as_lists, bytes_of, offsets_of
 from addressflow.llm.batches import or_empty, per_row, sum_by_key, text_slices
 from addressflow.llm.lexicon import Lexicon, compile_lexicon
 from addressflow.llm.merges import SHORT_WORD, MergeTable
+from addressflow.llm.selection import most_frequent
 from addressflow.llm.tokenizer import SLICE_BYTES, Ids, TokenizerFile
 from addressflow.session import scratch_folder
 
@@ -58,7 +59,7 @@ class BpeCodec:
     def fit(docs: DataFrame, tokenizer: TokenizerFile, n_words: int = LEXICON_WORDS) -> "BpeCodec":
         """A codec whose lexicon holds the ``n_words`` most frequent short words of ``docs``."""
         short = word_counts(docs, tokenizer).where(F.octet_length("word") <= SHORT_WORD)
-        frequent = short.orderBy(F.desc("count"), "word").limit(n_words)
+        frequent = most_frequent(short, n_words)
         return BpeCodec(docs.sparkSession, tokenizer, frequent.toArrow()["word"].to_pylist())
 
     def encode(self, docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from addressflow.llm.arrays import mix, offsets_of, ranges, run_sums
 from addressflow.llm.batches import or_empty, per_row, sum_by_key, text_slices
 from addressflow.llm.characters import Alphabet
+from addressflow.llm.selection import most_frequent
 
 UNDETERMINED = "und"
 MAX_NGRAMS = 2_000_000
@@ -107,8 +108,7 @@ class LanguageIdentifier:
             or_empty("text"),
             (F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS)) == 0).alias("in_fold"),
         )
-        counts = ngram_counts(labelled).orderBy(F.desc("count"), "lang", "gram").limit(max_ngrams)
-        counts = counts.toArrow()
+        counts = most_frequent(ngram_counts(labelled), max_ngrams).toArrow()
         blind = LanguageIdentifier(docs.sparkSession, _languages(counts, "count_outside_fold"))
         spreads = blind._spreads(labelled.where("in_fold"))
         deviations = math.sqrt(1 / false_rejections - 1)

@@ -25,6 +25,7 @@ from addressflow.llm.arrays import (
 )
 from addressflow.llm.batches import or_empty, per_row
 from addressflow.llm.random_field import NO_PARENT, Forest, RandomField, fit_field
+from addressflow.llm.selection import smallest_hashes
 from addressflow.llm.shingles import is_space
 
 TRAINING_DOCUMENTS = 8_000
@@ -60,7 +61,7 @@ def fit_quality_model(
     ``max_lines``. An id with both labels counts as bad. Without labels, all text scores 0.5.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    chosen = smallest_hashes(known, "doc_id", max_documents)
     lines = per_row(_packed_lines, F.col("text"), "lines ARRAY<BINARY>")["lines"]
     sample = (
         docs.select("doc_id", or_empty("text"))

@@ -24,6 +24,7 @@ from addressflow.llm.arrays import offsets_of, ranges, run_sums, true_spans
 from addressflow.llm.automata import Automaton
 from addressflow.llm.batches import or_empty, per_row, text_slices
 from addressflow.llm.characters import code_points
+from addressflow.llm.selection import smallest_hashes
 from addressflow.session import stage
 
 MAX_EXAMPLES = 2_000
@@ -117,7 +118,7 @@ class SecretScanner:
         if credentials is not None:
             secrets = secrets.union(credentials.select("secret")).distinct()
         usable = secrets.where(F.length("secret").between(_SHORTEST_TOKEN, _LONGEST_EXAMPLE))
-        examples = usable.orderBy(F.xxhash64("secret")).limit(max_examples).toArrow()["secret"]
+        examples = smallest_hashes(usable, "secret", max_examples).toArrow()["secret"]
         pair_counts = np.bincount(pairs.to_numpy(), counts.to_numpy(), _N_CODES**2)
         return SecretScanner(infer_formats(examples.to_pylist()), pair_counts)
 
