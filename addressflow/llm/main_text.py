@@ -3,8 +3,8 @@
 Every node is in one of three states: a frame around the article, content, or boilerplate. A node's
 features give it a potential for each state, and parent-child potentials tie neighbours together, so
 that a two-word paragraph stays with its article while a long comment goes with its thread.
-Sum-product message passing yields exact marginals, and the blocks that are more likely content than
-not make up the text.
+Sum-product message passing yields exact marginals, and the blocks that are likely content make up
+the text.
 """
 
 from difflib import SequenceMatcher
@@ -26,9 +26,14 @@ TRAINING_PAGE_BYTES = 200_000
 
 _BOILERPLATE, _CONTENT, _FRAME = range(3)
 _PENALTY = 0.1
+# Most pages have an article, so one is given up only if no block has even this chance.
+_LEAST_CHANCE = 0.02
 # When the bulk of a page's prose is sought, text counts so many times within each element that
-# looks like page furniture, within one that looks like an article, and where the headline leads.
-_FURNITURE_WEIGHT, _ARTICLE_WEIGHT, _OPENING_WEIGHT = 0.005, 4.0, 8.0
+# looks like page furniture, like an article or like a signed post, in a box of its own, and in the
+# container to which the headline leads.
+_FURNITURE_WEIGHT, _ARTICLE_WEIGHT, _POST_WEIGHT = 0.005, 4.0, 0.3
+_BOXED_WEIGHT, _OPENING_WEIGHT = 0.6, 20.0
+_LONGEST_NAME = 30
 
 
 class Pages:
@@ -44,8 +49,16 @@ class Pages:
         parent = self.nodes.parent + self.offsets[self.page]
         self.forest = Forest(np.where(self.nodes.depth > 0, parent, NO_PARENT), self.nodes.depth)
         self.is_text = self.nodes.kind == Kind.TEXT
+        self.n_blocks = self.forest.subtree_sums(self.is_text)
+        self.is_short = self.is_text & (self.nodes.n_chars <= _LONGEST_NAME)
+        self.is_short &= self.nodes.ends_sentence == 0
+        self.is_article = np.isin(self.nodes.kind, (Kind.ARTICLE, Kind.MAIN))
+        self.is_article |= self.nodes.named_article > 0
         self.is_furniture = np.isin(self.nodes.kind, (Kind.FURNITURE, Kind.HEADER))
         self.is_furniture |= self.nodes.named_furniture > 0
+        # Some sites wrap the whole page, menus and all, in a form.
+        holds_all = self.n_blocks == self.n_blocks[self.offsets[self.page]]
+        self.is_furniture &= ~holds_all | (self.forest.subtree_sums(self._is_container()) < 3)
 
     def join(self, chosen: np.ndarray) -> pa.Array:
         """For each page, the text of the ``chosen`` nodes with one block to a line."""
@@ -53,6 +66,12 @@ class Pages:
         offsets = offsets_of(run_sums(chosen & self.is_text, self.offsets, np.int64))
         return pc.binary_join(as_lists(blocks.filter(chosen[self.is_text]), offsets), "\n")
 
+    def content(self, model: RandomField) -> np.ndarray:
+        """Marks the blocks that are at least half as likely content as their page's likeliest."""
+        chance = model.marginals(self.forest, self.features())[:, _CONTENT] * self.is_text
+        likeliest = np.maximum.reduceat(chance, self.offsets[:-1])[self.page]
+        return chance > np.maximum(likeliest / 2, _LEAST_CHANCE if model.weights.any() else 1)
+
     def states(self, main_texts: list[str]) -> np.ndarray:
         """The state of each node, if these are the pages' main texts."""
         wanted = []
@@ -71,59 +90,84 @@ class Pages:
     def features(self) -> np.ndarray:
         """What a node is, what it holds, and where it lies relative to the bulk of the prose."""
         nodes, below, above = self.nodes, self.forest.subtree_sums, self.forest.path_sums
-        n_chars, n_blocks = below(nodes.n_chars), below(self.is_text)
-        link_share = below(nodes.n_link_chars) / np.maximum(n_chars, 1)
-        is_article = np.isin(nodes.kind, (Kind.ARTICLE, Kind.MAIN)) | (nodes.named_article > 0)
         weight = _FURNITURE_WEIGHT ** above(self.is_furniture).clip(0, 4)
-        weight *= np.where(above(is_article) > 0, _ARTICLE_WEIGHT, 1)
-        prose = (nodes.n_chars - nodes.n_link_chars) * weight
-        prose_below = below(prose)
-
-        titled = (nodes.is_h1 & (prose > 0)) + 2 * nodes.repeats_title
+        weight *= np.where(above(self.is_article) > 0, _ARTICLE_WEIGHT, 1)
+        titled = (nodes.is_h1 & (nodes.n_chars > nodes.n_link_chars)) + 2 * nodes.repeats_title
         headline = self._best(np.where(titled > 0, titled + weight / (1 + weight), 0))
-        has_headline, opening = below(headline) > 0, below(self._opening(headline, prose)) > 0
-        bulk = self._best(self._own_prose(prose, n_blocks) * _OPENING_WEIGHT**opening)
-        holds_bulk, in_bulk = below(bulk) > 0, above(bulk) > bulk
-        bulk_at = run_sums(bulk * np.arange(len(bulk)), self.offsets)[self.page]
-        beside_bulk = (self.forest.parent == self.forest.parent[bulk_at]) & ~bulk
-        whole = holds_bulk & (has_headline | (nodes.kind == Kind.ARTICLE))
-        lowest_whole = whole & (below(whole) == 1)
-        aside = ~holds_bulk & ~in_bulk
-        set_apart = self.is_furniture & ~holds_bulk
-        in_furniture = (above(set_apart) > 0) & ~has_headline
-        twin = beside_bulk & (nodes.style > 0) & (nodes.style == nodes.style[bulk_at])
+        in_post = above(self._is_post() & (below(headline) == 0)) > 0
+        prose = (nodes.n_chars - nodes.n_link_chars) * weight
+        n_chars, prose_below = below(nodes.n_chars), below(prose)
+        link_share = below(nodes.n_link_chars) / np.maximum(n_chars, 1)
+        opening = self._opening(headline, prose)
+        own_prose = self._own_prose(prose * np.where(in_post, _POST_WEIGHT, 1))
+        bulk = self._best(own_prose * np.where(self._own_prose(opening), _OPENING_WEIGHT, 1))
         features = [
             np.eye(len(Kind))[nodes.kind],
             nodes.named_furniture,
             nodes.named_article,
             nodes.style > 0,
             nodes.ends_sentence,
-            set_apart & ~has_headline,
-            in_furniture,
             above(self.is_furniture) > 0,
+            in_post,
+            below(self.is_short) / np.maximum(self.n_blocks, 2),
+            below(nodes.n_chars * in_post) / np.maximum(n_chars, 1),
+            above(self._prevails_in(bulk, prose_below)) > 0,
             np.log1p(n_chars) / 5,
-            n_blocks == 0,
-            (n_blocks > 1) & (nodes.kind == Kind.BOX),
+            self.n_blocks == 0,
+            (self.n_blocks > 1) & (nodes.kind == Kind.BOX),
             link_share,
             link_share > 0.5,
             prose_below / np.maximum(prose_below[self.offsets[self.page]], 1e-12),
-            has_headline,
-            has_headline & (n_blocks == 1),
-            bulk,
-            holds_bulk & ~bulk,
-            in_bulk & ~in_furniture,
-            (above(holds_bulk & (nodes.kind == Kind.ARTICLE)) > 0) & ~in_furniture,
-            opening,
-            beside_bulk,
-            (above(twin) > 0) & ~in_furniture,
-            lowest_whole,
-            lowest_whole & opening[bulk_at],
-            has_headline & (n_blocks == 1) & opening[bulk_at],
+            *self._positions(bulk, below(headline) > 0, below(opening) > 0),
+        ]
+        return np.column_stack(features)
+
+    def _positions(self, bulk: np.ndarray, has_headline: np.ndarray, opening: np.ndarray) -> list:
+        """How each node stands to the ``bulk``, and to the whole that adds its headline to it."""
+        nodes, below, above = self.nodes, self.forest.subtree_sums, self.forest.path_sums
+        holds_bulk, in_bulk = below(bulk) > 0, above(bulk) > bulk
+        bulk_at = run_sums(bulk * np.arange(len(bulk)), self.offsets)[self.page]
+        beside_bulk = (self.forest.parent == self.forest.parent[bulk_at]) & ~bulk
+        twin = beside_bulk & (nodes.style > 0) & (nodes.style == nodes.style[bulk_at])
+        in_article = above(holds_bulk & (nodes.kind == Kind.ARTICLE)) > 0
+        wholes = holds_bulk & (has_headline | (nodes.kind == Kind.ARTICLE))
+        whole = wholes & (below(wholes) == 1)
+        set_apart = self.is_furniture & ~holds_bulk
+        plain, aside = (above(set_apart) == 0) | has_headline, ~holds_bulk & ~in_bulk
+        only_headline = has_headline & (self.n_blocks == 1)
+        return [
+            *(bulk, holds_bulk & ~bulk, beside_bulk, in_bulk & plain),
+            (bulk | in_bulk) & ~has_headline[self.offsets[self.page]],
+            *(has_headline, only_headline, only_headline & opening[bulk_at], opening),
+            *(whole, whole & opening[bulk_at], set_apart & ~has_headline, ~plain),
+            plain & (above(twin) > 0),
             np.bincount(self.forest.parent[twin], minlength=len(twin)) > 0,
-            aside & (above(lowest_whole & is_article) > 0) & ~in_furniture,
+            plain & in_article,
+            aside & ~in_article & in_article[bulk_at],
+            aside & plain & (above(whole) > 0),
+            aside & plain & (above(whole & self.is_article) > 0),
+            aside & plain & (above(whole & (nodes.depth > 0) & (nodes.style > 0)) > 0),
+            aside & (above(whole | twin) == 0),
             aside & (np.arange(len(bulk)) > bulk_at),
         ]
-        return np.column_stack(features)
+
+    def _prevails_in(self, bulk: np.ndarray, prose: np.ndarray) -> np.ndarray:
+        """Marks the one-block children of ``bulk`` of the sort that holds most of its prose."""
+        nodes, prevails = self.nodes, np.zeros(len(bulk), bool)
+        single = bulk[self.forest.parent] & (nodes.depth > 0) & (self.n_blocks == 1)
+        sorts = (self.page[single] << 32 | nodes.style[single]) * len(Kind) + nodes.kind[single]
+        sort = np.unique(sorts, return_inverse=True)[1]
+        total = prose[self.forest.parent[single]]
+        prevails[single] = 2 * np.bincount(sort, prose[single])[sort] > total
+        return prevails
+
+    def _is_post(self) -> np.ndarray:
+        """Marks the boxes that open with a block as short as an author's name, and have many."""
+        texts = np.append(np.flatnonzero(self.is_text), 0)
+        signed = self.is_short[texts[np.searchsorted(texts[:-1], np.arange(len(self.page)))]]
+        boxed = np.isin(self.nodes.kind, (Kind.BOX, Kind.ARTICLE, Kind.PARAGRAPH))
+        many = 3 * self.forest.subtree_sums(self.is_short) >= self.n_blocks
+        return signed & boxed & many & (self.n_blocks > 1)
 
     def _is_container(self) -> np.ndarray:
         return self.nodes.kind >= Kind.CELL
@@ -134,10 +178,13 @@ class Pages:
         follows = (passed > passed[self.offsets[self.page]]) & (2 * prose > self.nodes.n_chars)
         return self._best(follows.astype(int))
 
-    def _own_prose(self, prose: np.ndarray, n_blocks: np.ndarray) -> np.ndarray:
-        """Each container's prose, without that of the containers in it that have several blocks."""
-        own, contains = prose.copy(), self._is_container()
-        passes_on = np.where(contains, np.where(n_blocks == 1, 0.6, 0), 1)
+    def _own_prose(self, prose: np.ndarray) -> np.ndarray:
+        """Each container's prose, without that of the boxes and items in it with several blocks."""
+        own, contains = prose.astype(float), self._is_container()
+        is_outermost = self.n_blocks[self.forest.parent] > 1
+        passes_on = np.where(contains & is_outermost, _BOXED_WEIGHT, 1)
+        passes_on[(contains | (self.nodes.kind == Kind.PARAGRAPH)) & (self.n_blocks > 1)] = 0
+        passes_on[self.nodes.kind == Kind.CELL] = 0
         for level in reversed(self.forest.levels):
             np.add.at(own, self.forest.parent[level], own[level] * passes_on[level])
         return own * contains
@@ -189,7 +236,7 @@ def main_text(model: RandomField, column: str = "html") -> Column:
 
     def extract(htmls: pa.Array) -> list:
         pages = Pages(htmls)
-        return [pages.join(model.marginals(pages.forest, pages.features())[:, _CONTENT] > 0.5)]
+        return [pages.join(pages.content(model))]
 
     return per_row(extract, or_empty(column), "text STRING")["text"]
 
