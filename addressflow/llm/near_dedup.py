@@ -7,8 +7,9 @@
 
 Only components are wanted, so sets that are already connected are never compared. A neighbourhood
 too large for a task is cut into blocks that all get its most central document, the pivot. A huge
-group of near copies thereby costs one comparison per member. Just the members that the pivot's
-component has not reached are then compared with the other blocks.
+group of near copies thereby costs one comparison per member. A member that the pivot's component
+has not reached is then compared with the other blocks, unless so many of its shingles are its own
+that no link is possible.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.llm.arrays import as_binary, mix, offsets_of, ranges, run_sums
+from addressflow.llm.arrays import as_binary, as_lists, mix, offsets_of, ranges, run_sums
 from addressflow.llm.batches import (
     SLICE_BYTES,
     cuts,
@@ -36,7 +37,7 @@ from addressflow.llm.id_filter import rows_with_ids, screened
 from addressflow.llm.shingles import shingle_sets
 from addressflow.operators.graph import connected_components
 from addressflow.operators.skew import spread_join
-from addressflow.session import parallelism, stage
+from addressflow.session import materialize, parallelism, stage
 
 # A block holds about so many shingles. Each document counts for some more, to bound their number.
 BLOCK_SHINGLES = 400_000
@@ -70,8 +71,7 @@ def near_copy_groups(
     sets = stage(linkable.groupBy(*_SET).agg(*firsts))
 
     members = _neighbourhoods(stage(candidate_edges(sets, threshold, recall)), sets, texts)
-    links = _confirmed_links(members, partial(_confirm, threshold=threshold, width=width))
-    labels = connected_components(links)
+    labels = connected_components(_confirmed_links(members, Fraction(str(threshold)), width))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     linked = spread_join(labels, smallest, ["component"]).selectExpr("node AS doc_id", "smallest")
     by_set = sets.join(linked, "doc_id", "left").selectExpr(
@@ -101,7 +101,7 @@ def _sketch(texts: pa.Array, width: int) -> list:
 def _neighbourhoods(edges: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of each candidate, with the ``pivot`` and ``n_blocks`` of its neighbourhood."""
     centrality = edges.groupBy(F.col("a").alias("doc_id")).agg(F.sum("n_close").alias("n_close"))
-    costs = sets.selectExpr("doc_id", f"n_shingles + {_DOCUMENT_COST} AS cost")
+    costs = sets.selectExpr("doc_id", "n_shingles", f"n_shingles + {_DOCUMENT_COST} AS cost")
     labels = connected_components(edges).toDF("doc_id", "neighbourhood")
     members = stage(labels.join(centrality, "doc_id").join(costs, "doc_id"))
     plans = members.groupBy("neighbourhood").agg(
@@ -112,8 +112,9 @@ def _neighbourhoods(edges: DataFrame, sets: DataFrame, texts: DataFrame) -> Data
     return stage(spread_join(members, plans, ["neighbourhood"]).join(wanted, "doc_id").distinct())
 
 
-def _confirmed_links(members: DataFrame, confirm: partial) -> DataFrame:
+def _confirmed_links(members: DataFrame, bar: Fraction, width: int) -> DataFrame:
     """Edges ``(a, b)`` with the same components as all true links within neighbourhoods."""
+    confirm = partial(_confirm, bar=bar, width=width)
 
     def compare(tiles: DataFrame) -> DataFrame:
         rows = tiles.select("tile", "doc_id", "label", "seeks", "is_pivot", "text")
@@ -131,30 +132,61 @@ def _confirmed_links(members: DataFrame, confirm: partial) -> DataFrame:
     ).selectExpr("*", "xxhash64(neighbourhood, at) AS tile", "doc_id AS label", "true AS seeks")
     links = stage(compare(blocks))
 
-    divided = members.where("n_blocks > 1").join(links.distinct(), "doc_id")
-    n_bands = F.expr(f"least(count(*), ceil(sum(cost) / {BLOCK_SHINGLES})) AS n_bands")
-    unfinished = stage(divided.where("stray").groupBy("neighbourhood").agg(n_bands))
+    divided = members.where("n_blocks > 1")
+    unfinished = materialize(
+        divided.join(links.where("stray"), "doc_id", "left")
+        .groupBy("neighbourhood")
+        .agg(F.min("n_shingles").alias("smallest"), F.count("stray").alias("n_strays"))
+        .where("n_strays > 0")
+    )
     if not unfinished.isEmpty():
-        # Strays are cut into bands, and each band meets each block in a tile.
-        tiles = (
-            spread_join(members, unfinished, ["neighbourhood"])
-            .join(links.distinct(), "doc_id")
-            .withColumn("band", F.expr("pmod(xxhash64(doc_id, 1), n_bands)"))
-            .selectExpr(
-                "*",
-                """explode(array_union(
-                    transform(sequence(0L, n_bands - 1), other -> array(other, block)),
-                    if(stray, transform(sequence(0L, n_blocks - 1), other -> array(band, other)),
-                        array()))) AS at""",
-            )
-            .selectExpr("*", "xxhash64(neighbourhood, at) tile", "stray AND at[0] = band AS seeks")
-        )
-        links = links.union(compare(tiles))
+        crowd = spread_join(divided, unfinished, ["neighbourhood"])
+        links = links.union(compare(_stray_tiles(crowd, links.distinct(), bar, width)))
     return links.selectExpr("doc_id AS a", "label AS b")
 
 
+def _stray_tiles(crowd: DataFrame, labels: DataFrame, bar: Fraction, width: int) -> DataFrame:
+    """The strays that may have a link, cut into bands, each of which meets each block in a tile."""
+
+    def listed(texts: pa.Array) -> list:
+        shingles, offsets = shingle_sets(texts, width)
+        return [as_lists(shingles.view(np.int64), offsets)]
+
+    shingle = F.explode(per_row(listed, F.col("text"), "hashes ARRAY<BIGINT>")["hashes"])
+    private = (
+        crowd.select("neighbourhood", "doc_id", shingle.alias("shingle"))
+        .groupBy("neighbourhood", "shingle")
+        .agg(F.expr("if(count(*) = 1, min(doc_id), NULL) AS doc_id"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_private"))
+    )
+    shared = F.expr("n_shingles - coalesce(n_private, 0)")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
+    crowd = stage(
+        crowd.join(labels, "doc_id")
+        .join(private, "doc_id", "left")
+        .withColumn("stray", F.col("stray") & _reaches(shared, least_union, bar))
+    )
+    n_bands = F.expr(f"least(count(*), ceil(sum(cost) / {BLOCK_SHINGLES})) AS n_bands")
+    bands = crowd.where("stray").groupBy("neighbourhood").agg(n_bands)
+    tiles = """explode(array_union(
+        transform(sequence(0L, n_bands - 1), other -> array(other, block)),
+        if(stray, transform(sequence(0L, n_blocks - 1), other -> array(band, other)), array())))"""
+    return (
+        spread_join(crowd, bands, ["neighbourhood"])
+        .withColumn("band", F.expr("pmod(xxhash64(doc_id, 1), n_bands)"))
+        .withColumn("at", F.expr(tiles))
+        .selectExpr("*", "xxhash64(neighbourhood, at) AS tile", "stray AND at[0] = band AS seeks")
+    )
+
+
+def _reaches(common, union, bar: Fraction):
+    """Whether overlaps are large enough, for arrays and for columns alike."""
+    return common * float(bar.denominator) >= union * float(bar.numerator)
+
+
 def _confirm(
-    batches: Iterator[pa.RecordBatch], threshold: float, width: int
+    batches: Iterator[pa.RecordBatch], bar: Fraction, width: int
 ) -> Iterator[pa.RecordBatch]:
     """Give linked documents of a tile one ``label``; a ``stray`` lacks that of the tile's first."""
     for batch in whole_groups(batches, "tile"):
@@ -168,7 +200,7 @@ def _confirm(
             for start, end in pairwise(borders[tiles.start : tiles.stop + 1]):
                 own, rows = offsets[start - first : end - first + 1], slice(start, end)
                 tile = shingles[own[0] : own[-1]], own - own[0]
-                _merge_labels(*tile, labels[rows], seeks[rows], Fraction(str(threshold)))
+                _merge_labels(*tile, labels[rows], seeks[rows], bar)
                 strays[rows] = labels[rows] != labels[start]
         yield pa.record_batch({"doc_id": batch["doc_id"], "label": labels, "stray": strays})
 
@@ -176,28 +208,25 @@ def _confirm(
 def _merge_labels(
     shingles: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seeks: np.ndarray, bar: Fraction
 ) -> None:
-    """Compare each seeking set with all that have another label, and merge labels in place."""
-
-    def similar(common: np.ndarray, union: np.ndarray) -> np.ndarray:
-        return common * float(bar.denominator) >= union * float(bar.numerator)
-
+    """Compare each seeking set with all of another label; the earliest label of a link wins."""
     _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     sizes, is_shared = np.diff(offsets), counts[numbers] > 1
     numbers, n_shared = numbers[is_shared], run_sums(is_shared, offsets, np.int64)
     starts = offsets_of(n_shared)
     # A set is out of the running if it fails even with all its shared shingles in the smallest set.
-    pending = similar(n_shared, sizes + np.maximum(sizes.min() - n_shared, 0))
+    pending = _reaches(n_shared, sizes + np.maximum(sizes.min() - n_shared, 0), bar)
     held = np.zeros(len(counts), bool)
     for seeker in np.flatnonzero(pending & seeks):
         pending[seeker] = False
         others = np.flatnonzero(pending & (labels != labels[seeker]))
         at_most = np.minimum(n_shared[others], n_shared[seeker])
-        others = others[similar(at_most, sizes[others] + sizes[seeker] - at_most)]
+        others = others[_reaches(at_most, sizes[others] + sizes[seeker] - at_most, bar)]
         if len(others):
             own = numbers[starts[seeker] : starts[seeker + 1]]
             held[own] = True
             found = held[numbers[ranges(starts[others], n_shared[others])]]
             held[own] = False
             common = run_sums(found, offsets_of(n_shared[others]), np.int64)
-            linked = others[similar(common, sizes[others] + sizes[seeker] - common)]
-            labels[np.isin(labels, labels[linked])] = labels[seeker]
+            linked = others[_reaches(common, sizes[others] + sizes[seeker] - common, bar)]
+            merged = np.isin(labels, labels[np.append(linked, seeker)])
+            labels[merged] = labels[merged.argmax()]

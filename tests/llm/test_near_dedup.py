@@ -59,6 +59,20 @@ def test_components_equal_those_of_all_pairs(spark, rng, monkeypatch, crowded):
     assert rows_of(near_copy_groups(documents(spark, texts), 0.85)) == all_pairs(texts, 85)
 
 
+def test_distant_copies_in_a_large_group_meet_no_other_block(spark, rng, monkeypatch):
+    base, stray_tiles, n_rows = prose(rng, 160).replace("\n", " "), near_dedup._stray_tiles, []
+
+    def counting(*arguments):
+        n_rows.append((tiles := stray_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_stray_tiles", counting)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 12_000)
+    texts = [*(edited(rng, base, rng.randint(1, 4)) for _ in range(700)), base]
+    assert rows_of(near_copy_groups(documents(spark, texts), 0.85)) == all_pairs(texts, 85)
+    assert n_rows == [0]
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     texts = []
     for pair in range(600):
