@@ -6,7 +6,7 @@ content, so no collision of hashes can merge two texts.
 
 Scanning tasks collapse the copies that they see before anything is shuffled. A text that fills a
 third of the corpus thus reaches its bucket as one record per scanned table, and its documents
-learn the verdict from that record's ticket without ever meeting in one task.
+learn their group from that record's ticket without ever meeting in one task.
 """
 
 import hashlib
@@ -65,11 +65,11 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_batches(_judge(_as_rows(batches), table_bytes, spill_folder), judged)
 
-    verdicts = ticketed.mapInArrow(collapse, _SENT).repartition("route").mapInArrow(judge, _JUDGED)
+    answers = ticketed.mapInArrow(collapse, _SENT).repartition("route").mapInArrow(judge, _JUDGED)
     ticket = Window.partitionBy("ticket").orderBy(F.desc_nulls_first("doc_id"))
     shared = ("keep_id", "group_size", "digest", "wins")
     return (
-        verdicts.select(
+        answers.select(
             "doc_id",
             *(F.first(name).over(ticket).alias(name) for name in shared),
             (F.row_number().over(ticket) - 1).alias("place"),
@@ -86,7 +86,7 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """The rows of ``docs`` that ``copy_groups`` keeps, with all columns and no repeats."""
+    """The rows of ``docs`` whose id ``copy_groups`` keeps, with all columns and no repeats."""
     return rows_with_ids(docs, copy_groups(docs, table_bytes).where("kept"))
 
 
