@@ -47,15 +47,24 @@ def repair_cities(raw: DataFrame, gazetteer: DataFrame, max_distance: int = 2) -
     ``expected_city`` is the postcode's commonest. A missing city is ``filled``, one within
     ``max_distance`` edits is ``respelt``, and any other is a ``conflict``.
     """
-    area = ["country", "postcode"]
-    listed = gazetteer.dropna(subset=[*area, "city"]).groupBy(*area, "city").count()
+    return repair_cities_in(raw, postal_areas(gazetteer), max_distance)
+
+
+def postal_areas(gazetteer: DataFrame) -> DataFrame:
+    """The ``count`` of known places per country, postcode and city: all that most repairs need."""
+    return gazetteer.groupBy("country", "postcode", "city").count()
+
+
+def repair_cities_in(raw: DataFrame, areas: DataFrame, max_distance: int = 2) -> DataFrame:
+    """``repair_cities``, given the gazetteer's ``postal_areas``."""
+    area, listed = ["country", "postcode"], areas.dropna()
     expected = listed.groupBy(*area).agg(
         F.expr("min_by(city, struct(-count, city)) AS expected_city")
     )
     records = clean_addresses(raw.select("source_id", *area, "city").distinct())
     records = materialize(records.dropna(subset=area))
-    unlisted = materialize(spread_join(records, listed, [*area, "city"], "left_anti"))
-    return spread_join(unlisted, expected, area).selectExpr(
+    unlisted = spread_join(records, listed, [*area, "city"], "left_anti")
+    return spread_join(unlisted, expected, area, gauge=records).selectExpr(
         "source_id",
         "city",
         "expected_city",

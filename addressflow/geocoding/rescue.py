@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import IS_VALID, distinct_records
 from addressflow.cleaning.lines import extract_units, split_one_line_addresses
-from addressflow.cleaning.repairs import repair_cities, repair_postcodes, repair_swapped_fields
+from addressflow.cleaning.repairs import (
+    postal_areas,
+    repair_cities_in,
+    repair_postcodes,
+    repair_swapped_fields,
+)
 from addressflow.cleaning.rules import apply_rules
 from addressflow.cleaning.steps import (
     key_addresses,
@@ -17,7 +22,7 @@ from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.results import ACCEPTED_PLACE, IS_ACCEPTED, with_answers
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS, TEXT_FIELDS
-from addressflow.session import materialize
+from addressflow.session import materialize, stage
 
 
 def geocode_with_repairs(raw: DataFrame, gazetteer: DataFrame, rules: DataFrame) -> DataFrame:
@@ -55,12 +60,12 @@ def repair_records(prepared: DataFrame, gazetteer: DataFrame, rules: DataFrame)
 
     The repairs come one after another, since each may let the next recognise the address.
     """
-    records = materialize(_without_units(prepared))
-    records = _patch(records, "one_line", _one_line_fixes(records, gazetteer))
+    records, areas = materialize(_without_units(prepared)), stage(postal_areas(gazetteer))
+    records = _patch(records, "one_line", _one_line_fixes(records, areas))
     records = _patch(records, "rule", _rule_fixes(records, rules))
-    records = _patch(records, "swap", repair_swapped_fields(records, gazetteer))
+    records = _patch(records, "swap", repair_swapped_fields(records, areas))
     records = _patch(records, "postcode", _postcode_fixes(records, gazetteer))
-    records = _patch(records, "city", _city_fixes(records, gazetteer))
+    records = _patch(records, "city", _city_fixes(records, areas))
     listed = records.withColumn("repairs", F.expr("nullif(ltrim(repairs), '')"))
     return key_addresses(validate_addresses(listed))
 
@@ -79,8 +84,8 @@ def _without_units(records: DataFrame) -> DataFrame:
     return standardize_addresses(extract_units(records)).selectExpr(*records.columns, repairs)
 
 
-def _one_line_fixes(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    return split_one_line_addresses(records, gazetteer).where("city IS NOT NULL")
+def _one_line_fixes(records: DataFrame, areas: DataFrame) -> DataFrame:
+    return split_one_line_addresses(records, areas).where("city IS NOT NULL")
 
 
 def _rule_fixes(records: DataFrame, rules: DataFrame) -> DataFrame:
@@ -96,8 +101,8 @@ def _postcode_fixes(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return certain.selectExpr("bigint(address_key) AS source_id", "new_postcode AS postcode")
 
 
-def _city_fixes(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    return repair_cities(records, gazetteer).selectExpr("source_id", "expected_city AS city")
+def _city_fixes(records: DataFrame, areas: DataFrame) -> DataFrame:
+    return repair_cities_in(records, areas).selectExpr("source_id", "expected_city AS city")
 
 
 def _keyed_by_id(records: DataFrame) -> DataFrame:
