@@ -41,3 +41,8 @@ def learn_address_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagger.tag_address_lines(
         read_table(spark, data_dir, "raw_addresses"), read_table(spark, data_dir, "gazetteer")
     )
+
+
+def tag_clerk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A label for each word of the lines put before clerks, learnt from their earlier labels."""
+    return tagger.tag_clerk_lines(read_table(spark, data_dir, "tagged_lines"), HELD_OUT_FROM)

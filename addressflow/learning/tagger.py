@@ -1,11 +1,13 @@
 """Labelling the words of free-form address lines.
 
-Nobody has labelled words, so the tagger learns from records that the gazetteer confirms: a line
-that holds a known street of the record's city shows which of its words are what, and the record's
-other fields show what postcodes, cities and countries look like when they follow on one line.
+The tagger learns from lines that clerks have labelled or, where there are none, from records that
+the gazetteer confirms: a line that holds a known street of the record's city shows which of its
+words are what, and the record's other fields show what postcodes, cities and countries look like
+when they follow on one line.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from addressflow.operators.skew import spread_join
 from addressflow.schemas import TEXT_FIELDS
 from addressflow.session import materialize
 
+LABELS = ("house_no", "street", "unit", "postcode", "city", "country", "note")
+
 # Beyond this many words from either end of a line, the exact position says nothing more.
 _FAR = 7
 # The fields that people type after the street, on the same line.
@@ -27,26 +31,22 @@ _LINE_ENDINGS = ((), ("postcode", "city"), ("city", "country"), ("postcode", "ci
 
 
 def tag_address_lines(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """One row per word of each record's cleaned line, with its ``label`` and ``confidence``.
+    """Each word of each record's cleaned line, with one of ``LABELS`` and its ``confidence``."""
+    return _tag(raw.select("source_id", "address_line"), confirmed_lines(raw, gazetteer))
 
-    Labels are house_no, street, unit, postcode, city, country and note.
-    """
-    examples = _words_in_context(confirmed_lines(raw, gazetteer))
-    weights = fit_weights(examples.selectExpr("tokens", "labels[position] AS label"))
 
-    records = materialize(
-        clean_addresses(raw.select("source_id", "address_line").distinct()).dropna()
-    )
-    distinct_lines = records.select("address_line").distinct()
-    lines = materialize(distinct_lines.withColumn("line", F.monotonically_increasing_id()))
-    words = _words_in_context(lines.selectExpr("line", "split(address_line, ' ') AS words"))
-    tagged = (
-        predict_labels(words, ["line", "position", "word"], weights)
-        .groupBy("line")
-        .agg(F.expr("collect_list(struct(position + 1 AS word_no, word, label, confidence)) tags"))
+def tag_clerk_lines(lines: DataFrame, held_out_from: date) -> DataFrame:
+    """The same for the lines put before clerks, learnt from those queued before ``held_out_from``.
+
+    A line teaches only if it has as many labels as words, and a word only by one of ``LABELS``.
+    """
+    lines = lines.withColumn("held_out", F.expr(f"queued_at >= TIMESTAMP_NTZ '{held_out_from}'"))
+    labelled = (
+        clean_addresses(lines.where("NOT held_out"))
+        .selectExpr("split(address_line, ' ') AS words", "word_labels AS labels")
+        .where("labels IS NOT NULL AND size(words) = size(labels)")
     )
-    by_text = lines.join(tagged, "line").select("address_line", "tags")
-    return spread_join(records, by_text, ["address_line"]).selectExpr("source_id", "inline(tags)")
+    return _tag(lines.select("tagged_id", "held_out", "address_line"), labelled.distinct())
 
 
 def confirmed_lines(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -65,6 +65,25 @@ def confirmed_lines(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return labelled.select(F.inline(F.array(*map(_line_followed_by, _LINE_ENDINGS))))
 
 
+def _tag(rows: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Learn from ``words`` and ``labels``, and label each distinct ``address_line`` once."""
+    examples = _words_in_context(labelled).selectExpr("tokens", "labels[position] AS label")
+    weights = fit_weights(examples.where(F.col("label").isin(*LABELS)))
+
+    records = materialize(clean_addresses(rows.distinct()).dropna())
+    distinct_lines = records.select("address_line").distinct()
+    lines = materialize(distinct_lines.withColumn("line", F.monotonically_increasing_id()))
+    words = _words_in_context(lines.selectExpr("line", "split(address_line, ' ') AS words"))
+    tagged = (
+        predict_labels(words, ["line", "position", "word"], weights)
+        .groupBy("line")
+        .agg(F.expr("collect_list(struct(position + 1 AS word_no, word, label, confidence)) tags"))
+    )
+    by_text = lines.join(tagged, "line").select("address_line", "tags")
+    labelled_rows = spread_join(records, by_text, ["address_line"]).selectExpr("*", "inline(tags)")
+    return labelled_rows.drop("address_line", "tags")
+
+
 def _labels_around_street() -> Column:
     """A label for each word, given the street's span: a number close to it is the house number."""
     nearby = "concat_ws(' ', slice(words, greatest(i - 2, 1), 7))"

@@ -30,6 +30,9 @@ STOP_VISITS = (
 MATCH_REVIEWS = (
     "review_id BIGINT, source_id BIGINT, place_id STRING, is_match BOOLEAN, queued_at TIMESTAMP_NTZ"
 )
+TAGGED_LINES = (
+    "tagged_id BIGINT, address_line STRING, word_labels ARRAY<STRING>, queued_at TIMESTAMP_NTZ"
+)
 DEPOTS = f"depot_id BIGINT, depot_name STRING, {_POSITION}, service_area ARRAY<STRUCT<{_POSITION}>>"
 
 GEOCODE_RESULTS = (
@@ -55,4 +58,5 @@ DATASET_TABLES = {
     "provider_responses": PROVIDER_RESPONSES,
     "raw_addresses": RAW_ADDRESSES,
     "stop_visits": STOP_VISITS,
+    "tagged_lines": TAGGED_LINES,
 }

@@ -246,6 +246,11 @@ class _Maker:
             rows.append((n, record, self.popular(PLACE_IDS), label, self.time()))
         return rows
 
+    def tagged_lines(self):
+        lines = ("7 Mill Rd", "12a  High St.", "n/a", None)
+        labels = (["house_no", "street", "street"], ["unsure", None, "street"], ["note"], None)
+        return [(n, self.pick(lines), self.pick(labels), self.time()) for n in range(80)]
+
     def depots(self):
         depots = []
         for n, centre in enumerate(list(TOWNS.values()) * 2):

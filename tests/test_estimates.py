@@ -98,6 +98,18 @@ def test_tagger_labels_every_word_once(spark, odd_dir):
     assert rows_of(tagged.selectExpr("source_id", "word_no - 1", "word")) == rows_of(words)
 
 
+def test_tagger_agrees_with_the_clerks_on_later_lines(spark, data_dir):
+    tagged = queries.tag_clerk_lines(spark, data_dir).where("held_out")
+    agrees = "avg(int(label = try_element_at(word_labels, word_no)))"
+    labelled = tagged.join(read_table(spark, data_dir, "tagged_lines"), "tagged_id")
+    assert labelled.selectExpr(agrees).first()[0] >= 0.9
+
+
+def test_tagger_learns_nothing_from_missing_and_unsure_labels(spark, odd_dir):
+    tagged = queries.tag_clerk_lines(spark, odd_dir).select("word_no", "label").distinct()
+    assert rows_of(tagged) == [(1, "house_no"), (2, "street"), (3, "street")]
+
+
 def test_clerks_agree_with_the_rescued_records(spark, data_dir):
     labels = read_table(spark, data_dir, "match_reviews").dropna(subset="is_match")
     rescued = geocoding.geocode_with_repairs(spark, data_dir)
