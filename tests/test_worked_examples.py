@@ -199,3 +199,82 @@ def test_a_trip_passes_over_the_stops_that_have_no_position(ask):
         stop_visits=[(*ids, None, None, JANUARY + timedelta(hours=n)) for *ids, n in stops],
     )
     assert found == [pytest.approx((1, 4, 3, 5 * DEGREE_M, 3 * DEGREE_M)), (2, 1, 1, None, None)]
+
+
+def test_quality_subtotals_count_an_address_once(ask):
+    raw = [*typed("1 Mill Rd", "2 Mill Rd", "3 Mill Rd", "???"), record(5, "1 Mill Rd", FEBRUARY)]
+    results = [stored(1), stored(2, "no_match")]
+    assert ask("address_quality_report", raw_addresses=raw * 2, geocode_results=results) == [
+        ("2025-01", "AVERLAND", 4, 1, 1, 1, 1, 3, 0.25),
+        ("2025-01", "all", 4, 1, 1, 1, 1, 3, 0.25),
+        ("2025-02", "AVERLAND", 1, 0, 0, 1, 0, 1, 1.0),
+        ("2025-02", "all", 1, 0, 0, 1, 0, 1, 1.0),
+        ("all", "all", 5, 1, 1, 2, 1, 3, 0.4),
+    ]
+
+
+def test_accounts_with_as_many_bad_records_share_a_rank(ask):
+    sent = [(1, "???"), (1, "2 Mill Rd"), (2, "???"), (2, "???"), (3, "???"), (3, "3 Mill Rd")]
+    sent += [(4, "3 Mill Rd"), (None, "???")]
+    raw = [(*record(n, line)[:6], account) for n, (account, line) in enumerate(sent)]
+    results = [stored(2, "ambiguous")]
+    assert ask("rank_accounts_by_bad_addresses", raw_addresses=raw, geocode_results=results) == [
+        (1, 2, 2, 1.0, "ambiguous", 1),
+        (2, 2, 2, 1.0, "missing_street", 1),
+        (3, 2, 1, 0.5, "missing_street", 3),
+    ]
+
+
+def test_the_most_used_unknown_address_is_looked_up_first(ask):
+    raw = typed("1 Mill Rd", "2 Mill Rd", *["3 Mill Rd"] * 3)
+    found = ask("plan_lookup_quota", raw_addresses=raw + raw[1:2] * 5, geocode_results=[stored(1)])
+    assert found == sorted([(key_of(3), 3, 1, 1, 0.75), (key_of(2), 1, 2, 1, 1.0)])
+
+
+def test_a_run_of_failures_ends_with_its_day(ask):
+    day = [(None, 40), (NO_MATCH, 10), ('{"status":"error"}', None), ('{"status":"throttled"}', 20)]
+    calls = [(n, f"k{n % 2}", *call, JANUARY) for n, call in enumerate(day)]
+    calls += [calls[0], (9, "k0", "", None, FEBRUARY)]
+    assert ask("provider_health_report", provider_responses=calls) == [
+        (JANUARY.date(), 4, 2, 1, 1, 1, 1, 20, 40, 2),
+        (FEBRUARY.date(), 1, 1, 0, 0, 0, 1, None, None, 1),
+    ]
+
+
+def test_precision_and_recall_for_each_number_of_edits(ask):
+    labels = [(1, 1, "one edit", True), (2, 1, "two edits", False), (3, 1, "one edit", None)]
+    found = ask(
+        "tune_fuzzy_threshold",
+        raw_addresses=typed("1 Mill Rd") * 2,
+        gazetteer=[known("one edit", "1", "HILL ROAD"), known("two edits", "1", "HALL ROAD")],
+        match_reviews=[*labels, (4, 1, "unlisted", True)],
+    )
+    assert found == [
+        (0, 0, 0, 1, 1, None, 0.0),
+        (1, 1, 0, 0, 1, 1.0, 1.0),
+        *((edits, 1, 1, 0, 0, 0.5, 1.0) for edits in range(2, 6)),
+    ]
+
+
+def test_a_field_is_null_a_placeholder_repaired_or_untouched(ask):
+    raw = typed(None, "n/a", "1 mill rd", "1 MILL RD", "1 MILL RD")
+    assert ask("profile_address_fields", raw_addresses=raw * 2) == [
+        ("address_line", 1, 1, 1, 2, 3, 1, 9),
+        ("city", 0, 0, 5, 0, 1, 1, 7),
+        ("country", 0, 0, 5, 0, 1, 1, 8),
+        ("postcode", 0, 0, 5, 0, 1, 1, 6),
+    ]
+
+
+def test_each_finding_of_the_final_audit(ask):
+    final = [("p1", "A", 99 / DEGREE_M, 0.0), ("p2", "a", 101 / DEGREE_M, 0.0)]
+    final += [("p4", "a", 91.0, 0.0)]
+    results = [stored(1), stored(2), stored(3), stored(4, "ambiguous")]
+    assert ask("audit_final_table", final_places=final, geocode_results=results) == [
+        ("p2", "moved", 1),
+        ("p2", "same_text", 1),
+        ("p3", "unpublished", 1),
+        ("p4", "bad_coordinates", 0),
+        ("p4", "same_text", 0),
+        ("p4", "unsupported", 0),
+    ]
