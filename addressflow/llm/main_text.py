@@ -20,6 +20,7 @@ from addressflow.llm.arrays import as_lists, offsets_of, owners, run_sums
 from addressflow.llm.batches import or_empty, per_row
 from addressflow.llm.page_tree import Kind, Node, PageTree
 from addressflow.llm.random_field import NO_PARENT, Forest, RandomField, fit_field
+from addressflow.llm.selection import smallest_hashes
 
 TRAINING_PAGES = 1_000
 TRAINING_PAGE_BYTES = 200_000
@@ -243,5 +244,4 @@ def main_text(model: RandomField, column: str = "html") -> Column:
 
 def _sample(pages: DataFrame, max_pages: int) -> DataFrame:
     size = sum(F.octet_length(column) for column in pages.columns)
-    small = pages.where(size <= TRAINING_PAGE_BYTES).withColumn("rank", F.xxhash64("html"))
-    return small.orderBy("rank").limit(max_pages).drop("rank")
+    return smallest_hashes(pages.where(size <= TRAINING_PAGE_BYTES), "html", max_pages)
