@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder that holds intermediate results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
@@ -14,6 +15,14 @@ _TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
 }
+_LOCAL_JVM_OPTIONS = (
+    # Short tasks run fastest when they keep reusing a small area of memory.
+    "-XX:+UseParallelGC -Xmn512m",
+    # A long session compiles the generated code of thousands of plans.
+    "-XX:ReservedCodeCacheSize=1g",
+    # Without its native library, Hadoop starts a process for each local file that it writes.
+    "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+)
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,8 +38,7 @@ def local_session(app_name: str, cores: int, memory: str = "8g") -> SparkSession
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            # Short tasks run fastest when they keep reusing a small area of memory.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+            "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",
