@@ -1,11 +1,13 @@
 """Running array code on Arrow batches, in slices small enough to bound a task's memory."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -94,3 +96,13 @@ def sum_by_key(tallies: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
                 yield from held.pop().to_batches()
     if held:
         yield from combined().to_batches()
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model together with its classes, so that executors need not have this package."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow.llm.arrays import as_binary, as_lists, bytes_of, offsets_of
-from addressflow.llm.batches import or_empty, per_row, sum_by_key, text_slices
+from addressflow.llm.batches import or_empty, per_row, share, sum_by_key, text_slices
 from addressflow.llm.lexicon import Lexicon, compile_lexicon
 from addressflow.llm.merges import SHORT_WORD, MergeTable
 from addressflow.llm.selection import most_frequent
@@ -32,7 +32,7 @@ LEXICON_WORDS = 100_000
 
 def word_counts(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Each ``word`` of the ``text`` column, as the tokenizer splits it, with its ``count``."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches, limit=SLICE_BYTES)
@@ -53,7 +53,7 @@ class BpeCodec:
         entries = {w: tuple(ids[a:b]) for w, (a, b) in zip(words, pairwise(offsets.tolist()))}
         entries |= {token: (number,) for token, number in tokenizer.added_ids.items()}
         self._lexicon_file = _distribute(spark, compile_lexicon(entries.items()))
-        self._shared = spark.sparkContext.broadcast((tokenizer, merges))
+        self._shared = share(spark, (tokenizer, merges))
 
     @staticmethod
     def fit(docs: DataFrame, tokenizer: TokenizerFile, n_words: int = LEXICON_WORDS) -> "BpeCodec":

@@ -29,7 +29,7 @@ from addressflow.llm.arrays import (
     ranges,
     true_spans,
 )
-from addressflow.llm.batches import cuts, or_empty, per_row
+from addressflow.llm.batches import cuts, or_empty, per_row, share
 from addressflow.llm.characters import Alphabet
 from addressflow.llm.shingles import fold_windows
 from addressflow.llm.simhash import HammingIndex, window_fingerprints
@@ -211,7 +211,7 @@ def _scans(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
     for number in range(n_parts):
         ids, texts = items.where(part == number).toArrow().columns
         index = BenchmarkIndex(ids.to_pylist(), texts.combine_chunks(), matching)
-        shared = benchmark.sparkSession.sparkContext.broadcast(index)
+        shared = share(benchmark.sparkSession, index)
 
         def search(texts: pa.Array, shared=shared) -> list:
             return [shared.value.matches(texts)]

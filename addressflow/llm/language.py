@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow.llm.arrays import mix, offsets_of, ranges, run_sums
-from addressflow.llm.batches import or_empty, per_row, sum_by_key, text_slices
+from addressflow.llm.batches import or_empty, per_row, share, sum_by_key, text_slices
 from addressflow.llm.characters import Alphabet
 from addressflow.llm.selection import most_frequent
 
@@ -90,7 +90,7 @@ class LanguageIdentifier:
 
     def __init__(self, spark: SparkSession, languages: list[Language]):
         self.languages = languages
-        self._shared = spark.sparkContext.broadcast((Alphabet(digits=False), languages))
+        self._shared = share(spark, (Alphabet(digits=False), languages))
 
     @staticmethod
     def fit(
@@ -157,7 +157,7 @@ class LanguageIdentifier:
 
 def ngram_counts(labelled: DataFrame) -> DataFrame:
     """How often each four-``gram`` occurs in each ``lang``, in all rows and outside the fold."""
-    alphabet = labelled.sparkSession.sparkContext.broadcast(Alphabet(digits=False))
+    alphabet = share(labelled.sparkSession, Alphabet(digits=False))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for rows in text_slices(batches, limit=_SLICE_BYTES):

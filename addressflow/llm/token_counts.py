@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.llm.batches import or_empty, per_row
+from addressflow.llm.batches import or_empty, per_row, share
 from addressflow.llm.tokenizer import SLICE_BYTES, LibraryEncoder, TokenizerFile
 from addressflow.operators.ordered import group_sum, ordered_scan, running_sum
 from addressflow.session import stage
@@ -22,7 +22,7 @@ def length_histogram(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
     Null and empty texts have length 0, and a repeated row counts each time.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(LibraryEncoder(tokenizer))
+    encoder = share(docs.sparkSession, LibraryEncoder(tokenizer))
 
     def measure(texts: pa.Array) -> list:
         return [np.diff(encoder.value.encode(texts)[1])]
@@ -58,7 +58,7 @@ def length_profile(histogram: DataFrame) -> DataFrame:
 
 def length_quantiles(profile: DataFrame, shares: Sequence[float]) -> DataFrame:
     """For each ``share``, the least ``n_tokens`` that so many of the documents do not exceed."""
-    asked = F.explode(F.lit([float(share) for share in shares])).alias("share")
+    asked = F.explode(F.lit(list(map(float, shares)))).alias("share")
     reached = profile.select("n_tokens", "quantile", asked).where("quantile >= share")
     return reached.groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addressflow.llm.arrays import as_binary, as_lists, bytes_of, offsets_of
-from addressflow.llm.batches import or_empty, per_row, text_slices
+from addressflow.llm.batches import or_empty, per_row, share, text_slices
 from addressflow.llm.huffman import CanonicalCode, code_lengths
 from addressflow.llm.tokenizer import SLICE_BYTES, LibraryEncoder, TokenizerFile
 from addressflow.session import parallelism, scratch_folder
@@ -55,7 +55,7 @@ def write_token_store(
     lengths = code_lengths(counts, max_code_bits).astype(np.int64)
     code_rows = {"id": np.arange(n_ids), "length": lengths, "block_size": [block_size] * n_ids}
     spark.createDataFrame(pa.table(code_rows), _CODE).coalesce(1).write.parquet(f"{path}/code")
-    code = spark.sparkContext.broadcast(CanonicalCode(lengths, block_size))
+    code = share(spark, CanonicalCode(lengths, block_size))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_before = 0
@@ -96,7 +96,7 @@ def read_token_store(spark: SparkSession, path: str, where: str = "true") -> Dat
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards").toArrow()
     starts = np.zeros(shards["shard"].to_numpy().max(initial=0) + 1, np.int64)
     starts[shards["shard"].to_numpy()] = shards["start"].to_numpy()
-    shared = spark.sparkContext.broadcast((code, starts))
+    shared = share(spark, (code, starts))
 
     def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, starts = shared.value
@@ -123,7 +123,7 @@ def _tokens(spark: SparkSession, path: str) -> DataFrame:
 def _stage_ids(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, kind: np.dtype) -> DataFrame:
     """Tokenize once, as the ids are needed twice: to be counted, and then to be coded."""
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(LibraryEncoder(tokenizer))
+    encoder = share(spark, LibraryEncoder(tokenizer))
 
     def encode(texts: pa.Array) -> list:
         ids, offsets = encoder.value.encode(texts)
