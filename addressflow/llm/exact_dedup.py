@@ -6,28 +6,29 @@ content, so no collision of hashes can merge two texts.
 
 Scanning tasks collapse the copies that they see before anything is shuffled. A text that fills a
 third of the corpus thus reaches its bucket as one record per scanned table, and its documents
-learn their group from that record's ticket without ever meeting in one task.
+learn their group from that record's ticket without ever meeting in one task. Where only the rows
+that stay are wanted, they are the records themselves, and nothing is joined back.
 """
 
 import hashlib
 import os
 import pickle
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import batched
 
 import pyarrow as pa
 import xxhash
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
-from addressflow.llm.batches import or_empty
-from addressflow.llm.id_filter import NO_ID, id_or_lowest, rows_with_ids
+from addressflow.llm.batches import SLICE_BYTES
+from addressflow.llm.id_filter import NO_ID, id_or_lowest
 from addressflow.session import scratch_folder
 
 TABLE_BYTES = 64 << 20
@@ -39,6 +40,7 @@ _ROWS_PER_BATCH = 1_000
 _SENT = "route BIGINT, ticket BIGINT, doc_id BIGINT, copies BIGINT, content BINARY"
 _JUDGED = """ticket BIGINT, doc_id BIGINT, keep_id BIGINT, group_size BIGINT, digest BINARY,
     wins BOOLEAN"""
+_SURVIVORS = "route BIGINT, doc_id BIGINT, text BINARY, others BINARY"
 
 
 def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
@@ -52,9 +54,9 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """
     # Sorting makes a repeated task hand out the same tickets.
     ticketed = (
-        docs.select(id_or_lowest(), or_empty("text"))
+        docs.select(id_or_lowest(), _text_bytes())
         .sortWithinPartitions("doc_id", "text")
-        .select(F.monotonically_increasing_id(), "doc_id", F.col("text").cast("binary"))
+        .select(F.monotonically_increasing_id(), "doc_id", F.coalesce("text", F.lit(b"")))
     )
     sent, judged = (to_arrow_schema(StructType.fromDDL(layout)) for layout in (_SENT, _JUDGED))
     spill_folder = scratch_folder(docs.sparkSession)
@@ -86,8 +88,34 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """The rows of ``docs`` whose id ``copy_groups`` keeps, with all columns and no repeats."""
-    return rows_with_ids(docs, copy_groups(docs, table_bytes).where("kept"))
+    """The one row of each group that ``copy_groups`` keeps, with all its columns unchanged.
+
+    The table is scanned once, and what remains of it after each task has dropped the copies that
+    it sees is shuffled once. Copies that also share their id, or have none, are told apart by their
+    bytes, so the choice never depends on the order of the rows.
+    """
+    # Strings pass through Python as bytes, which spares decoding them and leaves broken UTF-8 be.
+    carried = StructType()
+    for number, field in enumerate(docs.schema):
+        is_string = isinstance(field.dataType, StringType)
+        carried.add(f"_{number}", BinaryType() if is_string else field.dataType)
+    others = F.struct("*").withField("text", F.lit(None)).cast(carried)
+    rows = docs.select(id_or_lowest(), _text_bytes(), others.alias("others"))
+    layout = StructType().add("text", BinaryType()).add("others", carried)
+    sent, chosen = map(to_arrow_schema, (StructType.fromDDL(_SURVIVORS), layout))
+    spill_folder = scratch_folder(docs.sparkSession)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        survivors = _thin(_as_rows(batches), table_bytes)
+        return _as_batches(((_route(row), *row.parts()) for row in survivors), sent)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(_choose(_as_rows(batches), table_bytes, spill_folder), chosen)
+
+    kept = rows.mapInArrow(thin, _SURVIVORS).repartition("route").mapInArrow(choose, layout)
+    text = F.col("text").cast(docs.select("text").schema[0].dataType)
+    whole = F.col("others").cast(docs.schema.toNullable()).withField("text", text)
+    return kept.select(whole.alias("row")).select("row.*")
 
 
 @dataclass
@@ -99,6 +127,15 @@ class Record:
     copies: int
     tickets: list[int]
 
+    @property
+    def n_bytes(self) -> int:
+        """About how much memory the record takes."""
+        return len(self.content) + _RECORD_OVERHEAD
+
+    def parts(self) -> tuple:
+        """The values that make the record again."""
+        return self.content, self.doc_id, self.copies, self.tickets
+
     def absorb(self, other: "Record") -> None:
         """Count the copies of ``other`` as well."""
         joint = len(self.tickets)
@@ -109,29 +146,62 @@ class Record:
         self.doc_id = max(self.doc_id, other.doc_id)
 
 
+@dataclass
+class Survivor:
+    """A record that is the one row of its content that stays, with its ``others`` pickled."""
+
+    doc_id: int
+    text: bytes | None
+    others: bytes
+
+    @property
+    def content(self) -> bytes:
+        """What must be identical in a copy."""
+        return (self.text or b"").lower()
+
+    @property
+    def n_bytes(self) -> int:
+        """About how much memory the record takes."""
+        return len(self.text or b"") + len(self.others) + _RECORD_OVERHEAD
+
+    def parts(self) -> tuple:
+        """The values that make the record again."""
+        return self.doc_id, self.text, self.others
+
+    def absorb(self, other: "Survivor") -> None:
+        """Give way to ``other`` if it ranks higher."""
+        higher = max(self, other, key=lambda r: (r.doc_id, r.text is not None, r.text, r.others))
+        self.doc_id, self.text, self.others = higher.parts()
+
+
+AnyRecord = Record | Survivor
+
+
 class ContentTable:
     """An open-addressing table with linear probing, which holds one record per content."""
 
     def __init__(self):
-        self._slots: list[Record | None] = [None] * 8
+        self._slots: list[AnyRecord | None] = [None] * 8
         self.n_records = self.n_bytes = 0
 
-    def add(self, record: Record) -> Record:
+    def add(self, record: AnyRecord) -> AnyRecord:
         """Store ``record`` or merge it into its equal, and return the stored one."""
         slot = self._slot_of(record.content)
         if (stored := self._slots[slot]) is not None:
+            self.n_bytes -= stored.n_bytes
             stored.absorb(record)
+            self.n_bytes += stored.n_bytes
             return stored
         self._slots[slot] = record
         self.n_records += 1
-        self.n_bytes += len(record.content) + _RECORD_OVERHEAD
+        self.n_bytes += record.n_bytes
         if 2 * self.n_records > len(self._slots):
             crowded, self._slots = self._slots, [None] * (4 * len(self._slots))
             for moved in filter(None, crowded):
                 self._slots[self._slot_of(moved.content)] = moved
         return record
 
-    def drain(self) -> Iterator[Record]:
+    def drain(self) -> Iterator[AnyRecord]:
         """Empty the table, and return the records that it held."""
         slots, self._slots, self.n_records, self.n_bytes = self._slots, [None] * 8, 0, 0
         return filter(None, slots)
@@ -154,13 +224,14 @@ class Bucket(ExitStack):
         self._table_bytes, self._spill_folder, self._depth = table_bytes, spill_folder, depth
         self._table, self._files = ContentTable(), {}
 
-    def add(self, record: Record) -> None:
-        """Take one more record."""
+    def add(self, record: AnyRecord) -> None:
+        """Take one more record, of the same kind as the others."""
+        self._kind = type(record)
         self._table.add(record)
         if self._table.n_bytes > self._table_bytes and self._table.n_records > 1:
             self._spill()
 
-    def distinct(self) -> Iterator[Record]:
+    def distinct(self) -> Iterator[AnyRecord]:
         """One merged record per content. Each spill file is a bucket with a new hash function."""
         if not self._files:
             yield from self._table.drain()
@@ -172,18 +243,20 @@ class Bucket(ExitStack):
             with Bucket(self._table_bytes, self._spill_folder, self._depth + 1) as smaller:
                 with self._system.open_input_stream(path, "zstd", 1 << 16) as file:
                     while size := file.read(8):
-                        smaller.add(Record(*pickle.loads(file.read(int.from_bytes(size)))))
+                        smaller.add(self._kind(*pickle.loads(file.read(int.from_bytes(size)))))
                 yield from smaller.distinct()
 
     def _spill(self) -> None:
         files = list(self._files.values()) or self._open_files()
         for record in self._table.drain():
-            stored = pickle.dumps((record.content, record.doc_id, record.copies, record.tickets))
+            stored = pickle.dumps(record.parts())
             part = xxhash.xxh3_64_intdigest(record.content, self._depth) % FAN_OUT
             files[part].write(len(stored).to_bytes(8) + stored)
 
     def _open_files(self) -> list[pa.NativeFile]:
         own = f"{self._spill_folder}/{uuid.uuid4().hex}"
+        # Hadoop and Arrow have different names for the S3 protocol.
+        own = re.sub("^s3[an]:", "s3:", own)
         self._system, folder = FileSystem.from_uri(own if ":/" in own else os.path.abspath(own))
         self._system.create_dir(folder)
         self.callback(self._system.delete_dir, folder)
@@ -192,13 +265,20 @@ class Bucket(ExitStack):
         return list(self._files.values())
 
 
+def _text_bytes() -> Column:
+    return F.col("text").cast("string").cast("binary").alias("text")
+
+
+def _route(record: AnyRecord) -> int:
+    return xxhash.xxh64_intdigest(record.content) >> 1
+
+
 def _collapse(rows: Iterable[tuple], table_bytes: int) -> Iterator[tuple]:
     table = ContentTable()
 
     def send_records() -> Iterator[tuple]:
         for record in table.drain():
-            route = xxhash.xxh64_intdigest(record.content) >> 1
-            yield route, record.tickets[0], record.doc_id, record.copies, record.content
+            yield _route(record), record.tickets[0], record.doc_id, record.copies, record.content
 
     n_rows = 0
     for number, doc_id, text in rows:
@@ -226,6 +306,23 @@ def _judge(rows: Iterable[tuple], table_bytes: int, spill_folder: str) -> Iterat
                 yield ticket, None, group.doc_id, group.copies, digest, place == 0
 
 
+def _thin(rows: Iterable[tuple], table_bytes: int) -> Iterator[Survivor]:
+    table = ContentTable()
+    for doc_id, text, others in rows:
+        table.add(Survivor(doc_id, text, pickle.dumps(tuple(others.values()))))
+        if table.n_bytes > table_bytes:
+            yield from table.drain()
+    yield from table.drain()
+
+
+def _choose(rows: Iterable[tuple], table_bytes: int, spill_folder: str) -> Iterator[tuple]:
+    with Bucket(table_bytes, spill_folder) as bucket:
+        for _, *parts in rows:
+            bucket.add(Survivor(*parts))
+        for survivor in bucket.distinct():
+            yield survivor.text, pickle.loads(survivor.others)
+
+
 def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_BATCH):
@@ -234,5 +331,13 @@ def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _as_batches(rows: Iterable[tuple], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, _ROWS_PER_BATCH):
+    """Batches of about ``SLICE_BYTES``, so that long texts do not pile up on their way out."""
+    rows = iter(rows)
+    while True:
+        some, n_bytes = [], 0
+        while n_bytes < SLICE_BYTES and (row := next(rows, None)):
+            some.append(row)
+            n_bytes += _RECORD_OVERHEAD + sum(len(part) for part in row if isinstance(part, bytes))
+        if not some:
+            return
         yield pa.record_batch([list(column) for column in zip(*some)], schema=layout)

@@ -2,8 +2,11 @@
 
 import hashlib
 from collections import defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from addressflow.llm import exact_dedup, expected_sql, queries
 from addressflow.llm.exact_dedup import Bucket, ContentTable, Record, copy_groups, drop_copies
@@ -33,7 +36,10 @@ def test_groups_do_not_depend_on_how_much_is_spilled(spark, rng, table_bytes):
     texts = [*ODD_TEXTS, "ONE", "É", "é", long, long.upper(), long + " ", *["A hot text"] * 300]
     texts += rng.choices([prose(rng, 12) for _ in range(400)], k=600)
     rng.shuffle(texts)
-    assert rows_of(copy_groups(documents(spark, texts), table_bytes)) == grouped(texts)
+    docs, expected = documents(spark, texts), grouped(texts)
+    assert rows_of(copy_groups(docs, table_bytes)) == expected
+    staying = [(doc_id, texts[doc_id]) for doc_id, _, _, kept, _ in expected if kept]
+    assert rows_of(drop_copies(docs, table_bytes), "doc_id", "text") == staying
 
 
 def test_a_bucket_is_partitioned_until_it_fits_and_cleans_up(tmp_path):
@@ -66,12 +72,60 @@ def test_repeated_rows_and_null_ids(spark):
         (2, 2, 4, False),
         (2, 2, 4, True),
     ]
-    remaining = drop_copies(docs.where("doc_id IS NOT NULL OR text = 'b'"))
+    remaining = drop_copies(docs)
     assert remaining.columns == docs.columns
     expected = [(None, "b", "theirs"), (2, "A", "theirs")]
     assert rows_of(remaining, "doc_id", "text", "kept") == expected
 
 
+def test_a_copy_goes_although_another_row_of_its_id_stays(spark):
+    rows = [(1, "a"), (1, "b"), (2, "A"), (3, "c", "en"), (3, "C", "de"), (4, None), (4, "")]
+    expected = [(1, "b", None), (2, "A", None), (3, "c", "en"), (4, "", None)]
+    for ordered in (rows, rows[::-1]):
+        remaining = drop_copies(frame(spark, DOCUMENTS, ordered).coalesce(1))
+        assert rows_of(remaining, "doc_id", "text", "lang") == expected
+
+
+def test_rows_stay_unchanged_and_are_shuffled_once(spark):
+    # The bytes 80 and FF are broken UTF-8, made up for the test.
+    docs = spark.range(3).selectExpr(
+        "string(X'80') AS others",
+        "concat(id, string(X'FF')) AS text",
+        "int(id) AS doc_id",
+        "map('k', array(id, NULL)) AS `a.b`",
+        "if(id = 1, NULL, named_struct('at', TIMESTAMP '2025-03-30 02:30:00.000001')) AS route",
+        "TIMESTAMP_NTZ '2025-01-01 12:00:00' AS seen_at",
+        "array(double('nan'), 0.1D) AS scores",
+        "1.50BD AS price",
+    )
+    remaining = drop_copies(docs)
+    assert remaining.dtypes == docs.dtypes
+    shown = "to_json(struct(*))", "hex(text)", "hex(others)"
+    assert rows_of(remaining.selectExpr(*shown)) == rows_of(docs.selectExpr(*shown))
+    plan = remaining._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Range") == 1
+
+
+def test_long_texts_leave_a_task_a_few_at_a_time():
+    rows = ((bytes(400_000),) for _ in range(10))
+    batches = exact_dedup._as_batches(rows, pa.schema({"text": pa.binary()}))
+    assert list(map(len, batches)) == [3, 3, 3, 1]
+
+
+def test_spill_files_are_opened_under_the_scheme_that_arrow_knows(tmp_path, monkeypatch):
+    asked = []
+
+    def from_uri(uri):
+        asked.append(uri.rpartition("/")[0])
+        return LocalFileSystem(), f"{tmp_path}/{len(asked)}"
+
+    monkeypatch.setattr(exact_dedup, "FileSystem", SimpleNamespace(from_uri=from_uri))
+    with Bucket(table_bytes=1, spill_folder="s3a://made-up/shared") as bucket:
+        bucket.add(Record(b"a", 1, 1, [1]))
+        bucket.add(Record(b"b", 2, 1, [2]))
+    assert asked == ["s3://made-up/shared"]
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert copy_groups(docs).count() == drop_copies(docs).count() == 0
