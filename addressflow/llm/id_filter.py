@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from addressflow.session import stage
+
 # The most 64-bit words of a filter, and so the most rows that are broadcast.
 FILTER_WORDS = 1 << 20
 # Stands for a null id, which so sorts below every other.
@@ -31,13 +33,22 @@ def screened(rows: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def rows_with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each text whose ``doc_id``, which may be null, is in ``kept``."""
-    same_row = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id")
-    return (
-        docs.select(id_or_lowest(), F.struct("*").alias("row"))
-        .join(kept.select(id_or_lowest()).hint("merge"), "doc_id", "left_semi")
-        .withColumn("repeat", F.row_number().over(same_row))
-        .where("repeat = 1")
-        .select("row.*")
-    )
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each text whose ``doc_id``, which may be null, is ``kept``.
+
+    ``verdicts`` has a row for each of ``docs``. Only the ids that go or that repeat are joined.
+    They are staged, so Spark knows their true size: within its broadcast threshold no text is
+    shuffled, and beyond it the join is a merge.
+    """
+    ids = verdicts.groupBy(id_or_lowest()).agg(F.expr("any(kept) kept"), F.expr("count(*) n_rows"))
+    listed = stage(ids.where("NOT kept OR n_rows > 1").drop("n_rows"))
+    rows = docs.select(id_or_lowest(), F.struct("*").alias("row"))
+    remaining = rows.join(listed, "doc_id", "left_anti")
+    if not (repeated := listed.where("kept")).isEmpty():
+        # Keys other than the join's get a shuffle of their own, before which tasks drop repeats.
+        same_row = Window.partitionBy(F.xxhash64("doc_id"), F.xxhash64("row.text"))
+        numbered = rows.join(repeated, "doc_id", "left_semi").withColumn(
+            "repeat", F.row_number().over(same_row.orderBy("doc_id"))
+        )
+        remaining = remaining.union(numbered.where("repeat = 1").drop("repeat"))
+    return remaining.select("row.*")

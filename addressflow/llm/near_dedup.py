@@ -33,7 +33,7 @@ from addressflow.llm.batches import (
     whole_groups,
 )
 from addressflow.llm.chosen_paths import TOKENS, candidate_edges, minwise_tokens
-from addressflow.llm.id_filter import rows_with_ids, screened
+from addressflow.llm.id_filter import kept_rows, screened
 from addressflow.llm.shingles import shingle_sets
 from addressflow.operators.graph import connected_components
 from addressflow.operators.skew import spread_join
@@ -88,7 +88,7 @@ def drop_near_copies(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.9999
 ) -> DataFrame:
     """The rows of ``docs`` that ``near_copy_groups`` keeps, with all columns and no repeats."""
-    return rows_with_ids(docs, near_copy_groups(docs, threshold, width, recall).where("kept"))
+    return kept_rows(docs, near_copy_groups(docs, threshold, width, recall))
 
 
 def _sketch(texts: pa.Array, width: int) -> list:
