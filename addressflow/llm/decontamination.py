@@ -10,9 +10,9 @@ ones. Fingerprinting skips a window only if too little of its weight occurs in a
 length for it to be verified.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,7 @@ from addressflow.llm.batches import cuts, or_empty, per_row, share
 from addressflow.llm.characters import Alphabet
 from addressflow.llm.shingles import fold_windows
 from addressflow.llm.simhash import HammingIndex, window_fingerprints
+from addressflow.llm.windows import added_lengths, cover, shared_weights
 from addressflow.session import stage
 
 # At most so much benchmark text, plus one item, is broadcast for one scan of the documents.
@@ -87,7 +88,8 @@ def drop_contaminated(
     return docs
 
 
-class Shingles(NamedTuple):
+@dataclass
+class Shingles:
     """The weighted shingles of some texts, in order."""
 
     hashes: np.ndarray
@@ -99,12 +101,13 @@ class Shingles(NamedTuple):
         hashes, offsets = fold_windows(self.hashes, self.offsets, width, GOLDEN)
         return Shingles(mix(hashes), fold_windows(self.weights, self.offsets, width, 1)[0], offsets)
 
-    def multiset(self, start: int, length: int) -> Counter:
-        """The total weight of each shingle of a window."""
-        window, weights = slice(start, start + length), Counter()
-        for shingle, weight in zip(self.hashes[window].tolist(), self.weights[window].tolist()):
-            weights[shingle] += weight
-        return weights
+    def weight_of(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The total weight of each window."""
+        return self._weight_before[starts + lengths] - self._weight_before[starts]
+
+    @cached_property
+    def _weight_before(self) -> np.ndarray:
+        return offsets_of(self.weights)
 
 
 class SameLengthItems:
@@ -112,10 +115,10 @@ class SameLengthItems:
 
     def __init__(self, rows: np.ndarray, shingles: Shingles, width: int, matching: Matching):
         self.width, self.length = width, int(np.diff(shingles.offsets)[rows[0]])
-        self._rows, self._shingles, self._threshold = rows, shingles, matching.threshold
+        self._rows, self._threshold = rows, matching.threshold
         starts, lengths = shingles.offsets[rows], np.full(len(rows), self.length)
-        self.positions = ranges(starts, lengths).astype(np.int32)
-        self._lightest = shingles.weights[self.positions].reshape(len(rows), -1).sum(axis=1).min()
+        self.hashes = shingles.hashes[ranges(starts, lengths)].reshape(len(rows), -1)
+        self._weights = shingles.weight_of(starts, lengths)
         fingerprints = [
             window_fingerprints(shingles.hashes, shingles.weights, starts[some], lengths[some])
             for some in cuts(lengths, _SHINGLES_PER_SEARCH)
@@ -123,18 +126,42 @@ class SameLengthItems:
         self._index = HammingIndex(np.concatenate(fingerprints), matching.radius)
 
     def matches(self, texts: Shingles, hits: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
-        """Text, item, similarity and first word of each match; ``hits`` are the known shingles."""
+        """Text, item, similarity and first word of the best windows around the known ``hits``."""
         owners, starts, lengths = self._possible_windows(texts, hits)
-        for some in cuts(lengths + len(self._rows) // 16 + 64, _SHINGLES_PER_SEARCH):
+        for windows, entries in self._candidates(texts, starts, lengths):
+            similarity = self._similarities(texts, entries, starts[windows], lengths[windows])
+            pairs = entries * len(texts.offsets) + owners[windows]
+            best = np.lexsort((-similarity, pairs))[np.unique(pairs, return_index=True)[1]]
+            best = best[similarity[best] >= self._threshold]
+            found = owners[windows[best]]
+            first_words = starts[windows[best]] - texts.offsets[found]
+            yield from zip(found, self._rows[entries[best]], similarity[best], first_words)
+
+    def _candidates(
+        self, texts: Shingles, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Windows and the items within their radius, in portions of bounded size sorted by item."""
+        costs = added_lengths(starts, lengths) + len(self._rows) // 16 + 64
+        for some in cuts(costs, _SHINGLES_PER_SEARCH):
             prints = window_fingerprints(texts.hashes, texts.weights, starts[some], lengths[some])
             windows, entries = self._index.search(prints)
-            for window, row in zip(windows + some.start, self._rows[entries]):
-                ours = texts.multiset(starts[window], lengths[window])
-                theirs = self._shingles.multiset(self._shingles.offsets[row], self.length)
-                similarity = (ours & theirs).total() / (ours | theirs).total()
-                if similarity >= self._threshold:
-                    text = owners[window]
-                    yield text, row, similarity, starts[window] - texts.offsets[text]
+            by_item = np.argsort(entries, kind="stable")
+            windows, entries = windows[by_item] + some.start, entries[by_item]
+            apart = entries * len(texts.hashes) + starts[windows]
+            for portion in cuts(added_lengths(apart, lengths[windows]), _SHINGLES_PER_SEARCH):
+                yield windows[portion], entries[portion]
+
+    def _similarities(
+        self, texts: Shingles, entries: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        # Each item gets positions and keys of its own, so that all are verified in one pass.
+        covered, firsts = cover(entries * len(texts.hashes) + starts, lengths)
+        entry, position = np.divmod(covered, len(texts.hashes))
+        ours = texts.hashes[position] + entry.view(np.uint64) * GOLDEN
+        items = np.unique(entries)
+        theirs = np.sort(self.hashes[items] + items.view(np.uint64)[:, None] * GOLDEN, axis=None)
+        common = shared_weights(ours, texts.weights[position], firsts, lengths, theirs)
+        return common / (texts.weight_of(starts, lengths) + self._weights[entries] - common)
 
     def _possible_windows(self, texts: Shingles, hits: np.ndarray) -> tuple[np.ndarray, ...]:
         # Each window is made once, for its first hit.
@@ -146,10 +173,10 @@ class SameLengthItems:
         starts, first_hit = ranges(earliest, counts), np.repeat(np.arange(len(hits)), counts)
         ends = np.minimum(starts + self.length, closing[first_hit])
 
-        known_before, weight_before = offsets_of(texts.weights[hits]), offsets_of(texts.weights)
+        known_before = offsets_of(texts.weights[hits])
         known = known_before[np.searchsorted(hits, ends)] - known_before[first_hit]
-        unknown = weight_before[ends] - weight_before[starts] - known
-        possible = known / (np.maximum(known, self._lightest) + unknown) >= self._threshold
+        unknown = texts.weight_of(starts, ends - starts) - known
+        possible = known / (np.maximum(known, self._weights.min()) + unknown) >= self._threshold
         return owners[first_hit][possible], starts[possible], (ends - starts)[possible]
 
 
@@ -166,7 +193,7 @@ class BenchmarkIndex:
         for length in np.unique(n_words[n_words > 0]).tolist():
             width, rows = min(length, matching.width), np.flatnonzero(n_words == length)
             self._groups.append(SameLengthItems(rows, shingles[width], width, matching))
-            keys.append(np.unique(shingles[width].hashes[self._groups[-1].positions]))
+            keys.append(np.unique(self._groups[-1].hashes))
         groups = np.repeat(np.arange(-1, len(self._groups), dtype=np.int32), list(map(len, keys)))
         keys = np.concatenate(keys)
         order = np.argsort(keys)
@@ -183,10 +210,11 @@ class BenchmarkIndex:
             shingles = words.widened(width)
             maybe = np.flatnonzero(self._maybe_known[shingles.hashes >> self._shift])
             known, keys = find_sorted(self._keys, shingles.hashes[maybe])
-            hits, numbers = maybe[known], self._group_of_key[keys]
-            for number in np.unique(numbers):
+            by_group = np.argsort(self._group_of_key[keys], kind="stable")
+            numbers, firsts = np.unique(self._group_of_key[keys[by_group]], return_index=True)
+            for number, hits in zip(numbers, np.split(maybe[known[by_group]], firsts[1:])):
                 if (group := self._groups[number]).width == width:
-                    for text, row, *window in group.matches(shingles, hits[numbers == number]):
+                    for text, row, *window in group.matches(shingles, hits):
                         if row not in best[text] or window[0] > best[text][row][1]:
                             best[text][row] = (self._item_ids[row], *window)
         return [list(found.values()) for found in best]

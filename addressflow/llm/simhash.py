@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from addressflow.llm.arrays import find_sorted, ranges
+from addressflow.llm.arrays import find_sorted
+from addressflow.llm.windows import cover
 
 BLOCK_BITS = 13
 _SHIFTS = np.arange(0, 64, BLOCK_BITS, dtype=np.uint64)
@@ -13,13 +14,12 @@ def window_fingerprints(
 ) -> np.ndarray:
     """For each window of 64-bit ``features``, the bits that most of its weight votes for.
 
-    Votes are summed once along the covered positions, however much the windows overlap.
+    Windows come in ascending order, and votes are summed once along the positions they cover.
     """
-    covered = np.unique(ranges(starts, lengths))
+    covered, first = cover(starts, lengths)
     signs = 2 * np.unpackbits(features[covered].view(np.uint8)).view(np.int8).reshape(-1, 64) - 1
     votes = np.zeros((len(covered) + 1, 64), np.int64)
     np.cumsum(signs * weights[covered, None], axis=0, out=votes[1:])
-    first = np.searchsorted(covered, starts)
     return np.packbits(votes[first + lengths] > votes[first], axis=1).view(np.uint64).ravel()
 
 

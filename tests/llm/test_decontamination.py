@@ -4,10 +4,16 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from addressflow.llm import decontamination, queries
-from addressflow.llm.decontamination import Matching, drop_contaminated, find_contamination
+from addressflow.llm.decontamination import (
+    BenchmarkIndex,
+    Matching,
+    drop_contaminated,
+    find_contamination,
+)
 from addressflow.llm.simhash import HammingIndex
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import (
@@ -66,6 +72,24 @@ def test_matches_equal_those_of_every_window(spark, rng, monkeypatch, bytes_per_
         assert found[doc_id].n_items == len(expected)
 
 
+@pytest.mark.parametrize("portion", [150, 20_000])
+def test_items_that_repeat_themselves_and_resemble_each_other(rng, monkeypatch, portion):
+    monkeypatch.setattr(decontamination, "_SHINGLES_PER_SEARCH", portion)
+    items = [" ".join(rng.choices(["a", "bbb"], [6, 1], k=n)) for n in (12, 12, 12, 30, 30, 31)]
+    texts = [" ".join(rng.choices(["a", "bbb"], [6, 1], k=rng.randint(5, 150))) for _ in range(60)]
+    index = BenchmarkIndex(list(range(6)), pa.array(items), Matching(threshold=0.5, radius=64))
+    for text, found in zip(texts, index.matches(pa.array(texts))):
+        windows = [(number, *best_window(text, item)) for number, item in enumerate(items)]
+        assert sorted(found) == [window for window in windows if window[1] >= 0.5]
+
+
+def test_a_very_long_item(rng):
+    item = prose(rng, 20_000)
+    texts = pa.array([f"{prose(rng, 5_000, 'ol')} {item} {prose(rng, 5_000, 'ol')}", item[:9_000]])
+    index = BenchmarkIndex([7], pa.array([item]), Matching())
+    assert index.matches(texts) == [[(7, 1.0, 5_000)], []]
+
+
 @pytest.mark.parametrize("radius", [0, 4, 9, 19])
 def test_the_index_returns_every_fingerprint_within_the_radius(radius):
     random = np.random.default_rng(radius)
