@@ -38,11 +38,13 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
-    A key beyond the ``MAX_HOT_KEYS`` hottest has so small a share that it is not split.
+    A key beyond the ``MAX_HOT_KEYS`` hottest has so small a share that it is not split. Nor is any
+    key gauged if Spark will broadcast the lookup, as the rows then stay in their tasks.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread")
-    lanes = _lanes_per_key(rows if gauge is None else gauge, keys, ROWS_PER_LANE)
+    gauged = rows if gauge is None else gauge
+    lanes = None if _is_broadcast(lookup) else _lanes_per_key(gauged, keys, ROWS_PER_LANE)
     if lanes is None:
         return rows.join(lookup, list(keys), how)
     return _deal(rows, lanes).join(_copy(lookup, lanes), [*keys, "_lane"], how).drop("_lane")
@@ -106,6 +108,12 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
+def _is_broadcast(lookup: DataFrame) -> bool:
+    """The planner's own test of size, which costs no job."""
+    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _larger_than(rows: DataFrame, keys: Sequence[str], limit: float) -> DataFrame:
     return rows.groupBy(F.expr(f"{key_hash(keys)} AS _hash")).count().where(F.col("count") > limit)
 

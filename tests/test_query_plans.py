@@ -6,6 +6,7 @@ import pytest
 
 from addressflow.cleaning.steps import prepare_addresses
 from addressflow.geocoding import queries as geocoding
+from addressflow.operators.skew import spread_join
 from addressflow.reports import queries as reports
 from addressflow.sources.dataset import read_table
 
@@ -41,5 +42,12 @@ def test_responses_are_judged_with_one_parse_and_one_shuffle(spark, odd_dir, pla
     assert plan.count(") Exchange") == 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_rows_that_meet_a_small_lookup_are_neither_gauged_nor_shuffled(spark, plan_of, how):
+    unread = spark.range(10**10).selectExpr("if(id < 0, id, raise_error('read')) AS key")
+    plan = plan_of(spread_join(unread, spark.range(5).toDF("key"), ["key"], how))
+    assert "BroadcastHashJoin" in plan and ") Exchange" not in plan
+
+
 def test_the_clerks_queue_is_cut_before_its_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 100, Partial" in plan_of(reports.manual_review_queue(spark, odd_dir))
