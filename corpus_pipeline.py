@@ -13,7 +13,8 @@ from addressflow.llm.language import LanguageIdentifier
 from addressflow.llm.near_dedup import drop_near_copies
 from addressflow.llm.queries import TOKENIZER, read_corpus
 from addressflow.llm.tokenizer import TokenizerFile
-from addressflow.session import stage
+from addressflow.session import scratch_folder
+from addressflow.sources.folders import live_folders, write_snapshot
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder, and return the last one's result."""
-    docs = read_corpus(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder, and return the last one's result.
+
+    Each stage's result is kept under its name in ``work_dir``, by default a new part of the shared
+    folder. A stage that is complete there is not run again, so a job that was stopped goes on where
+    it was. Other input needs another ``work_dir``.
+    """
+    docs, work_dir = read_corpus(spark, sf_dir), work_dir or scratch_folder(spark)
+    for name, apply in STAGES:
+        path = f"{work_dir}/{name}"
+        folders = live_folders(spark, path) or [write_snapshot(apply(spark, docs, sf_dir), path)]
+        docs = spark.read.parquet(*folders)
     return docs

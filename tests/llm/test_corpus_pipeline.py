@@ -1,5 +1,7 @@
 """Each stage of the pipeline removes its own kind of document, and nothing else."""
 
+import pytest
+
 import corpus_pipeline
 from addressflow.session import stage
 from tests.helpers import frame, rows_of
@@ -36,6 +38,27 @@ def test_every_stage_takes_effect(spark, rng, tokenizer, tmp_path):
     assert rows_of(encoded, "doc_id", "n_tokens") == lengths
 
 
+def test_a_stopped_run_goes_on_at_its_first_incomplete_stage(spark, tmp_path, monkeypatch):
+    write_corpus(spark, tmp_path, [(n, "text") for n in range(6)], [])
+    applied = []
+
+    def run_filters(**conditions):
+        def keeping(name):
+            def apply(_spark, docs, _folder):
+                applied.append(name)
+                return docs.where(conditions[name])
+
+            return name, apply
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(keeping, conditions)))
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run_filters(first="doc_id > 0", second="doc_id < 5 OR raise_error('stopped')")
+    assert run_filters(first="doc_id > 0", second="doc_id < 5").count() == 4
+    assert applied == ["first", "second", "second"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
