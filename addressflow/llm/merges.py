@@ -14,13 +14,13 @@ SHORT_WORD = 48
 
 
 class MergeTable:
-    """The ranked merges of a byte-level vocabulary that marks the ends of words."""
+    """The ranked merges of a byte-level vocabulary, which may mark the ends of words."""
 
     def __init__(self, tokenizer: TokenizerFile):
         model = json.loads(tokenizer.definition)["model"]
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
         if model["type"] != "BPE" or any(map(model.get, options)) or not tokenizer.splits_words:
-            raise ValueError("the tokenizer must be plain BPE over lower-cased words")
+            raise ValueError("the tokenizer must be plain byte-level BPE that merges within words")
         ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         spelt = spell(bytes(range(256)))
         self._inner = np.array([ids[char] for char in spelt])

@@ -19,7 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from addressflow.llm.arrays import as_binary, bytes_of, offsets_of, ranges, run_sums
+from addressflow.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, ranges, run_sums
+from addressflow.llm.shingles import is_between, is_space
 
 Ids = tuple[np.ndarray, np.ndarray]
 
@@ -39,6 +40,8 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# The one step before the merges of a tokenizer that loses nothing: a word keeps the space before it.
+_LOSSLESS_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # A byte-level vocabulary spells a visible byte as itself, and the others from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
@@ -60,9 +63,11 @@ class TokenizerFile:
         added = parts["added_tokens"]
         self.added_ids = {token["content"].encode(): token["id"] for token in added}
         flags = ("single_word", "lstrip", "rstrip", "normalized")
+        normalizer, splitter = parts["normalizer"] or {}, parts["pre_tokenizer"] or {}
+        self._lossless = not normalizer and _LOSSLESS_SPLITTER.items() <= splitter.items()
+        steps = normalizer.get("normalizers"), splitter.get("pretokenizers")
         self.splits_words = (
-            (parts["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-            and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+            (self._lossless or steps == (_WORD_NORMALIZERS, _WORD_SPLITTERS))
             and not any(token[flag] for token in added for flag in flags)
             and all(re.fullmatch(r"[<\[]\S*[A-Za-z]\S*", token["content"]) for token in added)
         )
@@ -103,16 +108,17 @@ class TokenizerFile:
     def _split(self, texts: pa.Array) -> tuple[pa.Array, Ids, Ids]:
         """Distinct words, the words of each distinct chunk, and the chunks of each text.
 
-        A chunk lies between white space, and a word is what merges stay within. Most chunks are
-        Latin-1 letters and then punctuation; the library normalises and splits all others.
+        A chunk ends at white space, and a word is what merges stay within. Most chunks are Latin-1
+        letters and then punctuation, after one space at most; the library splits all others.
         """
-        chunked = pc.ascii_split_whitespace(texts)
+        chunked = _cut_before_spaces(texts) if self._lossless else pc.ascii_split_whitespace(texts)
         coded = chunked.flatten().dictionary_encode()
         chunks = coded.dictionary
         stems = pc.ascii_rtrim(chunks, string.punctuation)
         data, offsets = bytes_of(chunks)
         stem_bytes = pc.binary_length(stems).to_numpy()
-        plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False) | (stem_bytes == 0)
+        letters = pc.replace_substring_regex(stems, "^ (.)", r"\1") if self._lossless else stems
+        plain = pc.utf8_is_alpha(letters).to_numpy(zero_copy_only=False) | (stem_bytes == 0)
         plain &= run_sums(data > _LAST_LEAD_OF_LATIN_1, offsets, np.int32) == 0
         with_stem = np.flatnonzero(plain & (stem_bytes > 0))
         with_tail = np.flatnonzero(plain & (stem_bytes < np.diff(offsets)))
@@ -121,9 +127,10 @@ class TokenizerFile:
         tail_starts = offsets[with_tail] + stem_bytes[with_tail]
         tail_bytes = offsets[with_tail + 1] - tail_starts
         split = [self._words_of(chunk) for chunk in chunks.take(other).to_pylist()]
+        stems = stems.take(with_stem)
         words = pa.concat_arrays(
             [
-                pc.utf8_lower(stems.take(with_stem)).cast(pa.binary()),
+                (stems if self._lossless else pc.utf8_lower(stems)).cast(pa.binary()),
                 as_binary(data[ranges(tail_starts, tail_bytes)], offsets_of(tail_bytes)),
                 pa.array(list(chain.from_iterable(split)), pa.binary()),
             ]
@@ -143,7 +150,7 @@ class TokenizerFile:
             if position % 2:
                 words.append(part.encode())
             else:
-                normal = self.library.normalizer.normalize_str(part)
+                normal = part if self._lossless else self.library.normalizer.normalize_str(part)
                 for spelt, _ in self.library.pre_tokenizer.pre_tokenize_str(normal):
                     words.append(spelt.translate(_UNSPELLING).encode("latin-1"))
         return words
@@ -184,6 +191,16 @@ class LibraryEncoder:
         return _unpack([known.get(w) or encode(w) for w in words.to_numpy(zero_copy_only=False)])
 
 
+def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text in pieces, cut where white space follows a character that surely is none."""
+    data, offsets = bytes_of(texts)
+    ends_visible = is_between(data, "!", "~")
+    # These bytes open the two-byte characters from U+00C0 on, among which is no white space.
+    ends_visible[1:] |= is_between(data[:-1], "\xc3", "\xdf")
+    borders = np.union1d(np.flatnonzero(ends_visible[:-1] & is_space(data[1:])) + 1, offsets)
+    return as_lists(as_binary(data, borders).cast(pa.string()), np.searchsorted(borders, offsets))
+
+
 def _pack(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 

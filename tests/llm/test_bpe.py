@@ -1,6 +1,7 @@
 """Byte-pair encoding and decoding against the ``tokenizers`` library."""
 
 import hashlib
+import json
 from itertools import pairwise, product
 
 import numpy as np
@@ -24,6 +25,16 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
+LOSSLESS = "byte_bpe_50k.json"
+SPACED_TEXTS = st.lists(
+    st.sampled_from([*"   \n\t\x1c\x85\xa0\u2003\u3000aàÅж漢1!", "'s", "<|endoftext|>"]), max_size=12
+).map("".join)
+
+
+@pytest.fixture(scope="module", params=[queries.TOKENIZER, LOSSLESS])
+def any_tokenizer(request):
+    return TokenizerFile.read(request.param)
+
 
 def by_library(tokenizer, text):
     ids = tokenizer.library.encode(text or "", add_special_tokens=False).ids
@@ -59,11 +70,11 @@ def test_ids_do_not_depend_on_the_lexicon(spark, rng, tokenizer, n_words):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text() | st.text("aÉ's. \n1<|>ß́ "), max_size=4))
-def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, texts):
-    ids, offsets = LibraryEncoder(tokenizer).encode(pa.array(texts, pa.string()))
+@given(texts=st.lists(SPACED_TEXTS | st.text() | st.text("aÉ's. \n1<|>ß́ "), max_size=4))
+def test_encoding_by_word_equals_encoding_whole_texts(any_tokenizer, texts):
+    ids, offsets = LibraryEncoder(any_tokenizer).encode(pa.array(texts, pa.string()))
     ours = [ids[start:end].tobytes() for start, end in pairwise(offsets)]
-    assert ours == [by_library(tokenizer, text)[1] for text in texts]
+    assert ours == [by_library(any_tokenizer, text)[1] for text in texts]
 
 
 def test_the_lexicon_knows_its_words_and_no_others(tmp_path, rng):
@@ -95,6 +106,19 @@ def test_repeated_rows_nulls_clashing_columns_and_no_rows(spark, tokenizer):
     assert rows_of(codec.round_trip(docs.limit(0))) == []
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="lower-cased words"):
-        BpeCodec(spark, TokenizerFile.read("byte_bpe_50k.json"), [])
+def test_a_tokenizer_that_keeps_white_space_gives_every_text_back(spark, rng):
+    lossless = TokenizerFile.read(LOSSLESS)
+    texts = [*ODD_TEXTS, prose(rng, 40_000, "ol"), prose(rng, 300, "zh"), "  if x:\n\t  Go  on \n"]
+    docs = documents(spark, texts)
+    coded = rows_of(BpeCodec.fit(docs, lossless, 500).round_trip(docs))
+    assert coded == [(doc_id, *by_library(lossless, text)) for doc_id, text in enumerate(texts)]
+    assert [decoded for *_, decoded in coded] == [text or "" for text in texts]
+
+
+def test_a_tokenizer_with_other_steps_is_refused_and_left_to_the_library(spark):
+    parts = json.loads(TokenizerFile.read(LOSSLESS).definition)
+    other = TokenizerFile(json.dumps(parts | {"normalizer": {"type": "NFKC"}}))
+    with pytest.raises(ValueError, match="merges within words"):
+        BpeCodec(spark, other, [])
+    ids, _ = LibraryEncoder(other).encode(pa.array(ODD_TEXTS[1:]))
+    assert ids.tobytes() == b"".join(by_library(other, text)[1] for text in ODD_TEXTS)
