@@ -37,6 +37,8 @@ _PENALTY = 1.0
 # Training lines inherit their document's label. They are strung into chains of this length across
 # documents, so that the field also sees how good and bad stretches meet.
 _CHAIN_LINES = 48
+# So many neighbouring lines of a document are sampled together.
+_STRETCH_LINES = 16
 _BYTE_CLASSES = (
     string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)),
     string.ascii_uppercase.encode(),
@@ -57,22 +59,26 @@ def fit_quality_model(
 ) -> RandomField:
     """Learn from the ``text`` of documents whose ``labels.quality`` is 0 or 1.
 
-    The sample is the ``max_documents`` ids of smallest hash, and of their lines the first
-    ``max_lines``. An id with both labels counts as bad. Without labels, all text scores 0.5.
+    The sample is the ``max_documents`` ids of smallest hash, and ``max_lines`` of their lines. The
+    documents take turns to give a stretch of lines, each starting at a random one, so that long
+    ones cannot fill the sample. An id with both labels counts as bad. Without labels, all text
+    scores 0.5.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
     chosen = smallest_hashes(known, "doc_id", max_documents)
     lines = per_row(_packed_lines, F.col("text"), "lines ARRAY<BINARY>")["lines"]
+    turn = f"pmod(pos div {_STRETCH_LINES} + hash(rank), ceil(n_lines / {_STRETCH_LINES}))"
     sample = (
         docs.select("doc_id", or_empty("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64("doc_id").alias("rank"), "label", F.posexplode(lines))
-        .orderBy("rank", "pos")
+        .select(F.xxhash64("doc_id").alias("rank"), "label", lines.alias("lines"))
+        .selectExpr("rank", "label", "size(lines) AS n_lines", "posexplode(lines)")
+        .orderBy(F.expr(turn), "rank", "pos")
         .limit(max_lines)
         .toArrow()
     )
     own = bytes_of(sample["col"].combine_chunks())[0].view(np.float32).reshape(-1, _N_FEATURES)
-    offsets = np.append(np.flatnonzero(sample["pos"].to_numpy() == 0), len(own))
+    offsets = np.append(np.flatnonzero(sample["pos"].to_numpy() % _STRETCH_LINES == 0), len(own))
     chains = _chains(np.append(np.arange(0, len(own), _CHAIN_LINES), len(own)))
     states = sample["label"].to_numpy().astype(int)
     return fit_field(chains, _with_neighbours(own, offsets), states, 2, _PENALTY)

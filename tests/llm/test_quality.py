@@ -60,6 +60,14 @@ def test_odd_and_very_long_texts(spark, rng, model):
     assert scores(spark, model, [None]) == [0] and scores(spark, model, []) == []
 
 
+def test_long_documents_do_not_crowd_others_out_of_the_sample(spark, rng):
+    texts = [junk(rng, 20_000) if number else prose(rng, 1_500) for number in range(8)]
+    labels = frame(spark, LABELS, [(number, int(number == 0)) for number in range(8)])
+    model = fit_quality_model(documents(spark, texts), labels, max_lines=400)
+    good, bad = scores(spark, model, [prose(rng, 300), junk(rng, 300)])
+    assert good > 0.9 and bad < 0.1
+
+
 def test_without_labels_nothing_is_known(spark):
     docs = frame(spark, DOCUMENTS, [(None, "Some words.")] * 2)
     model = fit_quality_model(docs, frame(spark, LABELS, []))
