@@ -15,6 +15,7 @@ from addressflow.session import materialize
 UNIT = f"(?<![^ ])(FLAT|APT|UNIT|SUITE) ({HOUSE_NUMBER})(?![^ ])"
 PO_BOX = "(?<![^ ])P ?O BOX ([0-9]+)(?![^ ])"
 MAX_POSTCODE_WORDS = 2
+IS_ONE_LINE = "address_line IS NOT NULL AND coalesce(postcode, city, country) IS NULL"
 
 
 def extract_units(cleaned: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def split_one_line_addresses(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """
     lines = materialize(
         clean_addresses(distinct_records(raw))
-        .where("address_line IS NOT NULL AND coalesce(postcode, city, country) IS NULL")
+        .where(IS_ONE_LINE)
         .selectExpr("source_id", "split(address_line, ' ') AS words")
     )
     endings = materialize(

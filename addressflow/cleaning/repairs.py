@@ -7,6 +7,11 @@ from addressflow.cleaning.steps import clean_addresses
 from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
 
+_AREA = ["country", "postcode"]
+_SITE = "struct(country, city, street, house_no)"
+# Cleaning takes the spaces out of whatever stands in the postcode field.
+_SQUEEZED_CITY = "replace(city, ' ', '')"
+
 
 def repair_postcodes(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The addresses whose postcode is not one that the gazetteer lists for their house.
@@ -14,22 +19,13 @@ def repair_postcodes(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     An address without a house number is checked against its whole street. With a single option,
     ``new_postcode`` is proposed; with several, the verdict is ``ambiguous``.
     """
-    whole_street = "struct(country, city, street, string(NULL) AS house_no)"
-    one_house = "struct(country, city, street, house_no)"
-    options = materialize(
-        gazetteer.dropna(subset=["country", "city", "street", "postcode"])
-        .selectExpr(f"explode(array({whole_street}, {one_house})) AS site", "postcode")
-        .distinct()
-    )
-    summary = options.groupBy("site").agg(
-        F.expr("count(*) AS n_options"), F.expr("min(postcode) AS listed")
-    )
+    options = materialize(_postcode_options(gazetteer))
     unlisted = materialize(
-        addresses.selectExpr("address_key", f"{one_house} AS site", "postcode").join(
+        addresses.selectExpr("address_key", f"{_SITE} AS site", "postcode").join(
             options, ["site", "postcode"], "left_anti"
         )
     )
-    return spread_join(unlisted, summary, ["site"]).selectExpr(
+    return spread_join(unlisted, _per_site(options), ["site"]).selectExpr(
         "address_key",
         "postcode",
         "if(n_options = 1, listed, NULL) AS new_postcode",
@@ -47,24 +43,11 @@ def repair_cities(raw: DataFrame, gazetteer: DataFrame, max_distance: int = 2) -
     ``expected_city`` is the postcode's commonest. A missing city is ``filled``, one within
     ``max_distance`` edits is ``respelt``, and any other is a ``conflict``.
     """
-    return repair_cities_in(raw, postal_areas(gazetteer), max_distance)
-
-
-def postal_areas(gazetteer: DataFrame) -> DataFrame:
-    """The ``count`` of known places per country, postcode and city: all that most repairs need."""
-    return gazetteer.groupBy("country", "postcode", "city").count()
-
-
-def repair_cities_in(raw: DataFrame, areas: DataFrame, max_distance: int = 2) -> DataFrame:
-    """``repair_cities``, given the gazetteer's ``postal_areas``."""
-    area, listed = ["country", "postcode"], areas.dropna()
-    expected = listed.groupBy(*area).agg(
-        F.expr("min_by(city, struct(-count, city)) AS expected_city")
-    )
-    records = clean_addresses(raw.select("source_id", *area, "city").distinct())
-    records = materialize(records.dropna(subset=area))
-    unlisted = spread_join(records, listed, [*area, "city"], "left_anti")
-    return spread_join(unlisted, expected, area, gauge=records).selectExpr(
+    listed = postal_areas(gazetteer).dropna()
+    records = clean_addresses(raw.select("source_id", *_AREA, "city").distinct())
+    records = materialize(records.dropna(subset=_AREA))
+    unlisted = spread_join(records, listed, [*_AREA, "city"], "left_anti")
+    return spread_join(unlisted, _expected_cities(listed), _AREA, gauge=records).selectExpr(
         "source_id",
         "city",
         "expected_city",
@@ -80,15 +63,68 @@ def repair_swapped_fields(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     They are those whose two values the gazetteer lists together, but the other way around.
     """
-    fields = ["country", "postcode", "city"]
-    # Cleaning takes the spaces out of whatever stands in the postcode field.
-    squeezed_city = "replace(city, ' ', '')"
-    listed = gazetteer.groupBy(
-        "country", "postcode", F.expr(f"{squeezed_city} AS city_letters")
-    ).agg(F.expr("min(city) AS city"))
-    records = clean_addresses(raw.select("source_id", *fields).distinct()).dropna()
-    crossed = records.where(f"postcode <> {squeezed_city}").selectExpr(
-        "source_id", "country", f"{squeezed_city} AS postcode", "postcode AS city_letters"
+    records = clean_addresses(raw.select("source_id", *_AREA, "city").distinct()).dropna()
+    swapped = with_swap_fix(materialize(records), gazetteer).where("swap_fix IS NOT NULL")
+    return swapped.select("source_id", "swap_fix.*")
+
+
+def postal_areas(gazetteer: DataFrame) -> DataFrame:
+    """The ``count`` of known places per country, postcode and city: all that most repairs need."""
+    return gazetteer.groupBy(*_AREA, "city").count()
+
+
+def with_swap_fix(cleaned: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add ``swap_fix``: the postcode and city that ``repair_swapped_fields`` gives, or null."""
+    fixes = (
+        areas.where(f"postcode <> {_SQUEEZED_CITY}")
+        .groupBy(*_AREA, F.expr(f"{_SQUEEZED_CITY} AS city_letters"))
+        .agg(F.expr("struct(postcode, min(city) AS city) AS swap_fix"))
+        .selectExpr("country", "city_letters AS postcode", "postcode AS city_letters", "swap_fix")
+    )
+    records = cleaned.withColumn("city_letters", F.expr(_SQUEEZED_CITY))
+    return spread_join(records, fixes, [*_AREA, "city_letters"], "left").drop("city_letters")
+
+
+def with_area_fixes(standardized: DataFrame, gazetteer: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add a ``postcode_fix`` where only one is possible, or else a ``city_fix`` by the postcode.
+
+    A postcode that the street does have is right, and the gazetteer merely lacks the house. A
+    repaired postcode is one of the record's city, so no record needs both fixes.
+    """
+    stretch = [*_AREA, "city", "street"]
+    certain = _per_site(_postcode_options(gazetteer)).where("n_options = 1")
+    lookups = (
+        (gazetteer.selectExpr(*stretch, "true AS on_street").distinct(), stretch),
+        (certain.select("site", "listed"), ["site"]),
+        (areas.selectExpr(*_AREA, "city", "true AS in_area"), [*_AREA, "city"]),
+        (_expected_cities(areas.dropna()), _AREA),
+    )
+    found = records = standardized.withColumn("site", F.expr(_SITE))
+    for lookup, keys in lookups:
+        found = spread_join(found, lookup, keys, "left", gauge=records)
+    wrong_postcode = "on_street IS NULL AND listed IS NOT NULL"
+    wrong_city = f"NOT ({wrong_postcode}) AND in_area IS NULL AND expected_city IS NOT NULL"
+    return found.selectExpr(
+        *standardized.columns,
+        f"if({wrong_postcode}, struct(listed AS postcode), NULL) AS postcode_fix",
+        f"if({wrong_city}, struct(expected_city AS city), NULL) AS city_fix",
     )
-    swapped = spread_join(materialize(crossed), listed, ["country", "postcode", "city_letters"])
-    return swapped.select("source_id", "postcode", "city")
+
+
+def _postcode_options(gazetteer: DataFrame) -> DataFrame:
+    whole_street = "struct(country, city, street, string(NULL) AS house_no)"
+    return (
+        gazetteer.dropna(subset=["country", "city", "street", "postcode"])
+        .selectExpr(f"explode(array({whole_street}, {_SITE})) AS site", "postcode")
+        .distinct()
+    )
+
+
+def _per_site(options: DataFrame) -> DataFrame:
+    return options.groupBy("site").agg(
+        F.expr("count(*) AS n_options"), F.expr("min(postcode) AS listed")
+    )
+
+
+def _expected_cities(areas: DataFrame) -> DataFrame:
+    return areas.groupBy(*_AREA).agg(F.expr("min_by(city, struct(-count, city)) AS expected_city"))

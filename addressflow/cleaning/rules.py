@@ -20,22 +20,26 @@ def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     A street rule replaces a word in any position and a country rule the whole value. Replacements
     are not replaced again. ``addresses`` is read several times.
     """
-    parts = addresses.selectExpr(
-        "address_key", "posexplode(array_prepend(split(street, ' '), country)) AS (part, spelling)"
+    changed = with_rule_fix(addresses, rules, "address_key").where("rule_fix IS NOT NULL")
+    fixed = changed.withColumns({name: F.col(f"rule_fix.{name}") for name in ("street", "country")})
+    keys = F.expr("address_key AS old_key"), address_key().alias("new_key")
+    return fixed.select(*keys, *ADDRESS_FIELDS)
+
+
+def with_rule_fix(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Add ``rule_fix``: the new street and country if ``rules`` change any. ``key`` is unique."""
+    parts = rows.selectExpr(
+        key, "posexplode(array_prepend(split(street, ' '), country)) AS (part, spelling)"
     ).withColumn("applies_to", F.expr("if(part = 0, 'country', 'street')"))
     replacements = (
         spread_join(parts, rules, ["applies_to", "spelling"])
-        .groupBy("address_key")
+        .groupBy(key)
         .agg(F.expr("map_from_entries(collect_list(struct(part, replacement))) AS replaced"))
     )
     words = "transform(split(street, ' '), (word, i) -> coalesce(replaced[i + 1], word))"
-    return (
-        addresses.join(replacements, "address_key")
-        .withColumn("street", F.expr(f"array_join({words}, ' ')"))
-        .withColumn("country", F.expr("coalesce(replaced[0], country)"))
-        .select(F.expr("address_key AS old_key"), address_key().alias("new_key"), *ADDRESS_FIELDS)
-        .where("old_key <> new_key")
-    )
+    new = f"struct(array_join({words}, ' ') AS street, coalesce(replaced[0], country) AS country)"
+    fix = f"if(replaced IS NULL, NULL, nullif({new}, struct(street, country))) AS rule_fix"
+    return rows.join(replacements, key, "left").selectExpr(*rows.columns, fix)
 
 
 def mine_abbreviations(addresses: DataFrame, gazetteer: DataFrame, rules: DataFrame) -> DataFrame:

@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import IS_VALID, distinct_records
-from addressflow.cleaning.lines import extract_units, split_one_line_addresses
-from addressflow.cleaning.repairs import (
-    postal_areas,
-    repair_cities_in,
-    repair_postcodes,
-    repair_swapped_fields,
-)
-from addressflow.cleaning.rules import apply_rules
+from addressflow.cleaning.lines import IS_ONE_LINE, extract_units, split_one_line_addresses
+from addressflow.cleaning.repairs import postal_areas, with_area_fixes, with_swap_fix
+from addressflow.cleaning.rules import with_rule_fix
 from addressflow.cleaning.steps import (
     key_addresses,
     prepare_addresses,
@@ -58,14 +53,14 @@ def repair_unaccepted(
 def repair_records(prepared: DataFrame, gazetteer: DataFrame, rules: DataFrame) -> DataFrame:
     """Repair prepared records, and validate and key them again; ``repairs`` lists what was done.
 
-    The repairs come one after another, since each may let the next recognise the address.
+    The repairs come one after another, since each may let the next recognise the address. They are
+    lookups by the record's own fields, so a small lookup table costs no shuffle of the records.
     """
     records, areas = materialize(_without_units(prepared)), stage(postal_areas(gazetteer))
-    records = _patch(records, "one_line", _one_line_fixes(records, areas))
-    records = _patch(records, "rule", _rule_fixes(records, rules))
-    records = _patch(records, "swap", repair_swapped_fields(records, areas))
-    records = _patch(records, "postcode", _postcode_fixes(records, gazetteer))
-    records = _patch(records, "city", _city_fixes(records, areas))
+    records = _with_lines_split(records, areas)
+    records = materialize(_patch(with_rule_fix(records, rules, "source_id"), "rule"))
+    records = materialize(_patch(with_swap_fix(records, areas), "swap"))
+    records = _patch(_patch(with_area_fixes(records, gazetteer, areas), "postcode"), "city")
     listed = records.withColumn("repairs", F.expr("nullif(ltrim(repairs), '')"))
     return key_addresses(validate_addresses(listed))
 
@@ -84,36 +79,19 @@ def _without_units(records: DataFrame) -> DataFrame:
     return standardize_addresses(extract_units(records)).selectExpr(*records.columns, repairs)
 
 
-def _one_line_fixes(records: DataFrame, areas: DataFrame) -> DataFrame:
-    return split_one_line_addresses(records, areas).where("city IS NOT NULL")
-
-
-def _rule_fixes(records: DataFrame, rules: DataFrame) -> DataFrame:
-    changed = apply_rules(_keyed_by_id(records), rules)
-    return changed.selectExpr("bigint(old_key) AS source_id", "street", "country")
-
-
-def _postcode_fixes(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    # A postcode that the street does have is right, and the gazetteer merely lacks the house.
-    stretches = gazetteer.select("country", "city", "street", "postcode").distinct()
-    doubtful = _keyed_by_id(spread_join(records, stretches, stretches.columns, "left_anti"))
-    certain = repair_postcodes(doubtful, gazetteer).where("new_postcode IS NOT NULL")
-    return certain.selectExpr("bigint(address_key) AS source_id", "new_postcode AS postcode")
-
-
-def _city_fixes(records: DataFrame, areas: DataFrame) -> DataFrame:
-    return repair_cities_in(records, areas).selectExpr("source_id", "expected_city AS city")
-
-
-def _keyed_by_id(records: DataFrame) -> DataFrame:
-    """Records for a repair that takes addresses. Rejected ones have no key, so ids stand in."""
-    return records.withColumn("address_key", F.col("source_id").cast("string"))
+def _with_lines_split(records: DataFrame, areas: DataFrame) -> DataFrame:
+    """Only the records that were typed into one line are shuffled."""
+    lines = records.where(IS_ONE_LINE)
+    parts = split_one_line_addresses(lines, areas).where("city IS NOT NULL")
+    fixes = parts.select("source_id", F.struct(*ADDRESS_FIELDS).alias("one_line_fix"))
+    split = materialize(_patch(lines.join(fixes, "source_id", "left"), "one_line"))
+    return records.where(f"NOT ({IS_ONE_LINE})").unionByName(split)
 
 
-def _patch(records: DataFrame, repair: str, fixes: DataFrame) -> DataFrame:
-    """Overwrite the records that ``fixes`` names with its other columns, and note the repair."""
-    values = {name: f"fix.{name}" for name in fixes.columns}
+def _patch(records: DataFrame, repair: str) -> DataFrame:
+    """Where ``<repair>_fix`` is not null, overwrite the fields that it has, and note the repair."""
+    fix = f"{repair}_fix"
+    values = {name: f"{fix}.{name}" for name in records.schema[fix].dataType.names}
     values["repairs"] = f"concat(repairs, ' {repair}')"
-    joined = records.join(fixes.selectExpr("source_id", "struct(*) AS fix"), "source_id", "left")
-    patched = {name: F.expr(f"if(fix IS NULL, {name}, {value})") for name, value in values.items()}
-    return materialize(joined.withColumns(patched).drop("fix"))
+    patched = {name: F.expr(f"if({fix} IS NULL, {name}, {new})") for name, new in values.items()}
+    return records.withColumns(patched).drop(fix)
