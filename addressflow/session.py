@@ -15,11 +15,21 @@ _TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
 }
+_LOCAL_TUNING = {
+    "spark.buffer.pageSize": "2m",
+    # Otherwise every stream has a class loader of its own, and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A local rename is atomic as it is; the default manager starts several processes for each.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _LOCAL_JVM_OPTIONS = (
     # Short tasks run fastest when they keep reusing a small area of memory.
     "-XX:+UseParallelGC -Xmn512m",
     # A long session compiles the generated code of thousands of plans.
-    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:ReservedCodeCacheSize=1g -XX:MetaspaceSize=512m",
     # Without its native library, Hadoop starts a process for each local file that it writes.
     "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
 )
@@ -36,10 +46,10 @@ def local_session(app_name: str, cores: int, memory: str = "8g") -> SparkSession
     return build_session(
         app_name,
         {
+            **_LOCAL_TUNING,
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
-            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
