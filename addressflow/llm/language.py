@@ -22,6 +22,8 @@ from addressflow.llm.arrays import mix, offsets_of, ranges, run_sums
 from addressflow.llm.batches import or_empty, per_row, share, sum_by_key, text_slices
 from addressflow.llm.characters import Alphabet
 from addressflow.llm.selection import most_frequent
+from addressflow.operators.skew import spread_join
+from addressflow.session import stage
 
 UNDETERMINED = "und"
 MAX_NGRAMS = 2_000_000
@@ -100,15 +102,16 @@ class LanguageIdentifier:
 
         By Cantelli's inequality, at most the share ``false_rejections`` of a language's documents
         is rejected, whatever their distribution. A language with under ten documents in the
-        calibration fold rejects nothing. The models hold at most ``max_ngrams`` four-grams, the
-        most frequent, which bounds what is broadcast.
+        calibration fold rejects nothing. The models hold at most ``max_ngrams`` four-grams, which
+        bounds what is broadcast. They are those with the largest share of their own language, so
+        that a small language keeps its model however large the others grow.
         """
         labelled = docs.where("lang IS NOT NULL").select(
             F.col("lang").cast("string"),
             or_empty("text"),
             (F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS)) == 0).alias("in_fold"),
         )
-        counts = most_frequent(ngram_counts(labelled), max_ngrams).toArrow()
+        counts = _most_typical(stage(ngram_counts(labelled)), max_ngrams).toArrow()
         blind = LanguageIdentifier(docs.sparkSession, _languages(counts, "count_outside_fold"))
         spreads = blind._spreads(labelled.where("in_fold"))
         deviations = math.sqrt(1 / false_rejections - 1)
@@ -189,6 +192,14 @@ def four_grams(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return windows[ranges(offsets[:-1] + (_ORDER - 1) * np.arange(len(lengths)), lengths)], offsets
 
 
+def _most_typical(counts: DataFrame, n: int) -> DataFrame:
+    if counts.count() <= n:
+        return counts
+    totals = stage(counts.groupBy("lang").agg(F.expr("sum(count) AS total")))
+    shares = spread_join(counts, totals, ["lang"]).withColumn("share", F.expr("count / total"))
+    return most_frequent(shares, n, by="share").select(*counts.columns)
+
+
 def _context(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & (1 << _BITS * (order - 1)) - 1
 

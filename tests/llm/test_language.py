@@ -91,3 +91,12 @@ def test_texts_without_letters_are_undetermined(spark, identifier):
 def test_without_training_data_only_texts_without_letters_go(spark):
     docs = documents(spark, ["words", "123"])
     assert rows_of(LanguageIdentifier.fit(docs).drop_rejected(docs), "text") == [("words",)]
+
+
+def test_a_large_language_does_not_crowd_a_small_one_out_of_the_models(spark, rng):
+    rows = [(n, prose(rng, 3_000, "ka"), "ka") for n in range(60)]
+    rows += [(n, prose(rng, 60, "zh"), "zh") for n in range(60, 63)]
+    identifier = LanguageIdentifier.fit(frame(spark, DOCUMENTS, rows), max_ngrams=300)
+    assert [language.name for language in identifier.languages] == ["ka", "zh"]
+    found = identified(spark, identifier, [prose(rng, 80, "ka"), prose(rng, 80, "zh")])
+    assert [row.lang for row in found] == ["ka", "zh"]
