@@ -107,20 +107,19 @@ class SecretScanner:
         """Learn in one scan of ``text`` what is ordinary, and what the rules label as credentials.
 
         ``credentials`` may give further ones, as a column ``secret``. Formats are inferred from the
-        ``max_examples`` distinct credentials of smallest hash that have at most 256 characters.
+        ``max_examples`` distinct credentials of smallest hash that have at most 256 characters, for
+        the given and the found ones apart, so that a large corpus cannot drown the given ones.
         Without any, only the rules apply.
         """
         texts = docs.select(or_empty("text"))
         seen = texts.mapInArrow(_gather_evidence, "secret STRING, pair INT, n BIGINT")
         seen = stage(seen.groupBy("secret", "pair").agg(F.sum("n").alias("n")))
         pairs, counts = seen.where("pair IS NOT NULL").select("pair", "n").toArrow().columns
-        secrets = seen.select("secret")
-        if credentials is not None:
-            secrets = secrets.union(credentials.select("secret")).distinct()
-        usable = secrets.where(F.length("secret").between(_SHORTEST_TOKEN, _LONGEST_EXAMPLE))
-        examples = smallest_hashes(usable, "secret", max_examples).toArrow()["secret"]
         pair_counts = np.bincount(pairs.to_numpy(), counts.to_numpy(), _N_CODES**2)
-        return SecretScanner(infer_formats(examples.to_pylist()), pair_counts)
+        formats = infer_formats(_examples(seen, max_examples))
+        if credentials is not None:
+            formats += infer_formats(_examples(credentials[["secret"]].distinct(), max_examples))
+        return SecretScanner(formats, pair_counts)
 
     def spans(self, column: str = "text") -> Column:
         """Each text's secrets as ``(kind, start, end)``, in code points with the end excluded.
@@ -156,6 +155,11 @@ class SecretScanner:
         return [sorted(row, key=lambda span: (span[1], _KINDS.index(span[0]))) for row in spans]
 
 
+def _examples(secrets: DataFrame, n: int) -> list[str]:
+    usable = secrets.where(F.length("secret").between(_SHORTEST_TOKEN, _LONGEST_EXAMPLE))
+    return smallest_hashes(usable.select("secret"), "secret", n).toArrow()["secret"].to_pylist()
+
+
 def _rule_matches(texts: pa.Array, kinds: Iterable[str]) -> Iterator[tuple[int, str, re.Match]]:
     for kind in kinds:
         pattern, least = RULES[kind]

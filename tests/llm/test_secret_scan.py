@@ -93,6 +93,14 @@ def test_formats_find_unseen_credentials_that_have_no_name(spark, rng):
     assert spans_of(spark, scanner, ordinary) == [[], []]
 
 
+def test_many_found_credentials_do_not_drown_the_given_ones(spark, rng):
+    docs = documents(spark, [f"{prose(rng, 9)} token={made_up_key(rng)}" for _ in range(20_000)])
+    given = frame(spark, "secret STRING", [(made_up_serial(rng),) for _ in range(100)])
+    scanner = SecretScanner.fit(docs, given, max_examples=100)
+    found = spans_of(spark, scanner, [made_up_serial(rng) for _ in range(50)])
+    assert found.count([("format", 0, 31)]) >= 47
+
+
 def test_compatible_states_merge_into_the_generating_automaton(rng):
     samples = ["ab" * int(rng.expovariate(0.7)) + "c" for _ in range(2_000)]
     automaton = Automaton(samples)
