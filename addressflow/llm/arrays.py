@@ -58,11 +58,18 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.repeat(np.arange(len(wanted)), counts), ranges(first, counts)
 
 
-def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def n_seen_before(numbers: np.ndarray) -> np.ndarray:
+    """For things numbered from 0 as they first appear: how many had appeared before each place."""
+    return np.concatenate([[0], np.maximum.accumulate(numbers) + 1])[:-1]
+
+
+def bytes_of(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Arrow strings or binaries without nulls as a ragged array of bytes, which is not copied."""
     if len(strings) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     strings = strings.cast(pa.large_binary())
+    if isinstance(strings, pa.ChunkedArray):
+        strings = strings.combine_chunks()
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -37,6 +37,25 @@ def text_slices(
             yield batch[rows]
 
 
+def text_shards(
+    batches: Iterable[pa.RecordBatch], limit: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, gathered or cut into batches of about ``limit`` bytes."""
+    held, size = [], 0
+    for part in text_slices(batches, column, min(limit, SLICE_BYTES)):
+        held.append(part)
+        if (size := size + part.nbytes) >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def text_bytes(rows: DataFrame) -> int:
+    """The size of all texts, by which a job chooses how many parts to split them into."""
+    return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by ``key``, in batches that end only where a group does."""
     held = []

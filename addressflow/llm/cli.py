@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow.llm.bpe import BpeCodec
+from addressflow.llm.collocations import PhraseCounts, score_phrases
 from addressflow.llm.decontamination import drop_contaminated
 from addressflow.llm.exact_dedup import drop_copies
 from addressflow.llm.language import LanguageIdentifier
 from addressflow.llm.main_text import fit_page_model, label_by_markup, main_text
 from addressflow.llm.near_dedup import drop_near_copies
 from addressflow.llm.quality import fit_quality_model, quality_score
+from addressflow.llm.ranked_search import index_rows, search
 from addressflow.llm.secret_scan import SecretScanner
+from addressflow.llm.substring_dedup import longest_repeats, remove_repeats
 from addressflow.llm.token_counts import length_histogram, length_profile
 from addressflow.llm.token_store import write_token_store
 from addressflow.llm.tokenizer import TokenizerFile
@@ -56,6 +59,16 @@ def _parser() -> argparse.ArgumentParser:
     option = command("store-tokens", _store_tokens)
     option("--tokenizer", **tokenizer)
     option("--end-id", type=int, required=True, help="id to append to each document")
+    command("index", _index)
+    option = command("search", _search)
+    option("--queries", required=True, help="table of item_id and text")
+    option("--top", type=int, default=10, help="documents to return for each query")
+    option = command("cut-repeats", _cut_repeats)
+    option("--min-words", type=int, default=13, help="length of the shortest passage to cut")
+    command("measure-repeats", _measure_repeats)
+    option = command("collocations", _collocations)
+    option("--max-words", type=int, default=4, help="length of the longest phrase")
+    option("--min-count", type=int, default=30, help="least number of occurrences")
     return parser
 
 
@@ -114,6 +127,31 @@ def _store_tokens(docs: DataFrame, args: argparse.Namespace) -> None:
     write_token_store(docs, args.tokenizer, args.output, args.end_id)
 
 
+def _index(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Write the inverted index of the documents, which is the input of the search job."""
+    return index_rows(docs)
+
+
+def _search(index: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Rank the indexed documents for every query."""
+    return search(index, _read(index, args.queries), args.top)
+
+
+def _cut_repeats(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Cut out of every document the passages that an earlier one has."""
+    return remove_repeats(docs, args.min_words)
+
+
+def _measure_repeats(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """List the documents that hold a repeated passage, and about how long the longest is."""
+    return longest_repeats(docs)
+
+
+def _collocations(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Score each language's frequent phrases by how firmly their parts belong together."""
+    return score_phrases(PhraseCounts.of(docs, args.max_words, args.min_count))
+
+
 def _read(beside: DataFrame, path: str) -> DataFrame:
     return beside.sparkSession.read.parquet(path)
 

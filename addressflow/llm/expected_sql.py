@@ -33,3 +33,76 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+_TERMS = rf"""unnest(regexp_extract_all({_LOWER_A_TO_Z},
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+RANKED_SEARCH = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL
+), postings AS (
+    SELECT *, sum(tf) OVER (PARTITION BY doc_id) AS length, count(*) OVER (PARTITION BY term) AS df,
+        count(DISTINCT doc_id) OVER () AS n_docs, sum(tf) OVER () AS n_terms
+    FROM counts
+), scores AS (
+    SELECT item_id, doc_id, sum(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * n_docs // n_terms)))) AS score
+    FROM (SELECT item_id, {_TERMS} FROM benchmark) JOIN postings USING (term) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+SUBSTRING_DEDUP = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS list
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS i FROM split
+), windows AS (
+    SELECT *, count(*) OVER ahead = 13 AS whole, string_agg(word, ' ') OVER ahead AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), repeats AS (
+    SELECT *, whole AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated FROM windows
+), judged AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY i ROWS 12 PRECEDING) AS removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+              unnest(regexp_split_to_array({_LOWER_A_TO_Z}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)])
+          FROM (SELECT *, unnest([1, 2, 3, 4]) AS width FROM pieces)) AS phrases(lang, words)
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a
+    FROM counts WHERE len(words) > 1 AND f >= 30
+), weakest AS (
+    SELECT c.lang, phrase, a, head.f AS l, rest.f AS r, 2000000 * a::HUGEINT // (l + r) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score::BIGINT AS score
+FROM weakest w
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = w.lang AND longer.phrase <> w.phrase AND 100 * longer.a >= 80 * w.a
+        AND contains(' ' || longer.phrase || ' ', ' ' || w.phrase || ' '))
+QUALIFY rank <= 2000
+"""

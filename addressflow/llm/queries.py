@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow.llm.bpe import BpeCodec
+from addressflow.llm.collocations import PhraseCounts, best_per_language, score_phrases
 from addressflow.llm.decontamination import find_contamination
 from addressflow.llm.exact_dedup import copy_groups
 from addressflow.llm.language import LanguageIdentifier
 from addressflow.llm.main_text import fit_page_model, main_text
 from addressflow.llm.near_dedup import near_copy_groups
 from addressflow.llm.quality import fit_quality_model, quality_score
+from addressflow.llm.ranked_search import build_index, search
 from addressflow.llm.secret_scan import INFERRED, RULES, SecretScanner
+from addressflow.llm.substring_dedup import remove_repeats
 from addressflow.llm.token_counts import length_histogram, length_profile
 from addressflow.llm.token_store import read_token_store, write_token_store
 from addressflow.llm.tokenizer import TokenizerFile
@@ -108,5 +111,28 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that its terms match best."""
+    index = build_index(read_corpus(spark, data_dir))
+    return search(index, read_corpus(spark, data_dir, "benchmark"), k=10)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, how many repeat an earlier document, and a digest of the others."""
+    cut = remove_repeats(read_corpus(spark, data_dir), min_words=13)
+    spaced = r"trim(regexp_replace(text, r'\s{2,}|[\x09-\x0D]', ' '))"
+    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({spaced}, 256) AS kept_sha256")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose parts are most seldom found apart."""
+    counts = PhraseCounts.of(read_corpus(spark, data_dir), max_words=4, min_count=30)
+    best = best_per_language(score_phrases(counts), n=2_000)
+    return best.selectExpr(
+        *("lang", "rank", "phrase", "count AS a", "first_count AS l", "rest_count AS r"),
+        *("n_words AS n", "score"),
+    )
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -60,9 +60,10 @@ def by_id(result, key: str = "doc_id") -> dict:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    """The sorted result of DuckDB SQL over a folder's documents."""
+    """The sorted result of DuckDB SQL over a folder's documents and benchmark."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return sorted(connection.sql(sql).fetchall())
 
 

@@ -67,3 +67,13 @@ def test_secrets_are_listed_and_an_existing_output_is_left_alone(spark, table, j
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(["dedup", "--input", docs, "--output", found])
     assert rows_of(spark.read.parquet(found)) == [(0, "assign", 6, 22)]
+
+
+def test_repeats_are_cut_and_what_is_left_is_searched_and_mined(spark, table, job):
+    docs = table("docs", documents(spark, ["green tea, green tea", "green tea, green tea or milk"]))
+    cut = job("cut-repeats", docs, "--min-words", "4")
+    asked = table("asked", frame(spark, "item_id BIGINT, text STRING", [(0, "Tea"), (1, "milk")]))
+    found = spark.read.parquet(job("search", job("index", cut), "--queries", asked))
+    assert rows_of(found, "item_id", "doc_id") == [(0, 0), (1, 1)]
+    mined = spark.read.parquet(job("collocations", docs, "--min-count", "2"))
+    assert rows_of(mined, "phrase", "count") == [("green tea", 4)]
