@@ -7,8 +7,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from http import HTTPStatus
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,54 +20,49 @@ THROTTLED_BODY = '{"status":"throttled"}'
 Request = Mapping[str, Any]
 
 
+class Reply(NamedTuple):
+    """A response as it came, and how long the provider asks to be left alone."""
+
+    body: str | None
+    http_status: int | None = None
+    retry_after_s: float = 0.0
+
+
 @dataclass(frozen=True)
 class Provider:
     """How to reach a provider.
 
-    ``call`` runs on the executors. It takes one request, with ``address_key``, ``query`` and
-    ``call_no``, and returns the response body. It raises ``PermissionError`` if authentication
-    fails, which fails the job, and another ``OSError`` for a fault that is worth a retry.
+    ``call`` runs on the executors, in several threads at once. It takes one request, with
+    ``address_key``, ``query`` and ``call_no``, and returns a ``Reply`` or just the body. If it gets
+    no response it raises: ``PermissionError`` to fail the job, another ``OSError`` for a retry.
 
     ``prepare`` may add columns to the table of requests before they are sent.
     """
 
-    call: Callable[[Request], str | None]
+    call: Callable[[Request], Reply | str | None]
     prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests
 
 
 def http_provider(
     url_template: str, key_variable: str | None = None, timeout_s: float = 10.0
 ) -> Provider:
-    """A provider behind HTTP GET, whose bodies are returned as they come.
+    """A provider behind HTTP GET, whose bodies are returned as they come, those of errors too.
 
     ``url_template`` holds ``{query}``, and ``{key}`` for the credential that each executor reads
     from its environment variable ``key_variable``.
     """
 
-    def call(request: Request) -> str:
+    def call(request: Request) -> Reply:
         key = os.environ.get(key_variable) if key_variable else ""
         if key is None:
             raise PermissionError(f"the executor has no environment variable {key_variable}")
         encoded_key = urllib.parse.quote(key, safe="")
         url = url_template.format(query=request["query"], key=encoded_key)
-        try:
-            with urllib.request.urlopen(url, timeout=timeout_s) as response:
-                body = response.read().decode(errors="replace")
-        except urllib.error.HTTPError as failure:
-            if failure.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
-                raise PermissionError(f"the provider refused the key ({failure.code})") from None
-            if failure.code == HTTPStatus.TOO_MANY_REQUESTS:
-                return THROTTLED_BODY
-            if failure.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
-                return ERROR_BODY
-            # Some providers answer "no match" with a 404, which settles the address.
-            body = failure.read().decode(errors="replace")
-        except http.client.HTTPException:
-            return ERROR_BODY
+        body, *details = _get(url, timeout_s)
         # Some providers echo the request in their answer.
         for secret in filter(None, (key, encoded_key)):
             body = body.replace(secret, "REDACTED")
-        return body
+        return Reply(body, *details)
 
     return Provider(call)
 
@@ -86,3 +80,18 @@ def recorded_provider(responses: DataFrame) -> Provider:
         call=lambda request: ERROR_BODY if request["response_id"] is None else request["recorded"],
         prepare=lambda requests: requests.join(recording, ["address_key", "call_no"], "left"),
     )
+
+
+def _get(url: str, timeout_s: float) -> Reply:
+    try:
+        try:
+            response = urllib.request.urlopen(url, timeout=timeout_s)
+        except urllib.error.HTTPError as failure:
+            response = failure
+        with response:
+            body = response.read().decode(errors="replace")
+    except http.client.HTTPException as fault:
+        # Its text may quote the URL, and with it the key.
+        raise ConnectionError(type(fault).__name__) from None
+    seconds = (response.headers or {}).get("Retry-After", "").strip()
+    return Reply(body, response.status, float(seconds) if seconds.isdecimal() else 0.0)

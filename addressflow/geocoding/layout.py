@@ -1,5 +1,6 @@
 """Where a provider's JSON keeps what the library needs, declared rather than programmed."""
 
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,6 +8,8 @@ from dataclasses import dataclass, field
 from addressflow.functions.text import quoted
 
 STATUSES = ("ok", "no_match", "throttled", "error")
+# What a provider may say in place of a status: that it does not take the credential.
+REFUSED = "refused"
 LEVELS = ("address", "street", "locality")
 CANDIDATE_FIELDS = {
     "place_id": "STRING",
@@ -34,7 +37,8 @@ class ResponseLayout:
 
     ``statuses`` and ``levels`` translate the provider's values, written as text, into ``STATUSES``
     and ``LEVELS``. Another status makes a body malformed, and another level is null. Without
-    ``levels``, the provider's are taken as they are.
+    ``levels``, the provider's are taken as they are. A status may also become ``REFUSED``, which
+    fails the lookup job.
     """
 
     fields: Mapping[str, str | None] = field(hash=False)
@@ -46,7 +50,7 @@ class ResponseLayout:
             path = self.fields.get(name, "")
             if not (_PATH.fullmatch(path or "") or (path is None and name in _WHEN_ABSENT)):
                 raise ValueError(f"the layout has no valid path for {name}")
-        _require_translation(self.statuses, STATUSES)
+        _require_translation(self.statuses, (*STATUSES, REFUSED))
         if self.levels is not None:
             _require_translation(self.levels, LEVELS)
         self.schema()
@@ -61,6 +65,17 @@ class ResponseLayout:
         """SQL for the status of a parsed ``body``, or null if it has no known one."""
         return _translated(self._value(body, "status"), self.statuses)
 
+    def status_of(self, body: str | None) -> str | None:
+        """The status in one body, for a worker that must react before Spark reads it."""
+        try:
+            value = json.loads(body)
+            for step in _STEP.findall(self.fields["status"]):
+                value = value[int(step[1:-1]) if step[0] == "[" else step]
+        except (TypeError, ValueError, LookupError, RecursionError):
+            return None
+        text = value if isinstance(value, str) else json.dumps(value)
+        return next((ours for theirs, ours in self.statuses.items() if str(theirs) == text), None)
+
     def candidates(self, body: str) -> str:
         """SQL for the list of a parsed ``body``'s candidates, each with ``CANDIDATE_FIELDS``."""
         values = {name: self._value("given", name) for name in CANDIDATE_FIELDS}

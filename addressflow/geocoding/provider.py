@@ -9,33 +9,47 @@ import math
 import sys
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from http import HTTPStatus
 from typing import Self
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addressflow.geocoding.adapters import ERROR_BODY, Provider, Request
-from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
+from addressflow.geocoding.adapters import ERROR_BODY, Provider, Reply, Request
+from addressflow.geocoding.layout import OWN_LAYOUT, REFUSED, ResponseLayout
+from addressflow.geocoding.pacing import TokenBucket, call_paced
 from addressflow.geocoding.responses import IS_SETTLED, best_candidate, build_requests, read_bodies
 from addressflow.geocoding.results import classify_results
 from addressflow.operators.incremental import narrowed
 from addressflow.session import materialize, stage
 from addressflow.sources.tables import Table
 
-# ``call_no`` counts an address's calls in all runs, and ``attempt`` those in one run.
+# ``call_no`` counts an address's calls in all runs, and ``attempt`` those in one run. Neither
+# counts a call that was ``refused`` for its credential.
 STAGED_CALLS = """
-    address_key STRING, query STRING, call_no BIGINT, run_id STRING, attempt INT, body STRING"""
+    address_key STRING, query STRING, call_no BIGINT, run_id STRING, attempt INT, body STRING,
+    http_status INT, refused BOOLEAN"""
+
+_ASKED = "address_key STRING, query STRING, call_no BIGINT"
+_ANSWERED = pa.struct({"body": pa.string(), "http_status": pa.int32(), "refused": pa.bool_()})
+_REFUSALS = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN)
 
 
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard a run may use the provider.
 
-    ``max_qps`` holds for all ``workers`` together. An address gets ``max_calls`` per run. The wait
-    before a retry starts at ``first_wait_s`` and grows by ``wait_growth``. Responses are staged
-    after about ``calls_per_commit`` calls, which bounds what a stop can waste.
+    ``max_qps`` holds for all ``workers`` together, each of which has up to ``max_in_flight`` calls
+    open. The rate is reached while answers take less than ``workers * max_in_flight / max_qps``
+    seconds. A throttled worker slows down, and pauses as the provider asks, up to ``max_pause_s``.
+
+    An address gets ``max_calls`` per run. The wait before a retry starts at ``first_wait_s`` and
+    grows by ``wait_growth``. Responses are staged after about ``calls_per_commit`` calls, which
+    bounds what a stop can waste.
     """
 
     max_qps: float = 50.0
@@ -44,16 +58,19 @@ class CallPolicy:
     first_wait_s: float = 2.0
     wait_growth: float = 2.0
     calls_per_commit: int = 100_000
+    max_in_flight: int = 32
+    max_pause_s: float = 300.0
 
     def __post_init__(self) -> None:
-        if min(self.max_qps, self.workers, self.max_calls, self.calls_per_commit) <= 0:
-            raise ValueError("max_qps, workers, max_calls and calls_per_commit must be positive")
+        for name in ("max_qps", "workers", "max_calls", "calls_per_commit", "max_in_flight"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
 
     @classmethod
     def unlimited(cls, spark: SparkSession) -> Self:
         """Full speed, for a provider that costs nothing, such as a recording."""
         workers = spark.sparkContext.defaultParallelism
-        return cls(math.inf, workers, first_wait_s=0.0, calls_per_commit=sys.maxsize)
+        return cls(math.inf, workers, first_wait_s=0, calls_per_commit=sys.maxsize, max_in_flight=1)
 
     def wait_before(self, attempt: int) -> float:
         """Seconds to wait before an address's nth call of a run."""
@@ -67,7 +84,8 @@ class ProviderGeocoder:
     Runs that share a staging table never repeat a call that settled an address. A run that is
     started again under its ``run_id`` goes on where it stopped; a new run gets fresh attempts.
     Bodies are staged as they came, and only read by ``layout``, so a corrected layout needs no call
-    to be made again.
+    to be made again. A refused credential raises ``PermissionError`` once all answers so far are
+    staged, and costs no address an attempt.
     """
 
     provider: Provider
@@ -78,8 +96,12 @@ class ProviderGeocoder:
 
     def __call__(self, addresses: DataFrame) -> DataFrame:
         """One judged answer per address."""
-        responses = self.look_up(build_requests(addresses))
-        return classify_results(best_candidate(responses, layout=self.layout))
+        return self.judge(self.look_up(build_requests(addresses)))
+
+    def judge(self, responses: DataFrame) -> DataFrame:
+        """The outcome and the place for each row of ``look_up``."""
+        settled = responses.withColumn("body", F.expr(f"if({IS_SETTLED}, body, NULL)"))
+        return classify_results(best_candidate(settled, layout=self.layout))
 
     def look_up(self, requests: DataFrame) -> DataFrame:
         """Send the requests; return each one's ``n_calls`` in this run, last status and body.
@@ -95,13 +117,28 @@ class ProviderGeocoder:
                 progress, ready = progress.where(~is_due), self.provider.prepare(due)
                 for part in _parts(ready, math.ceil(n_due / self.policy.calls_per_commit)):
                     staged = self.staging.append(self._call(part, attempt))
-                    progress = progress.union(read_bodies(staged, self.layout)[progress.columns])
+                    if not staged.where("refused").isEmpty():
+                        raise PermissionError("the provider refused the credential")
+                    progress = progress.union(self._with_status(staged)[progress.columns])
                 progress = materialize(progress)
         return progress.selectExpr("address_key", "attempt AS n_calls", "status", "body")
 
+    def staged_calls(self, requests: DataFrame) -> DataFrame:
+        """At least the staged calls that count for ``requests``, which are read more than once."""
+        return narrowed(self.staging.read(), requests, ["address_key"]).where("refused IS NOT TRUE")
+
+    def _with_status(self, calls: DataFrame) -> DataFrame:
+        """Some providers answer "no match" with a 404, so only these codes overrule the body."""
+        status = """
+            CASE WHEN http_status = 429 THEN 'throttled'
+                 WHEN http_status >= 500 THEN 'error'
+                 ELSE status
+            END"""
+        return read_bodies(calls, self.layout).withColumn("status", F.expr(status))
+
     def _staged_progress(self, requests: DataFrame) -> DataFrame:
         """Each request with its calls so far, and the response that settled it or else its last."""
-        calls = read_bodies(narrowed(self.staging.read(), requests, ["address_key"]), self.layout)
+        calls = self._with_status(self.staged_calls(requests))
         progress = calls.groupBy("address_key").agg(
             F.count_if(F.col("run_id") == self.run_id).cast("int").alias("attempt"),
             F.expr("max(call_no) AS call_no"),
@@ -114,9 +151,12 @@ class ProviderGeocoder:
         )
 
     def _call(self, requests: DataFrame, attempt: int) -> DataFrame:
-        caller = _paced_caller(self.provider.call, self.policy.workers / self.policy.max_qps)
-        answered = requests.repartition(self.policy.workers, "address_key").mapInArrow(
-            caller, "address_key STRING, query STRING, call_no BIGINT, body STRING"
+        # Workers that had to wait for a free core would leave their part of the rate unused.
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        policy = replace(self.policy, workers=min(self.policy.workers, cores))
+        answered = requests.repartition(policy.workers).mapInArrow(
+            partial(_work, call=self.provider.call, policy=policy, layout=self.layout),
+            f"{_ASKED}, body STRING, http_status INT, refused BOOLEAN",
         )
         return answered.withColumns({"run_id": F.lit(self.run_id), "attempt": F.lit(attempt)})
 
@@ -130,29 +170,32 @@ def _parts(requests: DataFrame, n_parts: int) -> list[DataFrame]:
     return [stored.where(f"part = {part}").drop("part") for part in range(n_parts)]
 
 
-def _paced_caller(
-    call: Callable[[Request], str | None], interval_s: float
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task body that leaves ``interval_s`` before its first call and between any two."""
+def _work(
+    batches: Iterator[pa.RecordBatch], call: Callable, policy: CallPolicy, layout: ResponseLayout
+) -> Iterator[pa.RecordBatch]:
+    """One worker's calls. After a refusal it sends no more, but hands over what is paid for."""
+    bucket = TokenBucket(policy.max_qps, policy.workers, TaskContext.get().partitionId())
 
-    def answer(request: Request) -> str | None:
+    def answer(request: Request) -> tuple[str | None, int | None, bool]:
+        sent_at = time.time()
         try:
-            return call(request)
+            reply = call(request)
         except PermissionError:
             raise
         except OSError:
-            return ERROR_BODY
-
-    def caller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_call = time.monotonic()
-        for batch in batches:
-            bodies = []
-            for request in batch.to_pylist():
-                if (early_s := last_call + interval_s - time.monotonic()) > 0:
-                    time.sleep(early_s)
-                last_call = time.monotonic()
-                bodies.append(answer(request))
-            asked = batch.select(["address_key", "query", "call_no"])
-            yield asked.append_column("body", pa.array(bodies, pa.string()))
-
-    return caller
+            reply = ERROR_BODY
+        body, http_status, retry_after_s = reply if isinstance(reply, tuple) else Reply(reply)
+        status = layout.status_of(body)
+        if refused := status == REFUSED or http_status in _REFUSALS:
+            bucket.close()
+        elif status == "throttled" or http_status == HTTPStatus.TOO_MANY_REQUESTS or retry_after_s:
+            bucket.slow_down(sent_at, min(retry_after_s, policy.max_pause_s))
+        else:
+            bucket.speed_up()
+        return body, http_status, refused
+
+    for batch in batches:
+        answers = call_paced(answer, batch.to_pylist(), bucket, policy.max_in_flight)
+        sent = batch.select(["address_key", "query", "call_no"])[: len(answers)]
+        columns = [*sent.columns, *pa.array(answers, _ANSWERED).flatten()]
+        yield pa.record_batch(columns, [*sent.column_names, *_ANSWERED.names])

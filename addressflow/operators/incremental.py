@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.operators.skew import key_hash
+from addressflow.operators.skew import estimated_bytes, key_hash
 from addressflow.session import materialize
 
 # A table of up to this many bytes is cheap enough to join as it is.
@@ -22,8 +22,7 @@ def narrow_to_batch(
     If the table is large and the batch small, the table's scan drops the rows whose key the batch
     lacks. Otherwise the very same table is returned.
     """
-    # For stored tables the planner's estimate comes from the files' sizes, and costs no job.
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE:
+    if estimated_bytes(table) <= SMALL_TABLE:
         return table, batch
     batch = materialize(batch)
     return narrowed(table, batch, keys), batch

@@ -44,7 +44,7 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread")
     gauged = rows if gauge is None else gauge
-    lanes = None if _is_broadcast(lookup) else _lanes_per_key(gauged, keys, ROWS_PER_LANE)
+    lanes = None if is_broadcast(lookup) else _lanes_per_key(gauged, keys, ROWS_PER_LANE)
     if lanes is None:
         return rows.join(lookup, list(keys), how)
     return _deal(rows, lanes).join(_copy(lookup, lanes), [*keys, "_lane"], how).drop("_lane")
@@ -108,10 +108,14 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
-    """The planner's own test of size, which costs no job."""
-    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which costs no job. For stored rows it is the size of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table passes the planner's own test of size."""
+    return estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _larger_than(rows: DataFrame, keys: Sequence[str], limit: float) -> DataFrame:

@@ -1,9 +1,9 @@
 """Merging change feeds into the stored source table and the stored gazetteer.
 
-A merge writes one new snapshot, so a stop leaves the old table or the new one. A stored row
-remembers the change that made it, and ignores that change and older ones. A deleted row leaves a
-tombstone, without its address, in the table's ``_deleted`` folder, so that it does the same. A feed
-may therefore come in any pieces, in any order.
+A merge reads and rewrites only the partitions that its feed touches, in one write, so a stop leaves
+the old table or the new one. A stored row remembers the change that made it, and ignores that
+change and older ones. A deleted row leaves a tombstone, without its address, in the table's
+``_deleted`` folder, so that it does the same. A feed may therefore come in any pieces and order.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from addressflow import schemas
 from addressflow.cleaning.steps import prepare_addresses
 from addressflow.session import materialize
 from addressflow.sources.change_feeds import CHANGE_VERSION, EDIT_VERSION, last_changes, last_edits
-from addressflow.sources.tables import Table, UpsertTable
+from addressflow.sources.tables import Change, Table, UpsertTable
 
 EDITED_ADDRESSES = f"""
     {schemas.RAW_ADDRESSES}, edited_at TIMESTAMP_NTZ, edit_id BIGINT, original_key STRING,
@@ -29,9 +29,9 @@ def merge_address_edits(source: Table, edits: DataFrame) -> DataFrame:
     ``key_changed`` flags the records to geocode again: those that are valid, under another key
     than before any edit.
     """
-    stored = source.read().dropDuplicates(["source_id"]).fillna({"key_changed": False})
+    edits = materialize(last_edits(edits))
     tombstones = _tombstones(source, "source_id", EDIT_VERSION)
-    due = _newer_than_stored(last_edits(edits), stored, tombstones)
+    due = _newer_than_stored(edits, _each_once(source.read_around(edits, "source_id")), tombstones)
     keyed = _with_key_of(_with_key_of(due, "stored"), "change").withColumn(
         "original_key", F.expr("if(stored.edit_id IS NULL, stored_key, stored.original_key)")
     )
@@ -43,7 +43,7 @@ def merge_address_edits(source: Table, edits: DataFrame) -> DataFrame:
         "original_key",
         "change_key IS NOT NULL AND change_key IS DISTINCT FROM original_key AS key_changed",
     )
-    return _apply(edited, stored, source, tombstones)
+    return _each_once(_apply(edited, source, tombstones, _each_once))
 
 
 def merge_gazetteer_changes(gazetteer: Table, changes: DataFrame) -> DataFrame:
@@ -51,9 +51,14 @@ def merge_gazetteer_changes(gazetteer: Table, changes: DataFrame) -> DataFrame:
 
     A delete or a merge removes the place; the target of a merge is not touched.
     """
-    stored, tombstones = gazetteer.read(), _tombstones(gazetteer, "place_id", CHANGE_VERSION)
-    due = _newer_than_stored(last_changes(changes), stored, tombstones)
-    return _apply(due.select("change.*").drop("merged_into"), stored, gazetteer, tombstones)
+    changes = materialize(last_changes(changes))
+    tombstones = _tombstones(gazetteer, "place_id", CHANGE_VERSION)
+    due = _newer_than_stored(changes, gazetteer.read_around(changes, "place_id"), tombstones)
+    return _apply(due.select("change.*").drop("merged_into"), gazetteer, tombstones)
+
+
+def _each_once(records: DataFrame) -> DataFrame:
+    return records.dropDuplicates(["source_id"]).fillna({"key_changed": False})
 
 
 def _tombstones(table: Table, key: str, version: Sequence[str]) -> UpsertTable:
@@ -78,13 +83,15 @@ def _newer_than_stored(changes: DataFrame, stored: DataFrame, tombstones: Upsert
     )
 
 
-def _apply(due: DataFrame, stored: DataFrame, table: Table, tombstones: UpsertTable) -> DataFrame:
-    due = materialize(due)
+def _apply(
+    due: DataFrame, table: Table, tombstones: UpsertTable, tidy: Change = lambda rows: rows
+) -> DataFrame:
+    due, (key,) = materialize(due), tombstones.key
     texts = {*schemas.TEXT_FIELDS, *schemas.ADDRESS_FIELDS}
     blank = dict.fromkeys(texts, F.lit(None).cast("string"))
     tombstones.upsert(due.where("op <> 'upsert'").withColumns(blank))
-    untouched = stored.join(due, list(tombstones.key), "left_anti")
-    return table.replace(untouched.unionByName(due.where("op = 'upsert'").drop("op")))
+    new = due.where("op = 'upsert'").drop("op")
+    return table.rewrite(due, key, lambda old: tidy(old).join(due, key, "anti").unionByName(new))
 
 
 def _with_key_of(pairs: DataFrame, side: str) -> DataFrame:

@@ -266,3 +266,21 @@ PURGE_UNUSED_ADDRESSES = with_views(
         SELECT place_id, bool_or(address_key IN (FROM in_use)) AS needed
         FROM geocode_results WHERE outcome = 'accepted' GROUP BY place_id""",
 )
+
+ROLL_BACK_RUNS = with_views(
+    """SELECT 'results' AS table_name, address_key AS row_key,
+              if(r.run_id IS NULL, 'removed', 'kept') AS effect, r.formatted, r.lat, r.lon, r.run_id
+       FROM geocode_results LEFT JOIN remaining r USING (address_key)
+       UNION ALL
+       SELECT 'final', place_id, 'kept', formatted, lat, lon, run_id
+       FROM final_places ANTI JOIN undone USING (run_id)
+       UNION ALL
+       SELECT 'final', place_id, if(s.run_id IS NULL, 'removed', 'republished'),
+              s.formatted, s.lat, s.lon, s.run_id
+       FROM final_places SEMI JOIN undone USING (run_id) LEFT JOIN support s USING (place_id)""",
+    undone="SELECT unnest(['2024-w27', '2024-w31']) AS run_id",
+    remaining="FROM geocode_results ANTI JOIN undone USING (run_id)",
+    support="""
+        FROM remaining WHERE outcome = 'accepted'
+        QUALIFY address_key = min(address_key) OVER (PARTITION BY place_id)""",
+)

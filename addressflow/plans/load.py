@@ -1,5 +1,6 @@
 """The incremental load: clean, deduplicate, skip what is known, geocode, record, publish."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,16 +16,28 @@ from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.geocoding.rescue import repair_unaccepted
 from addressflow.geocoding.results import Geocoder, dedup_places, new_addresses
+from addressflow.geocoding.tiers import tiered
+from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
 from addressflow.sources.dataset import read_addresses, read_declared
 from addressflow.sources.tables import Table, scratch_table, writable_copy
 
 
+def results_table(spark: SparkSession, path: str) -> Table:
+    """The table of settled lookups, laid out so that checking addresses does not shuffle it."""
+    return Table(spark, path, schemas.GEOCODE_RESULTS, partition_key="address_key")
+
+
+def final_table(spark: SparkSession, path: str) -> Table:
+    """The table of accurate places."""
+    return Table(spark, path, schemas.FINAL_PLACES, partition_key="place_id")
+
+
 @dataclass(frozen=True)
 class LoadTables:
     """What loads keep: every settled lookup, the accurate places, and the rejected records.
 
-    Use one geocoder per set of tables, since place ids of different geocoders are not comparable.
+    All geocoders that fill one set of tables must share their place ids.
     """
 
     results: Table
@@ -35,8 +48,8 @@ class LoadTables:
     def at(cls, spark: SparkSession, results: str, final: str, rejected: str) -> Self:
         """The tables at three paths. Those that do not exist yet are empty."""
         return cls(
-            Table(spark, results, schemas.GEOCODE_RESULTS),
-            Table(spark, final, schemas.FINAL_PLACES),
+            results_table(spark, results),
+            final_table(spark, final),
             Table(spark, rejected, schemas.REJECTED_RECORDS),
         )
 
@@ -105,20 +118,27 @@ def load_with_gazetteer(
 
 
 def load_with_repairs(
-    raw: DataFrame, rules: DataFrame, gazetteer: DataFrame, tables: LoadTables, run_id: str
+    raw: DataFrame,
+    rules: DataFrame,
+    gazetteer: DataFrame,
+    tables: LoadTables,
+    run_id: str,
+    geocoders: Sequence[Geocoder] | None = None,
 ) -> DataFrame:
-    """The load against known places, after ``rules`` and all other repairs have been applied.
+    """The load after ``rules`` and all other repairs, which draw on ``gazetteer``, are applied.
 
-    A record stays as it is if an earlier run accepted its key. The others are looked up, or
-    rejected, as repaired. Returns each ``source_id`` with its ``address_key`` or ``reject_reason``.
+    A record stays as it is if an earlier run accepted its key. The others are rejected or looked up
+    as repaired: by each of the ``geocoders`` in turn until one accepts, by default in the gazetteer
+    alone. Returns each ``source_id`` with its ``address_key`` or ``reject_reason``.
     """
+    geocoder = GazetteerGeocoder(gazetteer) if geocoders is None else tiered(geocoders)
     earlier = tables.results.read().where(F.col("run_id") != run_id)
     records = materialize(repair_unaccepted(raw, earlier, gazetteer, rules))
     source = Triage(
         records.where(IS_VALID).select("address_key", *schemas.ADDRESS_FIELDS).distinct(),
         records.where(f"NOT {IS_VALID}").select("source_id", "typed.*", "reject_reason"),
     )
-    _settle(source, GazetteerGeocoder(gazetteer), tables, run_id)
+    _settle(source, geocoder, tables, run_id)
     append_final(tables.results.read(), tables.final, run_id)
     return records.select("source_id", "address_key", "reject_reason")
 
@@ -139,6 +159,19 @@ def load_with_provider(
     return geocode_load(read_addresses(spark, source_path), geocoder, tables, run_id)
 
 
+def lookup_report(tables: LoadTables, stored_before: DataFrame, staging: Table) -> DataFrame:
+    """Each address that has staged calls, or a result that ``stored_before`` lacks.
+
+    It comes with its ``n_calls``, its result or nulls, and whether its place is ``in_final``.
+    """
+    stored = tables.results.read()
+    added = stored.join(stored_before, "address_key", "left_anti")
+    published = tables.final.read().selectExpr("place_id", "true AS in_final")
+    calls = staging.read().groupBy("address_key").agg(F.expr("int(count(*)) AS n_calls"))
+    placed = spread_join(added, published, ["place_id"], "left", gauge=stored)
+    return placed.join(calls, "address_key", "full").fillna({"n_calls": 0, "in_final": False})
+
+
 def _settle(source: Triage, geocoder: Geocoder, tables: LoadTables, run_id: str) -> None:
     tables.rejected.insert_absent(source.rejected, "source_id")
     unknown = new_addresses(source.addresses, tables.results.read())

@@ -24,6 +24,8 @@ from addressflow.sources.dataset import read_table, table_path
 from addressflow.sources.queries import export_files
 from addressflow.sources.tables import scratch_table, writable_copy
 
+FAULTY_RUNS = ("2024-w27", "2024-w31")
+
 
 def validate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with the reason why it cannot be repaired, if any; those are quarantined."""
@@ -116,6 +118,30 @@ def geocode_load_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geocode_load_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new addresses of a repaired load that pays only for what the gazetteer cannot accept."""
+    tables = load.LoadTables.copied_from(spark, data_dir)
+    staging = scratch_table(spark, STAGED_CALLS)
+    gazetteer, stored_before = read_table(spark, data_dir, "gazetteer"), tables.results.read()
+    provider = recorded_provider(read_table(spark, data_dir, "provider_responses"))
+    paid = ProviderGeocoder(provider, staging, "tiered", CallPolicy.unlimited(spark))
+    load.load_with_repairs(
+        read_table(spark, data_dir, "raw_addresses"),
+        read_table(spark, data_dir, "address_rules"),
+        gazetteer,
+        tables,
+        "tiered",
+        geocoders=[GazetteerGeocoder(gazetteer), paid],
+    )
+    return load.lookup_report(tables, stored_before, staging).selectExpr(
+        "address_key",
+        "if(n_calls = 0, 'gazetteer', 'provider') AS answered_by",
+        "n_calls",
+        "coalesce(outcome, 'retry') AS outcome",
+        *("place_id", "formatted", "lat", "lon", "in_final"),
+    )
+
+
 def resume_geocode_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added by a load that stops before it publishes, and by the run that follows it."""
     provider = recorded_provider(read_table(spark, data_dir, "provider_responses"))
@@ -278,3 +304,20 @@ def purge_unused_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", "row_key")
         .agg(F.expr("count_if(NOT after) AS n_before"), F.expr("count_if(after) AS n_after"))
     )
+
+
+def roll_back_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of the result and final tables, and what undoing ``FAULTY_RUNS`` leaves of it."""
+    results = writable_copy(spark, data_dir, "geocode_results")
+    final = writable_copy(spark, data_dir, "final_places")
+    keys, values = ["table_name", "row_key"], ["formatted", "lat", "lon", "run_id"]
+
+    def stored_rows() -> DataFrame:
+        lookups = results.read().selectExpr("'results'", "address_key", *values)
+        places = final.read().selectExpr("'final'", "place_id", *values)
+        return lookups.union(places).toDF(*keys, *values)
+
+    before = stored_rows().selectExpr(*keys, "run_id AS old_run_id")
+    upkeep.roll_back_runs(FAULTY_RUNS, results, final, scratch_folder(spark))
+    effect = "if(run_id IS NULL, 'removed', if(run_id = old_run_id, 'kept', 'republished')) effect"
+    return before.join(stored_rows(), keys, "left").selectExpr(*keys, effect, *values)

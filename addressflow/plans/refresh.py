@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from addressflow.cleaning.rules import apply_rules
 from addressflow.functions.geo import distance_m, valid_position
 from addressflow.geocoding.results import ACCEPTED_PLACE, IS_ACCEPTED, Geocoder
+from addressflow.operators.incremental import absent_from
 from addressflow.operators.rows import first_per_key
 from addressflow.operators.skew import spread_join
 from addressflow.plans.load import publish_run
@@ -75,15 +76,21 @@ def refresh_final_places(changes: DataFrame, final: Table) -> DataFrame:
     A place that is deleted or no longer accurate is removed. A merged one is still where it was.
     Run ``upkeep.retire_withdrawn_places`` as well, or the next load publishes it again.
     """
+    latest = materialize(last_changes(changes).selectExpr("place_id", "struct(*) AS change"))
     position = {
         axis: F.expr(f"CASE effect WHEN 'kept' THEN {axis} WHEN 'updated' THEN change.{axis} END")
         for axis in ("lat", "lon")
     }
-    latest = last_changes(changes).selectExpr("place_id", "struct(*) AS change")
-    judged = final.read().join(latest, "place_id", "left").withColumn("effect", change_effect())
-    refreshed = materialize(judged.withColumns(position).drop("change"))
-    final.replace(refreshed.where("effect <> 'removed'"))
-    return refreshed.select("place_id", "effect", "lat", "lon")
+
+    def refreshed(places: DataFrame, how: str) -> DataFrame:
+        judged = places.join(latest, "place_id", how).withColumn("effect", change_effect())
+        return judged.withColumns({"old": F.struct("lat", "lon"), **position}).drop("change")
+
+    published = final.read()
+    affected = refreshed(final.read_around(latest, "place_id"), "inner")
+    changed = materialize(affected.where("effect = 'removed' OR old <> struct(lat, lon)"))
+    final.merge(updates=changed.where("effect = 'updated'"), deletes=changed, key="place_id")
+    return refreshed(published, "left").select("place_id", "effect", "lat", "lon")
 
 
 def rekey_results(
@@ -124,11 +131,10 @@ def apply_place_redirects(redirects: DataFrame, results: Table, final: Table) ->
     results.update(moved_results.withColumn("place_id", F.col("current_id")), "address_key")
 
     published = final.read()
-    moved_places = published.join(moves, "place_id")
-    renamed = published.join(moves, "place_id", "left").withColumns(
-        {"old_id": F.col("place_id"), "place_id": F.coalesce("current_id", "place_id")}
-    )
-    final.replace(first_per_key(renamed, ["place_id"], ["current_id IS NOT NULL", "old_id"]))
+    moved_places = materialize(final.read_around(moves, "place_id").join(moves, "place_id"))
+    heirs = first_per_key(moved_places, ["current_id"], ["place_id"])
+    renamed = absent_from(heirs.withColumn("place_id", F.col("current_id")), published, "place_id")
+    final.merge(updates=materialize(renamed), deletes=moved_places, key="place_id")
 
     ids = ("place_id AS old_place_id", "current_id AS new_place_id")
     report = moved_results.selectExpr("'results' AS table_name", "address_key AS row_key", *ids)

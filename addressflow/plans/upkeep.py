@@ -4,6 +4,8 @@ Each job decides from the tables as it finds them, and writes last the table tha
 evidence. So if it stops halfway, the next run comes to the same decisions and completes them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from addressflow.cleaning.dedup import IS_VALID, distinct_addresses, with_record
 from addressflow.functions.address import formatted_address
 from addressflow.functions.geo import valid_position
 from addressflow.geocoding.results import IS_ACCEPTED
+from addressflow.operators.incremental import narrow_to_batch
 from addressflow.operators.rows import first_per_key
 from addressflow.operators.skew import spread_join
 from addressflow.plans.load import append_final
@@ -90,7 +93,8 @@ def apply_review_decisions(
     )
     changed = decided.where("effect <> 'confirmed'").select(*stored.columns)
     afterwards = stored.join(changed, "address_key", "left_anti").union(changed)
-    final.delete(_orphaned_places(stored, afterwards), "place_id")
+    overruled = decided.where("effect IN ('corrected', 'revoked')").select("old.*")
+    _remove_orphans(overruled, afterwards, final)
     append_final(decided, final, run_id)
     results.update(changed, "address_key")
     return decided.selectExpr("address_key", "effect", "old.place_id AS old_place_id")
@@ -130,10 +134,28 @@ def purge_unused_addresses(raw: DataFrame, results: Table, responses: Table, fin
     """
     in_use = materialize(distinct_addresses(raw).select("address_key"))
     stored = results.read()
-    needed = materialize(stored.join(in_use, "address_key", "left_semi"))
-    final.delete(_orphaned_places(stored, needed), "place_id")
+    unused = materialize(stored.join(in_use, "address_key", "left_anti"))
+    _remove_orphans(unused, stored.join(in_use, "address_key", "left_semi"), final)
     responses.replace(spread_join(responses.read(), in_use, ["address_key"], "left_semi"))
-    results.replace(needed)
+    results.delete(unused, "address_key")
+
+
+def roll_back_runs(run_ids: Sequence[str], results: Table, final: Table, archive_path: str) -> None:
+    """Undo faulty runs, so that the next load looks their addresses up again.
+
+    Their rows move to the tables ``results`` and ``final`` under ``archive_path``. A place that
+    they published is published anew from the accepted result of another run, if there is one: that
+    with the smallest key, whose ``run_id`` it takes. An unknown run changes nothing.
+    """
+    is_undone = F.col("run_id").isin(list(run_ids))
+    faulty, withdrawn = (materialize(table.read().where(is_undone)) for table in (results, final))
+    for name, rows, key in (("results", faulty, "address_key"), ("final", withdrawn, "place_id")):
+        archive = Table(results.spark, f"{archive_path}/{name}", rows.schema.toDDL())
+        archive.insert_absent(rows, key, "run_id")
+    remaining = results.delete(faulty, "address_key").where(IS_ACCEPTED)
+    support = spread_join(remaining, withdrawn.select("place_id"), ["place_id"], "left_semi")
+    republished = materialize(first_per_key(support, ["place_id"], ["address_key"]))
+    final.merge(updates=republished, deletes=withdrawn, key="place_id")
 
 
 def accepted_per_place(results: DataFrame) -> DataFrame:
@@ -141,6 +163,9 @@ def accepted_per_place(results: DataFrame) -> DataFrame:
     return results.where(IS_ACCEPTED).groupBy("place_id").agg(F.expr("count(*) AS n_accepted"))
 
 
-def _orphaned_places(before: DataFrame, after: DataFrame) -> DataFrame:
-    lost = accepted_per_place(before).join(accepted_per_place(after), "place_id", "left_anti")
-    return materialize(lost.select("place_id"))
+def _remove_orphans(taken: DataFrame, remaining: DataFrame, final: Table) -> None:
+    """Remove the places that had an accepted result among ``taken``, and have none remaining."""
+    at_risk = accepted_per_place(taken).join(final.read(), "place_id", "left_semi")
+    remaining, at_risk = narrow_to_batch(remaining, at_risk, ["place_id"])
+    orphans = at_risk.join(accepted_per_place(remaining), "place_id", "left_anti")
+    final.delete(materialize(orphans), "place_id")

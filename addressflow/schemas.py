@@ -60,3 +60,11 @@ DATASET_TABLES = {
     "stop_visits": STOP_VISITS,
     "tagged_lines": TAGGED_LINES,
 }
+
+# The column by which jobs look up and change a table's rows, and so by which it is partitioned.
+TABLE_KEYS = {
+    "final_places": "place_id",
+    "gazetteer": "place_id",
+    "geocode_results": "address_key",
+    "raw_addresses": "source_id",
+}

@@ -2,53 +2,70 @@
 
 Every write goes to a new numbered folder under a path, and counts once Spark has put its success
 marker there. The content of the path is its latest snapshot plus the appends that follow it, of
-which a merged folder stands for all since the number in its name. So a job that stops leaves the
-content as it was, a DataFrame keeps the rows that it was read with, and no row is ever deleted. A
-path takes one writer at a time.
+which a merged folder stands for all since the number in its name, and a patch for all that came
+before it in the key partitions that it has. So a job that stops leaves the content as it was, a
+DataFrame keeps the rows that it was read with, and no row is ever deleted. A path takes one writer
+at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_SNAPSHOT, _APPEND, _MERGED = "snapshot", "append", "merged-from-"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# What tells the folder of a key partition from any other.
+PARTITION_INFIX = "_hash_mod_"
+
+_SNAPSHOT, _APPEND, _PATCH, _MERGED = "snapshot", "append", "patch", "merged-from-"
 _DIGITS = 8
 _NUMBER = "[0-9]" * _DIGITS
-_NUMBERED = f"{_NUMBER}-{{{_SNAPSHOT},{_APPEND},{_MERGED}{_NUMBER}}}"
+_NUMBERED = f"{_NUMBER}-{{{_SNAPSHOT},{_APPEND},{_PATCH},{_MERGED}{_NUMBER}}}"
 _PLAIN_FILES = "*.parquet"
 _VISIBLE = "[^_.]*"
 
+# Writes rows into a new folder, and last of all its success marker.
+Save = Callable[[DataFrame, str], None]
 
-def write_snapshot(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
-) -> str:
-    """Write ``rows`` as the new content of ``path``, and return the folder that holds them.
 
-    ``options`` go to Spark's writer, and may name a ``format`` other than Parquet.
-    """
+def save_plain(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """The usual ``Save``. ``options`` go to Spark's writer, and may name another ``format``."""
     if partition_by:
         # This gathers a small partition in one task, and splits a large one over many.
         rows = rows.hint("rebalance", *partition_by)
-    return _write(rows, path, _SNAPSHOT, partition_by, **options)
+    writer = rows.write.option(MARK_SUCCESS, "true").format("parquet")
+    writer.save(folder, partitionBy=list(partition_by), **options)
+
 
+def write_snapshot(rows: DataFrame, path: str, save: Save = save_plain) -> str:
+    """Write ``rows`` as the new content of ``path``, and return the folder that holds them."""
+    return _write(rows, path, _SNAPSHOT, save)
 
-def write_append(rows: DataFrame, path: str) -> list[str]:
+
+def write_append(rows: DataFrame, path: str, save: Save = save_plain) -> list[str]:
     """Add ``rows`` to the content of ``path``, and return the folders that hold them.
 
     No rows take no folder, unless they are the first write and so create the table.
     """
-    spark, folder = rows.sparkSession, _write(rows, path, _APPEND)
+    spark, folder = rows.sparkSession, _write(rows, path, _APPEND, save)
     if _number(folder) > 1 and _has_no_rows(spark, folder):
         system, just_written = _locate(spark, folder)
         system.delete(just_written, True)
         return []
-    return [folder]
+    return _leaves(spark, folder)
+
+
+def write_patch(rows: DataFrame, path: str, save: Save) -> None:
+    """Let ``rows`` be the new content of those key partitions for which ``save`` makes a folder."""
+    _write(rows, path, _PATCH, save)
 
 
 def write_merged(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Let ``rows`` stand for ``folders``, which are the last of the live ones of ``path``."""
-    _write(rows, path, f"{_MERGED}{_first_number(folders[0]):0{_DIGITS}}")
+    _write(rows, path, f"{_MERGED}{_first_number(folders[0]):0{_DIGITS}}", save_plain)
 
 
 def small_folders(folders: Sequence[str]) -> list[str]:
@@ -67,7 +84,8 @@ def publish(
     place. The version before is kept there.
     """
     spark, target = rows.sparkSession, f"{path}/{name}"
-    written = write_snapshot(rows, f"{path}/_versions/{name}", partition_by, **options)
+    save = partial(save_plain, partition_by=partition_by, **options)
+    written = write_snapshot(rows, f"{path}/_versions/{name}", save)
     system, current = _locate(spark, target)
     moves = [(_locate(spark, written)[1], current)]
     if system.exists(current):
@@ -85,6 +103,33 @@ def live_folders(spark: SparkSession, path: str) -> list[str]:
     Parquet files directly under the path are its first snapshot, so an existing plain table can
     be used as it is. Anything else there is an error, lest a table be mistaken for an empty one.
     """
+    live = []
+    for write in _live_writes(spark, path):
+        leaves = _leaves(spark, write)
+        if write.endswith(_PATCH):
+            replaced = {leaf.rpartition("/")[2] for leaf in leaves}
+            live = [leaf for leaf in live if leaf.rpartition("/")[2] not in replaced]
+        live += leaves
+    return live
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    return len(_glob(spark, path, "")) > 0
+
+
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether this module has written to ``path``."""
+    return len(_glob(spark, path, _NUMBERED)) > 0
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, and from the root."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def _live_writes(spark: SparkSession, path: str) -> list[str]:
     folders = []
     for marker in reversed(_glob(spark, path, f"{_NUMBERED}/_SUCCESS")):
         folder = f"{path}/{marker.getPath().getParent().getName()}"
@@ -100,22 +145,18 @@ def live_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{_PLAIN_FILES}", *folders] if n_plain else folders
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    return len(_glob(spark, path, "")) > 0
+def _leaves(spark: SparkSession, write: str) -> list[str]:
+    """The folders of a write's key partitions, or else its own if anything is in it."""
+    if write.endswith(_PLAIN_FILES):
+        return [write]
+    if len(partitions := _glob(spark, write, f"*{PARTITION_INFIX}*=*")):
+        return [f"{write}/{partition.getPath().getName()}" for partition in partitions]
+    return [write] if len(_glob(spark, write, _VISIBLE)) else []
 
 
-def is_versioned(spark: SparkSession, path: str) -> bool:
-    """Whether this module has written to ``path``."""
-    return len(_glob(spark, path, _NUMBERED)) > 0
-
-
-def _write(
-    rows: DataFrame, path: str, kind: str, partition_by: Sequence[str] = (), **options: str
-) -> str:
+def _write(rows: DataFrame, path: str, kind: str, save: Save) -> str:
     folder = _next_folder(rows.sparkSession, path, kind)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.format("parquet").save(folder, partitionBy=list(partition_by), **options)
+    save(rows, folder)
     return folder
 
 
@@ -135,10 +176,10 @@ def _first_number(folder: str) -> int:
 
 
 def _has_no_rows(spark: SparkSession, folder: str) -> bool:
-    """Spark writes an empty result as one file, whose footer tells so without a job."""
+    """Spark writes an empty result as no partition, or as one file whose footer tells so."""
     files = _glob(spark, folder, _PLAIN_FILES)
     if len(files) != 1:
-        return False
+        return len(_glob(spark, folder, _VISIBLE)) == 0
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     footer = reader.readFooter(spark._jsc.hadoopConfiguration(), files[0].getPath())
     return footer.getBlocks().isEmpty()

@@ -1,14 +1,17 @@
 """Parquet tables that jobs append to, update and replace, each write being all or nothing."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from addressflow.operators.incremental import absent_from
 from addressflow.operators.rows import last_per_key
-from addressflow.schemas import DATASET_TABLES
+from addressflow.operators.skew import estimated_bytes, is_broadcast
+from addressflow.schemas import DATASET_TABLES, TABLE_KEYS
 from addressflow.session import scratch_folder
 from addressflow.sources.dataset import no_rows, read_table
 from addressflow.sources.folders import (
@@ -16,28 +19,61 @@ from addressflow.sources.folders import (
     small_folders,
     write_append,
     write_merged,
+    write_patch,
     write_snapshot,
 )
+from addressflow.sources.partitions import Partitioning, partition_of
 
-# With more live folders than this, an append first merges the small ones.
+# A table, or a partition of one, with more live folders than this has them merged.
 MAX_LIVE_FOLDERS = 100
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. One that does not exist yet is empty."""
+    """A table at ``path``. One that does not exist yet is empty.
+
+    With a ``partition_key`` it is partitioned from its first write on. Any other table becomes so,
+    at the cost of one whole copy, when rows are first changed by key. From then on a change writes
+    only the partitions that hold its keys, and a join on the key does not shuffle the table.
+
+    The rows given to a change are read more than once, so materialize them if they are costly.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    partition_key: str | None = field(default=None, kw_only=True)
 
     def read(self) -> DataFrame:
         """The rows as of now."""
-        return self._current(self._load(live_folders(self.spark, self.path)))
+        folders, layout = self._state()
+        stored = self._load(folders)
+        if layout and not is_broadcast(stored) and not layout.is_outgrown(estimated_bytes(stored)):
+            stored = layout.read_buckets(self.spark, self.path, self.schema, folders)
+        return self._current(stored)
+
+    def read_around(self, rows: DataFrame, key: str) -> DataFrame:
+        """At least the stored rows that share a ``key`` with ``rows``, from their partitions."""
+        folders, layout = self._state()
+        if layout and layout.key == key:
+            folders = _within(folders, layout.touched_by(self._conform(rows, key)))
+        return self._current(self._load(folders))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        if len(folders := live_folders(self.spark, self.path)) > MAX_LIVE_FOLDERS:
+        folders, layout = self._state()
+        if self.partition_key and not layout:
+            if not folders:
+                return self.replace(rows)
+            self.replace(self._load(folders))
+            folders, layout = self._state()
+        if layout:
+            added = write_append(self._conform(rows), self.path, layout.save)
+            self._keep_in_shape()
+            return self._load(added)
+        if len(folders) > MAX_LIVE_FOLDERS:
             small = small_folders(folders)
             write_merged(self._current(self._load(small)).hint("rebalance"), self.path, small)
         return self._load(write_append(self._conform(rows), self.path))
@@ -46,25 +82,66 @@ class Table:
         """Add the rows whose ``key``, unique among them, is not stored; return them as stored."""
         return self.append(absent_from(rows, self.read(), *key))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored.
-
-        A table that is written with ``partition_by`` can only be replaced, not appended to.
-        """
-        return self._load([write_snapshot(self._conform(rows), self.path, partition_by)])
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        folders, layout = self._state()
+        if key := self.partition_key or (layout and layout.key):
+            self._partition(self._conform(rows), key, estimated_bytes(self._load(folders)))
+        else:
+            write_snapshot(self._conform(rows), self.path)
+        return self.read()
 
     def update(self, rows: DataFrame, key: str) -> DataFrame:
         """Replace the stored rows that share a ``key`` with ``rows``; return the whole table."""
-        if rows.isEmpty():
-            return self.read()
-        untouched = self.read().join(rows, key, "left_anti")
-        return self.replace(untouched.unionByName(self._conform(rows)))
+        return self.merge(rows, rows.limit(0), key)
 
     def delete(self, rows: DataFrame, key: str) -> DataFrame:
         """Remove the stored rows that share a ``key`` with ``rows``; return the whole table."""
-        if rows.isEmpty():
-            return self.read()
-        return self.replace(self.read().join(rows, key, "left_anti"))
+        return self.rewrite(rows, key, lambda stored: stored.join(rows, key, "left_anti"))
+
+    def merge(self, updates: DataFrame, deletes: DataFrame, key: str) -> DataFrame:
+        """``delete`` and then ``update`` in one write."""
+        keys, new = updates.select(key).union(deletes.select(key)), self._conform(updates)
+        return self.rewrite(keys, key, lambda old: old.join(keys, key, "anti").unionByName(new))
+
+    def rewrite(self, rows: DataFrame, key: str, change: Change) -> DataFrame:
+        """Apply ``change`` to the partitions that hold a ``key`` of ``rows``; return the table.
+
+        It gets their stored rows and returns their new ones, which may also have a key of ``rows``.
+        """
+        folders, layout = self._state()
+        if layout and layout.key == key:
+            if touched := layout.touched_by(self._conform(rows, key)):
+                changed = change(self._load(_within(folders, touched)))
+                self._write_partitions(self._conform(changed), layout, touched)
+        elif not rows.isEmpty():
+            stored = self._load(folders)
+            self._partition(self._conform(change(stored)), key, estimated_bytes(stored))
+        return self.read()
+
+    def _state(self) -> tuple[list[str], Partitioning | None]:
+        folders = live_folders(self.spark, self.path)
+        return folders, Partitioning.of(folders)
+
+    def _partition(self, rows: DataFrame, key: str, n_bytes: int) -> None:
+        layout = Partitioning.for_size(key, n_bytes)
+        self._write_partitions(rows, layout, range(layout.count))
+
+    def _write_partitions(
+        self, rows: DataFrame, layout: Partitioning, numbers: Collection[int]
+    ) -> None:
+        write = write_snapshot if len(numbers) == layout.count else write_patch
+        write(rows, self.path, partial(layout.save, only=numbers))
+        self._keep_in_shape()
+
+    def _keep_in_shape(self) -> None:
+        """Split a table that has outgrown its partitions, or merge those in too many pieces."""
+        folders, layout = self._state()
+        stored, pieces = self._load(folders), Counter(map(partition_of, folders))
+        if layout.is_outgrown(n_bytes := estimated_bytes(stored)):
+            self._partition(stored, layout.key, n_bytes)
+        elif crowded := {number for number, n in pieces.items() if n > MAX_LIVE_FOLDERS}:
+            self._write_partitions(self._load(_within(folders, crowded)), layout, crowded)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         return stored
@@ -74,8 +151,10 @@ class Table:
             return self.spark.read.schema(self.schema).parquet(*folders)
         return no_rows(self.spark, self.schema)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *names: str) -> DataFrame:
+        """The table's columns of ``rows``, or just the named ones, with their stored types."""
         layout = StructType.fromDDL(self.schema)
+        layout = StructType([layout[name] for name in names or layout.names])
         return rows.selectExpr(*layout.names).to(layout)
 
 
@@ -106,6 +185,15 @@ def writable_copy(
     spark: SparkSession, data_dir: str, name: str, schema: str | None = None
 ) -> Table:
     """A copy, in the shared folder, of a dataset's table. A wider ``schema`` adds null columns."""
-    table = scratch_table(spark, schema or DATASET_TABLES[name])
-    write_snapshot(read_table(spark, data_dir, name), table.path)
+    rows, key = read_table(spark, data_dir, name), TABLE_KEYS.get(name)
+    table = Table(spark, scratch_folder(spark), schema or DATASET_TABLES[name], partition_key=key)
+    if key:
+        layout = Partitioning.for_size(key, estimated_bytes(rows))
+        write_snapshot(rows, table.path, partial(layout.save, only=range(layout.count)))
+    else:
+        write_snapshot(rows, table.path)
     return table
+
+
+def _within(folders: Sequence[str], partitions: Collection[int]) -> list[str]:
+    return [folder for folder in folders if partition_of(folder) in partitions]

@@ -3,6 +3,7 @@
 All response bodies, URLs and keys here are made up for the tests. Nothing uses the network.
 """
 
+import io
 import json
 import math
 import time
@@ -15,7 +16,13 @@ import pytest
 from pyspark.errors import PythonException
 
 from addressflow.geocoding import provider
-from addressflow.geocoding.adapters import ERROR_BODY, THROTTLED_BODY, Provider, http_provider
+from addressflow.geocoding.adapters import (
+    ERROR_BODY,
+    THROTTLED_BODY,
+    Provider,
+    Reply,
+    http_provider,
+)
 from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.geocoding.responses import best_candidate, build_requests
@@ -197,6 +204,47 @@ def test_all_workers_together_keep_to_the_rate(rig):
     assert busiest_second <= 30 + 3
 
 
+def test_slow_answers_do_not_lower_the_rate(rig):
+    rig.look_up(map(str, range(8)), lambda request: NO_MATCH, "warm-up")
+    rig.log.write_text("")
+    rig.look_up(map(str, range(8, 168)), lambda _: time.sleep(0.3) or NO_MATCH, max_qps=40)
+    times = sorted(at for _, at in rig.calls())
+    per_second = [sum(start <= at < start + 1 for at in times) for start in times[40:80]]
+    # A call is noted a moment after its turn, so one may slip into the next second.
+    assert len(times) == 160 and 38 <= max(per_second) <= 41
+
+
+def test_a_throttling_provider_is_called_more_slowly(rig):
+    rig.look_up("abcdef", lambda request: THROTTLED_BODY, max_qps=40, workers=1, max_calls=1)
+    waits = [later - earlier for (_, earlier), (_, later) in pairwise(rig.calls())]
+    assert len(waits) == 5 and waits[-1] > 0.35
+
+
+def test_bodies_of_failed_calls_are_staged_unchanged_with_their_code(rig):
+    replies = [Reply("<h1>Slow down</h1>", 429), Reply(ok({}), 503), Reply(NO_MATCH, 404)]
+    found = rig.look_up("012", lambda request: replies[int(request["query"])], max_calls=1)
+    assert [row[2] for row in rows_of(found)] == ["throttled", "error", "no_match"]
+    assert rows_of(rig.staging.read(), "body", "http_status") == sorted(r[:2] for r in replies)
+    judged = ProviderGeocoder(None, rig.staging, "run").judge(found)
+    assert rows_of(judged, "outcome") == [("no_match",), ("retry",), ("retry",)]
+
+
+@pytest.mark.parametrize("refusal", [Reply("Forbidden", 403), Reply(features(code=7), 200)])
+def test_a_refusal_fails_the_job_but_loses_no_answer_and_no_attempt(rig, refusal):
+    statuses = FEATURE_LAYOUT["statuses"] | {"7": "refused"}
+    options = {"layout": ResponseLayout(**FEATURE_LAYOUT | {"statuses": statuses}), "max_calls": 1}
+    keys, log, good = "abcdefgh", rig.log, features("house")
+
+    def key_expires(request):
+        return refusal if len(log.read_text().splitlines()) > 3 else good
+
+    with pytest.raises(PermissionError, match="refused"):
+        rig.look_up(keys, key_expires, workers=1, max_in_flight=1, **options)
+    assert Counter(rows_of(rig.staging.read(), "body")) == {(good,): 3, (refusal.body,): 1}
+    finished = rig.look_up(keys, lambda request: good, **options)
+    assert rows_of(finished, "n_calls", "status") == [(1, "ok")] * 8 and len(rig.calls()) == 9
+
+
 def test_waits_grow_between_attempts(rig):
     rig.look_up(["k"], lambda request: None, first_wait_s=1, wait_growth=2.5)
     first, second = (later - earlier for (_, earlier), (_, later) in pairwise(rig.calls()))
@@ -228,16 +276,16 @@ def test_http_adapter_keeps_the_key_out_of_the_body(tmp_path, monkeypatch):
     with pytest.raises(PermissionError):
         call({"query": "MILL"})
     monkeypatch.setenv("GEOCODER_KEY", "made-up-key")
-    assert call({"query": "MILL"}) == '{"status":"no_match","echo":"REDACTED"}'
+    assert call({"query": "MILL"}).body == '{"status":"no_match","echo":"REDACTED"}'
 
 
-def test_http_adapter_sorts_failures(monkeypatch):
-    def refuse(url, timeout):
-        raise urllib.error.HTTPError(url, int(url), "refused", None, None)
+@pytest.mark.parametrize("code", [403, 404, 429, 502])
+def test_http_adapter_returns_failures_as_they_came(monkeypatch, code):
+    def fail(url, timeout):
+        body = io.BytesIO(f"no luck with {url}".encode())
+        raise urllib.error.HTTPError(url, code, "failed", {"Retry-After": "12"}, body)
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    call = http_provider("{query}").call
-    assert call({"query": "429"}) == THROTTLED_BODY
-    assert call({"query": "502"}) == ERROR_BODY
-    with pytest.raises(PermissionError):
-        call({"query": "403"})
+    monkeypatch.setattr(urllib.request, "urlopen", fail)
+    monkeypatch.setenv("GEOCODER_KEY", "made-up-key")
+    call = http_provider("{query}?{key}", "GEOCODER_KEY").call
+    assert call({"query": "MILL"}) == Reply("no luck with MILL?REDACTED", code, 12)

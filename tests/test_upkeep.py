@@ -1,17 +1,23 @@
 """The jobs that repair and prune the stored tables, stopped after each of their writes in turn."""
 
+import json
 from contextlib import suppress
+from dataclasses import replace
 from itertools import count
 
 import pytest
 
 from addressflow import schemas
+from addressflow.geocoding.adapters import recorded_provider
+from addressflow.geocoding.expected_sql import best_candidates, last_calls, outcomes
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
+from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
+from addressflow.geocoding.tiers import tiered
 from addressflow.plans import load, queries, upkeep
 from addressflow.sources import folders
 from addressflow.sources.dataset import read_table
 from addressflow.sources.tables import Table
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, run_sql
 from tests.town import JANUARY, key_of, place, record
 
 LAYOUTS = {
@@ -21,6 +27,7 @@ LAYOUTS = {
     "responses": schemas.PROVIDER_RESPONSES,
     "archive": upkeep.RETIRED_RESULTS,
     "mapping": upkeep.SURVIVORS,
+    "staging": STAGED_CALLS,
 }
 
 
@@ -106,6 +113,70 @@ def test_the_repaired_load_accounts_for_every_record(spark, any_dir):
     assert any(row.state == "accepted" and row.address_key != row.old.address_key for row in rows)
 
 
+def test_the_provider_is_paid_only_for_what_the_gazetteer_lacks(spark, despite_stops):
+    raw = frame(spark, schemas.RAW_ADDRESSES, [record(n, f"Apt 9, {n} Mill Rd") for n in (1, 2, 3)])
+    rules = frame(spark, schemas.ADDRESS_RULES, [])
+    gazetteer = frame(spark, schemas.GAZETTEER, [place("known", "1", "MILL ROAD")])
+    # This answer is made up for the test.
+    hit = {"place_id": "paid", "match_level": "address", "distance": 0, "lat": 1, "lon": 2}
+    calls = [(n, key_of(n), json.dumps({"status": "ok", "candidates": [hit]})) for n in (1, 2)]
+    provider = recorded_provider(frame(spark, schemas.PROVIDER_RESPONSES, calls))
+    free, policy = GazetteerGeocoder(gazetteer), replace(CallPolicy.unlimited(spark), max_calls=1)
+
+    def tiered_load(staging, **at):
+        paid = ProviderGeocoder(provider, staging, "new", policy)
+        load.load_with_repairs(raw, rules, gazetteer, load.LoadTables(**at), "new", [free, paid])
+
+    results, final, _, staged = despite_stops(
+        tiered_load, results=[], final=[], rejected=[], staging=[]
+    )
+    assert rows_of(results, "place_id") == rows_of(final, "place_id") == [("known",), ("paid",)]
+    assert rows_of(staged, "address_key") == sorted([(key_of(2),), (key_of(3),)])
+
+
+def test_an_outage_of_an_earlier_tier_is_not_taken_for_a_failure(spark):
+    def answering(*given):
+        answers = frame(spark, schemas.GEOCODE_RESULTS, list(zip("abc", given)))
+        return lambda addresses: answers.join(addresses, "address_key", "left_semi")
+
+    tiers = answering("retry", "retry", "ambiguous"), answering("accepted", "no_match", "no_match")
+    found = tiered(tiers)(frame(spark, "address_key STRING", ["a", "b", "c"]))
+    assert [row[1] for row in rows_of(found)] == ["accepted", "retry", "no_match"]
+
+
+def test_the_tiered_load_is_the_repaired_load_and_then_the_provider(spark, data_dir):
+    repaired = queries.geocode_load_repaired(spark, data_dir).where("result_run_id = 'repair'")
+    free = set(rows_of(repaired, "address_key", "state", "place_id"))
+    rest = f"SELECT unnest({[key for key, state, _ in free if state != 'accepted']}) AS address_key"
+    made = f"(SELECT address_key, response_id, body FROM ({last_calls(3, rest)}))"
+    paid = f"""SELECT address_key, 'provider', response_id, outcome, place_id
+               FROM {made} JOIN ({outcomes(best_candidates(made))}) USING (address_key)"""
+    expected = [tuple(row.values()) for row in run_sql(data_dir, paid).to_pylist()]
+    expected += [(key, "gazetteer", 0, *answer) for key, *answer in free if answer[0] == "accepted"]
+    found = rows_of(queries.geocode_load_tiered(spark, data_dir))
+    assert [row[:5] for row in found] == sorted(expected)
+    assert all(row[-1] for row in found if row[3] == "accepted")
+
+
+def test_rolling_back_keeps_what_other_runs_support(spark, despite_stops, tmp_path):
+    def of_run(run_id, *rows):
+        return [(*row[:-1], run_id) for row in rows]
+
+    faulty = of_run("bad", result(1, "shared"), result(2, "alone"), result(3, None, "no_match"))
+    sound = of_run("good", result(4, "shared"), result(5, "alone", "ambiguous"))
+    withdrawn = of_run("bad", published("shared"), published("alone"))
+    archive = str(tmp_path / "undone")
+    results, final = despite_stops(
+        lambda **at: upkeep.roll_back_runs(["bad", "unknown"], **at, archive_path=archive),
+        results=faulty + sound,
+        final=withdrawn + of_run("manual", published("by hand")),
+    )
+    assert rows_of(results) == sorted(sound)
+    assert rows_of(final, "place_id", "run_id") == [("by hand", "manual"), ("shared", "good")]
+    for name, rows in (("results", faulty), ("final", withdrawn)):
+        assert rows_of(Table(spark, f"{archive}/{name}", LAYOUTS[name]).read()) == sorted(rows)
+
+
 def test_a_withdrawn_place_stays_out_after_the_next_load(spark, despite_stops):
     feed = [
         {"change_id": 1, "place_id": "gone", "op": "delete"},
