@@ -1,6 +1,7 @@
 """Continuous jobs on Structured Streaming.
 
 A job takes streaming DataFrames and the tables to keep, and returns a writer that has not been
-started, so the caller chooses the trigger and the checkpoint folder. Every sink is idempotent: a
-batch that is replayed after a stop changes nothing.
+started, so the caller chooses the trigger and the checkpoint folder; only the retrying load, which
+needs batches without input, starts itself. Every sink is idempotent: a batch that is replayed after
+a stop changes nothing.
 """

@@ -6,10 +6,13 @@ from addressflow.geocoding.expected_sql import (
     BUILD_REQUESTS,
     CALLS,
     NEW_ADDRESSES,
+    best_candidates,
     gazetteer_outcomes,
     judged_bodies,
+    last_calls,
+    outcomes,
 )
-from addressflow.plans.expected_sql import ACCEPTED_PLACE, GEOCODE_LOAD_GAZETTEER
+from addressflow.plans.expected_sql import ACCEPTED_PLACE, GEOCODE_LOAD_GAZETTEER, places_to_add
 from addressflow.sources.expected_sql import LAST_EDITS
 from addressflow.spatial.expected_sql import VISIT_ERRORS
 
@@ -18,6 +21,15 @@ STREAM_GEOCODE_LOAD = f"""
            (place_id IN (SELECT place_id FROM ({GEOCODE_LOAD_GAZETTEER}))) IS TRUE AS in_final
     FROM ({gazetteer_outcomes(NEW_ADDRESSES)})"""
 
+STREAM_GEOCODE_RETRIES = with_views(
+    """SELECT address_key, response_id::INT AS n_calls, coalesce(outcome, 'given_up') AS outcome,
+              place_id, lat, lon, (place_id IN (SELECT place_id FROM published)) IS TRUE AS in_final
+       FROM made LEFT JOIN settled USING (address_key)""",
+    made=f"SELECT address_key, response_id, body FROM ({last_calls(5)})",
+    settled=f"FROM ({outcomes(best_candidates('made'))}) WHERE outcome <> 'retry'",
+    published=f"FROM final_places UNION ALL FROM ({places_to_add('FROM settled', 'stream')})",
+)
+
 STREAM_NEW_ADDRESSES = BUILD_REQUESTS
 
 STREAM_DAILY_QUALITY = f"""

@@ -1,14 +1,20 @@
 """The continuous jobs, rehearsed on a dataset folder whose tables are replayed as streams."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from addressflow.geocoding.adapters import recorded_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
+from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.operators.skew import spread_join
-from addressflow.plans.load import LoadTables
+from addressflow.plans.load import LoadTables, lookup_report
 from addressflow.session import scratch_folder
 from addressflow.sources.dataset import read_table
+from addressflow.sources.tables import scratch_table
 from addressflow.streaming import addresses, alerts, lookups
 from addressflow.streaming.feeds import drain, replay
+from addressflow.streaming.retries import GIVEN_UP, RetryingLoad
 
 
 def stream_geocode_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +33,23 @@ def stream_geocode_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_geocode_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new address with its calls and its result, once the continuous load retries no more."""
+    tables, staging = LoadTables.copied_from(spark, data_dir), scratch_table(spark, STAGED_CALLS)
+    stored_before = tables.results.read()
+    provider = recorded_provider(read_table(spark, data_dir, "provider_responses"))
+    policy = replace(CallPolicy.unlimited(spark), max_calls=5, first_wait_s=0.1)
+    geocoder = ProviderGeocoder(provider, staging, "stream", policy)
+    load = RetryingLoad(geocoder, tables, given_up=scratch_table(spark, GIVEN_UP))
+    load.drain(replay(read_table(spark, data_dir, "raw_addresses")), scratch_folder(spark))
+    return lookup_report(tables, stored_before, staging).selectExpr(
+        "address_key",
+        "n_calls",
+        "coalesce(outcome, 'given_up') AS outcome",
+        *("place_id", "lat", "lon", "in_final"),
+    )
+
+
 def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup queue that the arriving records feed, each unknown address exactly once."""
     queue = addresses.queue_table(spark, scratch_folder(spark))

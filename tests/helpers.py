@@ -9,6 +9,19 @@ from pyspark.sql.types import StructType
 
 from addressflow.schemas import DATASET_TABLES
 from addressflow.sources.dataset import table_path
+from addressflow.streaming.feeds import read_feed
+
+
+class Feed:
+    """A folder into which a test drops files, one per batch."""
+
+    def __init__(self, spark, folder, schema):
+        folder.mkdir()
+        self.spark, self.folder, self.schema = spark, str(folder), schema
+        self.stream = read_feed(spark, self.folder, schema, files_per_batch=1)
+
+    def send(self, *rows):
+        frame(self.spark, self.schema, rows).coalesce(1).write.parquet(self.folder, mode="append")
 
 
 def arrow_table(schema, rows):

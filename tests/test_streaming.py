@@ -11,23 +11,11 @@ from addressflow.cleaning.dedup import distinct_addresses
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.sources.tables import Table
 from addressflow.streaming import addresses, alerts, lookups
-from addressflow.streaming.feeds import drain, read_feed
-from tests.helpers import frame, rows_of
+from addressflow.streaming.feeds import drain
+from tests.helpers import Feed, frame, rows_of
 from tests.town import JANUARY, place, record
 
 
-class Feed:
-    """A folder into which a test drops files, one per batch."""
-
-    def __init__(self, spark, folder, schema):
-        folder.mkdir()
-        self.spark, self.folder, self.schema = spark, str(folder), schema
-        self.stream = read_feed(spark, self.folder, schema, files_per_batch=1)
-
-    def send(self, *rows):
-        frame(self.spark, self.schema, rows).coalesce(1).write.parquet(self.folder, mode="append")
-
-
 def hours(n):
     return JANUARY + timedelta(hours=n)
 
