@@ -14,7 +14,7 @@ from addressflow.schemas import ADDRESS_FIELDS, PLACE_FIELDS
 from addressflow.session import materialize
 
 # What a misspelt address and its place agree on. The scope is the postcode, or empty for "any".
-_BLOCK = ("country", "city", "house_no", "scope")
+BLOCK = ("country", "city", "house_no", "scope")
 # What an address has in common with any place that matches it, exactly or not.
 _SHARED = ("country", "city", "coalesce(house_no, '')")
 
@@ -45,7 +45,7 @@ class GazetteerGeocoder:
         """Each address with every place of the same five fields, or once with ``no_match``."""
         keys = materialize(addresses.select("address_key"))
         hits = spread_join(self._places.select("address_key", "place"), keys, ["address_key"])
-        return _candidate_rows(hits.withColumn("distance", F.lit(0)), self._unlisted(keys))
+        return _candidate_rows(hits.withColumn("distance", F.lit(0)), self.unlisted(keys))
 
     def fuzzy_candidates(self, addresses: DataFrame) -> DataFrame:
         """Each address that has no exact match with every near place, or once with ``no_match``.
@@ -53,12 +53,28 @@ class GazetteerGeocoder:
         A near place has the address's country, city and house number, its postcode if it has one,
         and a street within ``max_distance`` edits.
         """
-        misses = materialize(self._unlisted(addresses))
+        misses = materialize(self.unlisted(addresses))
         near = materialize(self._similar_streets(misses).drop("place", "last_id"))
-        hits = spread_join(self._scoped_places(), near, [*_BLOCK, "known_street"])
+        hits = spread_join(self.scoped_places(), near, [*BLOCK, "known_street"])
         found = near.select("address_key").distinct()
         return _candidate_rows(hits, misses.join(found, "address_key", "left_anti"))
 
+    def scoped_places(self) -> DataFrame:
+        """Each ``place`` with its ``known_street``, in each ``BLOCK`` that it can be found from."""
+        return self._places.where("house_no IS NOT NULL").selectExpr(
+            "country",
+            "city",
+            "house_no",
+            "explode(array_distinct(array('', coalesce(postcode, '')))) AS scope",
+            "street AS known_street",
+            "place",
+        )
+
+    def unlisted(self, addresses: DataFrame) -> DataFrame:
+        """The addresses that have no exact match."""
+        listed = self._places.select("address_key").distinct()
+        return addresses.join(listed, "address_key", "left_anti")
+
     def _answers(self, addresses: DataFrame) -> DataFrame:
         looked_up = materialize(
             addresses.select("address_key", *ADDRESS_FIELDS).join(
@@ -89,32 +105,20 @@ class GazetteerGeocoder:
 
     @cached_property
     def _by_street(self) -> EditDistanceIndex:
-        streets = materialize(_collapse_copies(self._scoped_places(), *_BLOCK, "known_street"))
-        return EditDistanceIndex(streets, _BLOCK, "known_street", self._max_distance)
-
-    def _scoped_places(self) -> DataFrame:
-        return self._places.where("house_no IS NOT NULL").selectExpr(
-            "country",
-            "city",
-            "house_no",
-            "explode(array_distinct(array('', coalesce(postcode, '')))) AS scope",
-            "street AS known_street",
-            "place",
-        )
-
-    def _unlisted(self, addresses: DataFrame) -> DataFrame:
-        listed = self._places.select("address_key").distinct()
-        return addresses.join(listed, "address_key", "left_anti")
+        streets = materialize(_collapse_copies(self.scoped_places(), *BLOCK, "known_street"))
+        return EditDistanceIndex(streets, BLOCK, "known_street", self._max_distance)
 
     def _similar_streets(self, addresses: DataFrame) -> DataFrame:
-        probes = (
-            addresses.where("house_no IS NOT NULL")
-            .withColumn("scope", F.expr("coalesce(postcode, '')"))
-            .select("address_key", *_BLOCK, "street")
-        )
+        probes = with_scope(addresses).select("address_key", *BLOCK, "street")
         return self._by_street.search(probes, "street")
 
 
+def with_scope(addresses: DataFrame) -> DataFrame:
+    """The addresses that can be matched to a similar street, with the columns of ``BLOCK``."""
+    numbered = addresses.where("house_no IS NOT NULL")
+    return numbered.withColumn("scope", F.expr("coalesce(postcode, '')"))
+
+
 def _collapse_copies(places: DataFrame, *keys: str) -> DataFrame:
     """The first ``place`` of each key, and the ``last_id``, which differs if there are several."""
     return places.groupBy(*keys).agg(

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from addressflow.cleaning.dedup import dedup_addresses
+from addressflow.geocoding import free_form, weighted
 from addressflow.learning import countries, failures, matching, tagger
+from addressflow.session import scratch_folder
 from addressflow.sources.dataset import read_table
 
 HELD_OUT_FROM = date(2025, 4, 1)
@@ -46,3 +48,29 @@ def learn_address_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_clerk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label for each word of the lines put before clerks, learnt from their earlier labels."""
     return tagger.tag_clerk_lines(read_table(spark, data_dir, "tagged_lines"), HELD_OUT_FROM)
+
+
+def geocode_free_form_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line put before clerks, read whole into its fields and matched to the known places."""
+    geocoded = free_form.learn_and_geocode_lines(
+        read_table(spark, data_dir, "tagged_lines"),
+        read_table(spark, data_dir, "gazetteer"),
+        HELD_OUT_FROM,
+        model_path=scratch_folder(spark),
+        rejected_path=scratch_folder(spark),
+        report_path=scratch_folder(spark),
+    )
+    answer = ("outcome", "place_id", "lat", "lon")
+    return geocoded.select("tagged_id", "held_out", *tagger.LABELS, *answer)
+
+
+def learn_edit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest place of each misspelt address, by the typing errors that clerks have seen."""
+    return weighted.match_with_learnt_costs(
+        read_table(spark, data_dir, "raw_addresses"),
+        read_table(spark, data_dir, "gazetteer"),
+        read_table(spark, data_dir, "match_reviews"),
+        HELD_OUT_FROM,
+        costs_path=scratch_folder(spark),
+        report_path=scratch_folder(spark),
+    )

@@ -31,6 +31,12 @@ def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--dataset"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """The sample with enough labels to measure a model by."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(request, spark, tmp_path_factory):
     return write_odd_dataset(tmp_path_factory.mktemp("odd"), request.config.getoption("--odd-seed"))
