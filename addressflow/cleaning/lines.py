@@ -12,7 +12,8 @@ from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize
 
 # Whole words of a cleaned line that name a part of a building, or a post office box.
-UNIT = f"(?<![^ ])(FLAT|APT|UNIT|SUITE) ({HOUSE_NUMBER})(?![^ ])"
+UNIT_TYPES = "FLAT|APT|UNIT|SUITE"
+UNIT = f"(?<![^ ])({UNIT_TYPES}) ({HOUSE_NUMBER})(?![^ ])"
 PO_BOX = "(?<![^ ])P ?O BOX ([0-9]+)(?![^ ])"
 MAX_POSTCODE_WORDS = 2
 IS_ONE_LINE = "address_line IS NOT NULL AND coalesce(postcode, city, country) IS NULL"

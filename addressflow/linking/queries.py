@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from addressflow.cleaning.dedup import dedup_addresses, distinct_addresses
-from addressflow.linking import accounts, addresses, redirects
+from addressflow.linking import accounts, addresses, buildings, redirects
+from addressflow.session import scratch_folder
 from addressflow.sources.dataset import read_table
 
 
@@ -13,6 +14,17 @@ def cluster_address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.cluster_address_variants(dedup_addresses(raw))
 
 
+def group_addresses_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses grouped by the building they mean, weighing the evidence for and against."""
+    return buildings.group_by_building(
+        read_table(spark, data_dir, "raw_addresses"),
+        read_table(spark, data_dir, "gazetteer"),
+        read_table(spark, data_dir, "match_reviews"),
+        mapping_path=scratch_folder(spark),
+        report_path=scratch_folder(spark),
+    )
+
+
 def similar_address_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate addresses by overall text similarity, whichever field was mistyped."""
     raw = read_table(spark, data_dir, "raw_addresses")
