@@ -11,6 +11,8 @@ from addressflow.operators.rows import with_columns_once
 
 IS_SETTLED = "status IN ('ok', 'no_match')"
 
+_TIED = "filter(ranked, r -> r.distance = ranked[0].distance)"
+
 
 def build_requests(addresses: DataFrame) -> DataFrame:
     """One URL-encoded ``query`` per address. It holds no host name and no credential."""
@@ -55,22 +57,42 @@ def best_candidate(
     The smallest place_id stands for a tie. An ``ok`` response with no candidate within
     ``max_distance`` becomes ``no_match``. The choice is made inside the row, with no shuffle.
     """
-    eligible = f"filter(candidates, c -> c.place_id IS NOT NULL AND c.distance <= {max_distance})"
-    ranked = f"sort_array(transform({eligible}, (c, i) -> struct(c.distance, c.place_id, i, c)))"
-    tied = "filter(ranked, r -> r.distance = ranked[0].distance)"
-    bodies = read_bodies(responses.select("address_key", "body"), layout)
     return (
-        with_columns_once(bodies, {"ranked": F.expr(f"coalesce({ranked}, array())")})
+        _with_ranked_candidates(responses, max_distance, layout)
         .withColumn("chosen", F.expr("get(ranked, 0).c"))
         .selectExpr(
             "address_key",
             "if(status = 'ok' AND chosen IS NULL, 'no_match', status) AS status",
             "chosen.*",
-            f"size(array_distinct({tied}.place_id)) AS n_best",
+            f"size(array_distinct({_TIED}.place_id)) AS n_best",
         )
     )
 
 
+def tied_candidates(
+    responses: DataFrame, max_distance: int = 2, layout: ResponseLayout = OWN_LAYOUT
+) -> DataFrame:
+    """The ``options`` of each address that has any: all best candidates with valid coordinates.
+
+    A place that is best twice counts as its earlier entry.
+    """
+    distinct = f"filter({_TIED}, (r, n) -> r.place_id IS DISTINCT FROM get(ranked, n - 1).place_id)"
+    located = f"filter({distinct}.c, c -> abs(c.lat) <= 90 AND abs(c.lon) <= 180)"
+    options = F.expr(f"transform({located}, c -> struct(c.place_id, c.lat, c.lon))")
+    ranked = _with_ranked_candidates(responses, max_distance, layout)
+    found = with_columns_once(ranked, {"options": options}).where("size(options) > 0")
+    return found.select("address_key", "options")
+
+
 def provider_outcomes(responses: DataFrame) -> DataFrame:
     """The judged answer of each address in a log of provider calls, by its last call."""
     return classify_results(best_candidate(latest_responses(responses)))
+
+
+def _with_ranked_candidates(
+    responses: DataFrame, max_distance: int, layout: ResponseLayout
+) -> DataFrame:
+    eligible = f"filter(candidates, c -> c.place_id IS NOT NULL AND c.distance <= {max_distance})"
+    ranked = f"sort_array(transform({eligible}, (c, i) -> struct(c.distance, c.place_id, i, c)))"
+    bodies = read_bodies(responses.select("address_key", "body"), layout)
+    return with_columns_once(bodies, {"ranked": F.expr(f"coalesce({ranked}, array())")})

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from addressflow.geocoding.responses import latest_responses, tied_candidates
 from addressflow.sources.dataset import read_table
-from addressflow.spatial import depots, places, visits
+from addressflow.spatial import depots, places, trips, visits
 
 
 def nearest_depot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,24 @@ def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def optimize_trip_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's geocoded stops in a short driving order, with its length before and after."""
+    return trips.optimize_trip_order(
+        read_table(spark, data_dir, "stop_visits"),
+        read_table(spark, data_dir, "raw_addresses"),
+        read_table(spark, data_dir, "geocode_results"),
+    )
+
+
+def resolve_ties_by_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each visit, that one of the provider's tied candidates which makes its trip shortest."""
+    return trips.resolve_ties_by_trip(
+        read_table(spark, data_dir, "stop_visits"),
+        read_table(spark, data_dir, "raw_addresses"),
+        tied_candidates(latest_responses(read_table(spark, data_dir, "provider_responses"))),
+    )
+
+
 def _visit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visit_errors(
         read_table(spark, data_dir, "stop_visits"),
