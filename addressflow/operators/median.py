@@ -4,11 +4,14 @@ A group of ordinary size is solved inside one task. A larger one never meets in
 its iterations is an aggregate over the whole cluster.
 
 Both follow the same rules. Widely spread positions can have several local minima, so a group starts
-from one member in each of its fullest grid cells, and keeps the best result. Each start runs until
-its slope is flat: the optimum is at most twice the mean distance away, so a slope of s means that
-the mean distance exceeds its minimum by a share of 2s at most.
+from one member in each of its grid cells, and keeps the best result. The mean distance changes no
+faster than the position, and a cell is passed over only if that proves all of it worse than a point
+already seen. Each start runs until its slope is flat: the optimum is at most twice the mean
+distance away, so a slope of s means that the mean distance exceeds its minimum by a share of 2s.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,8 +38,9 @@ _SMOOTHING = 0.1 / EARTH_RADIUS_M
 MAX_STEPS = 100_000
 # A pass over the cluster is costly, so it tries several multiples of the step at once.
 _STRIDES = (1, 2, 4, 16, 64, 256, 1_024)
-# Cells are about 7 degrees wide. One with far fewer points than the fullest holds mere strays.
-_CELLS_PER_RADIUS, _MOST_STARTS, _STRAY_RATIO = 8, 16, 32
+# Cells are about 7 degrees wide, and no two points of one are further apart than this angle.
+_CELLS_PER_RADIUS = 8
+_CELL_SPAN = 2 * math.asin(math.sqrt(3) / _CELLS_PER_RADIUS / 2)
 _NOT_CONVERGED = "a geometric median did not converge"
 
 
@@ -69,18 +73,8 @@ def geometric_medians(points: DataFrame, key: str, min_points: int = 1) -> DataF
 
 
 def _solve_on_cluster(points: DataFrame, key: str) -> DataFrame:
-    starts = (
-        points.groupBy(key, per_axis(f"floor(at.{{axis}} * {_CELLS_PER_RADIUS})"))
-        .agg(F.expr("count(*) AS n"), F.expr("min(at) AS centre"))
-        .selectExpr(
-            key,
-            "centre",
-            f"row_number() OVER (PARTITION BY {key} ORDER BY n DESC, centre) AS start",
-            f"n * {_STRAY_RATIO} >= max(n) OVER (PARTITION BY {key}) AS populous",
-        )
-        .where(f"start <= {_MOST_STARTS} AND populous")
-    )
-    state = stage(_assess(points, starts, key))
+    assessed = _assess(points, _promising_starts(points, key), key)
+    state = stage(_near_the_best(assessed, key, _CELL_SPAN))
     is_steep = f"slope > {MAX_SLOPE}"
     for _ in range(MAX_STEPS):
         if state.where(is_steep).isEmpty():
@@ -98,6 +92,28 @@ def _solve_on_cluster(points: DataFrame, key: str) -> DataFrame:
     raise ArithmeticError(_NOT_CONVERGED)
 
 
+def _promising_starts(points: DataFrame, key: str) -> DataFrame:
+    """A member of each cell that can win, judged as if all points lay at such members."""
+    cells = (
+        points.groupBy(key, per_axis(f"floor(at.{{axis}} * {_CELLS_PER_RADIUS})"))
+        .agg(F.expr("struct(min(at) AS centre, count(*) AS n) AS cell"))
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(cell)) AS cells"), F.expr("sum(cell.n) AS n_points"))
+    )
+    cosine = " + ".join(f"cell.centre.{axis} * centre.{axis}" for axis in AXES)
+    added = f"(total, cell) -> total + cell.n * acos(greatest(least({cosine}, 1), -1))"
+    rough = cells.selectExpr("*", "posexplode(cells.centre) AS (start, centre)").selectExpr(
+        key, "start", "centre", f"aggregate(cells, 0D, {added}) / n_points AS angle"
+    )
+    # This angle and the best one may each be off by a cell.
+    return _near_the_best(rough, key, 3 * _CELL_SPAN).drop("angle")
+
+
+def _near_the_best(starts: DataFrame, key: str, margin: float) -> DataFrame:
+    compared = starts.selectExpr("*", f"min(angle) OVER (PARTITION BY {key}) AS best")
+    return compared.where(f"angle <= best + {margin}").drop("best")
+
+
 def _assess(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
     """Each centre's mean ``angle`` to its group, that smoothed as ``cost``, its slope and step."""
     chord = F.sqrt(sum_over_axes("pow(at.{axis} - centre.{axis}, 2)"))
@@ -130,6 +146,10 @@ def _solve_groups(members: pa.Array) -> pa.Array:
     centres, angles = np.zeros((len(sizes), len(AXES))), np.full(len(sizes), np.inf)
     for starts in _starts(points, group):
         running = group[starts]
+        at_start = _group_means(points[np.isin(group, running)], sizes[running], points[starts])[0]
+        if not len(starts := starts[at_start <= angles[running] + _CELL_SPAN]):
+            continue
+        running = group[starts]
         found, theirs = _descend(points[np.isin(group, running)], sizes[running], points[starts])
         better = theirs < angles[running]
         centres[running[better]], angles[running[better]] = found[better], theirs[better]
@@ -142,11 +162,9 @@ def _starts(points: np.ndarray, group: np.ndarray) -> list[np.ndarray]:
     for coordinate in np.floor(points.T * _CELLS_PER_RADIUS).astype(np.int64):
         cell = cell * (2 * _CELLS_PER_RADIUS + 1) + coordinate
     _, firsts, counts = np.unique(cell, return_index=True, return_counts=True)
-    order = np.lexsort((firsts, -counts, group[firsts]))
-    firsts, counts = firsts[order], counts[order]
-    fullest = np.searchsorted(group[firsts], group[firsts])
-    rank = np.where(counts * _STRAY_RATIO >= counts[fullest], np.arange(len(order)) - fullest, -1)
-    return [firsts[rank == number] for number in range(min(rank.max() + 1, _MOST_STARTS))]
+    firsts = firsts[np.lexsort((firsts, -counts, group[firsts]))]
+    rank = np.arange(len(firsts)) - np.searchsorted(group[firsts], group[firsts])
+    return [firsts[rank == number] for number in range(rank.max() + 1)]
 
 
 def _descend(

@@ -139,6 +139,16 @@ def test_medians_of_awkward_groups(spark):
     assert_medians(rows_of(medians), groups)
 
 
+@pytest.mark.parametrize("points_per_task", [10, 100])
+def test_the_best_of_many_local_minima_is_found(spark, monkeypatch, points_per_task):
+    monkeypatch.setattr(median, "POINTS_PER_TASK_GROUP", points_per_task)
+    west = [-169, -150, -136, -116, -101, -81, -68, -54, -31, -17, -2]
+    ring = [(0.0, float(lon)) for lon in (*west, 16, 31, 52, 67, 89, 105, 117, 135, 154, 168)]
+    found = geometric_medians(as_frame(spark, ring).selectExpr("*", "0 AS key"), "key").first()
+    least = min(sum(metres(centre, point) for point in ring) for centre in ring) / len(ring)
+    assert found.mean_distance_m <= 1.001 * least
+
+
 def test_a_spread_group_has_one_median_whatever_its_size(spark):
     corners = [(-46.0, 152.0), (57.0, 14.0), (-12.0, -75.0)]
     sizes = (median.POINTS_PER_TASK_GROUP - 2, median.POINTS_PER_TASK_GROUP + 1)
