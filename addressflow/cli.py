@@ -4,24 +4,31 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from addressflow import schemas
+from addressflow.cleaning.dedup import distinct_addresses
+from addressflow.geocoding import free_form, weighted
 from addressflow.geocoding.adapters import http_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
-from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy
+from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
+from addressflow.learning.edit_costs import EDIT_COSTS, EditCosts
+from addressflow.learning.line_reader import LineReader
+from addressflow.linking.buildings import group_by_building
 from addressflow.plans import backfill, batch, load, upkeep
-from addressflow.session import build_session
+from addressflow.session import build_session, materialize
 from addressflow.sources import database, geojson
-from addressflow.sources.dataset import read_addresses, read_declared
+from addressflow.sources.dataset import no_rows, read_addresses, read_declared
 from addressflow.sources.folders import write_snapshot
 from addressflow.sources.tables import Table
 from addressflow.streaming.addresses import load_continuously
 from addressflow.streaming.feeds import drain, read_feed
+from addressflow.streaming.retries import GIVEN_UP, RetryingLoad
 
 QUERY_PACKAGES = (
     "cleaning",
@@ -40,8 +47,13 @@ _REQUIRED = {
     "rules": "Parquet table of replacement rules",
     "changes": "Parquet table of changes to the known places",
     "decisions": "Parquet table of the clerks' decisions on pairs of record and place",
-    "archive": "table of retired results",
-    "mapping": "table of removed place ids and their survivors",
+    "lines": "Parquet table of free-form address lines",
+    "archive": "where to keep the rows that are taken out",
+    "mapping": "table of what was merged, and into what",
+    "model": "where what was learnt is kept",
+    "report": "table of how well the clerks' labels are met",
+    "held-out-from": "day from which labels are kept for the report alone, such as 2025-04-01",
+    "given-up": "table of addresses whose lookups never settled",
     "results": "table of settled lookups",
     "final": "table of accurate places",
     "rejected": "table of rejected records",
@@ -57,6 +69,8 @@ _REQUIRED = {
     "table": "name of the table in the database",
 }
 _TABLES = ("results", "final", "rejected")
+_LEARNING = ("gazetteer", "held-out-from", "model", "report")
+_POLICY = ("max_qps", "workers", "max_in_flight", "max_calls", "first_wait_s", "wait_growth")
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -90,15 +104,27 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", required=True, help=_REQUIRED[option])
         return sub
 
+    def with_provider(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--key-variable", help="the executors' environment variable with the key")
+        sub.add_argument("--layout", type=Path, help="JSON file that describes the bodies")
+        for name in _POLICY:
+            default = getattr(CallPolicy, name)
+            sub.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
+        return sub
+
+    paid = ("source", "url", "staging", *_TABLES, "run-id")
     command("dedup", _dedup, "source", "output", "rejected")
     command("load", _load, "source", "gazetteer", *_TABLES, "run-id")
     command("load-repaired", _load_repaired, "source", "rules", "gazetteer", *_TABLES, "run-id")
-    paid = command("load-provider", _load_provider, "source", "url", "staging", *_TABLES, "run-id")
-    paid.add_argument("--key-variable", help="the executors' environment variable with the key")
-    paid.add_argument("--layout", type=Path, help="JSON file that describes the provider's bodies")
-    paid.add_argument("--max-qps", type=float, default=CallPolicy.max_qps)
-    paid.add_argument("--workers", type=int, default=CallPolicy.workers)
-    paid.add_argument("--first-wait-s", type=float, default=CallPolicy.first_wait_s)
+    with_provider(command("load-provider", _load_provider, *paid))
+    tiers = with_provider(command("load-tiered", _load_tiered, *paid, "rules"))
+    tiers.add_argument("--gazetteer", help=_REQUIRED["gazetteer"])
+    both = ["gazetteer", "provider"]
+    tiers.add_argument("--geocoders", nargs="+", choices=both, default=both, help="in this order")
+    retrying = with_provider(command("stream-provider", _stream_provider, *paid, "checkpoint"))
+    retrying.add_argument("--given-up", required=True, help=_REQUIRED["given-up"])
+    retrying.add_argument("--files-per-batch", type=int, default=1000)
+    retrying.add_argument("--keep-running", action="store_true", help="wait for more records")
     command("backfill", _backfill, "source", "gazetteer", *_TABLES, "ledger")
     stream = command("stream", _stream, "source", "gazetteer", *_TABLES, "checkpoint")
     stream.add_argument("--files-per-batch", type=int, default=1000)
@@ -112,6 +138,13 @@ def _parser() -> argparse.ArgumentParser:
     command("decide", _decide, "decisions", "source", "gazetteer", "results", "final", "run-id")
     command("collapse", _collapse, "results", "final", "mapping")
     command("purge", _purge, "source", "results", "staging", "final")
+    undo = command("roll-back", _roll_back, "results", "final", "archive")
+    undo.add_argument("run_ids", nargs="+", metavar="run-id")
+    command("learn-edits", _learn_edits, "source", "decisions", *_LEARNING)
+    command("match-streets", _match_streets, "source", "gazetteer", "model", "output")
+    command("learn-lines", _learn_lines, "lines", "rejected", *_LEARNING)
+    command("geocode-lines", _geocode_lines, "lines", "gazetteer", "model", "rejected", "output")
+    command("group-buildings", _group, "source", "gazetteer", "decisions", "mapping", "report")
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(dataset_queries()), metavar="name")
     query.add_argument("--output", help="where to store the result; by default its top is shown")
@@ -141,15 +174,37 @@ def _load_repaired(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_provider(spark: SparkSession, args: argparse.Namespace) -> None:
     """Geocode the new addresses through an HTTP provider, and publish the accurate ones."""
-    provider = http_provider(args.url, args.key_variable)
-    policy = CallPolicy(args.max_qps, args.workers, first_wait_s=args.first_wait_s)
-    layout = ResponseLayout(**json.loads(args.layout.read_bytes())) if args.layout else OWN_LAYOUT
-    tables = _tables(spark, args)
-    load.load_with_provider(
-        spark, args.source, provider, policy, args.staging, tables, args.run_id, layout
+    raw = read_addresses(spark, args.source)
+    load.geocode_load(raw, _paid_geocoder(spark, args), _tables(spark, args), args.run_id)
+
+
+def _load_tiered(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the records, and ask each geocoder in turn about what none before accepted."""
+    gazetteer = no_rows(spark, schemas.GAZETTEER)
+    if args.gazetteer:
+        gazetteer = read_declared(spark, args.gazetteer, schemas.GAZETTEER)
+    named = {"gazetteer": GazetteerGeocoder(gazetteer), "provider": _paid_geocoder(spark, args)}
+    load.load_with_repairs(
+        read_addresses(spark, args.source),
+        read_declared(spark, args.rules, schemas.ADDRESS_RULES),
+        gazetteer,
+        _tables(spark, args),
+        args.run_id,
+        [named[name] for name in args.geocoders],
     )
 
 
+def _stream_provider(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load arriving files through an HTTP provider, until every lookup is settled or given up."""
+    records = read_feed(spark, args.source, schemas.SOURCE_RECORDS, args.files_per_batch)
+    given_up = Table(spark, args.given_up, GIVEN_UP)
+    job = RetryingLoad(_paid_geocoder(spark, args), _tables(spark, args), given_up)
+    if args.keep_running:
+        job.start(records, args.checkpoint).awaitTermination()
+    else:
+        job.drain(records, args.checkpoint)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the whole history month by month, going on where an earlier backfill stopped."""
     raw = read_declared(spark, args.source, schemas.RAW_ADDRESSES)
@@ -208,6 +263,63 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.purge_unused_addresses(read_addresses(spark, args.source), results, staging, final)
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo faulty runs, keeping the places that other runs support."""
+    upkeep.roll_back_runs(args.run_ids, *_stored(spark, args), args.archive)
+
+
+def _learn_edits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn from the clerks' decisions what each typing error costs."""
+    weighted.match_with_learnt_costs(
+        read_addresses(spark, args.source),
+        read_declared(spark, args.gazetteer, schemas.GAZETTEER),
+        read_declared(spark, args.decisions, schemas.MATCH_REVIEWS),
+        date.fromisoformat(args.held_out_from),
+        args.model,
+        args.report,
+    )
+
+
+def _match_streets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the likeliest place of each address without an exact match, by learnt edit costs."""
+    geocoder, raw = _geocoder(spark, args), read_addresses(spark, args.source)
+    costs = EditCosts.from_table(read_declared(spark, args.model, EDIT_COSTS))
+    misses = materialize(geocoder.unlisted(distinct_addresses(raw)))
+    found = weighted.cheapest_places(misses, weighted.street_tiles(geocoder), costs)
+    print(write_snapshot(weighted.with_verdict(found, costs), args.output))
+
+
+def _learn_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn from the clerks' word labels to read free-form lines."""
+    free_form.learn_and_geocode_lines(
+        read_declared(spark, args.lines, schemas.TAGGED_LINES),
+        read_declared(spark, args.gazetteer, schemas.GAZETTEER),
+        date.fromisoformat(args.held_out_from),
+        args.model,
+        args.rejected,
+        args.report,
+    )
+
+
+def _geocode_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read free-form lines into their fields by a stored model, and match them to known places."""
+    lines = read_declared(spark, args.lines, "tagged_id BIGINT, address_line STRING")
+    reader, geocoder = LineReader.at(spark, args.model), _geocoder(spark, args)
+    geocoded = free_form.geocode_lines(lines, reader, geocoder, args.rejected)
+    print(write_snapshot(geocoded, args.output))
+
+
+def _group(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Map every address to the leading spelling of its building."""
+    group_by_building(
+        read_addresses(spark, args.source),
+        read_declared(spark, args.gazetteer, schemas.GAZETTEER),
+        read_declared(spark, args.decisions, schemas.MATCH_REVIEWS),
+        args.mapping,
+        args.report,
+    )
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one named query on a dataset folder."""
     result = dataset_queries()[args.name](spark, args.data)
@@ -222,8 +334,17 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> load.LoadTables:
 
 
 def _stored(spark: SparkSession, args: argparse.Namespace) -> tuple[Table, Table]:
-    results = Table(spark, args.results, schemas.GEOCODE_RESULTS)
-    return results, Table(spark, args.final, schemas.FINAL_PLACES)
+    return load.results_table(spark, args.results), load.final_table(spark, args.final)
+
+
+def _paid_geocoder(spark: SparkSession, args: argparse.Namespace) -> ProviderGeocoder:
+    return ProviderGeocoder(
+        http_provider(args.url, args.key_variable),
+        Table(spark, args.staging, STAGED_CALLS),
+        args.run_id,
+        CallPolicy(**{name: getattr(args, name) for name in _POLICY}),
+        ResponseLayout(**json.loads(args.layout.read_bytes())) if args.layout else OWN_LAYOUT,
+    )
 
 
 def _geocoder(spark: SparkSession, args: argparse.Namespace) -> GazetteerGeocoder:

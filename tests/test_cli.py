@@ -58,6 +58,48 @@ def test_load_through_a_provider_with_another_layout(run, tables, tmp_path):
     assert rows_of(tables.final.read()) == [("17", None, 1.0, 2.0, "r")]
 
 
+@pytest.mark.parametrize(
+    ("job", "paths", "more", "place_id"),
+    [
+        ("load-tiered", ["rules", "gazetteer"], [], "a"),
+        ("load-tiered", ["rules"], ["--geocoders=provider"], "17"),
+        ("stream-provider", ["checkpoint", "given-up"], [], "17"),
+    ],
+)
+def test_further_provider_loads_and_their_roll_back(
+    spark, run, tables, tmp_path, job, paths, more, place_id
+):
+    (tmp_path / "1+MILL+ROAD,+00950+TINKOND,+AVERLAND").write_text(features("house"))
+    (tmp_path / "layout").write_text(json.dumps(FEATURE_LAYOUT))
+    frame(spark, schemas.ADDRESS_RULES, []).write.parquet(str(tmp_path / "rules"))
+    url = f"--url={tmp_path.as_uri()}/{{query}}"
+    run(job, ["source", "staging", "layout", *TABLES, *paths], url, "--run-id=r", *more)
+    assert rows_of(tables.final.read(), "place_id", "run_id") == [(place_id, "r")]
+    run("roll-back", ["results", "final", "archive"], "r")
+    assert tables.results.read().isEmpty() and tables.final.read().isEmpty()
+
+
+def test_edit_costs_are_learnt_and_used_even_without_labels(spark, run, tmp_path):
+    frame(spark, schemas.MATCH_REVIEWS, []).write.parquet(str(tmp_path / "decisions"))
+    misspelt = frame(spark, schemas.RAW_ADDRESSES, [record(4, "1 Mil Rd")])
+    misspelt.write.parquet(str(tmp_path / "source"), mode="append")
+    inputs = ["source", "gazetteer", "model"]
+    run("learn-edits", [*inputs, "decisions", "report"], "--held-out-from=2025-04-01")
+    run("match-streets", [*inputs, "output"])
+    found = Table(spark, str(tmp_path / "output"), "place_id STRING, matched BOOLEAN")
+    assert rows_of(found.read()) == [("a", False)]
+
+
+def test_lines_are_learnt_and_then_geocoded(spark, run, tmp_path):
+    labels = ["house_no", "street", "street", "postcode", "city", "country"]
+    line = (1, "1 Mill Rd 00950 Tinkond Averland", labels, JANUARY)
+    frame(spark, schemas.TAGGED_LINES, [line]).write.parquet(str(tmp_path / "lines"))
+    inputs = ["lines", "gazetteer", "model", "rejected"]
+    run("learn-lines", [*inputs, "report"], "--held-out-from=2025-04-01")
+    run("geocode-lines", [*inputs, "output"])
+    assert rows_of(Table(spark, str(tmp_path / "output"), "place_id STRING").read()) == [("a",)]
+
+
 def test_the_upkeep_jobs_in_turn(spark, run, tables, tmp_path):
     for name, schema, row in (
         ("rules", schemas.ADDRESS_RULES, ("MIL", "street", "MILL")),
