@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from addressflow.llm import transducers
 from addressflow.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, owners, true_spans
-from addressflow.llm.batches import or_empty, share, text_bytes, text_shards, text_slices
+from addressflow.llm.batches import (
+    SLICE_BYTES,
+    or_empty,
+    share,
+    text_bytes,
+    text_shards,
+    text_slices,
+)
 from addressflow.llm.transducers import Paths
 from addressflow.operators.ordered import ordered_scan, running_sum
 from addressflow.operators.rows import first_n_per_key, first_per_key
@@ -35,9 +42,9 @@ UNDETERMINED = "und"
 # No phrase reaches across one of the first; the others only separate words.
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 # Sorting a shard needs some 50 times its size in memory. A longer text is a shard of its own.
-SHARD_BYTES = 5 << 20
+SHARD_BYTES = 2 << 20
 # A range gets the n-grams of about this much text, or of more once there are ``MAX_RANGES``.
-RANGE_BYTES = 5 << 20
+RANGE_BYTES = 3 << 20
 MAX_RANGES = 1 << 20
 LOOKUPS_PER_TASK = 500_000
 
@@ -208,8 +215,11 @@ def _count_shards(
     batches: Iterator[pa.RecordBatch], borders: Broadcast, max_words: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
     for shard in text_shards(batches, limit):
-        ngrams = _ngrams(shard, max_words)
-        yield transducers.build(transducers.split_by_range(ngrams, borders.value))
+        built = transducers.build(
+            transducers.split_by_range(_ngrams(shard, max_words), borders.value)
+        )
+        n_rows = max(len(built) * SLICE_BYTES // max(built.nbytes, 1), 1)
+        yield from pa.table(built).to_batches(n_rows)
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -111,16 +111,15 @@ def split_by_range(paths: Paths, borders: Paths) -> list[Prefixes]:
     range gets a copy of it with count 0, so even the phrases that open with one word can be split.
     """
     tree, nodes = sort_prefixes(paths.followed_by(borders))
-    split = []
-    for layer, cuts in zip(tree, nodes[:, paths.steps.shape[1] :], strict=True):
-        n_cuts = np.bincount(cuts, minlength=len(layer.labels))
+    for depth, layer in enumerate(tree):
+        n_cuts = np.bincount(nodes[depth, paths.steps.shape[1] :], minlength=len(layer.labels))
         copies = offsets_of(1 + n_cuts)
         node, counts = owners(copies), np.zeros(copies[-1], np.int64)
         counts[copies[:-1]] = layer.counts - n_cuts
         # Each range moves its nodes, and so their parents, one place on.
         parents = layer.parents[node] + np.arange(len(node)) - node
-        split.append(Prefixes(layer.words, parents, layer.labels[node], counts))
-    return prune(split, 1)
+        tree[depth] = Prefixes(layer.words, parents, layer.labels[node], counts)
+    return prune(tree, 1)
 
 
 def prune(tree: list[Prefixes], min_count: int) -> list[Prefixes]:
