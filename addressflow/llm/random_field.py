@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 NO_PARENT = -1
-_MAX_STEPS, _MEMORY, _TOLERANCE = 150, 10, 1e-5
+_MEMORY, _TOLERANCE = 50, 1e-5
 
 
 class Forest:
@@ -97,10 +97,14 @@ def fit_field(
 
 
 def _minimize(loss: Callable, point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a strictly convex ``loss``."""
+    """Limited-memory BFGS with backtracking, for a strictly convex ``loss`` that is positive.
+
+    It runs until a step gains next to nothing. Every other step lowers the loss by a fixed share,
+    so that comes to pass.
+    """
     value, gradient = loss(point)
     history = deque(maxlen=_MEMORY)
-    for _ in range(_MAX_STEPS):
+    while True:
         step, shares = -gradient, []
         for moved, changed in reversed(history):
             shares.append(moved @ step / (moved @ changed))
@@ -116,5 +120,4 @@ def _minimize(loss: Callable, point: np.ndarray) -> np.ndarray:
         history.append((step, tried[1] - gradient))
         point, gain, (value, gradient) = point + step, value - tried[0], tried
         if gain <= _TOLERANCE * max(value, 1):
-            break
-    return point
+            return point

@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from addressflow.llm.random_field import Forest, fit_field, sum_product
+from addressflow.llm.random_field import Forest, _minimize, fit_field, sum_product
 
 
 @pytest.mark.parametrize(
@@ -35,3 +35,10 @@ def test_a_node_without_features_learns_to_follow_its_parent():
     features = np.eye(2)[states] * (forest.parent < 0)[:, None]
     field = fit_field(forest, features, states, 2, penalty=0.1)
     assert field.marginals(forest, features)[range(80), states].min() > 0.9
+
+
+def test_a_badly_scaled_loss_is_minimised_however_many_steps_it_takes():
+    def loss(point):
+        return np.hypot(point - 1_000, 1).sum(), (point - 1_000) / np.hypot(point - 1_000, 1)
+
+    assert _minimize(loss, np.zeros(1)) == pytest.approx(1_000, abs=0.1)
