@@ -1,6 +1,6 @@
 """Language identification by character models with interpolated Kneser-Ney smoothing.
 
-Spark counts the four-grams of all labelled documents. Each language gets a model from its counts,
+Spark counts the four-grams of all labelled documents, and estimates from them a model per language,
 and a text goes to the language with the lowest cross-entropy per character. It is rejected if even
 that is higher than documents of the language plausibly reach, which is calibrated on a fold that a
 first set of models has not seen.
@@ -10,6 +10,8 @@ Texts are lower-cased, and each run of characters other than letters and marks i
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addressflow.llm.arrays import mix, offsets_of, ranges, run_sums
+from addressflow.llm.arrays import offsets_of, ranges, run_sums
 from addressflow.llm.batches import or_empty, per_row, share, sum_by_key, text_slices
 from addressflow.llm.characters import Alphabet
-from addressflow.llm.selection import most_frequent
+from addressflow.llm.hash_arrays import HashArrays
 from addressflow.operators.skew import spread_join
 from addressflow.session import stage
 
 UNDETERMINED = "und"
-MAX_NGRAMS = 2_000_000
 FALSE_REJECTIONS = 0.01
 
 # An n-gram is its 16-bit symbols in one integer, the last of them in the highest place.
@@ -39,42 +40,20 @@ _STEADY_LENGTH = 200
 _LEAST_VARIANCE = 1
 
 
-class HashArray:
-    """A map from integers to numbers, as sorted hashes that are searched by bisection."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        order = np.argsort(mix(keys))
-        self._hashes, self._values = mix(keys)[order], values[order].astype(np.float32)
-        self._default = default
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        hashes = mix(keys)
-        at = np.searchsorted(self._hashes, hashes) % len(self._hashes)
-        return np.where(self._hashes[at] == hashes, self._values[at], self._default)
-
-
+@dataclass(frozen=True)
 class CharacterModel:
-    """One language's model, from its distinct four-grams and their counts."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self._levels = []
-        for order in range(_ORDER, 0, -1):
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
-            contexts, of_gram = np.unique(_context(grams, order), return_inverse=True)
-            totals = np.bincount(of_gram, counts)
-            direct = HashArray(grams, (counts - discount) / totals[of_gram], default=0)
-            handed_down = HashArray(contexts, discount * np.bincount(of_gram) / totals, default=1)
-            self._levels.insert(0, (direct, handed_down))
-            # A shorter n-gram counts once for each symbol that has preceded it.
-            grams, counts = np.unique(grams >> _BITS, return_counts=True)
+    """The model ``number`` among those that ``estimate`` has put into ``arrays``."""
+
+    arrays: HashArrays
+    number: int
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """How likely the last symbol of each four-gram is after the others."""
         chance = np.full(len(grams), 2.0**-_BITS)
-        for order, (direct, handed_down) in enumerate(self._levels, 1):
-            ending = grams >> _BITS * (_ORDER - order)
-            chance = direct[ending] + handed_down[_context(ending, order)] * chance
+        for order in range(1, _ORDER + 1):
+            level, ending = self.number * _ORDER + order - 1, grams >> _BITS * (_ORDER - order)
+            handed_down = self.arrays.get(2 * level + 1, ending & _context_mask(order), default=1)
+            chance = self.arrays.get(2 * level, ending, default=0) + handed_down * chance
         return chance
 
 
@@ -95,31 +74,25 @@ class LanguageIdentifier:
         self._shared = share(spark, (Alphabet(digits=False), languages))
 
     @staticmethod
-    def fit(
-        docs: DataFrame, false_rejections: float = FALSE_REJECTIONS, max_ngrams: int = MAX_NGRAMS
-    ) -> "LanguageIdentifier":
+    def fit(docs: DataFrame, false_rejections: float = FALSE_REJECTIONS) -> "LanguageIdentifier":
         """Learn from every row that has a ``lang`` and letters in its ``text``.
 
         By Cantelli's inequality, at most the share ``false_rejections`` of a language's documents
         is rejected, whatever their distribution. A language with under ten documents in the
-        calibration fold rejects nothing. The models hold at most ``max_ngrams`` four-grams, which
-        bounds what is broadcast. They are those with the largest share of their own language, so
-        that a small language keeps its model however large the others grow.
+        calibration fold rejects nothing. Every four-gram is kept, however large the models grow.
+        A repeated row counts each time, and other columns are ignored.
         """
         labelled = docs.where("lang IS NOT NULL").select(
             F.col("lang").cast("string"),
             or_empty("text"),
             (F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS)) == 0).alias("in_fold"),
         )
-        counts = _most_typical(stage(ngram_counts(labelled)), max_ngrams).toArrow()
-        blind = LanguageIdentifier(docs.sparkSession, _languages(counts, "count_outside_fold"))
+        languages, without_fold = _languages(stage(ngram_counts(labelled)))
+        blind = LanguageIdentifier(docs.sparkSession, without_fold)
         spreads = blind._spreads(labelled.where("in_fold"))
         deviations = math.sqrt(1 / false_rejections - 1)
         limits = {name: (usual, deviations * spread) for name, usual, spread in spreads}
-        final = [
-            Language(language.name, language.model, *limits.get(language.name, ()))
-            for language in _languages(counts, "count")
-        ]
+        final = [Language(name, model, *limits.get(name, ())) for name, model, *_ in languages]
         return LanguageIdentifier(docs.sparkSession, final)
 
     def identify(self, column: str = "text") -> Column:
@@ -181,6 +154,42 @@ def ngram_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
+def estimate(counts: DataFrame, n_models: int) -> HashArrays:
+    """Kneser-Ney models, from each numbered ``model``'s four-``gram``s and their ``count``.
+
+    Each order of a model is a level with two maps: the discounted share of an n-gram in its
+    context, and the share that a context hands down to the order below.
+    """
+    orders = []
+    for order in range(_ORDER, 0, -1):
+        place = (f"model * {_ORDER} + {order - 1} level", f"gram & {_context_mask(order)} context")
+        orders.append(counts.selectExpr(*place, "gram", "count"))
+        # A shorter n-gram counts once for each symbol that has preceded it.
+        counts = counts.groupBy("model", F.shiftrightunsigned("gram", _BITS).alias("gram")).count()
+    grams = stage(reduce(DataFrame.union, orders))
+
+    once, twice = (f"count_if(count = {times})" for times in (1, 2))
+    discount = F.expr(f"({once} + 1) / ({once} + 2 * {twice} + 2) AS discount")
+    # A context has one n-gram per symbol at most.
+    within = "OVER (PARTITION BY level, context ORDER BY gram {})".format
+    whole = within("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    entries = (
+        spread_join(grams, stage(grams.groupBy("level").agg(discount)), ["level"])
+        .selectExpr(
+            *("level", "gram", "context"),
+            f"(count - discount) / sum(count) {whole} AS direct",
+            f"discount * count(*) {whole} / sum(count) {whole} AS handed_down",
+            f"row_number() {within('')} = 1 AS is_first",
+        )
+        .selectExpr(
+            "is_first", "stack(2, 2 * level, gram, direct, 2 * level + 1, context, handed_down)"
+        )
+        .toDF("is_first", "map", "key", "value")
+    )
+    kept = entries.where("is_first OR map % 2 = 0").drop("is_first")
+    return HashArrays(kept, 2 * _ORDER * n_models, 2 * grams.count())
+
+
 def four_grams(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The four-gram that ends at each letter and at each end of a word, per text."""
     ended, offsets = np.insert(symbols, offsets[1:], 0), offsets + np.arange(len(offsets))
@@ -192,25 +201,23 @@ def four_grams(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return windows[ranges(offsets[:-1] + (_ORDER - 1) * np.arange(len(lengths)), lengths)], offsets
 
 
-def _most_typical(counts: DataFrame, n: int) -> DataFrame:
-    if counts.count() <= n:
-        return counts
-    totals = stage(counts.groupBy("lang").agg(F.expr("sum(count) AS total")))
-    shares = spread_join(counts, totals, ["lang"]).withColumn("share", F.expr("count / total"))
-    return most_frequent(shares, n, by="share").select(*counts.columns)
+def _context_mask(order: int) -> int:
+    return (1 << _BITS * (order - 1)) - 1
 
 
-def _context(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & (1 << _BITS * (order - 1)) - 1
-
-
-def _languages(counts: pa.Table, column: str) -> list[Language]:
-    seen, languages = counts.filter(pc.greater(counts[column], 0)), []
-    for name in sorted(seen["lang"].unique().to_pylist()):
-        own = seen.filter(pc.equal(seen["lang"], name))
-        grams = own["gram"].to_numpy().view(np.uint64)
-        languages.append(Language(name, CharacterModel(grams, own[column].to_numpy())))
-    return languages
+def _languages(counts: DataFrame) -> tuple[list[Language], list[Language]]:
+    """The languages as learnt from all rows, and as learnt from those outside the fold."""
+    n_outside = dict(sorted(counts.groupBy("lang").sum("count_outside_fold").collect()))
+    number = F.array_position(F.lit(list(n_outside)).cast("ARRAY<STRING>"), F.col("lang")) - 1
+    both = counts.withColumn("n", 2 * number).selectExpr(
+        "gram", "stack(2, n, count, n + 1, count_outside_fold) AS (model, count)"
+    )
+    arrays, whole, blind = estimate(both.where("count > 0"), 2 * len(n_outside)), [], []
+    for n, name in enumerate(n_outside):
+        whole.append(Language(name, CharacterModel(arrays, 2 * n)))
+        if n_outside[name]:
+            blind.append(Language(name, CharacterModel(arrays, 2 * n + 1)))
+    return whole, blind
 
 
 def _identify(texts: pa.Array, alphabet: Alphabet, languages: list[Language]) -> list:

@@ -19,11 +19,11 @@ def smallest_hashes(rows: DataFrame, key: str, n: int) -> DataFrame:
     return materialize(some.orderBy(F.xxhash64(key), *rows.columns).limit(n))
 
 
-def most_frequent(counts: DataFrame, n: int, by: str = "count") -> DataFrame:
-    """The ``n`` rows whose positive column ``by`` is highest; the other columns break ties."""
-    counts, magnitude = stage(counts), F.floor(4 * F.log2(by))
+def most_frequent(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows whose positive ``count`` is highest; the other columns break ties."""
+    counts, magnitude = stage(counts), F.floor(4 * F.log2("count"))
     cut_off, n_above = 0, 0
     for cut_off, n_rows in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
         if (n_above := n_above + n_rows) >= n:
             break
-    return counts.where(magnitude >= cut_off).orderBy(F.desc(by), *counts.columns).limit(n)
+    return counts.where(magnitude >= cut_off).orderBy(F.desc("count"), *counts.columns).limit(n)

@@ -1,5 +1,6 @@
 """Language identification on held-out text, and its smoothing against the textbook recursion."""
 
+import re
 import zlib
 from collections import Counter
 
@@ -7,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from addressflow.llm import queries
+from addressflow.llm import hash_arrays, queries
 from addressflow.llm.characters import Alphabet
-from addressflow.llm.language import CharacterModel, LanguageIdentifier, four_grams
+from addressflow.llm.language import CharacterModel, LanguageIdentifier, estimate, four_grams
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -59,10 +60,11 @@ def test_four_grams_stay_within_their_text():
     assert grams.tolist() == packed(expected).tolist() and offsets.tolist() == [0, 5, 5, 7]
 
 
-def test_probabilities_follow_the_recursion_and_sum_to_one(rng):
+def test_probabilities_follow_the_recursion_and_sum_to_one(spark, rng):
     text, other = prose(rng, 200), prose(rng, 10) + prose(rng, 5, "ol")
     counts = Counter(text[at : at + 4] for at in range(len(text) - 3))
-    model = CharacterModel(packed(counts), np.array(list(counts.values())))
+    rows = [(0, gram, n) for gram, n in zip(packed(counts).tolist(), counts.values())]
+    model = CharacterModel(estimate(frame(spark, "model INT, gram LONG, count LONG", rows), 1), 0)
     asked = [other[at : at + 4] for at in range(len(other) - 3)]
     expected = [kneser_ney(counts, gram) for gram in asked]
     assert model.probabilities(packed(asked)) == pytest.approx(expected, rel=1e-5)
@@ -96,7 +98,32 @@ def test_without_training_data_only_texts_without_letters_go(spark):
 def test_a_large_language_does_not_crowd_a_small_one_out_of_the_models(spark, rng):
     rows = [(n, prose(rng, 3_000, "ka"), "ka") for n in range(60)]
     rows += [(n, prose(rng, 60, "zh"), "zh") for n in range(60, 63)]
-    identifier = LanguageIdentifier.fit(frame(spark, DOCUMENTS, rows), max_ngrams=300)
+    identifier = LanguageIdentifier.fit(frame(spark, DOCUMENTS, rows))
     assert [language.name for language in identifier.languages] == ["ka", "zh"]
     found = identified(spark, identifier, [prose(rng, 80, "ka"), prose(rng, 80, "zh")])
     assert [row.lang for row in found] == ["ka", "zh"]
+
+
+def test_models_in_many_files_choose_as_the_recursion_does(spark, rng, monkeypatch):
+    def grams(text):
+        spelt = "\0\0\0" + "".join(word + "\0" for word in re.findall(r"[^\W\d]+", text.lower()))
+        return [spelt[at : at + 4] for at in range(len(spelt) - 3)]
+
+    monkeypatch.setattr(hash_arrays, "ENTRIES_PER_FILE", 1_000)
+    taught = {lang: prose(rng, 80, lang) + " 한글" for lang in ("ka", "ol", "zh")}
+    taught["ka, again"] = taught["ka"]
+    rows = [(0, text, lang) for lang, text in taught.items()]
+    texts = [prose(rng, 3, lang) + " 한글 " + prose(rng, 1, "ol") for lang in ("ka", "ol", "zh")]
+    found = identified(spark, LanguageIdentifier.fit(frame(spark, DOCUMENTS, rows)), texts)
+    for text, row in zip(texts, found):
+        bits, lang = min(
+            (-np.log2([kneser_ney(Counter(grams(known)), g) for g in grams(text)]).mean(), lang)
+            for lang, known in taught.items()
+        )
+        assert (row.lang, row.cross_entropy) == (lang, pytest.approx(bits))
+
+
+def test_held_out_labels_do_not_reach_the_models(spark, rng, tmp_path):
+    rows = [(n, prose(rng, 20), "ka" if zlib.crc32(b"%d" % n) % 5 else "leak") for n in range(40)]
+    frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert set(rows_of(queries.language_id(spark, str(tmp_path)), "lang_pred")) == {("ka",)}
