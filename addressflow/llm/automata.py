@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 # The symbol that every string ends with.
-_END = ""
+END = ""
 # The chance of keeping two states apart although they have one distribution.
 SIGNIFICANCE = 0.01
 
@@ -33,7 +33,7 @@ class Automaton:
     def log_probability(self, symbols: str) -> float:
         """In bits, and minus infinity for a string that the automaton cannot produce."""
         total, state = 0.0, 0
-        for symbol in (*symbols, _END):
+        for symbol in (*symbols, END):
             if symbol not in self.arcs[state]:
                 return -math.inf
             bits, state = self.arcs[state][symbol]
@@ -48,7 +48,7 @@ def _prefix_tree(samples: Iterable[str]) -> _State:
         for symbol in sample:
             state.counts[symbol] += 1
             state = state.successors.get(symbol) or state.successors.setdefault(symbol, _State())
-        state.counts[_END] += 1
+        state.counts[END] += 1
     return root
 
 

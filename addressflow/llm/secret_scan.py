@@ -2,8 +2,12 @@
 
 The rules catch assignments such as ``token = ...``, access keys and long hexadecimal runs. What the
 first two catch is known to be a credential, and so can serve as labelled data. Automata learnt from
-it then score every long token, and find those that look like a credential but stand without a
-telling name.
+it then score every candidate, and find those that look like a credential but stand without a
+telling name, also inside a URL or a longer identifier.
+
+A candidate opens with its format's prefix or, if that has none, after any character but a letter or
+digit, and it ends before such a character. It is as long as the format's examples are, or longer if
+nothing ends it sooner.
 """
 
 import math
@@ -12,7 +16,6 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.llm.arrays import offsets_of, ranges, run_sums, true_spans
-from addressflow.llm.automata import Automaton
+from addressflow.llm.automata import END, Automaton
 from addressflow.llm.batches import or_empty, per_row, text_slices
 from addressflow.llm.characters import code_points
 from addressflow.llm.selection import smallest_hashes
 from addressflow.session import stage
 
-MAX_EXAMPLES = 2_000
+MAX_EXAMPLES, MAX_CHARACTERS = 2_000, 2_000_000
 # A token is reported if some format makes it so many bits likelier than ordinary text does.
 MIN_BITS = 16.0
 
@@ -44,7 +46,8 @@ INFERRED = "format"
 
 _KINDS = [*RULES, INFERRED]
 _LABELLING_RULES = ("assign", "access")
-_SHORTEST_TOKEN, _LONGEST_EXAMPLE = 16, 256
+# These may be part of a credential, or stand between it and its surroundings.
+_DELIMITERS = "+/_-.="
 # Automata read a class of characters at a time, whose members are equally likely.
 _CLASSES = (
     string.digits,
@@ -52,22 +55,30 @@ _CLASSES = (
     string.ascii_lowercase[6:],
     string.ascii_uppercase[:6],
     string.ascii_uppercase[6:],
-    *"+/_-",
+    *_DELIMITERS,
 )
 _TOKEN_CHARACTERS = "".join(_CLASSES)
-_TOKEN = re.compile(f"[{re.escape(_TOKEN_CHARACTERS)}]{{{_SHORTEST_TOKEN},}}")
+_TOKEN = re.compile(f"[{re.escape(_TOKEN_CHARACTERS)}]+")
 _AS_CLASS = {ord(char): members[0] for members in _CLASSES for char in members}
 _BITS_IN_CLASS = {members[0]: math.log2(len(members)) for members in _CLASSES}
 # Ordinary text is modelled by pairs of these codes, in which 0 is any character outside tokens.
 _CODES = np.array([_TOKEN_CHARACTERS.find(chr(point)) + 1 for point in range(128)], np.int16)
 _N_CODES = len(_TOKEN_CHARACTERS) + 1
+_IS_BORDER = np.array([not char.isalnum() for char in f" {_TOKEN_CHARACTERS}"])
 
 
-class Format(NamedTuple):
-    """Credentials that open with a fixed ``prefix``, and go on as ``body`` describes."""
+class Format:
+    """Credentials like ``examples``: they open with ``prefix``, and go on as ``body`` describes."""
 
-    prefix: str
-    body: Automaton
+    def __init__(self, prefix: str, examples: list[str]):
+        self.prefix = prefix
+        self.lengths = range(min(map(len, examples)), max(map(len, examples)) + 1)
+        self.body = Automaton(example[len(prefix) :].translate(_AS_CLASS) for example in examples)
+        impossible, classes = (-math.inf, 0), f" {_TOKEN_CHARACTERS}".translate(_AS_CLASS)
+        table = np.array([[arcs.get(c, impossible) for c in classes] for arcs in self.body.arcs])
+        self._bits = table[..., 0] - [_BITS_IN_CLASS.get(c, 0) for c in classes]
+        self._targets = table[..., 1].astype(int)
+        self._end_bits = np.array([arcs.get(END, impossible)[0] for arcs in self.body.arcs])
 
     def log_probability(self, token: str) -> float:
         """In bits, and minus infinity for a token of another format."""
@@ -76,88 +87,131 @@ class Format(NamedTuple):
         classes = token[len(self.prefix) :].translate(_AS_CLASS)
         return self.body.log_probability(classes) - sum(map(_BITS_IN_CLASS.get, classes))
 
+    def candidates(self, codes: np.ndarray, borders: np.ndarray) -> Iterator[tuple]:
+        """Starts, ends and log-probabilities in a coded text, whose ``borders`` are given.
+
+        All candidates are read in step, and each drops out where the automaton cannot follow it.
+        """
+        starts = np.append(0, borders[:-1] + 1)
+        for step, code in enumerate(_CODES[list(map(ord, self.prefix))]):
+            starts = starts[codes[starts + step] == code] if step else np.flatnonzero(codes == code)
+        outside = borders[codes[borders] == 0]
+        starts = starts[outside[np.searchsorted(outside, starts)] - starts >= self.lengths.start]
+
+        ends = borders[np.searchsorted(borders, starts + self.lengths.start)]
+        longer = ends - starts >= self.lengths.stop
+        spelt = (_spell(codes[start:end]) for start, end in zip(starts[longer], ends[longer]))
+        yield starts[longer], ends[longer], np.array([*map(self.log_probability, spelt)])
+
+        starts, length = starts[~longer], len(self.prefix)
+        states, bits = np.zeros(len(starts), int), np.zeros(len(starts))
+        while len(starts) and length < self.lengths.stop:
+            following = codes[starts + length]
+            if length in self.lengths:
+                ended = _IS_BORDER[following]
+                yield starts[ended], starts[ended] + length, (bits + self._end_bits[states])[ended]
+            bits, states = bits + self._bits[states, following], self._targets[states, following]
+            starts, states, bits = (values[bits > -math.inf] for values in (starts, states, bits))
+            length += 1
+
 
 def infer_formats(credentials: Iterable[str]) -> list[Format]:
-    """One format for each opening that many distinct credentials share, and one for the rest."""
-    tokens = sorted({token for credential in credentials for token in _TOKEN.findall(credential)})
+    """One format for each opening that many credentials share; the rest go by order of length."""
+    runs = (run for credential in credentials for run in _TOKEN.findall(credential))
+    tokens = sorted({run.rstrip(".") for run in runs} - {""})
     openings, families = Counter(token[:3] for token in tokens), defaultdict(list)
     for token in tokens:
         common = openings[token[:3]] >= max(5, len(tokens) / 100)
-        families[token[:3] if common else ""].append(token)
-    formats = []
-    for opening, family in families.items():
-        prefix = commonprefix(family) if opening else ""
-        bodies = (token[len(prefix) :].translate(_AS_CLASS) for token in family)
-        formats.append(Format(prefix, Automaton(bodies)))
-    return formats
+        families[(token[:3], 0) if common else ("", len(token).bit_length() // 2)].append(token)
+    return [Format(opening and commonprefix(like), like) for (opening, _), like in families.items()]
 
 
 class SecretScanner:
     """Scores tokens under ``formats``, against the counts of character pairs in ordinary text."""
 
     def __init__(self, formats: list[Format], pair_counts: np.ndarray, min_bits: float = MIN_BITS):
-        smoothed = pair_counts.reshape(_N_CODES, _N_CODES) + 0.5
+        counts = pair_counts.reshape(_N_CODES, _N_CODES)
+        # Beside a rare character, others are taken to be as frequent as they are anywhere.
+        singles = counts.sum(axis=0) + 0.5
+        smoothed = counts + _N_CODES * singles / singles.sum()
         self._pair_bits = np.log2(smoothed / smoothed.sum(axis=1, keepdims=True)).ravel()
         self.formats, self._min_bits = formats, min_bits
 
     @staticmethod
     def fit(
-        docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = MAX_EXAMPLES
+        docs: DataFrame,
+        credentials: DataFrame | None = None,
+        max_examples: int = MAX_EXAMPLES,
+        max_characters: int = MAX_CHARACTERS,
     ) -> "SecretScanner":
         """Learn in one scan of ``text`` what is ordinary, and what the rules label as credentials.
 
         ``credentials`` may give further ones, as a column ``secret``. Formats are inferred from the
-        ``max_examples`` distinct credentials of smallest hash that have at most 256 characters, for
-        the given and the found ones apart, so that a large corpus cannot drown the given ones.
-        Without any, only the rules apply.
+        ``max_examples`` distinct credentials of smallest hash, less the longest if together they
+        pass ``max_characters``. The given and the found ones are taken apart, so that a large
+        corpus cannot drown the given ones. Without any, only the rules apply.
         """
         texts = docs.select(or_empty("text"))
         seen = texts.mapInArrow(_gather_evidence, "secret STRING, pair INT, n BIGINT")
         seen = stage(seen.groupBy("secret", "pair").agg(F.sum("n").alias("n")))
         pairs, counts = seen.where("pair IS NOT NULL").select("pair", "n").toArrow().columns
         pair_counts = np.bincount(pairs.to_numpy(), counts.to_numpy(), _N_CODES**2)
-        formats = infer_formats(_examples(seen, max_examples))
+        formats = infer_formats(_examples(seen, max_examples, max_characters))
         if credentials is not None:
-            formats += infer_formats(_examples(credentials[["secret"]].distinct(), max_examples))
+            formats += infer_formats(_examples(credentials, max_examples, max_characters))
         return SecretScanner(formats, pair_counts)
 
     def spans(self, column: str = "text") -> Column:
         """Each text's secrets as ``(kind, start, end)``, in code points with the end excluded.
 
         They are ordered by start, then by kind. The rules' spans are all there, and may overlap;
-        a token is added with kind ``format`` unless one of them covers it. No text gives no spans.
+        a candidate is added with kind ``format`` unless one of them covers it, or a likelier one
+        overlaps it. No text gives no spans, and a repeated row gets the same again.
         """
         fields = "spans ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT>>"
         return per_row(lambda texts: [self.scan(texts)], or_empty(column), fields)["spans"]
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """The spans of each text of a batch."""
-        strings, spans = texts.to_pylist(), [[] for _ in range(len(texts))]
+        spans = [[] for _ in range(len(texts))]
         pairs, offsets = _character_pairs(texts)
         # At each position, the furthest end of a rule's span that starts there or before.
         reach = np.zeros(len(pairs), np.int64)
         for row, kind, match in _rule_matches(texts, RULES):
             spans[row].append((kind, *match.span(1)))
             np.maximum.at(reach, offsets[row] + match.start(1), offsets[row] + match.end(1))
-        starts, lengths = true_spans(pairs >= _N_CODES, offsets)
-        starts, lengths = starts[lengths >= _SHORTEST_TOKEN], lengths[lengths >= _SHORTEST_TOKEN]
-        uncovered = np.maximum.accumulate(reach)[starts] < starts + lengths
-        starts, lengths = starts[uncovered], lengths[uncovered]
-
-        bits = self._pair_bits[pairs[ranges(starts, lengths + 1)]]
-        needed = run_sums(bits, offsets_of(lengths + 1)) + self._min_bits
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        tokens = zip(rows.tolist(), (starts - offsets[rows]).tolist(), lengths.tolist(), needed)
-        for row, start, length, bar in tokens:
-            token = strings[row][start : start + length]
-            if any(known.log_probability(token) >= bar for known in self.formats):
-                spans[row].append((INFERRED, start, start + length))
+        taken = np.zeros(len(pairs), bool)
+        for start, end in self._likely_spans(pairs, np.maximum.accumulate(reach)):
+            if not taken[start:end].any():
+                taken[start:end], row = True, np.searchsorted(offsets, start, "right") - 1
+                spans[row].append((INFERRED, int(start - offsets[row]), int(end - offsets[row])))
         return [sorted(row, key=lambda span: (span[1], _KINDS.index(span[0]))) for row in spans]
 
+    def ordinary_bits(self, token: str) -> float:
+        """The log-probability of ``token`` as a word of ordinary text."""
+        return self._pair_bits[_character_pairs(pa.array([token]))[0]].sum()
+
+    def _likely_spans(self, pairs: np.ndarray, reach: np.ndarray) -> list[tuple[int, int]]:
+        """The candidates beyond ``reach`` that pass for credentials, the likeliest first."""
+        codes, before = pairs // _N_CODES, np.cumsum(self._pair_bits[pairs])
+        borders, found = np.flatnonzero(_IS_BORDER[codes]), []
+        for starts, ends, bits in (c for f in self.formats for c in f.candidates(codes, borders)):
+            edges = self._pair_bits[codes[starts] * _N_CODES] + self._pair_bits[codes[ends - 1]]
+            margin = bits - edges - (before[ends - 1] - before[starts])
+            passes = (margin >= self._min_bits) & (reach[starts] < ends)
+            found += zip(-margin[passes], starts[passes], ends[passes])
+        return [(start, end) for _, start, end in sorted(found)]
+
+
+def _examples(secrets: DataFrame, n: int, max_characters: int) -> list[str]:
+    sample = smallest_hashes(secrets.select("secret").dropna().distinct(), "secret", n)
+    total = F.expr("sum(length(secret)) OVER (ORDER BY length(secret), secret)")
+    fitting = sample.withColumn("total", total).where(F.col("total") <= max_characters)
+    return fitting.toArrow()["secret"].to_pylist()
+
 
-def _examples(secrets: DataFrame, n: int) -> list[str]:
-    usable = secrets.where(F.length("secret").between(_SHORTEST_TOKEN, _LONGEST_EXAMPLE))
-    return smallest_hashes(usable.select("secret"), "secret", n).toArrow()["secret"].to_pylist()
+def _spell(codes: np.ndarray) -> str:
+    return np.frombuffer(f" {_TOKEN_CHARACTERS}".encode(), np.uint8)[codes].tobytes().decode()
 
 
 def _rule_matches(texts: pa.Array, kinds: Iterable[str]) -> Iterator[tuple[int, str, re.Match]]:

@@ -6,12 +6,13 @@ Every credential here is made up for the tests.
 import hashlib
 import re
 import string
+from itertools import combinations
 
 import pytest
 
 from addressflow.llm import queries
 from addressflow.llm.automata import Automaton
-from addressflow.llm.secret_scan import SecretScanner
+from addressflow.llm.secret_scan import MIN_BITS, SecretScanner
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -93,6 +94,43 @@ def test_formats_find_unseen_credentials_that_have_no_name(spark, rng):
     assert spans_of(spark, scanner, ordinary) == [[], []]
 
 
+def scored_one_by_one(scanner, text):
+    """The spans that the formats add, by trying every substring."""
+    borders = [n for n, char in enumerate(f"{text} ") if not (char.isascii() and char.isalnum())]
+    passing, chosen = [], []
+    for start, end in combinations(range(len(text) + 1), 2):
+        for known in scanner.formats if end in borders else ():
+            sooner = any(start + known.lengths.start <= border < end for border in borders)
+            fits = end - start in known.lengths or (end - start > known.lengths[-1] and not sooner)
+            if fits and (known.prefix or start - 1 in [-1, *borders]):
+                bits = known.log_probability(token := text[start:end])
+                passing.append((scanner.ordinary_bits(token) - bits, start, end))
+    for lack, start, end in sorted(passing):
+        covered = any(first <= start and end <= last for _, first, last in rule_spans(text))
+        if -lack >= MIN_BITS and not covered and all(end <= a or b <= start for _, a, b in chosen):
+            chosen.append(("format", start, end))
+    return chosen
+
+
+def test_formats_of_any_length_are_found_inside_urls_and_names(spark, rng):
+    def made_up(prefix, *sizes):
+        parts = ("".join(rng.choices(string.ascii_letters + string.digits, k=n)) for n in sizes)
+        return prefix + ".".join(parts)
+
+    shapes = [("", 14), ("long-", 260), ("dot", 8, 12, 6)]
+    given = frame(spark, "secret STRING", [(made_up(*shape),) for shape in shapes * 100])
+    scanner = SecretScanner.fit(documents(spark, [prose(rng, 5_000)]), given)
+    settings = ["see {}.", "https://host.example/v1/{}/items", "KEY_{}"]
+    cases = [(setting, made_up(*shape)) for setting in settings for shape in shapes * 10]
+    texts = [setting.format(secret) for setting, secret in cases]
+    texts += [prose(rng, 30), f"token={made_up('', 14)} {made_up('x', 40)}", "dot.dot"]
+    found = spans_of(spark, scanner, texts)
+    wanted = [[("format", at := s.index("{"), at + len(secret))] for s, secret in cases]
+    assert sum(ours == theirs for ours, theirs in zip(found, wanted)) >= 0.95 * len(cases)
+    for text, spans in [*zip(texts, found)][::7] + [*zip(texts, found)][-3:]:
+        assert sorted(spans) == sorted(rule_spans(text) + scored_one_by_one(scanner, text))
+
+
 def test_many_found_credentials_do_not_drown_the_given_ones(spark, rng):
     docs = documents(spark, [f"{prose(rng, 9)} token={made_up_key(rng)}" for _ in range(20_000)])
     given = frame(spark, "secret STRING", [(made_up_serial(rng),) for _ in range(100)])
