@@ -11,8 +11,9 @@ from addressflow.llm.collocations import PhraseCounts, score_phrases
 from addressflow.llm.decontamination import drop_contaminated
 from addressflow.llm.exact_dedup import drop_copies
 from addressflow.llm.language import LanguageIdentifier
-from addressflow.llm.main_text import fit_page_model, label_by_markup, main_text
+from addressflow.llm.main_text import fit_page_model, main_text
 from addressflow.llm.near_dedup import drop_near_copies
+from addressflow.llm.page_layouts import training_pages
 from addressflow.llm.quality import fit_quality_model, quality_score
 from addressflow.llm.ranked_search import index_rows, search
 from addressflow.llm.secret_scan import SecretScanner
@@ -73,8 +74,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _extract(pages: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Turn pages into documents, learning by default from those that mark up their article."""
-    labelled = _read(pages, args.labelled) if args.labelled else label_by_markup(pages)
+    """Turn pages into documents, learning by default from common layouts and their markup."""
+    labelled = _read(pages, args.labelled) if args.labelled else training_pages(pages)
     text = main_text(fit_page_model(labelled))
     return pages.select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
 

@@ -7,6 +7,7 @@ Sum-product message passing yields exact marginals, and the blocks that are like
 the text.
 """
 
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from itertools import chain
 
@@ -16,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.llm.arrays import as_lists, offsets_of, owners, run_sums
-from addressflow.llm.batches import or_empty, per_row
+from addressflow.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, owners, run_sums
+from addressflow.llm.batches import or_empty, per_row, text_slices
 from addressflow.llm.page_tree import Kind, Node, PageTree
 from addressflow.llm.random_field import NO_PARENT, Forest, RandomField, fit_field
 from addressflow.llm.selection import smallest_hashes
+from addressflow.session import parallelism
 
-TRAINING_PAGES = 1_000
-TRAINING_PAGE_BYTES = 200_000
+TRAINING_PAGES, TRAINING_NODES = 1_000, 300_000
 
 _BOILERPLATE, _CONTENT, _FRAME = range(3)
 _PENALTY = 0.1
@@ -57,6 +58,9 @@ class Pages:
         self.is_article |= self.nodes.named_article > 0
         self.is_furniture = np.isin(self.nodes.kind, (Kind.FURNITURE, Kind.HEADER))
         self.is_furniture |= self.nodes.named_furniture > 0
+        # An article that holds a headline is no furniture, whatever it is called.
+        headed = self.forest.subtree_sums(self.nodes.is_h1 & (self.nodes.n_link_chars == 0)) > 0
+        self.is_furniture &= ~(headed & np.isin(self.nodes.kind, (Kind.ARTICLE, Kind.MAIN)))
         # Some sites wrap the whole page, menus and all, in a form.
         holds_all = self.n_blocks == self.n_blocks[self.offsets[self.page]]
         self.is_furniture &= ~holds_all | (self.forest.subtree_sums(self._is_container()) < 3)
@@ -70,8 +74,13 @@ class Pages:
     def content(self, model: RandomField) -> np.ndarray:
         """Marks the blocks that are at least half as likely content as their page's likeliest."""
         chance = model.marginals(self.forest, self.features())[:, _CONTENT] * self.is_text
-        likeliest = np.maximum.reduceat(chance, self.offsets[:-1])[self.page]
-        return chance > np.maximum(likeliest / 2, _LEAST_CHANCE if model.weights.any() else 1)
+        plain = self.forest.path_sums(self.is_furniture) == 0
+        # Furniture alone makes no article, and none of it is taken for want of anything better.
+        promising = (plain & self.is_text) | (self.nodes.is_h1 > self.nodes.n_link_chars)
+        has_article = run_sums(promising, self.offsets, np.int64)[self.page] > 0
+        may_lead = plain | (has_article & (chance > 0.5))
+        likeliest = np.maximum.reduceat(chance * may_lead, self.offsets[:-1])[self.page]
+        return (likeliest > _LEAST_CHANCE) & (chance > likeliest / 2)
 
     def states(self, main_texts: list[str]) -> np.ndarray:
         """The state of each node, if these are the pages' main texts."""
@@ -94,7 +103,8 @@ class Pages:
         weight = _FURNITURE_WEIGHT ** above(self.is_furniture).clip(0, 4)
         weight *= np.where(above(self.is_article) > 0, _ARTICLE_WEIGHT, 1)
         titled = (nodes.is_h1 & (nodes.n_chars > nodes.n_link_chars)) + 2 * nodes.repeats_title
-        headline = self._best(np.where(titled > 0, titled + weight / (1 + weight), 0))
+        ranked = np.where(titled > 0, titled + weight / (1 + weight), self._heads_article() / 2)
+        headline = self._best(ranked)
         in_post = above(self._is_post() & (below(headline) == 0)) > 0
         prose = (nodes.n_chars - nodes.n_link_chars) * weight
         n_chars, prose_below = below(nodes.n_chars), below(prose)
@@ -104,7 +114,7 @@ class Pages:
         bulk = self._best(own_prose * np.where(self._own_prose(opening), _OPENING_WEIGHT, 1))
         features = [
             np.eye(len(Kind))[nodes.kind],
-            nodes.named_furniture,
+            nodes.named_furniture & self.is_furniture,
             nodes.named_article,
             nodes.style > 0,
             nodes.ends_sentence,
@@ -136,6 +146,10 @@ class Pages:
         set_apart = self.is_furniture & ~holds_bulk
         plain, aside = (above(set_apart) == 0) | has_headline, ~holds_bulk & ~in_bulk
         only_headline = has_headline & (self.n_blocks == 1)
+        number, is_box = np.arange(len(bulk)), (nodes.kind == Kind.BOX) & (nodes.style > 0)
+        headline_at = run_sums(has_headline * self.is_text * number, self.offsets)[self.page]
+        # A lone block in a box with a class of its own is often an advert that no name gives away.
+        lone_box = is_box & (self.n_blocks == 1) & (bulk[self.forest.parent] | beside_bulk & ~twin)
         return [
             *(bulk, holds_bulk & ~bulk, beside_bulk, in_bulk & plain),
             (bulk | in_bulk) & ~has_headline[self.offsets[self.page]],
@@ -149,7 +163,9 @@ class Pages:
             aside & plain & (above(whole & self.is_article) > 0),
             aside & plain & (above(whole & (nodes.depth > 0) & (nodes.style > 0)) > 0),
             aside & (above(whole | twin) == 0),
-            aside & (np.arange(len(bulk)) > bulk_at),
+            aside & (number > bulk_at),
+            (number < headline_at) & ~has_headline,
+            above(lone_box & ~has_headline) > 0,
         ]
 
     def _prevails_in(self, bulk: np.ndarray, prose: np.ndarray) -> np.ndarray:
@@ -162,10 +178,21 @@ class Pages:
         prevails[single] = 2 * np.bincount(sort, prose[single])[sort] > total
         return prevails
 
+    def _heads_article(self) -> np.ndarray:
+        """Marks the headings that open an ``<article>`` outside all furniture."""
+        plain = self.forest.path_sums(self.is_furniture) == 0
+        articles = (self.nodes.kind == Kind.ARTICLE) & plain & (self.n_blocks > 1)
+        opens = np.bincount(self._first_blocks()[articles], minlength=len(plain)) > 0
+        return opens & (self.nodes.kind[self.forest.parent] == Kind.HEADING)
+
+    def _first_blocks(self) -> np.ndarray:
+        """For each node, the first block from there on."""
+        texts = np.append(np.flatnonzero(self.is_text), 0)
+        return texts[np.searchsorted(texts[:-1], np.arange(len(self.page)))]
+
     def _is_post(self) -> np.ndarray:
         """Marks the boxes that open with a block as short as an author's name, and have many."""
-        texts = np.append(np.flatnonzero(self.is_text), 0)
-        signed = self.is_short[texts[np.searchsorted(texts[:-1], np.arange(len(self.page)))]]
+        signed = self.is_short[self._first_blocks()]
         boxed = np.isin(self.nodes.kind, (Kind.BOX, Kind.ARTICLE, Kind.PARAGRAPH))
         many = 3 * self.forest.subtree_sums(self.is_short) >= self.n_blocks
         return signed & boxed & many & (self.n_blocks > 1)
@@ -216,23 +243,43 @@ def label_by_markup(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFr
     return sample.withColumn("text", text).where("text <> ''")
 
 
-def fit_page_model(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> RandomField:
+def fit_page_model(
+    labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_nodes: int = TRAINING_NODES
+) -> RandomField:
     """Learn from pages' ``html`` and their main ``text``, which has one block to a line.
 
-    The sample is the ``max_pages`` pages of smallest hash among those of ``TRAINING_PAGE_BYTES`` at
-    most. A model that has learnt from no page finds no text.
+    The sample is the ``max_pages`` pages of smallest hash, less the largest if together they have
+    over ``max_nodes`` elements and blocks. Raises ``ValueError`` if it shows no main text at all.
     """
-    sample = _sample(labelled.select(or_empty("html"), or_empty("text")), max_pages).toArrow()
-    pages = Pages(sample["html"])
-    states = pages.states(sample["text"].to_pylist())
-    return fit_field(pages.forest, pages.features(), states, 3, _PENALTY)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "html"):
+            pages = Pages(batch["html"])
+            states, tree = pages.states(batch["text"].to_pylist()), pages.nodes[:2]
+            nodes = np.column_stack([*tree, states, pages.features()]).astype(np.float32)
+            packed = as_binary(nodes.ravel(), pages.offsets * nodes.shape[1])
+            yield pa.record_batch({"n_nodes": np.diff(pages.offsets), "nodes": packed})
+
+    sample = _sample(labelled.select(or_empty("html"), or_empty("text")), max_pages)
+    described = sample.mapInArrow(describe, "n_nodes BIGINT, nodes BINARY")
+    total = F.expr("sum(n_nodes) OVER (ORDER BY n_nodes, xxhash64(nodes) ROWS UNBOUNDED PRECEDING)")
+    fitting = described.withColumn("total", total).where(F.col("total") <= max_nodes)
+    sizes, packed, _ = fitting.toArrow().columns
+    offsets = offsets_of(sizes.to_numpy())
+    nodes = bytes_of(packed)[0].view(np.float32).reshape(offsets[-1] or 1, -1)
+    if _CONTENT not in nodes[:, 2:3]:
+        raise ValueError("no labelled page shows a main text to learn from")
+    parent, depth, states = nodes[:, :3].T.astype(int)
+    forest = Forest(np.where(depth > 0, parent + offsets[owners(offsets)], NO_PARENT), depth)
+    return fit_field(forest, nodes[:, 3:], states, 3, _PENALTY)
 
 
 def main_text(model: RandomField, column: str = "html") -> Column:
     """Each page's content blocks in order, one to a line; empty if there are none or no html.
 
     Character references are decoded, and each run of white space within a block is one space. A
-    ``<br>`` ends a block. Broken markup is repaired, never refused.
+    ``<br>`` ends a block. Broken markup is repaired, never refused. Of two equally good articles,
+    the first counts as the page's own. A repeated row gets the same text again.
     """
 
     def extract(htmls: pa.Array) -> list:
@@ -243,5 +290,4 @@ def main_text(model: RandomField, column: str = "html") -> Column:
 
 
 def _sample(pages: DataFrame, max_pages: int) -> DataFrame:
-    size = sum(F.octet_length(column) for column in pages.columns)
-    return smallest_hashes(pages.where(size <= TRAINING_PAGE_BYTES), "html", max_pages)
+    return smallest_hashes(pages, "html", max_pages).repartition(parallelism(pages.sparkSession))

@@ -30,6 +30,8 @@ _KIND_OF = {tag: kind for kind, tags in _TAGS.items() for tag in tags.split()}
 # Elements whose text is not read as part of the page, and those that have no end tag.
 _UNREAD = set("title script style noscript template svg iframe button select textarea".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Only in these does a slash at the end of a start tag close the element.
+_FOREIGN = ("svg", "math")
 # Tags that end an open element of one of the first names, unless one of the second lies between.
 _IMPLIED_ENDS = {
     "li": ("li", "ul ol menu"),
@@ -50,6 +52,12 @@ _FURNITURE_NAME = re.compile(
     r"|pagination|pager|popup|modal|copyright|legal|byline)"
 )
 _ARTICLE_NAME = re.compile(r"\b(article|content|post|entry|story|main|body|text|prose)\b")
+# Classes that file a text under a subject, and so say nothing of an element's role.
+_SUBJECT_CLASS = re.compile(r"(?<![\w-])(category|tag|topic)[-_][\w-]+")
+# The id of a section or heading tells its subject, unless it has only role words and these.
+_FILLER = re.compile(r"(area|articles?|block|box|links|list|page|posts?|section|site|stories)\Z")
+# A table's own head and foot are not those of the page.
+_TABLE_PARTS = ("thead", "tfoot", "th", "caption")
 # A comment, a declaration or a tag. One that is never closed runs to the end of the page.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-z]))[^>]*>?"""
@@ -124,7 +132,9 @@ class PageTree:
             self._end_block()
         if kind is not None and self._places["p"] and self._open[-1].tag not in _UNREAD:
             self._close_from(self._innermost("p"))
-        closes_itself = attributes.endswith("/") and tag != "a"
+        closes_itself = attributes.endswith("/") and (
+            tag in _FOREIGN or any(self._places[name] for name in _FOREIGN)
+        )
         if closes_itself or tag in _VOID or tag in ("html", "head", "body"):
             return
 
@@ -151,8 +161,12 @@ class PageTree:
         place = parent, self.nodes[parent].depth + 1, kind
         if not given and tag != "section":
             return Node(*place)
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = " ".join(_NAME_WORD.findall(names)).lower()
+        names = " ".join(given.get(name, "") for name in ("class", "role", "itemprop"))
+        words, anchor = (_name_words(name) for name in (names, given.get("id", "")))
+        has_subject = tag == "section" or kind == Kind.HEADING
+        if not has_subject or all(_FURNITURE_NAME.match(w) or _FILLER.match(w) for w in anchor):
+            words += anchor
+        words = "" if tag in _TABLE_PARTS else " ".join(words)
         styled = tag == "section" or "class" in given
         style = crc32(f"{tag} {given.get('class')}".encode()) if styled else 0
         named = (bool(pattern.search(words)) for pattern in (_FURNITURE_NAME, _ARTICLE_NAME))
@@ -187,3 +201,7 @@ class PageTree:
                 )
             )
         self._pieces, self._n_link_chars = [], 0
+
+
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_SUBJECT_CLASS.sub("", names))]

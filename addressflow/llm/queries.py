@@ -10,6 +10,7 @@ from addressflow.llm.exact_dedup import copy_groups
 from addressflow.llm.language import LanguageIdentifier
 from addressflow.llm.main_text import fit_page_model, main_text
 from addressflow.llm.near_dedup import near_copy_groups
+from addressflow.llm.page_layouts import training_pages
 from addressflow.llm.quality import fit_quality_model, quality_score
 from addressflow.llm.ranked_search import build_index, search
 from addressflow.llm.secret_scan import INFERRED, RULES, SecretScanner
@@ -60,6 +61,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, by a model of common layouts and of the table's own markup."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return page_texts(pages, training_pages(pages))
+
+
 def page_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """Every page with its main text, by a model learnt from the ``labelled`` pages."""
     texts = pages.select("page_id", "url", main_text(fit_page_model(labelled)).alias("text"))

@@ -3,11 +3,13 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from addressflow.llm import queries
 from addressflow.llm.main_text import fit_page_model, label_by_markup, main_text
+from addressflow.llm.page_layouts import made_up_pages
 from addressflow.llm.page_tree import PageTree
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import by_id, prose, with_clashing_columns
@@ -45,6 +47,7 @@ def blog_page(seed):
         ("<ul><li>a<ul><li>b</ul><li>c</ul></div></b><table><td>d<td>e<tr><th>f", [*"abcdef"]),
         ("a<span hidden>x</span>b<div style='display: none'><p>y</div><button>z</button>", ["ab"]),
         ("<svg/><p>after<![weird]><?xml?> <a href=", ["after"]),
+        ("<script src=/js/>var a=1;</script><svg><path/></svg>b<p/>c", ["b", "c"]),
         ("", []),
     ],
 )
@@ -80,7 +83,43 @@ def test_odd_pages(spark):
     assert rows_of(queries.page_texts(pages, labelled), "page_id", "text") == expected
 
 
-def test_empty_tables(spark):
+def test_long_scripts_keep_no_page_from_teaching(spark):
+    script = f"<script>{'x' * 210_000}</script>"
+    rows = [(n, "", f"{script}<nav>Home</nav><article><p>Story {n}.</article>") for n in range(9)]
+    pages = frame(spark, PAGES, rows)
+    found = queries.page_texts(pages, label_by_markup(pages))
+    assert rows_of(found, "text") == [(f"Story {n}.",) for n in range(9)]
+
+
+def test_nothing_to_learn_from_is_an_error_and_no_pages_give_no_rows(spark):
     pages = frame(spark, PAGES, [(1, "", "<p>No article is marked up.")])
-    assert rows_of(queries.page_texts(pages, label_by_markup(pages)), "text") == [("",)]
-    assert rows_of(queries.page_texts(pages.limit(0), label_by_markup(pages.limit(0)))) == []
+    with pytest.raises(ValueError, match="to learn from"):
+        queries.page_texts(pages, label_by_markup(pages))
+    assert rows_of(queries.page_texts(pages.limit(0), frame(spark, LABELLED, [blog_page(0)]))) == []
+
+
+def test_the_query_on_hand_written_and_on_unseen_layouts(spark, rng, tmp_path):
+    lines = ["On the law of tides", *(" ".join(prose(rng, 30).split()) for _ in range(4))]
+    story = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    section = f'<section id="related-work"><h2>Related work</h2><p>{lines[1]}</p></section>'
+    table = '<table><thead class="head"><tr><th>Port<th>Tide</thead><tr><td>Quay<td>High</table>'
+    hand_written = {
+        f'<article class="post category-legal">{story}</article>': lines,
+        f'<article class="social">{story}</article>': lines,
+        f"<article>{story}{section}</article>": [*lines, "Related work", lines[1]],
+        f"<article>{story}{section.replace('work', 'posts')}</article>": lines,
+        f"<article>{story}{table}</article>": [*lines, "Port", "Tide", "Quay", "High"],
+        f"<main>{story}<script src=/js/>var a=1;</script></main>": lines,
+        "": [],
+    }
+    page = f'<nav><a href="/">Home</a></nav>{{}}<footer><p>{lines[2]}</p></footer>'.format
+    rows = [(0, "\n".join(text), page(body)) for body, text in hand_written.items()]
+    pages = frame(spark, PAGES, rows)
+    for number, tricky in ((1, False), (2, True)):
+        unseen = made_up_pages(spark, range(5_000, 5_500), tricky)
+        pages = pages.union(unseen.selectExpr(f"{number}L", "text", "html"))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    wrong = rows_of(queries.html_extraction(spark, str(tmp_path)).where("text <> url"))
+    assert [row for row in wrong if row[0] == 0] == []
+    n_wrong = Counter(row[0] for row in wrong)
+    assert n_wrong[1] <= 0.1 * 500 and n_wrong[2] <= 0.2 * 500
