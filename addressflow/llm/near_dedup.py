@@ -8,11 +8,13 @@
 Only components are wanted, so sets that are already connected are never compared. A neighbourhood
 too large for a task is cut into blocks that all get its most central document, the pivot. A huge
 group of near copies thereby costs one comparison per member. A member that the pivot's component
-has not reached is then compared with the other blocks, unless so many of its shingles are its own
-that no link is possible.
+has not reached is a stray. Unless so many of its shingles are its own that no link is possible, it
+then meets the members that share one of its rarest shingles, as any linked pair must (Bayardo et
+al., "Scaling up all pairs similarity search", 2007). For that, shingles with the very same holders
+are bundled, so the text that a template gives to all its documents travels as one number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -20,10 +22,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.llm.arrays import as_binary, as_lists, mix, offsets_of, ranges, run_sums
+from addressflow.llm.arrays import as_binary, as_lists, bytes_of, mix, offsets_of, ranges, run_sums
 from addressflow.llm.batches import (
     SLICE_BYTES,
     cuts,
@@ -42,8 +44,12 @@ from addressflow.session import materialize, parallelism, stage
 # A block holds about so many shingles. Each document counts for some more, to bound their number.
 BLOCK_SHINGLES = 400_000
 _DOCUMENT_COST = 250
+_BUNDLED_DOCUMENT_COST = 25
 _SET = ["set_hash", "set_check"]
 
+# Sets as their elements, the number of shingles that each stands for, and the offsets of the sets.
+WeightedSets = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def near_copy_groups(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.9999
@@ -114,10 +120,10 @@ def _neighbourhoods(edges: DataFrame, sets: DataFrame, texts: DataFrame) -> Data
 
 def _confirmed_links(members: DataFrame, bar: Fraction, width: int) -> DataFrame:
     """Edges ``(a, b)`` with the same components as all true links within neighbourhoods."""
-    confirm = partial(_confirm, bar=bar, width=width)
 
-    def compare(tiles: DataFrame) -> DataFrame:
-        rows = tiles.select("tile", "doc_id", "label", "seeks", "is_pivot", "text")
+    def compare(tiles: DataFrame, unpack: Callable[[pa.Array], WeightedSets]) -> DataFrame:
+        rows = tiles.select("tile", "doc_id", "label", "seeks", "is_pivot", "content")
+        confirm = partial(_confirm, bar=bar, unpack=unpack)
         return (
             rows.repartition(parallelism(tiles.sparkSession), "tile")
             .sortWithinPartitions("tile", F.desc("is_pivot"), "doc_id")
@@ -130,7 +136,8 @@ def _confirmed_links(members: DataFrame, bar: Fraction, width: int) -> DataFrame
     blocks = members.selectExpr(
         "*", "explode(if(is_pivot, sequence(0L, n_blocks - 1), array(block))) AS at"
     ).selectExpr("*", "xxhash64(neighbourhood, at) AS tile", "doc_id AS label", "true AS seeks")
-    links = stage(compare(blocks))
+    blocks = blocks.withColumnRenamed("text", "content")
+    links = stage(compare(blocks, partial(_sets_of_texts, width=width)))
 
     divided = members.where("n_blocks > 1")
     unfinished = materialize(
@@ -141,20 +148,27 @@ def _confirmed_links(members: DataFrame, bar: Fraction, width: int) -> DataFrame
     )
     if not unfinished.isEmpty():
         crowd = spread_join(divided, unfinished, ["neighbourhood"])
-        links = links.union(compare(_stray_tiles(crowd, links.distinct(), bar, width)))
+        crowd = _with_hopeful_strays(crowd, links.distinct(), bar, width)
+        if not crowd.where("stray").isEmpty():
+            links = links.union(compare(_stray_tiles(crowd, bar, width), _sets_of_bundles))
     return links.selectExpr("doc_id AS a", "label AS b")
 
 
-def _stray_tiles(crowd: DataFrame, labels: DataFrame, bar: Fraction, width: int) -> DataFrame:
-    """The strays that may have a link, cut into bands, each of which meets each block in a tile."""
-
+def _each_shingle(width: int) -> Column:
     def listed(texts: pa.Array) -> list:
         shingles, offsets = shingle_sets(texts, width)
         return [as_lists(shingles.view(np.int64), offsets)]
 
-    shingle = F.explode(per_row(listed, F.col("text"), "hashes ARRAY<BIGINT>")["hashes"])
+    hashes = per_row(listed, F.col("text"), "hashes ARRAY<BIGINT>")["hashes"]
+    return F.explode(hashes).alias("shingle")
+
+
+def _with_hopeful_strays(
+    crowd: DataFrame, labels: DataFrame, bar: Fraction, width: int
+) -> DataFrame:
+    """The members with their labels; a ``stray`` is now only one that may yet have a link."""
     private = (
-        crowd.select("neighbourhood", "doc_id", shingle.alias("shingle"))
+        crowd.select("neighbourhood", "doc_id", _each_shingle(width))
         .groupBy("neighbourhood", "shingle")
         .agg(F.expr("if(count(*) = 1, min(doc_id), NULL) AS doc_id"))
         .groupBy("doc_id")
@@ -162,22 +176,87 @@ def _stray_tiles(crowd: DataFrame, labels: DataFrame, bar: Fraction, width: int)
     )
     shared = F.expr("n_shingles - coalesce(n_private, 0)")
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
-    crowd = stage(
+    return stage(
         crowd.join(labels, "doc_id")
         .join(private, "doc_id", "left")
         .withColumn("stray", F.col("stray") & _reaches(shared, least_union, bar))
     )
-    n_bands = F.expr(f"least(count(*), ceil(sum(cost) / {BLOCK_SHINGLES})) AS n_bands")
-    bands = crowd.where("stray").groupBy("neighbourhood").agg(n_bands)
+
+
+def _stray_tiles(crowd: DataFrame, bar: Fraction, width: int) -> DataFrame:
+    """Each meeting's strays, cut into bands, each of which meets each block of it in a tile."""
+    unfinished = crowd.where("stray").select("neighbourhood").distinct()
+    crowd = spread_join(crowd, unfinished, ["neighbourhood"], "left_semi")
+    crowd = stage(crowd.withColumn("member", F.monotonically_increasing_id()))
+    bundles = _bundles(crowd, width)
+    packed = F.expr("unhex(listagg(lpad(hex(bundle), 16, '0') || lpad(hex(weight), 16, '0')))")
+    sets = bundles.groupBy("member").agg(
+        packed.alias("content"), F.expr(f"count(*) + {_BUNDLED_DOCUMENT_COST} AS cost")
+    )
+    members = crowd.select("member", "doc_id", "label", "is_pivot").join(sets, "member")
+    met = stage(_meetings(crowd, bundles, bar).join(members, "member"))
+
+    def n_parts(which: str) -> Column:
+        size = f"sum(cost) FILTER (WHERE {which})"
+        return F.expr(f"least(count_if({which}), ceil({size} / {BLOCK_SHINGLES}))")
+
+    plans = met.groupBy("meeting").agg(
+        n_parts("stray").alias("n_bands"), n_parts("true").alias("n_blocks")
+    )
     tiles = """explode(array_union(
         transform(sequence(0L, n_bands - 1), other -> array(other, block)),
         if(stray, transform(sequence(0L, n_blocks - 1), other -> array(band, other)), array())))"""
     return (
-        spread_join(crowd, bands, ["neighbourhood"])
+        spread_join(met, plans, ["meeting"])
+        .withColumn("block", F.expr("pmod(xxhash64(doc_id), n_blocks)"))
         .withColumn("band", F.expr("pmod(xxhash64(doc_id, 1), n_bands)"))
         .withColumn("at", F.expr(tiles))
-        .selectExpr("*", "xxhash64(neighbourhood, at) AS tile", "stray AND at[0] = band AS seeks")
+        .selectExpr("*", "xxhash64(meeting, at) AS tile", "stray AND at[0] = band AS seeks")
+    )
+
+
+def _bundles(crowd: DataFrame, width: int) -> DataFrame:
+    """Each ``member``'s shingles, those with the same holders as one ``bundle`` of a ``weight``."""
+    shingles = stage(crowd.select("neighbourhood", "member", _each_shingle(width)))
+    holders = shingles.groupBy("neighbourhood", "shingle").agg(
+        F.expr("bit_xor(xxhash64(member)) AS bundle"), F.expr("count(*) AS n_holders")
+    )
+    held = spread_join(shingles, stage(holders), ["neighbourhood", "shingle"])
+    return stage(held.groupBy("member", "bundle", "n_holders").agg(F.expr("count(*) AS weight")))
+
+
+def _meetings(crowd: DataFrame, bundles: DataFrame, bar: Fraction) -> DataFrame:
+    """Groups of members, such that each stray is in one ``meeting`` with any that it links to.
+
+    The rarest bundle that two linked sets share leaves each enough for their whole overlap. If even
+    those bundles are common, it costs less to let the whole neighbourhood meet once.
+    """
+    onward = "sum(weight) OVER (PARTITION BY member ORDER BY n_holders DESC, bundle DESC) AS onward"
+    least_union = F.expr("n_shingles + greatest(smallest - onward, 0)")
+    by_bundle = stage(
+        bundles.selectExpr("*", onward)
+        .join(crowd, "member")
+        .where((F.col("n_holders") > 1) & _reaches(F.col("onward"), least_union, bar))
+        .selectExpr("neighbourhood", "member", "stray", "bundle AS meeting", "true AS split")
     )
+    whole = crowd.selectExpr("neighbourhood", "member", "stray", "neighbourhood", "false")
+    ways, meeting = by_bundle.union(whole), ["neighbourhood", "split", "meeting"]
+    work = F.expr(f"double(count(*)) * (count_if(stray) + {_BUNDLED_DOCUMENT_COST}) AS work")
+    needed = stage(ways.groupBy(*meeting).agg(work, F.expr("any(stray) sought")).where("sought"))
+    totals = needed.groupBy("neighbourhood")
+    cheaper = totals.agg(F.expr("sum(if(split, work, -work)) < 0 AS split"))
+    chosen = spread_join(needed, cheaper, ["neighbourhood", "split"], "left_semi")
+    return spread_join(ways, chosen, meeting, "left_semi").select("meeting", "member", "stray")
+
+
+def _sets_of_texts(texts: pa.Array, width: int) -> WeightedSets:
+    shingles, offsets = shingle_sets(texts, width)
+    return shingles, np.ones(len(shingles), np.uint8), offsets
+
+
+def _sets_of_bundles(packed: pa.Array) -> WeightedSets:
+    data, offsets = bytes_of(packed)
+    return *data.view(">i8").astype(np.int64).reshape(-1, 2).T, offsets // 16
 
 
 def _reaches(common, union, bar: Fraction):
@@ -186,47 +265,48 @@ def _reaches(common, union, bar: Fraction):
 
 
 def _confirm(
-    batches: Iterator[pa.RecordBatch], bar: Fraction, width: int
+    batches: Iterator[pa.RecordBatch], bar: Fraction, unpack: Callable[[pa.Array], WeightedSets]
 ) -> Iterator[pa.RecordBatch]:
     """Give linked documents of a tile one ``label``; a ``stray`` lacks that of the tile's first."""
     for batch in whole_groups(batches, "tile"):
         borders = group_offsets(batch["tile"])
         labels, strays = batch["label"].to_numpy().copy(), np.zeros(len(batch), bool)
         seeks = batch["seeks"].to_numpy(zero_copy_only=False)
-        n_bytes = run_sums(pc.binary_length(batch["text"]).to_numpy(), borders, np.int64)
+        n_bytes = run_sums(pc.binary_length(batch["content"]).to_numpy(), borders, np.int64)
         for tiles in cuts(n_bytes, SLICE_BYTES):
             first, last = borders[tiles.start], borders[tiles.stop]
-            shingles, offsets = shingle_sets(batch["text"][first:last], width)
+            elements, weights, offsets = unpack(batch["content"][first:last])
             for start, end in pairwise(borders[tiles.start : tiles.stop + 1]):
                 own, rows = offsets[start - first : end - first + 1], slice(start, end)
-                tile = shingles[own[0] : own[-1]], own - own[0]
-                _merge_labels(*tile, labels[rows], seeks[rows], bar)
+                tile = elements[own[0] : own[-1]], weights[own[0] : own[-1]], own - own[0]
+                _merge_labels(tile, labels[rows], seeks[rows], bar)
                 strays[rows] = labels[rows] != labels[start]
         yield pa.record_batch({"doc_id": batch["doc_id"], "label": labels, "stray": strays})
 
 
-def _merge_labels(
-    shingles: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seeks: np.ndarray, bar: Fraction
-) -> None:
+def _merge_labels(sets: WeightedSets, labels: np.ndarray, seeks: np.ndarray, bar: Fraction) -> None:
     """Compare each seeking set with all of another label; the earliest label of a link wins."""
-    _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    sizes, is_shared = np.diff(offsets), counts[numbers] > 1
-    numbers, n_shared = numbers[is_shared], run_sums(is_shared, offsets, np.int64)
-    starts = offsets_of(n_shared)
+    elements, weights, offsets = sets
+    _, numbers, counts = np.unique(elements, return_inverse=True, return_counts=True)
+    sizes, is_shared = run_sums(weights, offsets, np.int64), counts[numbers] > 1
+    numbers, weights = numbers[is_shared], weights[is_shared]
+    lengths = run_sums(is_shared, offsets, np.int64)
+    starts = offsets_of(lengths)
+    n_shared = run_sums(weights, starts, np.int64)
     # A set is out of the running if it fails even with all its shared shingles in the smallest set.
     pending = _reaches(n_shared, sizes + np.maximum(sizes.min() - n_shared, 0), bar)
-    held = np.zeros(len(counts), bool)
+    held = np.zeros(len(counts), weights.dtype)
     for seeker in np.flatnonzero(pending & seeks):
         pending[seeker] = False
         others = np.flatnonzero(pending & (labels != labels[seeker]))
         at_most = np.minimum(n_shared[others], n_shared[seeker])
         others = others[_reaches(at_most, sizes[others] + sizes[seeker] - at_most, bar)]
         if len(others):
-            own = numbers[starts[seeker] : starts[seeker + 1]]
-            held[own] = True
-            found = held[numbers[ranges(starts[others], n_shared[others])]]
-            held[own] = False
-            common = run_sums(found, offsets_of(n_shared[others]), np.int64)
+            own = slice(starts[seeker], starts[seeker + 1])
+            held[numbers[own]] = weights[own]
+            found = held[numbers[ranges(starts[others], lengths[others])]]
+            held[numbers[own]] = 0
+            common = run_sums(found, offsets_of(lengths[others]), np.int64)
             linked = others[_reaches(common, sizes[others] + sizes[seeker] - common, bar)]
             merged = np.isin(labels, labels[np.append(linked, seeker)])
             labels[merged] = labels[merged.argmax()]

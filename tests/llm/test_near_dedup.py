@@ -59,18 +59,42 @@ def test_components_equal_those_of_all_pairs(spark, rng, monkeypatch, crowded):
     assert rows_of(near_copy_groups(documents(spark, texts), 0.85)) == all_pairs(texts, 85)
 
 
-def test_distant_copies_in_a_large_group_meet_no_other_block(spark, rng, monkeypatch):
-    base, stray_tiles, n_rows = prose(rng, 160).replace("\n", " "), near_dedup._stray_tiles, []
-
-    def counting(*arguments):
-        n_rows.append((tiles := stray_tiles(*arguments)).count())
+@pytest.fixture
+def tile_bytes(monkeypatch):
+    """The bytes that each run sends to compare its strays, if it has to."""
+    stray_tiles, sizes = near_dedup._stray_tiles, []
+
+    def measuring(*arguments):
+        tiles = stray_tiles(*arguments)
+        sizes.append(tiles.selectExpr("sum(length(content))").first()[0])
         return tiles
 
-    monkeypatch.setattr(near_dedup, "_stray_tiles", counting)
+    monkeypatch.setattr(near_dedup, "_stray_tiles", measuring)
+    return sizes
+
+
+def test_distant_copies_in_a_large_group_meet_no_other_block(spark, rng, monkeypatch, tile_bytes):
+    base = prose(rng, 160).replace("\n", " ")
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 12_000)
     texts = [*(edited(rng, base, rng.randint(1, 4)) for _ in range(700)), base]
     assert rows_of(near_copy_groups(documents(spark, texts), 0.85)) == all_pairs(texts, 85)
-    assert n_rows == [0]
+    assert tile_bytes == []
+
+
+def test_twice_as_many_form_letters_cost_twice_the_bytes(spark, tile_bytes):
+    for n_letters in (1_500, 3_000):
+        slots = np.random.default_rng(0).integers(0, 30, (n_letters, 10))
+        texts = [
+            " ".join(f"w{at}x{row[at // 40] if at % 40 == 20 else ''}" for at in range(400))
+            for row in slots.tolist()
+        ]
+        # Each slot makes five of the 396 shingles, so two letters are linked by four equal slots.
+        linked, labels = (slots[:, None] == slots).sum(axis=2) >= 4, np.arange(n_letters)
+        while (labels != (lowest := np.where(linked, labels, n_letters).min(axis=1))).any():
+            labels = lowest[lowest]
+        found = rows_of(near_copy_groups(documents(spark, texts), 0.85), "doc_id", "component_id")
+        assert found == list(enumerate(labels.tolist()))
+    assert tile_bytes[1] < 2.1 * tile_bytes[0] < sum(map(len, texts))
 
 
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
