@@ -116,8 +116,8 @@ def judge_groupings(
         for method, groups in groupings.items()
     )
     judged = reduce(DataFrame.union, named).join(places, "address_key")
-    levels = [("method", "place_id"), ("method", "leader_key"), ("method", "place_id", "leader_key")]
-    sizes = judged.groupingSets(levels, *levels[-1]).count()
+    both = ("place_id", "method", "leader_key")
+    sizes = judged.groupingSets([both[:2], both[1:], both], *both).count()
 
     def n_pairs(condition: str) -> str:
         return f"sum(1BD * count * (count - 1) / 2) FILTER (WHERE {condition})"
