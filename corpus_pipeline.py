@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before has kept, and its result is written to the shared
 folder before the next one starts. All stages but the last return their input's columns unchanged.
+
+A null or empty text has no language, and goes at the first stage. Of repeated rows, one passes the
+second. A null id counts as the smallest among exact copies, and is never a near copy. Texts of any
+length are read whole, other columns are carried along, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,7 @@ from addressflow.llm.queries import TOKENIZER, read_corpus
 from addressflow.llm.tokenizer import TokenizerFile
 from addressflow.session import scratch_folder
 from addressflow.sources.folders import live_folders, write_snapshot
+from addressflow.sources.tables import Table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +63,23 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
     Each stage's result is kept under its name in ``work_dir``, by default a new part of the shared
     folder. A stage that is complete there is not run again, so a job that was stopped goes on where
-    it was. Other input needs another ``work_dir``.
+    it was. A ``work_dir`` that was used for other files of documents raises ``ValueError``.
     """
-    docs, work_dir = read_corpus(spark, sf_dir), work_dir or scratch_folder(spark)
+    docs = read_corpus(spark, sf_dir)
+    if work_dir:
+        _claim(work_dir, docs)
+    work_dir = work_dir or scratch_folder(spark)
     for name, apply in STAGES:
         path = f"{work_dir}/{name}"
         folders = live_folders(spark, path) or [write_snapshot(apply(spark, docs, sf_dir), path)]
         docs = spark.read.parquet(*folders)
     return docs
+
+
+def _claim(work_dir: str, docs: DataFrame) -> None:
+    """Note in ``work_dir`` which files it is for, or make sure that they are still the same."""
+    files = docs.selectExpr("_metadata.file_path", "_metadata.file_size").distinct()
+    noted = Table(docs.sparkSession, f"{work_dir}/input", "file_path STRING, file_size BIGINT")
+    known = noted.read() if live_folders(noted.spark, noted.path) else noted.replace(files)
+    if not known.subtract(files).union(files.subtract(known)).isEmpty():
+        raise ValueError(f"{work_dir} holds the stages of other documents")
