@@ -26,6 +26,7 @@ def test_every_stage_takes_effect(spark, rng, tokenizer, tmp_path):
         (202, f"{prose(rng, 90)} {item} {prose(rng, 90)}", "ka"),
     ]
     clean.insert(0, (None, prose(rng, 200), None, None, None))
+    clean.append((200, prose(rng, 200_000), "ka", "web", 0))
     docs = write_corpus(spark, tmp_path, [*clean, *planted, clean[5]], [item])
     for (_, apply), removed in zip(corpus_pipeline.STAGES, [[1, 2], [3, 14], [201], [202]]):
         kept = stage(apply(spark, docs, str(tmp_path)))
@@ -58,6 +59,11 @@ def test_a_stopped_run_goes_on_at_its_first_incomplete_stage(spark, tmp_path, mo
     assert run_filters(first="doc_id > 0", second="doc_id < 5").count() == 4
     assert applied == ["first", "second", "second"]
 
+    path = f"{tmp_path}/documents.parquet"
+    spark.read.parquet(path).limit(1).write.parquet(path, mode="append")
+    with pytest.raises(ValueError, match="other documents"):
+        run_filters(first="true")
+
 
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
