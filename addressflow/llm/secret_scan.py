@@ -85,7 +85,7 @@ class Format:
         if not token.startswith(self.prefix):
             return -math.inf
         classes = token[len(self.prefix) :].translate(_AS_CLASS)
-        return self.body.log_probability(classes) - sum(map(_BITS_IN_CLASS.get, classes))
+        return self.body.log_probability(classes) - sum(_BITS_IN_CLASS.get(c, 0) for c in classes)
 
     def candidates(self, codes: np.ndarray, borders: np.ndarray) -> Iterator[tuple]:
         """Starts, ends and log-probabilities in a coded text, whose ``borders`` are given.
