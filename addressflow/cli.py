@@ -21,7 +21,7 @@ from addressflow.learning.edit_costs import EDIT_COSTS, EditCosts
 from addressflow.learning.line_reader import LineReader
 from addressflow.linking.buildings import group_by_building
 from addressflow.plans import backfill, batch, load, upkeep
-from addressflow.session import build_session, materialize
+from addressflow.session import build_session, materialize, releasing_stages
 from addressflow.sources import database, geojson
 from addressflow.sources.dataset import no_rows, read_addresses, read_declared
 from addressflow.sources.folders import write_snapshot
@@ -78,7 +78,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     args = _parser().parse_args(argv)
-    args.job(SparkSession.getActiveSession() or build_session("addressflow"), args)
+    spark = SparkSession.getActiveSession() or build_session("addressflow")
+    with releasing_stages(spark):
+        args.job(spark, args)
 
 
 def dataset_queries() -> dict[str, Query]:

@@ -3,7 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,8 @@ _LOCAL_TUNING = {
     "spark.buffer.pageSize": "2m",
     # Otherwise every stream has a class loader of its own, and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Listing a local folder takes less time than starting a task to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # A local rename is atomic as it is; the default manager starts several processes for each.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
@@ -34,6 +38,9 @@ _LOCAL_JVM_OPTIONS = (
     "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
 )
 
+# The folders that ``stage`` has made within the innermost ``releasing_stages``.
+_STAGED: ContextVar[list[str]] = ContextVar("staged")
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for this library; ``settings`` override the tuning."""
@@ -92,10 +99,23 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     that number is squared on every pass until planning stalls, so such a loop stages its state.
     """
     folder = scratch_folder(rows.sparkSession)
+    _STAGED.get([]).append(folder)
     rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete what ``stage`` wrote in it. Store its results before that."""
+    token = _STAGED.set(folders := [])
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage gets whose cost is computation rather than input size."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

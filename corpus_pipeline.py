@@ -17,7 +17,7 @@ from addressflow.llm.language import LanguageIdentifier
 from addressflow.llm.near_dedup import drop_near_copies
 from addressflow.llm.queries import TOKENIZER, read_corpus
 from addressflow.llm.tokenizer import TokenizerFile
-from addressflow.session import scratch_folder
+from addressflow.session import releasing_stages, scratch_folder
 from addressflow.sources.folders import live_folders, write_snapshot
 from addressflow.sources.tables import Table
 
@@ -70,9 +70,10 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
         _claim(work_dir, docs)
     work_dir = work_dir or scratch_folder(spark)
     for name, apply in STAGES:
-        path = f"{work_dir}/{name}"
-        folders = live_folders(spark, path) or [write_snapshot(apply(spark, docs, sf_dir), path)]
-        docs = spark.read.parquet(*folders)
+        if not live_folders(spark, path := f"{work_dir}/{name}"):
+            with releasing_stages(spark):
+                write_snapshot(apply(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(*live_folders(spark, path))
     return docs
 
 

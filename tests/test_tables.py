@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from addressflow.session import scratch_folder, shared_folder
+from addressflow.session import releasing_stages, scratch_folder, shared_folder, stage
 from addressflow.sources import tables
 from addressflow.sources.dataset import read_declared, read_table
-from addressflow.sources.folders import live_folders
+from addressflow.sources.folders import exists, live_folders
 from addressflow.sources.tables import Table, UpsertTable
 from tests.helpers import frame, rows_of
 
@@ -111,6 +111,14 @@ def test_columns_are_mapped_and_a_missing_one_is_an_error(spark, tmp_path):
         read_declared(spark, path, SCHEMA)
 
 
+def test_only_what_a_block_staged_is_released(spark, table):
+    earlier = stage(frame(spark, SCHEMA, [(1, 1)]))
+    with releasing_stages(spark):
+        table.append(within := stage(earlier))
+    assert not any(exists(spark, file) for file in within.inputFiles())
+    assert rows_of(earlier) == rows_of(table.read()) == [(1, 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         in_use = settings.get("spark.checkpoint.dir")
