@@ -21,15 +21,16 @@ from addressflow.llm.substring_dedup import longest_repeats, remove_repeats
 from addressflow.llm.token_counts import length_histogram, length_profile
 from addressflow.llm.token_store import write_token_store
 from addressflow.llm.tokenizer import TokenizerFile
-from addressflow.session import build_session
+from addressflow.session import build_session, releasing_stages
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. An output that exists already is an error, and stays as it is."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session("addressflow-corpus")
-    if (result := args.job(spark.read.parquet(args.input), args)) is not None:
-        result.write.parquet(args.output)
+    with releasing_stages(spark):
+        if (result := args.job(spark.read.parquet(args.input), args)) is not None:
+            result.write.parquet(args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
