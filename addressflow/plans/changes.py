@@ -62,7 +62,8 @@ def _each_once(records: DataFrame) -> DataFrame:
 
 
 def _tombstones(table: Table, key: str, version: Sequence[str]) -> UpsertTable:
-    return UpsertTable(table.spark, f"{table.path}/_deleted", table.schema, [key], version)
+    path = f"{table.path}/_deleted"
+    return UpsertTable(table.spark, path, table.schema, [key], version, partition_key=key)
 
 
 def _newer_than_stored(changes: DataFrame, stored: DataFrame, tombstones: UpsertTable) -> DataFrame:
@@ -76,7 +77,7 @@ def _newer_than_stored(changes: DataFrame, stored: DataFrame, tombstones: Upsert
     return (
         changes.selectExpr(key, "struct(*) AS change")
         .join(stored.selectExpr(key, "struct(*) AS live"), key, "left")
-        .join(tombstones.read().selectExpr(key, "struct(*) AS dead"), key, "left")
+        .join(tombstones.read_around(changes, key).selectExpr(key, "struct(*) AS dead"), key, "left")
         .where(f"live.{version[0]} IS NULL OR {new} > {live}")
         .where(f"dead IS NULL OR {new} > {dead} OR {new} = {dead} AND live IS NOT NULL")
         .selectExpr("change", "coalesce(live, dead) AS stored")

@@ -65,6 +65,8 @@ def apply_review_decisions(
     clerks refuted than approved is ``revoked``. A place that so loses its last result is removed.
     """
     labels = reviews.select("review_id", "source_id", "place_id", "is_match").dropna()
+    raw, labels = narrow_to_batch(raw, labels, ["source_id"])
+    gazetteer, labels = narrow_to_batch(gazetteer, labels, ["place_id"])
     margins = materialize(
         with_records(labels.distinct(), raw, gauge=labels)
         .where(IS_VALID)

@@ -1,12 +1,14 @@
 """Reading source tables with declared schemas."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from addressflow import schemas
+from addressflow.operators.skew import estimated_bytes, is_broadcast
 from addressflow.sources.folders import exists, is_versioned, live_folders
+from addressflow.sources.partitions import Partitioning
 
 # The tables that loads create, and that a dataset therefore lacks before its first load.
 _MADE_BY_LOADS = ("geocode_results", "final_places")
@@ -15,14 +17,30 @@ _MADE_BY_LOADS = ("geocode_results", "final_places")
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset folder, which holds each as ``<name>.parquet``.
 
-    A result or final table that does not exist yet is empty.
+    It may be one that a job keeps. A result or final table that does not exist yet is empty.
     """
     schema, path = schemas.DATASET_TABLES[name], table_path(data_dir, name)
     if name in _MADE_BY_LOADS and not exists(spark, path) and exists(spark, data_dir):
         return no_rows(spark, schema)
+    if is_versioned(spark, path):
+        return read_kept(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def read_kept(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job keeps; by its buckets, if it has any and is too large to broadcast."""
+    folders = live_folders(spark, path)
+    stored, layout = read_folders(spark, folders, schema), Partitioning.of(folders)
+    if not layout or is_broadcast(stored) or layout.is_outgrown(estimated_bytes(stored)):
+        return stored
+    return layout.read_buckets(spark, path, schema, folders)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The Parquet files in ``folders``, of which there may be none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from addressflow.operators.incremental import absent_from
 from addressflow.operators.rows import last_per_key
-from addressflow.operators.skew import estimated_bytes, is_broadcast
+from addressflow.operators.skew import estimated_bytes
 from addressflow.schemas import DATASET_TABLES, TABLE_KEYS
 from addressflow.session import scratch_folder
-from addressflow.sources.dataset import no_rows, read_table
+from addressflow.sources.dataset import read_folders, read_kept, read_table
 from addressflow.sources.folders import (
     live_folders,
     small_folders,
@@ -48,11 +48,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now."""
-        folders, layout = self._state()
-        stored = self._load(folders)
-        if layout and not is_broadcast(stored) and not layout.is_outgrown(estimated_bytes(stored)):
-            stored = layout.read_buckets(self.spark, self.path, self.schema, folders)
-        return self._current(stored)
+        return self._current(read_kept(self.spark, self.path, self.schema))
 
     def read_around(self, rows: DataFrame, key: str) -> DataFrame:
         """At least the stored rows that share a ``key`` with ``rows``, from their partitions."""
@@ -147,9 +143,7 @@ class Table:
         return stored
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        return no_rows(self.spark, self.schema)
+        return read_folders(self.spark, folders, self.schema)
 
     def _conform(self, rows: DataFrame, *names: str) -> DataFrame:
         """The table's columns of ``rows``, or just the named ones, with their stored types."""

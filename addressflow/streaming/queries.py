@@ -41,7 +41,8 @@ def stream_geocode_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = replace(CallPolicy.unlimited(spark), max_calls=5, first_wait_s=0.1)
     geocoder = ProviderGeocoder(provider, staging, "stream", policy)
     load = RetryingLoad(geocoder, tables, given_up=scratch_table(spark, GIVEN_UP))
-    load.drain(replay(read_table(spark, data_dir, "raw_addresses")), scratch_folder(spark))
+    records = replay(read_table(spark, data_dir, "raw_addresses"))
+    load.drain(records, scratch_folder(spark), every_s=0.1)
     return lookup_report(tables, stored_before, staging).selectExpr(
         "address_key",
         "n_calls",

@@ -1,5 +1,6 @@
 """Tables that are partitioned by key: small changes stay small, and joins leave them in place."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from addressflow import schemas
+from addressflow.geocoding import expected_sql, queries
 from addressflow.geocoding.results import known_addresses, new_addresses
 from addressflow.operators import incremental
 from addressflow.plans import changes, refresh, upkeep
+from addressflow.plans.load import results_table
 from addressflow.sources import partitions
 from addressflow.sources import tables as stored_tables
-from addressflow.sources.dataset import read_declared
+from addressflow.sources.dataset import read_declared, read_table
 from addressflow.sources.folders import live_folders
 from addressflow.sources.partitions import Partitioning
 from addressflow.sources.tables import Table
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_matches_sql, frame, rows_of
 from tests.town import FEBRUARY, key_of, place, record
 
 SCHEMA = "id BIGINT, version INT"
@@ -137,6 +140,18 @@ def test_checking_addresses_never_shuffles_the_result_table(spark, town, monkeyp
     assert any("parquet" in leaf for leaf in shuffled_leaves(known_addresses(addresses, as_files)))
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("name", ["known_addresses", "new_addresses"])
+def test_the_queries_use_the_buckets_of_a_kept_result_table(spark, odd_dir, tmp_path, name):
+    shutil.copy(f"{odd_dir}/raw_addresses.parquet", tmp_path)
+    results = results_table(spark, f"{tmp_path}/geocode_results.parquet")
+    results.append(read_table(spark, odd_dir, "geocode_results"))
+    checked = getattr(queries, name)(spark, str(tmp_path))
+    assert "Bucketed: true" in checked._jdf.queryExecution().executedPlan().toString()
+    assert not any("addressflow_" in leaf for leaf in shuffled_leaves(checked))
+    assert_matches_sql(checked, odd_dir, getattr(expected_sql, name.upper()))
+
+
 def test_one_edit_rewrites_one_partition_of_the_source(spark, tmp_path):
     path, records = str(tmp_path / "source"), [record(n, f"{n} Mill Rd") for n in HOUSES]
     Table(spark, path, schemas.RAW_ADDRESSES, partition_key="source_id").append(
