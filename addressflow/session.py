@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +38,9 @@ _LOCAL_JVM_OPTIONS = (
     "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
 )
 
-# The folders that ``stage`` has made within the innermost ``releasing_stages``.
-_STAGED: ContextVar[list[str]] = ContextVar("staged")
+# Per thread, the folders that ``stage`` has made within the innermost ``releasing_stages``. It is a
+# plain dictionary because it travels along with any class that mentions ``stage``.
+_STAGED: dict[int, list[str]] = {}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -99,7 +100,7 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     that number is squared on every pass until planning stalls, so such a loop stages its state.
     """
     folder = scratch_folder(rows.sparkSession)
-    _STAGED.get([]).append(folder)
+    _STAGED.get(get_ident(), []).append(folder)
     rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -107,11 +108,14 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def releasing_stages(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, delete what ``stage`` wrote in it. Store its results before that."""
-    token = _STAGED.set(folders := [])
+    outer, folders = _STAGED.get(get_ident()), []
+    _STAGED[get_ident()] = folders
     try:
         yield
     finally:
-        _STAGED.reset(token)
+        del _STAGED[get_ident()]
+        if outer is not None:
+            _STAGED[get_ident()] = outer
         for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), folders):
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
