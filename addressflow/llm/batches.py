@@ -40,13 +40,15 @@ def text_slices(
 def text_shards(
     batches: Iterable[pa.RecordBatch], limit: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, gathered or cut into batches of about ``limit`` bytes."""
-    held, size = [], 0
-    for part in text_slices(batches, column, min(limit, SLICE_BYTES)):
-        held.append(part)
-        if (size := size + part.nbytes) >= limit:
+    """The same rows, gathered or cut into batches of up to ``limit`` bytes. No text is cut."""
+    held = []
+    for part in text_slices(batches, column, min(limit // 4, SLICE_BYTES)):
+        if held and sum(rows.nbytes for rows in (*held, part)) > limit:
             yield pa.concat_batches(held)
-            held, size = [], 0
+            held = []
+            # Arrow would otherwise keep the working memory of the largest batch for good.
+            pa.default_memory_pool().release_unused()
+        held.append(part)
     if held:
         yield pa.concat_batches(held)
 

@@ -44,7 +44,7 @@ PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 # Sorting a shard needs some 50 times its size in memory. A longer text is a shard of its own.
 SHARD_BYTES = 2 << 20
 # A range gets the n-grams of about this much text, or of more once there are ``MAX_RANGES``.
-RANGE_BYTES = 3 << 20
+RANGE_BYTES = 2 << 20
 MAX_RANGES = 1 << 20
 LOOKUPS_PER_TASK = 500_000
 
@@ -79,6 +79,7 @@ class PhraseCounts:
         borders = share(spark, _borders(sample, max_words, n_ranges))
 
         def unite(shards: pa.Table) -> pa.Table:
+            pa.default_memory_pool().release_unused()
             summed = transducers.union(transducers.load(shards), shards["range"][0].as_py())
             return pa.table(transducers.build(transducers.prune(summed, min_count)))
 
