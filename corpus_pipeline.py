@@ -21,29 +21,40 @@ from addressflow.session import releasing_stages, scratch_folder
 from addressflow.sources.folders import live_folders, write_snapshot
 from addressflow.sources.tables import Table
 
+# Spark sizes its batches for short rows. With whole texts they would take hundreds of megabytes.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that models of the corpus's own labelled languages reject."""
+    _use_small_batches(spark)
     return LanguageIdentifier.fit(docs).drop_rejected(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text, keep the one with the largest id."""
+    _use_small_batches(spark)
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, with digests of them and of the text that they decode to."""
+    _use_small_batches(spark)
     coded = BpeCodec.fit(docs, TokenizerFile.read(TOKENIZER)).round_trip(docs)
     digests = "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     return coded.selectExpr("doc_id", "n_tokens", *digests, "ids")
@@ -77,6 +88,13 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Give the session those of the settings that it lacks. They change no result."""
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def _claim(work_dir: str, docs: DataFrame) -> None:
     """Note in ``work_dir`` which files it is for, or make sure that they are still the same."""
     files = docs.selectExpr("_metadata.file_path", "_metadata.file_size").distinct()
