@@ -73,11 +73,12 @@ def _newer_than_stored(changes: DataFrame, stored: DataFrame, tombstones: Upsert
         f"({', '.join(f'{side}.{name}' for name in version)})"
         for side in ("change", "live", "dead")
     )
+    deleted = tombstones.read_around(changes, key)
     # A live row beside a newer tombstone is one whose deletion was stopped halfway.
     return (
         changes.selectExpr(key, "struct(*) AS change")
         .join(stored.selectExpr(key, "struct(*) AS live"), key, "left")
-        .join(tombstones.read_around(changes, key).selectExpr(key, "struct(*) AS dead"), key, "left")
+        .join(deleted.selectExpr(key, "struct(*) AS dead"), key, "left")
         .where(f"live.{version[0]} IS NULL OR {new} > {live}")
         .where(f"dead IS NULL OR {new} > {dead} OR {new} = {dead} AND live IS NOT NULL")
         .selectExpr("change", "coalesce(live, dead) AS stored")
