@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from addressflow.llm.bpe import BpeCodec
 from addressflow.llm.collocations import PhraseCounts, score_phrases
-from addressflow.llm.decontamination import drop_contaminated
+from addressflow.llm.decontamination import Matching, drop_contaminated
 from addressflow.llm.exact_dedup import drop_copies
 from addressflow.llm.language import LanguageIdentifier
 from addressflow.llm.main_text import fit_page_model, main_text
@@ -52,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--threshold", type=float, default=0.8, help="least similarity of five-word shingles")
     option = command("decontaminate", _decontaminate)
     option("--benchmark", required=True, help="table of item_id and text")
+    option("--threshold", type=float, default=Matching().threshold, help="least similarity")
+    option("--width", type=int, default=Matching().width, help="words in a shingle")
+    option("--radius", type=int, default=Matching().radius, help="most differing bits of 128")
     option = command("quality", _quality)
     option("--labels", required=True, help="table of doc_id and quality, 0 or 1")
     option("--min-score", type=float, default=0.5, help="least share of good text")
@@ -99,7 +102,8 @@ def _near_dedup(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 def _decontaminate(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
-    return drop_contaminated(docs, _read(docs, args.benchmark))
+    matching = Matching(args.threshold, args.width, args.radius)
+    return drop_contaminated(docs, _read(docs, args.benchmark), matching)
 
 
 def _quality(docs: DataFrame, args: argparse.Namespace) -> DataFrame:

@@ -8,11 +8,14 @@ Words are runs of letters and digits in lower case, so neither markup nor punctu
 item. A shingle weighs as much as it has characters, as long words are better evidence than short
 ones. Fingerprinting skips a window only if too little of its weight occurs in any item of that
 length for it to be verified.
+
+Tasks index the benchmark in parts, which executors map from disk. So the documents are read and
+split into shingles once, however large the benchmark is, and no process holds all of it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -20,39 +23,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.llm.arrays import (
-    GOLDEN,
-    find_sorted,
-    hash_spans,
-    mix,
-    offsets_of,
-    ranges,
-    true_spans,
-)
-from addressflow.llm.batches import cuts, or_empty, per_row, share
+from addressflow.llm.arrays import GOLDEN, hash_spans, mix, offsets_of, ranges, true_spans
+from addressflow.llm.batches import cuts, or_empty, per_row, share, text_shards
 from addressflow.llm.characters import Alphabet
+from addressflow.llm.shared_files import MappedModels, write_model
 from addressflow.llm.shingles import fold_windows
 from addressflow.llm.simhash import HammingIndex, window_fingerprints
 from addressflow.llm.windows import added_lengths, cover, shared_weights
-from addressflow.session import stage
+from addressflow.session import scratch_folder
 
-# At most so much benchmark text, plus one item, is broadcast for one scan of the documents.
-BENCHMARK_BYTES_PER_SCAN = 16 << 20
-_ITEM_OVERHEAD = 32
+# One part of the index holds at most so much benchmark text, or a single item.
+BENCHMARK_BYTES_PER_PART = 4 << 20
 _SHINGLES_PER_SEARCH = 20_000
+_SLOTS_PER_SHINGLE = 8
+# Far above any rounding error in a sum of weights, and far below the least weight.
+_SLACK = 1e-3
 _MATCHES = "matches ARRAY<STRUCT<item_id BIGINT, similarity DOUBLE, first_word BIGINT>>"
 
 
 class Matching(NamedTuple):
-    """What counts as a match.
+    """What counts as a match: the least similarity of shingles of ``width`` words.
 
-    Two fingerprints at similarity 0.8 differ in about 10 of their 64 bits, and in more than the
-    default radius about once in a thousand times.
+    A changed word spoils ``width`` shingles. The defaults forgive one in about every fifteen words.
+    Two fingerprints at the default threshold differ in about 22 of their 128 bits, and in more than
+    the default ``radius`` once in sixty times; at 0.8 it is once in four hundred.
     """
 
-    threshold: float = 0.8
-    width: int = 5
-    radius: int = 19
+    threshold: float = 0.75
+    width: int = 2
+    radius: int = 31
 
 
 def find_contamination(
@@ -65,12 +64,9 @@ def find_contamination(
     and one without words matches nothing. A document shorter than an item is one window. Rows that
     share an id, also a null one, are reported together.
     """
-    scans = (
-        docs.select("doc_id", F.explode_outer(matches).alias("match"))
-        for matches in _scans(benchmark, matching)
-    )
-    found = reduce(DataFrame.union, scans).groupBy("doc_id")
-    return found.agg(F.sort_array(F.collect_set("match")).alias("matches")).selectExpr(
+    found = docs.select("doc_id", F.explode_outer(_matches(benchmark, matching)).alias("match"))
+    listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("match")).alias("matches"))
+    return listed.selectExpr(
         "doc_id",
         "size(matches) > 0 AS contaminated",
         "CAST(size(array_distinct(matches.item_id)) AS BIGINT) AS n_items",
@@ -82,10 +78,8 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows of ``docs`` that hold no item, with all their columns. Nothing is shuffled."""
-    for number, matches in enumerate(_scans(benchmark, matching)):
-        docs = (stage(docs) if number else docs).where(F.size(matches) == 0)
-    return docs
+    """The rows of ``docs`` that hold no item, with all their columns. They are not shuffled."""
+    return docs.where(F.size(_matches(benchmark, matching)) == 0)
 
 
 @dataclass
@@ -96,6 +90,14 @@ class Shingles:
     weights: np.ndarray
     offsets: np.ndarray
 
+    @staticmethod
+    def words_of(texts: pa.Array, alphabet: Alphabet) -> "Shingles":
+        """The shingles of single words."""
+        symbols, offsets = alphabet.spell(texts)
+        starts, lengths = true_spans(symbols != 0, offsets)
+        hashes = hash_spans(symbols.view(np.uint8), 2 * starts, 2 * lengths)
+        return Shingles(hashes, lengths.astype(np.int32), np.searchsorted(starts, offsets))
+
     def widened(self, width: int) -> "Shingles":
         """From single words, the shingles of ``width`` words."""
         hashes, offsets = fold_windows(self.hashes, self.offsets, width, GOLDEN)
@@ -103,18 +105,45 @@ class Shingles:
 
     def weight_of(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The total weight of each window."""
-        return self._weight_before[starts + lengths] - self._weight_before[starts]
+        return self.weight_before[starts + lengths] - self.weight_before[starts]
 
     @cached_property
-    def _weight_before(self) -> np.ndarray:
+    def weight_before(self) -> np.ndarray:
+        """The total weight before each position."""
         return offsets_of(self.weights)
 
 
+class ShingleFilter:
+    """Rules out the stretches of text that have too few of some items' shingles to match one."""
+
+    def __init__(self, hashes: np.ndarray, least_weight: int, threshold: float):
+        self.least_weight, self._threshold = least_weight, threshold
+        self._shift = 64 - (_SLOTS_PER_SHINGLE * hashes.size).bit_length()
+        self._maybe_known = np.zeros(1 << 64 - self._shift, bool)
+        self._maybe_known[hashes >> self._shift] = True
+
+    def hits(self, texts: Shingles, among: np.ndarray | None = None) -> np.ndarray:
+        """The positions of known shingles, at least those that lie in a matching window.
+
+        In such a window they make up the threshold's share of both its own weight and the item's.
+        So each hit looks for the longest stretch that it closes and that is this dense.
+        """
+        hashes = texts.hashes if among is None else texts.hashes[among]
+        hits = np.flatnonzero(self._maybe_known[hashes >> self._shift])
+        hits = hits if among is None else among[hits]
+        known = offsets_of(texts.weights[hits])
+        lack_before = self._threshold * texts.weight_before[hits] - known[:-1]
+        lack_after = self._threshold * texts.weight_before[hits + 1] - known[1:]
+        first = np.searchsorted(np.maximum.accumulate(lack_before), lack_after - _SLACK)
+        first[known[1:] - known[first] < self._threshold * self.least_weight - _SLACK] = len(hits)
+        return hits[np.minimum.accumulate(first[::-1])[::-1] <= np.arange(len(hits))]
+
+
 class SameLengthItems:
-    """The items that have ``length`` shingles of ``width`` words, with their Hamming index."""
+    """The items that have ``length`` shingles, with their Hamming index."""
 
-    def __init__(self, rows: np.ndarray, shingles: Shingles, width: int, matching: Matching):
-        self.width, self.length = width, int(np.diff(shingles.offsets)[rows[0]])
+    def __init__(self, rows: np.ndarray, shingles: Shingles, matching: Matching):
+        self.length = int(shingles.offsets[rows[0] + 1] - shingles.offsets[rows[0]])
         self._rows, self._threshold = rows, matching.threshold
         starts, lengths = shingles.offsets[rows], np.full(len(rows), self.length)
         self.hashes = shingles.hashes[ranges(starts, lengths)].reshape(len(rows), -1)
@@ -124,9 +153,12 @@ class SameLengthItems:
             for some in cuts(lengths, _SHINGLES_PER_SEARCH)
         ]
         self._index = HammingIndex(np.concatenate(fingerprints), matching.radius)
+        self.filter = ShingleFilter(self.hashes, self._weights.min(), matching.threshold)
 
     def matches(self, texts: Shingles, hits: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
-        """Text, item, similarity and first word of the best windows around the known ``hits``."""
+        """Text, item, similarity and first word of the best windows around some ``hits``."""
+        if len(hits := self.filter.hits(texts, hits)) == 0:
+            return
         owners, starts, lengths = self._possible_windows(texts, hits)
         for windows, entries in self._candidates(texts, starts, lengths):
             similarity = self._similarities(texts, entries, starts[windows], lengths[windows])
@@ -176,72 +208,65 @@ class SameLengthItems:
         known_before = offsets_of(texts.weights[hits])
         known = known_before[np.searchsorted(hits, ends)] - known_before[first_hit]
         unknown = texts.weight_of(starts, ends - starts) - known
-        possible = known / (np.maximum(known, self._weights.min()) + unknown) >= self._threshold
+        least_union = np.maximum(known, self.filter.least_weight) + unknown
+        possible = known / least_union >= self._threshold
         return owners[first_hit][possible], starts[possible], (ends - starts)[possible]
 
 
-class BenchmarkIndex:
-    """Benchmark items by length, and for each of their shingles the lengths that have it."""
+class BenchmarkPart:
+    """Some benchmark items, grouped by the width of their shingles and by their length."""
 
-    def __init__(self, item_ids: list, texts: pa.Array, matching: Matching):
-        self._item_ids, self._alphabet = item_ids, Alphabet(digits=True)
-        words = self._words(texts)
+    def __init__(self, item_ids: list, words: Shingles, matching: Matching):
+        self.item_ids, self._by_width = pa.array(item_ids, pa.int64()), {}
         n_words = np.diff(words.offsets)
-        self._widths = np.unique(np.minimum(n_words[n_words > 0], matching.width)).tolist()
-        shingles = {width: words.widened(width) for width in self._widths}
-        self._groups, keys = [], [np.zeros(0, np.uint64)]
-        for length in np.unique(n_words[n_words > 0]).tolist():
-            width, rows = min(length, matching.width), np.flatnonzero(n_words == length)
-            self._groups.append(SameLengthItems(rows, shingles[width], width, matching))
-            keys.append(np.unique(self._groups[-1].hashes))
-        groups = np.repeat(np.arange(-1, len(self._groups), dtype=np.int32), list(map(len, keys)))
-        keys = np.concatenate(keys)
-        order = np.argsort(keys)
-        self._keys, self._group_of_key = keys[order], groups[order]
-        # Nearly all shingles of a document are unknown, and fail this cheaper test first.
-        self._shift = 64 - (8 * len(keys) + 1).bit_length()
-        self._maybe_known = np.zeros(1 << 64 - self._shift, bool)
-        self._maybe_known[keys >> self._shift] = True
-
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the id, best similarity and first word of each item that it holds."""
-        words, best = self._words(texts), [{} for _ in range(len(texts))]
-        for width in self._widths:
+        widths = np.minimum(n_words, matching.width)
+        for width in np.unique(widths[widths > 0]).tolist():
             shingles = words.widened(width)
-            maybe = np.flatnonzero(self._maybe_known[shingles.hashes >> self._shift])
-            known, keys = find_sorted(self._keys, shingles.hashes[maybe])
-            by_group = np.argsort(self._group_of_key[keys], kind="stable")
-            numbers, firsts = np.unique(self._group_of_key[keys[by_group]], return_index=True)
-            for number, hits in zip(numbers, np.split(maybe[known[by_group]], firsts[1:])):
-                if (group := self._groups[number]).width == width:
-                    for text, row, *window in group.matches(shingles, hits):
-                        if row not in best[text] or window[0] > best[text][row][1]:
-                            best[text][row] = (self._item_ids[row], *window)
-        return [list(found.values()) for found in best]
-
-    def _words(self, texts: pa.Array) -> Shingles:
-        symbols, offsets = self._alphabet.spell(texts)
-        starts, lengths = true_spans(symbols != 0, offsets)
-        hashes = hash_spans(symbols.view(np.uint8), 2 * starts, 2 * lengths)
-        return Shingles(hashes, lengths.astype(np.int32), np.searchsorted(starts, offsets))
-
+            groups = [
+                SameLengthItems(np.flatnonzero(n_words == length), shingles, matching)
+                for length in np.unique(n_words[widths == width])
+            ]
+            hashes = np.concatenate([group.hashes.ravel() for group in groups])
+            least_weight = min(group.filter.least_weight for group in groups)
+            self._by_width[width] = ShingleFilter(hashes, least_weight, matching.threshold), groups
+
+    def matches(self, shingles_of: Callable[[int], Shingles]) -> Iterator[tuple]:
+        """As ``SameLengthItems.matches``, for texts whose shingles of any width can be had."""
+        for width, (any_length, groups) in self._by_width.items():
+            # Nearly all text fails this one test, and is spared a test for each length.
+            if len(hits := any_length.hits(shingles_of(width))):
+                for group in groups:
+                    yield from group.matches(shingles_of(width), hits)
+
+
+def best_matches(words: Shingles, parts: Iterable[BenchmarkPart]) -> list[list[tuple]]:
+    """For each text, the id, best similarity and first word of each item that it holds."""
+    shingles_of, best = cache(words.widened), [{} for _ in words.offsets[1:]]
+    for number, part in enumerate(parts):
+        for text, row, *window in part.matches(shingles_of):
+            if (number, row) not in best[text] or window[0] > best[text][number, row][1]:
+                best[text][number, row] = (part.item_ids[row].as_py(), *window)
+    return [list(found.values()) for found in best]
+
+
+def _matches(benchmark: DataFrame, matching: Matching) -> Column:
+    """Index the benchmark, and return the matches of a document's ``text``."""
+    spark, folder = benchmark.sparkSession, scratch_folder(benchmark.sparkSession)
+    alphabet = share(spark, Alphabet(digits=True))
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in text_shards(batches, BENCHMARK_BYTES_PER_PART):
+            words = Shingles.words_of(items["text"], alphabet.value)
+            part = BenchmarkPart(items["item_id"].to_pylist(), words, matching)
+            yield pa.record_batch({"name": [write_model(part, folder)]})
 
-def _scans(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
-    """A document's matches in each part of the benchmark, cut up until every part is small."""
     items = benchmark.select(F.col("item_id").cast("long"), or_empty("text")).distinct()
-    size = F.octet_length("text") + _ITEM_OVERHEAD
-    n_parts, overflow = 1, None
-    while overflow != 0:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-        sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("size"))
-        overflow = (sizes.agg(F.max("size")).first()[0] or 0) // BENCHMARK_BYTES_PER_SCAN
-        n_parts += n_parts * overflow
-    for number in range(n_parts):
-        ids, texts = items.where(part == number).toArrow().columns
-        index = BenchmarkIndex(ids.to_pylist(), texts.combine_chunks(), matching)
-        shared = share(benchmark.sparkSession, index)
-
-        def search(texts: pa.Array, shared=shared) -> list:
-            return [shared.value.matches(texts)]
-
-        yield per_row(search, or_empty("text"), _MATCHES)["matches"]
+    # Items of one length share their windows, so a part should hold few lengths.
+    n_words = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+"))
+    written = items.sort(n_words, F.xxhash64("item_id", "text")).mapInArrow(index, "name STRING")
+    parts = MappedModels(spark, folder, [name for (name,) in written.collect()])
+
+    def search(texts: pa.Array) -> list:
+        return [best_matches(Shingles.words_of(texts, alphabet.value), parts)]
+
+    return per_row(search, or_empty("text"), _MATCHES)["matches"]

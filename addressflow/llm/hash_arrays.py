@@ -5,18 +5,16 @@ workers map. So the maps pass through no single process, and take no memory of a
 """
 
 import math
-import os
-import re
 import uuid
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from addressflow.llm.arrays import mix, offsets_of
+from addressflow.llm.shared_files import create_shared
 from addressflow.session import scratch_folder
 
 ENTRIES_PER_FILE = 4_000_000
@@ -67,11 +65,7 @@ def _write_file(entries: pa.Table, n_maps: int, folder: str) -> str:
     """Write where each map starts, then all hashes, then their values; return the file's name."""
     maps, hashes = entries["map"].to_numpy(), mix(entries["key"].to_numpy().view(np.uint64))
     order, name = np.lexsort((hashes, maps)), f"hashes-{uuid.uuid4().hex}.bin"
-    # Hadoop and Arrow have different names for the S3 protocol.
-    uri = re.sub("^s3[an]:", "s3:", folder) if ":/" in folder else os.path.abspath(folder)
-    system, path = FileSystem.from_uri(uri)
-    system.create_dir(path)
-    with system.open_output_stream(f"{path}/{name}") as stream:
+    with create_shared(folder, name) as stream:
         stream.write(offsets_of(np.bincount(maps, minlength=n_maps)))
         stream.write(hashes[order])
         stream.write(entries["value"].to_numpy()[order])

@@ -1,12 +1,20 @@
-"""SimHash fingerprints (Charikar, 2002), and multi-index search for them (Norouzi et al., 2012)."""
+"""SimHash fingerprints (Charikar, 2002), and multi-index search for them (Norouzi et al., 2012).
+
+A fingerprint is a row of two 64-bit words.
+"""
+
+import math
 
 import numpy as np
 
-from addressflow.llm.arrays import find_sorted
+from addressflow.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from addressflow.llm.windows import cover
 
-BLOCK_BITS = 13
-_SHIFTS = np.arange(0, 64, BLOCK_BITS, dtype=np.uint64)
+BITS = 128
+_BLOCK_WIDTHS = (4, 8, 16)
+# Comparing a fetched fingerprint takes about as long as this many probes.
+_FETCH_COST = 4
+_COST_PER_STEP = 200_000
 
 
 def window_fingerprints(
@@ -17,38 +25,70 @@ def window_fingerprints(
     Windows come in ascending order, and votes are summed once along the positions they cover.
     """
     covered, first = cover(starts, lengths)
-    signs = 2 * np.unpackbits(features[covered].view(np.uint8)).view(np.int8).reshape(-1, 64) - 1
-    votes = np.zeros((len(covered) + 1, 64), np.int64)
+    ballots = np.column_stack([features[covered], mix(features[covered] + GOLDEN)])
+    signs = 2 * np.unpackbits(ballots.view(np.uint8), axis=1).view(np.int8) - 1
+    votes = np.zeros((len(covered) + 1, BITS), np.int64)
     np.cumsum(signs * weights[covered, None], axis=0, out=votes[1:])
-    return np.packbits(votes[first + lengths] > votes[first], axis=1).view(np.uint64).ravel()
+    return np.packbits(votes[first + lengths] > votes[first], axis=1).view(np.uint64)
 
 
 class HammingIndex:
     """Finds every stored fingerprint within ``radius`` bits of a query.
 
-    Fingerprints are cut into blocks, each with an index of its own. Two that are within the radius
-    differ in at most ``radius // n_blocks`` bits of some block, so probing each block with that
-    many bits flipped misses none.
+    Fingerprints are cut into blocks, each with a table of its own, and ``radius + 1`` bits are
+    dealt out among the blocks. Two fingerprints within the radius differ in fewer bits than its
+    share in some block, so probing each block with fewer bits flipped misses none. The more
+    fingerprints there are, the wider the blocks, and the smaller the part that a query fetches.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
-        keys = _block_keys(fingerprints).ravel()
-        order = np.argsort(keys)
-        self._keys, self._entries = keys[order], order // len(_SHIFTS)
-        flips = np.arange(1 << BLOCK_BITS, dtype=np.int32)
-        self._flips = flips[np.bitwise_count(flips) <= radius // len(_SHIFTS)]
+        self._radius, self._n_stored = radius, len(fingerprints)
+        self._cost, self._width = min((self._lookup_cost(width), width) for width in _BLOCK_WIDTHS)
+        values = np.arange(1 << self._width)
+        flips = [values[np.bitwise_count(values) < share] for share in self._shares(self._width)]
+        self._flips, self._n_flips = np.concatenate(flips), np.array(list(map(len, flips)))
+
+        keys = self._block_keys(fingerprints).ravel()
+        sizes = np.bincount(keys, minlength=len(flips) << self._width)
+        self._filled, self._offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
+        self._entries = np.argsort(keys, kind="stable") // len(flips)
+        # Each table has the fingerprints in its own order, so that a probe reads one stretch.
+        self._words = np.ascontiguousarray(fingerprints[self._entries].T)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each query and stored fingerprint that are within the radius."""
-        probes = (_block_keys(queries)[:, :, None] ^ self._flips).ravel()
-        probe, key = find_sorted(self._keys, probes)
-        query, entry = probe // (len(_SHIFTS) * len(self._flips)), self._entries[key]
-        near = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
-        n_stored = len(self._fingerprints)
-        return np.divmod(np.unique(query[near] * n_stored + entry[near]), n_stored)
+        pairs, step = [np.zeros(0, int)], max(int(_COST_PER_STEP / self._cost), 1)
+        for first in range(0, len(queries), step):
+            some = queries[first : first + step]
+            n_fetched, slots = self.fetch(some)
+            distances = sum(
+                np.bitwise_count(np.repeat(asked, n_fetched) ^ stored.take(slots))
+                for asked, stored in zip(some.T, self._words)
+            )
+            near = np.flatnonzero(distances <= self._radius)
+            query = first + np.searchsorted(np.cumsum(n_fetched), near, "right")
+            pairs.append(query * self._n_stored + self._entries[slots[near]])
+        return np.divmod(np.unique(np.concatenate(pairs)), self._n_stored)
+
+    def fetch(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many stored fingerprints the probes of each query meet, and in which slots."""
+        probes = (np.repeat(self._block_keys(queries), self._n_flips, axis=1) ^ self._flips).ravel()
+        answered = np.flatnonzero(self._filled.take(probes))
+        keys = probes.take(answered)
+        starts = self._offsets.take(keys)
+        sizes = self._offsets[1:].take(keys) - starts
+        borders = np.searchsorted(answered, np.arange(len(queries) + 1) * len(self._flips))
+        return np.diff(offsets_of(sizes)[borders]), ranges(starts, sizes)
+
+    def _shares(self, width: int) -> list[int]:
+        n_blocks = BITS // width
+        return [(self._radius - block) // n_blocks + 1 for block in range(n_blocks)]
 
+    def _lookup_cost(self, width: int) -> float:
+        n_probes = sum(math.comb(width, n) for share in self._shares(width) for n in range(share))
+        return n_probes * (1 + _FETCH_COST * self._n_stored / 2**width)
 
-def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-    blocks = (fingerprints[:, None] >> _SHIFTS & (1 << BLOCK_BITS) - 1).astype(np.int32)
-    return blocks | np.arange(len(_SHIFTS), dtype=np.int32) << BLOCK_BITS
+    def _block_keys(self, fingerprints: np.ndarray) -> np.ndarray:
+        shifts, n_blocks = np.arange(0, 64, self._width, dtype=np.uint64), BITS // self._width
+        blocks = fingerprints[:, :, None] >> shifts & (1 << self._width) - 1
+        return blocks.reshape(-1, n_blocks).view(int) | np.arange(n_blocks) << self._width

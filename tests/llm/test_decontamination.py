@@ -8,13 +8,16 @@ import pyarrow as pa
 import pytest
 
 from addressflow.llm import decontamination, queries
+from addressflow.llm.characters import Alphabet
 from addressflow.llm.decontamination import (
-    BenchmarkIndex,
+    BenchmarkPart,
     Matching,
+    Shingles,
+    best_matches,
     drop_contaminated,
     find_contamination,
 )
-from addressflow.llm.simhash import HammingIndex
+from addressflow.llm.simhash import BITS, HammingIndex
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -32,6 +35,12 @@ def benchmark_of(spark, texts):
     return frame(spark, "item_id BIGINT, text STRING", list(enumerate(texts)))
 
 
+def matches_of(texts, items, matching=Matching(), item_ids=None):
+    alphabet = Alphabet(digits=True)
+    ours, theirs = (Shingles.words_of(pa.array(side), alphabet) for side in (texts, items))
+    return best_matches(ours, [BenchmarkPart(item_ids or range(len(items)), theirs, matching)])
+
+
 def words_of(text):
     return re.findall(r"[^\W_]+", (text or "").lower())
 
@@ -43,9 +52,9 @@ def weighted(words, width):
     return weights
 
 
-def best_window(text, item):
+def best_window(text, item, width):
     words, wanted = words_of(text), words_of(item)
-    width = min(len(wanted), 5)
+    width = min(len(wanted), width)
     theirs, scored = weighted(wanted, width), []
     for start in range(max(len(words) - len(wanted), 0) + 1):
         ours = weighted(words[start : start + len(wanted)], width)
@@ -54,52 +63,97 @@ def best_window(text, item):
     return similarity, -start
 
 
-@pytest.mark.parametrize("bytes_per_scan", [decontamination.BENCHMARK_BYTES_PER_SCAN, 1_500])
-def test_matches_equal_those_of_every_window(spark, rng, monkeypatch, bytes_per_scan):
-    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_SCAN", bytes_per_scan)
+@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.8, width=5)])
+@pytest.mark.parametrize("part_bytes", [decontamination.BENCHMARK_BYTES_PER_PART, 500])
+def test_matches_equal_those_of_every_window(spark, rng, monkeypatch, part_bytes, matching):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PART", part_bytes)
     items = [prose(rng, n) for n in (6, 20, 20, 45, 70, 90)] + ["alpha beta gamma", "la " * 12]
     texts = [*ODD_TEXTS[:5], "Alpha, beta; GAMMA!", "alpha beta", "la " * 40, items[1] + items[3]]
     for item in items[:6]:
         cut = item[: len(item) * 9 // 10]
         for planted in (item, item.upper(), edited(rng, item, 1), edited(rng, item, 3), cut):
             texts += [planted, f"{prose(rng, 30)} {planted} {prose(rng, 9)}"]
-    found = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, items)))
+    found = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, items), matching))
     for doc_id, text in enumerate(texts):
-        windows = [(number, *best_window(text, item)) for number, item in enumerate(items)]
-        expected = [window for window in windows if window[1] >= 0.8]
+        windows = [(n, *best_window(text, item, matching.width)) for n, item in enumerate(items)]
+        expected = [window for window in windows if window[1] >= matching.threshold]
         assert list(map(tuple, found[doc_id].matches)) == expected
         assert found[doc_id].contaminated == bool(expected)
         assert found[doc_id].n_items == len(expected)
 
 
+@pytest.mark.parametrize("width", [2, 5])
 @pytest.mark.parametrize("portion", [150, 20_000])
-def test_items_that_repeat_themselves_and_resemble_each_other(rng, monkeypatch, portion):
+def test_items_that_repeat_themselves_and_resemble_each_other(rng, monkeypatch, portion, width):
     monkeypatch.setattr(decontamination, "_SHINGLES_PER_SEARCH", portion)
     items = [" ".join(rng.choices(["a", "bbb"], [6, 1], k=n)) for n in (12, 12, 12, 30, 30, 31)]
     texts = [" ".join(rng.choices(["a", "bbb"], [6, 1], k=rng.randint(5, 150))) for _ in range(60)]
-    index = BenchmarkIndex(list(range(6)), pa.array(items), Matching(threshold=0.5, radius=64))
-    for text, found in zip(texts, index.matches(pa.array(texts))):
-        windows = [(number, *best_window(text, item)) for number, item in enumerate(items)]
+    for text, found in zip(texts, matches_of(texts, items, Matching(0.5, width, radius=BITS))):
+        windows = [(number, *best_window(text, item, width)) for number, item in enumerate(items)]
         assert sorted(found) == [window for window in windows if window[1] >= 0.5]
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.75, 1.0])
+def test_the_filters_lose_no_window_however_an_item_is_torn(rng, threshold):
+    items, texts = [prose(rng, n) for n in (1, 2, 3, 8, 8, 15, 24)], []
+    for words in (rng.choice(items).split() for _ in range(150)):
+        for _ in range(rng.randrange(4)):
+            at = rng.randint(0, len(words))
+            words[at : at + rng.randrange(3)] = ["x" * rng.randint(1, 20)] * rng.randrange(3)
+        texts.append(" ".join(["pad"] * rng.randrange(5) + words + ["pad"] * rng.randrange(5)))
+    for text, found in zip(texts, matches_of(texts, items, Matching(threshold, 2, radius=BITS))):
+        windows = [(number, *best_window(text, item, 2)) for number, item in enumerate(items)]
+        assert sorted(found) == [window for window in windows if window[1] >= threshold]
+
+
+@pytest.mark.parametrize("n_old, new", [(1, ["another"]), (1, []), (0, ["another"])])
+def test_items_are_found_with_a_word_replaced_dropped_or_added(spark, data_dir, rng, n_old, new):
+    items = [row.text for row in queries.read_corpus(spark, data_dir, "benchmark").collect()]
+    texts = []
+    for words in map(str.split, items):
+        words[len(words) // 2 : len(words) // 2 + n_old] = new
+        texts.append(" ".join([prose(rng, 20), *words, prose(rng, 20)]))
+    found = [[match[0] for match in matches] for matches in matches_of(texts, items)]
+    assert sum(ids == [number] for number, ids in enumerate(found)) >= 0.9 * len(items)
+
+
+def test_documents_are_read_once_however_many_parts_there_are(spark, data_dir, monkeypatch):
+    whole = rows_of(queries.decontamination(spark, data_dir))
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PART", 5_000)
+    assert rows_of(queries.decontamination(spark, data_dir)) == whole
+    docs, items = (queries.read_corpus(spark, data_dir, n) for n in ("documents", "benchmark"))
+    kept = drop_contaminated(docs, items)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.inputFiles() == docs.inputFiles()
+    assert (plan.count("FileScan"), plan.count("EvalPython"), plan.count("Exchange")) == (1, 1, 0)
+
+
 def test_a_very_long_item(rng):
     item = prose(rng, 20_000)
-    texts = pa.array([f"{prose(rng, 5_000, 'ol')} {item} {prose(rng, 5_000, 'ol')}", item[:9_000]])
-    index = BenchmarkIndex([7], pa.array([item]), Matching())
-    assert index.matches(texts) == [[(7, 1.0, 5_000)], []]
+    texts = [f"{prose(rng, 5_000, 'ol')} {item} {prose(rng, 5_000, 'ol')}", item[:9_000]]
+    assert matches_of(texts, [item], item_ids=[7]) == [[(7, 1.0, 5_000)], []]
 
 
-@pytest.mark.parametrize("radius", [0, 4, 9, 19])
-def test_the_index_returns_every_fingerprint_within_the_radius(radius):
+@pytest.mark.parametrize("n_stored", [3, 300, 5_000])
+@pytest.mark.parametrize("radius", [0, 4, 9, 19, 31, 35])
+def test_the_index_returns_every_fingerprint_within_the_radius(radius, n_stored):
     random = np.random.default_rng(radius)
-    stored = random.integers(0, 2**64, 300, np.uint64)
-    flips = [random.permutation(64) < radius + number % 2 for number in range(300)]
-    asked = stored ^ np.packbits(flips, axis=1).view(np.uint64).ravel()
-    expected = np.nonzero(np.bitwise_count(asked[:, None] ^ stored) <= radius)
+    stored = random.integers(0, 2**64, (n_stored, 2), np.uint64)
+    flips = [random.permutation(BITS) < radius + number % 2 for number in range(300)]
+    # The hardest case: the differing bits are spread evenly over all blocks.
+    evenly = np.isin(np.arange(BITS), np.arange(radius) * BITS // max(radius, 1))
+    flips += [np.roll(evenly, shift) for shift in range(BITS)]
+    asked = random.choice(stored, len(flips)) ^ np.packbits(flips, axis=1).view(np.uint64)
+    expected = np.nonzero(np.bitwise_count(asked[:, None] ^ stored).sum(axis=2) <= radius)
     assert np.array_equal(HammingIndex(stored, radius).search(asked), expected)
 
 
+def test_a_lookup_fetches_under_a_tenth_of_a_large_index():
+    prints = np.random.default_rng(0).integers(0, 2**64, (20_100, 2), np.uint64)
+    n_fetched, _ = HammingIndex(prints[100:], Matching().radius).fetch(prints[:100])
+    assert n_fetched.max() < 2_000
+
+
 def test_only_fingerprints_within_the_radius_are_verified(spark, rng):
     item = prose(rng, 80)
     docs, benchmark = documents(spark, [item, edited(rng, item, 1)]), benchmark_of(spark, [item])
