@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.llm.arrays import GOLDEN, hash_spans, mix, offsets_of, ranges, true_spans
-from addressflow.llm.batches import cuts, or_empty, per_row, share, text_shards
+from addressflow.llm.batches import cuts, or_empty, per_row, share, text_bytes, text_shards
 from addressflow.llm.characters import Alphabet
 from addressflow.llm.shared_files import MappedModels, write_model
 from addressflow.llm.shingles import fold_windows
@@ -263,7 +263,10 @@ def _matches(benchmark: DataFrame, matching: Matching) -> Column:
     items = benchmark.select(F.col("item_id").cast("long"), or_empty("text")).distinct()
     # Items of one length share their windows, so a part should hold few lengths.
     n_words = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+"))
-    written = items.sort(n_words, F.xxhash64("item_id", "text")).mapInArrow(index, "name STRING")
+    by_length = items.sort(n_words, F.xxhash64("item_id", "text"))
+    # Every part costs a lookup per shingle, so their number follows the benchmark's size alone.
+    n_tasks = text_bytes(items) // BENCHMARK_BYTES_PER_PART + 1
+    written = by_length.coalesce(n_tasks).mapInArrow(index, "name STRING")
     parts = MappedModels(spark, folder, [name for (name,) in written.collect()])
 
     def search(texts: pa.Array) -> list:
