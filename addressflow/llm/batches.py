@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from addressflow.llm.arrays import offsets_of
+from addressflow.llm.arrays import as_binary, bytes_of, offsets_of
 
 # Working arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 1 << 20
@@ -53,6 +53,28 @@ def text_shards(
         yield pa.concat_batches(held)
 
 
+def pieces_of(
+    text: pa.Array, can_start: Callable[[np.ndarray], np.ndarray], size: int
+) -> Iterator[pa.Array]:
+    """A single text in pieces, each an array of one text, without copying it.
+
+    A piece ends before the first byte, from ``size`` bytes on, at which the next one ``can_start``.
+    """
+    data, start = bytes_of(text)[0], 0
+    while start < len(data):
+        end = start + size
+        while len(ahead := data[end : end + size]) and not (allowed := can_start(ahead)).any():
+            end += size
+        end = end + int(allowed.argmax()) if len(ahead) else len(data)
+        yield as_binary(data[start:end], np.array([0, end - start])).view(pa.string())
+        start = end
+
+
+def is_one_long_text(texts: pa.Array, size: int) -> bool:
+    """Whether a slice exceeds ``size`` bytes because it is a single text."""
+    return len(texts) == 1 and pc.binary_length(texts)[0].as_py() > size
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The size of all texts, by which a job chooses how many parts to split them into."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

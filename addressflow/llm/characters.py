@@ -19,6 +19,11 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, "<i4"), offsets_of(pc.utf8_length(texts).to_numpy())
 
 
+def starts_character(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 are the first of a code point."""
+    return data & 0xC0 != 0x80
+
+
 class Alphabet:
     """Spells texts in 16-bit symbols: lower-case letters, marks, perhaps digits, and otherwise 0.
 

@@ -6,12 +6,14 @@ that is higher than documents of the language plausibly reach, which is calibrat
 first set of models has not seen.
 
 Texts are lower-cased, and each run of characters other than letters and marks is one separator.
+A long text is counted and scored a megabyte at a time, with the same four-grams as if it were not.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +23,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addressflow.llm.arrays import offsets_of, ranges, run_sums
-from addressflow.llm.batches import or_empty, per_row, share, sum_by_key, text_slices
-from addressflow.llm.characters import Alphabet
+from addressflow.llm.batches import (
+    SLICE_BYTES,
+    is_one_long_text,
+    or_empty,
+    per_row,
+    pieces_of,
+    share,
+    sum_by_key,
+    text_slices,
+)
+from addressflow.llm.characters import Alphabet, starts_character
 from addressflow.llm.hash_arrays import HashArrays
 from addressflow.operators.skew import spread_join
 from addressflow.session import stage
 
 UNDETERMINED = "und"
 FALSE_REJECTIONS = 0.01
+PIECE_BYTES = SLICE_BYTES
 
 # An n-gram is its 16-bit symbols in one integer, the last of them in the highest place.
 _ORDER, _BITS = 4, 16
@@ -140,10 +152,10 @@ def ngram_counts(labelled: DataFrame) -> DataFrame:
             langs, folds = rows["lang"], rows["in_fold"]
             for lang, in_fold in set(zip(langs.to_pylist(), folds.to_pylist())):
                 alike = pc.and_(pc.equal(langs, lang), pc.equal(folds, in_fold))
-                spelt = alphabet.value.spell(rows["text"].filter(alike))
-                grams, counts = pc.value_counts(four_grams(*spelt)[0]).flatten()
-                keys = pa.repeat(lang, len(grams)), pa.repeat(in_fold, len(grams)), grams
-                yield pa.table([*keys, counts], ["lang", "in_fold", "gram", "count"])
+                for some, _ in _gram_portions(rows["text"].filter(alike), alphabet.value):
+                    grams, counts = pc.value_counts(some).flatten()
+                    keys = pa.repeat(lang, len(grams)), pa.repeat(in_fold, len(grams)), grams
+                    yield pa.table([*keys, counts], ["lang", "in_fold", "gram", "count"])
 
     partial = labelled.mapInArrow(
         lambda batches: sum_by_key(tally(batches)),
@@ -201,6 +213,21 @@ def four_grams(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return windows[ranges(offsets[:-1] + (_ORDER - 1) * np.arange(len(lengths)), lengths)], offsets
 
 
+def _gram_portions(texts: pa.Array, alphabet: Alphabet) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``four_grams`` of texts: all at once, or those of one long text piece by piece."""
+    if not is_one_long_text(texts, PIECE_BYTES):
+        yield four_grams(*alphabet.spell(texts))
+        return
+    context = np.zeros(_ORDER - 1, np.uint16)
+    for piece in chain(pieces_of(texts, starts_character, PIECE_BYTES), [pa.array([" "])]):
+        symbols = alphabet.spell(piece)[0]
+        kept = symbols[(symbols | np.append(context[-1], symbols[:-1])) != 0]
+        spelt = np.append(context, kept)
+        grams = np.ndarray(len(kept), "<i8", spelt, strides=(spelt.itemsize,))
+        yield grams.copy(), np.array([0, len(kept)])
+        context = spelt[1 - _ORDER :]
+
+
 def _context_mask(order: int) -> int:
     return (1 << _BITS * (order - 1)) - 1
 
@@ -220,19 +247,27 @@ def _languages(counts: DataFrame) -> tuple[list[Language], list[Language]]:
     return whole, blind
 
 
-def _identify(texts: pa.Array, alphabet: Alphabet, languages: list[Language]) -> list:
-    symbols, offsets = alphabet.spell(texts)
-    silent = run_sums(alphabet.is_letter[symbols], offsets, np.int64) == 0
-    grams, offsets = four_grams(symbols, offsets)
-    n_symbols, rows = np.maximum(np.diff(offsets), 1), np.arange(len(texts))
-    if not languages:
-        return [[UNDETERMINED] * len(rows), 0.0 * rows, silent, [None] * len(rows), n_symbols]
-
+def _totals(
+    grams: np.ndarray, offsets: np.ndarray, alphabet: Alphabet, languages: list[Language]
+) -> np.ndarray:
+    """One column per text: its letters, its symbols, and the bits that each language needs."""
     coded = pa.array(grams).dictionary_encode()
     distinct = coded.dictionary.to_numpy().view(np.uint64)
     numbers = coded.indices.to_numpy().astype(np.intp)
+    is_letter = alphabet.is_letter[distinct >> _BITS * (_ORDER - 1)]
     costs = (-np.log2(language.model.probabilities(distinct)) for language in languages)
-    entropies = np.array([run_sums(cost[numbers], offsets) for cost in costs]) / n_symbols
+    bits = (run_sums(cost[numbers], offsets) for cost in costs)
+    return np.array([run_sums(is_letter[numbers], offsets, np.int64), np.diff(offsets), *bits])
+
+
+def _identify(texts: pa.Array, alphabet: Alphabet, languages: list[Language]) -> list:
+    totals = sum(_totals(*some, alphabet, languages) for some in _gram_portions(texts, alphabet))
+    silent, n_symbols = totals[0] == 0, np.maximum(totals[1], 1).astype(int)
+    rows = np.arange(len(texts))
+    if not languages:
+        return [[UNDETERMINED] * len(rows), 0.0 * rows, silent, [None] * len(rows), n_symbols]
+
+    entropies = totals[2:] / n_symbols
     best = entropies.argmin(axis=0)
     names, _, usual, leeway = (np.array(values)[best] for values in zip(*languages))
     lowest, noise = entropies[best, rows], np.sqrt(1 / n_symbols + 1 / _STEADY_LENGTH)

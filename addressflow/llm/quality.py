@@ -6,6 +6,7 @@ length: the expected share of its text that is good.
 """
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,17 @@ from addressflow.llm.arrays import (
     run_sums,
     true_spans,
 )
-from addressflow.llm.batches import or_empty, per_row
-from addressflow.llm.random_field import NO_PARENT, Forest, RandomField, fit_field
+from addressflow.llm.batches import SLICE_BYTES, is_one_long_text, or_empty, per_row, pieces_of
+from addressflow.llm.random_field import NO_PARENT, Forest, RandomField, chain_marginals, fit_field
 from addressflow.llm.selection import smallest_hashes
 from addressflow.llm.shingles import is_space
 
 TRAINING_DOCUMENTS = 8_000
 TRAINING_LINES = 60_000
+PIECE_BYTES = SLICE_BYTES
+
+# Tells for hashes, given their offsets by text, whether each has occurred earlier in its text.
+_Repeats = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _GOOD = 1
 _N_FEATURES = 25
@@ -85,7 +90,12 @@ def fit_quality_model(
 
 
 def quality_score(model: RandomField, column: str = "text") -> Column:
-    """The quality of each text from 0 to 1. One that is null, empty or blank scores 0."""
+    """The quality of each text from 0 to 1. One that is null, empty or blank scores 0.
+
+    It depends on the text alone, so repeated rows score alike and other columns do not matter. A
+    long text is read a megabyte of whole lines at a time. What is held of it meanwhile is some
+    hundreds of bytes per line, and eight per distinct pair of words.
+    """
 
     def score(texts: pa.Array) -> list:
         good, lengths, offsets = line_marginals(model, texts)
@@ -98,11 +108,38 @@ def quality_score(model: RandomField, column: str = "text") -> Column:
 def line_marginals(model: RandomField, texts: pa.Array) -> tuple[np.ndarray, ...]:
     """How likely each line that has words is good, its length, and the offsets by text."""
     own, lengths, offsets = _describe_lines(texts)
-    good = model.marginals(_chains(offsets), _with_neighbours(own, offsets))[:, _GOOD]
+    weights = np.split(model.weights[:-1], 3)
+    votes = ((own @ side)[lines] for side, lines in zip(weights, _neighbourhood(offsets)))
+    good = chain_marginals(offsets, sum(votes, model.weights[-1]), model.pairs)[:, _GOOD]
     return good, lengths, offsets
 
 
+class _SeenBefore:
+    """``_Repeats`` across the successive pieces of one text."""
+
+    def __init__(self):
+        self._seen = np.zeros(0, np.uint64)
+
+    def __call__(self, hashes: np.ndarray, _offsets: np.ndarray) -> np.ndarray:
+        distinct, first = np.unique(hashes, return_index=True)
+        at = np.searchsorted(self._seen, distinct)
+        is_new = at == np.searchsorted(self._seen, distinct, "right")
+        self._seen = np.insert(self._seen, at[is_new], distinct[is_new])
+        return np.bincount(first[is_new], minlength=len(hashes)) == 0
+
+
 def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if not is_one_long_text(texts, PIECE_BYTES):
+        return _describe(texts, _is_repeat, _is_repeat)
+    pieces = pieces_of(texts, lambda data: data == ord("\n"), PIECE_BYTES)
+    memories = _SeenBefore(), _SeenBefore()
+    own, lengths = map(np.concatenate, zip(*(_describe(piece, *memories)[:2] for piece in pieces)))
+    return own, lengths, np.array([0, len(own)])
+
+
+def _describe(
+    texts: pa.Array, pair_repeats: _Repeats, line_repeats: _Repeats
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, text_bytes = bytes_of(texts)
     word_starts, word_lengths = true_spans(~is_space(data), text_bytes)
     starts, lengths = true_spans(data != ord("\n"), text_bytes)
@@ -127,7 +164,7 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
             word_lengths >= 20,
             words == before,
             _is_repeat(words, line_words),
-            _is_repeat(before * GOLDEN + words, text_words),
+            pair_repeats(before * GOLDEN + words, text_words),
         )
     )
     shares = np.column_stack([lower, upper, digits, stops, symbols, *word_shares])
@@ -139,7 +176,7 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         np.log(lengths / np.diff(line_words)) / 2,
         _CLASS_OF[data[word_starts[line_words[:-1]]]] == 1,
         np.isin(last_byte, list(b'.?"')),
-        _is_repeat(run_sums(words, line_words), text_lines),
+        line_repeats(run_sums(words, line_words), text_lines),
     ]
     return np.column_stack(features).astype(np.float32), lengths, text_lines
 
@@ -155,11 +192,15 @@ def _packed_lines(texts: pa.Array) -> list:
     return [as_lists(as_binary(own.ravel(), np.arange(len(own) + 1) * _N_FEATURES), offsets)]
 
 
+def _neighbourhood(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line, the one before and the one after. It stands in for a neighbour that it lacks."""
+    line, text = np.arange(offsets[-1]), owners(offsets)
+    return line, np.maximum(line - 1, offsets[text]), np.minimum(line + 1, offsets[text + 1] - 1)
+
+
 def _with_neighbours(own: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A first or last line stands in for the neighbour that it lacks."""
-    line, text = np.arange(len(own)), owners(offsets)
-    before, after = np.maximum(line - 1, offsets[text]), np.minimum(line + 1, offsets[text + 1] - 1)
-    return np.hstack([own, own[before], own[after], np.ones((len(own), 1), np.float32)])
+    sides = (own[lines] for lines in _neighbourhood(offsets))
+    return np.hstack([*sides, np.ones((len(own), 1), np.float32)])
 
 
 def _chains(offsets: np.ndarray) -> Forest:

@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from addressflow.llm.arrays import owners
+
 NO_PARENT = -1
 _MEMORY, _TOLERANCE = 50, 1e-5
 
@@ -75,6 +77,28 @@ def sum_product(
     return beliefs, pair_counts * coupling, log_partition
 
 
+def chain_marginals(offsets: np.ndarray, potentials: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Forward-backward on the chains between ``offsets``, in a logarithmic number of steps."""
+    evidence, coupling = np.exp(potentials - potentials.max(axis=1, keepdims=True)), np.exp(pairs)
+    node, chain = np.arange(len(potentials)), owners(offsets)
+    n_before, n_after = node - offsets[chain], offsets[chain + 1] - node - 1
+    beliefs = _forward(evidence, coupling, n_before)
+    backward = _forward(evidence[::-1], coupling.T, n_after[::-1])[::-1]
+    inner = np.flatnonzero(n_after)
+    beliefs[inner] *= (backward[inner + 1, None] * coupling).sum(axis=2)
+    return beliefs / beliefs.sum(axis=1, keepdims=True)
+
+
+def _forward(evidence: np.ndarray, coupling: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """Each node's product of the transitions up to it, whose reach doubles with every step."""
+    products, reach = np.where(depth[:, None, None] > 0, coupling, 1) * evidence[:, None], 1
+    while len(nodes := np.flatnonzero(depth >= reach)):
+        longer = products[nodes - reach] @ products[nodes]
+        products[nodes] = longer / longer.sum(axis=(1, 2), keepdims=True)
+        reach *= 2
+    return products[:, 0]
+
+
 def fit_field(
     forest: Forest, features: np.ndarray, states: np.ndarray, n_states: int, penalty: float
 ) -> RandomField:

@@ -1,16 +1,25 @@
 """Language identification on held-out text, and its smoothing against the textbook recursion."""
 
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from addressflow.llm import hash_arrays, queries
 from addressflow.llm.characters import Alphabet
-from addressflow.llm.language import CharacterModel, LanguageIdentifier, estimate, four_grams
+from addressflow.llm.language import (
+    CharacterModel,
+    LanguageIdentifier,
+    _identify,
+    estimate,
+    four_grams,
+    ngram_counts,
+)
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -127,3 +136,28 @@ def test_held_out_labels_do_not_reach_the_models(spark, rng, tmp_path):
     rows = [(n, prose(rng, 20), "ka" if zlib.crc32(b"%d" % n) % 5 else "leak") for n in range(40)]
     frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert set(rows_of(queries.language_id(spark, str(tmp_path)), "lang_pred")) == {("ka",)}
+
+
+def test_a_text_is_counted_and_identified_alike_in_pieces(spark, rng, identifier, monkeypatch):
+    texts = [*ODD_TEXTS[1:-1], prose(rng, 40, "ol"), f"...  {prose(rng, 30)}", "жираnoве" * 30]
+    alone = spark.range(len(texts), numPartitions=len(texts)).select(
+        "id", F.lit(texts)[F.col("id")].alias("text"), F.expr("'x' lang"), F.expr("false in_fold")
+    )
+
+    def outcome():
+        found = alone.select("id", identifier.identify().alias("found")).select("id", "found.*")
+        return rows_of(ngram_counts(alone)), rows_of(found)
+
+    counts, whole = outcome()
+    for piece_bytes in (1, 7):
+        monkeypatch.setattr("addressflow.llm.language.PIECE_BYTES", piece_bytes)
+        assert outcome() == (counts, list(map(pytest.approx, whole)))
+
+
+def test_a_text_of_twenty_megabytes_is_read_in_little_memory():
+    text, alphabet = pa.array(["жираnoве" * 1_500_000]), Alphabet(digits=False)
+    tracemalloc.start()
+    *_, n_symbols = _identify(text, alphabet, [])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(n_symbols) == [12_000_001] and peak < 40e6

@@ -1,13 +1,26 @@
 """The quality model on held-out documents. The junk here is made up for the tests."""
 
+import math
+import re
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from addressflow.llm import queries
-from addressflow.llm.quality import fit_quality_model, quality_score
+from addressflow.llm.quality import fit_quality_model, line_marginals, quality_score
 from tests.helpers import frame, rows_of
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id BIGINT, quality INT"
 
@@ -21,6 +34,47 @@ def scores(spark, model, texts):
     return [scored[doc_id].score for doc_id in range(len(texts))]
 
 
+def repeats(things, seen):
+    n_known = len(seen)
+    seen.update(things)
+    return len(things) - len(seen) + n_known
+
+
+def plain_features(lines):
+    seen_pairs, seen_lines = set(), set()
+    for line, words in ((line, line.split()) for line in lines):
+        kinds = (rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"[.,;:'\"()-]")
+        by_byte = [len(re.findall(kind, line)) for kind in kinds]
+        by_byte.append(sum(map(len, words)) - sum(by_byte))
+        pairs = list(zip([None, *words], words))
+        by_word = [
+            sum(len(word) <= 3 for word in words),
+            sum(len(word) >= 20 for word in words),
+            sum(before == word for before, word in pairs),
+            repeats(words, set()),
+            repeats(pairs, seen_pairs),
+        ]
+        shares = [n / len(line) for n in by_byte] + [n / len(words) for n in by_word]
+        sizes = math.log1p(len(line)) / 5, math.log(len(line) / len(words)) / 2
+        ends = words[0][:1].isupper(), words[-1][-1] in b'.?"'
+        again = repeats([tuple(sorted(words))], seen_lines)
+        yield [*shares, *map(math.sqrt, shares), *sizes, *ends, again]
+
+
+def plain_score(model, text):
+    """The textbook forward-backward algorithm, one line at a time."""
+    lines = [line for line in (text or "").encode().split(b"\n") if line.split()]
+    own, coupling = list(plain_features(lines)), np.exp(model.pairs)
+    around = zip(own, own[:1] + own, own[1:] + own[-1:])
+    evidence = [np.exp(np.array([*a, *b, *c, 1]) @ model.weights) for a, b, c in around]
+    forward, backward = evidence[:1], [np.ones(2)]
+    for ahead, behind in zip(evidence[1:], reversed(evidence)):
+        forward.append(forward[-1] / forward[-1].sum() @ coupling * ahead)
+        backward.append(coupling @ (behind * backward[-1] / backward[-1].sum()))
+    good = [a[1] * b[1] / (a @ b) for a, b in zip(forward, reversed(backward))]
+    return np.average(good, weights=list(map(len, lines))) if lines else 0
+
+
 @pytest.fixture
 def model(spark, rng):
     texts = [prose(rng, 150) if number % 2 else junk(rng, 150) for number in range(120)]
@@ -47,6 +101,35 @@ def test_held_out_labels_do_not_reach_the_model(spark, data_dir, tmp_path):
     assert rows_of(ours) == rows_of(theirs)
 
 
+def test_the_query_equals_scoring_line_by_line(spark, data_dir):
+    labels = queries.read_corpus(spark, data_dir, "labels").where("crc32(string(doc_id)) % 3 <> 1")
+    model = fit_quality_model(queries.read_corpus(spark, data_dir), labels)
+    scored = queries.quality_scores(spark, data_dir)
+    found = [score for _, score in rows_of(scored, "doc_id", "score")]
+    texts = [*sample_texts(data_dir).values(), *ODD_TEXTS]
+    expected = [plain_score(model, text) for text in texts]
+    assert found + scores(spark, model, ODD_TEXTS) == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 50, 700])
+def test_a_text_is_judged_alike_in_pieces(rng, model, monkeypatch, piece_bytes):
+    mixed = "\n\n".join([prose(rng, 200), junk(rng, 90), " ", *ODD_TEXTS[1:]] * 2)
+    texts = [pa.array([text]) for text in (mixed, *ODD_TEXTS[1:])]
+    whole = [line_marginals(model, text) for text in texts]
+    monkeypatch.setattr("addressflow.llm.quality.PIECE_BYTES", piece_bytes)
+    for text, expected in zip(texts, whole):
+        assert all(map(np.array_equal, line_marginals(model, text), expected))
+
+
+def test_a_text_of_twenty_megabytes_is_scored_in_little_memory(rng, model):
+    text = pa.array([prose(rng, 150_000) * 22])
+    tracemalloc.start()
+    good, lengths, _ = line_marginals(model, text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lengths.sum() > 19e6 and np.isfinite(good).all() and peak < 80e6
+
+
 def test_a_document_scores_the_share_of_its_text_that_is_good(spark, rng, model):
     good, bad = prose(rng, 3_000), junk(rng, 1_000)
     expected = [1, 0, len(good) / len(good + bad)]

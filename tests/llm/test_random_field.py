@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from addressflow.llm.random_field import Forest, _minimize, fit_field, sum_product
+from addressflow.llm.random_field import Forest, _minimize, chain_marginals, fit_field, sum_product
 
 
 @pytest.mark.parametrize(
@@ -29,6 +29,16 @@ def test_marginals_are_exact(parent, depth):
         assert ours == pytest.approx(exact)
 
 
+@pytest.mark.parametrize("strength", [0.1, 3, 900])
+def test_doubling_along_chains_equals_passing_messages_node_by_node(strength):
+    random, lengths = np.random.default_rng(0), [0, 1, 2, 0, 5, 1_000, 64, 1]
+    depth = np.concatenate([np.arange(length) for length in lengths])
+    potentials, pairs = strength * random.normal(size=(len(depth), 3)), 4 * random.random((3, 3))
+    forest = Forest(np.where(depth > 0, np.arange(len(depth)) - 1, -1), depth)
+    found = chain_marginals(np.cumsum([0, *lengths]), potentials, pairs)
+    assert found == pytest.approx(sum_product(forest, potentials, pairs)[0])
+
+
 def test_a_node_without_features_learns_to_follow_its_parent():
     states = np.repeat(np.arange(40) % 2, 2)
     forest = Forest(np.where(np.arange(80) % 2, np.arange(80) - 1, -1), np.arange(80) % 2)
