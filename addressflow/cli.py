@@ -127,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     retrying.add_argument("--given-up", required=True, help=_REQUIRED["given-up"])
     retrying.add_argument("--files-per-batch", type=int, default=1000)
     retrying.add_argument("--keep-running", action="store_true", help="wait for more records")
+    retrying.add_argument("--gazetteer", help=f"{_REQUIRED['gazetteer']}, to be tried first")
+    again = ("given-up", "url", "staging", "results", "final", "run-id")
+    with_provider(command("retry", _retry, *again))
     command("backfill", _backfill, "source", "gazetteer", *_TABLES, "ledger")
     stream = command("stream", _stream, "source", "gazetteer", *_TABLES, "checkpoint")
     stream.add_argument("--files-per-batch", type=int, default=1000)
@@ -200,13 +203,24 @@ def _stream_provider(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load arriving files through an HTTP provider, until every lookup is settled or given up."""
     records = read_feed(spark, args.source, schemas.SOURCE_RECORDS, args.files_per_batch)
     given_up = Table(spark, args.given_up, GIVEN_UP)
-    job = RetryingLoad(_paid_geocoder(spark, args), _tables(spark, args), given_up)
+    free = _geocoder(spark, args) if args.gazetteer else None
+    job = RetryingLoad(_paid_geocoder(spark, args), _tables(spark, args), given_up, free)
     if args.keep_running:
         job.start(records, args.checkpoint).awaitTermination()
     else:
         job.drain(records, args.checkpoint)
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask the provider again about the addresses that a stream gave up, as after an outage."""
+    load.retry_unsettled(
+        Table(spark, args.given_up, GIVEN_UP),
+        _paid_geocoder(spark, args),
+        load.results_table(spark, args.results),
+        load.final_table(spark, args.final),
+    )
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the whole history month by month, going on where an earlier backfill stopped."""
     raw = read_declared(spark, args.source, schemas.RAW_ADDRESSES)

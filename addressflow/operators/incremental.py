@@ -14,6 +14,11 @@ SMALL_TABLE = 64 << 20
 SMALL_BATCH = 5_000_000
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether reading all of ``table`` costs less than finding out which part is needed."""
+    return estimated_bytes(table) <= SMALL_TABLE
+
+
 def narrow_to_batch(
     table: DataFrame, batch: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -22,7 +27,7 @@ def narrow_to_batch(
     If the table is large and the batch small, the table's scan drops the rows whose key the batch
     lacks. Otherwise the very same table is returned.
     """
-    if estimated_bytes(table) <= SMALL_TABLE:
+    if is_small(table):
         return table, batch
     batch = materialize(batch)
     return narrowed(table, batch, keys), batch

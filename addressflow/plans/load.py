@@ -15,8 +15,9 @@ from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.geocoding.rescue import repair_unaccepted
-from addressflow.geocoding.results import Geocoder, dedup_places, new_addresses
+from addressflow.geocoding.results import Geocoder, dedup_places, known_addresses, new_addresses
 from addressflow.geocoding.tiers import tiered
+from addressflow.operators.incremental import is_small
 from addressflow.operators.skew import spread_join
 from addressflow.session import materialize
 from addressflow.sources.dataset import read_addresses, read_declared
@@ -80,6 +81,42 @@ def publish_run(results: Table, final: Table, run_id: str) -> DataFrame:
     return append_final(results.read().where(F.col("run_id") == run_id), final, run_id)
 
 
+def publish_pending(results: Table, final: Table, run_id: str) -> DataFrame:
+    """``append_final`` for the whole result table, at the cost of what was written to it lately.
+
+    The final table's ``_published`` folder notes the versions of both tables when nothing was last
+    left to publish. If the final table has only grown since, older results have nothing to add and
+    are not read. The note is written last, so a stop only makes the next call read more.
+    """
+    if is_small(pending := results.read()):
+        return append_final(pending, final, run_id)
+    notes = Table(final.spark, f"{final.path}/_published", "results STRING, final STRING")
+    noted = notes.read().first()
+    if noted and final.only_grew_since(noted.final):
+        pending = results.read_since(noted.results)
+    added = append_final(pending, final, run_id)
+    if (now := (results.version(), final.version())) != noted:
+        notes.replace(final.spark.sql("SELECT string(?) AS results, string(?) AS final", [*now]))
+    return added
+
+
+def retry_unsettled(
+    waiting: Table, geocoder: ProviderGeocoder, results: Table, final: Table
+) -> DataFrame:
+    """Look up the ``address_key`` and ``query`` of ``waiting`` again; return who is still there.
+
+    Continuous loads leave their failed lookups in such a table, since those addresses may never
+    arrive again. Run this while the stream is stopped, and under a new ``run_id`` for each new try.
+    An address leaves the table only once it is stored and published, by whichever job.
+    """
+    requests = waiting.read().select("address_key", "query")
+    responses = geocoder.look_up(new_addresses(requests, results.read()))
+    record_results(geocoder.judge(responses), results, geocoder.run_id)
+    publish_pending(results, final, geocoder.run_id)
+    settled = known_addresses(requests, results.read()).select("address_key")
+    return waiting.delete(materialize(settled), "address_key")
+
+
 def settle_addresses(
     raw: DataFrame,
     geocoder: Geocoder,
@@ -105,7 +142,7 @@ def geocode_load(
     Publishing reads the stored result table, so it also completes a run that stopped before it.
     """
     settle_addresses(raw, geocoder, tables, run_id, rules)
-    append_final(tables.results.read(), tables.final, run_id)
+    publish_pending(tables.results, tables.final, run_id)
     return tables.final.read()
 
 
@@ -139,7 +176,7 @@ def load_with_repairs(
         records.where(f"NOT {IS_VALID}").select("source_id", "typed.*", "reject_reason"),
     )
     _settle(source, geocoder, tables, run_id)
-    append_final(tables.results.read(), tables.final, run_id)
+    publish_pending(tables.results, tables.final, run_id)
     return records.select("source_id", "address_key", "reject_reason")
 
 

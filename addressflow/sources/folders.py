@@ -113,6 +113,27 @@ def live_folders(spark: SparkSession, path: str) -> list[str]:
     return live
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete writes to ``path``, oldest first, each as its folder's name and its time.
+
+    The time tells a write from its namesake in a table that was at this path before.
+    """
+    markers = _glob(spark, path, f"{_NUMBERED}/_SUCCESS")
+    return [f"{m.getPath().getParent().getName()}@{m.getModificationTime()}" for m in markers]
+
+
+def writes_after(spark: SparkSession, path: str, version: str | None) -> list[str] | None:
+    """The folders written after one of the ``versions``, or None if it is not among them."""
+    if version not in (known := versions(spark, path)):
+        return None
+    return [f"{path}/{later.partition('@')[0]}" for later in known[known.index(version) + 1 :]]
+
+
+def is_append(write: str) -> bool:
+    """Whether the write to this folder left all earlier rows as they were."""
+    return write.endswith(_APPEND)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     return len(_glob(spark, path, "")) > 0

@@ -15,12 +15,15 @@ from addressflow.schemas import DATASET_TABLES, TABLE_KEYS
 from addressflow.session import scratch_folder
 from addressflow.sources.dataset import read_folders, read_kept, read_table
 from addressflow.sources.folders import (
+    is_append,
     live_folders,
     small_folders,
+    versions,
     write_append,
     write_merged,
     write_patch,
     write_snapshot,
+    writes_after,
 )
 from addressflow.sources.partitions import Partitioning, partition_of
 
@@ -57,6 +60,22 @@ class Table:
             folders = _within(folders, layout.touched_by(self._conform(rows, key)))
         return self._current(self._load(folders))
 
+    def version(self) -> str | None:
+        """A name for the table as of now, or None if no job has written to it."""
+        return max(versions(self.spark, self.path), default=None)
+
+    def read_since(self, version: str | None) -> DataFrame:
+        """At least the rows that were added or changed after ``version``; all if it is unknown."""
+        if (later := writes_after(self.spark, self.path, version)) is None:
+            return self.read()
+        live, later = live_folders(self.spark, self.path), tuple(later)
+        return self._load([folder for folder in live if folder.startswith(later)])
+
+    def only_grew_since(self, version: str | None) -> bool:
+        """Whether it is certain that every row of ``version`` is still there."""
+        later = writes_after(self.spark, self.path, version)
+        return later is not None and all(map(is_append, later))
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as stored."""
         folders, layout = self._state()
@@ -166,6 +185,10 @@ class UpsertTable(Table):
         """Insert ``rows``, or let them supersede older versions."""
         self.append(rows)
 
+    def read_since(self, version: str | None) -> DataFrame:
+        """All rows, as only the earlier writes can tell whether a late row was superseded."""
+        return self.read()
+
     def _current(self, stored: DataFrame) -> DataFrame:
         return last_per_key(stored, self.key, self.version).select(*stored.columns)
 

@@ -8,14 +8,14 @@ from addressflow.cleaning.dedup import IS_VALID, distinct_addresses
 from addressflow.cleaning.steps import prepare_addresses
 from addressflow.geocoding.responses import build_requests
 from addressflow.geocoding.results import ACCEPTED_PLACE, Geocoder, new_addresses, with_answers
-from addressflow.plans.load import LoadTables, append_final, publish_run, settle_addresses
+from addressflow.plans.load import LoadTables, publish_pending, publish_run, settle_addresses
 from addressflow.sources.change_feeds import EDIT_VERSION, last_edits
 from addressflow.sources.tables import Table, UpsertTable
 from addressflow.streaming.state import first_arrivals
 
 
 def queue_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``queue_new_addresses`` keeps."""
+    """A table of requests, as ``queue_new_addresses`` and ``load_continuously`` keep one."""
     return Table(spark, path, "address_key STRING, query STRING")
 
 
@@ -34,18 +34,27 @@ def corrections_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def load_continuously(
-    records: DataFrame, geocoder: Geocoder, tables: LoadTables, run_name: str = "stream"
+    records: DataFrame,
+    geocoder: Geocoder,
+    tables: LoadTables,
+    run_name: str = "stream",
+    unsettled: Table | None = None,
 ) -> DataStreamWriter:
     """Run the load on every batch, so that what one batch settles is known in the next.
 
-    The first batch also publishes what runs before the stream left unpublished.
+    The first batch also publishes what runs before the stream left unpublished. Addresses that the
+    geocoder fails to settle go to the ``queue_table`` ``unsettled``, for ``retry_unsettled`` to try
+    again. ``RetryingLoad`` instead retries a provider while the stream runs.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         run_id = f"{run_name}-{batch_id}"
-        settle_addresses(batch, geocoder, tables, run_id)
+        source = settle_addresses(batch, geocoder, tables, run_id)
+        if unsettled:
+            failed = new_addresses(source.addresses, tables.results.read())
+            unsettled.insert_absent(build_requests(failed), "address_key")
         if batch_id == 0:
-            append_final(tables.results.read(), tables.final, run_id)
+            publish_pending(tables.results, tables.final, run_id)
         else:
             publish_run(tables.results, tables.final, run_id)
 

@@ -30,6 +30,21 @@ STREAM_GEOCODE_RETRIES = with_views(
     published=f"FROM final_places UNION ALL FROM ({places_to_add('FROM settled', 'stream')})",
 )
 
+STREAM_GEOCODE_TIERED = with_views(
+    """SELECT address_key, coalesce(response_id, 0)::INT AS n_calls,
+              coalesce(outcome, 'given_up') AS outcome, place_id, lat, lon,
+              (place_id IN (SELECT place_id FROM published)) IS TRUE AS in_final
+       FROM made FULL JOIN settled USING (address_key)""",
+    unpaid=f"FROM ({gazetteer_outcomes(NEW_ADDRESSES)}) WHERE outcome = 'accepted'",
+    made=f"""
+        SELECT address_key, response_id, body
+        FROM ({last_calls(2)}) ANTI JOIN unpaid USING (address_key)""",
+    settled=f"""
+        FROM ({outcomes(best_candidates("made"))}) WHERE outcome <> 'retry'
+        UNION ALL BY NAME FROM unpaid""",
+    published=f"FROM final_places UNION ALL FROM ({places_to_add('FROM settled', 'stream')})",
+)
+
 STREAM_NEW_ADDRESSES = BUILD_REQUESTS
 
 STREAM_DAILY_QUALITY = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from addressflow.geocoding.adapters import recorded_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
+from addressflow.geocoding.results import Geocoder
 from addressflow.operators.skew import spread_join
 from addressflow.plans.load import LoadTables, lookup_report
 from addressflow.session import scratch_folder
@@ -35,20 +36,13 @@ def stream_geocode_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_geocode_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new address with its calls and its result, once the continuous load retries no more."""
-    tables, staging = LoadTables.copied_from(spark, data_dir), scratch_table(spark, STAGED_CALLS)
-    stored_before = tables.results.read()
-    provider = recorded_provider(read_table(spark, data_dir, "provider_responses"))
-    policy = replace(CallPolicy.unlimited(spark), max_calls=5, first_wait_s=0.1)
-    geocoder = ProviderGeocoder(provider, staging, "stream", policy)
-    load = RetryingLoad(geocoder, tables, given_up=scratch_table(spark, GIVEN_UP))
-    records = replay(read_table(spark, data_dir, "raw_addresses"))
-    load.drain(records, scratch_folder(spark), every_s=0.1)
-    return lookup_report(tables, stored_before, staging).selectExpr(
-        "address_key",
-        "n_calls",
-        "coalesce(outcome, 'given_up') AS outcome",
-        *("place_id", "lat", "lon", "in_final"),
-    )
+    return _load_with_retries(spark, data_dir, max_calls=5)
+
+
+def stream_geocode_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new address of a stream that pays only for what the gazetteer cannot accept."""
+    known_places = GazetteerGeocoder(read_table(spark, data_dir, "gazetteer"))
+    return _load_with_retries(spark, data_dir, max_calls=2, free=known_places)
 
 
 def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +90,22 @@ def stream_far_stop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     results = read_table(spark, data_dir, "geocode_results")
     drain(alerts.alert_far_stops(met, results, raised), scratch_folder(spark))
     return raised.read()
+
+
+def _load_with_retries(
+    spark: SparkSession, data_dir: str, max_calls: int, free: Geocoder | None = None
+) -> DataFrame:
+    tables, staging = LoadTables.copied_from(spark, data_dir), scratch_table(spark, STAGED_CALLS)
+    stored_before = tables.results.read()
+    provider = recorded_provider(read_table(spark, data_dir, "provider_responses"))
+    policy = replace(CallPolicy.unlimited(spark), max_calls=max_calls, first_wait_s=0.1)
+    geocoder = ProviderGeocoder(provider, staging, "stream", policy)
+    load = RetryingLoad(geocoder, tables, scratch_table(spark, GIVEN_UP), free)
+    records = replay(read_table(spark, data_dir, "raw_addresses"))
+    load.drain(records, scratch_folder(spark), every_s=0.1)
+    return lookup_report(tables, stored_before, staging).selectExpr(
+        "address_key",
+        "n_calls",
+        "coalesce(outcome, 'given_up') AS outcome",
+        *("place_id", "lat", "lon", "in_final"),
+    )

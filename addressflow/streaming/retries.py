@@ -7,7 +7,7 @@ each, however many records a hub sends. The checkpoint carries it across a resta
 
 The staging table is the record of what was paid for. An address is called only if its ticket counts
 all its staged calls, or if it has neither. So repeated records, repeated tickets and replayed
-batches cause no call, and an address that was given up stays so.
+batches cause no call, and an address that was given up stays so until ``retry_unsettled`` is run.
 """
 
 import time
@@ -24,8 +24,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from addressflow.cleaning.dedup import triage
 from addressflow.geocoding.provider import ProviderGeocoder
 from addressflow.geocoding.responses import IS_SETTLED, build_requests
-from addressflow.geocoding.results import new_addresses
-from addressflow.plans.load import LoadTables, append_final, record_results
+from addressflow.geocoding.results import IS_ACCEPTED, Geocoder, new_addresses
+from addressflow.plans.load import LoadTables, publish_pending, record_results
 from addressflow.session import materialize
 from addressflow.sources.dataset import no_rows
 from addressflow.sources.tables import Table
@@ -41,11 +41,15 @@ class RetryingLoad:
 
     The geocoder's policy gives the rate, the growing wait and the ``max_calls`` after which an
     address goes to ``given_up``. A stream with a new checkpoint needs a new ``run_id``.
+
+    A ``free`` geocoder with the provider's place ids, such as a gazetteer, sees each new address
+    first. What it accepts is published in that batch with no call, also while the provider is down.
     """
 
     geocoder: ProviderGeocoder
     tables: LoadTables
     given_up: Table
+    free: Geocoder | None = None
 
     def start(self, records: DataFrame, checkpoint: str, every_s: float = 10.0) -> StreamingQuery:
         """Start on a stream of source records, with a batch ``every_s`` even if none arrives."""
@@ -80,9 +84,9 @@ class RetryingLoad:
 
     def _load(self, batch: DataFrame, batch_id: int, tickets_folder: str) -> None:
         results, final, run_id = self.tables.results, self.tables.final, self.geocoder.run_id
-        if batch_id == 0:
-            append_final(results.read(), final, run_id)
         if (wanted := self._wanted(materialize(batch))) is None:
+            if batch_id == 0:
+                publish_pending(results, final, run_id)
             return
         called = self._call_once(new_addresses(wanted, results.read()), batch_id)
         fates = {fate for (fate,) in called.select("fate").distinct().collect()}
@@ -94,10 +98,10 @@ class RetryingLoad:
             tickets = self._tickets(called.where("fate = 'pending'"))
             tickets.write.parquet(tickets_folder, mode="append")
         # Reading the stored results also completes a batch that stopped before it published.
-        append_final(results.read().join(wanted, "address_key", "left_semi"), final, run_id)
+        publish_pending(results, final, run_id)
 
     def _wanted(self, batch: DataFrame) -> DataFrame | None:
-        """Store a batch's rejected records; return its requests, with the ``n_calls`` so far."""
+        """Store what of a batch needs no call; return its requests, with the ``n_calls`` so far."""
         n_records, n_tickets = batch.agg(F.count("record"), F.count("ticket")).first()
         if not n_records + n_tickets:
             return None
@@ -105,11 +109,17 @@ class RetryingLoad:
         if n_records:
             source = triage(batch.where("record IS NOT NULL").select("record.*"))
             self.tables.rejected.insert_absent(source.rejected, "source_id")
+            if self.free:
+                self._settle_for_free(source.addresses)
             arrived = build_requests(source.addresses).withColumn("n_calls", F.lit(0))
             both = requests.unionByName(arrived).groupBy("address_key", "query")
             requests = materialize(both.agg(F.max("n_calls").alias("n_calls")))
         return requests
 
+    def _settle_for_free(self, addresses: DataFrame) -> None:
+        answers = self.free(new_addresses(addresses, self.tables.results.read()))
+        record_results(answers.where(IS_ACCEPTED), self.tables.results, self.geocoder.run_id)
+
     def _call_once(self, requests: DataFrame, batch_id: int) -> DataFrame:
         """Send the requests that are due; return their responses, ``n_calls`` and ``fate``."""
         policy, stream = self.geocoder.policy, f"{self.geocoder.run_id}/"

@@ -4,17 +4,22 @@ import json
 import math
 import time
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from addressflow import schemas
 from addressflow.geocoding.adapters import Provider, Reply
+from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
+from addressflow.plans.load import retry_unsettled
 from addressflow.sources.tables import Table
+from addressflow.streaming.addresses import load_continuously, queue_table
+from addressflow.streaming.feeds import drain
 from addressflow.streaming.retries import GIVEN_UP, RetryingLoad
-from tests.helpers import Feed, rows_of
-from tests.town import key_of, record
+from tests.helpers import Feed, frame, rows_of
+from tests.town import key_of, place, record
 
 
 @pytest.fixture
@@ -93,3 +98,41 @@ def test_replayed_batches_and_repeated_records_cause_no_further_call(
     assert rows_of(load.given_up.read().drop("query")) == [(key_of(9), 2, "throttled")]
     assert rows_of(load.tables.rejected.read(), "source_id") == [(6,)]
     assert load.geocoder.staging.read().where("body = 'slow down'").count() == 3
+
+
+def test_known_places_cost_no_call_and_given_up_addresses_get_another_try(
+    spark, records, load_with, tables, tmp_path
+):
+    known = GazetteerGeocoder(frame(spark, schemas.GAZETTEER, [place("g7", "7", "MILL ROAD")]))
+    load = replace(load_with(first_wait_s=0, max_calls=1), free=known)
+    records.send(record(1, "7 Mil Rd"), record(2, "2 Mill Rd"), record(3, "9 Mill Rd"))
+    load.drain(records.stream, str(tmp_path / "checkpoint"), every_s=0.1)
+    assert rows_of(tables.final.read(), "place_id") == [("g7",)]
+
+    later = replace(load.geocoder, run_id="later")
+    for _ in range(2):
+        left = retry_unsettled(load.given_up, later, tables.results, tables.final)
+        assert rows_of(left, "address_key") == [(key_of(9),)]
+    assert {house: len(at) for house, at in call_times(tmp_path).items()} == {2: 2, 9: 2}
+    assert rows_of(tables.final.read(), "place_id", "run_id") == [("g7", "s"), ("p2", "later")]
+
+
+def test_the_plain_stream_keeps_failed_lookups_for_a_retry_that_may_stop(
+    spark, records, load_with, tables, tmp_path, monkeypatch
+):
+    geocoder, unsettled = load_with(max_calls=1).geocoder, queue_table(spark, f"{tmp_path}/open")
+    records.send(record(1, "1 Mill Rd"), record(2, "2 Mill Rd"))
+    job = load_continuously(records.stream, geocoder, tables, unsettled=unsettled)
+    drain(job, str(tmp_path / "checkpoint"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    retry = (unsettled, replace(geocoder, run_id="later"), tables.results, tables.final)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("addressflow.plans.load.publish_pending", stop)
+        retry_unsettled(*retry)
+    assert rows_of(unsettled.read(), "address_key") == [(key_of(2),)]
+    assert retry_unsettled(*retry).isEmpty()
+    assert {house: len(at) for house, at in call_times(tmp_path).items()} == {1: 1, 2: 2}
+    assert rows_of(tables.final.read(), "place_id") == [("p1",), ("p2",)]
