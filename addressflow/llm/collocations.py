@@ -23,10 +23,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.llm import transducers
-from addressflow.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, owners, true_spans
+from addressflow.llm.arrays import (
+    as_binary,
+    as_lists,
+    bytes_of,
+    offsets_of,
+    owners,
+    ranges,
+    true_spans,
+)
 from addressflow.llm.batches import (
     SLICE_BYTES,
+    is_one_long_text,
     or_empty,
+    pieces_of,
     share,
     text_bytes,
     text_shards,
@@ -41,7 +51,7 @@ from addressflow.session import materialize, parallelism, stage
 UNDETERMINED = "und"
 # No phrase reaches across one of the first; the others only separate words.
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
-# Sorting a shard needs some 50 times its size in memory. A longer text is a shard of its own.
+# Sorting a shard needs some 50 times its size in memory. A longer text is spread over several.
 SHARD_BYTES = 2 << 20
 # A range gets the n-grams of about this much text, or of more once there are ``MAX_RANGES``.
 RANGE_BYTES = 2 << 20
@@ -68,7 +78,8 @@ class PhraseCounts:
         """Count the phrases in ``text`` by ``lang``, and keep those with at least ``min_count``.
 
         Only A to Z are put in lower case. Overlapping occurrences all count, and so do repeated
-        rows. A null text is empty, and a null language is ``UNDETERMINED``.
+        rows. A null text is empty, and a null language is ``UNDETERMINED``. A very long text is
+        counted a shard at a time, with the same result.
         """
         spark = docs.sparkSession
         lang = F.when(F.isnull("lang"), UNDETERMINED).otherwise(or_empty("lang")).alias("lang")
@@ -179,25 +190,50 @@ def best_per_language(scored: DataFrame, n: int) -> DataFrame:
     return best.withColumn("rank", F.col("rank").cast("long"))
 
 
+def _stretches(
+    batches: Iterator[pa.RecordBatch], max_words: int, size: int
+) -> Iterator[pa.RecordBatch]:
+    """The same texts, those beyond ``size`` bytes cut between words into several rows.
+
+    The phrases of a row's last ``n_carried`` words may go on in the next row. So these words open
+    that row too, and only there do phrases start with them.
+    """
+    for docs in text_slices(batches, limit=size):
+        docs = docs.append_column("n_carried", pa.repeat(0, len(docs)))
+        if not is_one_long_text(docs["text"], size):
+            yield docs
+            continue
+        carried = []
+        for piece in pieces_of(docs["text"], lambda data: ~_IN_WORD[data], size):
+            text = b" ".join(carried) + bytes_of(piece)[0].tobytes()
+            unended = text[max(map(text.rfind, PIECE_ENDS)) + 1 :].rsplit(None, max_words - 1)
+            carried = unended[max(len(unended) - max_words + 1, 0) :]
+            yield pa.record_batch([docs["lang"], [text], [len(carried)]], schema=docs.schema)
+        yield pa.record_batch([docs["lang"], [b" ".join(carried)], [0]], schema=docs.schema)
+
+
 def _ngrams(docs: pa.RecordBatch, max_words: int) -> Paths:
-    """For every word, its language and the longest phrase that starts with it."""
+    """For every word of some ``_stretches``, its language and the longest phrase that it starts."""
     data, offsets = bytes_of(pc.ascii_lower(docs["text"]))
     in_word = _IN_WORD[data]
     starts, lengths = true_spans(in_word, offsets)
     pieces = np.searchsorted(starts, np.sort(np.append(offsets, np.flatnonzero(_ENDS_PIECE[data]))))
     positions = np.arange(len(starts), dtype="i4") + np.arange(max_words, dtype="i4")[:, None]
     positions[positions >= pieces[owners(pieces) + 1]] = -1
-    languages = len(starts) + owners(np.searchsorted(starts, offsets))
+    rows, n_carried = np.searchsorted(starts, offsets), docs["n_carried"].to_numpy()
+    steps = np.vstack([len(starts) + owners(rows), positions], dtype=np.int32)
     words = as_binary(data[in_word], offsets_of(lengths))
     symbols = pa.concat_arrays([words, docs["lang"].cast(pa.binary())])
-    return Paths(symbols, np.vstack([languages, positions], dtype=np.int32))
+    if n_carried.any():
+        steps = np.delete(steps, ranges(rows[1:] - n_carried, n_carried), axis=1)
+    return Paths(symbols, steps)
 
 
 def _borders(sample: DataFrame, max_words: int, n_ranges: int) -> Paths:
     """Fewer than ``n_ranges`` phrases that split the n-grams of ``sample`` evenly."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in text_slices(batches):
+        for docs in _stretches(batches, max_words, SLICE_BYTES):
             symbols, steps = _ngrams(docs, max_words)
             # Any word will do to fill up a short phrase.
             picked = np.maximum(steps[:, ::_SAMPLE_STRIDE], 0).T
@@ -215,7 +251,7 @@ def _borders(sample: DataFrame, max_words: int, n_ranges: int) -> Paths:
 def _count_shards(
     batches: Iterator[pa.RecordBatch], borders: Broadcast, max_words: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    for shard in text_shards(batches, limit):
+    for shard in text_shards(_stretches(batches, max_words, limit // 4), limit):
         built = transducers.build(
             transducers.split_by_range(_ngrams(shard, max_words), borders.value)
         )

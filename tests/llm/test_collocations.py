@@ -3,7 +3,10 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from addressflow.llm import collocations, expected_sql, queries
 from addressflow.llm.collocations import PhraseCounts, best_per_language, score_phrases
@@ -64,6 +67,25 @@ def test_many_shards_and_ranges_with_a_hot_pair_and_odd_rows(spark, rng, monkeyp
     assert rows_of(score_phrases(counts), *COLUMNS) == sorted(brute_force(expected, 3))
 
 
+def phrases_by_start(text, max_words, size):
+    batch = pa.record_batch({"lang": ["ka"], "text": [text]})
+    for docs in collocations._stretches([batch], max_words, size):
+        symbols, steps = collocations._ngrams(docs, max_words)
+        yield from (symbols.take(path[path >= 0]).to_pylist() for path in steps.T)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("aBé  \t.\n", max_size=60), st.integers(1, 4), st.integers(1, 12))
+def test_cutting_a_text_neither_loses_nor_repeats_a_phrase(text, max_words, size):
+    whole = list(phrases_by_start(text, max_words, 1_000))
+    assert list(phrases_by_start(text, max_words, size)) == whole
+
+
+def test_a_long_text_without_punctuation_is_counted_in_small_stretches():
+    batch = pa.record_batch({"lang": ["ka"], "text": ["ka ri " * 9_000 + " " * 50_000 + "to"]})
+    assert max(docs.nbytes for docs in collocations._stretches([batch], 4, 1_000)) < 1_100
+
+
 def test_ties_between_cuts_and_between_phrases(spark):
     texts = ["a b c. z y. é x"] * 4 + ["a b. b c"] * 2 + ["a. a. a. c. c. c. m n. m n"] * 3
     counts = PhraseCounts.of(documents(spark, texts), max_words=3, min_count=4)
