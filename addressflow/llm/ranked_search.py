@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.llm.arrays import as_binary, bytes_of, offsets_of, owners, run_sums, true_spans
-from addressflow.llm.batches import or_empty, text_shards
+from addressflow.llm.batches import is_one_long_text, or_empty, pieces_of, sum_by_key, text_shards
 from addressflow.llm.id_filter import NO_ID, id_or_lowest
 from addressflow.operators.rows import first_n_per_key
 from addressflow.operators.skew import spread_join
@@ -62,8 +62,8 @@ def index_rows(docs: DataFrame) -> DataFrame:
     """The ``INDEX`` of ``doc_id`` and ``text``. Store it before it is searched.
 
     Only A to Z are put in lower case. Every row is a document, also a repeated one, and a null or
-    empty text is one without terms. A segment needs some 25 times its size in memory, and a text
-    that is longer than a segment makes one of its own.
+    empty text is one without terms. A segment needs some 25 times its size in memory. A text that
+    is longer than a segment makes one of its own, and is counted in pieces.
     """
     rows = docs.select(id_or_lowest(), or_empty("text"))
     return rows.mapInArrow(partial(_segments, limit=SEGMENT_BYTES), INDEX)
@@ -187,19 +187,45 @@ def _query_terms(queries: DataFrame) -> DataFrame:
 def _segments(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() << 32
     for segment, docs in enumerate(text_shards(batches, limit), first):
-        for columns in _invert(docs):
+        is_long = is_one_long_text(docs["text"], limit)
+        for columns in _invert_in_pieces(docs, limit // 8) if is_long else _invert(docs):
             rows = pa.record_batch(list(columns), ["term", "n_docs", "n_occurrences", "entries"])
             yield rows.add_column(0, "segment", np.full(len(rows), segment))
 
 
-def _invert(docs: pa.RecordBatch) -> Iterator[tuple]:
-    """A segment's list of documents, and then the postings of all its terms."""
-    data, offsets = bytes_of(pc.ascii_lower(docs["text"]))
+def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The terms of all ``texts``, and the offsets of each text's."""
+    data, offsets = bytes_of(pc.ascii_lower(texts))
     in_term = _IN_TERM[data]
     starts, lengths = true_spans(in_term, offsets)
     terms = as_binary(data[in_term], offsets_of(lengths)).dictionary_encode()
-    offsets = np.searchsorted(starts, offsets)
+    return terms, np.searchsorted(starts, offsets)
+
+
+def _invert_in_pieces(doc: pa.RecordBatch, size: int) -> Iterator[tuple]:
+    """``_invert`` for a single text, holding its distinct terms and some ``size`` bytes' others."""
+
+    def tally(piece: pa.Array) -> pa.Table:
+        terms = _terms(piece)[0]
+        return pa.table({"term": terms.dictionary, "count": np.bincount(terms.indices.to_numpy())})
+
+    pieces = pieces_of(doc["text"], lambda data: ~_IN_TERM[data], size)
+    layout = pa.schema({"term": pa.binary(), "count": pa.int64()})
+    tallies = pa.Table.from_batches(sum_by_key(map(tally, pieces)), layout)
+    summed = tallies.group_by("term", use_threads=False).aggregate([("count", "sum")])
+    vocabulary = summed["term"].combine_chunks().cast(pa.string())
+    counts = summed["count_sum"].to_numpy()
 
+    document = np.rec.fromarrays([doc["doc_id"].to_numpy(), [counts.sum()]], _DOCUMENT)
+    yield [""], [int(counts.any())], [int(counts.sum())], [document.tobytes()]
+
+    postings = np.rec.fromarrays([np.zeros_like(counts), counts], _POSTING).view(np.int64)
+    yield vocabulary, np.ones_like(counts), counts, as_binary(postings, np.arange(len(counts) + 1))
+
+
+def _invert(docs: pa.RecordBatch) -> Iterator[tuple]:
+    """A segment's list of documents, and then the postings of all its terms."""
+    terms, offsets = _terms(docs["text"])
     documents = np.rec.fromarrays([docs["doc_id"].to_numpy(), np.diff(offsets)], _DOCUMENT)
     yield [""], [np.count_nonzero(documents.length)], [len(terms)], [documents.tobytes()]
 

@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from addressflow.llm import expected_sql, queries, ranked_search
@@ -64,6 +65,16 @@ def test_many_segments_and_blocks_with_ties_odd_and_long_texts(spark, rng, monke
     assert rows_of(search(build_index(docs), asked, k=5)) == list(brute_force(texts, items, 5))
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.text("aAé1 -", min_size=1, max_size=60), st.integers(1, 12))
+def test_a_text_indexed_in_pieces_has_the_same_postings(text, size):
+    def rows(parts):
+        return [sorted(zip(*(pa.array(column).to_pylist() for column in part))) for part in parts]
+
+    doc = pa.record_batch({"doc_id": [7], "text": [text]})
+    assert rows(ranked_search._invert_in_pieces(doc, size)) == rows(ranked_search._invert(doc))
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = frame(spark, DOCUMENTS, [(1, "tea"), (1, "tea"), (None, "tea"), (2, "milk"), (3, None)])
     asked = frame(spark, ITEMS, [(7, "tea"), (7, "tea"), (None, "milk"), (None, "milk please")])
