@@ -16,11 +16,12 @@ from addressflow.geocoding import free_form, weighted
 from addressflow.geocoding.adapters import http_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
+from addressflow.geocoding.learnt import LearntGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.learning.edit_costs import EDIT_COSTS, EditCosts
 from addressflow.learning.line_reader import LineReader
 from addressflow.linking.buildings import group_by_building
-from addressflow.plans import backfill, batch, load, upkeep
+from addressflow.plans import backfill, batch, by_building, load, upkeep
 from addressflow.session import build_session, materialize, releasing_stages
 from addressflow.sources import database, geojson
 from addressflow.sources.dataset import no_rows, read_addresses, read_declared
@@ -50,6 +51,7 @@ _REQUIRED = {
     "lines": "Parquet table of free-form address lines",
     "archive": "where to keep the rows that are taken out",
     "mapping": "table of what was merged, and into what",
+    "inherited": "table of the addresses that took over another spelling's result",
     "model": "where what was learnt is kept",
     "report": "table of how well the clerks' labels are met",
     "held-out-from": "day from which labels are kept for the report alone, such as 2025-04-01",
@@ -119,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "source", "gazetteer", *_TABLES, "run-id")
     command("load-repaired", _load_repaired, "source", "rules", "gazetteer", *_TABLES, "run-id")
     with_provider(command("load-provider", _load_provider, *paid))
+    command("load-learnt", _load_learnt, "source", "gazetteer", "model", *_TABLES, "run-id")
+    with_provider(command("load-buildings", _load_buildings, *paid, "gazetteer", "inherited"))
     tiers = with_provider(command("load-tiered", _load_tiered, *paid, "rules"))
     tiers.add_argument("--gazetteer", help=_REQUIRED["gazetteer"])
     both = ["gazetteer", "provider"]
@@ -183,6 +187,26 @@ def _load_provider(spark: SparkSession, args: argparse.Namespace) -> None:
     load.geocode_load(raw, _paid_geocoder(spark, args), _tables(spark, args), args.run_id)
 
 
+def _load_learnt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load against known places, settling misses and ties by the stored costs of typing errors."""
+    costs = EditCosts.from_table(read_declared(spark, args.model, EDIT_COSTS))
+    geocoder = LearntGeocoder(read_declared(spark, args.gazetteer, schemas.GAZETTEER), costs)
+    raw = read_addresses(spark, args.source)
+    load.geocode_load(raw, geocoder, _tables(spark, args), args.run_id)
+
+
+def _load_buildings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load through an HTTP provider, letting the spellings of a building share one lookup."""
+    by_building.load_by_building(
+        read_addresses(spark, args.source),
+        read_declared(spark, args.gazetteer, schemas.GAZETTEER),
+        _paid_geocoder(spark, args),
+        _tables(spark, args),
+        Table(spark, args.inherited, by_building.INHERITED),
+        args.run_id,
+    )
+
+
 def _load_tiered(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair the records, and ask each geocoder in turn about what none before accepted."""
     gazetteer = no_rows(spark, schemas.GAZETTEER)

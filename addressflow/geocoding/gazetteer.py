@@ -1,6 +1,7 @@
 """Geocoding against a table of known places, whose text is in normal form already."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,15 @@ class GazetteerGeocoder:
 
     def __call__(self, addresses: DataFrame) -> DataFrame:
         """One judged answer per address. Even a poor exact match wins over a fuzzy one."""
+        geocoder, addresses = self.for_batch(addresses)
+        return geocoder._answers(addresses)
+
+    def for_batch(self, addresses: DataFrame) -> tuple[Self, DataFrame]:
+        """A geocoder that knows at least the places that ``addresses`` can match, and those."""
         places, addresses = narrow_to_batch(self._gazetteer, addresses, _SHARED)
         if places is self._gazetteer:
-            return self._answers(addresses)
-        return GazetteerGeocoder(places, self._max_distance)._answers(addresses)
+            return self, addresses
+        return GazetteerGeocoder(places, self._max_distance), addresses
 
     def exact_candidates(self, addresses: DataFrame) -> DataFrame:
         """Each address with every place of the same five fields, or once with ``no_match``."""
@@ -70,6 +76,10 @@ class GazetteerGeocoder:
             "place",
         )
 
+    def streets(self) -> DataFrame:
+        """Each ``known_street`` of each ``BLOCK`` once, with its first ``place`` and ``last_id``."""
+        return _collapse_copies(self.scoped_places(), *BLOCK, "known_street")
+
     def unlisted(self, addresses: DataFrame) -> DataFrame:
         """The addresses that have no exact match."""
         listed = self._places.select("address_key").distinct()
@@ -105,7 +115,7 @@ class GazetteerGeocoder:
 
     @cached_property
     def _by_street(self) -> EditDistanceIndex:
-        streets = materialize(_collapse_copies(self.scoped_places(), *BLOCK, "known_street"))
+        streets = materialize(self.streets())
         return EditDistanceIndex(streets, BLOCK, "known_street", self._max_distance)
 
     def _similar_streets(self, addresses: DataFrame) -> DataFrame:

@@ -39,6 +39,16 @@ def cheapest_places(addresses: DataFrame, tiles: DataFrame, costs: EditCosts) ->
     Ties go to the smallest id. A street may be any number of edits away, so no index can exclude
     it: an address meets every tile of its block, and only the best of each leaves the task.
     """
+    per_tile = cheapest_per_tile(addresses, tiles, costs)
+    cheapest = per_tile.groupBy("address_key").agg(F.expr("min(struct(cost, place_id)) AS best"))
+    found = addresses.join(cheapest, "address_key", "left")
+    return found.select("address_key", "best.place_id", "best.cost")
+
+
+def cheapest_per_tile(
+    addresses: DataFrame, tiles: DataFrame, costs: EditCosts, n: int = 1
+) -> DataFrame:
+    """For each address, the ``cost`` and ``place_id`` of the ``n`` cheapest streets of each tile."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for met in chain.from_iterable(pa.table(b).to_batches(TILES_PER_SLICE) for b in batches):
@@ -46,15 +56,14 @@ def cheapest_places(addresses: DataFrame, tiles: DataFrame, costs: EditCosts) ->
             row = np.repeat(np.arange(len(met)), sizes)
             typed, meant = met["street"].take(row), known.field("known_street")
             totals = costs.between(typed.to_pylist(), meant.to_pylist())
-            best = np.lexsort((totals, row))[np.cumsum(sizes) - sizes]
-            columns = [met["address_key"], totals[best], known.field("place_id").take(best)]
+            rank = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+            best = np.lexsort((totals, row))[rank < n]
+            keys = met["address_key"].take(row[best])
+            columns = [keys, totals[best], known.field("place_id").take(best)]
             yield pa.record_batch(columns, ["address_key", "cost", "place_id"])
 
     meetings = pair_join(with_scope(addresses), tiles, BLOCK)[["address_key", "street", "known"]]
-    per_tile = meetings.mapInArrow(choose, "address_key STRING, cost DOUBLE, place_id STRING")
-    cheapest = per_tile.groupBy("address_key").agg(F.expr("min(struct(cost, place_id)) AS best"))
-    found = addresses.join(cheapest, "address_key", "left")
-    return found.select("address_key", "best.place_id", "best.cost")
+    return meetings.mapInArrow(choose, "address_key STRING, cost DOUBLE, place_id STRING")
 
 
 def with_verdict(cheapest: DataFrame, costs: EditCosts) -> DataFrame:
@@ -62,6 +71,22 @@ def with_verdict(cheapest: DataFrame, costs: EditCosts) -> DataFrame:
     return cheapest.withColumn("matched", F.coalesce(F.col("cost") <= costs.limit, F.lit(False)))
 
 
+def learn_costs(
+    raw: DataFrame,
+    gazetteer: DataFrame,
+    reviews: DataFrame,
+    held_out_from: date,
+    min_precision: float = 0.8,
+) -> EditCosts:
+    """The costs and limit of ``match_with_learnt_costs``, matching only the labelled addresses."""
+    geocoder = GazetteerGeocoder(gazetteer)
+    misses = materialize(geocoder.unlisted(distinct_addresses(raw)))
+    labels = _labels(reviews, raw, misses, held_out_from).where("NOT held_out")
+    costs, labelled = _unlimited_costs(labels, geocoder), labels.select(*misses.columns).distinct()
+    found = materialize(cheapest_places(labelled, street_tiles(geocoder), costs))
+    return replace(costs, limit=_best_limit(_hits(labels, found), min_precision))
+
+
 def match_with_learnt_costs(
     raw: DataFrame,
     gazetteer: DataFrame,
@@ -80,12 +105,7 @@ def match_with_learnt_costs(
     spark, geocoder = raw.sparkSession, GazetteerGeocoder(gazetteer)
     misses = materialize(geocoder.unlisted(distinct_addresses(raw)))
     labels = _labels(reviews, raw, misses, held_out_from)
-    approved = with_scope(labels.where("is_match AND NOT held_out"))
-    meant = geocoder.scoped_places().select(*BLOCK, "place.place_id", "known_street")
-    pairs = spread_join(approved, meant, [*BLOCK, "place_id"]).selectExpr(
-        "address_key", "street AS typed", "known_street AS meant"
-    )
-    costs = EditCosts.learn(pairs.distinct())
+    costs = _unlimited_costs(labels, geocoder)
 
     found = materialize(cheapest_places(misses, street_tiles(geocoder), costs))
     costs = replace(costs, limit=_best_limit(_hits(labels, found), min_precision))
@@ -107,6 +127,15 @@ def _labels(reviews: DataFrame, raw: DataFrame, misses: DataFrame, cut: date) ->
     return materialize(spread_join(keyed, misses[["address_key"]], ["address_key"], "left_semi"))
 
 
+def _unlimited_costs(labels: DataFrame, geocoder: GazetteerGeocoder) -> EditCosts:
+    approved = with_scope(labels.where("is_match AND NOT held_out"))
+    meant = geocoder.scoped_places().select(*BLOCK, "place.place_id", "known_street")
+    pairs = spread_join(approved, meant, [*BLOCK, "place_id"]).selectExpr(
+        "address_key", "street AS typed", "known_street AS meant"
+    )
+    return EditCosts.learn(pairs.distinct())
+
+
 def _hits(labels: DataFrame, answers: DataFrame) -> DataFrame:
     """Each label, and whether it is a ``hit``: one that names its address's answer."""
     marked = answers.withColumn("hit", F.lit(True))

@@ -196,16 +196,22 @@ def load_with_provider(
     return geocode_load(read_addresses(spark, source_path), geocoder, tables, run_id)
 
 
+def added_results(tables: LoadTables, stored_before: DataFrame) -> DataFrame:
+    """The results that ``stored_before`` lacks, and whether each one's place is ``in_final``."""
+    stored = tables.results.read()
+    added = stored.join(stored_before, "address_key", "left_anti")
+    published = tables.final.read().selectExpr("place_id", "true AS in_final")
+    placed = spread_join(added, published, ["place_id"], "left", gauge=stored)
+    return placed.select(*stored.columns, "in_final").fillna({"in_final": False})
+
+
 def lookup_report(tables: LoadTables, stored_before: DataFrame, staging: Table) -> DataFrame:
     """Each address that has staged calls, or a result that ``stored_before`` lacks.
 
     It comes with its ``n_calls``, its result or nulls, and whether its place is ``in_final``.
     """
-    stored = tables.results.read()
-    added = stored.join(stored_before, "address_key", "left_anti")
-    published = tables.final.read().selectExpr("place_id", "true AS in_final")
     calls = staging.read().groupBy("address_key").agg(F.expr("int(count(*)) AS n_calls"))
-    placed = spread_join(added, published, ["place_id"], "left", gauge=stored)
+    placed = added_results(tables, stored_before)
     return placed.join(calls, "address_key", "full").fillna({"n_calls": 0, "in_final": False})
 
 

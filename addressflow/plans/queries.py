@@ -13,12 +13,15 @@ from addressflow import schemas
 from addressflow.cleaning.dedup import distinct_addresses
 from addressflow.geocoding.adapters import recorded_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
+from addressflow.geocoding.learnt import LearntGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.geocoding.responses import provider_outcomes
 from addressflow.geocoding.results import ACCEPTED_PLACE
+from addressflow.geocoding.weighted import learn_costs
+from addressflow.learning.queries import HELD_OUT_FROM
 from addressflow.linking.redirects import resolve_place_redirects
 from addressflow.operators.skew import spread_join
-from addressflow.plans import backfill, batch, changes, load, refresh, upkeep
+from addressflow.plans import backfill, batch, by_building, changes, load, refresh, upkeep
 from addressflow.session import scratch_folder
 from addressflow.sources.dataset import read_table, table_path
 from addressflow.sources.queries import export_files
@@ -142,6 +145,39 @@ def geocode_load_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geocode_load_learnt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results added by a load that also matches streets by the typing errors clerks saw."""
+    names = ("raw_addresses", "gazetteer", "match_reviews")
+    raw, gazetteer, reviews = (read_table(spark, data_dir, name) for name in names)
+    geocoder = LearntGeocoder(gazetteer, learn_costs(raw, gazetteer, reviews, HELD_OUT_FROM))
+    tables = load.LoadTables.copied_from(spark, data_dir)
+    stored_before = tables.results.read()
+    load.geocode_load(raw, geocoder, tables, "learnt")
+    return load.added_results(tables, stored_before).drop("match_level", "run_id")
+
+
+def geocode_load_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new addresses of a load in which the spellings of a building share one paid lookup."""
+    tables = load.LoadTables.copied_from(spark, data_dir)
+    staging, stored_before = scratch_table(spark, STAGED_CALLS), tables.results.read()
+    inherited = scratch_table(spark, by_building.INHERITED)
+    provider = recorded_provider(read_table(spark, data_dir, "provider_responses"))
+    by_building.load_by_building(
+        read_table(spark, data_dir, "raw_addresses"),
+        read_table(spark, data_dir, "gazetteer"),
+        ProviderGeocoder(provider, staging, "buildings", CallPolicy.unlimited(spark)),
+        tables,
+        inherited,
+        "buildings",
+    )
+    report = load.lookup_report(tables, stored_before, staging)
+    return report.join(inherited.read(), "address_key", "left").selectExpr(
+        *("address_key", "from_key", "n_calls"),
+        "coalesce(outcome, 'retry') AS outcome",
+        *("place_id", "formatted", "lat", "lon", "in_final"),
+    )
+
+
 def resume_geocode_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added by a load that stops before it publishes, and by the run that follows it."""
     provider = recorded_provider(read_table(spark, data_dir, "provider_responses"))
