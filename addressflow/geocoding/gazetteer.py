@@ -77,7 +77,7 @@ class GazetteerGeocoder:
         )
 
     def streets(self) -> DataFrame:
-        """Each ``known_street`` of each ``BLOCK`` once, with its first ``place`` and ``last_id``."""
+        """Each ``known_street`` of a ``BLOCK`` once, with its first ``place`` and ``last_id``."""
         return _collapse_copies(self.scoped_places(), *BLOCK, "known_street")
 
     def unlisted(self, addresses: DataFrame) -> DataFrame:

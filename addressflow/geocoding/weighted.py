@@ -48,7 +48,7 @@ def cheapest_places(addresses: DataFrame, tiles: DataFrame, costs: EditCosts) ->
 def cheapest_per_tile(
     addresses: DataFrame, tiles: DataFrame, costs: EditCosts, n: int = 1
 ) -> DataFrame:
-    """For each address, the ``cost`` and ``place_id`` of the ``n`` cheapest streets of each tile."""
+    """Per address and tile, the ``cost`` and ``place_id`` of the ``n`` cheapest streets."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for met in chain.from_iterable(pa.table(b).to_batches(TILES_PER_SLICE) for b in batches):
