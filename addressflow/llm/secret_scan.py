@@ -161,25 +161,29 @@ class SecretScanner:
             formats += infer_formats(_examples(credentials, max_examples, max_characters))
         return SecretScanner(formats, pair_counts)
 
-    def spans(self, column: str = "text") -> Column:
+    def spans(self, column: str = "text", with_names: bool = False) -> Column:
         """Each text's secrets as ``(kind, start, end)``, in code points with the end excluded.
 
         They are ordered by start, then by kind. The rules' spans are all there, and may overlap;
         a candidate is added with kind ``format`` unless one of them covers it, or a likelier one
         overlaps it. No text gives no spans, and a repeated row gets the same again.
+
+        An assignment's span is its value or, ``with_names``, the whole match from its name on.
         """
         fields = "spans ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT>>"
-        return per_row(lambda texts: [self.scan(texts)], or_empty(column), fields)["spans"]
+        found = per_row(lambda texts: [self.scan(texts, with_names)], or_empty(column), fields)
+        return found["spans"]
 
-    def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    def scan(self, texts: pa.Array, with_names: bool = False) -> list[list[tuple[str, int, int]]]:
         """The spans of each text of a batch."""
         spans = [[] for _ in range(len(texts))]
         pairs, offsets = _character_pairs(texts)
         # At each position, the furthest end of a rule's span that starts there or before.
         reach = np.zeros(len(pairs), np.int64)
         for row, kind, match in _rule_matches(texts, RULES):
-            spans[row].append((kind, *match.span(1)))
-            np.maximum.at(reach, offsets[row] + match.start(1), offsets[row] + match.end(1))
+            start, end = match.span(0 if with_names else 1)
+            spans[row].append((kind, start, end))
+            np.maximum.at(reach, offsets[row] + start, offsets[row] + end)
         taken = np.zeros(len(pairs), bool)
         for start, end in self._likely_spans(pairs, np.maximum.accumulate(reach)):
             if not taken[start:end].any():

@@ -8,6 +8,7 @@ import re
 import string
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from addressflow.llm import queries
@@ -29,8 +30,9 @@ ASSIGNMENT = (
 )
 
 
-def rule_spans(text):
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)]
+def rule_spans(text, with_names=False):
+    assignments = [m for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12]
+    spans = [("assign", *m.span(0 if with_names else 2)) for m in assignments]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text)]
     least = {"assign": 12, "access": 18, "hex": 16}
@@ -38,7 +40,7 @@ def rule_spans(text):
 
 
 def report(text):
-    spans = rule_spans(text or "")
+    spans = rule_spans(text or "", with_names=True)
     listed = ",".join("{}:{}:{}".format(*span) for span in spans)
     counts = ([span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex"))
     return *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -77,7 +79,14 @@ def test_the_rules_at_their_borders(spark, rng, tmp_path):
     found = queries.secret_scan(spark, str(tmp_path))
     assert rows_of(found.drop("spans")) == [(n, *report(text)) for n, text in rows[-2:] + rows[:-2]]
     spans = found.where(f"doc_id = {len(ODD_TEXTS)}").first().spans
-    assert spans == "assign:15:33,access:15:33,assign:42:58,hex:42:58"
+    assert spans == "assign:3:33,access:15:33,assign:35:58,hex:42:58"
+
+
+def test_an_assignment_may_span_its_name_but_is_judged_by_its_value(spark):
+    scanner = SecretScanner.fit(documents(spark, []))
+    texts = pa.array(["é SeCrEt = 'madeupforthetest'", "password = tooshort"])
+    assert scanner.scan(texts) == [[("assign", 12, 28)], []]
+    assert scanner.scan(texts, with_names=True) == [[("assign", 2, 28)], []]
 
 
 def test_formats_find_unseen_credentials_that_have_no_name(spark, rng):
