@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.operators.skew import spread_join
-from addressflow.session import materialize, parallelism
+from addressflow.session import materialize, tasks_for
+
+# A task holds the scores of about this many rows, however many there are.
+ROWS_PER_TASK = 100_000
 
 # The token that every example has. Its weight is a label's prior.
 _BIAS = "''"
@@ -34,18 +37,25 @@ def fit_weights(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 
 def predict_labels(rows: DataFrame, keys: Sequence[str], weights: DataFrame) -> DataFrame:
-    """The likeliest ``label`` and its ``confidence`` for rows of unique ``keys`` and ``tokens``."""
-    spread = rows.select(*keys, "tokens").repartition(parallelism(rows.sparkSession), *keys)
+    """The likeliest ``label`` and its ``confidence`` for rows of unique ``keys`` and ``tokens``.
+
+    A token travels with just its row's number, and fetches its weights for all labels as one list.
+    The lists are unpacked only in the task that adds them up.
+    """
+    rows = materialize(rows.select(*keys, "tokens", F.monotonically_increasing_id().alias("_row")))
+    tasks = tasks_for(rows, ROWS_PER_TASK)
+    model = weights.groupBy("token").agg(F.expr("collect_list(struct(label, weight)) AS weights"))
     # In an inner join Spark might broadcast the tokens, whose number it underestimates.
-    tokens = _one_token_per_row(materialize(spread), keys)
-    evidence = spread_join(tokens, weights, ["token"], "left")
-    scores = evidence.groupBy(*keys, "label").agg(F.expr("sum(weight) AS score"))
+    fetched = spread_join(_one_token_per_row(rows, ["_row"]), model, ["token"], "left")
+    evidence = fetched.repartition(tasks, "_row").selectExpr("_row", "inline_outer(weights)")
+    scores = evidence.groupBy("_row", "label").agg(F.expr("sum(weight) AS score"))
     known = "collect_list(if(label IS NULL, NULL, struct(score, label)))"
-    ranked = scores.groupBy(*keys).agg(F.expr(f"sort_array({known}, false) AS ranked"))
+    ranked = scores.groupBy("_row").agg(F.expr(f"sort_array({known}, false) AS ranked"))
     odds = "aggregate(ranked, 0D, (total, other) -> total + exp(other.score - ranked[0].score))"
-    return ranked.selectExpr(
-        *keys, "get(ranked, 0).label AS label", f"coalesce(try_divide(1, {odds}), 0) AS confidence"
-    )
+    confidence = f"coalesce(try_divide(1, {odds}), 0) AS confidence"
+    best = ranked.selectExpr("_row", "get(ranked, 0).label AS label", confidence)
+    named = rows.select("_row", *keys).repartition(tasks, "_row")
+    return named.join(best.hint("merge"), "_row").drop("_row")
 
 
 def _one_token_per_row(rows: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 
 import duckdb
 import pyarrow as pa
@@ -41,6 +42,27 @@ def rows_of(result, *columns):
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def calls_of(monkeypatch, owner, name):
+    """A list that gains the arguments and the result of every later call of a function."""
+    calls, function = [], getattr(owner, name)
+
+    def noting(*args, **options):
+        calls.append((*args, result := function(*args, **options)))
+        return result
+
+    monkeypatch.setattr(owner, name, noting)
+    return calls
+
+
+def shuffled_columns(result):
+    """For each shuffle in the plan of a DataFrame, the names of the columns that it moves."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", listed)) for listed in inputs]
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a dataset folder, as an Arrow table."""
     with duckdb.connect() as connection:
