@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from addressflow.operators.incremental import narrow_to_batch
 from addressflow.operators.ordered import ordered_scan, running_sum
 from addressflow.session import materialize
 
@@ -76,9 +77,14 @@ def recorded_provider(responses: DataFrame) -> Provider:
     calls = responses.select("address_key", "response_id", "body").distinct()
     numbered = ordered_scan(calls, ["address_key"], ["response_id"], call_no=running_sum("1"))
     recording = materialize(numbered.withColumnRenamed("body", "recorded"))
+
+    def prepare(requests: DataFrame) -> DataFrame:
+        wanted, requests = narrow_to_batch(recording, requests, ["address_key"])
+        return requests.join(wanted, ["address_key", "call_no"], "left")
+
     return Provider(
         call=lambda request: ERROR_BODY if request["response_id"] is None else request["recorded"],
-        prepare=lambda requests: requests.join(recording, ["address_key", "call_no"], "left"),
+        prepare=prepare,
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import triage
-from addressflow.geocoding.results import IS_ACCEPTED, Geocoder, new_addresses
-from addressflow.linking.buildings import building_groups
+from addressflow.geocoding.results import IS_ACCEPTED, Geocoder
+from addressflow.linking.buildings import with_buildings
 from addressflow.operators.rows import first_per_key
 from addressflow.operators.skew import spread_join
 from addressflow.plans.load import LoadTables, publish_pending, record_results
@@ -41,43 +41,43 @@ def load_by_building(
     """
     source = triage(raw)
     tables.rejected.insert_absent(source.rejected, "source_id")
-    addresses, stored = stage(source.addresses), tables.results.read()
-    members = stage(addresses.join(building_groups(addresses, gazetteer), "address_key"))
-    new = stage(new_addresses(members, stored))
-    known = stage(_accepted(members.where("group_size > 1"), stored))
-
-    located = known.select("leader_key").distinct()
-    unlocated = spread_join(new, located, ["leader_key"], "left_anti")
-    speakers = stage(first_per_key(unlocated, ["leader_key"], ["-n_records", "address_key"]))
+    addresses = with_buildings(source.addresses, gazetteer)
+    stored = tables.results.read().selectExpr(*_ANSWER, "true AS is_stored")
+    members = stage(addresses.join(stored, "address_key", "left"))
+    new, known = members.where("is_stored IS NULL")[addresses.columns], _accepted(members)
+
+    unlocated = spread_join(new, known.select("building").distinct(), ["building"], "left_anti")
+    speakers = stage(first_per_key(unlocated, ["building"], ["-n_records", "address_key"]))
     first_answers = _ask(geocoder, speakers)
 
-    places = _agreed_places(known.union(_accepted(speakers, first_answers)))
-    others = new.join(speakers, "address_key", "left_anti")
-    others = stage(spread_join(others, places, ["leader_key"], "left", gauge=new))
+    places = _agreed_places(known.union(_accepted(first_answers)))
+    asked = speakers.selectExpr("building", "address_key AS speaker")
+    others = spread_join(new, asked, ["building"], "left").where("NOT speaker <=> address_key")
+    others = stage(spread_join(others.drop("speaker"), places, ["building"], "left", gauge=new))
     own_answers = _ask(geocoder, others.where("origin IS NULL").drop("origin"))
 
     heirs = others.where("origin IS NOT NULL")
     origins = heirs.selectExpr("address_key", "origin.address_key AS from_key")
     inherited.update(origins.withColumn("run_id", F.lit(run_id)), "address_key")
     copies = heirs.select("address_key", *(f"origin.{name}" for name in _ANSWER[1:]))
-    record_results(first_answers.union(own_answers).union(copies), tables.results, run_id)
+    looked_up = first_answers.union(own_answers).select(*_ANSWER)
+    record_results(looked_up.union(copies), tables.results, run_id)
     publish_pending(tables.results, tables.final, run_id)
     return tables.final.read()
 
 
 def _ask(geocoder: Geocoder, addresses: DataFrame) -> DataFrame:
     answers = geocoder(addresses).select(*_ANSWER)
-    return stage(answers.join(addresses, "address_key", "left_semi"))
+    return stage(answers.join(addresses.select("address_key", "building"), "address_key"))
 
 
-def _accepted(members: DataFrame, answers: DataFrame) -> DataFrame:
-    accepted = answers.where(f"{IS_ACCEPTED} AND place_id IS NOT NULL").select(*_ANSWER)
-    return members.select("address_key", "leader_key").join(accepted, "address_key")
+def _accepted(answers: DataFrame) -> DataFrame:
+    return answers.where(f"{IS_ACCEPTED} AND place_id IS NOT NULL").select("building", *_ANSWER)
 
 
 def _agreed_places(accepted: DataFrame) -> DataFrame:
     """The buildings whose results name one place, each with the first of those as ``origin``."""
-    buildings = accepted.groupBy("leader_key").agg(
+    buildings = accepted.groupBy("building").agg(
         F.expr(f"min(struct({', '.join(_ANSWER)})) AS origin"),
         F.expr("min(place_id) = max(place_id) AS agreed"),
     )

@@ -9,10 +9,10 @@ import pytest
 from addressflow import schemas
 from addressflow.cleaning.dedup import dedup_addresses, prepared_records
 from addressflow.functions.address import address_key
-from addressflow.linking import buildings
+from addressflow.linking import addresses, buildings
 from addressflow.operators.clustering import correlation_clusters
 from addressflow.sources.dataset import read_declared, read_table
-from tests.helpers import frame, rows_of
+from tests.helpers import calls_of, frame, rows_of, shuffled_columns
 from tests.town import key_of, place, record
 
 PAIRS = "node INT, senior INT, seniority INT, weight INT"
@@ -95,3 +95,21 @@ def test_buildings_meet_the_clerks_labels_better_than_chains_of_typos(spark, lar
     certain = gazetteer.dropna(subset="postcode").select(address_key().alias("address_key"))
     sizes = groups.join(certain, "address_key", "left_semi").groupBy("leader_key").count()
     assert rows_of(sizes.select("count").distinct()) == [(1,)]
+
+
+@pytest.fixture
+def misspelt(spark):
+    """Three spellings of one house, the first typed twice, and two of another."""
+    lines = [f"1 {street} Road" for street in ("Millbrook", "Millbrook", "Milbrook", "Millbrok")]
+    lines += ["2 Millbrook Road", "2 Millbrook Road", "2 Millbrok Road"]
+    return dedup_addresses(frame(spark, schemas.RAW_ADDRESSES, [*map(record, range(7), lines)]))
+
+
+@pytest.mark.parametrize(("per_task", "crowded"), [(100, False), (2, True)])
+def test_runs_are_shuffled_only_for_crowded_houses(spark, misspelt, monkeypatch, per_task, crowded):
+    monkeypatch.setattr(buildings, "ADDRESSES_PER_TASK", per_task)
+    staged = calls_of(monkeypatch, buildings, "stage")
+    groups = buildings.building_groups(misspelt, frame(spark, schemas.GAZETTEER, []))
+    expected = 3 * [(key_of(1, "MILLBROOK ROAD"), 3)] + 2 * [(key_of(2, "MILLBROOK ROAD"), 2)]
+    assert rows_of(groups, "leader_key", "group_size") == sorted(expected)
+    assert any("sign" in moved for rows, _ in staged for moved in shuffled_columns(rows)) == crowded

@@ -14,7 +14,7 @@ from addressflow.cleaning.steps import CleaningRules, clean_addresses, prepare_a
 from addressflow.geocoding.results import known_addresses, new_addresses
 from addressflow.schemas import ADDRESS_RULES, GAZETTEER, RAW_ADDRESSES, SOURCE_RECORDS
 from addressflow.sources.dataset import read_table
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, shuffled_columns
 from tests.town import place, record
 
 
@@ -143,3 +143,14 @@ def test_known_and_new_addresses_partition_the_input(spark, odd_dir):
     new = rows_of(new_addresses(addresses, results), "address_key")
     assert known and new
     assert sorted(known + new) == rows_of(addresses, "address_key")
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_raw_text_is_shuffled_once_and_a_hubs_copies_count_once(spark):
+    rows = [record(n, "1 Mill Rd" if n % 2 else "n/a") for n in range(80)] + [record(None, "n/a")]
+    raw = frame(spark, RAW_ADDRESSES, 2 * rows)
+    unique, source = dedup_addresses(raw), triage(raw)
+    assert sum("address_line" in moved for moved in shuffled_columns(unique)) == 1
+    assert rows_of(unique, "source_id", "n_records") == [(1, 40)]
+    assert rows_of(source.addresses) == rows_of(unique)
+    assert rows_of(source.rejected, "source_id") == [(n,) for n in (None, *range(0, 80, 2))]
