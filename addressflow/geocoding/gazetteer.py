@@ -1,5 +1,6 @@
 """Geocoding against a table of known places, whose text is in normal form already."""
 
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from addressflow.functions.address import address_key, formatted_address
 from addressflow.geocoding.results import classify_results
-from addressflow.operators.incremental import narrow_to_batch
+from addressflow.operators.incremental import is_small, narrow_to_batch, narrowed
 from addressflow.operators.similarity import EditDistanceIndex
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS, PLACE_FIELDS
@@ -16,6 +17,9 @@ from addressflow.session import materialize
 
 # What a misspelt address and its place agree on. The scope is the postcode, or empty for "any".
 BLOCK = ("country", "city", "house_no", "scope")
+# Within these a street is compared by its name, once for all of its houses.
+_AREA = ("country", "city", "scope")
+_HOUSE = (*BLOCK, "known_street")
 # What an address has in common with any place that matches it, exactly or not.
 _SHARED = ("country", "city", "coalesce(house_no, '')")
 
@@ -23,8 +27,9 @@ _SHARED = ("country", "city", "coalesce(house_no, '')")
 class GazetteerGeocoder:
     """Matches unique addresses to known places: exactly if it can, else by a similar street.
 
-    The lookup tables are built on first use, and serve all later batches of addresses. Only a
-    small batch against a huge gazetteer gets tables of its own, of just the places it can match.
+    Only the names of streets are indexed, on first use, and the index serves all later batches of
+    addresses. Of a huge gazetteer, a batch shuffles just the places that it asks for, unless it is
+    huge itself.
     """
 
     def __init__(self, gazetteer: DataFrame, max_distance: int = 2):
@@ -37,8 +42,8 @@ class GazetteerGeocoder:
 
     def __call__(self, addresses: DataFrame) -> DataFrame:
         """One judged answer per address. Even a poor exact match wins over a fuzzy one."""
-        geocoder, addresses = self.for_batch(addresses)
-        return geocoder._answers(addresses)
+        addresses = addresses.select("address_key", *ADDRESS_FIELDS)
+        return self._answers(addresses if is_small(self._gazetteer) else materialize(addresses))
 
     def for_batch(self, addresses: DataFrame) -> tuple[Self, DataFrame]:
         """A geocoder that knows at least the places that ``addresses`` can match, and those."""
@@ -60,9 +65,9 @@ class GazetteerGeocoder:
         and a street within ``max_distance`` edits.
         """
         misses = materialize(self.unlisted(addresses))
-        near = materialize(self._similar_streets(misses).drop("place", "last_id"))
-        hits = spread_join(self.scoped_places(), near, [*BLOCK, "known_street"])
-        found = near.select("address_key").distinct()
+        near = self._similar_streets(misses)
+        hits = materialize(spread_join(self.scoped_places(), near, _HOUSE).drop(*_HOUSE))
+        found = hits.select("address_key").distinct()
         return _candidate_rows(hits, misses.join(found, "address_key", "left_anti"))
 
     def scoped_places(self) -> DataFrame:
@@ -78,7 +83,7 @@ class GazetteerGeocoder:
 
     def streets(self) -> DataFrame:
         """Each ``known_street`` of a ``BLOCK`` once, with its first ``place`` and ``last_id``."""
-        return _collapse_copies(self.scoped_places(), *BLOCK, "known_street")
+        return _collapse_copies(self.scoped_places(), *_HOUSE)
 
     def unlisted(self, addresses: DataFrame) -> DataFrame:
         """The addresses that have no exact match."""
@@ -86,12 +91,10 @@ class GazetteerGeocoder:
         return addresses.join(listed, "address_key", "left_anti")
 
     def _answers(self, addresses: DataFrame) -> DataFrame:
-        looked_up = materialize(
-            addresses.select("address_key", *ADDRESS_FIELDS).join(
-                self._by_address, "address_key", "left"
-            )
-        )
-        near = self._similar_streets(looked_up.where("place IS NULL"))
+        listed = self._asked_for(self._places, addresses, ["address_key"])
+        looked_up = materialize(addresses.join(listed, "address_key", "left"))
+        similar = self._similar_streets(looked_up.where("place IS NULL"))
+        near = spread_join(similar, self._asked_for(self.scoped_places(), similar, _HOUSE), _HOUSE)
         options = looked_up.selectExpr(
             "address_key", "place", "last_id", "if(place IS NULL, NULL, 0) AS distance"
         ).unionByName(near.select("address_key", "place", "last_id", "distance"))
@@ -109,18 +112,20 @@ class GazetteerGeocoder:
         )
         return classify_results(answers).select("address_key", "outcome", *PLACE_FIELDS, "distance")
 
-    @cached_property
-    def _by_address(self) -> DataFrame:
-        return materialize(_collapse_copies(self._places, "address_key"))
+    def _asked_for(self, places: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``_collapse_copies`` for at least the ``keys`` of a materialized ``batch``."""
+        wanted = places if is_small(self._gazetteer) else narrowed(places, batch, keys)
+        return _collapse_copies(wanted, *keys)
 
     @cached_property
-    def _by_street(self) -> EditDistanceIndex:
-        streets = materialize(self.streets())
-        return EditDistanceIndex(streets, BLOCK, "known_street", self._max_distance)
+    def _street_names(self) -> EditDistanceIndex:
+        names = materialize(self.scoped_places().select(*_AREA, "known_street").distinct())
+        return EditDistanceIndex(names, _AREA, "known_street", self._max_distance)
 
     def _similar_streets(self, addresses: DataFrame) -> DataFrame:
+        """Each address with the near streets of its area, whether or not they have its number."""
         probes = with_scope(addresses).select("address_key", *BLOCK, "street")
-        return self._by_street.search(probes, "street")
+        return materialize(self._street_names.search(probes, "street").drop("street"))
 
 
 def with_scope(addresses: DataFrame) -> DataFrame:
