@@ -109,16 +109,18 @@ class RetryingLoad:
         if n_records:
             source = triage(batch.where("record IS NOT NULL").select("record.*"))
             self.tables.rejected.insert_absent(source.rejected, "source_id")
+            addresses = source.addresses
             if self.free:
-                self._settle_for_free(source.addresses)
-            arrived = build_requests(source.addresses).withColumn("n_calls", F.lit(0))
+                addresses = materialize(new_addresses(addresses, self.tables.results.read()))
+                self._settle_for_free(addresses)
+            arrived = build_requests(addresses).withColumn("n_calls", F.lit(0))
             both = requests.unionByName(arrived).groupBy("address_key", "query")
             requests = materialize(both.agg(F.max("n_calls").alias("n_calls")))
         return requests
 
-    def _settle_for_free(self, addresses: DataFrame) -> None:
-        answers = self.free(new_addresses(addresses, self.tables.results.read()))
-        record_results(answers.where(IS_ACCEPTED), self.tables.results, self.geocoder.run_id)
+    def _settle_for_free(self, unknown: DataFrame) -> None:
+        accepted = self.free(unknown).where(IS_ACCEPTED)
+        record_results(accepted, self.tables.results, self.geocoder.run_id)
 
     def _call_once(self, requests: DataFrame, batch_id: int) -> DataFrame:
         """Send the requests that are due; return their responses, ``n_calls`` and ``fate``."""

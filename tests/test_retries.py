@@ -15,10 +15,11 @@ from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.provider import STAGED_CALLS, CallPolicy, ProviderGeocoder
 from addressflow.plans.load import retry_unsettled
 from addressflow.sources.tables import Table
+from addressflow.streaming import retries
 from addressflow.streaming.addresses import load_continuously, queue_table
 from addressflow.streaming.feeds import drain
 from addressflow.streaming.retries import GIVEN_UP, RetryingLoad
-from tests.helpers import Feed, frame, rows_of
+from tests.helpers import Feed, calls_of, frame, rows_of
 from tests.town import key_of, place, record
 
 
@@ -136,3 +137,13 @@ def test_the_plain_stream_keeps_failed_lookups_for_a_retry_that_may_stop(
     assert retry_unsettled(*retry).isEmpty()
     assert {house: len(at) for house, at in call_times(tmp_path).items()} == {1: 1, 2: 2}
     assert rows_of(tables.final.read(), "place_id") == [("p1",), ("p2",)]
+
+
+def test_no_request_is_built_for_a_stored_address(spark, records, load_with, tmp_path, monkeypatch):
+    load = replace(load_with(), free=GazetteerGeocoder(frame(spark, schemas.GAZETTEER, [])))
+    load.tables.results.replace(frame(spark, schemas.GEOCODE_RESULTS, [(key_of(2), "no_match")]))
+    built = calls_of(monkeypatch, retries, "build_requests")
+    records.send(record(1, "1 Mill Rd"), record(2, "2 Mill Rd"))
+    load.drain(records.stream, str(tmp_path / "checkpoint"))
+    assert [rows_of(call[-1], "address_key") for call in built] == [[(key_of(1),)]]
+    assert rows_of(load.tables.final.read(), "place_id") == [("p1",)]
