@@ -1,9 +1,10 @@
 """Matching misspelt streets by learnt edit costs, which reach further than two plain edits."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,58 +13,72 @@ from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import distinct_addresses, with_records
 from addressflow.geocoding.gazetteer import BLOCK, GazetteerGeocoder, with_scope
+from addressflow.learning.bounds import contenders
 from addressflow.learning.edit_costs import EDIT_COSTS, EditCosts
 from addressflow.operators.ordered import ordered_scan, running_sum
-from addressflow.operators.skew import pair_join, spread_join
-from addressflow.session import materialize
+from addressflow.operators.skew import spread_join
+from addressflow.session import materialize, parallelism
 from addressflow.sources.tables import Table
 
 MATCH_REPORT = "method STRING, n_reviews BIGINT, n_hits BIGINT, n_true_hits BIGINT"
-STREETS_PER_TILE = 256
-TILES_PER_SLICE = 1_000
+STREETS_PER_TILE, ADDRESSES_PER_TILE = 4_096, 256
+# Up to this many pairs, aligning them all costs less than ruling some out.
+FEW_PAIRS = 512
+PAIRS_PER_SLICE = 100_000
 
 
 def street_tiles(geocoder: GazetteerGeocoder) -> DataFrame:
     """The distinct streets of each block, with their first ``place_id``, in bounded lists."""
     places = geocoder.scoped_places().groupBy(*BLOCK, "known_street")
     streets = materialize(places.agg(F.expr("min(place.place_id) AS place_id")))
-    numbered = ordered_scan(streets, BLOCK, ["known_street"], number=running_sum("1"))
-    tiles = numbered.groupBy(*BLOCK, F.expr(f"number div {STREETS_PER_TILE} AS tile"))
-    known = F.expr("sort_array(collect_list(struct(place_id, known_street))) AS known")
-    return materialize(tiles.agg(known))
+    tiles = _tiles(streets, ("place_id", "known_street"), STREETS_PER_TILE)
+    return materialize(tiles.toDF(*BLOCK, "tile", "known"))
 
 
 def cheapest_places(addresses: DataFrame, tiles: DataFrame, costs: EditCosts) -> DataFrame:
     """Each address with the ``place_id`` and ``cost`` of the cheapest street in its block, if any.
 
     Ties go to the smallest id. A street may be any number of edits away, so no index can exclude
-    it: an address meets every tile of its block, and only the best of each leaves the task.
+    it: an address meets every tile of its block, and only the best of each leaves the task. It is
+    spared that if a large tile lists its very street, since every edit costs something.
     """
-    per_tile = cheapest_per_tile(addresses, tiles, costs)
+    large = tiles.where(F.size("known") > STREETS_PER_TILE // 16)
+    listed = large.selectExpr(*BLOCK, "inline(known) AS (place_id, street)")
+    asking = with_scope(addresses).select("address_key", "postcode", *BLOCK, "street")
+    asking = materialize(asking.join(listed, [*BLOCK, "street"], "left"))
+    unedited = asking.where("place_id IS NOT NULL").selectExpr("address_key", "0D cost", "place_id")
+    per_tile = cheapest_per_tile(asking.where("place_id IS NULL"), tiles, costs).union(unedited)
     cheapest = per_tile.groupBy("address_key").agg(F.expr("min(struct(cost, place_id)) AS best"))
     found = addresses.join(cheapest, "address_key", "left")
     return found.select("address_key", "best.place_id", "best.cost")
 
 
 def cheapest_per_tile(
-    addresses: DataFrame, tiles: DataFrame, costs: EditCosts, n: int = 1
+    addresses: DataFrame, tiles: DataFrame, costs: EditCosts, n: int = 1, ceiling: float = math.inf
 ) -> DataFrame:
-    """Per address and tile, the ``cost`` and ``place_id`` of the ``n`` cheapest streets."""
+    """Per address and tile, the ``cost`` and ``place_id`` of the ``n`` cheapest streets.
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for met in chain.from_iterable(pa.table(b).to_batches(TILES_PER_SLICE) for b in batches):
-            known, sizes = met["known"].flatten(), met["known"].value_lengths().to_numpy()
-            row = np.repeat(np.arange(len(met)), sizes)
-            typed, meant = met["street"].take(row), known.field("known_street")
-            totals = costs.between(typed.to_pylist(), meant.to_pylist())
-            rank = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
-            best = np.lexsort((totals, row))[rank < n]
-            keys = met["address_key"].take(row[best])
-            columns = [keys, totals[best], known.field("place_id").take(best)]
-            yield pa.record_batch(columns, ["address_key", "cost", "place_id"])
+    Those that cost more than ``ceiling`` are left out. The addresses are tiled too, so that a tile
+    of streets is sent once for many of them.
+    """
 
-    meetings = pair_join(with_scope(addresses), tiles, BLOCK)[["address_key", "street", "known"]]
-    return meetings.mapInArrow(choose, "address_key STRING, cost DOUBLE, place_id STRING")
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for met in batches:
+            keys, typed = met["asking"].flatten().flatten()
+            place_ids, meant = met["known"].flatten().flatten()
+            for row, column in _pairs_to_align(met, costs, n, ceiling):
+                totals = costs.between(typed.take(row).to_pylist(), meant.take(column).to_pylist())
+                rank = np.arange(len(row)) - np.searchsorted(row, row)
+                best = np.lexsort((totals, row))[rank < n]
+                best = best[totals[best] <= ceiling]
+                columns = [keys.take(row[best]), totals[best], place_ids.take(column[best])]
+                yield pa.record_batch(columns, ["address_key", "cost", "place_id"])
+
+    asking = _tiles(with_scope(addresses), ("address_key", "street"), ADDRESSES_PER_TILE)
+    meetings = asking.toDF(*BLOCK, "part", "asking").join(tiles.hint("merge"), list(BLOCK))
+    spread = meetings.repartition(parallelism(tiles.sparkSession), *BLOCK, "part", "tile")
+    layout = "address_key STRING, cost DOUBLE, place_id STRING"
+    return spread.select("asking", "known").mapInArrow(choose, layout)
 
 
 def with_verdict(cheapest: DataFrame, costs: EditCosts) -> DataFrame:
@@ -119,6 +134,35 @@ def match_with_learnt_costs(
     return found
 
 
+def _tiles(rows: DataFrame, fields: tuple[str, str], size: int) -> DataFrame:
+    """The ``fields`` of each block's rows in numbered, sorted lists of up to ``size``."""
+    numbered = ordered_scan(rows.select(*BLOCK, *fields), BLOCK, fields, number=running_sum("1"))
+    tiles = numbered.groupBy(*BLOCK, F.expr(f"number div {size} AS tile"))
+    return tiles.agg(F.sort_array(F.collect_list(F.struct(*fields))))
+
+
+def _pairs_to_align(
+    met: pa.RecordBatch, costs: EditCosts, n: int, ceiling: float
+) -> Iterator[np.ndarray]:
+    """Positions among a batch's addresses and streets, in order, a few whole meetings at a time."""
+    sides = met["asking"], met["known"]
+    typed, meant = (side.flatten().field(1) for side in sides)
+    borders = (pairwise([0, *np.cumsum(side.value_lengths()).tolist()]) for side in sides)
+    held, n_held = [], 0
+    for (top, bottom), (left, right) in zip(*borders):
+        if (n_pairs := (bottom - top) * (right - left)) <= FEW_PAIRS:
+            row, column = np.divmod(np.arange(n_pairs), right - left)
+        else:
+            texts = typed[top:bottom].to_pylist(), meant[left:right].to_pylist()
+            row, column = contenders(costs, *texts, n, ceiling)
+        held.append(np.array([top + row, left + column]))
+        if (n_held := n_held + len(row)) >= PAIRS_PER_SLICE:
+            yield np.hstack(held)
+            held, n_held = [], 0
+    if n_held:
+        yield np.hstack(held)
+
+
 def _labels(reviews: DataFrame, raw: DataFrame, misses: DataFrame, cut: date) -> DataFrame:
     labelled = reviews.where("is_match IS NOT NULL").distinct()
     labelled = labelled.withColumn("held_out", F.expr(f"queued_at >= TIMESTAMP_NTZ '{cut}'"))

@@ -15,6 +15,7 @@ from addressflow import schemas
 from addressflow.geocoding import weighted
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.learning.alignment import GAP, KEPT, OTHER, best_alignments, expected_edits
+from addressflow.learning.bounds import contenders, lower_bounds
 from addressflow.learning.edit_costs import EDIT_COSTS, EditCosts
 from addressflow.sources.dataset import read_declared, read_table
 from tests.helpers import frame, rows_of
@@ -108,3 +109,31 @@ def test_learnt_costs_find_more_held_out_matches_than_two_edits(spark, large_dir
     assert learnt.n_true_hits / learnt.n_hits >= plain.n_true_hits / plain.n_hits - 0.01
     limit = EditCosts.from_table(read_declared(spark, paths[0], EDIT_COSTS)).limit
     assert found.where(f"matched <> coalesce(cost <= {limit}, false)").isEmpty()
+
+
+def every_cost(costs, typed, meant):
+    return np.array([costs.between([text] * len(meant), meant) for text in typed])
+
+
+@settings(deadline=None, max_examples=60)
+@given(*2 * [st.lists(st.text("abя😀", max_size=9), min_size=1, max_size=5)], st.integers(0, 99))
+def test_no_alignment_is_cheaper_than_its_bound(typed, meant, seed):
+    matrix = np.random.default_rng(seed).uniform(0.1, 3, (5, 4))
+    matrix[KEPT] = 0
+    costs = EditCosts("ab", matrix)
+    assert (lower_bounds(costs, typed, meant) <= every_cost(costs, typed, meant) + 1e-9).all()
+
+
+def test_few_streets_of_a_large_block_are_aligned_and_the_cheapest_is_found(spark, costs):
+    draw = random.Random(2)
+    meant = sorted({"".join(draw.choices("ABEQRSW", k=draw.randint(6, 14))) for _ in range(300)})
+    typed = [street.replace("W", "Q", 1) for street in meant[::10]]
+    assert len(contenders(costs, typed, meant, 1, math.inf)[0]) < len(typed) * len(meant) / 10
+
+    places = [place(f"p{n:03}", "1", street) for n, street in enumerate(meant)]
+    tiles = weighted.street_tiles(GazetteerGeocoder(frame(spark, schemas.GAZETTEER, places)))
+    typed += ["ЯЖ", "SSSSSSSSSSSSSSSSSSSS"]
+    asked = [(f"{n:02}", "1", text, None, "TINKOND", "AVERLAND") for n, text in enumerate(typed)]
+    found = weighted.cheapest_places(frame(spark, schemas.UNIQUE_ADDRESSES, asked), tiles, costs)
+    totals = enumerate(every_cost(costs, typed, meant))
+    assert rows_of(found) == [(f"{n:02}", f"p{row.argmin():03}", row.min()) for n, row in totals]
