@@ -26,3 +26,14 @@ def test_all_months_share_one_index_of_street_names(spark, geocoder, tables, tmp
     assert rows_of(tables.results.read(), "place_id") == [(None,), ("p1",), ("p2",)]
     # The street is listed under its postcode and under its city.
     assert [call[0].count() for call in indexed] == [2]
+
+
+def test_a_batch_shuffles_only_the_places_it_asks_for(spark, tables, tmp_path, monkeypatch):
+    places = [place(name, "1", f"{name} ROAD") for name in ("MILL", "CHURCH", "STATION", "QUARRY")]
+    geocoder = gazetteer.GazetteerGeocoder(frame(spark, schemas.GAZETTEER, places))
+    grouped = calls_of(monkeypatch, gazetteer, "_collapse_copies")
+    records = Feed(spark, tmp_path / "records", schemas.RAW_ADDRESSES)
+    records.send(record(1, "1 Mill Rd"), record(2, "1 Chirch Rd"))
+    drain(addresses.load_continuously(records.stream, geocoder, tables), f"{tmp_path}/progress")
+    assert rows_of(tables.final.read(), "place_id") == [("CHURCH",), ("MILL",)]
+    assert [rows_of(call[0], "place.place_id") for call in grouped] == [[("MILL",)], [("CHURCH",)]]
