@@ -44,7 +44,9 @@ class LearntGeocoder:
         return kept.select(*_ANSWER).union(better)
 
     def _weighed(self, places: GazetteerGeocoder, addresses: DataFrame) -> DataFrame:
-        per_tile = cheapest_per_tile(addresses, street_tiles(places), self._costs, n=2)
+        # A dearer street can neither be the answer nor contest it.
+        ceiling = self._costs.limit + self._margin
+        per_tile = cheapest_per_tile(addresses, street_tiles(places), self._costs, 2, ceiling)
         leading = (
             first_n_per_key(per_tile, ["address_key"], ["cost", "place_id"], 2)
             .groupBy("address_key")

@@ -8,12 +8,12 @@ import pytest
 from addressflow import schemas
 from addressflow.cleaning.dedup import distinct_addresses
 from addressflow.cli import main
-from addressflow.geocoding import weighted
+from addressflow.geocoding import learnt, weighted
 from addressflow.geocoding.learnt import LearntGeocoder
 from addressflow.learning.alignment import KEPT
 from addressflow.learning.edit_costs import EDIT_COSTS, EditCosts
 from addressflow.sources.dataset import read_declared, read_table
-from tests.helpers import frame, rows_of
+from tests.helpers import calls_of, frame, rows_of
 from tests.town import key_of, place, record
 
 
@@ -72,3 +72,13 @@ def test_the_labelled_addresses_alone_give_the_same_costs_and_limit(spark, data_
     weighted.match_with_learnt_costs(*inputs, f"{tmp_path}/costs", f"{tmp_path}/report")
     stored = read_declared(spark, f"{tmp_path}/costs", EDIT_COSTS)
     assert rows_of(weighted.learn_costs(*inputs).as_table(spark)) == rows_of(stored)
+
+
+def test_only_streets_that_could_win_or_contest_leave_their_task(spark, costs, monkeypatch):
+    weighed = calls_of(monkeypatch, learnt, "cheapest_per_tile")
+    streets = {"within": "WWQ ROAB", "rival": "WWW ROAB", "far": "ELM LANE"}
+    places = frame(spark, schemas.GAZETTEER, [place(n, "1", name) for n, name in streets.items()])
+    asked = distinct_addresses(frame(spark, schemas.RAW_ADDRESSES, [record(1, "1 Qqq Road")]))
+    answers = LearntGeocoder(places, costs)(asked)
+    assert rows_of(answers, "outcome", "place_id") == [("ambiguous", "within")]
+    assert rows_of(weighed[0][-1], "place_id", "cost") == [("rival", 9), ("within", 8)]
