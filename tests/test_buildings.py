@@ -113,3 +113,11 @@ def test_runs_are_shuffled_only_for_crowded_houses(spark, misspelt, monkeypatch,
     expected = 3 * [(key_of(1, "MILLBROOK ROAD"), 3)] + 2 * [(key_of(2, "MILLBROOK ROAD"), 2)]
     assert rows_of(groups, "leader_key", "group_size") == sorted(expected)
     assert any("sign" in moved for rows, _ in staged for moved in shuffled_columns(rows)) == crowded
+
+
+def test_chains_of_typos_are_followed_without_their_keys(misspelt, monkeypatch):
+    followed = calls_of(monkeypatch, addresses, "connected_components")
+    clusters = addresses.cluster_address_variants(misspelt)
+    expected = 3 * [(key_of(1, "MILLBROOK ROAD"), 3)] + 2 * [(key_of(2, "MILLBROOK ROAD"), 2)]
+    assert rows_of(clusters, "leader_key", "cluster_size") == sorted(expected)
+    assert followed[0][0].dtypes == [("a", "bigint"), ("b", "bigint")]
