@@ -23,3 +23,13 @@ def test_scoring_shuffles_neither_keys_per_token_nor_rows_per_label(spark):
         ("twice", "y", pytest.approx(3 / 4)),
         ("unseen", "y", 1 / 2),
     ]
+
+
+def test_more_texts_are_scored_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(bayes, "ROWS_PER_TASK", 3)
+    scored = calls_of(monkeypatch, countries, "predict_labels")
+    raw = frame(spark, schemas.RAW_ADDRESSES, [record(n, f"{n} Mill Rd") for n in range(30)])
+    gazetteer = frame(spark, schemas.GAZETTEER, [place("a", "1", "MILL ROAD")])
+    found = countries.infer_missing_country(raw, gazetteer)
+    assert rows_of(found) == [(n, "AVERLAND", "AVERLAND", 1) for n in range(30)]
+    assert scored[0][-1].rdd.getNumPartitions() == 10
