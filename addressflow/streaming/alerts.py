@@ -1,5 +1,9 @@
 """Alerts for stops that lie far from the geocode of the record they serve."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,6 +18,8 @@ from addressflow.session import materialize
 from addressflow.sources.tables import Table
 from addressflow.streaming.state import first_arrivals, thin_copies, watermarked, with_state_on_disk
 
+_VISIT = ("visit_id", "lat", "lon", "visited_at")
+
 
 def alerts_table(spark: SparkSession, path: str) -> Table:
     """The table that ``alert_far_stops`` keeps."""
@@ -26,16 +32,17 @@ def meet_visits(
     visits: DataFrame,
     within_days: int = 3,
     max_delay: str | None = None,
-    lanes: int = 4,
+    lanes: int | None = None,
 ) -> DataFrame:
     """The stream of usable visits made up to ``within_days`` after their valid record was entered.
 
     Either side may arrive first. By default rows wait for ever. With a ``max_delay`` such as
     "30 days" the state stays bounded, and rows that are later than that may be dropped.
 
-    Each visit is stored once, in one of ``lanes`` by its id, and each record in all of them. So
-    the visits of a record that is served again and again meet it in that many tasks. The number
-    must stay the same for as long as a checkpoint is in use.
+    Each record is stored once, and its visits that arrive together are stored as one row per hour,
+    so a record that is served again and again makes few rows for its task. With ``lanes``, visits
+    are instead dealt by their id to that many tasks, and every record is stored in all of them.
+    The choice must stay the same for as long as a checkpoint is in use.
     """
     orders = (
         prepare_addresses(records.where("seen_at IS NOT NULL"))
@@ -43,19 +50,25 @@ def meet_visits(
         .selectExpr("source_id AS record_id", "address_key", "seen_at")
     )
     orders = first_arrivals(orders, "record_id", "seen_at", max_delay)
-    orders = orders.withColumn("record_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     stops = thin_copies(with_state_on_disk(visits).where(usable_position()).drop("trip_id"))
+    meets = "source_id = record_id"
+    if lanes:
+        orders = orders.withColumn("record_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+        stops = stops.withColumn("visits", F.array(F.struct(*_VISIT)))
+        meets += f" AND pmod(hash(visit_id), {lanes}) = record_lane"
+    else:
+        stops = _bundled(stops)
     stops = watermarked(stops, "visited_at", max_delay)
-    meets = f"""
-        source_id = record_id AND pmod(hash(visit_id), {lanes}) = record_lane
-        AND visited_at BETWEEN seen_at AND seen_at + INTERVAL {24 * within_days} HOURS"""
     if max_delay is not None:
         # This range lets Spark expire state. A spare day on each side covers any clock change.
         meets += f"""
             AND visited_at_mark >= seen_at_mark - INTERVAL 1 DAY
             AND visited_at_mark <= seen_at_mark + INTERVAL {within_days + 1} DAYS"""
-    return stops.join(orders, F.expr(meets)).selectExpr(
-        "visit_id", "source_id", "address_key", "struct(lat, lon) AS device"
+    return (
+        stops.join(orders, F.expr(meets))
+        .selectExpr("source_id", "address_key", "seen_at", "inline(visits)")
+        .where(f"visited_at BETWEEN seen_at AND seen_at + INTERVAL {24 * within_days} HOURS")
+        .selectExpr("visit_id", "source_id", "address_key", "struct(lat, lon) AS device")
     )
 
 
@@ -73,3 +86,23 @@ def alert_far_stops(
         alerts.insert_absent(measured.where(F.col("distance_m") > max_distance_m), "visit_id")
 
     return met.writeStream.foreachBatch(alert)
+
+
+def _bundled(stops: DataFrame) -> DataFrame:
+    """Per Arrow batch, a record's ``visits`` of each hour, and the latest as ``visited_at``."""
+    stops = stops.select("source_id", *_VISIT).dropna(subset=["source_id", "visited_at"])
+    lists = (F.array(name).alias(f"{name}_list") for name in _VISIT)
+    layout = stops.select("source_id", F.col("visited_at").alias("visited_at_max"), *lists).schema
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hour = pc.floor_temporal(batch["visited_at"], unit="hour")
+            rows = pa.table(batch).append_column("hour", hour)
+            groups = rows.group_by(["source_id", "hour"], use_threads=False)
+            found = groups.aggregate([("visited_at", "max"), *((name, "list") for name in _VISIT)])
+            yield from found.select(layout.names).to_batches()
+
+    visits = F.arrays_zip(*(F.col(f"{name}_list").alias(name) for name in _VISIT))
+    return stops.mapInArrow(bundle, layout.toNullable()).select(
+        "source_id", F.col("visited_at_max").alias("visited_at"), visits.alias("visits")
+    )

@@ -146,3 +146,16 @@ def test_a_hot_record_meets_its_visits_in_several_tasks_with_state_on_disk(spark
     states = started.lastProgress.stateOperators
     assert sorted(state.numRowsTotal for state in states) == [1, 400 + 16]
     assert all(any("rocksdb" in name for name in state.customMetrics) for state in states)
+
+
+def test_a_record_is_stored_once_and_its_visits_of_an_hour_as_one_row(spark, tmp_path, records):
+    visits = Feed(spark, tmp_path / "visits", schemas.STOP_VISITS)
+    records.send(record(1, "1 Mill Rd", hours(0.5)), record(2, "2 Mill Rd"))
+    visits.send(*((n, 1, 1, 50.1, -27.0, hours(0.75 if n % 2 else 0.25)) for n in range(400)))
+    met, seen = alerts.meet_visits(records.stream, visits.stream), []
+    job = met.writeStream.foreachBatch(lambda batch, _: seen.extend(rows_of(batch, "visit_id")))
+    started = job.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    started.awaitTermination()
+
+    assert seen == [(n,) for n in range(1, 400, 2)]
+    assert sorted(state.numRowsTotal for state in started.lastProgress.stateOperators) == [2, 2 + 1]
