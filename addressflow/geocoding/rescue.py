@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.cleaning.dedup import IS_VALID, distinct_records
+from addressflow.cleaning.dedup import IS_VALID, records_by_spelling
 from addressflow.cleaning.lines import IS_ONE_LINE, extract_units, split_one_line_addresses
 from addressflow.cleaning.repairs import postal_areas, with_area_fixes, with_swap_fix
 from addressflow.cleaning.rules import with_rule_fix
@@ -16,7 +16,7 @@ from addressflow.cleaning.steps import (
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.results import ACCEPTED_PLACE, IS_ACCEPTED, with_answers
 from addressflow.operators.skew import spread_join
-from addressflow.schemas import ADDRESS_FIELDS, TEXT_FIELDS
+from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize, stage
 
 
@@ -27,27 +27,32 @@ def geocode_with_repairs(raw: DataFrame, gazetteer: DataFrame, rules: DataFrame)
     place if it is now accepted. Each distinct spelling is repaired once.
     """
     geocoder = GazetteerGeocoder(gazetteer)
-    records, spellings = _by_spelling(raw)
-    tried = with_answers(spellings, geocoder)
+    spellings, prepared = _by_spelling(raw)
+    tried = with_answers(prepared, geocoder)
     failed = tried.where(f"NOT {IS_VALID} OR state = 'no_match'").selectExpr(
-        "source_id", "typed", "address_line", *ADDRESS_FIELDS, "state AS old_state"
+        "source_id", "spelling_no", "address_line", *ADDRESS_FIELDS, "state AS old_state"
     )
-    retried = with_answers(repair_records(failed, gazetteer, rules), geocoder).selectExpr(
-        "typed", "old_state", "state", "repairs", *ACCEPTED_PLACE
+    retried = with_answers(repair_records(failed, gazetteer, rules), geocoder)
+    return retried.join(spellings, "spelling_no").selectExpr(
+        "explode(source_ids) AS source_id", "old_state", "state", "repairs", *ACCEPTED_PLACE
     )
-    return spread_join(records, retried, ["typed"]).drop("typed")
 
 
 def repair_unaccepted(
     raw: DataFrame, results: DataFrame, gazetteer: DataFrame, rules: DataFrame
 ) -> DataFrame:
-    """Each record as ``typed`` and as prepared, repaired unless ``results`` accept its key."""
-    records, spellings = _by_spelling(raw)
+    """Each text as ``typed`` and as prepared, repaired unless ``results`` accept its key.
+
+    A row stands for the records that its ``source_ids`` list.
+    """
+    spellings, prepared = _by_spelling(raw)
     accepted = results.where(IS_ACCEPTED).selectExpr("address_key", "true AS accepted")
-    marked = materialize(spread_join(materialize(spellings), accepted, ["address_key"], "left"))
-    columns = ["typed", *ADDRESS_FIELDS, "reject_reason", "address_key"]
-    repaired = repair_records(marked.where("accepted IS NULL"), gazetteer, rules)[columns]
-    return spread_join(records, repaired.union(marked.where("accepted")[columns]), ["typed"])
+    marked = materialize(spread_join(materialize(prepared), accepted, ["address_key"], "left"))
+    unaccepted = marked.where("accepted IS NULL").drop("address_key", "reject_reason", "accepted")
+    columns = ["spelling_no", *ADDRESS_FIELDS]
+    repaired = repair_records(unaccepted, gazetteer, rules)[columns]
+    fields = repaired.union(marked.where("accepted")[columns])
+    return key_addresses(validate_addresses(spellings.join(fields, "spelling_no")))
 
 
 def repair_records(prepared: DataFrame, gazetteer: DataFrame, rules: DataFrame) -> DataFrame:
@@ -66,11 +71,14 @@ def repair_records(prepared: DataFrame, gazetteer: DataFrame, rules: DataFrame)
 
 
 def _by_spelling(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each record with its ``typed`` text, and each such text prepared under one record's id."""
-    records = distinct_records(raw).select("source_id", F.struct(*TEXT_FIELDS).alias("typed"))
-    records = materialize(records)
-    spellings = records.groupBy("typed").agg(F.expr("min(source_id) AS source_id"))
-    return records, prepare_addresses(spellings.select("*", "typed.*"))
+    """Each ``typed`` text with its ``source_ids``, and each prepared under one record's id.
+
+    The two share a ``spelling_no``, so that the repairs carry neither the raw text nor the ids.
+    """
+    number = F.monotonically_increasing_id()
+    spellings = materialize(records_by_spelling(raw).withColumn("spelling_no", number))
+    prepared = prepare_addresses(spellings.select("spelling_no", "source_id", "typed.*"))
+    return spellings.drop("source_id"), prepared
 
 
 def _without_units(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from addressflow import schemas
 from addressflow.cleaning.dedup import IS_VALID, Triage, triage
 from addressflow.cleaning.steps import DEFAULT_RULES, CleaningRules
+from addressflow.functions.address import address_key
 from addressflow.geocoding.adapters import Provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
@@ -170,9 +171,11 @@ def load_with_repairs(
     """
     geocoder = GazetteerGeocoder(gazetteer) if geocoders is None else tiered(geocoders)
     earlier = tables.results.read().where(F.col("run_id") != run_id)
-    records = materialize(repair_unaccepted(raw, earlier, gazetteer, rules))
+    spellings = materialize(repair_unaccepted(raw, earlier, gazetteer, rules))
+    records = spellings.withColumn("source_id", F.explode("source_ids"))
+    addresses = spellings.where(IS_VALID).select(*schemas.ADDRESS_FIELDS).distinct()
     source = Triage(
-        records.where(IS_VALID).select("address_key", *schemas.ADDRESS_FIELDS).distinct(),
+        addresses.select(address_key().alias("address_key"), "*"),
         records.where(f"NOT {IS_VALID}").select("source_id", "typed.*", "reject_reason"),
     )
     _settle(source, geocoder, tables, run_id)
