@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from addressflow.cleaning.steps import clean_addresses
 from addressflow.operators.skew import spread_join
+from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize
 
 _AREA = ["country", "postcode"]
@@ -89,26 +90,29 @@ def with_area_fixes(standardized: DataFrame, gazetteer: DataFrame, areas: DataFr
     """Add a ``postcode_fix`` where only one is possible, or else a ``city_fix`` by the postcode.
 
     A postcode that the street does have is right, and the gazetteer merely lacks the house. A
-    repaired postcode is one of the record's city, so no record needs both fixes.
+    repaired postcode is one of the record's city, so no record needs both fixes. The fixes are
+    found for the distinct addresses off any known street, so the records are joined only once.
     """
-    stretch = [*_AREA, "city", "street"]
+    stretch, address = [*_AREA, "city", "street"], f"struct({', '.join(ADDRESS_FIELDS)}) AS _fields"
+    streets = gazetteer.select(*stretch).distinct()
+    off_street = spread_join(standardized.select(*ADDRESS_FIELDS), streets, stretch, "left_anti")
     certain = _per_site(_postcode_options(gazetteer)).where("n_options = 1")
     lookups = (
-        (gazetteer.selectExpr(*stretch, "true AS on_street").distinct(), stretch),
         (certain.select("site", "listed"), ["site"]),
         (areas.selectExpr(*_AREA, "city", "true AS in_area"), [*_AREA, "city"]),
         (_expected_cities(areas.dropna()), _AREA),
     )
-    found = records = standardized.withColumn("site", F.expr(_SITE))
+    found = doubtful = materialize(off_street.distinct()).withColumn("site", F.expr(_SITE))
     for lookup, keys in lookups:
-        found = spread_join(found, lookup, keys, "left", gauge=records)
-    wrong_postcode = "on_street IS NULL AND listed IS NOT NULL"
-    wrong_city = f"NOT ({wrong_postcode}) AND in_area IS NULL AND expected_city IS NOT NULL"
-    return found.selectExpr(
-        *standardized.columns,
-        f"if({wrong_postcode}, struct(listed AS postcode), NULL) AS postcode_fix",
+        found = spread_join(found, lookup, keys, "left", gauge=doubtful)
+    wrong_city = "listed IS NULL AND in_area IS NULL AND expected_city IS NOT NULL"
+    fixes = found.where(f"listed IS NOT NULL OR {wrong_city}").selectExpr(
+        address,
+        "if(listed IS NOT NULL, struct(listed AS postcode), NULL) AS postcode_fix",
         f"if({wrong_city}, struct(expected_city AS city), NULL) AS city_fix",
     )
+    records = standardized.selectExpr("*", address)
+    return spread_join(records, fixes, ["_fields"], "left").drop("_fields")
 
 
 def _postcode_options(gazetteer: DataFrame) -> DataFrame:

@@ -28,3 +28,25 @@ def test_records_come_back_with_their_spelling_and_a_hub_in_parts(spark, raw, ga
     parts = [row.source_ids for row in spellings if row.address_key == key_of(1)]
     assert 1 < len(parts) < 30
     assert sorted(sum(parts, []), key=str) == sorted([None, *range(30)], key=str)
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_records_are_shuffled_once_for_all_area_fixes(spark, gazetteer):
+    fields = {
+        "right": ("1", "MILL ROAD", "00950", "TINKOND"),
+        "no postcode": ("1", "MILL ROAD", None, "TINKOND"),
+        "no number": (None, "MILL ROAD", "999", "TINKOND"),
+        "other city": ("1", "MILL ROAD", "00950", "TINKOMD"),
+        "other street": ("1", "ELM WAY", "00950", "TINKOND"),
+    }
+    rows = [(name, *values, "AVERLAND") for name, values in fields.items()]
+    records = frame(spark, schemas.UNIQUE_ADDRESSES, rows)
+    fixed = with_area_fixes(records, gazetteer, postal_areas(gazetteer))
+    assert sum("address_key" in moved for moved in shuffled_columns(fixed)) == 1
+    assert rows_of(fixed, "address_key", "postcode_fix.postcode", "city_fix.city") == [
+        ("no number", "00950", None),
+        ("no postcode", "00950", None),
+        ("other city", None, "TINKOND"),
+        ("other street", None, None),
+        ("right", None, None),
+    ]
