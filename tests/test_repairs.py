@@ -50,3 +50,13 @@ def test_records_are_shuffled_once_for_all_area_fixes(spark, gazetteer):
         ("other street", None, None),
         ("right", None, None),
     ]
+
+
+def test_repaired_addresses_get_their_keys_once_unique(spark, raw, gazetteer, tables, monkeypatch):
+    checked = calls_of(monkeypatch, load, "new_addresses")
+    rules = frame(spark, schemas.ADDRESS_RULES, [])
+    records = load.load_with_repairs(raw, rules, gazetteer, tables, "repair")
+    expected = [(n, key_of(1), None) for n in (None, *range(30))] + [(99, None, "missing_street")]
+    assert rows_of(records) == expected
+    assert rows_of(tables.rejected.read(), "source_id", "address_line") == [(99, "n/a")]
+    assert shuffled_columns(checked[0][0]) == [set(schemas.ADDRESS_FIELDS)]
