@@ -37,3 +37,14 @@ def test_a_batch_shuffles_only_the_places_it_asks_for(spark, tables, tmp_path, m
     drain(addresses.load_continuously(records.stream, geocoder, tables), f"{tmp_path}/progress")
     assert rows_of(tables.final.read(), "place_id") == [("CHURCH",), ("MILL",)]
     assert [rows_of(call[0], "place.place_id") for call in grouped] == [[("MILL",)], [("CHURCH",)]]
+
+
+def test_batches_of_corrections_share_one_index(spark, geocoder, tmp_path, monkeypatch):
+    indexed = calls_of(monkeypatch, gazetteer, "EditDistanceIndex")
+    edits = Feed(spark, tmp_path / "edits", schemas.ADDRESS_EDITS)
+    for n in (1, 2):
+        edits.send((n, n, "upsert", *record(n, f"{n} Mil Rd")[1:5], JANUARY))
+    positions = addresses.corrections_table(spark, f"{tmp_path}/positions")
+    drain(addresses.geocode_corrections(edits.stream, geocoder, positions), f"{tmp_path}/progress")
+    assert rows_of(positions.read(), "source_id", "place_id") == [(1, "p1"), (2, "p2")]
+    assert len(indexed) == 1
