@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from addressflow.operators import graph, incremental, ordered, similarity, skew
-from tests.helpers import frame, rows_of
+from tests.helpers import calls_of, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -192,3 +192,16 @@ def test_the_best_pairs_are_exact_and_grow_in_step_with_a_crowded_block(spark):
         return len(found)
 
     assert search(600) <= 2.2 * search(300)
+
+
+def test_sets_that_share_only_their_rare_tokens_are_not_fetched(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "RANKED_TOKENS", 1_000)
+    fetched = calls_of(monkeypatch, similarity, "_full_rows")
+    random = Random(4)
+    sets = [[*range(100 + n // 10 * 10, 110 + n // 10 * 10)] for n in range(60)]
+    sets = [rare + random.sample(range(70), 30) for rare in sets]
+    listed = [(n, 0, tokens) for n, tokens in enumerate([*sets, sets[0][:32]])]
+    rows = frame(spark, "id INT, block INT, tokens ARRAY<BIGINT>", listed)
+    pairs = similarity.jaccard_self_join(rows, ["block"], "tokens", 0.8)
+    assert rows_of(pairs, "id_a", "id_b", "similarity") == [(0, 60, 0.8)]
+    assert fetched[0][0].select("_left", "_right").distinct().count() < 10
