@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.functions.address import address_key, formatted_address
+from addressflow.functions.address import address_key, formatted_address, keyed
 from addressflow.geocoding.results import classify_results
 from addressflow.operators.incremental import is_small, narrow_to_batch, narrowed
 from addressflow.operators.similarity import EditDistanceIndex
@@ -22,6 +22,10 @@ _AREA = ("country", "city", "scope")
 _HOUSE = (*BLOCK, "known_street")
 # What an address has in common with any place that matches it, exactly or not.
 _SHARED = ("country", "city", "coalesce(house_no, '')")
+# Stands in for the key, which is larger and likewise takes an empty field for a missing one.
+_ADDRESS = """struct(
+    nullif(house_no, '') AS house_no, street, nullif(postcode, '') AS postcode, city, country
+) AS address"""
 
 
 class GazetteerGeocoder:
@@ -42,7 +46,7 @@ class GazetteerGeocoder:
 
     def __call__(self, addresses: DataFrame) -> DataFrame:
         """One judged answer per address. Even a poor exact match wins over a fuzzy one."""
-        addresses = addresses.select("address_key", *ADDRESS_FIELDS)
+        addresses = addresses.selectExpr(_ADDRESS)
         return self._answers(addresses if is_small(self._gazetteer) else materialize(addresses))
 
     def for_batch(self, addresses: DataFrame) -> tuple[Self, DataFrame]:
@@ -65,7 +69,7 @@ class GazetteerGeocoder:
         and a street within ``max_distance`` edits.
         """
         misses = materialize(self.unlisted(addresses))
-        near = self._similar_streets(misses)
+        near = self._similar_streets(misses, "address_key").drop("street")
         hits = materialize(spread_join(self.scoped_places(), near, _HOUSE).drop(*_HOUSE))
         found = hits.select("address_key").distinct()
         return _candidate_rows(hits, misses.join(found, "address_key", "left_anti"))
@@ -91,19 +95,21 @@ class GazetteerGeocoder:
         return addresses.join(listed, "address_key", "left_anti")
 
     def _answers(self, addresses: DataFrame) -> DataFrame:
-        listed = self._asked_for(self._places, addresses, ["address_key"])
-        looked_up = materialize(addresses.join(listed, "address_key", "left"))
-        similar = self._similar_streets(looked_up.where("place IS NULL"))
+        listed = self._asked_for(self._places.selectExpr(_ADDRESS, "place"), addresses, ["address"])
+        looked_up = materialize(addresses.distinct().join(listed, "address", "left"))
+        exact = looked_up.where("place IS NOT NULL").selectExpr(
+            "address.*", "struct(0 AS distance, place) AS first", "last_id"
+        )
+        misses = looked_up.where("place IS NULL").select("address.*")
+        similar = self._similar_streets(misses).withColumn("postcode", F.expr("nullif(scope, '')"))
         near = spread_join(similar, self._asked_for(self.scoped_places(), similar, _HOUSE), _HOUSE)
-        options = looked_up.selectExpr(
-            "address_key", "place", "last_id", "if(place IS NULL, NULL, 0) AS distance"
-        ).unionByName(near.select("address_key", "place", "last_id", "distance"))
-        best = options.groupBy("address_key").agg(
+        options = misses.unionByName(near, allowMissingColumns=True)
+        closest = options.groupBy(*ADDRESS_FIELDS).agg(
             F.expr("min(struct(distance, place)) FILTER (WHERE place IS NOT NULL) AS first"),
             F.expr("max(struct(-distance, last_id)).last_id AS last_id"),
         )
         # The first and the last of the closest places are enough to tell one from several.
-        answers = best.selectExpr(
+        answers = keyed(exact.unionByName(closest)).selectExpr(
             "address_key",
             "if(first IS NULL, 'no_match', 'ok') AS status",
             "size(array_distinct(array(first.place.place_id, last_id))) AS n_best",
@@ -122,10 +128,10 @@ class GazetteerGeocoder:
         names = materialize(self.scoped_places().select(*_AREA, "known_street").distinct())
         return EditDistanceIndex(names, _AREA, "known_street", self._max_distance)
 
-    def _similar_streets(self, addresses: DataFrame) -> DataFrame:
+    def _similar_streets(self, addresses: DataFrame, *kept: str) -> DataFrame:
         """Each address with the near streets of its area, whether or not they have its number."""
-        probes = with_scope(addresses).select("address_key", *BLOCK, "street")
-        return materialize(self._street_names.search(probes, "street").drop("street"))
+        probes = with_scope(addresses).select(*kept, *BLOCK, "street")
+        return materialize(self._street_names.search(probes, "street"))
 
 
 def with_scope(addresses: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.dedup import prepared_records
+from addressflow.functions.address import address_key, keyed
 from addressflow.functions.geo import valid_position
-from addressflow.operators.incremental import absent_from
+from addressflow.operators.incremental import absent_from, is_small, narrowed
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize
@@ -44,8 +45,17 @@ def known_addresses(addresses: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def new_addresses(addresses: DataFrame, results: DataFrame) -> DataFrame:
-    """The addresses still to geocode. A stored failure counts as known, so it is paid for once."""
-    return absent_from(addresses, results, "address_key")
+    """The addresses still to geocode. A stored failure counts as known, so it is paid for once.
+
+    Addresses given without an ``address_key`` are shuffled without one, and get it afterwards.
+    """
+    if "address_key" in addresses.columns:
+        return absent_from(addresses, results, "address_key")
+    stored = results.select("address_key")
+    if not is_small(stored):
+        addresses = materialize(addresses)
+        stored = narrowed(stored, keyed(addresses), ["address_key"])
+    return keyed(addresses.join(stored, address_key() == F.col("address_key"), "left_anti"))
 
 
 def dedup_places(results: DataFrame) -> DataFrame:

@@ -220,5 +220,5 @@ def lookup_report(tables: LoadTables, stored_before: DataFrame, staging: Table)
 
 def _settle(source: Triage, geocoder: Geocoder, tables: LoadTables, run_id: str) -> None:
     tables.rejected.insert_absent(source.rejected, "source_id")
-    unknown = new_addresses(source.addresses, tables.results.read())
+    unknown = new_addresses(source.addresses.drop("address_key"), tables.results.read())
     record_results(geocoder(unknown), tables.results, run_id)

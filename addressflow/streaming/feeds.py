@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from addressflow.operators.incremental import is_small
 from addressflow.session import parallelism, scratch_folder
 
 
@@ -15,11 +16,21 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
 
 
 def replay(rows: DataFrame, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of ``n_batches``, its rows arriving in no particular order."""
+    """A stored table as a stream of ``n_batches``, its rows arriving in no particular order.
+
+    A small table is dealt out over the files. A large one is read by many tasks as it is, so each
+    cuts its own rows into files and nothing is shuffled.
+    """
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
     n_files = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    files_per_batch = math.ceil(n_files / n_batches)
-    rows.repartition(files_per_batch * n_batches).write.parquet(folder)
+    if is_small(rows):
+        files_per_batch = math.ceil(n_files / n_batches)
+        rows.repartition(files_per_batch * n_batches).write.parquet(folder)
+    else:
+        rows_per_file = math.ceil(rows.count() / (n_files * n_batches))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        written = spark.read.schema(rows.schema).parquet(folder).inputFiles()
+        files_per_batch = math.ceil(len(written) / n_batches)
     # Spark never merges the partitions of streaming state, so a small table gets only a few.
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", min(n_files, parallelism(spark)))

@@ -4,11 +4,12 @@ import pytest
 
 from addressflow import schemas
 from addressflow.geocoding import gazetteer
+from addressflow.plans import load
 from addressflow.plans.backfill import backfill_monthly
 from addressflow.streaming import addresses
-from addressflow.streaming.feeds import drain
-from tests.helpers import Feed, calls_of, frame, rows_of
-from tests.town import FEBRUARY, JANUARY, place, record
+from addressflow.streaming.feeds import drain, replay
+from tests.helpers import Feed, calls_of, frame, rows_of, shuffled_columns
+from tests.town import FEBRUARY, JANUARY, key_of, place, record
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -48,3 +49,40 @@ def test_batches_of_corrections_share_one_index(spark, geocoder, tmp_path, monke
     drain(addresses.geocode_corrections(edits.stream, geocoder, positions), f"{tmp_path}/progress")
     assert rows_of(positions.read(), "source_id", "place_id") == [(1, "p1"), (2, "p2")]
     assert len(indexed) == 1
+
+
+def test_a_load_makes_keys_only_after_its_lookups(spark, geocoder, tables, monkeypatch):
+    checked = calls_of(monkeypatch, load, "new_addresses")
+    recorded = calls_of(monkeypatch, load, "record_results")
+    kept = calls_of(monkeypatch, gazetteer, "materialize")
+    rows = [record(1, "1 Mill Rd"), record(2, "2 Mil Rd"), record(3, "3 Mill Rd")]
+    for run_id, batch in (("first", rows[:1]), ("second", rows)):
+        load.settle_addresses(frame(spark, schemas.RAW_ADDRESSES, batch), geocoder, tables, run_id)
+    assert rows_of(tables.results.read(), "place_id", "address_key", "run_id") == [
+        ("p1", key_of(1), "first"),
+        ("p2", key_of(2, "MIL ROAD"), "second"),
+        ("p3", key_of(3), "second"),
+    ]
+    moved = shuffled_columns(checked[1][-1]) + shuffled_columns(recorded[1][0])
+    assert moved and not any("address_key" in columns for columns in moved)
+    assert not any("address_key" in call[0].columns for call in kept)
+
+
+def test_empty_fields_match_missing_ones_and_a_repeated_address_is_answered_once(spark):
+    places = frame(spark, schemas.GAZETTEER, [place("a", "", "MILL ROAD")]).replace("00950", "")
+    address = key_of("", postcode=""), None, "MILL ROAD", None, "TINKOND", "AVERLAND"
+    asked = frame(spark, schemas.UNIQUE_ADDRESSES, 2 * [address])
+    answers = gazetteer.GazetteerGeocoder(places)(asked)
+    assert rows_of(answers, "address_key", "place_id", "distance") == [(address[0], "a", 0)]
+
+
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_a_large_table_is_replayed_without_a_shuffle(spark, tmp_path, monkeypatch, n_rows):
+    spark.range(n_rows).write.parquet(f"{tmp_path}/table")
+    table, batches = spark.read.parquet(f"{tmp_path}/table"), []
+    dealt = calls_of(monkeypatch, type(table), "repartition")
+    job = replay(table).writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
+    drain(job, f"{tmp_path}/progress")
+    assert sorted(sum(batches, [])) == [(n,) for n in range(n_rows)]
+    assert len(batches) == (3 if n_rows else 1)
+    assert not dealt
