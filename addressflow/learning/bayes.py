@@ -37,7 +37,7 @@ def fit_weights(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 
 def predict_labels(rows: DataFrame, keys: Sequence[str], weights: DataFrame) -> DataFrame:
-    """The likeliest ``label`` and its ``confidence`` for rows of unique ``keys`` and ``tokens``.
+    """The likeliest ``label`` and its ``confidence`` for each row of ``keys`` and ``tokens``.
 
     A token travels with just its row's number, and fetches its weights for all labels as one list.
     The lists are unpacked only in the task that adds them up.
@@ -46,7 +46,7 @@ def predict_labels(rows: DataFrame, keys: Sequence[str], weights: DataFrame) ->
     tasks = tasks_for(rows, ROWS_PER_TASK)
     model = weights.groupBy("token").agg(F.expr("collect_list(struct(label, weight)) AS weights"))
     # In an inner join Spark might broadcast the tokens, whose number it underestimates.
-    fetched = spread_join(_one_token_per_row(rows, ["_row"]), model, ["token"], "left")
+    fetched = spread_join(_one_token_per_row(rows, ["_row"]), model, ["token"], "left", tasks=tasks)
     evidence = fetched.repartition(tasks, "_row").selectExpr("_row", "inline_outer(weights)")
     scores = evidence.groupBy("_row", "label").agg(F.expr("sum(weight) AS score"))
     known = "collect_list(if(label IS NULL, NULL, struct(score, label)))"

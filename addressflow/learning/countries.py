@@ -3,34 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addressflow.cleaning.dedup import distinct_records
+from addressflow.cleaning.dedup import records_by_spelling
 from addressflow.cleaning.steps import clean_addresses
 from addressflow.learning.bayes import fit_weights, predict_labels
 from addressflow.operators.skew import spread_join
-from addressflow.session import materialize
+from addressflow.session import stage
 
 
 def infer_missing_country(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each record's likeliest country, beside the one it states if the gazetteer knows that.
 
-    The prediction uses the cleaned line, postcode and city, never the record's own country.
+    The prediction uses the cleaned line, postcode and city, never the record's own country. It is made
+    once per spelling, which takes its records' ids along, so the records are never joined back.
     """
     known = gazetteer.where("country IS NOT NULL")
     streets = known.selectExpr("street AS address_line", "postcode", "city", "country").distinct()
     weights = fit_weights(streets.select(_tokens(), F.expr("country AS label")))
 
-    records = materialize(
-        clean_addresses(distinct_records(raw))
-        .where("coalesce(address_line, postcode, city) IS NOT NULL")
-        .selectExpr("source_id", "struct(address_line, postcode, city, country) AS text")
-    )
-    texts = materialize(records.select("text", "text.*").distinct())
-    countries = known.selectExpr("country", "country AS stated_country").distinct()
-    answers = predict_labels(texts.select("text", _tokens()), ["text"], weights).join(
-        spread_join(texts, countries, ["country"], "left"), "text"
-    )
-    return spread_join(records, answers, ["text"]).selectExpr(
-        "source_id", "stated_country", "label AS predicted_country", "confidence"
+    spellings = clean_addresses(records_by_spelling(raw).select("source_ids", "typed.*"))
+    texts = spellings.where("coalesce(address_line, postcode, city) IS NOT NULL")
+    answers = predict_labels(texts.select("*", _tokens()), ["source_ids", "country"], weights)
+    countries = stage(known.selectExpr("country", "country AS stated_country").distinct())
+    return spread_join(answers, countries, ["country"], "left", gauge=texts).selectExpr(
+        "explode(source_ids) AS source_id",
+        *("stated_country", "label AS predicted_country", "confidence"),
     )
 
 

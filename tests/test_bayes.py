@@ -33,3 +33,24 @@ def test_more_texts_are_scored_in_more_tasks(spark, monkeypatch):
     found = countries.infer_missing_country(raw, gazetteer)
     assert rows_of(found) == [(n, "AVERLAND", "AVERLAND", 1) for n in range(30)]
     assert scored[0][-1].rdd.getNumPartitions() == 10
+
+
+def test_more_tokens_fetch_their_weights_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(bayes, "ROWS_PER_TASK", 3)
+    weights = bayes.fit_weights(frame(spark, "tokens ARRAY<STRING>, label STRING", [(["a"], "x")]))
+    rows = frame(spark, "id INT, tokens ARRAY<STRING>", [(n, ["a", str(n)]) for n in range(30)])
+    joined = calls_of(monkeypatch, bayes, "spread_join")
+    assert rows_of(bayes.predict_labels(rows, ["id"], weights)) == [(n, "x", 1) for n in range(30)]
+    assert joined[0][-1].rdd.getNumPartitions() == 10
+
+
+def test_records_get_their_country_without_being_joined(spark):
+    ids = (None, *range(30))
+    blank, abroad = (98, "n/a", None, "", "Averland"), (99, "1 Mill Rd", None, None, "Nowhere")
+    rows = [record(n, "1 Mill Rd") for n in ids] + [blank, abroad]
+    gazetteer = frame(spark, schemas.GAZETTEER, [place("a", "1", "MILL ROAD")])
+    raw = frame(spark, schemas.RAW_ADDRESSES, 2 * rows)
+    found = countries.infer_missing_country(raw, gazetteer)
+    assert not any("source_id" in moved for moved in shuffled_columns(found))
+    stated = [(n, "AVERLAND", "AVERLAND", 1) for n in ids]
+    assert rows_of(found) == [*stated, (99, None, "AVERLAND", 1)]
