@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addressflow.cleaning.steps import clean_addresses
+from addressflow.operators.incremental import is_small, narrowed
 from addressflow.operators.skew import spread_join
 from addressflow.schemas import ADDRESS_FIELDS
 from addressflow.session import materialize
@@ -20,7 +21,7 @@ def repair_postcodes(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     An address without a house number is checked against its whole street. With a single option,
     ``new_postcode`` is proposed; with several, the verdict is ``ambiguous``.
     """
-    options = materialize(_postcode_options(gazetteer))
+    options = materialize(_postcode_options(gazetteer).distinct())
     unlisted = materialize(
         addresses.selectExpr("address_key", f"{_SITE} AS site", "postcode").join(
             options, ["site", "postcode"], "left_anti"
@@ -96,13 +97,12 @@ def with_area_fixes(standardized: DataFrame, gazetteer: DataFrame, areas: DataFr
     stretch, address = [*_AREA, "city", "street"], f"struct({', '.join(ADDRESS_FIELDS)}) AS _fields"
     streets = gazetteer.select(*stretch).distinct()
     off_street = spread_join(standardized.select(*ADDRESS_FIELDS), streets, stretch, "left_anti")
-    certain = _per_site(_postcode_options(gazetteer)).where("n_options = 1")
+    found = doubtful = materialize(off_street.distinct()).withColumn("site", F.expr(_SITE))
     lookups = (
-        (certain.select("site", "listed"), ["site"]),
+        (_certain_postcodes(gazetteer, doubtful), ["site"]),
         (areas.selectExpr(*_AREA, "city", "true AS in_area"), [*_AREA, "city"]),
         (_expected_cities(areas.dropna()), _AREA),
     )
-    found = doubtful = materialize(off_street.distinct()).withColumn("site", F.expr(_SITE))
     for lookup, keys in lookups:
         found = spread_join(found, lookup, keys, "left", gauge=doubtful)
     wrong_city = "listed IS NULL AND in_area IS NULL AND expected_city IS NOT NULL"
@@ -111,17 +111,23 @@ def with_area_fixes(standardized: DataFrame, gazetteer: DataFrame, areas: DataFr
         "if(listed IS NOT NULL, struct(listed AS postcode), NULL) AS postcode_fix",
         f"if({wrong_city}, struct(expected_city AS city), NULL) AS city_fix",
     )
-    records = standardized.selectExpr("*", address)
-    return spread_join(records, fixes, ["_fields"], "left").drop("_fields")
+    records = standardized.selectExpr("*", address).drop(*ADDRESS_FIELDS)
+    fixed = spread_join(records, fixes, ["_fields"], "left").select("*", "_fields.*")
+    return fixed.select(*standardized.columns, "postcode_fix", "city_fix")
 
 
 def _postcode_options(gazetteer: DataFrame) -> DataFrame:
     whole_street = "struct(country, city, street, string(NULL) AS house_no)"
-    return (
-        gazetteer.dropna(subset=["country", "city", "street", "postcode"])
-        .selectExpr(f"explode(array({whole_street}, {_SITE})) AS site", "postcode")
-        .distinct()
-    )
+    places = gazetteer.dropna(subset=["country", "city", "street", "postcode"])
+    return places.selectExpr(f"explode(array({whole_street}, {_SITE})) AS site", "postcode")
+
+
+def _certain_postcodes(gazetteer: DataFrame, asking: DataFrame) -> DataFrame:
+    """The sites that have just one ``listed`` postcode: at least those that ``asking`` has."""
+    options = _postcode_options(gazetteer)
+    wanted = options if is_small(gazetteer) else narrowed(options, asking, ["site"])
+    only = F.expr("if(min(postcode) = max(postcode), min(postcode), NULL) AS listed")
+    return wanted.groupBy("site").agg(only).where("listed IS NOT NULL")
 
 
 def _per_site(options: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from addressflow.cleaning.steps import (
     standardize_addresses,
     validate_addresses,
 )
+from addressflow.functions.address import key_digest
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.results import ACCEPTED_PLACE, IS_ACCEPTED, with_answers
 from addressflow.operators.skew import spread_join
@@ -46,9 +47,11 @@ def repair_unaccepted(
     A row stands for the records that its ``source_ids`` list.
     """
     spellings, prepared = _by_spelling(raw)
-    accepted = results.where(IS_ACCEPTED).selectExpr("address_key", "true AS accepted")
-    marked = materialize(spread_join(materialize(prepared), accepted, ["address_key"], "left"))
-    unaccepted = marked.where("accepted IS NULL").drop("address_key", "reject_reason", "accepted")
+    texts = materialize(prepared.drop("address_key", "reject_reason"))
+    asking = key_addresses(validate_addresses(texts)).select(*texts.columns, key_digest())
+    accepted = results.where(IS_ACCEPTED).select(key_digest(), F.expr("true AS accepted"))
+    marked = materialize(spread_join(asking, accepted, ["digest"], "left").drop("digest"))
+    unaccepted = marked.where("accepted IS NULL").drop("accepted")
     columns = ["spelling_no", *ADDRESS_FIELDS]
     repaired = repair_records(unaccepted, gazetteer, rules)[columns]
     fields = repaired.union(marked.where("accepted")[columns])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from addressflow import schemas
 from addressflow.cleaning.dedup import IS_VALID, Triage, triage
-from addressflow.cleaning.steps import DEFAULT_RULES, CleaningRules
-from addressflow.functions.address import address_key
+from addressflow.cleaning.steps import DEFAULT_RULES, CleaningRules, key_addresses
+from addressflow.functions.address import keyed
 from addressflow.geocoding.adapters import Provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.layout import OWN_LAYOUT, ResponseLayout
@@ -171,11 +171,12 @@ def load_with_repairs(
     """
     geocoder = GazetteerGeocoder(gazetteer) if geocoders is None else tiered(geocoders)
     earlier = tables.results.read().where(F.col("run_id") != run_id)
-    spellings = materialize(repair_unaccepted(raw, earlier, gazetteer, rules))
-    records = spellings.withColumn("source_id", F.explode("source_ids"))
+    repaired = repair_unaccepted(raw, earlier, gazetteer, rules).drop("spelling_no", "address_key")
+    spellings = materialize(repaired.withColumn("typed", F.expr(f"if({IS_VALID}, NULL, typed)")))
+    records = key_addresses(spellings).withColumn("source_id", F.explode("source_ids"))
     addresses = spellings.where(IS_VALID).select(*schemas.ADDRESS_FIELDS).distinct()
     source = Triage(
-        addresses.select(address_key().alias("address_key"), "*"),
+        keyed(addresses),
         records.where(f"NOT {IS_VALID}").select("source_id", "typed.*", "reject_reason"),
     )
     _settle(source, geocoder, tables, run_id)

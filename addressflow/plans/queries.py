@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from addressflow import schemas
 from addressflow.cleaning.dedup import distinct_addresses
+from addressflow.functions.address import key_digest
 from addressflow.geocoding.adapters import recorded_provider
 from addressflow.geocoding.gazetteer import GazetteerGeocoder
 from addressflow.geocoding.learnt import LearntGeocoder
@@ -108,14 +109,14 @@ def geocode_load_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "gazetteer"),
         tables,
         "repair",
-    )
-    results = tables.results.read().selectExpr(
-        "address_key", "outcome", "run_id AS result_run_id", ACCEPTED_PLACE[0]
+    ).select("source_id", "reject_reason", key_digest())
+    results = tables.results.read().select(
+        key_digest(), "outcome", F.expr("run_id AS result_run_id"), F.expr(ACCEPTED_PLACE[0])
     )
     stored = spread_join(results, tables.final.read(), ["place_id"], "left")
-    return spread_join(records, stored, ["address_key"], "left").selectExpr(
+    return spread_join(records, stored, ["digest"], "left").selectExpr(
         "source_id",
-        "address_key",
+        "lower(hex(digest)) AS address_key",
         "coalesce(reject_reason, outcome) AS state",
         *("result_run_id", "place_id", "formatted", "lat", "lon", "run_id AS final_run_id"),
     )

@@ -3,7 +3,10 @@
 import pytest
 
 from addressflow import schemas
+from addressflow.cleaning import repairs
 from addressflow.cleaning.repairs import postal_areas, with_area_fixes
+from addressflow.functions.address import key_digest
+from addressflow.geocoding import rescue
 from addressflow.geocoding.rescue import repair_unaccepted
 from addressflow.plans import load
 from tests.helpers import calls_of, frame, rows_of, shuffled_columns
@@ -60,3 +63,36 @@ def test_repaired_addresses_get_their_keys_once_unique(spark, raw, gazetteer, ta
     assert rows_of(records) == expected
     assert rows_of(tables.rejected.read(), "source_id", "address_line") == [(99, "n/a")]
     assert shuffled_columns(checked[0][0]) == [set(schemas.ADDRESS_FIELDS)]
+
+
+def test_repairs_keep_no_keys_and_raw_text_only_if_rejected(
+    spark, raw, gazetteer, tables, monkeypatch
+):
+    during = calls_of(monkeypatch, rescue, "materialize")
+    after = calls_of(monkeypatch, load, "materialize")
+    rules = frame(spark, schemas.ADDRESS_RULES, [])
+    load.load_with_repairs(raw, rules, gazetteer, tables, "repair")
+    assert rows_of(tables.results.read(), "address_key", "place_id") == [(key_of(1), "a")]
+    assert not any("address_key" in call[0].columns for call in during + after)
+    assert rows_of(after[0][-1].where("typed IS NOT NULL"), "typed.address_line") == [("n/a",)]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_postcodes_are_gathered_only_for_doubtful_addresses(spark, monkeypatch):
+    places = [place(f"p{n}", str(n), "MILL ROAD") for n in range(20)]
+    places.append(("twin", "2", "MILL ROAD", "00951", "TINKOND", "AVERLAND"))
+    gazetteer = frame(spark, schemas.GAZETTEER, places)
+    rows = [(number, number, "MILL ROAD", None, "TINKOND", "AVERLAND") for number in "12"]
+    records = frame(spark, schemas.UNIQUE_ADDRESSES, rows)
+    joined = calls_of(monkeypatch, repairs, "spread_join")
+    fixed = with_area_fixes(records, gazetteer, postal_areas(gazetteer))
+    assert rows_of(fixed, "house_no", "postcode_fix.postcode") == [("1", "00950"), ("2", None)]
+    (postcodes,) = (call[1] for call in joined if call[2] == ["site"])
+    assert rows_of(postcodes, "site.house_no") == [("1",)]
+
+
+def test_no_other_text_has_the_digest_of_a_key(spark):
+    key = key_of(1)
+    texts = [key, key.upper(), f"{key}\n", key[1:], "", None]
+    keys = frame(spark, "id INT, address_key STRING", list(enumerate(texts)))
+    assert rows_of(keys.select("id", key_digest()).dropna()) == [(0, bytes.fromhex(key))]
