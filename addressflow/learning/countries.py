@@ -13,8 +13,8 @@ from addressflow.session import stage
 def infer_missing_country(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each record's likeliest country, beside the one it states if the gazetteer knows that.
 
-    The prediction uses the cleaned line, postcode and city, never the record's own country. It is made
-    once per spelling, which takes its records' ids along, so the records are never joined back.
+    The prediction uses the cleaned line, postcode and city, never the record's own country. It is
+    made once per spelling, which takes its records' ids along, so they are never joined back.
     """
     known = gazetteer.where("country IS NOT NULL")
     streets = known.selectExpr("street AS address_line", "postcode", "city", "country").distinct()
